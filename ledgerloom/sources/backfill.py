@@ -1,0 +1,84 @@
+"""Fetching ranges of past blocks, from nodes or from responses that were archived earlier."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.chains.blocks import distinct_blocks
+from ledgerloom.functions.sql import project
+from ledgerloom.operators.joins import range_join
+from ledgerloom.run import read_records
+from ledgerloom.sources.documents import DocumentLayout
+from ledgerloom.sources.feeds import RowFeed
+from ledgerloom.sources.live import fetch_blocks
+from ledgerloom.sources.nodes import Node
+from ledgerloom.storage import materialize
+
+_BATCHES_PER_ROW = 10_000
+
+
+class Fetcher(Protocol):
+    """Where a backfill gets its blocks."""
+
+    def tips(self) -> DataFrame:
+        """(chain, tip): the highest block number there is."""
+
+    def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
+        """Distinct block records, among them all those within ``ranges``."""
+
+
+@dataclass(frozen=True)
+class ArchiveFetcher:
+    """Block records that were decoded from archived responses."""
+
+    archived: DataFrame
+
+    def tips(self) -> DataFrame:
+        return self.archived.groupBy("chain").agg(F.max("block_number").alias("tip"))
+
+    def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
+        return distinct_blocks(self.archived)
+
+
+@dataclass(frozen=True)
+class NodeFetcher:
+    """The node of each chain, whose answers are read with ``layout``."""
+
+    spark: SparkSession
+    nodes: Mapping[str, Node]
+    layout: DocumentLayout
+    connections: int = 4
+
+    def tips(self) -> DataFrame:
+        heads = [(chain, node.head()) for chain, node in self.nodes.items()]
+        return self.spark.createDataFrame(heads, "chain string, tip bigint")
+
+    def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
+        existing = ranges.join(self.tips(), "chain").withColumn("range_end", F.least("range_end", "tip"))
+        answers = materialize(fetch_blocks(request_batches(existing, batch_size), self.nodes, self.connections))
+        return distinct_blocks(read_records(RowFeed(answers), self.layout))
+
+
+def single_range(spark: SparkSession, chain: str, start: int, end: int) -> DataFrame:
+    """A table of ranges that holds just this one."""
+    bounds = {"range_start": F.lit(start).cast("bigint"), "range_end": F.lit(end).cast("bigint")}
+    return spark.range(1).select(F.lit(chain).alias("chain")).withColumns(bounds)
+
+
+def request_batches(ranges: DataFrame, batch_size: int) -> DataFrame:
+    """Cut ranges into rows (chain, numbers), in two steps so that no list gets long."""
+    stride = batch_size * _BATCHES_PER_ROW
+    forward = ranges.where("range_start <= range_end")
+    stretches = project(forward, "chain", "range_end", stretch=f"explode(sequence(range_start, range_end, {stride}))")
+    starts = f"explode(sequence(stretch, least(stretch + {stride - 1}, range_end), {batch_size}))"
+    batches = project(stretches, "chain", "range_end", first=starts)
+    return project(batches, "chain", numbers=f"sequence(first, least(first + {batch_size - 1}, range_end))")
+
+
+def backfill(ranges: DataFrame, fetcher: Fetcher, batch_size: int = 10) -> DataFrame:
+    """The blocks within each (chain, range_start, range_end), with the ``batch`` they belong to."""
+    blocks = range_join(fetcher.blocks(ranges, batch_size), ranges, ["chain"], "block_number", "range_start", "range_end")
+    return project(blocks, "*", batch=f"(block_number - range_start) DIV {batch_size}")

@@ -1,0 +1,30 @@
+"""The feed of fat EVM transactions, and the three ways in which its rows repeat.
+
+* A message may be delivered twice, under the same ``seq``.
+* A transaction may be sent again under a new ``seq``, after a fork even in another block.
+* An empty block sends a placeholder row, whose hash is empty.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.dedupe import last_per_key
+
+IS_TRANSACTION = "hash <> ''"
+
+
+def once_per_seq(rows: DataFrame, memory: str = "7 days") -> DataFrame:
+    """Drop second deliveries of a message from a table or a stream.
+
+    A stream remembers each ``seq`` for ``memory`` of processing time. That bounds its state, and
+    unlike a watermark on event time it never discards a row for being late.
+    """
+    if not rows.isStreaming:
+        return rows.dropDuplicates(["seq"])
+    stamped = rows.withColumn("taken_at", F.current_timestamp()).withWatermark("taken_at", memory)
+    return stamped.dropDuplicatesWithinWatermark(["seq"]).drop("taken_at")
+
+
+def latest_transactions(feed: DataFrame) -> DataFrame:
+    """Each transaction once, as it was sent last."""
+    return last_per_key(feed.where(IS_TRANSACTION), ["chain", "hash"], ["seq"])
