@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
 from ledgerloom.sources.transaction_feed import latest_transactions
-from ledgerloom.storage import materialize, materialize_counting
+from ledgerloom.storage import materialize
 
 _ADDRESS = ["chain", "address"]
 _ALWAYS = f"{-(2**63)}L"
@@ -26,16 +26,16 @@ def coin_payments(feed: DataFrame) -> DataFrame:
 def trace_funds(payments: DataFrame, watched: DataFrame) -> DataFrame:
     """Each (chain, address) that is watched or was paid tainted coins, when first and how often."""
     payments = materialize(payments)
-    tainted, moving = materialize_counting(project(watched, *_ADDRESS, since=_ALWAYS, moved="true"), F.col("moved"))
-    while moving:
-        offers = project(_tainted_payments(payments, tainted.where("moved")), *_ADDRESS, offer="block_number")
+    tainted = materialize(project(watched, *_ADDRESS, since=_ALWAYS, dropped="true"))
+    while not (frontier := tainted.where("dropped")).isEmpty():
+        offers = project(_tainted_payments(payments, frontier), *_ADDRESS, offer="block_number")
         merged = (
             tainted.unionByName(offers, allowMissingColumns=True)
             .groupBy(*_ADDRESS)
             .agg(F.min("since").alias("since"), F.min("offer").alias("offer"))
         )
-        lowered = project(merged, *_ADDRESS, since="least(since, offer)", moved="since IS NULL OR (offer < since) IS TRUE")
-        tainted, moving = materialize_counting(lowered, F.col("moved"))
+        dropped = "since IS NULL OR (offer < since) IS TRUE"
+        tainted = materialize(project(merged, *_ADDRESS, since="least(since, offer)", dropped=dropped))
 
     return (
         _tainted_payments(payments, tainted)

@@ -7,6 +7,7 @@ from ledgerloom.functions.times import seconds_to_ms
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.run import Run
 from ledgerloom.sources.documents import ARRIVAL
+from ledgerloom.storage import checkpoint
 
 BLOCK_KEY = ["chain", "block_hash"]
 TRANSACTION_KEY = [*BLOCK_KEY, "hash"]
@@ -45,7 +46,8 @@ def latest_receipts(records: DataFrame) -> DataFrame:
 
 def attach_receipts(transactions: DataFrame, receipt_records: DataFrame) -> DataFrame:
     """Add each transaction's ``receipt``, or null if none has come."""
-    return transactions.join(latest_receipts(receipt_records), TRANSACTION_KEY, "left")
+    # Spark sizes receipts by the packed text that they came from, and would broadcast far too many.
+    return transactions.join(latest_receipts(receipt_records).hint("merge"), TRANSACTION_KEY, "left")
 
 
 def incomplete_blocks(with_receipts: DataFrame) -> DataFrame:
@@ -60,5 +62,5 @@ def settle(run: Run, transactions: DataFrame, receipt_records: DataFrame, report
     Those blocks are written to the ``report`` table so that they can be asked for again. Joining
     against the written list lets Spark see that it is small and spare the transactions a shuffle.
     """
-    with_receipts = run.keep(attach_receipts(transactions, receipt_records))
+    with_receipts = checkpoint(attach_receipts(transactions, receipt_records))
     return with_receipts.join(run.write(report, incomplete_blocks(with_receipts)), BLOCK_KEY, "left_anti")

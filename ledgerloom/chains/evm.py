@@ -1,12 +1,14 @@
 """EVM chains: blocks, transactions, event logs and token transfers from JSON-RPC responses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED, attach_receipts, block_fields
 from ledgerloom.functions.addresses import topic_to_address
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_int, hex_to_long
-from ledgerloom.functions.sql import each, length_of, or_empty, project, struct_of
+from ledgerloom.functions.sql import each, length_of, or_empty, project, struct_of, unchanged
 from ledgerloom.sources.documents import DocumentLayout, receipt_layout, texts
 
 # Keccak-256 of Transfer(address,address,uint256). Ingestion goes by its first eight bytes.
@@ -42,24 +44,27 @@ _OUTCOME_FIELDS = {
     "effective_gas_price": "receipt.effective_gas_price",
     "logs": "receipt.logs",
 }
-
-
-def _header_details(*, miner: str, size: str) -> dict[str, str]:
-    return {
-        "nonce": "item.nonce",
-        "sha3_uncles": "item.sha3Uncles",
-        "logs_bloom": "item.logsBloom",
-        "transactions_root": "item.transactionsRoot",
-        "state_root": "item.stateRoot",
-        "receipts_root": "item.receiptsRoot",
-        "miner": miner,
-        "difficulty": hex_to_decimal("item.difficulty"),
-        "total_difficulty": hex_to_decimal("item.totalDifficulty"),
-        "size": size,
-        "extra_data": "item.extraData",
-        "gas_limit": hex_to_long("item.gasLimit"),
-        "gas_used": hex_to_long("item.gasUsed"),
-    }
+_HEADER_DETAILS = {
+    "nonce": "item.nonce",
+    "sha3_uncles": "item.sha3Uncles",
+    "logs_bloom": "item.logsBloom",
+    "transactions_root": "item.transactionsRoot",
+    "state_root": "item.stateRoot",
+    "receipts_root": "item.receiptsRoot",
+    "miner": "item.miner",
+    "difficulty": hex_to_decimal("item.difficulty"),
+    "total_difficulty": hex_to_decimal("item.totalDifficulty"),
+    "size": hex_to_long("item.size"),
+    "extra_data": "item.extraData",
+    "gas_limit": hex_to_long("item.gasLimit"),
+    "gas_used": hex_to_long("item.gasUsed"),
+}
+_BASE_FEE = {"base_fee_per_gas": hex_to_long("item.baseFeePerGas")}
+_HEADER_COLUMNS = {
+    "number": "block_number",
+    "hash": "block_hash",
+    **unchanged("parent_hash", *_HEADER_DETAILS, "ts", "transaction_count", *_BASE_FEE),
+}
 
 
 def _identity(transaction_count: str) -> dict[str, str]:
@@ -72,75 +77,72 @@ def _identity(transaction_count: str) -> dict[str, str]:
     )
 
 
-_BASE_FEE = {"base_fee_per_gas": hex_to_long("item.baseFeePerGas")}
-_BLOCK_DETAILS = _header_details(miner="item.miner", size=hex_to_long("item.size"))
-_HEADER_COLUMNS = {"number": "block_number", "hash": "block_hash"} | {
-    name: name for name in ("parent_hash", *_BLOCK_DETAILS, "ts", "transaction_count", *_BASE_FEE)
-}
-
-
-def block_layout(transaction_schema: str) -> DocumentLayout:
+def block_layout(transaction_schema: str, *, whole_header: bool = False) -> DocumentLayout:
     """Block responses, of whose transactions only the given fields are read."""
+    usual = {name: _HEADER_DETAILS[name] for name in ("receipts_root", "size")}
     return DocumentLayout(
         "evm_blocks",
         None,
         schema=f"result struct<{_HEAD_SCHEMA}, size string, transactions array<struct<{transaction_schema}>>>",
         fields={
             **_identity(length_of("item.transactions")),
-            **_BLOCK_DETAILS,
-            **_BASE_FEE,
+            **(_HEADER_DETAILS | _BASE_FEE if whole_header else usual),
             "transactions": or_empty("item.transactions"),
         },
         required=BLOCK_REQUIRED,
     )
 
 
-BLOCKS = block_layout(TRANSACTION_SCHEMA)
-BLOCKS_WITH_HASHES = block_layout(texts("hash"))
+# All of a block, and the parts of it that most jobs can do with.
+BLOCKS = block_layout(TRANSACTION_SCHEMA, whole_header=True)
+BLOCK_HEADERS = block_layout(texts("type"), whole_header=True)
+BLOCK_TRANSACTIONS = block_layout(TRANSACTION_SCHEMA)
+BLOCK_TRANSACTION_HASHES = block_layout(texts("hash"))
 
 # A pushed head says nothing of size and transactions: they read as 0 and as a count of -1.
 HEADS = DocumentLayout(
     "ws_frames",
     "head",
     schema=f"params struct<result struct<{_HEAD_SCHEMA}>>, result string",
-    fields=_identity("-1") | _header_details(miner="coalesce(item.miner, '')", size="0L") | _BASE_FEE,
+    fields=_identity("-1") | _HEADER_DETAILS | _BASE_FEE | {"miner": "coalesce(item.miner, '')", "size": "0L"},
     required=BLOCK_REQUIRED,
     item="doc.params.result",
     skip="doc.result IS NOT NULL AND doc.params IS NULL",
     batches=False,
 )
 
+_RECEIPT_KEY = {"block_hash": "item.blockHash", "hash": "item.transactionHash"}
+_LOG = struct_of(
+    log_index=hex_to_int("log.logIndex"), address="log.address", data="log.data", topics=or_empty("log.topics")
+)
+
 RECEIPTS = receipt_layout(
     "evm_receipts",
     None,
-    receipt=f"""{texts("blockHash transactionHash cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice")},
-        logs array<struct<{texts("logIndex address data")}, topics array<string>>>""",
+    receipt=f"""{texts("blockHash transactionHash cumulativeGasUsed gasUsed contractAddress status")},
+        effectiveGasPrice string, logs array<struct<{texts("logIndex address data")}, topics array<string>>>""",
     fields={
-        "block_hash": "item.blockHash",
-        "hash": "item.transactionHash",
+        **_RECEIPT_KEY,
         "receipt": struct_of(
             cumulative_gas_used=f"coalesce({hex_to_long('item.cumulativeGasUsed')}, 0)",
             gas_used=f"coalesce({hex_to_long('item.gasUsed')}, 0)",
             contract_address="item.contractAddress",
             status=hex_to_int("item.status"),
             effective_gas_price=hex_to_decimal("item.effectiveGasPrice"),
-            logs=each(
-                "item.logs",
-                "log",
-                struct_of(
-                    log_index=hex_to_int("log.logIndex"),
-                    address="log.address",
-                    data="log.data",
-                    topics=or_empty("log.topics"),
-                ),
-            ),
+            logs=each("item.logs", "log", _LOG),
         ),
     },
 )
+RECEIPT_LOG_COUNTS = receipt_layout(
+    "evm_receipts",
+    None,
+    receipt=f"{texts('blockHash transactionHash')}, logs array<struct<logIndex string>>",
+    fields={**_RECEIPT_KEY, "receipt": struct_of(log_count=length_of("item.logs"))},
+)
 
 
 def headers(blocks: DataFrame, *keep: str) -> DataFrame:
-    """The block table, from records of a block layout or of ``HEADS``."""
+    """The block table, from records that have the whole header."""
     return project(blocks, *keep, "chain", **_HEADER_COLUMNS)
 
 
@@ -150,23 +152,22 @@ def listed_transactions(blocks: DataFrame, *, with_header: bool = False, keep_em
     ``with_header`` adds the whole header as ``block``. ``keep_empty`` gives an empty block one row,
     whose ``transaction_index`` is null.
     """
-    header = [f"{struct_of(**_HEADER_COLUMNS)} AS block"] if with_header else []
+    of_block = [*BLOCK_KEY, "block_number", "ts", "receipts_root"]
+    if with_header:
+        of_block.append(f"{struct_of(**_HEADER_COLUMNS)} AS block")
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    listed = blocks.selectExpr(
-        *BLOCK_KEY, "block_number", "ts", "receipts_root", *header, f"{explode}(transactions) AS (transaction_index, tx)"
-    )
-    return listed.withColumn("hash", F.col("tx.hash"))
+    listed = blocks.selectExpr(*of_block, f"{explode}(transactions) AS (transaction_index, tx)")
+    return project(listed, "*", hash="tx.hash")
 
 
 def with_stand_in_receipts(listed: DataFrame) -> DataFrame:
     """Make up each ``receipt`` from the transaction, for chains too fast to fetch the real ones."""
-    fields = TRANSACTION_FIELDS
     receipt = struct_of(
-        cumulative_gas_used=fields["gas"],
-        gas_used=fields["gas"],
-        contract_address=fields["to_address"],
+        cumulative_gas_used=TRANSACTION_FIELDS["gas"],
+        gas_used=TRANSACTION_FIELDS["gas"],
+        contract_address=TRANSACTION_FIELDS["to_address"],
         status="1",
-        effective_gas_price=fields["gas_price"],
+        effective_gas_price=TRANSACTION_FIELDS["gas_price"],
         logs=_NO_LOGS,
     )
     return project(listed, "*", receipt=f"if(transaction_index IS NULL, NULL, {receipt})")
@@ -176,7 +177,7 @@ def transactions(settled: DataFrame, *keep: str) -> DataFrame:
     """The transaction table, from listed transactions that have their ``receipt``."""
     identity = [*BLOCK_KEY, "transaction_index", "block_number", "ts", "hash"]
     rows = settled.where("transaction_index IS NOT NULL")
-    return project(rows, *identity, **TRANSACTION_FIELDS, **_OUTCOME_FIELDS, **{name: name for name in keep})
+    return project(rows, *identity, **TRANSACTION_FIELDS, **_OUTCOME_FIELDS, **unchanged(*keep))
 
 
 def fat_transactions(settled: DataFrame, simulation: str | None = None) -> DataFrame:
@@ -190,9 +191,9 @@ def exported_transactions(settled: DataFrame, simulation: str | None = None) ->
     An empty block becomes a placeholder with an empty hash, so that consumers still see the block.
     """
     placeholder = {"from_address": "''", "gas": "0", "gas_price": "'0'", "input": "''", "value": "'0'", "nonce": "'0'"}
-    own = {
-        name: f"if(transaction_index IS NULL, {placeholder[name]}, {sql})" if name in placeholder else sql
-        for name, sql in TRANSACTION_FIELDS.items()
+    own = TRANSACTION_FIELDS | {
+        name: f"if(transaction_index IS NULL, {stand_in}, {TRANSACTION_FIELDS[name]})"
+        for name, stand_in in placeholder.items()
     }
     log = struct_of(index="log.log_index", address="log.address", data="log.data", topics="log.topics")
     exported = project(
@@ -238,42 +239,43 @@ def transfers(event_logs: DataFrame) -> DataFrame:
     )
 
 
-def block_metrics(blocks: DataFrame, receipt_records: DataFrame) -> DataFrame:
+def block_metrics(blocks: DataFrame, log_counts: DataFrame) -> DataFrame:
     """Per block, how many transactions, receipts and logs it has, and whether it is complete."""
-    calls = "transform(transactions, tx -> named_struct('hash', tx.hash, 'has_input', tx.input NOT IN ('', '0x')))"
+    calls = each("transactions", "tx", struct_of(hash="tx.hash", has_input="tx.input NOT IN ('', '0x')"))
     identity = [*BLOCK_KEY, "block_number", "size"]
     listed = blocks.selectExpr(*identity, "transaction_count AS transactions", f"inline_outer({calls})")
     counts = (
-        attach_receipts(listed, receipt_records.withColumn("receipt", F.size("receipt.logs")))
+        attach_receipts(listed, log_counts)
         .groupBy(*identity, "transactions")
         .agg(
             F.count("receipt").alias("receipts"),
-            F.coalesce(F.sum("receipt"), F.lit(0)).alias("log_count"),
+            F.expr("coalesce(sum(receipt.log_count), 0)").alias("log_count"),
             F.count_if("has_input").alias("with_input"),
         )
     )
     return project(counts, "*", without_input="transactions - with_input", complete="receipts = transactions")
 
 
-def heads_with_transactions(heads: DataFrame, blocks: DataFrame, receipt_records: DataFrame, *columns: str) -> DataFrame:
-    """The header of each announced head, with the given columns of its ``transactions`` nested.
+def heads_with_transactions(
+    heads: DataFrame, blocks: DataFrame, receipt_records: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The header of each announced head, with these ``columns`` of its ``transactions`` nested.
 
-    The list is empty unless the block is ``complete``. It is gathered per block and so is never
-    longer than the one response that it came from.
+    The list is empty unless the block is ``complete``. It is gathered per distinct block and so is
+    never longer than the one response that it came from.
     """
-    listed = attach_receipts(listed_transactions(blocks, keep_empty=True), receipt_records)
-    available = {"transaction_index": "transaction_index", "hash": "hash"} | TRANSACTION_FIELDS | _OUTCOME_FIELDS
+    available = unchanged("transaction_index", "hash") | TRANSACTION_FIELDS | _OUTCOME_FIELDS
     decoded = project(
-        listed,
+        attach_receipts(listed_transactions(blocks, keep_empty=True), receipt_records),
         *BLOCK_KEY,
-        "transaction_index",
+        place="transaction_index",
         found="transaction_index IS NULL OR receipt IS NOT NULL",
         tx=struct_of(**{name: available[name] for name in columns or available}),
     )
-    in_order = "sort_array(collect_list(struct(transaction_index, tx)) FILTER (WHERE transaction_index IS NOT NULL)).tx"
-    bodies = decoded.groupBy(*BLOCK_KEY).agg(F.bool_and("found").alias("complete"), F.expr(in_order).alias("listed"))
+    in_order = F.expr("sort_array(collect_list(struct(place, tx)) FILTER (WHERE place IS NOT NULL)).tx")
+    bodies = decoded.groupBy(*BLOCK_KEY).agg(F.bool_and("found").alias("complete"), in_order.alias("listed"))
     return project(
-        heads.join(bodies, BLOCK_KEY, "left"),
+        heads.join(bodies.hint("merge"), BLOCK_KEY, "left"),
         "chain",
         **_HEADER_COLUMNS | {"transaction_count": "if(complete, size(listed), 0L)"},
         complete="coalesce(complete, false)",

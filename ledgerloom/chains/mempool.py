@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.chains import evm
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_long
-from ledgerloom.functions.sql import each, length_of, or_empty, project, struct_of
+from ledgerloom.functions.sql import each, length_of, or_empty, pick, project, struct_of
 from ledgerloom.operators.dedupe import first_per_key
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.sources.documents import DocumentLayout, texts
 
 POOLS = ("pending", "queued")
 
+# The table in which a stream hands the last :func:`pool_hashes` of each chain on to its next increment.
+LAST_POLLS = "last_polls"
+POOL_HASHES_SCHEMA = "seq bigint, chain string, pool string, hashes array<string>"
+
 # A notification does not say in which pool its transaction waits.
 UNKNOWN_POOL = "'0'"
 
 _TRANSACTION_SCHEMA = f"{evm.TRANSACTION_SCHEMA}, {texts('chainId v r s')}"
 _FIELDS = evm.TRANSACTION_FIELDS | {"chain_id": hex_to_long("tx.chainId")}
 _RECEIVED_MS = "unix_millis(received_at)"
+_POLL = ["seq", "pool", "chain"]
+_FEES = ("max_fee_per_gas", "max_priority_fee_per_gas")
 
 
 def snapshot_layout(transaction_schema: str) -> DocumentLayout:
@@ -83,11 +89,12 @@ def with_previous_poll(hashes: DataFrame) -> DataFrame:
 
     Only the offsets are put in order; each list then meets its predecessor in a one-to-one join.
     """
-    offsets = hashes.select("seq", "chain", "pool")
+    offsets = hashes.select(*_POLL)
     links = preceding(offsets, ["chain", "pool"], Slicing.for_tasks(offsets, "seq"), previous_seq=("max", "seq"))
     earlier = project(hashes, "chain", "pool", previous_seq="seq", previous_hashes="hashes")
-    linked = links.join(earlier, ["chain", "pool", "previous_seq"])
-    return hashes.join(linked, ["seq", "pool", "chain"], "left")
+    # Spark takes a list for one element when it estimates sizes, and would broadcast these.
+    linked = links.join(earlier.hint("merge"), ["chain", "pool", "previous_seq"])
+    return hashes.join(linked.hint("merge"), _POLL, "left")
 
 
 def churn(hashes: DataFrame) -> DataFrame:
@@ -112,22 +119,25 @@ def new_entries(snapshots: DataFrame, last_polls: DataFrame | None = None) -> Da
     """
     hashes = pool_hashes(snapshots)
     compared = with_previous_poll(hashes if last_polls is None else hashes.unionByName(last_polls))
-    poll = ["seq", "pool", "chain"]
-    arrivals = project(compared, *poll, hash=f"explode(array_except(hashes, {or_empty('previous_hashes')}))")
-    listed = pools(snapshots).selectExpr(*poll, "ts", "posexplode(entries) AS (position, tx)")
-    found = listed.withColumn("hash", F.col("tx.hash")).join(arrivals, [*poll, "hash"], "left_semi")
-    return first_per_key(found, [*poll, "hash"], ["position"])
+    arrivals = project(compared, *_POLL, hash=f"explode(array_except(hashes, {or_empty('previous_hashes')}))")
+    listed = pools(snapshots).selectExpr(*_POLL, "ts", "posexplode(entries) AS (position, tx)")
+    entry = [*_POLL, "hash"]
+    found = project(listed, "*", hash="tx.hash").join(arrivals.hint("merge"), entry, "left_semi")
+    return first_per_key(found, entry, ["position"])
 
 
 def polled_transactions(entries: DataFrame) -> DataFrame:
     """Decode :func:`new_entries`. ``sig`` is the signature as ``v:r:s``."""
-    fields = _FIELDS | {"input": "if(tx.input IN ('', '0x'), NULL, tx.input)"}
-    columns = """from_address to_address gas gas_price max_fee_per_gas max_priority_fee_per_gas input nonce value
-        transaction_type chain_id"""
     return project(
         entries,
-        *"seq pool hash chain ts".split(),
-        **{name: fields[name] for name in columns.split()},
+        "seq",
+        "pool",
+        "hash",
+        "chain",
+        "ts",
+        **pick(_FIELDS, "from_address", "to_address", "gas", "gas_price", *_FEES),
+        input="if(tx.input IN ('', '0x'), NULL, tx.input)",
+        **pick(_FIELDS, "nonce", "value", "transaction_type", "chain_id"),
         sig=f"concat({hex_to_decimal('tx.v')}, ':', tx.r, ':', tx.s)",
     )
 
@@ -150,11 +160,8 @@ def announced_stubs(notices: DataFrame) -> DataFrame:
 def announced_transactions(notices: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each announced hash with its transaction, or with stub values if the node did not know it."""
     answers = project(first_answers(lookups), "chain", "tx", hash="tx_hash")
-    fields = _FIELDS | {
-        name: f"if(tx IS NULL, {stub}, {_FIELDS[name]})"
-        for name, stub in {"from_address": "''", "gas": "0", "nonce": "'0'"}.items()
-    }
-    columns = "from_address to_address gas max_fee_per_gas max_priority_fee_per_gas input nonce value"
+    stubs = {"from_address": "''", "gas": "0", "nonce": "'0'"}
+    fields = _FIELDS | {name: f"if(tx IS NULL, {stub}, {_FIELDS[name]})" for name, stub in stubs.items()}
     return project(
         notices.join(answers, ["chain", "hash"], "left"),
         "seq",
@@ -163,7 +170,7 @@ def announced_transactions(notices: DataFrame, lookups: DataFrame) -> DataFrame:
         hash="hash",
         pool=UNKNOWN_POOL,
         found="tx IS NOT NULL",
-        **{name: fields[name] for name in columns.split()},
+        **pick(fields, "from_address", "to_address", "gas", *_FEES, "input", "nonce", "value"),
         transaction_type=f"coalesce({fields['transaction_type']}, 0)",
         chain_id=fields["chain_id"],
     )
@@ -183,14 +190,13 @@ def inclusion(snapshots: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     slot = {"sender": "lower(tx.from)", "nonce": _FIELDS["nonce"]}
     listed = pools(snapshots).selectExpr("seq", "chain", "ts", "pool", "posexplode(entries) AS (position, tx)")
-    sightings = listed.groupBy("chain", F.col("tx.hash").alias("hash")).agg(
-        F.min(F.struct("seq", "pool", "position", "ts", "tx")).alias("first"),
-        F.count_distinct("seq").alias("snapshots"),
-    )
-    seen = project(sightings.select("chain", "hash", "snapshots", "first.ts", "first.tx"), "* EXCEPT (tx)", **slot)
+    firsts = first_per_key(project(listed, "*", hash="tx.hash"), ["chain", "hash"], ["seq", "pool", "position"])
+    held = project(snapshots, "chain", hash="explode(array_union(pending.hash, queued.hash))")
+    counts = held.groupBy("hash", "chain").agg(F.count("*").alias("snapshots"))
+    seen = project(firsts.join(counts, ["chain", "hash"]), "chain", "hash", "ts", "snapshots", **slot)
 
-    included = blocks.selectExpr("chain", "struct(block_number, stated_time, ts) AS block", "explode(transactions) AS tx")
-    included = project(included, "chain", "block", hash="tx.hash", **slot)
+    mined = project(blocks, "chain", block="struct(block_number, stated_time, ts)", tx="explode(transactions)")
+    included = project(mined, "chain", "block", hash="tx.hash", **slot)
     by_hash = included.groupBy("chain", "hash").agg(F.min("block").alias("mined"))
     by_slot = included.groupBy("chain", *slot).agg(F.min("block").alias("replaced"))
     return project(

@@ -52,7 +52,16 @@ RECEIPTS = receipt_layout(
     },
 )
 
-_HEADER_COLUMNS = "block_hash block_number parent_hash sequencer_address status new_root ts l1_gas_price".split()
+_HEADER_COLUMNS = [
+    "block_hash",
+    "block_number",
+    "parent_hash",
+    "sequencer_address",
+    "status",
+    "new_root",
+    "ts",
+    "l1_gas_price",
+]
 _SENDER = "coalesce(tx.sender_address, '')"
 
 

@@ -37,7 +37,8 @@ CALLS = DocumentLayout(
 def attach_traces(pending: DataFrame, states: DataFrame, calls: DataFrame) -> DataFrame:
     """Add the whole ``state_trace`` and ``call_trace`` to rows with a chain and hash; null if absent."""
     for records, trace in ((states, "state_trace"), (calls, "call_trace")):
-        pending = pending.join(project(first_answers(records), "chain", trace, hash="tx_hash"), ["chain", "hash"], "left")
+        answers = project(first_answers(records), "chain", trace, hash="tx_hash")
+        pending = pending.join(answers.hint("merge"), ["chain", "hash"], "left")
     return pending
 
 
@@ -64,7 +65,8 @@ def state_changes(states: DataFrame) -> DataFrame:
     """
 
     def side_by_side(before: str, after: str) -> str:
-        return f"map_zip_with(coalesce({before}, map()), coalesce({after}, map()), (key, was, now) -> struct(was, now))"
+        both = f"coalesce({before}, map()), coalesce({after}, map())"
+        return f"map_zip_with({both}, (key, was, now) -> struct(was, now))"
 
     def change(field: str, decode: Callable[[str], str] = str) -> str:
         return struct_of(
@@ -77,8 +79,8 @@ def state_changes(states: DataFrame) -> DataFrame:
     accounts = first_answers(states).selectExpr(
         "chain", "tx_hash", f"explode({side_by_side('state_trace.pre', 'state_trace.post')}) AS (address, account)"
     )
-    own = f"""filter(array({change("balance", hex_to_decimal)}, {change("nonce", whole_to_decimal)}, {change("code")}),
-        item -> account.now IS NULL OR item.after_value IS NOT NULL)"""
+    fields = ", ".join([change("balance", hex_to_decimal), change("nonce", whole_to_decimal), change("code")])
+    own = f"filter(array({fields}), item -> account.now IS NULL OR item.after_value IS NOT NULL)"
     slot = struct_of(field="'storage'", slot="slot.key", before_value="slot.value.was", after_value="slot.value.now")
     slots = f"transform(map_entries({side_by_side('account.was.storage', 'account.now.storage')}), slot -> {slot})"
     items = accounts.selectExpr("chain", "tx_hash", "address", f"inline(concat({own}, {slots}))")
@@ -96,7 +98,11 @@ def flatten_calls(calls: DataFrame) -> DataFrame:
     )
     return project(
         flat,
-        *"chain tx_hash path depth children".split(),
+        "chain",
+        "tx_hash",
+        "path",
+        "depth",
+        "children",
         call_type="type",
         from_address="`from`",
         to_address="`to`",
@@ -115,7 +121,7 @@ def _walk_traces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [("chain", pa.string()), ("tx_hash", pa.string()), *place, *((name, pa.string()) for name in _CALL_FIELDS)]
     )
     for batch in batches:
-        rows = [(trace["chain"], trace["tx_hash"], *call) for trace in batch.to_pylist() for call in _walk(trace["top"])]
+        rows = [(row["chain"], row["tx_hash"], *call) for row in batch.to_pylist() for call in _walk(row["top"])]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.chains import bitcoin, evm, icp, mempool, solana, starknet, stellar, traces, vechain
 from ledgerloom.chains.blocks import BLOCK_KEY, HELD_BACK, distinct_blocks, settle, winning_blocks
+from ledgerloom.functions.sql import project
 from ledgerloom.operators import selection
 from ledgerloom.run import Run
 from ledgerloom.sources import exporter, lake
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.lines import LineLayout, as_json_payloads
-from ledgerloom.streaming.heads import screen_heads
+from ledgerloom.streaming.heads import VERDICTS, screen_heads
 from ledgerloom.streaming.increments import Increment
 from ledgerloom.streaming.mempool import new_pool_entries
 
@@ -53,42 +54,45 @@ class Inputs:
     def __init__(self, run: Run, options: Options, *, with_headers: bool):
         self.run = run
         self.options = options
-        self.records = run.records
         self._with_headers = with_headers
         self._blocks: dict[DocumentLayout, DataFrame] = {}
 
     def blocks(self, layout: DocumentLayout) -> DataFrame:
         """The distinct blocks of a layout that the options select."""
         if layout not in self._blocks:
-            self._blocks[layout] = self._selected(self._screened(distinct_blocks(self.records(layout))))
+            self._blocks[layout] = self._selected(self._screened(distinct_blocks(self.run.records(layout))))
         return self._blocks[layout]
 
     @cached_property
-    def evm_settled(self) -> DataFrame:
+    def settled(self) -> DataFrame:
         """The transactions of complete EVM blocks with their receipts, and a row per empty block."""
         listed = evm.listed_transactions(self.blocks(evm.BLOCKS), with_header=self._with_headers, keep_empty=True)
         if not self.options.receipts:
             return evm.with_stand_in_receipts(listed)
-        return settle(self.run, listed, self.records(evm.RECEIPTS))
+        return settle(self.run, listed, self.run.records(evm.RECEIPTS))
 
     @cached_property
     def polled(self) -> DataFrame:
+        """The waiting transactions that are new since the previous poll."""
         return mempool.polled_transactions(new_pool_entries(self.run))
 
-    def announced(self) -> DataFrame:
-        return mempool.announced_transactions(self.records(mempool.NOTICES), self.records(mempool.LOOKUPS))
+    @cached_property
+    def pushed(self) -> DataFrame:
+        """The waiting transactions whose hashes were pushed."""
+        return mempool.announced_transactions(*self.run.records_of(mempool.NOTICES, mempool.LOOKUPS))
 
-    def traced(self, pending: DataFrame) -> DataFrame:
-        return traces.attach_traces(pending, self.records(traces.STATES), self.records(traces.CALLS))
+    def with_traces(self, waiting: DataFrame) -> DataFrame:
+        return traces.attach_traces(waiting, *self.run.records_of(traces.STATES, traces.CALLS))
 
     def _screened(self, blocks: DataFrame) -> DataFrame:
         depth = self.options.reorg_depth
         if not depth or not isinstance(self.run, Increment):
             return blocks
         # Blocks that are fetched side by side arrive in no order, so they are judged by their number.
-        heads = winning_blocks(blocks).withColumn("seq", F.col("block_number"))
-        table = f"verdicts_{len(self._blocks)}" if self._blocks else "verdicts"
-        return screen_heads(self.run, self.run.keep(heads), depth, pass_repeats=self.options.pass_repeats, table=table)
+        heads = project(winning_blocks(blocks), *BLOCK_KEY, "block_number", seq="block_number")
+        table = f"{VERDICTS}_{len(self._blocks)}" if self._blocks else VERDICTS
+        passed = screen_heads(self.run, heads, depth, pass_repeats=self.options.pass_repeats, table=table)
+        return blocks.join(passed, BLOCK_KEY, "left_semi")
 
     def _selected(self, blocks: DataFrame) -> DataFrame:
         options = self.options
@@ -103,12 +107,15 @@ class Inputs:
         return blocks
 
 
+Builder = Callable[[Inputs], DataFrame]
+
+
 @dataclass(frozen=True)
 class Entity:
     """One kind of output row.
 
     Attributes:
-        names: Its name, then its aliases, separated by spaces.
+        name: Its name, which is also that of its table.
         build: How its rows follow from a run's input.
         key: The column by which its messages are keyed.
         tx_hash: The column that a list of transactions applies to, if there is one.
@@ -117,34 +124,41 @@ class Entity:
         evm_addresses: Whether an address format applies to it.
     """
 
-    names: str
-    build: Callable[[Inputs], DataFrame]
+    name: str
+    build: Builder
     key: str
     tx_hash: str | None = None
     time: str = "ts"
     fat: bool = False
     evm_addresses: bool = False
 
-    @property
-    def name(self) -> str:
-        return self.names.split()[0]
 
+def _evm_blocks(name: str, build: Builder) -> Entity:
+    return Entity(name, build, "number", evm_addresses=True)
+
+
+def _evm_rows(name: str, build: Builder, *, time: str = "ts", fat: bool = False) -> Entity:
+    return Entity(name, build, "hash", "hash", time, fat, evm_addresses=True)
 
-def _evm(names: str, build: Callable[[Inputs], DataFrame], key: str = "hash", **details) -> Entity:
-    return Entity(names, build, key, tx_hash="hash" if key == "hash" else None, evm_addresses=True, **details)
 
+def _transactions(name: str, build: Builder, tx_hash: str = "hash", *, time: str = "ts") -> Entity:
+    return Entity(name, build, tx_hash, tx_hash, time)
 
-def _of_blocks(names: str, layout: DocumentLayout, table: Callable[[DataFrame], DataFrame], key: str, **details) -> Entity:
-    return Entity(names, lambda inputs: table(inputs.blocks(layout)), key, **details)
 
+def _from_blocks(table: Callable[..., DataFrame], *layouts: DocumentLayout) -> Builder:
+    return lambda inputs: table(*map(inputs.blocks, layouts))
 
-def _of_transactions(names: str, layout: DocumentLayout, table: Callable[[DataFrame], DataFrame], key: str) -> Entity:
-    return _of_blocks(names, layout, table, key, tx_hash=key)
 
+def _from_lines(table: Callable[[DataFrame], DataFrame], layout: LineLayout) -> Builder:
+    return lambda inputs: table(inputs.run.records(layout))
 
-def _of_lines(layout: LineLayout, table: Callable[[DataFrame], DataFrame], key: str, alias: str = "", time: str = "ts") -> Entity:
-    tx_hash = key if key.endswith("hash") else None
-    return Entity(f"{layout.name} {alias}", lambda inputs: table(inputs.records(layout)), key, tx_hash, time)
+
+def _from_stellar(table: Callable[[DataFrame, DataFrame], DataFrame]) -> Builder:
+    return lambda inputs: table(inputs.blocks(stellar.LEDGERS), inputs.run.records(stellar.PAGES))
+
+
+def _tagged(table: Callable[[DataFrame, str | None], DataFrame]) -> Builder:
+    return lambda inputs: table(inputs.settled, inputs.options.simulation)
 
 
 def _raw_lines(inputs: Inputs) -> DataFrame:
@@ -152,87 +166,103 @@ def _raw_lines(inputs: Inputs) -> DataFrame:
 
 
 def _heads_with_transactions(inputs: Inputs) -> DataFrame:
-    return evm.heads_with_transactions(inputs.blocks(evm.HEADS), inputs.blocks(evm.BLOCKS), inputs.records(evm.RECEIPTS))
+    heads, blocks = inputs.blocks(evm.HEADS), inputs.blocks(evm.BLOCKS)
+    return evm.heads_with_transactions(heads, blocks, inputs.run.records(evm.RECEIPTS))
 
 
 def _transactions_of_heads(inputs: Inputs) -> DataFrame:
-    return evm.transactions(inputs.evm_settled.join(inputs.blocks(evm.HEADS), BLOCK_KEY, "left_semi"))
+    return evm.transactions(inputs.settled.join(inputs.blocks(evm.HEADS), BLOCK_KEY, "left_semi"))
 
 
 def _starknet_fat_transactions(inputs: Inputs) -> DataFrame:
     listed = starknet.listed_transactions(inputs.blocks(starknet.BLOCKS))
-    return starknet.fat_transactions(settle(inputs.run, listed, inputs.records(starknet.RECEIPTS), f"{HELD_BACK}.starknet"))
-
-
-def _stellar(table: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[Inputs], DataFrame]:
-    return lambda inputs: table(inputs.blocks(stellar.LEDGERS), inputs.records(stellar.PAGES))
+    receipts = inputs.run.records(starknet.RECEIPTS)
+    return starknet.fat_transactions(settle(inputs.run, listed, receipts, f"{HELD_BACK}.starknet"))
 
 
 ENTITIES = (
     Entity("raw", _raw_lines, "seq", time="unix_millis(received_at)"),
     # EVM nodes, polled
-    _evm("block block.eth", lambda inputs: evm.headers(inputs.blocks(evm.BLOCKS)), "number"),
-    _evm("transaction transaction.eth", lambda inputs: evm.transactions(inputs.evm_settled)),
-    _evm("tx tx.eth", lambda inputs: evm.fat_transactions(inputs.evm_settled, inputs.options.simulation), fat=True),
-    _evm(
-        "tx.export tx.extractor",
-        lambda inputs: evm.exported_transactions(inputs.evm_settled, inputs.options.simulation),
-        time="block.timestamp",
-        fat=True,
-    ),
-    _evm("log event log.eth event.eth", lambda inputs: evm.logs(inputs.evm_settled)),
-    _evm("transfer token transfer.eth token.eth", lambda inputs: evm.transfers(evm.logs(inputs.evm_settled))),
+    _evm_blocks("block", _from_blocks(evm.headers, evm.BLOCKS)),
+    _evm_rows("transaction", lambda inputs: evm.transactions(inputs.settled)),
+    _evm_rows("tx", _tagged(evm.fat_transactions), fat=True),
+    _evm_rows("tx.export", _tagged(evm.exported_transactions), time="block.timestamp", fat=True),
+    _evm_rows("log", lambda inputs: evm.logs(inputs.settled)),
+    _evm_rows("transfer", lambda inputs: evm.transfers(evm.logs(inputs.settled))),
     # EVM nodes, pushed
-    _evm("ws.block", lambda inputs: evm.headers(inputs.blocks(evm.HEADS)), "number"),
-    _evm("ws.block_transaction", _heads_with_transactions, "number"),
-    _evm("ws.transaction", _transactions_of_heads),
+    _evm_blocks("ws.block", _from_blocks(evm.headers, evm.HEADS)),
+    _evm_blocks("ws.block_transaction", _heads_with_transactions),
+    _evm_rows("ws.transaction", _transactions_of_heads),
     # The pool of waiting transactions
-    _evm("mempool", lambda inputs: inputs.polled),
-    _evm("mempool.trace", lambda inputs: inputs.traced(inputs.polled)),
-    _evm("ws.mempool", Inputs.announced),
-    _evm("ws.mempool.trace", lambda inputs: inputs.traced(inputs.announced())),
-    _evm("mempool.hash ws.mempool.hash", lambda inputs: mempool.announced_stubs(inputs.records(mempool.NOTICES))),
+    _evm_rows("mempool", lambda inputs: inputs.polled),
+    _evm_rows("mempool.trace", lambda inputs: inputs.with_traces(inputs.polled)),
+    _evm_rows("ws.mempool", lambda inputs: inputs.pushed),
+    _evm_rows("ws.mempool.trace", lambda inputs: inputs.with_traces(inputs.pushed)),
+    _evm_rows("ws.mempool.hash", lambda inputs: mempool.announced_stubs(inputs.run.records(mempool.NOTICES))),
     # An exporter's lines
-    _of_lines(exporter.BLOCKS, exporter.blocks, "number"),
-    _of_lines(exporter.TRANSACTIONS, exporter.transactions, "hash"),
-    _of_lines(exporter.TRANSFERS, exporter.transfers, "transaction_hash", alias="token.etl"),
-    _of_lines(exporter.LOGS, exporter.logs, "transaction_hash", alias="event.etl"),
-    _of_lines(exporter.FAT_TRANSACTIONS, exporter.fat_transactions, "hash", time="block.ts"),
+    Entity("block.etl", _from_lines(exporter.blocks, exporter.BLOCKS), "number"),
+    _transactions("transaction.etl", _from_lines(exporter.transactions, exporter.TRANSACTIONS)),
+    _transactions("transfer.etl", _from_lines(exporter.transfers, exporter.TRANSFERS), "transaction_hash"),
+    _transactions("log.etl", _from_lines(exporter.logs, exporter.LOGS), "transaction_hash"),
+    _transactions("tx.etl", _from_lines(exporter.fat_transactions, exporter.FAT_TRANSACTIONS), time="block.ts"),
     # Lines stored in a lake
-    _of_lines(lake.BLOCKS, lake.reloaded, "i"),
-    _of_lines(lake.TRANSACTIONS, lake.reloaded, "hash"),
-    _of_lines(lake.TRANSFERS, lake.reloaded, "hash", alias="token.lake"),
-    _of_lines(lake.LOGS, lake.reloaded, "hash", alias="event.lake"),
-    _of_lines(lake.FAT_TRANSACTIONS, lake.reloaded, "hash", time="block.ts"),
-    # Other ledger families
-    _of_blocks("block.btc", bitcoin.BLOCKS, bitcoin.headers, "height"),
-    _of_blocks("block.mini.btc", bitcoin.SLIM_BLOCKS, bitcoin.slim_documents, "height", time="time * 1000"),
-    _of_blocks("tx.btc", bitcoin.BLOCKS, bitcoin.transactions, "hash", tx_hash="txid"),
-    _of_blocks("block.icp", icp.LEDGER_PAGES, icp.ledger_blocks, "block_height"),
-    _of_transactions("transaction.icp tx.icp", icp.LEDGER_PAGES, icp.ledger_transactions, "transaction_hash"),
-    _of_blocks("block.icp.rosetta", icp.ROSETTA_BLOCKS, icp.rosetta_blocks, "block_height"),
-    _of_transactions("transaction.icp.rosetta tx.icp.rosetta", icp.ROSETTA_BLOCKS, icp.rosetta_transactions, "hash"),
-    _of_blocks("block.starknet block.stark", starknet.BLOCKS, starknet.headers, "block_number"),
-    _of_transactions("transaction.starknet transaction.stark", starknet.BLOCKS, starknet.transactions, "transaction_hash"),
-    Entity("tx.starknet tx.stark", _starknet_fat_transactions, "transaction_hash", tx_hash="transaction_hash"),
-    Entity(
-        "block.vechain",
-        lambda inputs: vechain.headers(inputs.blocks(vechain.BLOCKS), inputs.blocks(vechain.CLAUSE_COUNTS)),
-        "number",
-    ),
-    _of_transactions("transaction.vechain", vechain.EXPANDED_BLOCKS, vechain.clauses, "hash"),
-    _of_transactions("tx.vechain", vechain.EXPANDED_BLOCKS, vechain.fat_clauses, "hash"),
-    Entity("block.stellar", _stellar(stellar.ledgers), "ledger"),
-    Entity("transaction.stellar tx.stellar", _stellar(stellar.transactions), "hash", tx_hash="hash"),
-    _of_blocks("block.solana", solana.BLOCKS, solana.headers, "block_height"),
-    _of_transactions("transaction.solana", solana.BLOCKS, solana.transactions, "signature"),
+    Entity("block.lake", _from_lines(lake.reloaded, lake.BLOCKS), "i"),
+    _transactions("transaction.lake", _from_lines(lake.reloaded, lake.TRANSACTIONS)),
+    _transactions("transfer.lake", _from_lines(lake.reloaded, lake.TRANSFERS)),
+    _transactions("log.lake", _from_lines(lake.reloaded, lake.LOGS)),
+    _transactions("tx.lake", _from_lines(lake.reloaded, lake.FAT_TRANSACTIONS), time="block.ts"),
+    # Bitcoin-style chains
+    Entity("block.btc", _from_blocks(bitcoin.headers, bitcoin.BLOCKS), "height"),
+    Entity("block.mini.btc", _from_blocks(bitcoin.slim_documents, bitcoin.SLIM_BLOCKS), "height", time="time * 1000"),
+    Entity("tx.btc", _from_blocks(bitcoin.transactions, bitcoin.BLOCKS), "hash", tx_hash="txid"),
+    # ICP
+    Entity("block.icp", _from_blocks(icp.ledger_blocks, icp.LEDGER_PAGES), "block_height"),
+    _transactions("transaction.icp", _from_blocks(icp.ledger_transactions, icp.LEDGER_PAGES), "transaction_hash"),
+    Entity("block.icp.rosetta", _from_blocks(icp.rosetta_blocks, icp.ROSETTA_BLOCKS), "block_height"),
+    _transactions("transaction.icp.rosetta", _from_blocks(icp.rosetta_transactions, icp.ROSETTA_BLOCKS)),
+    # Starknet
+    Entity("block.starknet", _from_blocks(starknet.headers, starknet.BLOCKS), "block_number"),
+    _transactions("transaction.starknet", _from_blocks(starknet.transactions, starknet.BLOCKS), "transaction_hash"),
+    _transactions("tx.starknet", _starknet_fat_transactions, "transaction_hash"),
+    # VeChain
+    Entity("block.vechain", _from_blocks(vechain.headers, vechain.BLOCKS, vechain.CLAUSE_COUNTS), "number"),
+    _transactions("transaction.vechain", _from_blocks(vechain.clauses, vechain.EXPANDED_BLOCKS)),
+    _transactions("tx.vechain", _from_blocks(vechain.fat_clauses, vechain.EXPANDED_BLOCKS)),
+    # Stellar
+    Entity("block.stellar", _from_stellar(stellar.ledgers), "ledger"),
+    _transactions("transaction.stellar", _from_stellar(stellar.transactions)),
+    # Solana
+    Entity("block.solana", _from_blocks(solana.headers, solana.BLOCKS), "block_height"),
+    _transactions("transaction.solana", _from_blocks(solana.transactions, solana.BLOCKS), "signature"),
 )
 
-_BY_NAME = {name: entity for entity in ENTITIES for name in entity.names.split()}
+ALIASES = {
+    "block.eth": "block",
+    "transaction.eth": "transaction",
+    "tx.eth": "tx",
+    "event": "log",
+    "event.eth": "log",
+    "log.eth": "log",
+    "token": "transfer",
+    "token.eth": "transfer",
+    "transfer.eth": "transfer",
+    "mempool.hash": "ws.mempool.hash",
+    "event.etl": "log.etl",
+    "token.etl": "transfer.etl",
+    "event.lake": "log.lake",
+    "token.lake": "transfer.lake",
+    "tx.icp": "transaction.icp",
+    "tx.icp.rosetta": "transaction.icp.rosetta",
+    "block.stark": "block.starknet",
+    "transaction.stark": "transaction.starknet",
+    "tx.stark": "tx.starknet",
+    "tx.stellar": "transaction.stellar",
+}
 
 
 def find_entity(name: str) -> Entity:
     """The entity with this name or alias."""
-    if name not in _BY_NAME:
-        raise ValueError(f"unknown entity {name!r}; choose from {', '.join(entity.name for entity in ENTITIES)}")
-    return _BY_NAME[name]
+    for entity in ENTITIES:
+        if entity.name == ALIASES.get(name, name):
+            return entity
+    raise ValueError(f"unknown entity {name!r}; choose from {', '.join(entity.name for entity in ENTITIES)}")

@@ -4,7 +4,6 @@ An amount is cut into limbs that Spark sums natively, with map-side partial aggr
 between the limbs are settled once per group.
 """
 
-from ledgerloom.functions.numbers import by_magnitude
 from ledgerloom.functions.sql import let
 
 _LIMB_DIGITS = 18
@@ -18,28 +17,36 @@ def big_sum(amount: str, sign: str = "1") -> str:
         f"try_cast(nullif(substring({amount}, -{_LIMB_DIGITS * (place + 1)}, {_LIMB_DIGITS}), '') AS bigint)"
         for place in range(_LIMBS)
     )
-    sums = ", ".join(f"coalesce(sum(cast({limb} * {sign} AS decimal(28,0))), 0)" for limb in limbs)
-    negative = f"aggregate(sums, 0L, (carry, limb) -> {_carry('limb + carry')}) < 0"
-    negated = _digits("transform(sums, limb -> limb * -1)")
-    return let("sums", f"array({sums})", f"if({negative}, concat('-', {negated}), {_digits('sums')})")
+    sums = [f"sum(cast({limb} * {sign} AS decimal(28,0)))" for limb in limbs]
+    low, high, *others = (f"coalesce({limb_sum}, 0)" for limb_sum in sums)
+    # Nearly all totals fit a decimal, which is much faster than settling carries.
+    as_decimal = f"if(coalesce({', '.join(sums[2:])}) IS NULL, try_add(try_multiply({high}, {_BASE}), {low}), NULL)"
+    return f"coalesce(string({as_decimal}), {_signed_digits([low, high, *others])})"
 
 
 def big_min(amount: str) -> str:
     """The smallest of non-negative amounts by value."""
-    return f"min({by_magnitude(amount)}).digits"
+    return f"ltrim(min({_right_aligned(amount)}))"
 
 
 def big_max(amount: str) -> str:
     """The largest of non-negative amounts by value."""
-    return f"max({by_magnitude(amount)}).digits"
+    return f"ltrim(max({_right_aligned(amount)}))"
 
 
-def _carry(total: str) -> str:
-    return f"({total} - pmod({total}, {_BASE})) DIV {_BASE}"
+def _right_aligned(amount: str) -> str:
+    return f"lpad({amount}, {_LIMB_DIGITS * _LIMBS}, ' ')"
+
+
+def _signed_digits(limb_sums: list[str]) -> str:
+    """Decimal text of limb sums, lowest first, that may each have either sign."""
+    negative = f"aggregate(sums, 0L, (carry, limb) -> {_carry('limb + carry')}) < 0"
+    negated = _digits("transform(sums, limb -> limb * -1)")
+    return let("sums", f"array({', '.join(limb_sums)})", f"if({negative}, concat('-', {negated}), {_digits('sums')})")
 
 
 def _digits(sums: str) -> str:
-    """Decimal text of limb sums, lowest first, whose total is not negative."""
+    """Decimal text of a list of limb sums whose total is not negative."""
     total = "limb + step.carry"
     return f"""aggregate(
         {sums},
@@ -48,3 +55,7 @@ def _digits(sums: str) -> str:
             'digits', concat(lpad(string(pmod({total}, {_BASE})), {_LIMB_DIGITS}, '0'), step.digits),
             'carry', {_carry(total)}),
         step -> regexp_replace(concat(string(step.carry), step.digits), '^0+(?=.)', ''))"""
+
+
+def _carry(total: str) -> str:
+    return f"({total} - pmod({total}, {_BASE})) DIV {_BASE}"

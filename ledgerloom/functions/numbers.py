@@ -8,10 +8,8 @@ SATS_PER_COIN = 10**8
 COIN_DECIMALS = 18
 COINS_PATTERN = r"[0-9]{1,20}(\.[0-9]{1,18})?"
 
-# Wide quantities are converted in limbs of ten decimal digits, seven hex digits at a time:
-# 10^10 * 16^7 still fits a bigint.
-_LIMB_DIGITS = 10
-_HEX_DIGITS_PER_STEP = 7
+# Spark has no integer type of 256 bits, but it can call this parser, which it ships, inside the JVM.
+_BIG_INTEGER_PARSER = "'org.apache.commons.lang3.math.NumberUtils', 'createBigInteger'"
 
 
 def is_quantity(text: str) -> str:
@@ -26,38 +24,24 @@ def is_word(text: str) -> str:
 
 def hex_to_long(text: str) -> str:
     """A quantity as bigint; null if it does not fit."""
-    return f"try_cast({_narrow_hex_to_decimal(text)} AS bigint)"
+    return f"try_cast({_up_to_64_bits(text)} AS bigint)"
 
 
 def hex_to_int(text: str) -> str:
     """A quantity as int; null if it does not fit."""
-    return f"try_cast({_narrow_hex_to_decimal(text)} AS int)"
+    return f"try_cast({_up_to_64_bits(text)} AS int)"
 
 
-def hex_to_decimal(text: str) -> str:
-    """A quantity of up to 256 bits as decimal text. Only values over 64 bits take the long way."""
-    return f"coalesce({_narrow_hex_to_decimal(text)}, if({is_quantity(text)}, {_wide_hex_to_decimal(text)}, NULL))"
-
-
-def _narrow_hex_to_decimal(text: str) -> str:
+def _up_to_64_bits(text: str) -> str:
     return rf"conv(regexp_extract({text}, r'^0x0{{0,48}}(\p{{XDigit}}{{1,16}})\z', 1), 16, 10)"
 
 
-def _wide_hex_to_decimal(text: str) -> str:
-    """Horner's rule on a list of decimal limbs, lowest first, that grows by one limb per step."""
-    shifted = "(shiftleft(limb, 4 * length(chunk)) + step.carry)"
-    return f"""aggregate(
-        regexp_extract_all(trim(LEADING '0x' FROM {text}), '.{{1,{_HEX_DIGITS_PER_STEP}}}', 0),
-        cast(array() AS array<bigint>),
-        (limbs, chunk) -> aggregate(
-            limbs,
-            named_struct('done', cast(array() AS array<bigint>), 'carry', bigint(conv(chunk, 16, 10))),
-            (step, limb) -> named_struct(
-                'done', concat(step.done, array({shifted} % {10**_LIMB_DIGITS})),
-                'carry', {shifted} DIV {10**_LIMB_DIGITS}),
-            step -> concat(step.done, array(step.carry))),
-        limbs -> trim(LEADING '0' FROM
-            array_join(transform(reverse(limbs), limb -> lpad(string(limb), {_LIMB_DIGITS}, '0')), '')))"""
+def hex_to_decimal(text: str) -> str:
+    """A quantity of up to 256 bits as decimal text.
+
+    Spark allows a Java call in a projection or a filter, but not inside an aggregate or a join condition.
+    """
+    return f"if({is_quantity(text)}, java_method({_BIG_INTEGER_PARSER}, {text}), NULL)"
 
 
 def is_whole(text: str) -> str:
@@ -109,8 +93,3 @@ def units_to_coins(amount: str) -> str:
     padded = f"concat('{'0' * COIN_DECIMALS}', string({amount}))"
     pointed = rf"regexp_replace({padded}, r'^0*([0-9]+)([0-9]{{{COIN_DECIMALS}}})\z', '$1.$2')"
     return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {pointed}))"
-
-
-def by_magnitude(amount: str) -> str:
-    """A value that orders non-negative amounts of any size, given as numbers or decimal text."""
-    return f"named_struct('width', length(string({amount})), 'digits', string({amount}))"

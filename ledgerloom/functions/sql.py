@@ -1,5 +1,7 @@
 """Small builders for Spark SQL expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 
@@ -8,10 +10,20 @@ def project(df: DataFrame, /, *keep: str, **computed: str) -> DataFrame:
     return df.selectExpr(*keep, *(f"{sql} AS `{name}`" for name, sql in computed.items()))
 
 
+def unchanged(*names: str) -> dict[str, str]:
+    """Named expressions that pass these columns on as they are."""
+    return {name: f"`{name}`" for name in names}
+
+
+def pick(fields: Mapping[str, str], *names: str) -> dict[str, str]:
+    """Some of the named expressions, in the given order."""
+    return {name: fields[name] for name in names}
+
+
 def struct_of(*columns: str, **computed: str) -> str:
     """A struct of the given columns, followed by the named expressions."""
-    fields = {name: f"`{name}`" for name in columns} | computed
-    return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in fields.items()))
+    fields = ", ".join(f"{literal(name)}, {sql}" for name, sql in (unchanged(*columns) | computed).items())
+    return f"named_struct({fields})"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +13,10 @@ from ledgerloom.functions.sql import project
 from ledgerloom.operators import selection
 from ledgerloom.rules.engine import Rule, apply_rules
 from ledgerloom.rules.events import Envelope
-from ledgerloom.run import Feed, Run
+from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Files, Output, Table
-from ledgerloom.storage import new_folder
+from ledgerloom.sources.feeds import Feed
+from ledgerloom.storage import checkpoint, new_folder
 from ledgerloom.streaming import increments
 
 Source = TypeVar("Source")
@@ -26,12 +27,12 @@ class Ingest:
     """A job that decodes entities, writes them, and runs rules over them.
 
     Attributes:
-        entities: Names or aliases from :data:`ledgerloom.entities.ENTITIES`.
+        entities: Names or aliases from :mod:`ledgerloom.entities`. Unknown ones are refused.
         output: Where rows go, unless ``outputs`` has an entry for their entity.
         options: What is taken from the feed.
         address_format: ``lower``, ``upper`` or ``tron`` for the addresses of EVM entities.
         replay: Whether each fat EVM transaction is presented as the only one of its block.
-        limit: The most rows per entity and write.
+        limit: For trial runs, the most rows per entity and write.
         rules: Rules to run on every row, or a function that is asked for them before each write,
             so that they can change while a stream runs.
         alert_output: Where the rules' results go, as the table ``<entity>_alerts``.
@@ -53,13 +54,20 @@ class Ingest:
         for name in (*self.entities, *self.outputs):
             find_entity(name)
 
-    def run(self, spark: SparkSession, feed: Feed, folder: str | None = None, feeds: Mapping[str, Feed] | None = None) -> str:
+    @property
+    def resolved(self) -> list[Entity]:
+        """The entities that are asked for, each once."""
+        return list(dict.fromkeys(map(find_entity, self.entities)))
+
+    def run(
+        self, spark: SparkSession, feed: Feed, folder: str | None = None, feeds: Mapping[str, Feed] | None = None
+    ) -> str:
         """Take all of ``feed`` once, and return the folder that the job has written to.
 
         An entity that has its own feed in ``feeds`` runs apart, in ``<folder>/<entity>.feed``.
         """
         folder = folder or new_folder(spark, "run")
-        for job, source, job_folder in self._per_source(feed, feeds or {}, folder):
+        for job, source, job_folder in self.per_source(feed, feeds or {}, folder):
             with Run(spark, source, job_folder) as run:
                 job._write(run)
         return folder
@@ -68,36 +76,36 @@ class Ingest:
         self, stream: DataFrame, folder: str, streams: Mapping[str, DataFrame] | None = None, every: str | None = None
     ) -> list[StreamingQuery]:
         """Like :meth:`run` for streams of raw rows, with one query for each of them."""
-        per_source = self._per_source(stream, streams or {}, folder)
+        per_source = self.per_source(stream, streams or {}, folder)
         return [increments.start(source, job.step, job_folder, every) for job, source, job_folder in per_source]
 
-    def step(self, increment: increments.Increment, rows: DataFrame) -> None:
-        """This job as a streaming step. Blocks must come in one increment with their receipts."""
-        increment.keep(rows)
+    def step(self, increment: increments.Increment, _: DataFrame) -> None:
+        """This job as a streaming step.
+
+        A block must come in one increment with its receipts, as it does from a followed node. For
+        feeds that bring them apart there is :mod:`ledgerloom.streaming.assembly`.
+        """
         self._write(increment)
 
-    def _per_source(self, common: Source, own: Mapping[str, Source], folder: str) -> Iterator[tuple["Ingest", Source, str]]:
+    def per_source(self, common: Source, own: Mapping[str, Source], folder: str) -> Iterator[tuple[Self, Source, str]]:
+        """This job split into one for each source, with that source and the job's folder."""
         own = {find_entity(name).name: source for name, source in own.items()}
-        names = [entity.name for entity in self._resolved()]
+        names = [entity.name for entity in self.resolved]
         if shared := [name for name in names if name not in own]:
             yield replace(self, entities=shared), common, folder
         for name in names:
             if name in own:
                 yield replace(self, entities=[name]), own[name], f"{folder}/{name}.feed"
 
-    def _resolved(self) -> list[Entity]:
-        return list(dict.fromkeys(map(find_entity, self.entities)))
-
     def _write(self, run: Run) -> None:
-        entities = self._resolved()
-        inputs = Inputs(run, self.options, with_headers=any(entity.fat for entity in entities))
+        inputs = Inputs(run, self.options, with_headers=any(entity.fat for entity in self.resolved))
         outputs = {find_entity(name): output for name, output in self.outputs.items()}
         rules = self.rules() if callable(self.rules) else self.rules
-        for entity in entities:
+        for entity in self.resolved:
             rows = self._finished(entity, entity.build(inputs))
             if rules:
-                rows = run.keep(rows)
-            outputs.get(entity, self.output).write(run, Table(entity.name, rows, entity.key, entity.time))
+                rows = checkpoint(rows)
+            run.start(outputs.get(entity, self.output).write, run, Table(entity.name, rows, entity.key, entity.time))
             if rules:
                 self._raise_alerts(run, entity, rows, rules)
 
@@ -111,10 +119,15 @@ class Ingest:
         return rows if self.limit is None else rows.limit(self.limit)
 
     def _raise_alerts(self, run: Run, entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> None:
-        subjects = project(rows, "*", entity_key=f"string({entity.key})", entity_ts=entity.time)
-        outcomes = run.keep(apply_rules(subjects, rules, keep=["chain", "entity_key", "entity_ts"]))
+        # Several rows can share a key, as a transaction's logs do; their digests tell them apart.
+        about = {
+            "entity_key": f"string({entity.key})",
+            "entity_ts": entity.time,
+            "entity_digest": "xxhash64(to_json(struct(*)))",
+        }
+        outcomes = checkpoint(apply_rules(project(rows, "*", **about), rules, keep=["chain", *about]))
         alerts = outcomes.where("error IS NULL").drop("error")
         if self.envelope:
-            alerts = self.envelope.wrap(alerts, *alerts.columns)
-        self.alert_output.write(run, Table(f"{entity.name}_alerts", alerts, "entity_key", "entity_ts"))
-        run.write(f"{entity.name}_rule_failures", outcomes.where("error IS NOT NULL").drop("data", "tx_hash"))
+            alerts = self.envelope.wrap(alerts, "entity_key", "entity_digest", "rule_id")
+        run.start(self.alert_output.write, run, Table(f"{entity.name}_alerts", alerts, "entity_key", "entity_ts"))
+        run.start_writing(f"{entity.name}_rule_failures", outcomes.where("error IS NOT NULL").drop("data", "tx_hash"))

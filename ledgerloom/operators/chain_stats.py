@@ -8,41 +8,105 @@ however late it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.json_text import json_value
+from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import round_down
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
+from ledgerloom.storage import checkpoint
+
+TOTALS_SCHEMA = "chain string, total_blocks bigint, total_tx bigint, last_block bigint, last_seq bigint"
 
 # ``reported_tx`` is ``total_tx`` as of the last advance; ``clock_ms`` is the latest arrival time.
-COUNTERS_SCHEMA = """chain string, total_blocks bigint, total_tx bigint, last_block bigint,
-    reported_tx bigint, clock_ms bigint, last_seq bigint"""
+COUNTERS_SCHEMA = f"{TOTALS_SCHEMA}, reported_tx bigint, clock_ms bigint"
+
+
+def countable(feed: DataFrame) -> DataFrame:
+    """The little that counting needs of each row of a feed.
+
+    A feed holds either typed transactions, which are ``numbered`` by their ``seq``, or raw rows whose
+    ``body`` is an exported fat transaction in JSON. Malformed lines are dropped. Lines may share a
+    ``seq`` without being copies, as those of one file do.
+    """
+    numbered = "body" not in feed.columns
+    if not numbered:
+        line = json_value("body", "struct<hash string, block struct<number string>>")
+        parsed = project(feed, "seq", "received_at", "chain", tx=f"explode(array({line}))")
+        feed = project(parsed, "*", hash="tx.hash", block_number=whole("tx.block.number")).dropna()
+    return project(
+        feed,
+        "seq",
+        "chain",
+        "block_number",
+        ts="unix_millis(received_at)",
+        numbered=str(numbered),
+        transactions=f"bigint({IS_TRANSACTION})",
+    )
 
 
-def new_arrivals(feed: DataFrame, counters: DataFrame) -> DataFrame:
-    """The little that is needed of each row, once per ``seq`` beyond what ``counters`` cover."""
-    rows = project(
-        feed, "seq", "chain", "block_number", ts="unix_millis(received_at)", transactions=f"bigint({IS_TRANSACTION})"
+def new_arrivals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`countable` rows without second deliveries, also of what ``totals`` already cover."""
+    merged = rows.groupBy("seq", "chain", "block_number", "ts", "numbered").agg(
+        F.expr("if(numbered, max(transactions), sum(transactions))").alias("transactions")
     )
-    covered = rows.distinct().join(counters.select("chain", "last_seq"), "chain", "left")
-    return covered.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")
+    compared = merged.join(totals.select("chain", "last_seq"), "chain", "left")
+    return compared.where("(numbered AND seq <= last_seq) IS NOT TRUE").drop("numbered", "last_seq")
+
+
+def updated_totals(totals: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The totals after these arrivals. Only a block's first row can advance, so only those are ordered."""
+    blocks = checkpoint(
+        arrivals.groupBy("chain", "block_number").agg(
+            F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), F.sum("transactions").alias("total_tx")
+        )
+    )
+    in_order = Slicing.for_tasks(blocks, "seq")
+    scanned = preceding(blocks, ["chain"], in_order, then_by=["block_number"], highest=("max", "block_number"))
+    changes = project(
+        scanned.join(totals.select("chain", "last_block"), "chain", "left"),
+        "chain",
+        "total_tx",
+        "last_seq",
+        total_blocks="bigint(block_number > greatest(highest, last_block, 0))",
+        last_block="block_number",
+    )
+    return _accumulated(totals.unionByName(changes))
 
 
 def advances(arrivals: DataFrame, counters: DataFrame, slicing: Slicing) -> DataFrame:
     """One record per advancing row, with the totals so far and the transactions since the last one."""
     scanned = preceding(
-        arrivals, ["chain"], slicing, highest=("max", "block_number"), seen=("sum", "transactions"), latest=("max", "ts")
+        arrivals,
+        ["chain"],
+        slicing,
+        then_by=["block_number"],
+        highest=("max", "block_number"),
+        seen=("sum", "transactions"),
+        latest=("max", "ts"),
     )
+    identity = ["seq", "chain", "block_number", "ts"]
     advancing = project(
         scanned.where("block_number > greatest(highest, 0)")
         .join(counters, "chain", "left")
         .where("block_number > coalesce(last_block, 0)"),
-        *"seq chain block_number ts total_blocks reported_tx".split(),
+        *identity,
+        "total_blocks",
+        "reported_tx",
         total_tx="coalesce(total_tx, 0) + seen + transactions",
         clock_ms="greatest(clock_ms, latest, ts)",
     )
+    counted = preceding(
+        advancing,
+        ["chain"],
+        slicing,
+        then_by=["block_number"],
+        blocks_before=("sum", "1L"),
+        tx_before=("max", "total_tx"),
+    )
     return project(
-        preceding(advancing, ["chain"], slicing, blocks_before=("sum", "1L"), tx_before=("max", "total_tx")),
-        *"seq chain block_number ts".split(),
+        counted,
+        *identity,
         count_tx="total_tx - coalesce(tx_before, reported_tx, 0)",
         total_blocks="coalesce(total_blocks, 0) + blocks_before + 1",
         total_tx="total_tx",
@@ -52,31 +116,33 @@ def advances(arrivals: DataFrame, counters: DataFrame, slicing: Slicing) -> Data
 
 def updated_counters(counters: DataFrame, arrivals: DataFrame, records: DataFrame) -> DataFrame:
     """The counters after these arrivals and their :func:`advances`."""
-    changes = counters.unionByName(
-        project(arrivals, "chain", total_tx="transactions", clock_ms="ts", last_seq="seq"), allowMissingColumns=True
-    ).unionByName(
-        project(records, "chain", total_blocks="1L", last_block="block_number", reported_tx="total_tx"),
-        allowMissingColumns=True,
+    arrived = project(arrivals, "chain", total_tx="transactions", clock_ms="ts", last_seq="seq")
+    advanced = project(records, "chain", total_blocks="1L", last_block="block_number", reported_tx="total_tx")
+    changes = arrived.unionByName(advanced, allowMissingColumns=True)
+    return _accumulated(counters.unionByName(changes), "reported_tx", "clock_ms")
+
+
+def _accumulated(changes: DataFrame, *highest_of: str) -> DataFrame:
+    return changes.groupBy("chain").agg(
+        F.expr("coalesce(sum(total_blocks), 0)").alias("total_blocks"),
+        F.sum("total_tx").alias("total_tx"),
+        F.expr("greatest(max(last_block), 0)").alias("last_block"),
+        *(F.max(name).alias(name) for name in ("last_seq", *highest_of)),
     )
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("total_blocks", "total_tx"))
-    maxima = (f"coalesce(max({name}), 0) AS {name}" for name in ("last_block", "reported_tx", "clock_ms", "last_seq"))
-    return changes.groupBy("chain").agg(*map(F.expr, [*sums, *maxima]))
 
 
 def per_interval(records: DataFrame, interval_ms: int) -> DataFrame:
     """Assign each of :func:`advances` to the interval in which its chain's clock stood."""
-    return project(
-        records,
-        "chain",
-        interval_ms=round_down("clock_ms", interval_ms),
-        seq="seq",
-        block_number="block_number",
-        count_blocks="1L",
-        **{name: name for name in ("count_tx", "total_blocks", "total_tx")},
-    )
+    return project(records, "* EXCEPT (ts, clock_ms)", interval_ms=round_down("clock_ms", interval_ms), count_blocks="1L")
 
 
 def merge_intervals(records: DataFrame) -> DataFrame:
     """One record per chain and interval: the last totals, and all the counts that led to them."""
-    merged = {name: F.sum if name.startswith("count_") else F.max for name in records.columns[2:]}
-    return records.groupBy("chain", "interval_ms").agg(*(merge(name).alias(name) for name, merge in merged.items()))
+    return records.groupBy("chain", "interval_ms").agg(
+        F.max("seq").alias("seq"),
+        F.max("block_number").alias("block_number"),
+        F.sum("count_blocks").alias("count_blocks"),
+        F.sum("count_tx").alias("count_tx"),
+        F.max("total_blocks").alias("total_blocks"),
+        F.max("total_tx").alias("total_tx"),
+    )

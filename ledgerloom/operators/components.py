@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
 from ledgerloom.settings import ROWS_PER_TASK
-from ledgerloom.storage import materialize, materialize_counting
+from ledgerloom.storage import materialize
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -21,9 +21,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     Returns (chain, node, label) for the nodes that are linked to another one. Two nodes have the
     same label, which is some node of their component, exactly if they are connected.
     """
-    links = project(edges.where("a <> b"), "chain", a="least(a, b)", b="greatest(a, b)").distinct()
-    links, count = materialize_counting(links, F.lit(True))
-    if count <= ROWS_PER_TASK.get(edges.sparkSession):
+    links = materialize(project(edges.where("a <> b"), "chain", a="least(a, b)", b="greatest(a, b)").distinct())
+    if links.count() <= ROWS_PER_TASK.get(edges.sparkSession):
         return links.groupBy("chain").applyInArrow(_union_find, "chain string, node string, label string")
 
     merges = materialize(_choose_merges(links, seed))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in a ``place`` column."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= count)
+    # Keys are named from coarse to fine; sorting by the finest first settles most comparisons at once.
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
+    return df.withColumn("place", place).where(f"place <= {count:d}")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -46,15 +46,15 @@ def lagged_releases(heads: DataFrame, lag: int) -> DataFrame:
     numbers = heads.groupBy(*NUMBER_KEY).agg(F.min("seq").alias("first_seq"))
     # A number opens the way for all numbers at least `lag` below it. Scanning downwards, the lowest
     # seq among the openings passed so far is when the way was first open.
-    own, opening = struct_of(level="block_number", opens="false"), struct_of(level=f"block_number - {lag}", opens="true")
+    own = struct_of(level="block_number", opens="false")
+    opening = struct_of(level=f"block_number - {lag:d}", opens="true")
     events = numbers.selectExpr("*", f"inline(array({own}, {opening}))")
     slicing = Slicing("level", Slicing.for_tasks(heads, "block_number").cuts)
     scanned = preceding(
         events, ["chain"], slicing, then_by=["opens"], descending=True, open_seq=("min", "if(opens, first_seq, NULL)")
     )
-    moments = project(
-        scanned.where("NOT opens"), *NUMBER_KEY, released_seq="if(open_seq IS NULL, NULL, greatest(open_seq, first_seq))"
-    )
+    moment = "if(open_seq IS NULL, NULL, greatest(open_seq, first_seq))"
+    moments = project(scanned.where("NOT opens"), *NUMBER_KEY, released_seq=moment)
     return (
         heads.join(moments, NUMBER_KEY)
         .groupBy(*NUMBER_KEY, "released_seq")

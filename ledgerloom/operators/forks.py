@@ -1,17 +1,18 @@
 """Separating the canonical chain from orphaned branches by following parent links.
 
-A chain is millions of links long, but nearly all of it needs no following. Where a number has
-only one block, every path across that number runs through it. Links are therefore followed only
-inside the stretches where blocks compete, in a number of passes that grows with the logarithm of
-the longest fork, and a running maximum carries each tree's root across the rest.
+A chain is millions of links long, but nearly all of it needs no following. Where a block is
+*alone* at its number, every path across that number runs through it. Links are therefore followed
+only inside the stretches where blocks compete, in a number of passes that grows with the logarithm
+of the longest fork, and a running maximum carries each tree's root across the rest.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project, struct_of
+from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.ordered import Slicing, preceding
-from ledgerloom.storage import materialize, materialize_counting
+from ledgerloom.storage import checkpoint, materialize
 
 _BLOCK = ["chain", "block"]
 
@@ -22,21 +23,11 @@ def canonical_chain(heads: DataFrame) -> DataFrame:
     A root is a block whose parent was never announced. The tip is the highest block of a tree, on
     ties the one announced last. ``orphan_depth`` counts the links back to a canonical block.
     """
-    blocks = _with_roots(_linked_blocks(heads))
-    tips = blocks.groupBy("chain", "root").agg(F.max("best").alias("tip"))
-    blocks = project(blocks.join(tips, ["chain", "root"]), "*", canonical="best.alone OR best = tip")
-
-    # Blocks that share their best descendant form one unbranched path, so an orphaned branch is
-    # followed path by path instead of block by block.
-    orphans = materialize(blocks.where("NOT canonical").select(*_BLOCK, "parent", "best"))
-    paths = orphans.groupBy("chain", "best").agg(F.min("block").alias("block"), F.min("parent").alias("parent"))
-    path_starts = orphans.join(project(paths, "chain", "best", up="block"), ["chain", "best"])
-    hanging = paths.join(project(path_starts, "chain", "up", parent="block"), ["chain", "parent"], "left")
-    branches = project(_climb(hanging.select(*_BLOCK, "up", "best")), *_BLOCK, branch_number="base.number")
-    branches = paths.join(branches, _BLOCK).select("chain", "best", "branch_number")
-
+    blocks = checkpoint(_with_roots(checkpoint(_linked_blocks(heads))))
+    tips = materialize(blocks.groupBy("chain", "root").agg(F.max("best").alias("tip")))
+    judged = project(blocks.join(tips, ["chain", "root"]), "*", canonical="best.alone OR best = tip")
     return project(
-        blocks.join(branches, ["chain", "best"], "left"),
+        judged.where("canonical").unionByName(_with_depths(judged.where("NOT canonical")), allowMissingColumns=True),
         "chain",
         block_number="block.number",
         block_hash="block.hash",
@@ -44,56 +35,71 @@ def canonical_chain(heads: DataFrame) -> DataFrame:
         root_hash="root.hash",
         tip_hash="tip.hash",
         canonical="canonical",
-        orphan_depth="coalesce(block.number - branch_number + 1, 0)",
+        orphan_depth="coalesce(depth, 0)",
     )
 
 
 def _linked_blocks(heads: DataFrame) -> DataFrame:
-    """Distinct blocks with their ``parent``, null if unknown, and whether each is alone at its number."""
+    """Distinct blocks, and whether each and its parent are ``alone``; null for an unknown parent."""
     distinct = heads.groupBy("chain", "block_number", "block_hash").agg(
         F.min_by("parent_hash", "seq").alias("parent_hash"), F.max("seq").alias("last_seq")
     )
-    widths = distinct.groupBy("chain", "block_number").agg((F.count("parent_hash") == 1).alias("alone"))
-    blocks = project(
-        distinct.join(widths, ["chain", "block_number"]),
+    distinct = checkpoint(distinct)
+    contested = distinct.groupBy("chain", "block_number").count().where("count > 1")
+    blocks = project(distinct.join(contested, ["chain", "block_number"], "left"), "*", alone="count IS NULL")
+    parents = project(
+        blocks, "chain", block_number="try_add(block_number, 1)", parent_hash="block_hash", parent_alone="alone"
+    )
+    return project(
+        blocks.join(parents, ["parent_hash", "block_number", "chain"], "left"),
         "chain",
         "alone",
+        "parent_alone",
         block=struct_of(number="block_number", hash="block_hash"),
-        parent=struct_of(number="block_number - 1", hash="parent_hash"),
+        parent=struct_of(number="try_subtract(block_number, 1)", hash="parent_hash"),
         best=struct_of(number="block_number", last_seq="last_seq", hash="block_hash", alone="alone"),
     )
-    linked = blocks.join(project(blocks, "chain", parent="block", parent_alone="alone"), ["chain", "parent"], "left")
-    return materialize(linked.withColumn("parent", F.expr("if(parent_alone IS NULL, NULL, parent)")))
 
 
 def _with_roots(blocks: DataFrame) -> DataFrame:
     """Add each block's ``root``, and make ``best`` its highest descendant within its fork."""
-    climbed = _climb(project(blocks, *_BLOCK, "best", up="if(parent_alone, NULL, parent)"))
-    roots = project(blocks.where("parent IS NULL"), "chain", base="block", own_root="block")
-    blocks = blocks.drop("best").join(climbed, _BLOCK).join(roots, ["chain", "base"], "left")
+    started = project(
+        blocks,
+        "* EXCEPT (parent_alone)",
+        own_root="if(parent_alone IS NULL, block, NULL)",
+        up="if(NOT parent_alone, parent, NULL)",
+    )
+    in_fork = F.expr("NOT alone OR up IS NOT NULL")
+    climbed = started.where(~in_fork).unionByName(_climb(started.where(in_fork))).drop("up")
     # A block whose fork has no root of its own descends from the last lone block below it.
     latest_root = ("max", "if(alone AND own_root IS NOT NULL, struct(block.number, own_root), NULL)")
-    scanned = preceding(blocks, ["chain"], Slicing.for_tasks(climbed, "block.number"), below=latest_root)
-    return materialize(project(scanned, *_BLOCK, "parent", "best", root="coalesce(own_root, below.own_root)"))
+    scanned = preceding(climbed, ["chain"], Slicing.for_tasks(blocks, "block.number"), below=latest_root)
+    return project(scanned, *_BLOCK, "parent", "best", root="coalesce(own_root, below.own_root)")
 
 
-def _climb(forest: DataFrame) -> DataFrame:
-    """For each ``block`` the ``base`` at which its ``up`` links end, and the highest ``best`` below it.
+def _climb(forks: DataFrame) -> DataFrame:
+    """Follow all ``up`` links to their end, doubling the distance that they span in each pass.
 
-    Each pass doubles the distance that the links span.
+    A block takes on the ``own_root`` of where it gets to, and hands its ``best`` down to there.
     """
-    state = project(forest, *_BLOCK, "up", "best", base="block")
-    while True:
-        state, climbing = materialize_counting(state, F.col("up").isNotNull())
-        if not climbing:
-            return state.drop("up")
-        above = project(state, "chain", up="block", next_up="up", next_base="base")
-        raised = state.where("up IS NOT NULL").groupBy("chain", F.col("up").alias("block")).agg(F.max("best").alias("raised"))
-        moved = project(state.join(above, ["chain", "up"]), *_BLOCK, "best", up="next_up", base="next_base")
-        state = project(
-            moved.unionByName(state.where("up IS NULL")).join(raised, _BLOCK, "left"),
-            *_BLOCK,
-            "up",
-            "base",
-            best="greatest(best, raised)",
-        )
+    forks = materialize(forks)
+    while not (climbing := forks.where("up IS NOT NULL")).isEmpty():
+        reached = project(forks, "chain", up="block", next_up="up", next_root="own_root")
+        moved = climbing.join(reached, ["chain", "up"]).withColumns({"up": F.col("next_up"), "own_root": F.col("next_root")})
+        offers = climbing.groupBy("chain", F.col("up").alias("block")).agg(F.max("best").alias("offered"))
+        merged = moved.select(*forks.columns).unionByName(forks.where("up IS NULL")).join(offers, _BLOCK, "left")
+        forks = materialize(merged.withColumn("best", F.greatest("best", "offered")).drop("offered"))
+    return forks
+
+
+def _with_depths(orphans: DataFrame) -> DataFrame:
+    """Add how far each orphan is above the canonical block at which its branch leaves the chain."""
+    named = project(
+        orphans, "*", node="concat(block.number, ' ', block.hash)", up="concat(parent.number, ' ', parent.hash)"
+    )
+    named = materialize(named)
+    links = named.join(project(named, "chain", up="node"), ["chain", "up"], "left_semi")
+    labels = connected_components(project(links, "chain", a="node", b="up"))
+    labelled = checkpoint(project(named.join(labels, ["chain", "node"], "left"), "*", branch="coalesce(label, node)"))
+    starts = labelled.groupBy("chain", "branch").agg(F.min("block.number").alias("branch_start"))
+    return project(labelled.join(starts, ["chain", "branch"]), *orphans.columns, depth="block.number - branch_start + 1")

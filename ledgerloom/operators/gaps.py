@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
 from ledgerloom.operators.ordered import Slicing, preceding
-from ledgerloom.storage import materialize
+from ledgerloom.storage import checkpoint
 
 
 def block_gaps(feed: DataFrame, batch_size: int = 10) -> DataFrame:
@@ -16,7 +16,7 @@ def block_gaps(feed: DataFrame, batch_size: int = 10) -> DataFrame:
     blocks = feed.groupBy("chain", "block_number", "block_hash").agg(
         F.expr("count(DISTINCT nullif(hash, '')) = max(block_transaction_count)").alias("complete")
     )
-    numbers = materialize(blocks.groupBy("chain", "block_number").agg(F.bool_or("complete").alias("covered")))
+    numbers = checkpoint(blocks.groupBy("chain", "block_number").agg(F.bool_or("complete").alias("covered")))
     # All numbers that follow the same covered number are one stretch, closed by the next covered one.
     last_covered = ("max", "if(covered, block_number, NULL)")
     stretches = (

@@ -8,12 +8,39 @@ from pyspark.sql import functions as F
 from ledgerloom.settings import BROADCAST_BYTES
 
 
-def range_join(points: DataFrame, ranges: DataFrame, keys: Sequence[str], point: str, start: str, end: str) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure stored rows and tell whether every executor may be given a copy of them."""
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= BROADCAST_BYTES.get(df.sparkSession)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the stored ``keys``. While those are few, ``rows`` are not shuffled."""
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+
+def hot_key_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join for keys so few that one of them may cover most of ``rows``.
+
+    ``lookup`` is measured first and broadcast if it is small. Otherwise each key is salted with a
+    hash of the ``spread_by`` column, so that all shuffle partitions share the hot keys.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted_lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def range_join(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], *, point: str, start: str, end: str
+) -> DataFrame:
     """Pair each point with the ranges of its key that contain it, bounds included.
 
     Bounds are non-negative. Each range picks a bin width of 16^k from its own length and so
     touches at most 17 bins, however long it is. A point is looked up once for each width in use,
-    which turns the whole into an equi-join.
+    of which there are at most 16. That turns the whole into an equi-join.
     """
     binned_ranges = (
         ranges.where(f"{start} <= {end}")
@@ -28,19 +55,3 @@ def range_join(points: DataFrame, ranges: DataFrame, keys: Sequence[str], point:
     )
     pairs = binned_points.join(binned_ranges, [*keys, "bin_bits", "bin"])
     return pairs.where(f"{point} BETWEEN {start} AND {end}").drop("bin_bits", "bin")
-
-
-def hot_key_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join for keys so few that one of them may cover most of ``rows``.
-
-    ``lookup`` is measured first and broadcast if it is small. Otherwise each key is salted with a
-    hash of the ``spread_by`` column, so that all shuffle partitions share the hot keys.
-    """
-    spark = rows.sparkSession
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES.get(spark):
-        return rows.join(F.broadcast(lookup), list(keys))
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    salted_lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"]).drop("salt")

@@ -8,15 +8,22 @@ totals of the slices before it, of which there is one row per key and slice.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
 from ledgerloom.settings import ROWS_PER_TASK
-from ledgerloom.storage import materialize
+from ledgerloom.storage import checkpoint
 
-MAX_SLICES = 8192
+SLICE = "slice"
+
+# Bounds the summaries that meet in one task; beyond it, slices grow instead.
+MAX_SLICES = 16_384
+
+_SAMPLED_ROWS_PER_SLICE = 200
 
 # For each supported aggregate, how its values over two neighbouring stretches of rows combine.
 _COMBINE = {
@@ -28,40 +35,38 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """Cuts that divide the values of a whole-number SQL expression into consecutive slices.
+    """Cuts that divide the values of a number or time column into consecutive slices.
 
-    The cuts are constants, so a retried task puts every row in the same slice again.
+    Any cuts give the same results, and good ones give even tasks. They are constants, so a retried
+    task puts every row in the same slice again.
     """
 
     position: str
-    cuts: tuple[int, ...]
+    cuts: tuple[float, ...] = ()
 
     @classmethod
-    def for_tasks(cls, df: DataFrame, position: str) -> "Slicing":
+    def for_tasks(cls, df: DataFrame, position: str) -> Self:
         """Slices of ``df`` that are each a comfortable size for one task."""
-        return cls.into(df, position, math.ceil(df.count() / ROWS_PER_TASK.get(df.sparkSession)))
+        rows = df.count()
+        slices = min(math.ceil(rows / ROWS_PER_TASK.get(df.sparkSession)), MAX_SLICES)
+        if slices <= 1:
+            return cls(position)
+        return cls.into(df.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0), position, slices)
 
     @classmethod
-    def into(cls, df: DataFrame, position: str, slices: int) -> "Slicing":
+    def into(cls, df: DataFrame, position: str, slices: int) -> Self:
         """That many slices of about equal size; fewer if there are too few distinct values."""
-        slices = min(slices, MAX_SLICES)
-        if slices <= 1:
-            return cls(position, ())
-        shares = ", ".join(f"{number / slices}D" for number in range(1, slices))
-        accuracy = max(1000, 4 * slices)
-        cuts = df.selectExpr(f"percentile_approx({position}, array({shares}), {accuracy})").first()[0]
-        return cls(position, tuple(sorted(set(cuts or ()))))
-
-    def slice_number(self) -> Column:
-        """The number of cuts below a row's position, found by binary search."""
+        shares = [number / slices for number in range(1, slices)]
+        cuts = project(df, at=f"double({position})").approxQuantile("at", shares, relativeError=0.1 / slices)
+        return cls(position, tuple(sorted({math.nextafter(cut, math.inf) for cut in cuts})))
+
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``slice``, counted from 0."""
         if not self.cuts:
-            return F.lit(0)
-        cuts = ", ".join(f"{cut}L" for cut in self.cuts)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        return F.expr(
-            f"""aggregate(array({strides}), 0, (passed, stride) ->
-                if(get(array({cuts}), passed + stride - 1) < {self.position}, passed + stride, passed))"""
-        )
+            return df.withColumn(SLICE, F.lit(0))
+        slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="slice_position", outputCol=SLICE)
+        sliced = slicer.transform(project(df, "*", slice_position=f"double({self.position})"))
+        return project(sliced, *df.columns, slice=f"int({SLICE})")
 
 
 def preceding(
@@ -81,38 +86,35 @@ def preceding(
     """
     direction = "DESC" if descending else "ASC"
 
-    def over(partition: Sequence[str], order: Sequence[str]) -> str:
+    def over_earlier(partition: Sequence[str], order: Sequence[str]) -> str:
         ordering = ", ".join(f"{column} {direction}" for column in order)
-        return (
-            f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
 
-    def scan(rows: DataFrame, partition: Sequence[str], offset: str) -> DataFrame:
-        window = over(partition, [slicing.position, *then_by])
+    def scan(rows: DataFrame, partition: Sequence[str], offsets: dict[str, str]) -> DataFrame:
+        window = over_earlier(partition, [slicing.position, *then_by])
         totals = {
-            name: _COMBINE[function].format(f"{function}({sql}) {window}", offset.format(name))
+            name: _COMBINE[function].format(f"{function}({sql}) {window}", offsets.get(name, "NULL"))
             for name, (function, sql) in aggregates.items()
         }
         return project(rows, *df.columns, **totals)
 
     if not slicing.cuts:
-        return scan(df, keys, offset="NULL")
+        return scan(df, keys, offsets={})
 
-    part = [*keys, "slice"]
-    rows = materialize(df.withColumn("slice", slicing.slice_number()))
+    part = [SLICE, *keys]
+    offsets = {name: f"{name}_offset" for name in aggregates}
+    rows = checkpoint(slicing.numbered(df))
     per_slice = rows.groupBy(*part).agg(
         *(F.expr(f"{function}({sql})").alias(name) for name, (function, sql) in aggregates.items())
     )
-    earlier_slices = over(keys, ["slice"])
-    offsets = project(
-        per_slice,
-        *part,
-        **{f"{name}_offset": f"{function}({name}) {earlier_slices}" for name, (function, _) in aggregates.items()},
-    )
-    return scan(rows.join(offsets, part), part, offset="{}_offset")
+    window = over_earlier(keys, [SLICE])
+    before_slice = {offsets[name]: f"{function}({name}) {window}" for name, (function, _) in aggregates.items()}
+    return scan(rows.join(project(per_slice, *part, **before_slice), part), part, offsets)
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], slicing: Slicing, name: str, then_by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, keys: Sequence[str], slicing: Slicing, name: str, then_by: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows of each key from 0, in the order of ``slicing``."""
     return preceding(df, keys, slicing, then_by=then_by, **{name: ("sum", "1L")})

@@ -5,27 +5,31 @@ Each chain remembers its last ``depth`` heads. A head is a ``repeat`` if it is r
 that entry and all that were taken after it.
 
 Every verdict depends on the ones before, yet a long log need not be read by one task. It is cut
-into parts that are judged side by side, first from an empty memory and then from the memory that
-the part before ended with. As soon as a pass hands on what it was given, it equals the sequential
-result. Memory is short, so that is normally the second pass.
+into slices, and since memory is short, the last few heads of each slice suggest what memory the
+next one starts with. All slices are then judged side by side. If each has ended with the memory
+that the next one assumed, the result is the sequential one; any others are judged again.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
 from ledgerloom.functions.sql import project
-from ledgerloom.operators.ordered import Slicing, preceding
-from ledgerloom.settings import ROWS_PER_TASK
-from ledgerloom.storage import empty_table, materialize
+from ledgerloom.operators.ordered import SLICE, Slicing
+from ledgerloom.storage import checkpoint, empty_table, materialize
 
 HEAD_SCHEMA = "seq bigint, chain string, block_number bigint, block_hash string"
 HEAD_COLUMNS = ["seq", "chain", "block_number", "block_hash"]
 
-_PART = ["chain", "part"]
-_JUDGED_SCHEMA = f"{HEAD_SCHEMA}, part int, carried boolean, outcome string, displaced int, displaced_by bigint, remembered boolean"
+_SLICED_SCHEMA = f"{HEAD_SCHEMA}, {SLICE} int"
+_SLICE_KEY = ["chain", SLICE]
+
+# How many times over the heads that suggest a slice's final memory would fill it.
+_TAIL_MEMORIES = 8
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,12 @@ class Judgement:
     """What became of a stretch of heads.
 
     Attributes:
-        verdicts: Each head with its ``outcome`` and how many entries it ``displaced``.
-        displacements: Each displaced entry, with the ``displaced_by`` seq of the head that did it.
+        verdicts: Each head with its ``outcome``, how many entries it ``displaced``, and the seq of
+            the head of this stretch that it was ``displaced_by``, if any.
         memory: The heads remembered at the end.
     """
 
     verdicts: DataFrame
-    displacements: DataFrame
     memory: DataFrame
 
 
@@ -47,27 +50,29 @@ def judge_heads(heads: DataFrame, depth: int, memory: DataFrame | None = None) -
     """Judge heads in ``seq`` order, carrying on from the ``memory`` of an earlier judgement."""
     if depth < 1:
         raise ValueError("depth must be at least 1")
-    heads = heads.select(*HEAD_COLUMNS)
-    memory = project(empty_table(heads.sparkSession, HEAD_SCHEMA) if memory is None else memory, *HEAD_COLUMNS, part="0")
+    if memory is None:
+        memory = empty_table(heads.sparkSession, HEAD_SCHEMA)
     slicing = Slicing.for_tasks(heads, "seq")
     if slicing.cuts:
-        judged = _judge_in_parts(heads, memory, depth, slicing)
+        judged, memory = _judge_until_consistent(slicing.numbered(heads), memory.withColumn(SLICE, F.lit(-1)), depth)
     else:
-        judged = _judge_parts(heads.withColumn("part", F.lit(0)), memory, depth)
-    return Judgement(
-        verdicts=judged.where("NOT carried").select(*HEAD_COLUMNS, "outcome", "displaced"),
-        displacements=judged.where("displaced_by IS NOT NULL").select(*HEAD_COLUMNS, "displaced_by"),
-        memory=judged.where("remembered").select(*HEAD_COLUMNS),
+        judged = _judge_slices(slicing.numbered(heads), slicing.numbered(memory), depth)
+        memory = judged.where("remembered")
+    verdicts = project(
+        judged.where("NOT carried"),
+        *heads.columns,
+        outcome="CASE WHEN displaced IS NULL THEN 'repeat' WHEN displaced > 0 THEN 'reorg' ELSE 'new' END",
+        displaced="coalesce(displaced, 0)",
+        displaced_by="displaced_by",
     )
+    return Judgement(verdicts, memory.select(*HEAD_COLUMNS))
 
 
-def displaced_blocks(heads: DataFrame, judgement: Judgement) -> DataFrame:
+def displaced_blocks(verdicts: DataFrame) -> DataFrame:
     """Each displaced block next to the head that displaced it, and how long it had stood."""
-    timed = project(heads, *HEAD_COLUMNS, ms="unix_millis(received_at)")
-    old = judgement.displacements.join(timed, HEAD_COLUMNS).alias("old")
-    pairs = old.join(timed.alias("new"), F.expr("old.chain = new.chain AND old.displaced_by = new.seq"))
+    reorgs = verdicts.where("outcome = 'reorg'").alias("new")
     return project(
-        pairs,
+        verdicts.alias("old").join(reorgs, F.expr("old.chain = new.chain AND old.displaced_by = new.seq")),
         old_seq="old.seq",
         chain="old.chain",
         old_number="old.block_number",
@@ -75,77 +80,116 @@ def displaced_blocks(heads: DataFrame, judgement: Judgement) -> DataFrame:
         reorg_seq="new.seq",
         new_number="new.block_number",
         new_hash="new.block_hash",
-        lived_ms="new.ms - old.ms",
+        lived_ms="unix_millis(new.received_at) - unix_millis(old.received_at)",
     )
 
 
-def audit_lines(heads: DataFrame, judgement: Judgement) -> DataFrame:
+def audit_lines(verdicts: DataFrame) -> DataFrame:
     """Time, number, hash and transaction count of each head that caused a reorganisation."""
-    reorgs = heads.join(judgement.verdicts.where("outcome = 'reorg'"), ["chain", "seq"], "left_semi")
+    reorgs = verdicts.where("outcome = 'reorg'")
     return reorgs.selectExpr("unix_millis(block_time) AS ts", "block_number", "block_hash", "tx_count", "chain")
 
 
-def _judge_in_parts(heads: DataFrame, memory: DataFrame, depth: int, slicing: Slicing) -> DataFrame:
-    # A head equal to the one before it is always a repeat. Leaving these echoes out keeps a chain
-    # that is stuck on one head from filling parts in which its memory never turns over.
-    rows = preceding(heads, ["chain"], slicing, before=("max", "struct(seq, block_number, block_hash)"))
-    rows = project(rows, *HEAD_COLUMNS, echo="before.block_number <=> block_number AND before.block_hash <=> block_hash")
-    rows = materialize(rows.withColumn("slice", slicing.slice_number()))
-    parts = materialize(_parts_of_even_size(rows.where("NOT echo")))
-    work = rows.where("NOT echo").join(parts, ["chain", "slice"]).select(*HEAD_COLUMNS, "part")
-
-    starts = memory
+def _judge_until_consistent(heads: DataFrame, memory: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The judged rows of all slices and the final memory. ``memory`` is a slice before all others."""
+    tails = (
+        heads.select(*HEAD_COLUMNS, SLICE)
+        .groupBy(*_SLICE_KEY)
+        .applyInArrow(lambda rows: _last_fresh_heads(rows, depth), _SLICED_SCHEMA)
+    )
+    assumed = checkpoint(
+        tails.unionByName(memory)
+        .groupBy("chain")
+        .applyInArrow(lambda rows: _memory_before_each_slice(rows, depth), _SLICED_SCHEMA)
+    )
+    judged = _judge_slices(heads, assumed.unionByName(memory), depth)
     while True:
-        judged = _judge_parts(work, starts, depth)
-        ends = project(judged.where("remembered"), *HEAD_COLUMNS, part="part + 1")
-        handed_on = ends.join(parts, _PART, "left_semi").unionByName(memory)
-        if handed_on.unionByName(starts).groupBy(*memory.columns).count().where("count = 1").isEmpty():
-            break
-        starts = handed_on
-
-    last_parts = parts.groupBy("chain").agg(F.max("part").alias("last_part"))
-    judged = judged.join(last_parts, "chain", "left")
-    judged = judged.withColumn("remembered", F.expr("remembered AND part = coalesce(last_part, 0)"))
-    echoes = project(rows.where("echo"), *HEAD_COLUMNS, carried="false", outcome="'repeat'", displaced="0")
-    return judged.unionByName(echoes, allowMissingColumns=True)
-
-
-def _parts_of_even_size(rows: DataFrame) -> DataFrame:
-    """Number each chain's slices into parts, merging those in which a slow chain has few heads."""
-    in_order = Window.partitionBy("chain").orderBy("slice")
-    rows_before = F.sum("count").over(in_order) - F.col("count")
-    sized = rows.groupBy("chain", "slice").count().withColumn("fill", F.floor(rows_before / ROWS_PER_TASK.get(rows.sparkSession)))
-    part = F.dense_rank().over(Window.partitionBy("chain").orderBy("fill")) - 1
-    return sized.select("chain", "slice", part.alias("part"))
-
-
-def _judge_parts(heads: DataFrame, starts: DataFrame, depth: int) -> DataFrame:
-    """Judge each part by itself. Its starting memory is rebuilt by announcing those heads first."""
-    rows = heads.withColumn("carried", F.lit(False)).unionByName(starts.withColumn("carried", F.lit(True)))
-    return materialize(rows.groupBy(*_PART).applyInArrow(lambda part: _judge_part(part, depth), _JUDGED_SCHEMA))
-
-
-def _judge_part(part: pa.Table, depth: int) -> pa.Table:
-    part = part.sort_by([("carried", "descending"), ("seq", "ascending")])
-    seqs, numbers, hashes = (part[name].to_pylist() for name in ("seq", "block_number", "block_hash"))
-    outcomes, displaced, displaced_by = ["new"] * len(part), [0] * len(part), [None] * len(part)
-    row_of_number: dict[int, int] = {}
-    for row, number in enumerate(numbers):
-        if number in row_of_number and hashes[row_of_number[number]] == hashes[row]:
-            outcomes[row] = "repeat"
-            continue
-        while number in row_of_number:
-            _, forgotten = row_of_number.popitem()
-            outcomes[row] = "reorg"
-            displaced[row] += 1
-            displaced_by[forgotten] = seqs[row]
-        row_of_number[number] = row
-        if len(row_of_number) > depth:
-            del row_of_number[next(iter(row_of_number))]
-    kept = set(row_of_number.values())
+        handed_on = checkpoint(_memory_for_next_slice(judged))
+        actual = handed_on.where(f"{SLICE} IS NOT NULL")
+        mistaken = actual.unionByName(assumed).groupBy(*assumed.columns).count().where("count = 1")
+        if mistaken.isEmpty():
+            return judged, handed_on.where(f"{SLICE} IS NULL")
+        again = _judge_slices(*(rows.join(mistaken, _SLICE_KEY, "left_semi") for rows in (heads, actual)), depth)
+        judged = materialize(judged.join(mistaken, _SLICE_KEY, "left_anti").unionByName(again))
+        assumed = actual
+
+
+def _memory_for_next_slice(judged: DataFrame) -> DataFrame:
+    """What each slice remembers at its end, under the chain's next slice; null after the last."""
+    entries = F.collect_list(F.struct("seq", "block_number", "block_hash"))
+    ends = judged.where("remembered").groupBy(*_SLICE_KEY).agg(entries.alias("entries"))
+    shifted = ends.withColumn(SLICE, F.lead(SLICE).over(Window.partitionBy("chain").orderBy(SLICE)))
+    return shifted.select(*_SLICE_KEY, F.inline("entries"))
+
+
+def _judge_slices(heads: DataFrame, memory: DataFrame, depth: int) -> DataFrame:
+    """Judge each slice by itself. Its memory is rebuilt by announcing those ``carried`` heads first."""
+    own, carried = heads.withColumn("carried", F.lit(False)), memory.withColumn("carried", F.lit(True))
+    rows = own.unionByName(carried, allowMissingColumns=True)
+    schema = (
+        StructType(list(rows.schema))
+        .add("displaced", IntegerType())
+        .add("displaced_by", LongType())
+        .add("remembered", BooleanType())
+    )
+    return checkpoint(rows.groupBy(*_SLICE_KEY).applyInArrow(lambda group: _judge_slice(group, depth), schema))
+
+
+class _Memory:
+    """The heads that one chain remembers, as row numbers of a table in the order of arrival."""
+
+    def __init__(self, depth: int):
+        self._depth = depth
+        self._row_of_number: dict[int, int] = {}
+
+    @property
+    def rows(self) -> list[int]:
+        return list(self._row_of_number.values())
+
+    def take(self, heads: pa.Table) -> Iterator[list[int] | None]:
+        """Take the heads one by one, yielding the rows that each displaces, or None for a repeat."""
+        known, hashes = self._row_of_number, heads["block_hash"].to_numpy()
+        for row, number in enumerate(heads["block_number"].to_numpy().tolist()):
+            if number in known and hashes[known[number]] == hashes[row]:
+                yield None
+                continue
+            displaced = []
+            while number in known:
+                displaced.append(known.popitem()[1])
+            known[number] = row
+            if len(known) > self._depth:
+                del known[next(iter(known))]
+            yield displaced
+
+
+def _judge_slice(heads: pa.Table, depth: int) -> pa.Table:
+    heads, memory = heads.sort_by([("carried", "descending"), ("seq", "ascending")]), _Memory(depth)
+    counts, displaced_by = [], [None] * len(heads)
+    for seq, displaced in zip(heads["seq"].to_numpy().tolist(), memory.take(heads), strict=True):
+        counts.append(None if displaced is None else len(displaced))
+        for row in displaced or ():
+            displaced_by[row] = seq
+    remembered = set(memory.rows)
     return (
-        part.append_column("outcome", pa.array(outcomes, pa.string()))
-        .append_column("displaced", pa.array(displaced, pa.int32()))
+        heads.append_column("displaced", pa.array(counts, pa.int32()))
         .append_column("displaced_by", pa.array(displaced_by, pa.int64()))
-        .append_column("remembered", pa.array([row in kept for row in range(len(part))]))
+        .append_column("remembered", pa.array([row in remembered for row in range(len(heads))]))
     )
+
+
+def _last_fresh_heads(heads: pa.Table, depth: int) -> pa.Table:
+    heads = heads.sort_by("seq")
+    fresh = [row for row, displaced in enumerate(_Memory(depth).take(heads)) if displaced is not None]
+    return heads.take(fresh[-_TAIL_MEMORIES * depth :])
+
+
+def _memory_before_each_slice(tails: pa.Table, depth: int) -> pa.Table:
+    tails, memory = tails.sort_by([(SLICE, "ascending"), ("seq", "ascending")]), _Memory(depth)
+    slices = tails[SLICE].to_pylist()
+    rows, receivers = [], []
+    for own, following, _ in zip(slices, slices[1:], memory.take(tails), strict=False):
+        if following != own:
+            rows += memory.rows
+            receivers += [following] * len(memory.rows)
+    remembered = tails.take(pa.array(rows, pa.int64())).drop_columns(SLICE)
+    return remembered.append_column(SLICE, pa.array(receivers, pa.int32()))

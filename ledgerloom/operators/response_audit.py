@@ -19,16 +19,19 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Outcomes are ok, error, no_result, broken and empty. Only a document's top-level fields count,
     so the word "error" in a log message is no failure.
     """
-    documents = split_documents(responses, "map<string, string>")
-    error = "doc['error']"
+    # A schema cannot tell a null result from none. Spelling null out lets the parser skip all results.
+    spelled_out = F.regexp_replace("body", r'"result"\s*:\s*null', '"result is null":true')
+    documents = split_documents(
+        responses.withColumn("body", spelled_out), "struct<error string, `result is null` boolean>"
+    )
     return project(
-        project(documents, "*", stated_code=f"{json_value(error, 'struct<code string>')}.code"),
+        project(documents, "*", stated_code=f"{json_value('doc.error', 'struct<code string>')}.code"),
         *(column for column in responses.columns if column != "body"),
         "position",
-        outcome=f"""CASE WHEN reason IS NOT NULL THEN reason WHEN {error} IS NOT NULL THEN 'error'
-            WHEN map_contains_key(doc, 'result') AND doc['result'] IS NULL THEN 'no_result' ELSE 'ok' END""",
+        outcome="""CASE WHEN reason IS NOT NULL THEN reason WHEN doc.error IS NOT NULL THEN 'error'
+            WHEN doc.`result is null` THEN 'no_result' ELSE 'ok' END""",
         error_code=f"coalesce({whole('stated_code')}, 0)",
-        detail=f"coalesce(detail, {error})",
+        detail="coalesce(detail, doc.error)",
     )
 
 

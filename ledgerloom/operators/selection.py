@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project
 from ledgerloom.operators.ordered import Slicing, number_rows
 from ledgerloom.sources import lists
+from ledgerloom.storage import checkpoint
 
 
 def only_listed_transactions(rows: DataFrame, user_lists: DataFrame, hash_column: str = "hash") -> DataFrame:
@@ -25,15 +26,16 @@ def _by_hash(rows: DataFrame, entries: DataFrame, hash_column: str, how: str) ->
     return rows.withColumn("entry", F.lower(hash_column)).join(entries, ["chain", "entry"], how).select(*rows.columns)
 
 
-def with_list_position(numbers: DataFrame, slicing: Slicing) -> DataFrame:
+def with_list_position(numbers: DataFrame) -> DataFrame:
     """Number distinct (chain, block_number) rows from 0 within each chain, ascending."""
-    return number_rows(numbers, ["chain"], slicing, "list_position")
+    numbers = checkpoint(numbers)
+    return number_rows(numbers, ["chain"], Slicing.for_tasks(numbers, "block_number"), "list_position")
 
 
 def listed_blocks(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
     """The blocks whose number is a ``block`` entry of their chain, with its place in that list."""
     numbers = lists.block_numbers(user_lists).select("chain", "block_number").dropna().distinct()
-    return blocks.join(with_list_position(numbers, Slicing.for_tasks(numbers, "block_number")), ["chain", "block_number"])
+    return blocks.join(with_list_position(numbers), ["chain", "block_number"])
 
 
 def locate_transactions(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
@@ -60,11 +62,12 @@ def shed_batches(blocks: DataFrame, batch_size: int) -> DataFrame:
     ``blocks`` has one block per chain and number. Batches start at a chain's lowest number.
     """
     extents = blocks.groupBy("chain").agg(F.min("block_number").alias("lowest"), F.max("block_number").alias("highest"))
+    to_end_of_batch = f"{batch_size - 1} - (block_number - lowest) % {batch_size}"
     batched = project(
         blocks.join(extents, "chain"),
         "*",
         batch=f"(block_number - lowest) DIV {batch_size}",
-        kept_number=f"block_number + least({batch_size - 1} - (block_number - lowest) % {batch_size}, highest - block_number)",
+        kept_number=f"block_number + least({to_end_of_batch}, highest - block_number)",
     )
     kept = F.col("block_number") == F.col("kept_number")
     return batched.groupBy("chain", "batch", "kept_number").agg(

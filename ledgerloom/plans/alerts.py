@@ -1,4 +1,8 @@
-"""Jobs that keep alert rules, run them and deliver what they raise."""
+"""Jobs that keep alert rules, run them and deliver what they raise.
+
+Those over the transaction feed take a message once however often it was delivered, but take a
+transaction that was sent again as a new message.
+"""
 
 import json
 from collections.abc import Sequence
@@ -19,10 +23,10 @@ from ledgerloom.sinks.outputs import Table, Webhook
 from ledgerloom.sinks.webhook import DryRunSender
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION, once_per_seq
-from ledgerloom.storage import empty_table, materialize
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow
-from ledgerloom.streaming.replay import replay_tables
+from ledgerloom.streaming.replay import replay
 
 # A rehearsal of delivery that contacts nobody and has every seventh block's alerts retried.
 DELIVERY_REHEARSAL = Webhook(
@@ -30,44 +34,72 @@ DELIVERY_REHEARSAL = Webhook(
 )
 
 
-def rule_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 3) -> DataFrame:
-    """Apply create, update and delete requests to the stored rules; return those that remain."""
-    tables = replay_tables(Archive(spark, data_dir), ["rule_requests"], alerts.update_rule_store, out_dir, increments)
+def _transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Archive(spark, data_dir).as_streams().table("tx_feed").where(IS_TRANSACTION)
+
+
+def rule_registry_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 3
+) -> DataFrame:
+    """Apply create, update and delete requests to the stored table of rules.
+
+    The result is the rules that remain, with their version and how many requests for their id were
+    refused. Those requests are listed with the reason in ``rejected_requests``.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["rule_requests"],
+        lambda archive: archive.table("rule_requests"),
+        alerts.update_rule_store,
+        out_dir,
+        min_increments=min_increments,
+    )
     return store.stored_rules(tables.latest(alerts.RULES))
 
 
 def rule_alert_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, envelope: Envelope = Envelope()
 ) -> DataFrame:
-    """Stream every transaction to one table, and an event for each stored rule it matches to another."""
-    archive, empty = Archive(spark, data_dir), empty_table(spark, store.STORE_SCHEMA)
-    stored = store.stored_rules(store.apply_requests(empty, store.judge_requests(empty, archive.table("rule_requests"))))
-    rules = materialize(compile_conditions(stored.select("rule_id", *store.CONDITIONS)))
-    transactions = once_per_seq(archive.stream("tx_feed").where(IS_TRANSACTION))
-    tables = follow(transactions, partial(alerts.forward_and_alert, rules=rules, envelope=envelope), out_dir)
-    columns = "seq rule_id event_id chain tx_hash value detector category alert_type severity monitored_contract"
-    return tables.appended(alerts.ALERTS).select(*columns.split())
+    """Stream every transaction to one table, and an event for each stored rule it matches to another.
+
+    The rules are those left after all requests. One with an ill-formed amount matches nothing and is
+    listed in ``faulty_rules``. The result is the events.
+    """
+    rules = checkpoint(compile_conditions(store.final_rules(Archive(spark, data_dir).table("rule_requests"))))
+    step = partial(alerts.forward_and_alert, rules=rules, envelope=envelope)
+    events = follow(once_per_seq(_transaction_stream(spark, data_dir)), step, out_dir).appended(alerts.ALERTS)
+    of_envelope = ["detector", "category", "alert_type", "severity", "monitored_contract"]
+    return events.select("seq", "rule_id", "event_id", "chain", "tx_hash", "value", *of_envelope)
 
 
 def rule_hot_swap_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append alerts by the rules in force when each transaction arrived, as the rules keep changing."""
-    archive = Archive(spark, data_dir)
-    needed = archive.stream("tx_feed").select("seq", "received_at", "chain", "hash", "from_address", "to_address", "value")
-    step = partial(alerts.alert_by_rules_in_force, read_requests=lambda: archive.table("rule_requests"))
-    return follow(once_per_seq(needed.where(IS_TRANSACTION)), step, out_dir).appended(alerts.ALERTS)
+    """Append alerts by the rules in force when each transaction arrived, as the rules keep changing.
+
+    One row per transaction and matching rule; ``rule_seq`` is the request that set that version of
+    it. A later change never alters an earlier alert.
+    """
+    needed = ["seq", "received_at", "chain", "hash", "from_address", "to_address", "value"]
+    transactions = once_per_seq(_transaction_stream(spark, data_dir).select(*needed))
+    read_requests = partial(Archive(spark, data_dir).table, "rule_requests")
+    step = partial(alerts.alert_by_rules_in_force, read_requests=read_requests)
+    return follow(transactions, step, out_dir).appended(alerts.ALERTS)
 
 
 def _run_feed_rule(spark: SparkSession, data_dir: str, out_dir: str | None, rule: SqlRule) -> DataFrame:
-    """Write what a rule finds in the transaction feed. Copies are dropped last, when few rows are left."""
+    """Write what a rule finds in the transaction feed. Copies are dropped last, when little is left."""
     outcomes = once_per_seq(rule.evaluate(Archive(spark, data_dir).table("tx_feed"), "seq", "chain"))
     with Run.over_archive(spark, data_dir, out_dir) as run:
         if rule.can_fail:
-            run.write("rule_failures", run.keep(outcomes).where("failed").select("seq", "chain"))
+            outcomes = checkpoint(outcomes)
+            run.start_writing("rule_failures", outcomes.where("failed").select("seq", "chain"))
         return run.write(alerts.ALERTS, outcomes.where("NOT failed").drop("failed"))
 
 
 def alert_transfer_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a one-line description of every transaction, and nothing else."""
+    """Write a one-line description of every transaction, and nothing else.
+
+    The line reads ``HASH: STATUS: (FROM -> TO (VALUE))``.
+    """
     return _run_feed_rule(spark, data_dir, out_dir, stock.transfer_line())
 
 
@@ -80,47 +112,71 @@ def alert_large_transfers(
     sender: str = "",
     recipient: str = "",
 ) -> DataFrame:
-    """Write an alert for each transaction that moves at least ``min_coins`` between the given parties."""
+    """Write an alert for each transaction that moves at least ``min_coins`` between the given parties.
+
+    An empty party means any. Amounts are compared exactly, and failed transactions count too.
+    """
     return _run_feed_rule(spark, data_dir, out_dir, stock.large_transfer(min_coins, sender, recipient))
 
 
 def alert_token_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write an alert that lists the token transfers in each transaction's logs."""
+    """Write an alert that lists the token transfers in each transaction's logs.
+
+    A transaction with a Transfer log that lacks a party goes to ``rule_failures`` instead.
+    """
     return _run_feed_rule(spark, data_dir, out_dir, stock.token_transfers())
 
 
-def alert_icp_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, above: int = 10_000) -> DataFrame:
-    """Write a line for every ICP ledger transaction, and an alert for each large amount."""
+def alert_icp_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, above: int = 10_000
+) -> DataFrame:
+    """Write a line for every ICP ledger transaction, and an alert for each amount ``above`` a threshold.
+
+    One row per transaction and rule that fires. Neither fires without a hash, a type and an amount.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         transactions = icp.ledger_transactions(run.records(icp.LEDGER_PAGES))
-        kept = ["chain", "block_height", "transfer_type", "amount"]
-        results = apply_rules(transactions, [stock.icp_line(), stock.icp_amount(above)], kept).where("error IS NULL")
-        columns = "chain block_height rule_id tx_hash transfer_type amount"
-        return run.write(alerts.ALERTS, project(results, *columns.split(), output="data['output']"))
+        place, details = ["chain", "block_height"], ["transfer_type", "amount"]
+        outcomes = apply_rules(transactions, [stock.icp_line(), stock.icp_amount(above)], keep=place + details)
+        fired = outcomes.where("error IS NULL")
+        return run.write(alerts.ALERTS, project(fired, *place, "rule_id", "tx_hash", *details, output="data['output']"))
 
 
 def user_script_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Sequence[Rule] = stock.EXAMPLE_SCRIPTS
 ) -> DataFrame:
-    """Run users' own rules on every row of the feed; write their results and count their failures."""
+    """Run users' own rules on every row of the feed and write what they return.
+
+    One row per message, rule and returned field. A rule that raises an error yields nothing for that
+    row and stops nothing; ``rule_failures`` counts these per rule.
+    """
+    outcomes = checkpoint(apply_rules(once_per_seq(Archive(spark, data_dir).table("tx_feed")), rules, ["seq"]))
+    failures = (
+        outcomes.where("error IS NOT NULL")
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("failures"), F.min_by("error", "seq").alias("first_error"))
+    )
+    results = outcomes.selectExpr("seq", "rule_id", "explode(data) AS (field, field_value)", "tx_hash")
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        outcomes = run.keep(apply_rules(once_per_seq(Archive(spark, data_dir).table("tx_feed")), rules, ["seq"]))
-        results = run.write("results", outcomes.selectExpr("seq", "rule_id", "explode(data) AS (field, field_value)", "tx_hash"))
-        failed = outcomes.where("error IS NOT NULL").groupBy("rule_id")
-        run.write("rule_failures", failed.agg(F.count("*").alias("failures"), F.min_by("error", "seq").alias("first_error")))
-        return results
+        run.start_writing("rule_failures", failures)
+        return run.write("results", results)
 
 
 def webhook_delivery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, webhook: Webhook = DELIVERY_REHEARSAL
 ) -> DataFrame:
-    """Deliver an alert to a webhook for every failed transaction; return what it has accepted."""
-    failed = Archive(spark, data_dir).stream("tx_feed").where(f"{IS_TRANSACTION} AND receipt_status = 0")
-    raised = once_per_seq(failed.selectExpr("seq", "chain", "hash AS tx_hash", "block_number", "from_address", "to_address"))
+    """Deliver a JSON alert to a webhook for every failed transaction, retrying refused ones.
+
+    Progress is only saved past alerts that were accepted, so none is lost, though after a failure one
+    may come twice. The result is the accepted alerts and how many ``deliveries`` each had.
+    """
+    failed = _transaction_stream(spark, data_dir).where("receipt_status = 0")
+    fields = ["seq", "chain", "hash AS tx_hash", "block_number", "from_address", "to_address"]
+    raised = once_per_seq(failed.selectExpr(*fields))
 
     def send(increment: Increment, rows: DataFrame) -> None:
         webhook.write(increment, Table(alerts.ALERTS, rows, key="tx_hash"))
 
     delivered = follow(raised, send, out_dir).appended(f"{alerts.ALERTS}_delivered")
     counted = delivered.groupBy("payload").agg(F.count("*").alias("deliveries"))
-    return counted.select(F.from_json("payload", raised.schema).alias("alert"), "deliveries").select("alert.*", "deliveries")
+    return counted.withColumn("alert", F.from_json("payload", raised.schema)).select("alert.*", "deliveries")

@@ -1,4 +1,10 @@
-"""Ingesting EVM chains from their nodes' responses."""
+"""Ingesting EVM chains from their nodes' responses.
+
+All these jobs see the same blocks and receipts. A block is the first valid answer for its hash, so
+competing blocks of one number all stay. A receipt is the last one for its transaction and block.
+A block that lacks a receipt yields no rows; it is listed in ``held_back`` to be asked for again.
+Amounts are exact decimal text, and ``ts`` is the block's time in milliseconds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,135 +21,222 @@ from ledgerloom.sources.documents import DocumentLayout, texts
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.streaming import assembly
 from ledgerloom.streaming.increments import Increment, follow
-from ledgerloom.streaming.replay import replay_tables
+from ledgerloom.streaming.replay import replay
+
+_PLACE = ["chain", "block_hash", "transaction_index", "block_number", "ts"]
+_PAYMENT = ["hash", "from_address", "to_address", "value"]
+
 
+def settled_transactions(run: Run, layout: DocumentLayout, *, keep_empty: bool = False) -> DataFrame:
+    """The transactions of a run's complete blocks with their receipts, and with ``evm.BLOCKS`` their header."""
+    blocks, receipts = run.records_of(layout, evm.RECEIPTS)
+    listed = evm.listed_transactions(distinct_blocks(blocks), with_header=layout is evm.BLOCKS, keep_empty=keep_empty)
+    return settle(run, listed, receipts)
 
-def settled_transactions(run: Run, layout: DocumentLayout = evm.BLOCKS, **listing: bool) -> DataFrame:
-    """The transactions of a run's complete blocks with their receipts; the other blocks go to ``held_back``."""
-    listed = evm.listed_transactions(distinct_blocks(run.records(layout)), **listing)
-    return settle(run, listed, run.records(evm.RECEIPTS))
+
+def _event_logs(run: Run) -> DataFrame:
+    return evm.logs(settled_transactions(run, evm.BLOCK_TRANSACTION_HASHES))
 
 
 def evm_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of EVM blocks, forks included."""
+    """Write the table of EVM blocks from single or batched responses.
+
+    One row per chain and hash, with the decoded header and the number of transactions.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("blocks", evm.headers(distinct_blocks(run.records(evm.BLOCKS_WITH_HASHES))))
+        return run.write("blocks", evm.headers(distinct_blocks(run.records(evm.BLOCK_HEADERS))))
 
 
 def evm_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of EVM transactions with their receipts' outcome and logs."""
+    """Write the table of EVM transactions with their receipts' outcome and logs.
+
+    One row per block and position, so a transaction in two competing blocks has two.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("transactions", evm.transactions(settled_transactions(run)))
+        return run.write("transactions", evm.transactions(settled_transactions(run, evm.BLOCK_TRANSACTIONS)))
 
 
 def evm_fat_tx_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, simulation: str | None = None
 ) -> DataFrame:
-    """Write self-contained EVM transactions, each with its receipt, logs and block header."""
+    """Write self-contained EVM transactions, each with its receipt, logs and block header.
+
+    Consumers of these need no joins. ``simulation`` tags the rows of a rehearsal as such.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("transactions", evm.fat_transactions(settled_transactions(run, with_header=True), simulation))
+        return run.write("transactions", evm.fat_transactions(settled_transactions(run, evm.BLOCKS), simulation))
 
 
 def evm_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of EVM event logs."""
+    """Write the table of EVM event logs.
+
+    One row per log in a receipt, whether or not its transaction succeeded.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("logs", evm.logs(settled_transactions(run, evm.BLOCKS_WITH_HASHES)))
+        return run.write("logs", _event_logs(run))
 
 
 def evm_transfer_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of fungible and NFT token transfers, with exact 256-bit values."""
+    """Write the table of fungible and NFT token transfers.
+
+    One row per Transfer log that names both parties. ``value`` is the amount or the NFT's id, with
+    all of its up to 256 bits.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("transfers", evm.transfers(evm.logs(settled_transactions(run, evm.BLOCKS_WITH_HASHES))))
+        return run.write("transfers", evm.transfers(_event_logs(run)))
 
 
 def evm_transfer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go from raw node responses to the exact total of transfer values for each token contract."""
-    transfers = evm_transfer_ingest(spark, data_dir, out_dir).where("value IS NOT NULL")
-    return volume_totals(project(transfers, "chain", token="lower(token_address)", amount="value"))
+    """Go from raw node responses to the exact amount moved in each fungible token.
+
+    One row per chain and token with the count, sum, minimum and maximum of its transfers. Transfers
+    of NFTs have an id in place of an amount and are left out.
+    """
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        fungible = evm.transfers(_event_logs(run).where("size(topics) = 3"))
+        amounts = project(fungible, "chain", token="lower(token_address)", amount="value").dropna()
+        return run.write("totals", volume_totals(amounts))
 
 
 def evm_export_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export fat transactions as the JSON lines that the statistics job reads; return them read back."""
+    """Export fat transactions as the JSON lines that the statistics job reads.
+
+    An empty block gives one placeholder with an empty hash, so that it is still counted. The lines
+    nest the block's header; the result is those lines read back, with its main fields as columns.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        settled = settled_transactions(run, with_header=True, keep_empty=True)
+        settled = settled_transactions(run, evm.BLOCKS, keep_empty=True)
         exported = run.write("transactions", evm.exported_transactions(settled), JSON_LINES)
     log = struct_of(log_index="log.index", address="log.address", data="log.data", topics="log.topics")
     return project(
         exported,
         "chain",
         "block.hash AS block_hash",
-        *"""transaction_index hash nonce from_address to_address value gas gas_price input max_fee_per_gas
-        max_priority_fee_per_gas receipt_cumulative_gas_used receipt_gas_used receipt_contract_address
-        receipt_status receipt_effective_gas_price""".split(),
-        **{f"block_{name}": f"block.{name}" for name in ("number", "timestamp", "miner", "transaction_count")},
+        "transaction_index",
+        "hash",
+        "nonce",
+        "from_address",
+        "to_address",
+        "value",
+        "gas",
+        "gas_price",
+        "input",
+        "max_fee_per_gas",
+        "max_priority_fee_per_gas",
+        "receipt_cumulative_gas_used",
+        "receipt_gas_used",
+        "receipt_contract_address",
+        "receipt_status",
+        "receipt_effective_gas_price",
+        block_number="block.number",
+        block_timestamp="block.timestamp",
+        block_miner="block.miner",
+        block_transaction_count="block.transaction_count",
         logs=each("logs", "log", log),
     )
 
 
 def evm_tx_without_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write EVM transactions with stand-in receipts, so that no block waits for the real ones."""
+    """Write EVM transactions with stand-in receipts, for a chain too fast to fetch the real ones.
+
+    No block is held back. Each transaction is taken to have succeeded, used all its gas and logged nothing.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        listed = evm.listed_transactions(distinct_blocks(run.records(evm.BLOCKS)))
+        listed = evm.listed_transactions(distinct_blocks(run.records(evm.BLOCK_TRANSACTIONS)))
         written = run.write("transactions", evm.transactions(evm.with_stand_in_receipts(listed)))
-    return written.selectExpr(
-        *"chain block_hash transaction_index block_number ts hash from_address to_address value gas gas_price status".split(),
-        "size(logs) AS log_count",
-        *"gas_used cumulative_gas_used effective_gas_price contract_address".split(),
-    )
+    stand_ins = ["gas_used", "cumulative_gas_used", "effective_gas_price", "contract_address"]
+    return written.selectExpr(*_PLACE, *_PAYMENT, "gas", "gas_price", "status", "size(logs) AS log_count", *stand_ins)
 
 
 def evm_block_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each EVM block's transactions, receipts and logs, and tell whether it is complete."""
+    """Count each EVM block's transactions, receipts and logs, and tell whether it is complete.
+
+    One row per block, empty and incomplete ones included.
+    """
     archive = Archive(spark, data_dir)
     blocks = distinct_blocks(read_records(archive, evm.block_layout(texts("hash input"))))
-    return evm.block_metrics(blocks, read_records(archive, evm.RECEIPTS))
+    return evm.block_metrics(blocks, read_records(archive, evm.RECEIPT_LOG_COUNTS))
 
 
 def evm_multi_entity_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write blocks, fat transactions, logs and transfers in one run; return what each table holds."""
-    folder = Ingest(["block", "tx", "event", "token"]).run(spark, Archive(spark, data_dir), out_dir)
-    number_columns = {"block": "number", "tx": "block_number", "log": "block_number", "transfer": "block_number"}
-    written = {
-        entity: spark.read.schema(f"chain string, {number} bigint").parquet(f"{folder}/{entity}").toDF("chain", "number")
-        for entity, number in number_columns.items()
-    }
-    return (
-        tagged_union(written, "entity")
-        .groupBy("entity", "chain")
-        .agg(F.count("*").alias("records"), F.min("number").alias("first_block"), F.max("number").alias("last_block"))
+    """Write blocks, fat transactions, logs and transfers in one run that parses its input once.
+
+    The result tells per table and chain how many records were written, and for which blocks.
+    :class:`ledgerloom.ingest.Ingest` does the same for any entities, feeds and outputs.
+    """
+    job = Ingest(["block", "tx", "event", "token"])
+    folder = job.run(spark, Archive(spark, data_dir), out_dir)
+
+    def block_numbers(entity: str) -> DataFrame:
+        column = "number" if entity == "block" else "block_number"
+        return spark.read.schema(f"chain string, {column} bigint").parquet(f"{folder}/{entity}").toDF("chain", "number")
+
+    written = tagged_union({entity.name: block_numbers(entity.name) for entity in job.resolved}, "entity")
+    return written.groupBy("entity", "chain").agg(
+        F.count("*").alias("records"), F.min("number").alias("first_block"), F.max("number").alias("last_block")
     )
 
 
-def evm_resumable_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 2) -> DataFrame:
-    """Stream blocks and receipts into a transaction table behind a saved cursor; report on each block."""
-    archive = Archive(spark, data_dir)
-    tables = replay_tables(archive, ["evm_blocks", "evm_receipts"], assembly.ingest_complete_blocks, out_dir, increments)
+def evm_resumable_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 2
+) -> DataFrame:
+    """Stream blocks and receipts into a transaction table behind a saved cursor.
+
+    A block is written exactly once, as soon as its last receipt has come, and is pending until then.
+    The stream stops and resumes between increments. The result has one row per block: what it still
+    misses, how many rows it has in the table, and its chain's cursor.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["evm_blocks", "evm_receipts"],
+        assembly.blocks_and_receipts,
+        assembly.ingest_complete_blocks,
+        out_dir,
+        min_increments=min_increments,
+    )
     return assembly.progress_report(tables)
 
 
 def evm_head_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a block to a table for every new-head notification."""
+    """Append a block to a table for every new-head notification that a node pushes.
+
+    A head that is announced again gets another row. Acknowledgements of the subscription are skipped.
+    """
 
     def append_heads(increment: Increment, _: DataFrame) -> None:
-        increment.write("blocks", evm.headers(increment.records(evm.HEADS), "seq"))
+        increment.start_writing("blocks", evm.headers(increment.records(evm.HEADS), "seq"))
 
-    return follow(Archive(spark, data_dir).stream("ws_frames"), append_heads, out_dir).appended("blocks")
+    frames = Archive(spark, data_dir).as_streams().raw("ws_frames").where("kind = 'head'")
+    return follow(frames, append_heads, out_dir).appended("blocks")
 
 
 def evm_head_block_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each announced head with its block's transactions nested in it."""
+    """Write each announced head with its block's transactions nested in it.
+
+    One row per distinct head. It is ``complete`` if the block and all its receipts have come;
+    otherwise its list of transactions is empty.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        heads, blocks = (distinct_blocks(run.records(layout)) for layout in (evm.HEADS, evm.BLOCKS))
-        nested = "hash from_address to_address value gas_used status".split()
-        written = run.write("blocks", evm.heads_with_transactions(heads, blocks, run.records(evm.RECEIPTS), *nested))
-    return written.select(*"chain hash number parent_hash ts complete transaction_count transactions".split())
+        heads, blocks, receipts = run.records_of(evm.HEADS, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS)
+        nested = [*_PAYMENT, "gas_used", "status"]
+        completed = evm.heads_with_transactions(distinct_blocks(heads), distinct_blocks(blocks), receipts, nested)
+        written = run.write("blocks", completed)
+    return written.select("chain", "hash", "number", "parent_hash", "ts", "complete", "transaction_count", "transactions")
 
 
 def evm_head_transaction_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
 ) -> DataFrame:
-    """Append the transactions of each announced head once its block and all its receipts have come."""
-    feeds = ["ws_frames", "evm_blocks", "evm_receipts"]
-    tables = replay_tables(Archive(spark, data_dir), feeds, assembly.ingest_announced_blocks, out_dir, increments)
-    columns = "chain block_hash transaction_index block_number ts hash from_address to_address value gas_used status"
-    return tables.appended(assembly.TRANSACTIONS).select(*columns.split())
+    """Append the transactions of each announced head once its block and all its receipts have come.
+
+    The three may arrive in any order and however far apart. Here a transaction's first receipt counts.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["ws_frames", "evm_blocks", "evm_receipts"],
+        assembly.heads_blocks_and_receipts,
+        assembly.ingest_announced_blocks,
+        out_dir,
+        min_increments=min_increments,
+    )
+    return tables.appended(assembly.TRANSACTIONS).select(*_PLACE, *_PAYMENT, "gas_used", "status")

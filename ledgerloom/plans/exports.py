@@ -12,7 +12,7 @@ from ledgerloom.sinks.messages import keyed_messages, topic_per_chain
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import once_per_seq
-from ledgerloom.storage import new_folder
+from ledgerloom.storage import checkpoint, new_folder
 
 _BLOCK_MS = "unix_millis(block_time)"
 
@@ -25,10 +25,15 @@ def hourly_folder_export(
     rows_per_file: int = 5000,
     bytes_per_file: int | None = None,
 ) -> DataFrame:
-    """Stream the feed into Parquet folders by chain and hour of block time; return what each holds."""
+    """Stream the whole feed into Parquet folders by chain, date and hour.
+
+    A row goes by the UTC time of its own block, so late rows land in earlier folders. The result is
+    read back from the files and tells what each folder holds.
+    """
     archive, folder = Archive(spark, data_dir), out_dir or new_folder(spark, "run")
-    file_format = FileFormat("parquet", HOURLY_FOLDERS, rows_per_file, bytes_per_file).sized_for(archive.table("tx_feed"))
-    dated = by_block_hour(archive.stream("tx_feed"), _BLOCK_MS)
+    limits = FileFormat("parquet", HOURLY_FOLDERS, rows_per_file, bytes_per_file)
+    file_format = limits.sized_for(archive.table("tx_feed"))
+    dated = by_block_hour(archive.as_streams().table("tx_feed"), _BLOCK_MS)
     file_format.start_stream(dated, f"{folder}/transactions", f"{folder}/_progress").awaitTermination()
 
     stored = file_format.read(spark, f"{folder}/transactions", dated.schema)
@@ -50,7 +55,11 @@ def hourly_folder_export(
 def keyed_message_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, send: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:
-    """Turn transactions and heads into keyed JSON messages, for ``send`` or else for files by topic."""
+    """Turn transactions and heads into keyed JSON messages for a broker.
+
+    They go to the topics ``<chain>.tx`` and ``<chain>.block``, keyed by hash and by number. ``send``
+    is given the messages; without it they are written to a folder per topic.
+    """
     archive, ts = Archive(spark, data_dir), F.expr(_BLOCK_MS).alias("ts")
     transactions = keyed_messages(once_per_seq(archive.table("tx_feed")), topic_per_chain("tx"), "hash", "seq", ts)
     blocks = keyed_messages(archive.table("chain_heads"), topic_per_chain("block"), "block_number", "seq", ts)
@@ -63,9 +72,16 @@ def keyed_message_export(
 
 
 def stored_format_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, formats: Sequence[str] = ("json", "csv", "parquet")
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    formats: Sequence[str] = ("json", "csv", "parquet"),
 ) -> DataFrame:
-    """Store the feed's transactions in each of ``formats`` and return every copy as read back."""
+    """Store the feed's transactions in each of ``formats``, and return every copy as read back.
+
+    Nothing is lost on the way: null and empty text stay apart, and amounts keep every digit.
+    """
     file_formats = [FileFormat(name) for name in formats]
     transactions = project(
         Archive(spark, data_dir).table("tx_feed"),
@@ -82,7 +98,8 @@ def stored_format_round_trip(
         tip="max_priority_fee_per_gas",
         st="receipt_status",
     )
+    rows = checkpoint(once_per_seq(transactions))
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        rows = run.keep(once_per_seq(transactions))
-        copies = {file_format.name: run.write(file_format.name, rows, file_format) for file_format in file_formats}
+        writes = {chosen.name: run.start(run.write, chosen.name, rows, chosen) for chosen in file_formats}
+    copies = {name: write.result() for name, write in writes.items()}
     return tagged_union(copies, "file_format").select("file_format", *rows.columns)

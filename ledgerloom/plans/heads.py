@@ -1,4 +1,4 @@
-"""Jobs that deal with forks, reorganisations and gaps."""
+"""Jobs that deal with forks, reorganisations and gaps, mostly from the log of announced heads."""
 
 from functools import partial
 
@@ -9,7 +9,7 @@ from ledgerloom.run import Run
 from ledgerloom.sinks.files import CSV
 from ledgerloom.sources.archive import Archive
 from ledgerloom.streaming import heads, transaction_table
-from ledgerloom.streaming.replay import replay_tables
+from ledgerloom.streaming.replay import replay
 
 
 def reorg_detect_stream(
@@ -19,55 +19,97 @@ def reorg_detect_stream(
     *,
     depth: int = 10,
     pass_repeats: bool = False,
-    increments: int = 2,
+    min_increments: int = 1,
 ) -> DataFrame:
-    """Flag each announced head as new, a repeat or a reorganisation, and pass the fresh ones on."""
-    step = partial(heads.detect_reorgs, depth=depth, pass_repeats=pass_repeats)
-    return replay_tables(Archive(spark, data_dir), ["chain_heads"], step, out_dir, increments).appended(heads.VERDICTS)
+    """Flag each announced head as new, a repeat or a reorganisation, as it arrives.
+
+    Each chain remembers its last ``depth`` heads. One row per head, with how many it ``displaced``.
+    Fresh heads are passed on to the table ``blocks``, and with ``pass_repeats`` all of them.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["chain_heads"],
+        lambda archive: archive.table("chain_heads"),
+        partial(heads.detect_reorgs, depth=depth, pass_repeats=pass_repeats),
+        out_dir,
+        min_increments=min_increments,
+    )
+    return tables.appended(heads.VERDICTS)
 
 
-def reorg_displaced_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, depth: int = 2) -> DataFrame:
-    """List every block that a reorganisation displaced, and write one CSV audit line per reorganisation."""
-    announced = Archive(spark, data_dir).table("chain_heads")
-    judgement = reorg.judge_heads(announced, depth)
+def reorg_displaced_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, depth: int = 2
+) -> DataFrame:
+    """List every block that a reorganisation displaced, with its successor and how long it stood.
+
+    Forks deeper than ``depth`` go unnoticed. The CSV table ``audit`` gets one line per reorganisation.
+    """
+    verdicts = reorg.judge_heads(Archive(spark, data_dir).table("chain_heads").drop("parent_hash"), depth).verdicts
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        run.write("audit", reorg.audit_lines(announced, judgement), CSV)
-    return reorg.displaced_blocks(announced, judgement)
+        run.start_writing("audit", reorg.audit_lines(verdicts), CSV)
+        return run.write("displaced", reorg.displaced_blocks(verdicts))
 
 
-def reorg_safe_tx_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 3) -> DataFrame:
-    """Load transactions into a table increment by increment, retracting those of replaced blocks."""
-    tables = replay_tables(
+def reorg_safe_tx_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 3
+) -> DataFrame:
+    """Load transactions into a stored table increment by increment, retracting those of replaced blocks.
+
+    The result is the table's final content: one row per chain and hash that is in a winning block.
+    A transaction that is mined again moves to its new block, and one whose block wins again returns.
+    """
+    tables = replay(
         Archive(spark, data_dir),
         ["tx_feed", "chain_heads"],
+        transaction_table.transactions_and_heads,
         transaction_table.merge_transactions,
         out_dir,
-        increments,
-        columns=["source", "received_at", *transaction_table.TRANSACTION_COLUMNS],
-        position="unix_micros(received_at)",
+        min_increments=min_increments,
+        position="received_at",
     )
     return transaction_table.current_transactions(tables)
 
 
 def lagged_block_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lag: int = 2, increments: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lag: int = 2, min_increments: int = 1
 ) -> DataFrame:
-    """Release each block only once it is ``lag`` behind the head, which hides shallow reorganisations."""
-    step = partial(heads.release_after_lag, lag=lag)
-    archive = Archive(spark, data_dir)
-    return heads.released_blocks(replay_tables(archive, ["chain_heads"], step, out_dir, increments, columns=reorg.HEAD_COLUMNS))
+    """Release each block only once it is ``lag`` behind the head, which hides shallow reorganisations.
+
+    One row per chain and released number, with the hash it had then. ``replaced_later`` marks the
+    forks that the lag was too short to hide.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["chain_heads"],
+        lambda archive: archive.table("chain_heads").select(*reorg.HEAD_COLUMNS),
+        partial(heads.release_after_lag, lag=lag),
+        out_dir,
+        min_increments=min_increments,
+    )
+    return heads.released_blocks(tables)
 
 
 def cursor_late_block_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which heads a forward-only cursor lets through and which it discards."""
+    """Show which heads a forward-only cursor lets through and which it discards.
+
+    One row per head: ``accepted``, or dropped as a ``repeat``, a ``rival`` or ``late``. The last two
+    are blocks that such a cursor loses.
+    """
     return finality.forward_cursor(Archive(spark, data_dir).table("chain_heads"))
 
 
 def canonical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the canonical chain from orphaned branches among all announced blocks."""
+    """Separate the canonical chain from orphaned branches among all announced blocks.
+
+    One row per distinct block, with the root and the tip of its tree. Each gap starts a new tree.
+    """
     return forks.canonical_chain(Archive(spark, data_dir).table("chain_heads"))
 
 
 def block_gap_report(spark: SparkSession, data_dir: str, *, batch_size: int = 10) -> DataFrame:
-    """Find the ranges of blocks that are missing or incomplete in the transaction feed."""
+    """Find the ranges of blocks that are missing or incomplete in the transaction feed.
+
+    One row per gap, with the number of batches that it takes to backfill it. A block is complete if
+    the feed has as many distinct transactions of it as the block says it holds.
+    """
     return gaps.block_gaps(Archive(spark, data_dir).table("tx_feed"), batch_size)

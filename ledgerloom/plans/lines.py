@@ -1,6 +1,9 @@
 """Jobs over text feeds: an exporter's lines, lines stored in a lake, and raw text.
 
-They read the archive's ``export_lines``. For text files or a stream, give the same entities to
+Each good line gives one row, repeats included. Blank and header lines are skipped, and a bad line
+goes to the quarantine whole, never to the table in part.
+
+The jobs read the archive's ``export_lines``. For text files or a stream, give the same entities to
 :class:`ledgerloom.ingest.Ingest` with a feed from :mod:`ledgerloom.sources.feeds`.
 """
 
@@ -13,9 +16,8 @@ from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import TEXT, FileFormat
 from ledgerloom.sources import exporter, lake
-from ledgerloom.sources.documents import usable
-from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.lines import LineLayout, as_json_payloads
+from ledgerloom.storage import checkpoint
 
 
 def _import_lines(run: Run, name: str, layout: LineLayout, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -75,21 +77,26 @@ def lake_fat_tx_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _import_lines(Run.over_archive(spark, data_dir, out_dir), "transactions", lake.FAT_TRANSACTIONS, lake.reloaded)
 
 
-def lake_transaction_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ingested EVM transactions in the lake's layout, as JSON and as CSV; return both reloaded."""
+def lake_transaction_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv: bool = False
+) -> DataFrame:
+    """Store ingested EVM transactions as JSON or CSV lines under the lake's short field names.
+
+    This is what :func:`lake_transaction_reload` reads. The result is the lines with their chain.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        transactions = run.keep(evm.transactions(settled_transactions(run)).drop("logs"))
-        by_chain = FileFormat("text", folders=["chain"])
-        stored = {
-            name: run.write(name, lake.to_lines(transactions, lake.TRANSACTIONS, csv=name == "csv"), by_chain)
-            for name in ("json", "csv")
-        }
-    return lake.reloaded(usable(lake.TRANSACTIONS.parse(tagged_union(stored, "file_format"))))
+        transactions = evm.transactions(settled_transactions(run, evm.BLOCK_TRANSACTIONS))
+        lines = lake.to_lines(transactions, lake.TRANSACTIONS, csv=csv)
+        return run.write("transactions", lines, FileFormat("text", folders=["chain"]))
 
 
 def raw_line_passthrough(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Relay every line of every feed as one line of JSON; text that is not JSON becomes a string."""
+    """Relay every line of every feed as one line of JSON.
+
+    JSON is passed on with every digit, other text becomes a JSON string and a blank line becomes
+    ``{}``. The result has each line next to its ``payload``.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        relayed = run.write("lines", as_json_payloads(run.feed.raw("export_lines").select("seq", "feed", "line")))
-        run.write("payloads", relayed.select("payload"), TEXT)
-        return relayed
+        relayed = checkpoint(as_json_payloads(run.feed.raw("export_lines").select("seq", "feed", "line")))
+        run.start_writing("payloads", relayed.select("payload"), TEXT)
+    return relayed

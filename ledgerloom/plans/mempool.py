@@ -1,4 +1,8 @@
-"""Jobs over waiting EVM transactions and their traces."""
+"""Jobs over EVM transactions that wait to be mined, and over their traces.
+
+They are learnt of from polls of the whole pool or from pushed hashes. A poll that failed does not
+count as one, and of several answers about a transaction the first usable one counts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,59 +11,98 @@ from ledgerloom.chains.blocks import distinct_blocks
 from ledgerloom.run import Run, read_records
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import texts
-from ledgerloom.storage import materialize
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, follow
 from ledgerloom.streaming.mempool import NEW_TRANSACTIONS, append_new_transactions
-from ledgerloom.streaming.replay import replay_tables
-
-
-def mempool_new_tx_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 2) -> DataFrame:
-    """From repeated polls of the pool, append only the transactions that are new since the last one."""
-    tables = replay_tables(Archive(spark, data_dir), ["txpool_snapshots"], append_new_transactions, out_dir, increments)
+from ledgerloom.streaming.replay import replay
+
+
+def mempool_new_tx_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
+) -> DataFrame:
+    """From repeated polls of the pool, append only the transactions that are new since the last one.
+
+    One row per poll, pool and new hash. A transaction that changes pool or comes back is new again.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["txpool_snapshots"],
+        lambda archive: archive.raw("txpool_snapshots"),
+        append_new_transactions,
+        out_dir,
+        min_increments=min_increments,
+    )
     return tables.appended(NEW_TRANSACTIONS)
 
 
 def mempool_hash_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a stub for every pending hash that a node pushes, without looking it up."""
+    """Append a stub for every pending hash that a node pushes, without looking it up.
+
+    This records when each hash was seen at no cost to the node. A repeated hash gets another row.
+    """
 
     def append_stubs(increment: Increment, _: DataFrame) -> None:
-        increment.write("pending", mempool.announced_stubs(increment.records(mempool.NOTICES)))
+        increment.start_writing("pending", mempool.announced_stubs(increment.records(mempool.NOTICES)))
 
-    return follow(Archive(spark, data_dir).stream("ws_frames"), append_stubs, out_dir).appended("pending")
+    frames = Archive(spark, data_dir).as_streams().raw("ws_frames").where("kind = 'pending'")
+    return follow(frames, append_stubs, out_dir).appended("pending")
 
 
 def mempool_hash_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each pushed pending hash with its transaction, or as a stub if the node had lost it."""
+    """Write each pushed pending hash with its transaction, or as a stub if the node had lost it.
+
+    One row per notification; ``found`` tells the two apart.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("pending", mempool.announced_transactions(run.records(mempool.NOTICES), run.records(mempool.LOOKUPS)))
+        notices, lookups = run.records_of(mempool.NOTICES, mempool.LOOKUPS)
+        return run.write("pending", mempool.announced_transactions(notices, lookups))
 
 
 def mempool_trace_attach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each polled or pushed pending hash with both its traces; return their outline."""
+    """Write each polled or pushed pending hash with its whole state trace and call trace.
+
+    The result outlines the traces, with one row per source, chain and hash. Untraced hashes stay.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        pending = mempool.first_sightings(run.records(mempool.SNAPSHOT_HASHES), run.records(mempool.NOTICES))
-        traced = run.write("pending", traces.attach_traces(pending, run.records(traces.STATES), run.records(traces.CALLS)))
+        snapshots, notices, states, calls = run.records_of(
+            mempool.SNAPSHOT_HASHES, mempool.NOTICES, traces.STATES, traces.CALLS
+        )
+        pending = mempool.first_sightings(snapshots, notices)
+        traced = run.write("pending", traces.attach_traces(pending, states, calls))
     return traces.trace_summary(traced, *pending.columns)
 
 
 def mempool_snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the transactions that came, stayed and left at each poll of the pool."""
+    """Count the transactions that came, stayed and left at each poll of the pool.
+
+    Two rows per poll, for the pending and the queued pool.
+    """
     snapshots = read_records(Archive(spark, data_dir), mempool.SNAPSHOT_HASHES)
-    return mempool.churn(materialize(mempool.pool_hashes(snapshots)))
+    return mempool.churn(checkpoint(mempool.pool_hashes(snapshots)))
+
 
+def mempool_inclusion_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell whether each transaction seen in the pool was mined, replaced or neither.
 
-def mempool_inclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each transaction seen in the pool was mined or replaced, and how long it waited."""
-    archive, needed = Archive(spark, data_dir), texts("hash from nonce")
-    blocks = distinct_blocks(read_records(archive, evm.block_layout(needed)))
-    return mempool.inclusion(read_records(archive, mempool.snapshot_layout(needed)), blocks)
+    One row per chain and hash, with the block that decided it and how long after its first sighting.
+    """
+    needed = texts("hash from nonce")
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        snapshots, blocks = run.records_of(mempool.snapshot_layout(needed), evm.block_layout(needed))
+        return run.write("inclusion", mempool.inclusion(snapshots, distinct_blocks(blocks)))
 
 
 def trace_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the balances, nonces, code and storage slots that each traced transaction would change."""
+    """List the balances, nonces, code and storage slots that each traced transaction would change.
+
+    One row per changed item, with its value before and after.
+    """
     return traces.state_changes(read_records(Archive(spark, data_dir), traces.STATES))
 
 
 def trace_call_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every internal call of each traced transaction, however deeply it is nested."""
+    """List every internal call of each traced transaction, however deeply it is nested.
+
+    One row per call, with its ``path`` in the tree and whether an error at or above it rolled it back.
+    """
     return traces.flatten_calls(read_records(Archive(spark, data_dir), traces.CALLS))

@@ -15,7 +15,7 @@ from ledgerloom.sources.transaction_feed import latest_transactions
 from ledgerloom.storage import materialize
 
 _BLOCKS_OF_FAMILY = {
-    "evm": evm.BLOCKS_WITH_HASHES,
+    "evm": evm.BLOCK_HEADERS,
     "btc": bitcoin.BLOCK_HEADERS,
     "icp": icp.LEDGER_PAGES,
     "solana": solana.BLOCK_HEADERS,

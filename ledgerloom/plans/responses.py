@@ -5,18 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.response_audit import classify_responses, count_outcomes, require_all_ok
 from ledgerloom.run import QUARANTINE, Run
 from ledgerloom.sources.feeds import tagged_union
+from ledgerloom.storage import checkpoint
 
 _RESPONSE_TABLES = ("evm_blocks", "evm_receipts", "btc_responses", "node_responses")
 
 
-def rpc_response_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False) -> DataFrame:
-    """Count usable and failed responses per source, and quarantine those that must be asked again.
+def rpc_response_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Count usable and failed responses, and quarantine those that must be asked for again.
 
-    With ``strict``, any such response fails the job instead.
+    One row per table, chain, outcome and error code. With ``strict``, any response that is not
+    usable fails the job instead.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        items = run.keep(classify_responses(tagged_union({name: run.feed.raw(name) for name in _RESPONSE_TABLES})))
+        items = checkpoint(classify_responses(tagged_union({name: run.feed.raw(name) for name in _RESPONSE_TABLES})))
         if strict:
             require_all_ok(items)
-        run.write(QUARANTINE, items.where("outcome <> 'ok'"))
+        run.start_writing(QUARANTINE, items.where("outcome <> 'ok'"))
         return run.write("outcomes", count_outcomes(items))

@@ -1,90 +1,123 @@
-"""Jobs that take chosen blocks or transactions, for backfills and replays."""
+"""Jobs that take chosen blocks or transactions, for backfills and replays.
+
+The choice comes from the archive's ``user_lists``; :mod:`ledgerloom.sources.lists` describes the
+entries and makes such lists from files or from comma-separated text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.chains import evm
-from ledgerloom.chains.blocks import distinct_blocks, winning_blocks
+from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, winning_blocks
+from ledgerloom.functions.sql import project, unchanged
 from ledgerloom.operators import selection
-from ledgerloom.operators.ordered import Slicing
 from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run, read_records
 from ledgerloom.sinks.files import JSON_LINES
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.backfill import ArchiveFetcher, Fetcher, backfill
+from ledgerloom.storage import checkpoint
 
 _BLOCK_COLUMNS = ("block_hash AS hash", "block_number AS number")
 
 
 def block_range_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 10, fetcher: Fetcher | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_size: int = 10,
+    fetcher: Fetcher | None = None,
 ) -> DataFrame:
-    """Write the blocks of the ranges that users have listed, by default from archived responses."""
+    """Write the blocks of the ranges that users have listed, batch by batch.
+
+    One row per range and block in it, so overlapping ranges each get the block. Blocks come from the
+    archived responses unless another ``fetcher`` is given. Entries that are no range are listed in
+    ``ill_formed_ranges``.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        fetcher = fetcher or ArchiveFetcher(run.records(evm.BLOCKS_WITH_HASHES))
-        requested = run.keep(lists.block_ranges(Archive(spark, data_dir).table("user_lists"), fetcher.tips()))
-        run.write("ill_formed_ranges", requested.where("range_start IS NULL OR range_end IS NULL"))
+        fetcher = fetcher or ArchiveFetcher(run.records(evm.BLOCK_TRANSACTION_HASHES))
+        requested = checkpoint(lists.block_ranges(Archive(spark, data_dir).table("user_lists"), fetcher.tips()))
+        run.start_writing("ill_formed_ranges", requested.where("range_start IS NULL OR range_end IS NULL"))
         blocks = backfill(requested.drop("entry").dropna().distinct(), fetcher, batch_size)
         columns = ("chain", "range_start", "range_end", *_BLOCK_COLUMNS, "batch", "ts", "transaction_count")
         return run.write("blocks", blocks.selectExpr(*columns))
 
 
 def block_batch_shedding(spark: SparkSession, data_dir: str, *, batch_size: int = 20) -> DataFrame:
-    """Report what is kept and what is shed if only the last block of every batch is taken."""
-    blocks = distinct_blocks(read_records(Archive(spark, data_dir), evm.BLOCKS_WITH_HASHES))
-    return selection.shed_batches(winning_blocks(blocks), batch_size)
+    """Report what is kept and what is shed if only the last block of every batch is taken.
+
+    That is how a stream keeps up with an overloaded chain; this shows the price. One row per chain
+    and batch that holds a block. Of competing blocks, the one that appeared last counts.
+    """
+    blocks = winning_blocks(distinct_blocks(read_records(Archive(spark, data_dir), evm.BLOCK_TRANSACTION_HASHES)))
+    return selection.shed_batches(checkpoint(blocks.select(*BLOCK_KEY, "block_number", "transaction_count")), batch_size)
 
 
 def block_list_select(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user_lists: DataFrame | None = None
 ) -> DataFrame:
-    """Write the listed blocks with their place in the list, leaving out those on the skip list.
+    """Write the listed blocks with their place in the sorted list, leaving out those on the skip list.
 
-    ``user_lists`` replaces the archive's lists, for instance with ones from files or from text.
+    ``user_lists`` replaces the archive's lists. Entries that are no number go to ``ill_formed_entries``.
     """
-    user_lists = Archive(spark, data_dir).table("user_lists") if user_lists is None else user_lists
+    if user_lists is None:
+        user_lists = Archive(spark, data_dir).table("user_lists")
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        blocks = selection.listed_blocks(distinct_blocks(run.records(evm.BLOCKS_WITH_HASHES)), user_lists)
-        blocks = selection.without_skipped_blocks(blocks, user_lists)
-        written, _ = run.write_all(
-            blocks=blocks.selectExpr("chain", *_BLOCK_COLUMNS, "list_position", "ts", "transaction_count"),
-            ill_formed_entries=lists.block_numbers(user_lists).where("block_number IS NULL").drop("block_number"),
-        )
-        return written
+        ill_formed = lists.block_numbers(user_lists).where("block_number IS NULL").drop("block_number")
+        run.start_writing("ill_formed_entries", ill_formed)
+        blocks = selection.listed_blocks(distinct_blocks(run.records(evm.BLOCK_TRANSACTION_HASHES)), user_lists)
+        chosen = selection.without_skipped_blocks(blocks, user_lists)
+        columns = ("chain", *_BLOCK_COLUMNS, "list_position", "ts", "transaction_count")
+        return run.write("blocks", chosen.selectExpr(*columns))
 
 
 def blocks_of_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user_lists: DataFrame | None = None
 ) -> DataFrame:
-    """Write the sorted list of blocks that hold the listed transactions, and the hashes not found."""
-    user_lists = Archive(spark, data_dir).table("user_lists") if user_lists is None else user_lists
+    """Write the sorted list of blocks that must be fetched to replay the listed transactions.
+
+    One row per chain and block number, with how many ``wanted`` transactions it holds. Hashes that
+    no block lists go to ``not_found``.
+    """
+    if user_lists is None:
+        user_lists = Archive(spark, data_dir).table("user_lists")
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        blocks = distinct_blocks(read_records(run.feed, evm.BLOCKS_WITH_HASHES))
-        located = run.write("located", selection.locate_transactions(blocks, user_lists))
+        blocks = distinct_blocks(read_records(run.feed, evm.BLOCK_TRANSACTION_HASHES))
+        located = checkpoint(selection.locate_transactions(blocks, user_lists))
+        run.start_writing("not_found", located.where("block_number IS NULL").drop("block_number"))
         numbers = located.dropna().groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
-        block_list, _ = run.write_all(
-            block_list=selection.with_list_position(numbers, Slicing.for_tasks(located, "block_number")),
-            not_found=located.where("block_number IS NULL").drop("block_number"),
-        )
-        return block_list
+        return run.write("block_list", selection.with_list_position(numbers))
 
 
 def replay_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, hash_file: str | None = None, chain: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    hash_file: str | None = None,
+    chain: str | None = None,
 ) -> DataFrame:
     """Write the listed transactions as fat JSON lines, each as if it were alone in its block.
 
-    The list is the archive's, or else the hashes of ``chain`` in ``hash_file``.
+    That lets consumers who wait for a whole block act on them at once. The list is the archive's,
+    or else the hashes of ``chain`` in ``hash_file``. A block that lacks any receipt is held back.
     """
-    if hash_file and chain is None:
+    if hash_file is None:
+        wanted = Archive(spark, data_dir).table("user_lists")
+    elif chain is None:
         raise ValueError("a file of hashes needs the chain that they belong to")
-    wanted = lists.list_from_file(spark, hash_file, chain, "tx") if hash_file else Archive(spark, data_dir).table("user_lists")
+    else:
+        wanted = lists.list_from_file(spark, hash_file, chain, "tx")
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        chosen = selection.only_listed_transactions(settled_transactions(run, with_header=True), wanted)
+        chosen = selection.only_listed_transactions(settled_transactions(run, evm.BLOCKS), wanted)
         replayed = run.write("transactions", selection.as_if_alone(evm.fat_transactions(chosen)), JSON_LINES)
-    return replayed.selectExpr(
-        *"chain block_hash original_index transaction_index".split(),
-        "block.transaction_count AS block_transaction_count",
-        *"block_number ts hash from_address to_address value gas_used status logs".split(),
+    return project(
+        replayed,
+        *BLOCK_KEY,
+        "original_index",
+        "transaction_index",
+        block_transaction_count="block.transaction_count",
+        **unchanged("block_number", "ts", "hash", "from_address", "to_address", "value", "gas_used", "status", "logs"),
     )

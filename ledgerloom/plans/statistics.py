@@ -1,4 +1,9 @@
-"""Jobs that count blocks and transactions per chain."""
+"""Jobs that count blocks and transactions per chain in the transaction feed.
+
+A block is counted when a chain first gets above its highest number so far, so a late or replacing
+block adds transactions but no block. For live feeds, give the same steps a stream from
+:func:`ledgerloom.streaming.statistics.combine_feeds`.
+"""
 
 from functools import partial
 
@@ -10,38 +15,62 @@ from ledgerloom.run import Run
 from ledgerloom.sources.archive import Archive
 from ledgerloom.storage import empty_table
 from ledgerloom.streaming import statistics
-from ledgerloom.streaming.replay import replay_tables
+from ledgerloom.streaming.replay import replay
+
+
+def _countable(archive: Archive) -> DataFrame:
+    return chain_stats.countable(archive.table("tx_feed"))
 
 
 def chain_stats_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the full series of statistics, one record for each new highest block of a chain."""
-    feed = Archive(spark, data_dir).table("tx_feed")
-    from_zero = empty_table(spark, chain_stats.COUNTERS_SCHEMA)
-    records = chain_stats.advances(chain_stats.new_arrivals(feed, from_zero), from_zero, Slicing.for_tasks(feed, "seq"))
+    """Write the full series of statistics, one record for each new highest block of a chain.
+
+    A record has the totals so far and the transactions since the record before it.
+    """
+    rows, from_zero = _countable(Archive(spark, data_dir)), empty_table(spark, chain_stats.COUNTERS_SCHEMA)
+    records = chain_stats.advances(chain_stats.new_arrivals(rows, from_zero), from_zero, Slicing.for_tasks(rows, "seq"))
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("statistics", records.drop("clock_ms"))
 
 
-def chain_stats_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 2) -> DataFrame:
-    """Keep stored running totals of blocks and transactions per chain; return them as they end up."""
-    step, columns = statistics.count_blocks_and_transactions, statistics.COUNTED_COLUMNS
-    tables = replay_tables(Archive(spark, data_dir), ["tx_feed"], step, out_dir, increments, columns=columns)
-    return tables.latest(statistics.COUNTERS).select("chain", "total_blocks", "total_tx", "last_block")
+def chain_stats_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
+) -> DataFrame:
+    """Keep stored running totals of blocks and transactions per chain as rows arrive.
+
+    The result is the stored table as it ends up, one row per chain.
+    """
+    archive, step = Archive(spark, data_dir), statistics.update_totals
+    tables = replay(archive, ["tx_feed"], _countable, step, out_dir, min_increments=min_increments)
+    return tables.latest(statistics.TOTALS).select("chain", "total_blocks", "total_tx", "last_block")
 
 
 def chain_stats_throttled(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval_ms: int = 3000, increments: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval_ms: int = 3000, min_increments: int = 1
 ) -> DataFrame:
-    """Publish at most one statistics record per chain and interval, without losing counts."""
-    step, columns = partial(statistics.publish_throttled, interval_ms=interval_ms), statistics.COUNTED_COLUMNS
-    tables = replay_tables(Archive(spark, data_dir), ["tx_feed"], step, out_dir, increments, columns=columns)
+    """Publish at most one statistics record per chain and interval, without losing the counts between.
+
+    Intervals go by the time of arrival. A record has the totals at the interval's last new block
+    and how much they have grown since the record before it.
+    """
+    archive, step = Archive(spark, data_dir), partial(statistics.publish_throttled, interval_ms=interval_ms)
+    tables = replay(archive, ["tx_feed"], _countable, step, out_dir, min_increments=min_increments)
     return statistics.throttled_records(tables)
 
 
 def chain_throughput_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, increments: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
 ) -> DataFrame:
-    """Keep blocks, transactions, failures and gas per chain and minute, despite repeats and late rows."""
-    step, columns = statistics.count_throughput, statistics.THROUGHPUT_COLUMNS
-    tables = replay_tables(Archive(spark, data_dir), ["tx_feed"], step, out_dir, increments, columns=columns)
+    """Keep blocks, transactions, failures and gas per chain and minute of block time.
+
+    A transaction counts once per block however often it is sent, and a late one updates its window.
+    """
+    tables = replay(
+        Archive(spark, data_dir),
+        ["tx_feed"],
+        lambda archive: archive.table("tx_feed").select(*statistics.THROUGHPUT_COLUMNS),
+        statistics.count_throughput,
+        out_dir,
+        min_increments=min_increments,
+    )
     return statistics.throughput_windows(tables)

@@ -39,5 +39,5 @@ class Retry:
             except errors as error:
                 if attempt == self.attempts:
                     raise
-                logging.getLogger("ledgerloom").warning("attempt %d failed: %s", attempt, error)
+                logging.getLogger(__name__).warning("attempt %d failed: %s", attempt, error)
         raise ValueError("a retry needs at least one attempt")

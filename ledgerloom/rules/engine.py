@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from types import MappingProxyType
 
@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType, StringType, StructType
 
-from ledgerloom.functions.sql import literal, project, struct_of
+from ledgerloom.functions.sql import let, literal, project, struct_of
 
 # Every SQL rule becomes part of one query plan, which bounds how many there can be.
 MAX_SQL_RULES = 1000
@@ -27,22 +27,30 @@ class SqlRule:
         when: The rows on which it fires.
         fails_when: The rows that it cannot judge. Spark cannot catch an error inside an
             expression, so a rule names these rows here or uses the ``try_`` functions.
+        given: Values that are computed once per row and that the rest of the rule uses by name.
     """
 
     rule_id: str
     fields: Mapping[str, str]
     when: str = "true"
     fails_when: str = "false"
+    given: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def can_fail(self) -> bool:
         return self.fails_when != "false"
 
+    def choose(self, *, failure: str, result: str) -> str:
+        """SQL that gives ``failure`` or ``result`` as the rule fails or fires, and otherwise null."""
+        sql = f"CASE WHEN {self.fails_when} THEN {failure} WHEN {self.when} THEN {result} END"
+        for name, value in reversed(self.given.items()):
+            sql = let(name, value, sql)
+        return sql
+
     def evaluate(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The typed fields for each row on which the rule fires or has ``failed``."""
-        touched = rows.where(f"({self.fails_when}) OR ({self.when})")
-        fields = {name: f"if({self.fails_when}, NULL, {sql})" for name, sql in self.fields.items()}
-        return project(touched, *keep, **fields, failed=f"({self.fails_when}) IS TRUE")
+        result = self.choose(failure="array(NULL)", result=f"array({struct_of(**self.fields)})")
+        return project(project(rows, *keep, result=f"explode({result})"), *keep, "result.*", failed="result IS NULL")
 
 
 @dataclass(frozen=True)
@@ -74,7 +82,7 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
 
 def load_sql_rules(spark: SparkSession, path: str) -> list[SqlRule]:
     """Read rules from JSON lines that have the attributes of :class:`SqlRule`."""
-    schema = "rule_id string, fields map<string, string>, when string, fails_when string"
+    schema = "rule_id string, fields map<string, string>, when string, fails_when string, given map<string, string>"
     stored = spark.read.schema(schema).json(path, mode="FAILFAST").take(MAX_SQL_RULES + 1)
     if len(stored) > MAX_SQL_RULES:
         raise ValueError(f"{path} holds more than {MAX_SQL_RULES} rules; use the rule store for that many")
@@ -93,14 +101,14 @@ def _outcome(rule: SqlRule) -> str:
     entries = ", ".join(f"{literal(name)}, coalesce(string({sql}), '')" for name, sql in rule.fields.items())
     result = struct_of(rule_id=literal(rule.rule_id), data=f"map({entries})", error="string(NULL)")
     failure = struct_of(rule_id=literal(rule.rule_id), data="NULL", error=literal(rule.fails_when))
-    return f"CASE WHEN {rule.fails_when} THEN {failure} WHEN {rule.when} THEN {result} END"
+    return rule.choose(failure=failure, result=result)
 
 
 def _compiles(rule: SqlRule, rows: DataFrame) -> bool:
     try:
         rows.selectExpr(_outcome(rule))
     except AnalysisException as error:
-        logging.getLogger("ledgerloom").error("rule %s is left out: %s", rule.rule_id, error.getCondition())
+        logging.getLogger(__name__).error("rule %s is left out: %s", rule.rule_id, error.getCondition())
         return False
     return True
 

@@ -30,7 +30,8 @@ def large_transfer(min_coins: str = "10.0", sender: str = "", recipient: str = "
     enough = f"coalesce(try_cast(value AS decimal(38,0)) >= {coins_to_units(literal(min_coins))}, value IS NOT NULL)"
     addresses = {"from_address": sender, "to_address": recipient}
     matches = [f"lower({column}) = lower({literal(address)})" for column, address in addresses.items() if address]
-    output = f"concat('value = ', {units_to_coins('value')}, ', to=', coalesce(to_address, ''), ', from=', from_address)"
+    parties = "', to=', coalesce(to_address, ''), ', from=', from_address"
+    output = f"concat('value = ', {units_to_coins('value')}, {parties})"
     return SqlRule(
         "large_transfer",
         when=" AND ".join([IS_TRANSACTION, enough, *matches]),
@@ -40,16 +41,16 @@ def large_transfer(min_coins: str = "10.0", sender: str = "", recipient: str = "
 
 def token_transfers() -> SqlRule:
     """Lists the token transfers in a transaction's logs. It fails on one that lacks a party."""
-    transfers = f"filter(logs, log -> get(log.topics, 0) = '{TRANSFER_TOPIC}')"
-    text = f"concat(get(log.topics, 1), ' -> ', get(log.topics, 2), ': ', coalesce({hex_to_decimal('log.data')}, 'NaN'))"
+    amount = f"coalesce({hex_to_decimal('log.data')}, 'NaN')"
     return SqlRule(
         "token_transfers",
-        when=f"{IS_TRANSACTION} AND size({transfers}) > 0",
-        fails_when=f"exists({transfers}, log -> get(log.topics, 1) IS NULL OR get(log.topics, 2) IS NULL)",
+        given={"found": f"filter(logs, log -> {IS_TRANSACTION} AND get(log.topics, 0) = '{TRANSFER_TOPIC}')"},
+        when="size(found) > 0",
+        fails_when="exists(found, log -> get(log.topics, 1) IS NULL OR get(log.topics, 2) IS NULL)",
         fields={
             "tx_hash": "hash",
-            "transfer_count": f"size({transfers})",
-            "transfers": f"transform({transfers}, log -> {text})",
+            "transfer_count": "size(found)",
+            "transfers": f"transform(found, log -> concat(log.topics[1], ' -> ', log.topics[2], ': ', {amount}))",
         },
     )
 

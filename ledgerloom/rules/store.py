@@ -5,11 +5,14 @@ removes one that exists. So a rule exists exactly if the last of these three wor
 not ``delete``, and every request can be judged without replaying those before it one by one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.ordered import Slicing, preceding
+from ledgerloom.storage import empty_table
 
 CONDITIONS = ("from_address", "to_address", "min_coins")
 
@@ -18,22 +21,23 @@ STORE_SCHEMA = """rule_id string, from_address string, to_address string, min_co
     updated_at timestamp, version bigint, rejected bigint, present boolean, last_seq bigint"""
 
 _IS_KNOWN = "request IN ('create', 'update', 'delete')"
-_REFUSAL = f"""CASE WHEN NOT {_IS_KNOWN} THEN 'unknown_request' WHEN request = 'create' AND existed THEN 'already_exists'
+_REFUSAL = f"""CASE WHEN NOT {_IS_KNOWN} THEN 'unknown_request'
+    WHEN request = 'create' AND existed THEN 'already_exists'
     WHEN request = 'delete' AND NOT existed THEN 'not_found' END"""
 
 
 def judge_requests(store: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that ``store`` has not seen yet, each with its ``refusal``, null if accepted."""
-    unseen = requests.join(store.select("rule_id", "present", "last_seq"), "rule_id", "left")
+    compared = requests.join(store.select("rule_id", "present", "last_seq"), "rule_id", "left")
     scanned = preceding(
-        unseen.where("last_seq IS NULL OR seq > last_seq"),
+        compared.where("last_seq IS NULL OR seq > last_seq"),
         ["rule_id"],
         Slicing.for_tasks(requests, "seq"),
         said=("max", f"if({_IS_KNOWN}, struct(seq, request), NULL)"),
         updates_before=("sum", "int(request = 'update')"),
     )
-    judged = project(scanned, *requests.columns, "updates_before", existed="coalesce(said.request <> 'delete', present, false)")
-    return project(judged, "*", refusal=_REFUSAL)
+    existed = "coalesce(said.request <> 'delete', present, false)"
+    return project(project(scanned, *requests.columns, "updates_before", existed=existed), "*", refusal=_REFUSAL)
 
 
 def apply_requests(store: DataFrame, judged: DataFrame) -> DataFrame:
@@ -41,9 +45,10 @@ def apply_requests(store: DataFrame, judged: DataFrame) -> DataFrame:
 
     ``version`` counts the request that last added a rule and the updates since.
     """
+    said = struct_of("seq", "received_at", "request", *CONDITIONS)
     added = struct_of("seq", "received_at", updates="updates_before + int(request = 'update')")
     changes = judged.groupBy("rule_id").agg(
-        F.expr(f"max({struct_of('seq', 'received_at', 'request', *CONDITIONS)}) FILTER (WHERE refusal IS NULL)").alias("last"),
+        F.expr(f"max({said}) FILTER (WHERE refusal IS NULL)").alias("last"),
         F.expr(f"max({added}) FILTER (WHERE refusal IS NULL AND NOT existed)").alias("added"),
         F.expr("count_if(request = 'update')").alias("updates"),
         F.count("refusal").alias("refusals"),
@@ -67,21 +72,21 @@ def stored_rules(store: DataFrame) -> DataFrame:
     return store.where("present").drop("present", "last_seq")
 
 
+def final_rules(requests: DataFrame) -> DataFrame:
+    """The ids and conditions of the rules that these requests leave in an empty store."""
+    empty = empty_table(requests.sparkSession, STORE_SCHEMA)
+    return stored_rules(apply_requests(empty, judge_requests(empty, requests))).select("rule_id", *CONDITIONS)
+
+
 def rule_versions(requests: DataFrame) -> DataFrame:
     """Every version that a rule has had, in force from ``valid_from`` until before ``valid_to``.
 
     Requests take effect by the time they were received, then by seq. ``rule_seq`` is the request
     that set the version; ``valid_to`` is null for one that is still in force.
     """
-    by_time = Slicing.for_tasks(requests, "unix_micros(received_at)")
-    said = ("max", f"if({_IS_KNOWN}, struct(received_at, seq, request), NULL)")
-    judged = project(
-        preceding(requests, ["rule_id"], by_time, then_by=["seq"], said=said),
-        *requests.columns,
-        existed="coalesce(said.request <> 'delete', false)",
-    )
-    accepted = judged.where(f"{_REFUSAL} IS NULL")
-    spans = preceding(accepted, ["rule_id"], by_time, then_by=["seq"], descending=True, valid_to=("min", "received_at"))
-    return project(
-        spans.where("request <> 'delete'"), "rule_id", *CONDITIONS, "valid_to", valid_from="received_at", rule_seq="seq"
-    )
+    scan = partial(preceding, keys=["rule_id"], slicing=Slicing.for_tasks(requests, "received_at"), then_by=["seq"])
+    scanned = scan(requests, said=("max", f"if({_IS_KNOWN}, struct(received_at, seq, request), NULL)"))
+    judged = project(scanned, *requests.columns, existed="coalesce(said.request <> 'delete', false)")
+    spans = scan(judged.where(f"{_REFUSAL} IS NULL"), descending=True, valid_to=("min", "received_at"))
+    versions = spans.where("request <> 'delete'")
+    return project(versions, "rule_id", *CONDITIONS, "valid_to", valid_from="received_at", rule_seq="seq")

@@ -1,24 +1,21 @@
 """What every ingest job does around its own logic: parse once, set rejects aside, write tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Protocol, Self
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import rejected, usable
-from ledgerloom.storage import new_folder
+from ledgerloom.sources.feeds import Feed
+from ledgerloom.storage import checkpoint, new_folder
 
 QUARANTINE = "quarantine"
 
-
-class Feed(Protocol):
-    """Anything that supplies raw rows by the name of the table they belong to."""
-
-    def raw(self, name: str) -> DataFrame: ...
+_SPARK_JOBS_AT_ONCE = 8
 
 
 class Layout(Protocol):
@@ -31,38 +28,57 @@ class Layout(Protocol):
 
 
 def read_records(feed: Feed, layout: Layout) -> DataFrame:
-    """The usable records of a layout, for reports that have no need of a quarantine."""
+    """The usable records of a layout, for reports that read them once and need no quarantine."""
     return usable(layout.parse(feed.raw(layout.table)))
 
 
 class Run:
     """One pass over a feed that writes its tables below ``folder``.
 
-    Use it in a ``with`` block. On leaving, all input that yielded no record is written to the
-    ``quarantine`` table, and whatever was cached is released.
+    Use it in a ``with`` block. Steps that do not depend on each other are handed to Spark side by
+    side; leaving the block waits for all of them and raises if any has failed.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, folder: str | None = None):
         self.spark = spark
         self.feed = feed
         self.folder = folder or new_folder(spark, "run")
-        self._parsed: dict[Layout, DataFrame] = {}
-        self._kept: list[DataFrame] = []
+        self._threads = ThreadPoolExecutor(_SPARK_JOBS_AT_ONCE)
+        self._started: list[Future] = []
+        self._records: dict[Layout, Future[DataFrame]] = {}
 
     @classmethod
     def over_archive(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
         return cls(spark, Archive(spark, data_dir), out_dir)
 
     def records(self, layout: Layout) -> DataFrame:
-        """The usable records of a layout. Its text is parsed once, however often they are used."""
-        if layout not in self._parsed:
-            self._parsed[layout] = self.keep(layout.parse(self.feed.raw(layout.table)))
-        return usable(self._parsed[layout])
+        """The usable records of a layout. Its text is parsed once, however often they are used.
+
+        Input that yields no record goes to ``quarantine/source=<layout>``, with the reason.
+        """
+        return self.records_of(layout)[0]
+
+    def records_of(self, *layouts: Layout) -> list[DataFrame]:
+        """The :meth:`records` of several layouts, parsed side by side."""
+        for layout in layouts:
+            if layout not in self._records:
+                self._records[layout] = self.start(self._parse, layout)
+        return [self._records[layout].result() for layout in layouts]
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Cache rows that feed several outputs, until the run ends."""
-        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return df
+    def write(self, name: str, df: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
+        """Write a table and return its rows as read back from the files."""
+        self.store(df, self.path(name), file_format)
+        return file_format.read(self.spark, self.path(name), df.schema)
+
+    def start_writing(self, name: str, df: DataFrame, file_format: FileFormat = PARQUET) -> None:
+        """Write a table that nothing else in this run has to wait for."""
+        self.start(self.store, df, self.path(name), file_format)
+
+    def start(self, action: Callable, *arguments: object) -> Future:
+        """Call ``action`` in the background, as part of the caller's Spark job group."""
+        future = self._threads.submit(inheritable_thread_target(self.spark)(action), *arguments)
+        self._started.append(future)
+        return future
 
     def path(self, name: str, folder: str | None = None) -> str:
         """Where this run's rows of a table go, below its own folder or the given one."""
@@ -72,28 +88,16 @@ class Run:
         """Write files at a :meth:`path`. A run refuses to touch the output of an earlier one."""
         file_format.write(df, path)
 
-    def write(self, name: str, df: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
-        """Write a table and return its rows as read back from the files."""
-        self.store(df, self.path(name), file_format)
-        return file_format.read(self.spark, self.path(name), df.schema)
-
-    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Like :meth:`write` for tables that do not depend on each other, side by side."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write), name, df)
-                for name, df in tables.items()
-            ]
-            return [write.result() for write in writes]
+    def _parse(self, layout: Layout) -> DataFrame:
+        parsed = checkpoint(layout.parse(self.feed.raw(layout.table)))
+        self.start_writing(f"{QUARANTINE}/source={layout.name}", rejected(parsed))
+        return usable(parsed)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
-        try:
-            if error_type is None and self._parsed:
-                rejects = (rejected(parsed, layout.name) for layout, parsed in self._parsed.items())
-                self.store(reduce(DataFrame.unionByName, rejects), self.path(QUARANTINE), PARQUET)
-        finally:
-            for df in reversed(self._kept):
-                df.unpersist()
+        self._threads.shutdown(cancel_futures=error_type is not None)
+        if error_type is None:
+            for future in self._started:
+                future.result()

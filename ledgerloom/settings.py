@@ -20,10 +20,10 @@ class Setting:
 
 
 # Order-dependent and graph work is split until a piece has about this many rows.
-ROWS_PER_TASK = Setting("spark.ledgerloom.rowsPerTask", 100_000)
+ROWS_PER_TASK = Setting("spark.ledgerloom.rowsPerTask", 200_000)
 
 # An increment of an archive holds about this many stored bytes for each core of the cluster.
 INCREMENT_BYTES_PER_CORE = Setting("spark.ledgerloom.incrementBytesPerCore", 256 << 20)
 
-# A rule table is broadcast only if it measures at most this many bytes.
+# A table is broadcast only if it has been measured at no more than this many bytes.
 BROADCAST_BYTES = Setting("spark.ledgerloom.broadcastBytes", 32 << 20)

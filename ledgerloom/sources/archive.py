@@ -1,7 +1,8 @@
 """The archive: a folder with one Parquet table for each thing that collectors receive."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,19 +37,31 @@ SCHEMAS = {
 
 # Raw text packs twentyfold, so a table can be too small to give every core a split of its own and
 # still be slow to parse. Tables between these two sizes are dealt out to all cores first.
-_SPREAD_FROM_BYTES = 256 << 10
-_SPREAD_TO_BYTES_PER_CORE = 32 << 20
+_SPREAD_FROM_BYTES = 1 << 20
+_SPREAD_TO_BYTES_PER_CORE = 16 << 20
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    As a stream, a table gives its files in no particular order, a limited number of bytes at a time.
+    :mod:`ledgerloom.streaming.replay` serves the jobs that need the order of arrival.
+    """
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
+
+    def as_streams(self) -> Self:
+        return replace(self, streaming=True)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if not self.streaming:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self._increment_bytes)
+        # The file source wants a folder or a pattern; the braces make a single file a pattern too.
+        return reader.option("recursiveFileLookup", True).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def raw(self, name: str) -> DataFrame:
         """A table of raw text, partitioned so that parsing it keeps all cores busy."""
@@ -56,12 +69,6 @@ class Archive:
             return self.table(name).repartition(self._cores, "seq")
         return self.table(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, read in place and in no particular order."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self._increment_bytes)
-        # The file source wants a folder or a pattern; the braces make a single file a pattern too.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-
     def increments(self, *names: str) -> int:
         """Into how many increments these tables must be cut for the cluster to take one at a time."""
         return math.ceil(sum(map(self._size, names)) / self._increment_bytes)

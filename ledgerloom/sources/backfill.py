@@ -15,7 +15,7 @@ from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.feeds import RowFeed
 from ledgerloom.sources.live import fetch_blocks
 from ledgerloom.sources.nodes import Node
-from ledgerloom.storage import materialize
+from ledgerloom.storage import checkpoint
 
 _BATCHES_PER_ROW = 10_000
 
@@ -58,7 +58,7 @@ class NodeFetcher:
 
     def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
         existing = ranges.join(self.tips(), "chain").withColumn("range_end", F.least("range_end", "tip"))
-        answers = materialize(fetch_blocks(request_batches(existing, batch_size), self.nodes, self.connections))
+        answers = checkpoint(fetch_blocks(request_batches(existing, batch_size), self.nodes, self.connections))
         return distinct_blocks(read_records(RowFeed(answers), self.layout))
 
 
@@ -80,5 +80,6 @@ def request_batches(ranges: DataFrame, batch_size: int) -> DataFrame:
 
 def backfill(ranges: DataFrame, fetcher: Fetcher, batch_size: int = 10) -> DataFrame:
     """The blocks within each (chain, range_start, range_end), with the ``batch`` they belong to."""
-    blocks = range_join(fetcher.blocks(ranges, batch_size), ranges, ["chain"], "block_number", "range_start", "range_end")
+    fetched = fetcher.blocks(ranges, batch_size)
+    blocks = range_join(fetched, ranges, ["chain"], point="block_number", start="range_start", end="range_end")
     return project(blocks, "*", batch=f"(block_number - range_start) DIV {batch_size}")

@@ -32,7 +32,7 @@ def split_documents(raw: DataFrame, document_type: str, *, batches: bool = True)
         # A stray element that is no object fails the typed parse; only then is a batch taken apart.
         one_by_one = f"transform({json_array('body', 'string')}, text -> {json_value('text', document_type)})"
         batch = f"coalesce({json_array('body', document_type)}, {one_by_one})"
-        documents = rf"if(body RLIKE r'^\s*\[', {batch}, {documents})"
+        documents = rf"if(NOT startswith(body, '{{') AND body RLIKE r'^\s*\[', {batch}, {documents})"
     envelope = [column for column in raw.columns if column != "body"]
     parsed = project(raw, "*", docs=f"filter({documents}, doc -> doc IS NOT NULL)")
     checked = project(
@@ -119,12 +119,12 @@ def receipt_layout(table: str, kind: str | None, receipt: str, fields: Mapping[s
     return DocumentLayout(
         table,
         kind,
-        schema=f"result struct<{receipt}>, results array<struct<{receipt}>>",
+        schema=f"result struct<{receipt}>, `result list` array<struct<{receipt}>>",
         fields=fields,
         required=("block_hash", "hash"),
-        item="coalesce(doc.results, array(doc.result))",
+        item="coalesce(doc.`result list`, array(doc.result))",
         listed=True,
-        body=r"""regexp_replace(body, r'"result"(?=\s*:\s*\[)', '"results"')""",
+        body=r"""regexp_replace(body, r'"result"(?=\s*:\s*\[)', '"result list"')""",
     )
 
 
@@ -133,8 +133,6 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("reason", "detail")
 
 
-def rejected(parsed: DataFrame, source: str) -> DataFrame:
-    """The parsed rows that hold no record; ``seq`` leads back to the full text in ``source``."""
-    return project(
-        parsed.where("reason IS NOT NULL"), "seq", "received_at", "chain", "reason", "detail", source=f"'{source}'"
-    )
+def rejected(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The parsed rows that hold no record; ``seq`` leads back to the full text."""
+    return parsed.where("reason IS NOT NULL").select("seq", "received_at", "chain", "reason", "detail", *keep)

@@ -101,24 +101,39 @@ def blocks(records: DataFrame) -> DataFrame:
 
 
 def transactions(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "seq",
-        "chain",
-        "block_timestamp AS ts",
-        *"transaction_index hash block_number from_address to_address gas gas_price input value nonce".split(),
-        *"max_fee_per_gas max_priority_fee_per_gas transaction_type".split(),
+    return _timed(
+        records,
+        "transaction_index",
+        "hash",
+        "block_number",
+        "from_address",
+        "to_address",
+        "gas",
+        "gas_price",
+        "input",
+        "value",
+        "nonce",
+        "max_fee_per_gas",
+        "max_priority_fee_per_gas",
+        "transaction_type",
         *TRANSACTIONS.late_fields,
     )
 
 
 def transfers(records: DataFrame) -> DataFrame:
-    columns = "block_number token_address from_address to_address value transaction_hash log_index"
-    return records.selectExpr("seq", "chain", "block_timestamp AS ts", *columns.split())
+    return _timed(
+        records, "block_number", "token_address", "from_address", "to_address", "value", "transaction_hash", "log_index"
+    )
 
 
 def logs(records: DataFrame) -> DataFrame:
-    columns = "block_number address data transaction_hash topics log_index transaction_index"
-    return records.selectExpr("seq", "chain", "block_timestamp AS ts", *columns.split())
+    return _timed(
+        records, "block_number", "address", "data", "transaction_hash", "topics", "log_index", "transaction_index"
+    )
+
+
+def _timed(records: DataFrame, *columns: str) -> DataFrame:
+    return records.selectExpr("seq", "chain", "block_timestamp AS ts", *columns)
 
 
 def fat_transactions(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 SOURCE = "source"
 
 
+class Feed(Protocol):
+    """Anything that supplies raw rows by the name of the archive table they belong to."""
+
+    def raw(self, name: str) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class RowFeed:
     """A DataFrame as a feed. If it mixes several tables, its ``source`` column tells them apart."""
@@ -34,7 +41,8 @@ def text_feed(
     """The messages in text files as raw rows (seq, received_at, chain, body).
 
     Without a ``delimiter`` each file is one message, which suits very large blocks. Files carry no
-    offsets, so all messages of a file count as having arrived when it was last written.
+    offsets, so all messages of a file count as having arrived together, when it was last written.
+    Messages whose order matters, such as polls of the pool, therefore need a file each.
     """
     reader = spark.readStream if streaming else spark.read
     lines = reader.text(path, wholetext=not delimiter, lineSep=delimiter or None)

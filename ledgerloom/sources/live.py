@@ -8,8 +8,7 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -23,28 +22,45 @@ from ledgerloom.sources.nodes import Answer, EvmNode, Node
 ANSWER_SCHEMA = """seq bigint, received_at timestamp, chain string, source string, kind string, asked string,
     body string, tx_hash string"""
 
+# Where a followed chain began and the block that it takes next.
+CURSOR_COLUMNS = ("first_block", "next_block")
+Cursors = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class Following:
     """Which blocks a stream takes from its nodes, and how.
 
     Attributes:
-        start: The first block; None for the latest. Saved progress takes precedence.
-        end: The last block; None to go on for ever.
+        start: The first block by chain; others begin at their latest. Saved progress takes precedence.
+        end: The last block by chain; others go on for ever.
         lag: How far to stay behind the head, so that shallow reorganisations are never seen.
         reask: How many blocks before the new ones are fetched again, to notice that they changed.
         batch_size: The most blocks in one request.
         keep_last: To keep up with an overloaded chain, fetch only that many blocks of each batch.
         connections: The most tasks that talk to one node at a time.
+        blocks_per_increment: The most new blocks of a chain between two saves of the progress.
     """
 
-    start: int | None = None
-    end: int | None = None
+    start: Mapping[str, int] = field(default_factory=dict)
+    end: Mapping[str, int] = field(default_factory=dict)
     lag: int = 0
     reask: int = 0
     batch_size: int = 10
     keep_last: int | None = None
     connections: int = 4
+    blocks_per_increment: int = 100_000
+
+    def advance(self, chain: str, cursor: dict[str, int] | None, head: int) -> dict[str, int]:
+        """Where a chain's cursor stands after the next increment. It never moves back."""
+        last = min(head - self.lag, self.end.get(chain, head))
+        cursor = cursor or dict.fromkeys(CURSOR_COLUMNS, self.start.get(chain, max(last, 0)))
+        new_blocks = min(max(last + 1 - cursor["next_block"], 0), self.blocks_per_increment)
+        return cursor | {"next_block": cursor["next_block"] + new_blocks}
+
+    def has_ended(self, cursors: Cursors) -> bool:
+        """Whether every chain is past its last block."""
+        return all(cursor["next_block"] > self.end.get(chain, math.inf) for chain, cursor in cursors.items())
 
     def shares(self, numbers: range) -> list[range]:
         """The numbers divided among the connections, in whole batches."""
@@ -60,18 +76,19 @@ def _pieces(numbers: range, size: int) -> list[range]:
     return [numbers[offset : offset + size] for offset in range(0, len(numbers), size)]
 
 
-def follow_nodes(spark: SparkSession, nodes: Mapping[str, Node], following: Following) -> DataFrame:
-    """A stream of the blocks of each chain in ``nodes`` as they appear.
+def block_stream(spark: SparkSession, nodes: Mapping[str, Node], following: Following, saved: Cursors) -> DataFrame:
+    """A stream of each chain's blocks as they appear, with the ``CURSOR_COLUMNS`` of their increment.
 
-    The stream's offset is the next block of each chain, so the query's checkpoint is the cursor.
-    One increment takes all that is new; for long histories use :func:`fetch_blocks` instead.
+    Spark asks a source for its next offset without saying which it has, so after a restart the
+    source must be given the ``saved`` cursors. :mod:`ledgerloom.streaming.following` sees to that.
     """
-    return _as_stream(spark, BlockReader(dict(nodes), following))
+    schema = ", ".join([ANSWER_SCHEMA, *(f"{name} bigint" for name in CURSOR_COLUMNS)])
+    return _as_stream(spark, BlockReader(dict(nodes), following, dict(saved)), schema)
 
 
 def poll_pools(spark: SparkSession, nodes: Mapping[str, EvmNode]) -> DataFrame:
     """A stream with one snapshot of each chain's transaction pool per trigger."""
-    return _as_stream(spark, PoolReader(dict(nodes)))
+    return _as_stream(spark, PoolReader(dict(nodes)), ANSWER_SCHEMA)
 
 
 def fetch_blocks(batches: DataFrame, nodes: Mapping[str, Node], connections: int = 4) -> DataFrame:
@@ -87,50 +104,45 @@ def look_up_transactions(
     return _ask_for_each(wanted, nodes, connections, lambda node, asked: node.transaction(asked, traces=traces))
 
 
+@dataclass
 class BlockReader(DataSourceStreamReader):
-    """Plans each increment as ranges of block numbers, one task per connection."""
+    """Plans each increment as ranges of block numbers, one task per connection. Offsets are cursors."""
 
-    def __init__(self, nodes: dict[str, Node], following: Following):
-        self.nodes = nodes
-        self.following = following
-        self.began: dict[str, int] = {}
-        self.latest: dict[str, dict[str, int]] = {}
+    nodes: dict[str, Node]
+    following: Following
+    cursors: Cursors
 
-    def initialOffset(self) -> dict:
+    def initialOffset(self) -> Cursors:
         return {}
 
-    def latestOffset(self) -> dict:
-        # Spark does not save the initial offset, and "the latest block" is different every time it is
-        # asked for. So where a chain began is recorded in the offsets that are saved.
-        for chain, node in self.nodes.items():
-            last = node.head() - self.following.lag
-            if self.following.end is not None:
-                last = min(last, self.following.end)
-            first = max(last, 0) if self.following.start is None else self.following.start
-            if chain not in self.latest or last >= self.latest[chain]["next"]:
-                self.latest[chain] = {"first": self.began.get(chain, first), "next": max(first, last + 1)}
-        return dict(self.latest)
+    def latestOffset(self) -> Cursors:
+        self.cursors = {
+            chain: self.following.advance(chain, self.cursors.get(chain), node.head())
+            for chain, node in self.nodes.items()
+        }
+        return self.cursors
 
-    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+    def partitions(self, start: Cursors, end: Cursors) -> Sequence[InputPartition]:
+        # An increment that is repeated after a failure can be ahead of the cursors that were saved.
+        self.cursors = self.cursors | end
         tasks = []
-        for chain, reached in end.items():
-            before = start.get(chain, {"first": reached["first"], "next": reached["first"]})
-            began = self.began[chain] = min(before["first"], self.began.get(chain, before["first"]))
-            numbers = range(max(began, before["next"] - self.following.reask), reached["next"])
-            tasks += [InputPartition((chain, share)) for share in self.following.shares(numbers)]
+        for chain, cursor in end.items():
+            first_new = start[chain]["next_block"] if chain in start else cursor["first_block"]
+            numbers = range(max(cursor["first_block"], first_new - self.following.reask), cursor["next_block"])
+            tasks += [InputPartition((chain, share, cursor)) for share in self.following.shares(numbers)]
         return tasks
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        chain, numbers = partition.value
+        chain, numbers, cursor = partition.value
         for batch in self.following.batches(numbers):
-            yield from _as_rows(chain, self.nodes[chain].blocks(batch))
+            yield from _as_rows(chain, self.nodes[chain].blocks(batch), **{name: cursor[name] for name in CURSOR_COLUMNS})
 
 
+@dataclass
 class PoolReader(DataSourceStreamReader):
     """Plans one poll per chain whenever Spark asks whether there is something new."""
 
-    def __init__(self, nodes: dict[str, EvmNode]):
-        self.nodes = nodes
+    nodes: dict[str, EvmNode]
 
     def initialOffset(self) -> dict:
         return {"polled_at": 0}
@@ -145,7 +157,8 @@ class PoolReader(DataSourceStreamReader):
         return _as_rows(partition.value, [self.nodes[partition.value].pool()])
 
 
-def _as_stream(spark: SparkSession, reader: DataSourceStreamReader) -> DataFrame:
+def _as_stream(spark: SparkSession, reader: DataSourceStreamReader, row_schema: str) -> DataFrame:
+    """Options can only be text, so a source that holds live objects is registered for this one use."""
     source_name = f"nodes_{uuid.uuid4().hex}"
 
     class NodeSource(DataSource):
@@ -154,7 +167,7 @@ def _as_stream(spark: SparkSession, reader: DataSourceStreamReader) -> DataFrame
             return source_name
 
         def schema(self) -> str:
-            return ANSWER_SCHEMA
+            return row_schema
 
         def streamReader(self, schema: object) -> DataSourceStreamReader:
             return reader
@@ -167,8 +180,9 @@ def _ask_for_each(
     questions: DataFrame, nodes: Mapping[str, Node], connections: int, ask: Callable[[Node, object], Iterable[Answer]]
 ) -> DataFrame:
     # Each (chain, connection) is one key, so no node ever sees more tasks than that at once.
-    connection = F.pmod(F.hash(*questions.columns), F.lit(connections))
-    dealt = questions.where(F.col("chain").isin(*nodes)).repartition(4 * connections * len(nodes), "chain", connection)
+    connection = F.pmod(F.xxhash64(*questions.columns), F.lit(connections))
+    known = questions.where(F.col("chain").isin(*nodes))
+    dealt = known.repartition(4 * connections * len(nodes), "chain", connection)
     return dealt.mapInArrow(partial(_answer_all, nodes=dict(nodes), ask=ask), ANSWER_SCHEMA)
 
 
@@ -180,15 +194,16 @@ def _answer_all(
             yield from _as_rows(chain, ask(nodes[chain], asked))
 
 
-def _as_rows(chain: str, answers: Iterable[Answer]) -> Iterator[pa.RecordBatch]:
+def _as_rows(chain: str, answers: Iterable[Answer], **numbers: int) -> Iterator[pa.RecordBatch]:
     """One Arrow batch per answer: a body can run to a hundred megabytes, so none are held back."""
     for answer in answers:
-        now = datetime.now(UTC)
+        micros = time.time_ns() // 1000
         texts = {"chain": chain, **answer._asdict(), "tx_hash": answer.asked}
         yield pa.record_batch(
             {
-                "seq": [int(now.timestamp() * 1_000_000)],
-                "received_at": [now],
+                "seq": [micros],
+                "received_at": pa.array([micros], pa.timestamp("us", "UTC")),
                 **{name: pa.array([text], pa.string()) for name, text in texts.items()},
+                **{name: [number] for name, number in numbers.items()},
             }
         )

@@ -1,4 +1,4 @@
-"""The feed of fat EVM transactions, and the three ways in which its rows repeat.
+"""The feed of fat EVM transactions, and the three ways in which its rows are not what they seem.
 
 * A message may be delivered twice, under the same ``seq``.
 * A transaction may be sent again under a new ``seq``, after a fork even in another block.
@@ -8,7 +8,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.dedupe import last_per_key
+from ledgerloom.operators.dedupe import first_per_key, last_per_key
 
 IS_TRANSACTION = "hash <> ''"
 
@@ -20,7 +20,7 @@ def once_per_seq(rows: DataFrame, memory: str = "7 days") -> DataFrame:
     unlike a watermark on event time it never discards a row for being late.
     """
     if not rows.isStreaming:
-        return rows.dropDuplicates(["seq"])
+        return first_per_key(rows, ["seq"], ["seq"])
     stamped = rows.withColumn("taken_at", F.current_timestamp()).withWatermark("taken_at", memory)
     return stamped.dropDuplicatesWithinWatermark(["seq"]).drop("taken_at")
 

@@ -1,4 +1,4 @@
-"""Folders on the file system that the whole cluster shares.
+"""Intermediate results and folders on the file system that the whole cluster shares.
 
 Nothing here deletes or overwrites: results and intermediate tables always go to new folders.
 """
@@ -6,23 +6,25 @@ Nothing here deletes or overwrites: results and intermediate tables always go to
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,39 +32,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute rows that are used several times once, and keep them in the shared folder.
+
+    Unlike a cache this survives lost executors, and later steps no longer carry the plan that led here.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared folder and read it back.
+    """Like :func:`checkpoint`, but as a Parquet table.
 
-    This cuts the lineage in a way that survives lost executors, and tells the optimizer the real
-    size of the rows when it next chooses a join.
+    That is slower to write, and tells Spark the real size of the rows when it next chooses a join.
+    Loops need this, since an estimated size grows with every pass.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows that meet ``condition`` on the way."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer drops from the joins and unions it is part of."""
-    return spark.range(1).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
-def _as_struct(schema: StructType | str) -> StructType | str:
-    return f"struct<{schema}>" if isinstance(schema, str) else schema
+    rows = f"array<struct<{schema}>>" if isinstance(schema, str) else ArrayType(schema)
+    return spark.range(0).select(F.inline(F.lit(None).cast(rows))).limit(0)
 
 
 class SharedPath:
     """A path on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

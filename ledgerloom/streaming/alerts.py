@@ -8,6 +8,7 @@ from ledgerloom.functions.sql import project
 from ledgerloom.rules import store
 from ledgerloom.rules.conditions import compile_conditions, match_conditions
 from ledgerloom.rules.events import Envelope
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment
 
 ALERTS = "alerts"
@@ -15,13 +16,12 @@ RULES = "rules"
 
 
 def update_rule_store(increment: Increment, requests: DataFrame) -> None:
-    """Apply requests to the ``rules`` table and list those that were refused, with the reason."""
+    """Apply requests to the ``rules`` table, and list those refused in ``rejected_requests``."""
     before = increment.previous(RULES, store.STORE_SCHEMA)
-    judged = store.judge_requests(before, requests)
-    increment.write_all(
-        **{RULES: store.apply_requests(before, judged)},
-        rejected_requests=judged.where("refusal IS NOT NULL").select(*requests.columns, "refusal"),
-    )
+    judged = checkpoint(store.judge_requests(before, requests))
+    refused = judged.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
+    increment.start_writing("rejected_requests", refused)
+    increment.start_writing(RULES, store.apply_requests(before, judged))
 
 
 def forward_and_alert(increment: Increment, transactions: DataFrame, *, rules: DataFrame, envelope: Envelope) -> None:
@@ -29,13 +29,15 @@ def forward_and_alert(increment: Increment, transactions: DataFrame, *, rules: D
 
     ``rules`` are compiled conditions. Those that cannot be applied are listed in ``faulty_rules``.
     """
-    faulty = rules.where("faulty").select("rule_id", "min_coins")
-    written, _ = increment.write_all(transactions=transactions, faulty_rules=faulty)
+    increment.start_writing("faulty_rules", rules.where("faulty").select("rule_id", "min_coins"))
+    written = increment.write("transactions", transactions)
     matches = project(match_conditions(written, rules), "seq", "rule_id", "chain", "value", tx_hash="hash")
-    increment.write(ALERTS, envelope.wrap(matches, "chain", "seq", "rule_id"))
+    increment.start_writing(ALERTS, envelope.wrap(matches, "chain", "seq", "rule_id"))
 
 
-def alert_by_rules_in_force(increment: Increment, transactions: DataFrame, *, read_requests: Callable[[], DataFrame]) -> None:
+def alert_by_rules_in_force(
+    increment: Increment, transactions: DataFrame, *, read_requests: Callable[[], DataFrame]
+) -> None:
     """Judge each transaction by the rules that were in force when it was received.
 
     The requests are read again for every increment, so changes need no restart. The versions that
@@ -44,4 +46,4 @@ def alert_by_rules_in_force(increment: Increment, transactions: DataFrame, *, re
     versions = increment.write(RULES, compile_conditions(store.rule_versions(read_requests())))
     in_force = "valid_from <= received_at AND (valid_to IS NULL OR received_at < valid_to)"
     matches = match_conditions(transactions, versions).where(in_force)
-    increment.write(ALERTS, project(matches, "seq", "rule_id", "rule_seq", "chain", tx_hash="hash"))
+    increment.start_writing(ALERTS, project(matches, "seq", "rule_id", "rule_seq", "chain", tx_hash="hash"))

@@ -1,8 +1,8 @@
 """Putting EVM blocks and their receipts together when they arrive separately and in any order.
 
-Nothing times out: a block waits in a table until its last receipt comes, however late that is.
-Only what still waits is carried from one increment to the next. Of a block that is done, a single
-status row stays, so that a repeat of it is never written again.
+Nothing times out: the parts of a block wait in a table until the last one comes, however late that
+is. Only what still waits is carried from one increment to the next. Of a block that is done, a
+single row stays in ``finished_blocks``, so that a repeat of it is never written again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,90 +11,119 @@ from pyspark.sql import functions as F
 from ledgerloom.chains import evm
 from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY, distinct_blocks
 from ledgerloom.functions.sql import project
-from ledgerloom.operators.dedupe import first_per_key, last_per_key
-from ledgerloom.sources.documents import ARRIVAL
-from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
+from ledgerloom.operators.dedupe import first_per_key
+from ledgerloom.run import QUARANTINE
+from ledgerloom.sources.documents import ARRIVAL, DocumentLayout, rejected, usable
+from ledgerloom.sources.feeds import SOURCE, Feed, RowFeed, tagged_union
+from ledgerloom.storage import checkpoint
+from ledgerloom.streaming.increments import Increment, Tables
 
 TRANSACTIONS = "transactions"
-_STATUS = "block_status"
-_CURSORS = "cursors"
+FINISHED = "finished_blocks"
+PENDING = "pending_blocks"
+CURSORS = "cursors"
 
+_WAITING = "waiting_parts"
+_PART_COLUMNS = {
+    evm.BLOCK_TRANSACTIONS: ["block_number", "ts", "receipts_root", "transactions"],
+    evm.RECEIPTS: ["hash", "receipt"],
+    evm.HEADS: [],
+}
 
-def ingest_complete_blocks(increment: Increment, _: DataFrame) -> None:
+
+def blocks_and_receipts(feed: Feed) -> DataFrame:
+    """The input of :func:`ingest_complete_blocks`."""
+    return _parts(feed, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS)
+
+
+def heads_blocks_and_receipts(feed: Feed) -> DataFrame:
+    """The input of :func:`ingest_announced_blocks`."""
+    return _parts(feed, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS)
+
+
+def ingest_complete_blocks(increment: Increment, parts: DataFrame) -> None:
     """Write the transactions of the blocks that have become complete, then move the cursors.
 
-    A chain's ``next_block`` is its lowest waiting number, else one past its highest. It is saved
+    A chain's ``next_block`` is its lowest pending number, else one past its highest. It is saved
     after the rows, so it never points past a block that has not been written.
     """
-    status = _assemble(increment, announced_only=False)
-    previous = increment.previous(_CURSORS, "chain string, highest_block bigint")
-    numbers = project(status, "chain", highest_block="block_number", waiting="if(done, NULL, block_number)")
-    cursors = numbers.unionByName(previous, allowMissingColumns=True).groupBy("chain").agg(
-        F.max("highest_block").alias("highest_block"),
-        F.coalesce(F.min("waiting"), F.max("highest_block") + 1).alias("next_block"),
+    status = _assemble(increment, parts, announced_only=False)
+    numbers = project(status, "chain", highest_block="block_number", pending="if(done, NULL, block_number)")
+    previous = increment.previous(CURSORS, "chain string, highest_block bigint")
+    cursors = (
+        numbers.unionByName(previous, allowMissingColumns=True)
+        .groupBy("chain")
+        .agg(
+            F.max("highest_block").alias("highest_block"),
+            F.expr("coalesce(min(pending), try_add(max(highest_block), 1))").alias("next_block"),
+        )
     )
-    increment.write(_CURSORS, cursors)
+    increment.start_writing(CURSORS, cursors)
 
 
-def ingest_announced_blocks(increment: Increment, _: DataFrame) -> None:
+def ingest_announced_blocks(increment: Increment, parts: DataFrame) -> None:
     """Write the transactions of the blocks that are complete and have been announced as a head."""
-    _assemble(increment, announced_only=True)
+    _assemble(increment, parts, announced_only=True)
 
 
 def progress_report(tables: Tables) -> DataFrame:
     """Per block, what :func:`ingest_complete_blocks` has written and still misses, with the cursor."""
-    status = last_per_key(tables.versions(_STATUS), BLOCK_KEY, [INCREMENT])
+    status = tables.appended(FINISHED).unionByName(tables.latest(PENDING).where("block_number IS NOT NULL"))
     written = tables.appended(TRANSACTIONS).groupBy(*BLOCK_KEY).count()
     return project(
-        status.join(written, BLOCK_KEY, "left").join(tables.latest(_CURSORS), "chain"),
+        status.join(written, BLOCK_KEY, "left").join(tables.latest(CURSORS), "chain"),
         *BLOCK_KEY,
-        *"block_number transactions missing_receipts".split(),
+        "block_number",
+        "transactions",
+        "missing_receipts",
         written_rows="coalesce(count, 0)",
         next_block="next_block",
     )
 
 
-def _assemble(increment: Increment, *, announced_only: bool) -> DataFrame:
-    block_columns = [*BLOCK_KEY, *ARRIVAL, "block_number", "ts", "receipts_root", "transactions"]
-    arrived = {
-        "waiting_blocks": increment.records(evm.BLOCKS).select(*block_columns),
-        "waiting_receipts": increment.records(evm.RECEIPTS).select(*TRANSACTION_KEY, *ARRIVAL, "receipt"),
-    }
-    if announced_only:
-        arrived["waiting_heads"] = increment.records(evm.HEADS).select(*BLOCK_KEY)
-    open_rows = _with_waiting_rows(increment, arrived)
-    open_rows["waiting_blocks"] = blocks = distinct_blocks(open_rows["waiting_blocks"])
-    # The first receipt counts: a later one may come after the block is written, and must not matter.
-    open_rows["waiting_receipts"] = receipts = first_per_key(open_rows["waiting_receipts"], TRANSACTION_KEY, ARRIVAL)
-
-    listed = evm.listed_transactions(blocks, keep_empty=True)
-    joined = increment.keep(listed.join(receipts.drop(*ARRIVAL), TRANSACTION_KEY, "left"))
-    status = joined.groupBy(*BLOCK_KEY, "block_number").agg(
-        F.count("transaction_index").alias("transactions"),
-        (F.count("transaction_index") - F.count("receipt")).alias("missing_receipts"),
-    )
-    done = F.col("missing_receipts") == 0
-    if announced_only:
-        open_rows["waiting_heads"] = heads = open_rows["waiting_heads"].distinct()
-        status = status.join(heads.withColumn("announced", F.lit(True)), BLOCK_KEY, "left")
-        done &= F.col("announced").isNotNull()
-    status = increment.write(_STATUS, status.withColumn("done", done))
-
-    finished = status.where("done").select(*BLOCK_KEY)
-    increment.write_all(
-        **{TRANSACTIONS: evm.transactions(joined.join(finished, BLOCK_KEY, "left_semi"))},
-        **{name: rows.join(finished, BLOCK_KEY, "left_anti") for name, rows in open_rows.items()},
+def _parts(feed: Feed, *layouts: DocumentLayout) -> DataFrame:
+    """The parsed responses of several layouts as one table or stream, so that each is read once."""
+    common = [*BLOCK_KEY, *ARRIVAL, "received_at", "reason", "detail"]
+    return tagged_union(
+        {layout.name: layout.parse(feed.raw(layout.table)).select(*common, *_PART_COLUMNS[layout]) for layout in layouts}
     )
+
+
+def _assemble(increment: Increment, arrived: DataFrame, *, announced_only: bool) -> DataFrame:
+    """Write what these parts complete and what goes on waiting; return the status of their blocks."""
+    arrived = checkpoint(arrived)
+    increment.start_writing(QUARANTINE, rejected(arrived, SOURCE))
+    arrived = usable(arrived).drop("received_at")
+
+    finished_earlier = increment.look_up(FINISHED, "chain string, block_hash string", arrived.select(*BLOCK_KEY))
+    parts = arrived.join(finished_earlier, BLOCK_KEY, "left_anti")
+    parts = parts.unionByName(increment.previous(_WAITING, parts.schema))
+    blocks, receipts, heads = (RowFeed(parts).raw(layout.name) for layout in (evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS))
+
+    # The first receipt counts: a later one may come after the block is written, and must not matter.
+    receipts = first_per_key(receipts, TRANSACTION_KEY, ARRIVAL).select(*TRANSACTION_KEY, "receipt")
+    listed = evm.listed_transactions(distinct_blocks(blocks), keep_empty=True)
+    joined = checkpoint(listed.join(receipts, TRANSACTION_KEY, "full"))
+    status = checkpoint(_block_status(joined, heads if announced_only else None))
+
+    increment.start_writing(FINISHED, status.where("done"))
+    pending = increment.write(PENDING, status.where("NOT done"))
+    waiting = parts.join(pending, BLOCK_KEY, "left_semi")
+    increment.start_writing(_WAITING, first_per_key(waiting, [SOURCE, *TRANSACTION_KEY], ARRIVAL))
+    increment.write(TRANSACTIONS, evm.transactions(joined.join(pending, BLOCK_KEY, "left_anti")))
     return status
 
 
-def _with_waiting_rows(increment: Increment, arrived: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each table, what waited there plus the arrivals that are not about a finished block."""
-    first, *others = (rows.select(*BLOCK_KEY) for rows in arrived.values())
-    for keys in others:
-        first = first.unionByName(keys)
-    finished = increment.look_up(_STATUS, "chain string, block_hash string, done boolean", first).where("done")
-    return {
-        name: rows.join(finished, BLOCK_KEY, "left_anti").unionByName(increment.previous(name, rows.schema))
-        for name, rows in arrived.items()
-    }
+def _block_status(joined: DataFrame, required_heads: DataFrame | None) -> DataFrame:
+    """Whether each block is ``done``. Its number is null while only its head or receipts have come."""
+    done = "count(block_number) > 0 AND count_if(missing) = 0"
+    rows = project(joined, "*", missing="transaction_index IS NOT NULL AND receipt IS NULL")
+    if required_heads is not None:
+        rows = rows.unionByName(project(required_heads, *BLOCK_KEY, announced="true"), allowMissingColumns=True)
+        done += " AND count(announced) > 0"
+    return rows.groupBy(*BLOCK_KEY).agg(
+        F.max("block_number").alias("block_number"),
+        F.count("transaction_index").alias("transactions"),
+        F.count_if("missing").alias("missing_receipts"),
+        F.expr(done).alias("done"),
+    )

@@ -7,12 +7,15 @@ from ledgerloom.functions.sql import project
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY, lagged_releases
 from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, judge_heads
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, Tables
 
 VERDICTS = "verdicts"
 BLOCKS = "blocks"
 RELEASED = "released"
-_REVISIONS = "revisions"
+REVISIONS = "revisions"
+
+_NEAR_HEAD = "near_head"
 
 
 def screen_heads(
@@ -22,49 +25,43 @@ def screen_heads(
     memory = f"{table}_memory"
     judgement = judge_heads(heads, depth, increment.previous(memory, HEAD_SCHEMA))
     verdicts = project(judgement.verdicts, "*", fresh="outcome <> 'repeat'")
-    verdicts, _ = increment.write_all(**{table: verdicts, memory: judgement.memory})
-    passed = verdicts if pass_repeats else verdicts.where("fresh")
-    return heads.join(passed.select("chain", "seq", "outcome"), ["chain", "seq"])
+    increment.start_writing(table, verdicts.select(*HEAD_COLUMNS, "outcome", "displaced", "fresh"))
+    increment.start_writing(memory, judgement.memory)
+    return (verdicts if pass_repeats else verdicts.where("fresh")).select(*heads.columns, "outcome")
 
 
 def detect_reorgs(increment: Increment, heads: DataFrame, *, depth: int, pass_repeats: bool = False) -> None:
     """Judge every head, and pass the fresh ones on to ``blocks`` with all their columns."""
-    increment.write(BLOCKS, screen_heads(increment, heads, depth, pass_repeats=pass_repeats))
+    increment.start_writing(BLOCKS, screen_heads(increment, heads, depth, pass_repeats=pass_repeats))
 
 
 def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> None:
     """Append each number to ``released`` once, when it is ``lag`` behind its chain's head.
 
-    Only the numbers still too near the head are carried on. Announcements that come after a release
-    go to ``revisions``, which shows the forks that the lag was too short to hide.
+    Only the head and the numbers still too near it are carried on. Announcements that come after a
+    release go to ``revisions``, which shows the forks that the lag was too short to hide.
     """
-    waiting = increment.previous("waiting", HEAD_SCHEMA)
-    numbers = increment.write("numbers", lagged_releases(heads.select(*HEAD_COLUMNS).unionByName(waiting), lag))
+    carried = increment.previous(_NEAR_HEAD, HEAD_SCHEMA)
+    numbers = checkpoint(lagged_releases(heads.select(*HEAD_COLUMNS).unionByName(carried), lag))
+    near_head = numbers.where("released_seq IS NULL") if lag else last_per_key(numbers, ["chain"], ["block_number"])
+    increment.start_writing(_NEAR_HEAD, near_head.select(*NUMBER_KEY, "last.*"))
+
     ripe = numbers.where("released_seq IS NOT NULL")
-    earlier = _released_earlier(increment, ripe, waiting, lag)
-    ripe = ripe.join(earlier.withColumn("again", F.lit(True)), NUMBER_KEY, "left")
-    near_head = numbers.where("released_seq IS NULL").unionByName(last_per_key(numbers, ["chain"], ["block_number"]))
-    increment.write_all(
-        **{
-            RELEASED: ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq"),
-            _REVISIONS: ripe.where("again OR last.seq > released_seq").select(*NUMBER_KEY, "last"),
-        },
-        waiting=near_head.select(*NUMBER_KEY, "last.*").distinct(),
-    )
+    out_already = _released_earlier(increment, ripe, carried, lag).withColumn("again", F.lit(True))
+    ripe = ripe.join(out_already, NUMBER_KEY, "left")
+    increment.start_writing(RELEASED, ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq"))
+    increment.start_writing(REVISIONS, ripe.where("again OR last.seq > released_seq").select(*NUMBER_KEY, "last"))
 
 
 def released_blocks(tables: Tables) -> DataFrame:
     """What :func:`release_after_lag` has released, and whether each block was ``replaced_later``."""
-    revisions = tables.appended(_REVISIONS).groupBy(*NUMBER_KEY).agg(F.max("last").alias("last"))
+    revisions = tables.appended(REVISIONS).groupBy(*NUMBER_KEY).agg(F.max("last").alias("last"))
     released = tables.appended(RELEASED).join(revisions, NUMBER_KEY, "left")
     return project(released, "* EXCEPT (last)", replaced_later="coalesce(last.block_hash <> block_hash, false)")
 
 
-def _released_earlier(increment: Increment, ripe: DataFrame, waiting: DataFrame, lag: int) -> DataFrame:
+def _released_earlier(increment: Increment, ripe: DataFrame, carried: DataFrame, lag: int) -> DataFrame:
     """The ripe numbers that are out already. The output is only read back if some number came late."""
-    former_heads = waiting.groupBy("chain").agg(F.max("block_number").alias("head"))
-    late = ripe.join(former_heads, "chain").where(f"block_number <= head - {lag}").select(*NUMBER_KEY)
-    lowest, highest = late.agg(F.min("block_number"), F.max("block_number")).first()
-    if lowest is None:
-        return late.limit(0)
-    return increment.earlier(RELEASED, late.schema).where(F.col("block_number").between(lowest, highest))
+    former_heads = carried.groupBy("chain").agg(F.max("block_number").alias("head"))
+    late = ripe.join(former_heads, "chain").where(f"block_number <= head - {lag:d}").select(*NUMBER_KEY)
+    return late.limit(0) if late.isEmpty() else increment.look_up(RELEASED, late.schema, late)

@@ -1,13 +1,18 @@
 """Exactly-once tables for ``foreachBatch``.
 
-A job is a *step* that sees one increment of its input. It writes ``<table>/increment=<n>`` folders,
-each of which appears whole or not at all and is never written twice, so repeating an increment
-after a failure changes nothing. What a step must remember is just another such table, which the
-next increment reads. Steps are thereby ordinary batch code: they pre-aggregate, split hot chains
-over many tasks and share their logic with the jobs over stored history.
+A streaming job is a *step* that sees one increment (micro-batch) of its input. It writes
+``<table>/increment=<n>`` folders, each of which appears whole or not at all and is never written
+twice, so repeating an increment after a failure changes nothing.
+
+What a step must remember is just another such table, which the next increment reads. State keyed
+by chain would put the busiest chain in one task. A step is ordinary batch code instead: it
+pre-aggregates, splits hot chains over many tasks and shares its logic with the jobs over history.
 """
 
-from collections.abc import Callable, Iterable
+import logging
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -15,15 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.joins import with_keys
 from ledgerloom.retry import Retry
-from ledgerloom.run import Feed, Run
-from ledgerloom.sinks.files import FileFormat
-from ledgerloom.sources.feeds import RowFeed
-from ledgerloom.storage import SharedPath, empty_table, materialize, new_folder
+from ledgerloom.run import Run
+from ledgerloom.sinks.files import PARQUET, FileFormat
+from ledgerloom.sources.feeds import Feed, RowFeed
+from ledgerloom.storage import SharedPath, checkpoint, empty_table, new_folder
 
 INCREMENT = "increment"
+PROGRESS = "_progress"
 RESTARTS = Retry(attempts=3)
 
+_CHECK_EVERY_SECONDS = 0.2
+_FOLDERS_PER_MERGE = 16
+_EMPTY_INCREMENTS = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
+
 
 class Increment(Run):
     """The run over one numbered increment. Numbers start at 0 and have no holes."""
@@ -42,24 +54,43 @@ class Increment(Run):
 
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
         """What the increment before this one wrote to a table; no rows for the first."""
-        return self.earlier(name, schema, range(self.number)[-1:])
+        return self.written_by([self.number - 1] if self.number else [], name, schema)
 
-    def earlier(self, name: str, schema: StructType | str, numbers: Iterable[int] | None = None) -> DataFrame:
-        """What the given increments wrote to a table; by default all before this one."""
-        numbers = range(self.number) if numbers is None else numbers
-        paths = [f"{self.folder}/{name}/{INCREMENT}={number}" for number in numbers]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def written_by(self, numbers: Iterable[int], name: str, schema: StructType | str) -> DataFrame:
+        """What the increments with these numbers wrote to a table."""
+        return self._read([self._folder_of(name, number, 1) for number in numbers], schema)
 
-    def look_up(self, name: str, schema: StructType | str, keys: DataFrame) -> DataFrame:
-        """The rows that earlier increments wrote to a table for the given keys.
+    def history(self, name: str, schema: StructType | str) -> DataFrame:
+        """What all earlier increments wrote to a table.
 
-        The keys are stored first, so that Spark knows their size. While they are few it filters the
-        table's history as it scans it, and the history is never shuffled.
+        A stream that polls every few seconds leaves many small folders. They are read from merged
+        copies of 16, 256 and more increments, so their number grows only with the logarithm.
         """
-        history = self.earlier(name, schema)
-        if self.number == 0:
-            return history
-        return self.keep(history.join(materialize(keys.distinct()), keys.columns, "left_semi"))
+        folders, end, length = [], self.number, 1
+        while end:
+            while end % (length * _FOLDERS_PER_MERGE) == 0:
+                length *= _FOLDERS_PER_MERGE
+            end -= length
+            folders.append(self._folder_of(name, end, length))
+        return self._read(folders, schema)
+
+    def look_up(self, name: str, schema: StructType | str, keys: DataFrame) -> DataFrame:
+        """The rows of a table's :meth:`history` that have one of the given keys."""
+        history = self.history(name, schema)
+        return checkpoint(with_keys(history, checkpoint(keys.distinct()))) if self.number else history
+
+    def _folder_of(self, name: str, first: int, length: int) -> str:
+        if length == 1:
+            return f"{self.folder}/{name}/{INCREMENT}={first}"
+        merged = f"{self.folder}/{name}.merged/{first}-{first + length - 1}"
+        if not SharedPath(self.spark, merged).exists():
+            part = length // _FOLDERS_PER_MERGE
+            parts = [self._folder_of(name, start, part) for start in range(first, first + length, part)]
+            PARQUET.write_once(self.spark.read.parquet(*parts), merged)
+        return merged
+
+    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
 
 Step = Callable[[Increment, DataFrame], None]
@@ -89,38 +120,69 @@ class Tables:
         return self.spark.read.parquet(f"{self.folder}/{name}/{INCREMENT}={self.increments(name)[-1]}")
 
 
+def apply_step(step: Step, rows: DataFrame, folder: str, number: int) -> None:
+    """Run a step on one increment. A scheduler may call this directly, in place of a stream."""
+    with Increment(rows.sparkSession, RowFeed(rows), folder, number) as increment:
+        step(increment, rows)
+    if increment.repeated:
+        # Stateful operators upstream only save their state if the rows are computed.
+        rows.write.format("noop").mode("append").save()
+
+
 def start(stream: DataFrame, step: Step, folder: str, every: str | None = None) -> StreamingQuery:
     """Start ``step`` on a stream, carrying on from the progress saved in ``folder``.
 
     With ``every``, such as ``"5 seconds"``, the query polls at that interval until it is stopped.
     Without, it ends once it has taken all that is there now.
     """
+    writer = stream.writeStream.foreachBatch(lambda rows, number: apply_step(step, rows, folder, number))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _without_empty_increments(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start()
 
-    def take(rows: DataFrame, number: int) -> None:
-        with Increment(rows.sparkSession, RowFeed(rows), folder, number) as increment:
-            step(increment, rows)
-            if increment.repeated:
-                # Stateful operators upstream only save their state if the rows are computed.
-                rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{folder}/_progress")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+def follow(stream: DataFrame, step: Step, folder: str | None, every: str | None = None) -> Tables:
+    """Like :func:`start`, but :func:`keep_running` the query until it ends."""
+    folder = folder or new_folder(stream.sparkSession, "run")
+    keep_running(lambda: start(stream, step, folder, every))
+    return Tables(stream.sparkSession, folder)
 
 
-def follow(stream: DataFrame, step: Step, folder: str | None, every: str | None = None, retry: Retry = RESTARTS) -> Tables:
-    """Like :func:`start`, but wait for the end and restart the query when an increment fails.
+def keep_running(
+    start_query: Callable[[], StreamingQuery],
+    until: Callable[[StreamingQuery], bool] = lambda query: False,
+    retry: Retry = RESTARTS,
+) -> None:
+    """Run a query until it ends or ``until`` says so, starting it again whenever it fails.
 
     Only failures in a row count against ``retry``: any progress starts the count afresh.
     """
-    folder = folder or new_folder(stream.sparkSession, "run")
     failures = 0
     while True:
-        query = start(stream, step, folder, every)
+        query = start_query()
         try:
-            query.awaitTermination()
-            return Tables(stream.sparkSession, folder)
-        except StreamingQueryException:
+            while not query.awaitTermination(_CHECK_EVERY_SECONDS):
+                if until(query):
+                    query.stop()
+            return
+        except StreamingQueryException as error:
             failures = 1 if query.lastProgress else failures + 1
             if failures >= retry.attempts:
                 raise
+            logging.getLogger(__name__).warning("restarting query %s after: %s", query.id, error)
             retry.pause(failures)
+
+
+@contextmanager
+def _without_empty_increments(spark: SparkSession) -> Iterator[None]:
+    """Queries started in here do not run their step on no rows just to expire state.
+
+    The next real increment expires it as well. A query copies the session's settings as it starts.
+    """
+    with _STARTING:
+        before = spark.conf.get(_EMPTY_INCREMENTS)
+        spark.conf.set(_EMPTY_INCREMENTS, False)
+        try:
+            yield
+        finally:
+            spark.conf.set(_EMPTY_INCREMENTS, before)

@@ -18,12 +18,12 @@ def new_pool_entries(run: Run) -> DataFrame:
     snapshots = run.records(mempool.SNAPSHOTS)
     if not isinstance(run, Increment):
         return mempool.new_entries(snapshots)
-    hashes = mempool.pool_hashes(snapshots)
-    last_polls = run.previous("last_polls", hashes.schema)
-    run.write("last_polls", last_per_key(hashes.unionByName(last_polls), ["chain", "pool"], ["seq"]))
+    last_polls = run.previous(mempool.LAST_POLLS, mempool.POOL_HASHES_SCHEMA)
+    polls = mempool.pool_hashes(snapshots).unionByName(last_polls)
+    run.start_writing(mempool.LAST_POLLS, last_per_key(polls, ["chain", "pool"], ["seq"]))
     return mempool.new_entries(snapshots, last_polls)
 
 
 def append_new_transactions(increment: Increment, _: DataFrame) -> None:
     """Append the transactions that have newly entered a pool."""
-    increment.write(NEW_TRANSACTIONS, mempool.polled_transactions(new_pool_entries(increment)))
+    increment.start_writing(NEW_TRANSACTIONS, mempool.polled_transactions(new_pool_entries(increment)))

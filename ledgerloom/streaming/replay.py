@@ -1,74 +1,68 @@
-"""Playing archived rows back as a stream, in the order in which they arrived.
+"""Playing archived tables back as a stream, in the order in which their rows arrived.
 
-Spark's file source takes files in no order that the rows inside them know of. Jobs that depend on
-arrival order therefore get the archive cut into ranges of ``seq``, released one after the other.
+Spark's file source takes files in no order that the rows inside them know of. That does no harm
+while the tables fit one increment, since a step orders its own rows. Larger tables are cut into
+consecutive ranges first, which are released to the stream one after the other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.ordered import Slicing
+from ledgerloom.operators.ordered import SLICE, Slicing
 from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import SharedPath, new_folder
-from ledgerloom.streaming.increments import Step, Tables, follow
+from ledgerloom.streaming.increments import PROGRESS, Step, Tables, follow
 
-_PART = "part"
 
-
-def release_in_order(rows: DataFrame, folder: str, parts: int, position: str = "seq") -> Iterator[DataFrame]:
-    """Yield a stream of ``rows`` each time a further range of ``position`` has been added to it.
-
-    The ranges are staged below ``folder`` once; a later call releases those that are left. Select
-    only the columns that are needed, since these are what is copied.
-    """
-    spark = rows.sparkSession
-    staged, released = f"{folder}/staged", f"{folder}/released"
-    if not SharedPath(spark, staged).exists():
-        slicing = Slicing.into(rows, position, parts)
-        if slicing.cuts:
-            FileFormat(folders=[_PART]).write_once(rows.withColumn(_PART, slicing.slice_number()), staged)
-        else:
-            PARQUET.write_once(rows, f"{released}/0")
-
-    def stream() -> DataFrame:
-        return spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(released)
-
-    if SharedPath(spark, released).exists():
-        yield stream()
-    for part in SharedPath(spark, staged).partition_numbers(_PART):
-        SharedPath(spark, f"{staged}/{_PART}={part}").move_to(f"{released}/{part}")
-        yield stream()
-
-
-def replay(rows: DataFrame, step: Step, folder: str | None, increments: int, position: str = "seq") -> Tables:
-    """Run a streaming step over archived rows, in the order of ``position``.
-
-    The query is stopped after every increment and started again from its saved progress, just as
-    it is when the same ``folder`` is given again after an interruption.
-    """
-    folder = folder or new_folder(rows.sparkSession, "run")
-    for stream in release_in_order(rows, f"{folder}/replay", increments, position):
-        follow(stream, step, folder)
-    return Tables(rows.sparkSession, folder)
-
-
-def replay_tables(
+def replay(
     archive: Archive,
-    names: Sequence[str],
+    tables: Sequence[str],
+    read: Callable[[Archive], DataFrame],
     step: Step,
     folder: str | None,
-    increments: int,
     *,
-    columns: Sequence[str] = ("*",),
+    min_increments: int = 1,
     position: str = "seq",
 ) -> Tables:
-    """:func:`replay` tables of an archive, in at least that many increments and more if they are large.
-
-    Rows of several tables are told apart by a ``source`` column.
+    """Run a streaming step over archived tables. Given the same ``folder`` again, it carries on.
+
+    Args:
+        archive: Where the tables are.
+        tables: Their names. Their size decides how many increments there are.
+        read: Makes the step's input from the archive. It should keep only the columns that are needed.
+        step: What to do with each increment.
+        folder: Where the step's tables and the saved progress go; None for a new folder.
+        min_increments: Cut the input at least that finely, however small it is.
+        position: The column that gives the order of arrival.
     """
-    tables = {name: archive.table(name) for name in names}
-    rows = tagged_union(tables) if len(names) > 1 else tables[names[0]]
-    return replay(rows.select(*columns), step, folder, max(increments, archive.increments(*names)), position)
+    spark = archive.spark
+    folder = folder or new_folder(spark, "run")
+    staged, released = f"{folder}/replay/staged", f"{folder}/replay/released"
+    increments = max(min_increments, archive.increments(*tables))
+
+    is_staged = SharedPath(spark, staged).exists()
+    if not is_staged and (increments == 1 or SharedPath(spark, f"{folder}/{PROGRESS}").exists()):
+        return follow(read(archive.as_streams()), step, folder)
+
+    rows = read(archive)
+    if not is_staged:
+        positions = tagged_union({name: archive.table(name).select(position) for name in tables})
+        FileFormat(folders=[SLICE]).write_once(Slicing.into(positions, position, increments).numbered(rows), staged)
+    ranges_left = SharedPath(spark, staged).partition_numbers(SLICE)
+    if not ranges_left:
+        # Input without rows still gets one increment, so that the step's tables are there to be read.
+        PARQUET.write_once(rows.limit(0), released)
+
+    def catch_up() -> None:
+        follow(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(released), step, folder)
+
+    # The query stops after each range and starts again from its saved progress, as after a failure.
+    if SharedPath(spark, released).exists():
+        catch_up()
+    for number in ranges_left:
+        SharedPath(spark, f"{staged}/{SLICE}={number}").move_to(f"{released}/{number}")
+        catch_up()
+    return Tables(spark, folder)

@@ -1,82 +1,81 @@
 """Live statistics over transaction feeds, each of which must deliver its chain in ``seq`` order."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY
-from ledgerloom.functions.json_text import json_value
-from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import MS_PER_MINUTE, round_down
 from ledgerloom.operators import chain_stats
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
+from ledgerloom.operators.joins import with_keys
 from ledgerloom.operators.ordered import Slicing
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
 
-COUNTED_COLUMNS = ["seq", "received_at", "chain", "hash", "block_number"]
+TOTALS = "totals"
+COUNTERS = "counters"
+PUBLISHED = "published"
+WINDOWS = "windows"
+
 THROUGHPUT_COLUMNS = ["seq", "chain", "block_hash", "hash", "block_time", "receipt_status", "receipt_gas_used"]
 
-COUNTERS = "counters"
+_UNPUBLISHED = "unpublished"
+_COUNTED_ROWS = "counted_rows"
+_COUNTED_BLOCKS = "counted_blocks"
 _WINDOW_KEY = ["chain", "window_start"]
-_WINDOW_COUNTS = ("blocks", "transactions", "failed", "gas_used")
+_ROW_COUNTS = ["transactions", "failed", "gas_used"]
+_WINDOW_COUNTS = ["blocks", *_ROW_COUNTS]
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream or table from the feeds of several chains, each tagged with the name it has here.
+    """The input of the counting steps from several feeds, each tagged with the chain it has here.
 
-    A feed holds either typed transactions or raw rows whose ``body`` is an exported fat transaction
-    in JSON. Malformed lines are dropped.
+    A feed is a stream or table of typed transactions, or of raw rows that hold JSON lines.
     """
+    tagged = {chain: feed.withColumn("chain", F.lit(chain)) for chain, feed in feeds.items()}
+    return tagged_union({chain: chain_stats.countable(feed) for chain, feed in tagged.items()}, "chain")
 
-    def typed(feed: DataFrame) -> DataFrame:
-        if "body" in feed.columns:
-            line = json_value("body", "struct<hash string, block struct<number string>>")
-            parsed = project(feed, "seq", "received_at", tx=f"explode(array({line}))")
-            feed = project(parsed, "*", hash="tx.hash", block_number=whole("tx.block.number")).dropna()
-        return feed.select("seq", "received_at", "hash", "block_number")
 
-    return tagged_union({chain: typed(feed) for chain, feed in feeds.items()}, "chain")
+def update_totals(increment: Increment, rows: DataFrame) -> None:
+    """Add the blocks and transactions among countable rows to each chain's stored ``totals``."""
+    totals = increment.previous(TOTALS, chain_stats.TOTALS_SCHEMA)
+    increment.start_writing(TOTALS, chain_stats.updated_totals(totals, chain_stats.new_arrivals(rows, totals)))
 
 
-def count_blocks_and_transactions(increment: Increment, feed: DataFrame) -> None:
-    """Append a record to ``statistics`` for each new highest block and update the ``counters``."""
-    _count(increment, feed)
+def publish_throttled(increment: Increment, rows: DataFrame, *, interval_ms: int = 3000) -> None:
+    """Update the ``counters``, and append at most one record per chain and interval to ``published``.
 
-
-def publish_throttled(increment: Increment, feed: DataFrame, *, interval_ms: int = 3000) -> None:
-    """Append at most one record per chain and interval to ``published``, losing no counts.
-
-    An interval's record is held in ``unpublished`` until its chain's clock has moved past it.
+    No counts are lost: an interval's record is held back, and goes on growing, until its chain's
+    clock has moved past it.
     """
-    records, counters = _count(increment, feed)
+    counters = increment.previous(COUNTERS, chain_stats.COUNTERS_SCHEMA)
+    arrivals = checkpoint(chain_stats.new_arrivals(rows, counters))
+    records = checkpoint(chain_stats.advances(arrivals, counters, Slicing.for_tasks(arrivals, "seq")))
+    counters = increment.write(COUNTERS, chain_stats.updated_counters(counters, arrivals, records))
+
     arrived = chain_stats.per_interval(records, interval_ms)
-    merged = chain_stats.merge_intervals(arrived.unionByName(increment.previous("unpublished", arrived.schema)))
-    timed = merged.join(counters.select("chain", "clock_ms"), "chain")
-    is_over = F.col("interval_ms") + interval_ms <= F.col("clock_ms")
-    increment.write_all(published=timed.where(is_over).drop("clock_ms"), unpublished=timed.where(~is_over).drop("clock_ms"))
+    merged = chain_stats.merge_intervals(arrived.unionByName(increment.previous(_UNPUBLISHED, arrived.schema)))
+    still_open = project(counters, "chain", interval_ms=round_down("clock_ms", interval_ms))
+    increment.start_writing(PUBLISHED, merged.join(still_open, still_open.columns, "left_anti"))
+    increment.start_writing(_UNPUBLISHED, merged.join(still_open, still_open.columns, "left_semi"))
 
 
 def throttled_records(tables: Tables) -> DataFrame:
     """All that :func:`publish_throttled` has published, and the records of the intervals still open."""
-    return tables.appended("published").unionByName(tables.latest("unpublished"))
-
-
-def _count(increment: Increment, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counters = increment.previous(COUNTERS, chain_stats.COUNTERS_SCHEMA)
-    arrivals = increment.keep(chain_stats.new_arrivals(feed, counters))
-    records = increment.write("statistics", chain_stats.advances(arrivals, counters, Slicing.for_tasks(feed, "seq")))
-    return records, increment.write(COUNTERS, chain_stats.updated_counters(counters, arrivals, records))
+    return tables.appended(PUBLISHED).unionByName(tables.latest(_UNPUBLISHED))
 
 
 def count_throughput(increment: Increment, feed: DataFrame) -> None:
     """Write a new version of each one-minute window in ``windows`` that these rows change.
 
-    Rows may repeat or be late by any amount, so what has been counted is kept. A short table of
-    blocks says in which increments a block was seen, and only those are searched for its rows.
+    Rows may repeat or be late by any amount, which rules out a watermark, so what has been counted
+    is kept in tables. The short one, of blocks, says in which increments a block was seen, and only
+    those are searched for its rows.
     """
     rows = project(
         first_per_key(feed, TRANSACTION_KEY, ["seq"]),
@@ -87,26 +86,33 @@ def count_throughput(increment: Increment, feed: DataFrame) -> None:
         gas_used=f"if({IS_TRANSACTION}, receipt_gas_used, 0)",
     )
     sighting_schema = "chain string, block_hash string, window_start timestamp, seen_in int"
-    sightings = increment.look_up("counted_blocks", sighting_schema, feed.select(*BLOCK_KEY))
-    seen_in = sightings.agg(F.collect_set("seen_in")).first()[0]
-    counted = increment.earlier("counted_rows", rows.schema, seen_in)
-    fresh = increment.write("counted_rows", rows.join(counted, TRANSACTION_KEY, "left_anti"))
+    sightings = increment.look_up(_COUNTED_BLOCKS, sighting_schema, feed.select(*BLOCK_KEY))
+    fresh = increment.write(_COUNTED_ROWS, _not_counted_yet(increment, rows, sightings))
 
     block_window = [*BLOCK_KEY, "window_start"]
     known = project(sightings, *block_window, known="true").distinct()
-    per_block = _totals(fresh, block_window, F.sum, _WINDOW_COUNTS[1:]).join(known, block_window, "left")
+    per_block = _summed(fresh, block_window, _ROW_COUNTS).join(known, block_window, "left")
     per_block = project(per_block, "* EXCEPT (known)", blocks="if(known, 0L, 1L)", seen_in=str(increment.number))
-    changes = increment.write("counted_blocks", per_block).select(*_WINDOW_KEY, *_WINDOW_COUNTS)
+    changes = increment.write(_COUNTED_BLOCKS, per_block).select(*_WINDOW_KEY, *_WINDOW_COUNTS)
 
     # Counts only grow, so the highest of a window's versions is its latest.
-    stored = _totals(increment.look_up("windows", changes.schema, changes.select(*_WINDOW_KEY)), _WINDOW_KEY, F.max)
-    increment.write("windows", _totals(changes.unionByName(stored), _WINDOW_KEY, F.sum))
+    versions = increment.look_up(WINDOWS, changes.schema, changes.select(*_WINDOW_KEY))
+    stored = last_per_key(versions, _WINDOW_KEY, ["blocks", "transactions"])
+    increment.start_writing(WINDOWS, _summed(changes.unionByName(stored), _WINDOW_KEY, _WINDOW_COUNTS))
 
 
 def throughput_windows(tables: Tables) -> DataFrame:
     """The current version of every window that :func:`count_throughput` has written."""
-    return last_per_key(tables.versions("windows"), _WINDOW_KEY, [INCREMENT]).drop(INCREMENT)
+    return last_per_key(tables.versions(WINDOWS), _WINDOW_KEY, [INCREMENT]).drop(INCREMENT)
+
+
+def _not_counted_yet(increment: Increment, rows: DataFrame, sightings: DataFrame) -> DataFrame:
+    if sightings.isEmpty():
+        return rows
+    increments = sightings.agg(F.collect_set("seen_in")).first()[0]
+    counted = with_keys(increment.written_by(increments, _COUNTED_ROWS, rows.schema), sightings.select(*BLOCK_KEY))
+    return rows.join(counted, TRANSACTION_KEY, "left_anti")
 
 
-def _totals(rows: DataFrame, keys: list[str], combine, counts: tuple[str, ...] = _WINDOW_COUNTS) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(combine(name).alias(name) for name in counts))
+def _summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

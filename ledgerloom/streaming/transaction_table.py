@@ -1,8 +1,9 @@
 """A stored transaction table that stays true to the winning blocks through reorganisations.
 
-Plain Parquet cannot be updated in place, so an increment upserts by writing new versions of the
-transactions that it affects, and deletes by writing them as ``deleted``. What is written is
-proportional to the change, not to the table.
+Plain Parquet cannot be updated in place, so the table is merged on read. An increment upserts a
+transaction by writing a row with a higher ``seq``, and deletes a row by writing it again as
+``deleted``. What is written is proportional to the change, not to the table. Deleted rows stay in
+the files, since a displaced block can win again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,46 +12,67 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY
+from ledgerloom.operators.joins import with_keys
+from ledgerloom.sources.archive import Archive
+from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
 from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
 
-TRANSACTION_COLUMNS = """chain hash seq block_number block_hash transaction_index from_address to_address value
-    receipt_status""".split()
+TRANSACTIONS = "transactions"
+WINNERS = "winning_blocks"
 
-_KEY = ["chain", "hash"]
+_COLUMNS = [
+    "chain",
+    "hash",
+    "seq",
+    "block_number",
+    "block_hash",
+    "transaction_index",
+    "from_address",
+    "to_address",
+    "value",
+    "receipt_status",
+]
+
+
+def transactions_and_heads(archive: Archive) -> DataFrame:
+    """The input of :func:`merge_transactions`."""
+    both = tagged_union({name: archive.table(name) for name in ("tx_feed", "chain_heads")})
+    return both.select("source", "received_at", *_COLUMNS)
 
 
 def merge_transactions(increment: Increment, rows: DataFrame) -> None:
-    """Merge one increment of ``tx_feed`` and ``chain_heads`` rows, told apart by ``source``.
+    """Upsert an increment's transactions, and delete or restore the stored ones that it affects.
 
     A number is won by the block of its latest head, or without heads by that of its latest
-    transaction. Every sighting of a transaction is kept, since a displaced block can win again.
-    Increments may come in any order and may overlap.
+    transaction. Increments may come in any order and may overlap.
     """
-    claim = struct_of(announced="source = 'chain_heads'", seq="seq", block_hash="block_hash")
-    transactions = increment.feed.raw("tx_feed").where(IS_TRANSACTION).select(*TRANSACTION_COLUMNS)
-    claims, sightings = increment.write_all(
-        claims=_strongest(project(rows, *NUMBER_KEY, claim=claim)),
-        sightings=last_per_key(transactions, [*_KEY, "block_number", "block_hash"], ["seq"]),
-    )
-
-    # Affected are the new transactions and those seen earlier at a number that is claimed anew.
-    contested = increment.look_up("sightings", sightings.schema, claims.select(*NUMBER_KEY))
-    affected = contested.select(*_KEY).unionByName(sightings.select(*_KEY))
-    earlier_sightings = increment.look_up("sightings", sightings.schema, affected)
-    candidates = sightings.unionByName(earlier_sightings)
-    winners = _strongest(claims.unionByName(increment.look_up("claims", claims.schema, candidates.select(*NUMBER_KEY))))
-
-    judged = project(candidates.join(winners, NUMBER_KEY), *TRANSACTION_COLUMNS, stands="block_hash = claim.block_hash")
-    versions = project(last_per_key(judged, _KEY, ["stands", "seq"]), *TRANSACTION_COLUMNS, deleted="NOT stands")
-    increment.write("transactions", versions)
+    winners = increment.write(WINNERS, _winners(increment, rows))
+    changed = rows.where(f"source = 'tx_feed' AND {IS_TRANSACTION}").select(*_COLUMNS)
+    if increment.number:
+        stored = increment.history(TRANSACTIONS, changed.schema)
+        changed = changed.unionByName(with_keys(stored, winners.where("replaced").select(*NUMBER_KEY)).distinct())
+    judged = project(changed.join(winners, NUMBER_KEY), *_COLUMNS, deleted="block_hash <> claim.block_hash")
+    increment.start_writing(TRANSACTIONS, judged)
 
 
 def current_transactions(tables: Tables) -> DataFrame:
     """The content of the table after all increments that are done."""
-    latest = last_per_key(tables.versions("transactions"), _KEY, [INCREMENT])
-    return latest.where("NOT deleted").select(*TRANSACTION_COLUMNS)
+    versions = tables.versions(TRANSACTIONS)
+    deletions = versions.where("deleted").groupBy("seq").agg(F.max(INCREMENT).alias("deleted_in"))
+    standing = versions.join(deletions, "seq", "left").where(f"deleted_in IS NULL OR deleted_in < {INCREMENT}")
+    return last_per_key(standing, ["chain", "hash"], ["seq"]).select(*_COLUMNS)
 
 
-def _strongest(claims: DataFrame) -> DataFrame:
-    return claims.groupBy(*NUMBER_KEY).agg(F.max("claim").alias("claim"))
+def _winners(increment: Increment, rows: DataFrame) -> DataFrame:
+    """The strongest ``claim`` so far to each number in ``rows``, and whether it ``replaced`` a block."""
+    claim = struct_of(announced="source = 'chain_heads'", seq="seq", block_hash="block_hash")
+    claims = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("claim"))
+    earlier = increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY))
+    holders = earlier.groupBy(*NUMBER_KEY).agg(F.max("claim").alias("holder"))
+    return project(
+        claims.join(holders, NUMBER_KEY, "left"),
+        *NUMBER_KEY,
+        claim="greatest(claim, holder)",
+        replaced="(claim > holder AND claim.block_hash <> holder.block_hash) IS TRUE",
+    )

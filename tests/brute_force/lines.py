@@ -163,12 +163,15 @@ def lake_fat_tx_reload(tables):
 
 
 def lake_transaction_export(tables):
+    """``line`` is given as its parsed value."""
     columns = """ts transaction_index hash block_number from_address to_address gas gas_price input value nonce
         max_fee_per_gas max_priority_fee_per_gas transaction_type cumulative_gas_used gas_used contract_address
         receipts_root status effective_gas_price"""
-    short_names = [_OUTPUT_NAMES.get(name, name) for name, _, _ in fields(LAKE_TRANSACTION)]
-    stored = list(zip(short_names, columns.split(), strict=True))
-    return [{"chain": tx["chain"]} | {name: tx[column] for name, column in stored} for tx in evm.settled(tables)]
+    stored = {name: column for (name, _, _), column in zip(fields(LAKE_TRANSACTION), columns.split(), strict=True)}
+    return [
+        {"chain": tx["chain"], "line": {name: tx[column] for name, column in stored.items() if tx[column] is not None}}
+        for tx in evm.settled(tables)
+    ]
 
 
 def raw_line_passthrough(tables):
