@@ -1,27 +1,26 @@
 """Predicting that a transaction will fail, from what is known while it still waits.
 
 The model is a logistic regression over hashed traits. Hashing keeps its size fixed however many
-addresses there are, and gives those never seen before a neutral weight.
+addresses there are, and needs no special case for those never seen before.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
 
 _HASH_BUCKETS = 1 << 16
-_SCORE_BINS = 10_000
 
+# The four bytes after 0x select the method of the contract that is called.
 _METHOD = "lower(substring(input, 1, 10))"
 _TRAITS = {
-    "sender": "lower(from_address)",
     "recipient": "lower(to_address)",
     "method": _METHOD,
-    "is_call": "length(input) > 2",
+    "is_call": "octet_length(input) > 2",
     "pays_method": f"concat({_METHOD}, value > 0)",
     "gas_for_method": f"concat({_METHOD}, floor(log2(gas) * 4))",
     "tip": "floor(log2(max_priority_fee_per_gas))",
@@ -35,38 +34,33 @@ def with_traits(transactions: DataFrame, *keep: str) -> DataFrame:
     return project(transactions, *keep, traits=f"array({traits})")
 
 
-def train(examples: DataFrame, prior_strength: float = 5.0) -> PipelineModel:
+def train(examples: DataFrame, regularization: float = 0.1, passes: int = 10) -> LogisticRegressionModel:
     """Fit a model to rows of ``traits`` and ``failed``.
 
     One failure and one success without traits are added, so that a model comes out even if there are
-    no examples or all are alike. ``prior_strength`` pulls rarely seen traits towards no effect.
+    no examples or all are alike.
     """
-    neutral = project(examples.sparkSession.range(0, 2, 1, 1), traits="cast(array() AS array<string>)", label="double(id)")
+    neutral = project(examples.sparkSession.range(2, numPartitions=1), traits="array('')", label="double(id)")
     labelled = project(examples, "traits", label="double(failed)").unionByName(neutral)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(regParam=prior_strength / labelled.count(), standardization=False, maxIter=30)
-    return Pipeline(stages=[hashing, regression]).fit(labelled)
+    return LogisticRegression(regParam=regularization, maxIter=passes).fit(_hashed(labelled))
 
 
-def score(model: PipelineModel, described: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
     """Replace ``traits`` by the ``score``, the estimated probability of failure."""
-    others = [column for column in described.columns if column != "traits"]
-    return model.transform(described).select(*others, vector_to_array("probability")[1].alias("score"))
+    others = described.drop("traits").columns
+    return model.transform(_hashed(described)).select(*others, vector_to_array("probability")[1].alias("score"))
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: how many were scored, their failure rate, their mean score and the area under the ROC curve.
-
-    The area is taken over a fixed number of score bins, so nothing large is ever sorted.
-    """
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"), F.sum("score").alias("scores")
-    )
-    outranked = F.sum("successes").over(Window.orderBy("bin")) - F.col("successes") / 2
-    return project(
-        bins.withColumn("outranked", outranked),
-        transactions="coalesce(sum(failures + successes), 0)",
-        failure_rate="sum(failures) / sum(failures + successes)",
-        mean_score="sum(scores) / sum(failures + successes)",
-        area_under_roc="try_divide(sum(failures * outranked), double(sum(failures)) * sum(successes))",
+    """One row: how many were scored, their failure rate, their mean score and the area under the ROC curve."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    return scored.agg(
+        F.count("*").alias("transactions"),
+        F.expr("avg(int(failed))").alias("failure_rate"),
+        F.avg("score").alias("mean_score"),
+        F.lit(evaluator.evaluate(project(scored, "score", label="double(failed)"))).alias("area_under_roc"),
     )
+
+
+def _hashed(described: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS).transform(described)

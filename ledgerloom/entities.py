@@ -15,6 +15,7 @@ from ledgerloom.run import Run
 from ledgerloom.sources import exporter, lake
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.lines import LineLayout, as_json_payloads
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.heads import VERDICTS, screen_heads
 from ledgerloom.streaming.increments import Increment
 from ledgerloom.streaming.mempool import new_pool_entries
@@ -89,7 +90,7 @@ class Inputs:
         if not depth or not isinstance(self.run, Increment):
             return blocks
         # Blocks that are fetched side by side arrive in no order, so they are judged by their number.
-        heads = project(winning_blocks(blocks), *BLOCK_KEY, "block_number", seq="block_number")
+        heads = checkpoint(project(winning_blocks(blocks), *BLOCK_KEY, "block_number", seq="block_number"))
         table = f"{VERDICTS}_{len(self._blocks)}" if self._blocks else VERDICTS
         passed = screen_heads(self.run, heads, depth, pass_repeats=self.options.pass_repeats, table=table)
         return blocks.join(passed, BLOCK_KEY, "left_semi")

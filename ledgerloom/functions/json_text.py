@@ -5,6 +5,8 @@ two responses run together would pass as one. Here the text is parsed inside a l
 sentinel, which is only reached if the text was exactly one value. That takes no second pass.
 """
 
+import re
+
 from ledgerloom.functions.sql import let
 
 _NO_LIMIT = 2**31 - 1
@@ -33,5 +35,15 @@ def json_string(text: str) -> str:
     return let("quoted", f"to_json(array({text}))", "substring(quoted, 2, length(quoted) - 2)")
 
 
+def rename_field(text: str, name: str, new_name: str, *, if_followed_by: str) -> str:
+    """JSON text in which a field is renamed wherever its value starts with ``if_followed_by``.
+
+    A schema gives a field one type and cannot tell null from absent. Renaming first gives each form a
+    field of its own, which is much cheaper than parsing the text once per form.
+    """
+    pattern = rf'"{name}"(?=\s*:\s*{re.escape(if_followed_by)})'
+    return f"""regexp_replace({text}, r'{pattern}', '"{new_name}"')"""
+
+
 def _values(text: str, sql_type: str) -> str:
     return json_array(f"concat('[', {text}, ']')", sql_type)

@@ -59,6 +59,13 @@ def whole_to_decimal(text: str) -> str:
     return rf"if({is_whole(text)}, regexp_replace({text}, r'^-0*(?=0\z)|^(-?)0+(?=.)', '$1'), NULL)"
 
 
+def integer_part(text: str) -> str:
+    """A decimal number, plain or with an exponent, without its fraction, as decimal text."""
+    plain = rf"regexp_extract({text}, r'^(-?[0-9]+)(\.[0-9]+)?\z', 1)"
+    expanded = f"split_part(string(try_cast({text} AS decimal(38,12))), '.', 1)"
+    return whole_to_decimal(f"coalesce(nullif({plain}, ''), {expanded})")
+
+
 def listed_number(text: str) -> str:
     """A block number as people type it, in decimal or ``0x`` hex, as bigint."""
     decimal = rf"nullif(regexp_extract({text}, r'^[0-9]+\z', 0), '')"

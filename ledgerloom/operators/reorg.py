@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
 from ledgerloom.functions.sql import project
@@ -132,7 +133,10 @@ def _judge_slices(heads: DataFrame, memory: DataFrame, depth: int) -> DataFrame:
         .add("displaced_by", LongType())
         .add("remembered", BooleanType())
     )
-    return checkpoint(rows.groupBy(*_SLICE_KEY).applyInArrow(lambda group: _judge_slice(group, depth), schema))
+    # Times reach Python in the session's zone but must come back in UTC.
+    arrow_schema = to_arrow_schema(schema)
+    slices = rows.groupBy(*_SLICE_KEY)
+    return checkpoint(slices.applyInArrow(lambda group: _judge_slice(group, depth).cast(arrow_schema), schema))
 
 
 class _Memory:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_text import json_value
+from ledgerloom.functions.json_text import json_value, rename_field
 from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.sources.documents import split_documents
@@ -19,17 +19,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Outcomes are ok, error, no_result, broken and empty. Only a document's top-level fields count,
     so the word "error" in a log message is no failure.
     """
-    # A schema cannot tell a null result from none. Spelling null out lets the parser skip all results.
-    spelled_out = F.regexp_replace("body", r'"result"\s*:\s*null', '"result is null":true')
-    documents = split_documents(
-        responses.withColumn("body", spelled_out), "struct<error string, `result is null` boolean>"
-    )
+    # Results themselves are skipped unread; only a null one gets a name that the schema asks for.
+    marked = F.expr(rename_field("body", "result", "null result", if_followed_by="null"))
+    documents = split_documents(responses.withColumn("body", marked), "struct<error string, `null result` variant>")
     return project(
         project(documents, "*", stated_code=f"{json_value('doc.error', 'struct<code string>')}.code"),
         *(column for column in responses.columns if column != "body"),
         "position",
         outcome="""CASE WHEN reason IS NOT NULL THEN reason WHEN doc.error IS NOT NULL THEN 'error'
-            WHEN doc.`result is null` THEN 'no_result' ELSE 'ok' END""",
+            WHEN doc.`null result` IS NOT NULL THEN 'no_result' ELSE 'ok' END""",
         error_code=f"coalesce({whole('stated_code')}, 0)",
         detail="coalesce(detail, doc.error)",
     )

@@ -86,8 +86,9 @@ def lake_transaction_export(
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         transactions = evm.transactions(settled_transactions(run, evm.BLOCK_TRANSACTIONS))
-        lines = lake.to_lines(transactions, lake.TRANSACTIONS, csv=csv)
-        return run.write("transactions", lines, FileFormat("text", folders=["chain"]))
+        lines = checkpoint(lake.to_lines(transactions, lake.TRANSACTIONS, csv=csv))
+        run.start_writing("transactions", lines, FileFormat("text", folders=["chain"]))
+    return lines
 
 
 def raw_line_passthrough(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Reports on tokens, addresses and activity."""
+"""Reports on tokens, addresses and activity.
 
+Unless they say otherwise, those over the transaction feed take each transaction once, as it was
+sent last, and ignore the case of addresses. Days are in UTC and go by the time of the block.
+"""
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import activity, failure_model, fund_flow, tokens
 from ledgerloom.chains import bitcoin, evm, icp, solana, starknet, stellar, vechain
-from ledgerloom.chains.blocks import BLOCK_KEY
+from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED
 from ledgerloom.functions.sql import project
 from ledgerloom.run import Run, read_records
 from ledgerloom.sources import lists
@@ -12,7 +17,7 @@ from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import latest_transactions
-from ledgerloom.storage import materialize
+from ledgerloom.storage import checkpoint
 
 _BLOCKS_OF_FAMILY = {
     "evm": evm.BLOCK_HEADERS,
@@ -30,39 +35,55 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the amounts moved per token exactly, although they have 256 bits and their sums more."""
+    """Total the amounts moved per token exactly, although they have 256 bits and their sums more.
+
+    One row per chain and fungible token, with the count, sum, minimum and maximum as decimal text.
+    """
     return tokens.volume_totals(tokens.fungible_transfers(_feed(spark, data_dir)))
 
 
 def token_net_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each holder's exact net change in every token."""
+    """Work out each holder's exact net change in every fungible token.
+
+    One row per chain, token and holder. The zero address is a holder too, so a token's rows add up to 0.
+    """
     return tokens.net_balances(tokens.fungible_transfers(_feed(spark, data_dir)))
 
 
 def address_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every address of the feed in lower case, in upper case and as a Tron address."""
+    """Render every address of the feed in lower case, in upper case and as a Tron address.
+
+    One row per spelling of a sender, recipient, new contract or miner, with how often messages use it.
+    """
     return activity.address_forms(_feed(spark, data_dir))
 
 
 def top_recipients_daily(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """Rank each chain's busiest contracts and recipients per day."""
+    """Rank each chain's busiest contracts and recipients per day, by their number of transactions."""
     return activity.top_recipients(_feed(spark, data_dir), places)
 
 
 def cross_chain_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare blocks and transactions per day across all ledger families."""
-    archive = Archive(spark, data_dir)
+    """Compare blocks and transactions per day across all ledger families, from their nodes' responses.
+
+    One row per family, chain and day. Competing blocks all count.
+    """
+    archive, counted = Archive(spark, data_dir), ["ts", "transaction_count"]
     families = {
-        family: read_records(archive, layout).select(*BLOCK_KEY, *ARRIVAL, "ts", "transaction_count")
+        family: read_records(archive, layout.only(*BLOCK_REQUIRED, *counted)).select(*BLOCK_KEY, *ARRIVAL, *counted)
         for family, layout in _BLOCKS_OF_FAMILY.items()
     }
     return activity.daily_block_activity(tagged_union(families, "family"))
 
 
 def active_senders_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each recipient's senders per day, and estimate their number over all days."""
+    """Estimate the distinct senders of each recipient, over all rows of the feed.
+
+    A sketch per recipient and day is stored in ``daily_senders``; any period can be combined from those.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return activity.distinct_senders(run.write("daily_senders", activity.daily_sender_sketches(_feed(spark, data_dir))))
+        sketches = run.write("daily_senders", activity.daily_sender_sketches(_feed(spark, data_dir)))
+    return activity.distinct_senders(sketches)
 
 
 def gas_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +92,29 @@ def gas_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_flow_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace where coins from the addresses that users watch can have gone."""
+    """Trace where coins from the addresses that users watch can have gone, over any number of payments.
+
+    One row per address that is watched or was reached, with the first block in which it was. Coins
+    only move forward: a payment made before its sender was reached is not followed.
+    """
     watched = lists.entries(Archive(spark, data_dir).table("user_lists"), "address").where("entry <> ''")
     return fund_flow.trace_funds(fund_flow.coin_payments(_feed(spark, data_dir)), watched.toDF("chain", "address"))
 
 
-def tx_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, hold_out_every: int = 5) -> DataFrame:
-    """Train and save a model of which transactions fail; score those of the held-out blocks."""
+def tx_failure_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, hold_out_every: int = 5
+) -> DataFrame:
+    """Learn which transactions fail from what is known before they run, to warn about pending ones.
+
+    Blocks whose number is divisible by ``hold_out_every`` are not learnt from. The saved ``model``
+    scores their transactions, which are the result, and ``quality`` tells how well it did.
+    """
     known = latest_transactions(_feed(spark, data_dir)).where("receipt_status IN (0, 1)")
-    labelled = project(known, "*", failed="receipt_status = 0", held_out=f"block_number % {hold_out_every} = 0")
-    examples = materialize(failure_model.with_traits(labelled, "chain", "hash", "failed", "held_out"))
-    model = failure_model.train(examples.where("NOT held_out"))
+    labelled = project(known, "*", failed="receipt_status = 0", held_out=f"block_number % {hold_out_every:d} = 0")
+    examples = checkpoint(failure_model.with_traits(labelled, "chain", "hash", "failed", "held_out"))
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        model.save(run.path("model"))
+        failure_model.train(examples.where("NOT held_out")).save(run.path("model"))
+        model = LogisticRegressionModel.load(run.path("model"))
         scores = run.write("scores", failure_model.score(model, examples.where("held_out").drop("held_out")))
-        run.write("quality", failure_model.quality(scores))
-        return scores
+        run.start_writing("quality", failure_model.quality(scores))
+    return scores

@@ -19,6 +19,7 @@ from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.backfill import ArchiveFetcher, Fetcher, backfill
 from ledgerloom.storage import checkpoint
 
+_BLOCK_OUTLINES = evm.BLOCK_HEADERS.only("ts", "transaction_count")
 _BLOCK_COLUMNS = ("block_hash AS hash", "block_number AS number")
 
 
@@ -37,7 +38,7 @@ def block_range_backfill(
     ``ill_formed_ranges``.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        fetcher = fetcher or ArchiveFetcher(run.records(evm.BLOCK_TRANSACTION_HASHES))
+        fetcher = fetcher or ArchiveFetcher(distinct_blocks(run.records(_BLOCK_OUTLINES)))
         requested = checkpoint(lists.block_ranges(Archive(spark, data_dir).table("user_lists"), fetcher.tips()))
         run.start_writing("ill_formed_ranges", requested.where("range_start IS NULL OR range_end IS NULL"))
         blocks = backfill(requested.drop("entry").dropna().distinct(), fetcher, batch_size)
@@ -51,8 +52,8 @@ def block_batch_shedding(spark: SparkSession, data_dir: str, *, batch_size: int
     That is how a stream keeps up with an overloaded chain; this shows the price. One row per chain
     and batch that holds a block. Of competing blocks, the one that appeared last counts.
     """
-    blocks = winning_blocks(distinct_blocks(read_records(Archive(spark, data_dir), evm.BLOCK_TRANSACTION_HASHES)))
-    return selection.shed_batches(checkpoint(blocks.select(*BLOCK_KEY, "block_number", "transaction_count")), batch_size)
+    blocks = winning_blocks(distinct_blocks(read_records(Archive(spark, data_dir), _BLOCK_OUTLINES)))
+    return selection.shed_batches(checkpoint(blocks), batch_size)
 
 
 def block_list_select(
@@ -67,7 +68,7 @@ def block_list_select(
     with Run.over_archive(spark, data_dir, out_dir) as run:
         ill_formed = lists.block_numbers(user_lists).where("block_number IS NULL").drop("block_number")
         run.start_writing("ill_formed_entries", ill_formed)
-        blocks = selection.listed_blocks(distinct_blocks(run.records(evm.BLOCK_TRANSACTION_HASHES)), user_lists)
+        blocks = selection.listed_blocks(distinct_blocks(run.records(_BLOCK_OUTLINES)), user_lists)
         chosen = selection.without_skipped_blocks(blocks, user_lists)
         columns = ("chain", *_BLOCK_COLUMNS, "list_position", "ts", "transaction_count")
         return run.write("blocks", chosen.selectExpr(*columns))

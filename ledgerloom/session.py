@@ -2,22 +2,33 @@
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints rows in every increment; have Spark remove those that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A body can be megabytes long, so the usual 4096 rows per batch would take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Every increment runs the same dozens of plans; keep their compiled code, and do not describe them at length.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
-def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
-    """Start a session: on this machine if ``local_cores`` is given, else as spark-submit says."""
-    builder = (
-        SparkSession.builder.appName("ledgerloom")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
+def session_builder(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession.Builder:
+    """A builder for a session on this machine if ``local_cores`` is given, else as spark-submit says."""
+    builder = SparkSession.builder.appName("ledgerloom").config(map=_DEFAULTS)
     if local_cores is None:
-        return builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE).getOrCreate()
+        return builder.config(map=_ON_A_CLUSTER)
     return (
         builder.master(f"local[{local_cores}]")
         .config("spark.driver.memory", local_memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", local_cores)
-        .getOrCreate()
     )

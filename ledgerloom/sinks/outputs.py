@@ -101,12 +101,14 @@ class Webhook:
 
 
 def parse_output(text: str, file_format: FileFormat = PARQUET, *, hourly: bool = False) -> Output:
-    """``console``, ``none``, ``kafka://servers[/topic]``, an HTTP URL, or else a folder."""
+    """``console``, ``none``, ``kafka://servers[/topic]``, an HTTP URL, ``lake:folder``, or else a folder."""
     scheme, _, rest = text.partition("://")
     if text == "console":
         return Console()
     if text == "none":
         return Discard()
+    if text.startswith("lake:"):
+        return LakeFiles(text.removeprefix("lake:"), csv=file_format.name == "csv")
     if scheme == "kafka":
         servers, _, topic = rest.partition("/")
         return Kafka(servers, topic or None)

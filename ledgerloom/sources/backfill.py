@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.chains.blocks import distinct_blocks
+from ledgerloom.functions.numbers import hex_to_long
 from ledgerloom.functions.sql import project
 from ledgerloom.operators.joins import range_join
 from ledgerloom.run import read_records
+from ledgerloom.sources import lists
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.feeds import RowFeed
-from ledgerloom.sources.live import fetch_blocks
-from ledgerloom.sources.nodes import Node
+from ledgerloom.sources.live import fetch_blocks, look_up_transactions
+from ledgerloom.sources.nodes import EvmNode, Node
 from ledgerloom.storage import checkpoint
 
 _BATCHES_PER_ROW = 10_000
@@ -32,7 +34,7 @@ class Fetcher(Protocol):
 
 @dataclass(frozen=True)
 class ArchiveFetcher:
-    """Block records that were decoded from archived responses."""
+    """The distinct blocks that were decoded from archived responses."""
 
     archived: DataFrame
 
@@ -40,7 +42,7 @@ class ArchiveFetcher:
         return self.archived.groupBy("chain").agg(F.max("block_number").alias("tip"))
 
     def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
-        return distinct_blocks(self.archived)
+        return self.archived
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,21 @@ def request_batches(ranges: DataFrame, batch_size: int) -> DataFrame:
     return project(batches, "chain", numbers=f"sequence(first, least(first + {batch_size - 1}, range_end))")
 
 
+def listed_batches(numbers: DataFrame, batch_size: int) -> DataFrame:
+    """Gather rows (chain, block_number) into rows (chain, numbers) of at most ``batch_size`` neighbours."""
+    neighbours = numbers.dropna().groupBy("chain", F.expr(f"block_number DIV {batch_size:d}"))
+    return neighbours.agg(F.sort_array(F.collect_set("block_number")).alias("numbers")).select("chain", "numbers")
+
+
+def locate_on_nodes(user_lists: DataFrame, nodes: Mapping[str, EvmNode]) -> DataFrame:
+    """Ask the nodes for the (chain, block_number) of each ``tx`` entry; null where they know of none."""
+    hashes = lists.entries(user_lists, "tx").where("entry <> ''").toDF("chain", "hash")
+    number = hex_to_long("get_json_object(body, '$.result.blockNumber')")
+    return checkpoint(project(look_up_transactions(hashes, nodes), "chain", block_number=number))
+
+
 def backfill(ranges: DataFrame, fetcher: Fetcher, batch_size: int = 10) -> DataFrame:
     """The blocks within each (chain, range_start, range_end), with the ``batch`` they belong to."""
     fetched = fetcher.blocks(ranges, batch_size)
     blocks = range_join(fetched, ranges, ["chain"], point="block_number", start="range_start", end="range_end")
-    return project(blocks, "*", batch=f"(block_number - range_start) DIV {batch_size}")
+    return project(blocks, "*", batch=f"(block_number - range_start) DIV {batch_size:d}")

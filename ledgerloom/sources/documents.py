@@ -5,11 +5,12 @@ loses nothing: whatever yields no record comes out as a row with a ``reason``.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.json_text import json_array, json_value
+from ledgerloom.functions.json_text import json_array, json_value, rename_field
 from ledgerloom.functions.sql import project
 
 # The order in which records arrived: by body, by document in the body, by entry in the document.
@@ -77,6 +78,11 @@ class DocumentLayout:
     def name(self) -> str:
         return f"{self.table}.{self.kind}" if self.kind else self.table
 
+    def only(self, *columns: str) -> Self:
+        """This layout without the fields that are neither named here nor required."""
+        kept = {*columns, *self.required}
+        return replace(self, fields={name: sql for name, sql in self.fields.items() if name in kept})
+
     def parse(self, raw: DataFrame) -> DataFrame:
         """Records of a table or stream of bodies, among rows that say why there is none.
 
@@ -111,11 +117,7 @@ class DocumentLayout:
 
 
 def receipt_layout(table: str, kind: str | None, receipt: str, fields: Mapping[str, str]) -> DocumentLayout:
-    """The layout of responses whose ``result`` is either one receipt or a block's list of them.
-
-    A schema gives a field one type, so the list form gets a name of its own before parsing. That
-    is much cheaper than parsing the largest table twice.
-    """
+    """The layout of responses whose ``result`` is either one receipt or a block's list of them."""
     return DocumentLayout(
         table,
         kind,
@@ -124,7 +126,7 @@ def receipt_layout(table: str, kind: str | None, receipt: str, fields: Mapping[s
         required=("block_hash", "hash"),
         item="coalesce(doc.`result list`, array(doc.result))",
         listed=True,
-        body=r"""regexp_replace(body, r'"result"(?=\s*:\s*\[)', '"result list"')""",
+        body=rename_field("body", "result", "result list", if_followed_by="["),
     )
 
 

@@ -1,16 +1,17 @@
 """Following the heads and the transaction pools of live nodes."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.chains import mempool
+from ledgerloom.chains import evm, mempool
 from ledgerloom.run import read_records
-from ledgerloom.sources.feeds import RowFeed
-from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, look_up_transactions
+from ledgerloom.sources.backfill import listed_batches
+from ledgerloom.sources.feeds import SOURCE, RowFeed
+from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, fetch_blocks, look_up_transactions
 from ledgerloom.sources.nodes import EvmNode, Node
 from ledgerloom.streaming.increments import Increment, Step, Tables, keep_running, start
 
@@ -57,24 +58,48 @@ def saved_cursors(tables: Tables) -> Cursors:
     return {row.chain: {name: row[name] for name in CURSOR_COLUMNS} for row in rows}
 
 
-def with_lookups(step: Step, nodes: Mapping[str, EvmNode], *, traces: bool = False, connections: int = 4) -> Step:
-    """A step that first asks the nodes about the waiting transactions in its input.
+def with_blocks_of_heads(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
+    """A step over pushed frames that first fetches the block and the receipts of each announced head."""
 
-    The input is polls of the pool, or pushed hashes under the ``source`` ``ws_frames``. A pushed hash
-    is always looked up, a polled one only for its ``traces`` and only if it is new.
-    """
+    def fetch(increment: Increment) -> DataFrame:
+        heads = read_records(increment.feed, evm.HEADS).select("chain", "block_number")
+        return fetch_blocks(listed_batches(heads, Following.batch_size), nodes)
+
+    return _asking_first(step, evm.HEADS.table, fetch)
+
+
+def with_pushed_transactions(step: Step, nodes: Mapping[str, EvmNode], *, traces: bool = False) -> Step:
+    """A step over pushed frames that first looks up each pending hash, and on request its ``traces``."""
+
+    def fetch(increment: Increment) -> DataFrame:
+        return look_up_transactions(read_records(increment.feed, mempool.NOTICES), nodes, traces=traces)
+
+    return _asking_first(step, mempool.NOTICES.table, fetch)
+
+
+def with_traces_of_polled(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
+    """A step over polls of the pool that first has each new transaction traced."""
+
+    def fetch(increment: Increment) -> DataFrame:
+        last_polls = increment.previous(mempool.LAST_POLLS, mempool.POOL_HASHES_SCHEMA)
+        new = mempool.new_entries(read_records(increment.feed, mempool.SNAPSHOT_HASHES), last_polls)
+        return look_up_transactions(new, nodes, traces=True)
+
+    return with_recorded_input(_asking_first(step, mempool.SNAPSHOTS.table, fetch))
+
+
+def with_recorded_input(step: Step) -> Step:
+    """A step for a stream that cannot be read a second time, such as polls of a live pool."""
+    return lambda increment, rows: _hand_over(increment, step, _recorded(increment, ANSWERS, rows))
+
+
+def _asking_first(step: Step, table: str, fetch: Callable[[Increment], DataFrame]) -> Step:
+    def ask_then_step(increment: Increment, _: DataFrame) -> None:
+        arrived = increment.feed.raw(table).withColumn(SOURCE, F.lit(table))
+        answers = _recorded(increment, "further_answers", fetch(increment))
+        _hand_over(increment, step, arrived.unionByName(answers, allowMissingColumns=True))
 
-    def look_up(increment: Increment, arrived: DataFrame) -> None:
-        feed = RowFeed(_recorded(increment, ANSWERS, arrived))
-        wanted = read_records(feed, mempool.NOTICES).select("chain", "hash")
-        if traces:
-            last_polls = increment.previous(mempool.LAST_POLLS, mempool.POOL_HASHES_SCHEMA)
-            polled = mempool.new_entries(read_records(feed, mempool.SNAPSHOT_HASHES), last_polls)
-            wanted = wanted.unionByName(polled.select("chain", "hash"))
-        lookups = _recorded(increment, "lookups", look_up_transactions(wanted, nodes, connections, traces=traces))
-        _hand_over(increment, step, feed.rows.unionByName(lookups, allowMissingColumns=True))
-
-    return look_up
+    return ask_then_step
 
 
 def _recorded(increment: Increment, name: str, fetched: DataFrame) -> DataFrame:

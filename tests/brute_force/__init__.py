@@ -3,3 +3,12 @@
 A function here has the name of the job it checks. It takes the archive's tables as lists of dicts
 and shares no code with the library.
 """
+
+from tests.brute_force import alerts, bitcoin, evm, exports, heads, ledgers, lines, mempool, reports, responses, selection
+
+_MODULES = (alerts, bitcoin, evm, exports, heads, ledgers, lines, mempool, reports, responses, selection)
+
+
+def find(job_name):
+    """The brute-force version of a job, or None."""
+    return next((getattr(module, job_name) for module in _MODULES if hasattr(module, job_name)), None)

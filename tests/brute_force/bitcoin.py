@@ -90,7 +90,7 @@ def btc_block_strip_witness(tables):
             "coinbase": spend.text("coinbase"),
             "sequence": spend.whole("sequence"),
             "prevout_sats": _sats(spend, "prevout.value"),
-            "witness": ["0x0"],
+            "witness": ["0x0"] if spend else None,
         }
         for place, tx in _transactions(blocks(tables))
         for index, spend in enumerate(tx.items("vin"))

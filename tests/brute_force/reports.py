@@ -1,11 +1,14 @@
-"""Token totals, activity across ledger families and the flow of funds."""
+"""Reports on tokens, addresses and activity."""
 
 import re
-from datetime import timedelta
+import string
+from collections import Counter
+from datetime import UTC, timedelta
+from hashlib import sha256
 
 from tests.brute_force import bitcoin, evm, ledgers
 from tests.brute_force.alerts import TRANSFER
-from tests.brute_force.wire import EPOCH, grouped, in_order, list_entries
+from tests.brute_force.wire import EPOCH, default, grouped, in_order, list_entries
 
 
 def latest_transactions(tables):
@@ -96,3 +99,54 @@ def fund_flow_trace(tables):
         | {"first_block": min(numbers, default=None), "tainted_payments": len(numbers)}
         for (chain, address), numbers in received.items()
     ]
+
+
+def _tron(address):
+    if not re.fullmatch("0x[0-9a-fA-F]{40}", address):
+        return None
+    alphabet = [symbol for symbol in sorted(string.digits + string.ascii_letters) if symbol not in "0OIl"]
+    payload = bytes.fromhex("41" + address[2:])
+    number = int.from_bytes(payload + sha256(sha256(payload).digest()).digest()[:4])
+    return "".join(alphabet[number // 58**place % 58] for place in reversed(range(34)))
+
+
+def address_formats(tables):
+    columns = ("from_address", "to_address", "receipt_contract_address", "block_miner")
+    uses = Counter(row[column] for row in in_order(tables["tx_feed"]) for column in columns if row[column] is not None)
+    return [
+        {"address": address, "uses": count}
+        | {"lower_form": address.lower(), "upper_form": address.upper(), "tron_form": _tron(address)}
+        for address, count in uses.items()
+    ]
+
+
+def _day(tx):
+    return tx["block_time"].astimezone(UTC).date()
+
+
+def active_senders_approx(tables):
+    calls = (tx for tx in tables["tx_feed"] if tx["hash"] != "" and tx["to_address"] is not None)
+    return [
+        {"chain": chain, "recipient": recipient, "active_days": len(set(map(_day, own)))}
+        | {"senders": len({tx["from_address"].lower() for tx in own})}
+        for (chain, recipient), own in grouped(((tx["chain"], tx["to_address"].lower()), tx) for tx in calls).items()
+    ]
+
+
+def gas_price_quantiles_approx(tables):
+    """In place of the percentiles, all ``prices`` in order."""
+    paid = grouped(
+        ((tx["chain"], _day(tx)), default(tx["receipt_effective_gas_price"], tx["gas_price"]))
+        for tx in latest_transactions(tables)
+    )
+    return [
+        {"chain": chain, "block_date": day, "transactions": len(prices), "prices": sorted(prices)}
+        | {"lowest": min(prices), "highest": max(prices)}
+        for (chain, day), prices in paid.items()
+    ]
+
+
+def tx_failure_model(tables):
+    """The held-out transactions, without their scores."""
+    held_out = (tx for tx in latest_transactions(tables) if tx["block_number"] % 5 == 0)
+    return [tx | {"failed": tx["receipt_status"] == 0} for tx in held_out if tx["receipt_status"] in (0, 1)]

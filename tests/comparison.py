@@ -1,5 +1,6 @@
 """Comparing what a job returns with what it should, in any order of rows."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
@@ -8,6 +9,20 @@ import duckdb
 import pyarrow.parquet as pq
 
 from ledgerloom.plans.sql import statement
+from tests import brute_force
+from tests.brute_force.wire import loads
+
+# Columns that hold JSON, whose spacing and escapes are free.
+_PARSED = {"payload": loads, "message_value": json.loads}
+
+# Columns that have no single right value. Their own tests say what must hold for them.
+_OPEN = {
+    "rule_alert_stream": ["event_id"],
+    "hourly_folder_export": ["file_count"],
+    "active_senders_approx": ["senders"],
+    "gas_price_quantiles_approx": ["p50", "p90", "p99"],
+    "tx_failure_model": ["score"],
+}
 
 
 class Tables:
@@ -37,6 +52,19 @@ def sql_rows(folder, job_name):
         return connection.sql(statement(job_name)).to_arrow_table().to_pylist()
 
 
+def expected_rows(folder, job_name, **settings):
+    """What a job must return: by brute force, or else by its SQL statement."""
+    by_brute_force = brute_force.find(job_name)
+    return by_brute_force(Tables(folder), **settings) if by_brute_force else sql_rows(folder, job_name)
+
+
+def comparable_rows(job_name, result):
+    """A job's result in the form of :func:`expected_rows`."""
+    parsers = _PARSED | ({"line": json.loads} if job_name == "lake_transaction_export" else {})
+    rows = rows_of(result.drop(*_OPEN.get(job_name, ())))
+    return [row | {name: parse(row[name]) for name, parse in parsers.items() if name in row} for row in rows]
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple(sorted((name, _hashable(item)) for name, item in value.items()))
