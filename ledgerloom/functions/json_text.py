@@ -1,8 +1,8 @@
 """Strict JSON reading on top of ``from_json``.
 
-On its own, ``from_json`` accepts single quotes and ignores whatever follows the first value, so
-two responses run together would pass as one. Here the text is parsed inside a list that ends in a
-sentinel, which is only reached if the text was exactly one value. That takes no second pass.
+On its own, ``from_json`` accepts single quotes, ignores whatever follows the first value and steps
+over some syntax errors, so two responses run together would pass as one. Here the text is parsed
+inside a list that ends in a sentinel, which is only reached if the text was exactly one value.
 """
 
 import re
@@ -10,24 +10,37 @@ import re
 from ledgerloom.functions.sql import let
 
 _NO_LIMIT = 2**31 - 1
-_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw',
     'maxNestingDepth', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}')"""
 
 
-def json_array(text: str, element_type: str) -> str:
-    """The elements of a text that is exactly one JSON array of that type, else null."""
-    parsed = f"from_json(concat('[', {text}, ',null]'), 'array<array<{element_type}>>', {_STRICT})"
-    return let("parsed", parsed, "if(array_size(parsed) = 2 AND get(parsed, 1) IS NULL, get(parsed, 0), NULL)")
+def json_objects(text: str, object_type: str, *, batches: bool = True) -> str:
+    """The objects in a text that is exactly one JSON object or, with ``batches``, one array; else null.
+
+    A field of another type than ``object_type`` says reads as null. Nearly all texts take a single
+    pass; only one in which that pass finds a flaw is checked as a whole and then taken apart.
+    """
+    is_batch = rf"NOT startswith({text}, '{{') AND {text} RLIKE r'^\s*\['" if batches else "false"
+    as_list = f"if(is_batch, '', '['), {text}, if(is_batch, '', ']')"
+    at_once = f"""from_json(
+        concat('{{"lists":[', {as_list}, ',null]}}'), 'lists array<array<{object_type}>>, flaw string', {_OPTIONS})"""
+    one_by_one = rf"""transform(
+        if({text} RLIKE r'^\s*"', NULL, {_element_texts(as_list)}),
+        element -> if(startswith(element, '{{'), from_json(element, '{object_type}', {_OPTIONS}), NULL))"""
+    elements = let("parsed", at_once, f"if(parsed.flaw IS NULL, {_before_sentinel('parsed.lists')}, {one_by_one})")
+    objects = "if(is_batch OR array_size(elements) = 1, filter(elements, element -> element IS NOT NULL), NULL)"
+    return let("is_batch", is_batch, let("elements", elements, objects))
 
 
-def json_value(text: str, sql_type: str) -> str:
-    """The value of a text that is exactly one JSON value of that type, else null."""
-    return let("found", _values(text, sql_type), "if(array_size(found) = 1, get(found, 0), NULL)")
+def json_object(text: str, object_type: str) -> str:
+    """The value of a text that is exactly one JSON object, else null."""
+    return f"get({json_objects(text, object_type, batches=False)}, 0)"
 
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any type."""
-    return f"(array_size({_values(text, 'string')}) <=> 1)"
+    as_list = f"'[', {text}, ']'"
+    return f"(array_size({_element_texts(as_list)}) <=> 1)"
 
 
 def json_string(text: str) -> str:
@@ -45,5 +58,11 @@ def rename_field(text: str, name: str, new_name: str, *, if_followed_by: str) ->
     return f"""regexp_replace({text}, r'{pattern}', '"{new_name}"')"""
 
 
-def _values(text: str, sql_type: str) -> str:
-    return json_array(f"concat('[', {text}, ']')", sql_type)
+def _element_texts(pieces: str) -> str:
+    """The elements, each as text, of the one JSON array that these pieces of text make up; else null."""
+    lists = f"from_json(concat('[', {pieces}, ',null]'), 'array<array<string>>', {_OPTIONS})"
+    return let("lists", lists, _before_sentinel("lists"))
+
+
+def _before_sentinel(lists: str) -> str:
+    return f"if(array_size({lists}) = 2 AND get({lists}, 1) IS NULL, get({lists}, 0), NULL)"

@@ -8,7 +8,7 @@ however late it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_text import json_value
+from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import round_down
@@ -31,7 +31,7 @@ def countable(feed: DataFrame) -> DataFrame:
     """
     numbered = "body" not in feed.columns
     if not numbered:
-        line = json_value("body", "struct<hash string, block struct<number string>>")
+        line = json_object("body", "struct<hash string, block struct<number string>>")
         parsed = project(feed, "seq", "received_at", "chain", tx=f"explode(array({line}))")
         feed = project(parsed, "*", hash="tx.hash", block_number=whole("tx.block.number")).dropna()
     return project(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_text import json_value, rename_field
+from ledgerloom.functions.json_text import rename_field
 from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.sources.documents import split_documents
@@ -23,7 +23,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     marked = F.expr(rename_field("body", "result", "null result", if_followed_by="null"))
     documents = split_documents(responses.withColumn("body", marked), "struct<error string, `null result` variant>")
     return project(
-        project(documents, "*", stated_code=f"{json_value('doc.error', 'struct<code string>')}.code"),
+        project(documents, "*", stated_code="get_json_object(doc.error, '$.code')"),
         *(column for column in responses.columns if column != "body"),
         "position",
         outcome="""CASE WHEN reason IS NOT NULL THEN reason WHEN doc.error IS NOT NULL THEN 'error'

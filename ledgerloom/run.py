@@ -62,7 +62,9 @@ class Run:
         """The :meth:`records` of several layouts, parsed side by side."""
         for layout in layouts:
             if layout not in self._records:
-                self._records[layout] = self.start(self._parse, layout)
+                # Layouts of one name read the same input in more or less detail, and reject the same.
+                is_first = all(known.name != layout.name for known in self._records)
+                self._records[layout] = self.start(self._parse, layout, is_first)
         return [self._records[layout].result() for layout in layouts]
 
     def write(self, name: str, df: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -88,9 +90,10 @@ class Run:
         """Write files at a :meth:`path`. A run refuses to touch the output of an earlier one."""
         file_format.write(df, path)
 
-    def _parse(self, layout: Layout) -> DataFrame:
+    def _parse(self, layout: Layout, set_rejects_aside: bool) -> DataFrame:
         parsed = checkpoint(layout.parse(self.feed.raw(layout.table)))
-        self.start_writing(f"{QUARANTINE}/source={layout.name}", rejected(parsed))
+        if set_rejects_aside:
+            self.start_writing(f"{QUARANTINE}/source={layout.name}", rejected(parsed))
         return usable(parsed)
 
     def __enter__(self) -> Self:

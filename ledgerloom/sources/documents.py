@@ -10,7 +10,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.json_text import json_array, json_value, rename_field
+from ledgerloom.functions.json_text import json_objects, rename_field
 from ledgerloom.functions.sql import project
 
 # The order in which records arrived: by body, by document in the body, by entry in the document.
@@ -28,14 +28,8 @@ def split_documents(raw: DataFrame, document_type: str, *, batches: bool = True)
     A body without a document gives one row with a null ``doc``, a ``reason`` (``empty`` or
     ``broken``) and the body as ``detail``. Other bodies are dropped before the rows multiply.
     """
-    documents = f"array({json_value('body', document_type)})"
-    if batches:
-        # A stray element that is no object fails the typed parse; only then is a batch taken apart.
-        one_by_one = f"transform({json_array('body', 'string')}, text -> {json_value('text', document_type)})"
-        batch = f"coalesce({json_array('body', document_type)}, {one_by_one})"
-        documents = rf"if(NOT startswith(body, '{{') AND body RLIKE r'^\s*\[', {batch}, {documents})"
     envelope = [column for column in raw.columns if column != "body"]
-    parsed = project(raw, "*", docs=f"filter({documents}, doc -> doc IS NOT NULL)")
+    parsed = project(raw, "*", docs=json_objects("body", document_type, batches=batches))
     checked = project(
         parsed,
         *envelope,

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.json_text import is_json, json_string, json_value
+from ledgerloom.functions.json_text import is_json, json_object, json_string
 from ledgerloom.functions.sql import let, project, struct_of
 from ledgerloom.sources.shapes import TEXT_LIST, Shape, converted, is_faulty, wire_type
 
@@ -49,7 +49,7 @@ class LineLayout:
         envelope = [column for column in lines.columns if column != "line"]
 
         from_csv = self._from_csv() if self.header else "NULL"
-        record = f"if(startswith(ltrim(line), '{{'), {json_value('line', wire_type(self.shape))}, {from_csv})"
+        record = f"if(startswith(ltrim(line), '{{'), {json_object('line', wire_type(self.shape))}, {from_csv})"
         # The one-element explode keeps later filters from being pushed below it and parsing again.
         parsed = project(lines, "*", parsed=f"explode(array({record}))")
         typed = project(parsed, "*", typed=converted(self.shape, "parsed"))

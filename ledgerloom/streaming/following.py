@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.chains import evm, mempool
 from ledgerloom.run import read_records
 from ledgerloom.sources.backfill import listed_batches
+from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.feeds import SOURCE, RowFeed
 from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, fetch_blocks, look_up_transactions
 from ledgerloom.sources.nodes import EvmNode, Node
@@ -65,7 +66,7 @@ def with_blocks_of_heads(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
         heads = read_records(increment.feed, evm.HEADS).select("chain", "block_number")
         return fetch_blocks(listed_batches(heads, Following.batch_size), nodes)
 
-    return _asking_first(step, evm.HEADS.table, fetch)
+    return _asking_first(step, evm.HEADS, fetch)
 
 
 def with_pushed_transactions(step: Step, nodes: Mapping[str, EvmNode], *, traces: bool = False) -> Step:
@@ -74,7 +75,7 @@ def with_pushed_transactions(step: Step, nodes: Mapping[str, EvmNode], *, traces
     def fetch(increment: Increment) -> DataFrame:
         return look_up_transactions(read_records(increment.feed, mempool.NOTICES), nodes, traces=traces)
 
-    return _asking_first(step, mempool.NOTICES.table, fetch)
+    return _asking_first(step, mempool.NOTICES, fetch)
 
 
 def with_traces_of_polled(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
@@ -85,7 +86,7 @@ def with_traces_of_polled(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
         new = mempool.new_entries(read_records(increment.feed, mempool.SNAPSHOT_HASHES), last_polls)
         return look_up_transactions(new, nodes, traces=True)
 
-    return with_recorded_input(_asking_first(step, mempool.SNAPSHOTS.table, fetch))
+    return with_recorded_input(_asking_first(step, mempool.SNAPSHOTS, fetch))
 
 
 def with_recorded_input(step: Step) -> Step:
@@ -93,9 +94,11 @@ def with_recorded_input(step: Step) -> Step:
     return lambda increment, rows: _hand_over(increment, step, _recorded(increment, ANSWERS, rows))
 
 
-def _asking_first(step: Step, table: str, fetch: Callable[[Increment], DataFrame]) -> Step:
+def _asking_first(step: Step, layout: DocumentLayout, fetch: Callable[[Increment], DataFrame]) -> Step:
     def ask_then_step(increment: Increment, _: DataFrame) -> None:
-        arrived = increment.feed.raw(table).withColumn(SOURCE, F.lit(table))
+        arrived = increment.feed.raw(layout.table).withColumn(SOURCE, F.lit(layout.table))
+        if "kind" not in arrived.columns:
+            arrived = arrived.withColumn("kind", F.lit(layout.kind))
         answers = _recorded(increment, "further_answers", fetch(increment))
         _hand_over(increment, step, arrived.unionByName(answers, allowMissingColumns=True))
 

@@ -98,7 +98,7 @@ def test_json_is_accepted_exactly_when_python_accepts_it(evaluate):
     valid = [wire.loads(candidate) is not wire.NOT_JSON for candidate in spoilt]
     typed = "struct<a struct<b array<struct<c string>>>, d string>"
     assert evaluate(json_text.is_json, spoilt) == valid
-    parsed = evaluate(lambda x: f"{json_text.json_value(x, typed)} IS NOT NULL", spoilt)
+    parsed = evaluate(lambda x: f"{json_text.json_object(x, typed)} IS NOT NULL", spoilt)
     assert [candidate for candidate, one, other in zip(spoilt, parsed, valid, strict=True) if one != other] == []
 
 
