@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
+from ledgerloom.storage import checkpoint
 
 _HASH_BUCKETS = 1 << 16
 
@@ -21,28 +22,29 @@ _TRAITS = {
     "recipient": "lower(to_address)",
     "method": _METHOD,
     "is_call": "octet_length(input) > 2",
-    "pays_method": f"concat({_METHOD}, value > 0)",
-    "gas_for_method": f"concat({_METHOD}, floor(log2(gas) * 4))",
+    "pays_method": f"{_METHOD}, value > 0",
+    "gas_for_method": f"{_METHOD}, floor(log2(gas) * 4)",
     "tip": "floor(log2(max_priority_fee_per_gas))",
     "sender_age": "floor(log2(nonce) / 4)",
 }
 
 
 def with_traits(transactions: DataFrame, *keep: str) -> DataFrame:
-    """Describe each transaction by a list of ``traits``, none of which comes from its receipt."""
-    traits = ", ".join(f"concat_ws('=', '{name}', string({sql}))" for name, sql in _TRAITS.items())
+    """Describe each transaction by a list of hashed ``traits``, none of which comes from its receipt."""
+    traits = ", ".join(f"hash('{name}', {values})" for name, values in _TRAITS.items())
     return project(transactions, *keep, traits=f"array({traits})")
 
 
 def train(examples: DataFrame, regularization: float = 0.1, passes: int = 10) -> LogisticRegressionModel:
-    """Fit a model to rows of ``traits`` and ``failed``.
+    """Fit a model to rows of ``traits`` and ``failed``. Equal examples are merged into one of more weight.
 
     One failure and one success without traits are added, so that a model comes out even if there are
     no examples or all are alike.
     """
-    neutral = project(examples.sparkSession.range(2, numPartitions=1), traits="array('')", label="double(id)")
+    neutral = project(examples.sparkSession.range(2, numPartitions=1), traits="array()", label="double(id)")
     labelled = project(examples, "traits", label="double(failed)").unionByName(neutral)
-    return LogisticRegression(regParam=regularization, maxIter=passes).fit(_hashed(labelled))
+    weighted = checkpoint(_hashed(labelled.groupBy("traits", "label").count()))
+    return LogisticRegression(weightCol="count", regParam=regularization, maxIter=passes).fit(weighted)
 
 
 def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:

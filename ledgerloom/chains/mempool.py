@@ -7,6 +7,7 @@ from ledgerloom.chains import evm
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_long
 from ledgerloom.functions.sql import each, length_of, or_empty, pick, project, struct_of
 from ledgerloom.operators.dedupe import first_per_key
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.sources.documents import DocumentLayout, texts
 
@@ -163,7 +164,7 @@ def announced_transactions(notices: DataFrame, lookups: DataFrame) -> DataFrame:
     stubs = {"from_address": "''", "gas": "0", "nonce": "'0'"}
     fields = _FIELDS | {name: f"if(tx IS NULL, {stub}, {_FIELDS[name]})" for name, stub in stubs.items()}
     return project(
-        notices.join(answers, ["chain", "hash"], "left"),
+        lookup_join(notices, answers, ["chain", "hash"], "left"),
         "seq",
         "chain",
         ts=_RECEIVED_MS,
@@ -197,10 +198,10 @@ def inclusion(snapshots: DataFrame, blocks: DataFrame) -> DataFrame:
 
     mined = project(blocks, "chain", block="struct(block_number, stated_time, ts)", tx="explode(transactions)")
     included = project(mined, "chain", "block", hash="tx.hash", **slot)
-    by_hash = included.groupBy("chain", "hash").agg(F.min("block").alias("mined"))
+    by_hash = included.groupBy("hash", "chain").agg(F.min("block").alias("mined"))
     by_slot = included.groupBy("chain", *slot).agg(F.min("block").alias("replaced"))
     return project(
-        seen.join(by_hash, ["chain", "hash"], "left").join(by_slot, ["chain", *slot], "left"),
+        lookup_join(seen.join(by_hash, ["chain", "hash"], "left"), by_slot, ["chain", *slot], "left"),
         "chain",
         "hash",
         first_seen_ms="ts",

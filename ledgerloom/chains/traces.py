@@ -64,9 +64,8 @@ def state_changes(states: DataFrame) -> DataFrame:
     still listed there, an absent balance, nonce or code is unchanged, and an absent slot is cleared.
     """
 
-    def side_by_side(before: str, after: str) -> str:
-        both = f"coalesce({before}, map()), coalesce({after}, map())"
-        return f"map_zip_with({both}, (key, was, now) -> struct(was, now))"
+    def side_by_side(before: str, after: str, paired: str = "struct(was, now)") -> str:
+        return f"map_zip_with(coalesce({before}, map()), coalesce({after}, map()), (key, was, now) -> {paired})"
 
     def change(field: str, decode: Callable[[str], str] = str) -> str:
         return struct_of(
@@ -76,11 +75,12 @@ def state_changes(states: DataFrame) -> DataFrame:
             after_value=decode(f"account.now.{field}"),
         )
 
-    accounts = first_answers(states).selectExpr(
-        "chain", "tx_hash", f"explode({side_by_side('state_trace.pre', 'state_trace.post')}) AS (address, account)"
-    )
+    account = struct_of("was", "now", remains="now IS NOT NULL OR map_contains_key(state_trace.post, key) IS TRUE")
+    by_address = side_by_side("state_trace.pre", "state_trace.post", account)
+    accounts = first_answers(states).selectExpr("chain", "tx_hash", f"explode({by_address}) AS (address, account)")
+
     fields = ", ".join([change("balance", hex_to_decimal), change("nonce", whole_to_decimal), change("code")])
-    own = f"filter(array({fields}), item -> account.now IS NULL OR item.after_value IS NOT NULL)"
+    own = f"filter(array({fields}), item -> item.after_value IS NOT NULL OR NOT account.remains)"
     slot = struct_of(field="'storage'", slot="slot.key", before_value="slot.value.was", after_value="slot.value.now")
     slots = f"transform(map_entries({side_by_side('account.was.storage', 'account.now.storage')}), slot -> {slot})"
     items = accounts.selectExpr("chain", "tx_hash", "address", f"inline(concat({own}, {slots}))")

@@ -40,7 +40,9 @@ def json_object(text: str, object_type: str) -> str:
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any type."""
     as_list = f"'[', {text}, ']'"
-    return f"(array_size({_element_texts(as_list)}) <=> 1)"
+    # A parser is slow to fail, so it is spared what is plainly something else.
+    might_be = rf"""{text} RLIKE r'^\s*([{{\["]|[-+.\w]++\s*\z)'"""
+    return f"(if({might_be}, array_size({_element_texts(as_list)}), 0) <=> 1)"
 
 
 def json_string(text: str) -> str:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project, struct_of
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.reorg import HEAD_COLUMNS
+from ledgerloom.storage import checkpoint
 
 NUMBER_KEY = ["chain", "block_number"]
 
@@ -43,23 +45,33 @@ def lagged_releases(heads: DataFrame, lag: int) -> DataFrame:
     """
     if lag < 0:
         raise ValueError("lag must not be negative")
-    numbers = heads.groupBy(*NUMBER_KEY).agg(F.min("seq").alias("first_seq"))
-    # A number opens the way for all numbers at least `lag` below it. Scanning downwards, the lowest
-    # seq among the openings passed so far is when the way was first open.
-    own = struct_of(level="block_number", opens="false")
-    opening = struct_of(level=f"block_number - {lag:d}", opens="true")
-    events = numbers.selectExpr("*", f"inline(array({own}, {opening}))")
-    slicing = Slicing("level", Slicing.for_tasks(heads, "block_number").cuts)
-    scanned = preceding(
-        events, ["chain"], slicing, then_by=["opens"], descending=True, open_seq=("min", "if(opens, first_seq, NULL)")
+    moments = checkpoint(_release_moments(heads, lag))
+    # Only a number that was announced again after its release needs another look at its heads.
+    announced_again = F.expr("(last.seq > released_seq) IS TRUE")
+    as_released = (
+        lookup_join(heads, moments.where(announced_again), NUMBER_KEY)
+        .where("seq <= released_seq")
+        .groupBy(F.struct(*moments.columns).alias("moment"))
+        .agg(F.max_by("block_hash", "seq").alias("block_hash"))
     )
-    moment = "if(open_seq IS NULL, NULL, greatest(open_seq, first_seq))"
-    moments = project(scanned.where("NOT opens"), *NUMBER_KEY, released_seq=moment)
-    return (
-        heads.join(moments, NUMBER_KEY)
-        .groupBy(*NUMBER_KEY, "released_seq")
-        .agg(
-            F.expr("max_by(block_hash, seq) FILTER (WHERE seq <= released_seq)").alias("block_hash"),
-            F.max(F.struct("seq", "block_hash")).alias("last"),
-        )
+    as_last = project(moments.where(~announced_again), "*", block_hash="if(released_seq IS NULL, NULL, last.block_hash)")
+    return as_last.unionByName(checkpoint(as_released.select("moment.*", "block_hash")))
+
+
+def _release_moments(heads: DataFrame, lag: int) -> DataFrame:
+    """When each number had both been announced and had the way opened for it.
+
+    A number opens the way for all that are at least ``lag`` below it. Scanning downwards, the lowest
+    seq among the openings passed so far is when the way was first open.
+    """
+    numbers = heads.groupBy(*NUMBER_KEY).agg(
+        F.min("seq").alias("first_seq"), F.max(F.struct("seq", "block_hash")).alias("last")
     )
+    own = struct_of(level="block_number", opens="false", last="last")
+    opening = struct_of(level=f"block_number - {lag:d}", opens="true", last="NULL")
+    events = numbers.selectExpr("* EXCEPT (last)", f"inline(array({own}, {opening}))")
+    slicing = Slicing("level", Slicing.for_tasks(heads, "block_number").cuts)
+    first_opening = ("min", "if(opens, first_seq, NULL)")
+    scanned = preceding(events, ["chain"], slicing, then_by=["opens"], descending=True, open_seq=first_opening)
+    moment = "if(open_seq IS NULL, NULL, greatest(open_seq, first_seq))"
+    return project(scanned.where("NOT opens"), *NUMBER_KEY, "last", released_seq=moment)

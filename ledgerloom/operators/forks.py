@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.storage import checkpoint, materialize
 
@@ -24,8 +25,8 @@ def canonical_chain(heads: DataFrame) -> DataFrame:
     ties the one announced last. ``orphan_depth`` counts the links back to a canonical block.
     """
     blocks = checkpoint(_with_roots(checkpoint(_linked_blocks(heads))))
-    tips = materialize(blocks.groupBy("chain", "root").agg(F.max("best").alias("tip")))
-    judged = project(blocks.join(tips, ["chain", "root"]), "*", canonical="best.alone OR best = tip")
+    tips = blocks.groupBy("chain", "root").agg(F.max("best").alias("tip"))
+    judged = project(lookup_join(blocks, tips, ["chain", "root"]), "*", canonical="best.alone OR best = tip")
     return project(
         judged.where("canonical").unionByName(_with_depths(judged.where("NOT canonical")), allowMissingColumns=True),
         "chain",
@@ -73,7 +74,9 @@ def _with_roots(blocks: DataFrame) -> DataFrame:
     climbed = started.where(~in_fork).unionByName(_climb(started.where(in_fork))).drop("up")
     # A block whose fork has no root of its own descends from the last lone block below it.
     latest_root = ("max", "if(alone AND own_root IS NOT NULL, struct(block.number, own_root), NULL)")
-    scanned = preceding(climbed, ["chain"], Slicing.for_tasks(blocks, "block.number"), below=latest_root)
+    # The fraction lets the blocks of one crowded number, whose order is of no account, fill several slices.
+    slicing = Slicing.for_tasks(blocks, "block.number + pmod(hash(block.hash), 1024) / 1024D")
+    scanned = preceding(climbed, ["chain"], slicing, then_by=["block.number"], below=latest_root)
     return project(scanned, *_BLOCK, "parent", "best", root="coalesce(own_root, below.own_root)")
 
 
@@ -85,9 +88,10 @@ def _climb(forks: DataFrame) -> DataFrame:
     forks = materialize(forks)
     while not (climbing := forks.where("up IS NOT NULL")).isEmpty():
         reached = project(forks, "chain", up="block", next_up="up", next_root="own_root")
-        moved = climbing.join(reached, ["chain", "up"]).withColumns({"up": F.col("next_up"), "own_root": F.col("next_root")})
+        arrived = climbing.join(reached, ["chain", "up"]).drop("up", "own_root")
+        moved = arrived.withColumnsRenamed({"next_up": "up", "next_root": "own_root"})
         offers = climbing.groupBy("chain", F.col("up").alias("block")).agg(F.max("best").alias("offered"))
-        merged = moved.select(*forks.columns).unionByName(forks.where("up IS NULL")).join(offers, _BLOCK, "left")
+        merged = forks.where("up IS NULL").unionByName(moved).join(offers, _BLOCK, "left")
         forks = materialize(merged.withColumn("best", F.greatest("best", "offered")).drop("offered"))
     return forks
 
@@ -102,4 +106,5 @@ def _with_depths(orphans: DataFrame) -> DataFrame:
     labels = connected_components(project(links, "chain", a="node", b="up"))
     labelled = checkpoint(project(named.join(labels, ["chain", "node"], "left"), "*", branch="coalesce(label, node)"))
     starts = labelled.groupBy("chain", "branch").agg(F.min("block.number").alias("branch_start"))
-    return project(labelled.join(starts, ["chain", "branch"]), *orphans.columns, depth="block.number - branch_start + 1")
+    placed = lookup_join(labelled, starts, ["chain", "branch"])
+    return project(placed, *orphans.columns, depth="block.number - branch_start + 1")

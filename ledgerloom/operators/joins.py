@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.settings import BROADCAST_BYTES
+from ledgerloom.storage import materialize
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -19,7 +20,17 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
-def hot_key_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to a ``lookup`` with one row per key.
+
+    Spark splits an overloaded partition only if both sides of the join come straight from a shuffle,
+    which a lookup that was just grouped by these keys does not. Stored first, it does, and if it
+    turns out small the rows are not shuffled at all.
+    """
+    return rows.join(materialize(lookup), list(keys), how)
+
+
+def few_keys_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join for keys so few that one of them may cover most of ``rows``.
 
     ``lookup`` is measured first and broadcast if it is small. Otherwise each key is salted with a

@@ -38,12 +38,13 @@ class Judgement:
     """What became of a stretch of heads.
 
     Attributes:
-        verdicts: Each head with its ``outcome``, how many entries it ``displaced``, and the seq of
-            the head of this stretch that it was ``displaced_by``, if any.
+        verdicts: Each head with its ``outcome`` and how many entries it ``displaced``.
+        displacements: The (chain, seq) of each displaced entry, and the seq that it was ``displaced_by``.
         memory: The heads remembered at the end.
     """
 
     verdicts: DataFrame
+    displacements: DataFrame
     memory: DataFrame
 
 
@@ -64,16 +65,17 @@ def judge_heads(heads: DataFrame, depth: int, memory: DataFrame | None = None) -
         *heads.columns,
         outcome="CASE WHEN displaced IS NULL THEN 'repeat' WHEN displaced > 0 THEN 'reorg' ELSE 'new' END",
         displaced="coalesce(displaced, 0)",
-        displaced_by="displaced_by",
     )
-    return Judgement(verdicts, memory.select(*HEAD_COLUMNS))
+    displacements = judged.where("displaced_by IS NOT NULL").select("chain", "seq", "displaced_by")
+    return Judgement(verdicts, displacements, memory.select(*HEAD_COLUMNS))
 
 
-def displaced_blocks(verdicts: DataFrame) -> DataFrame:
-    """Each displaced block next to the head that displaced it, and how long it had stood."""
-    reorgs = verdicts.where("outcome = 'reorg'").alias("new")
+def displaced_blocks(judgement: Judgement) -> DataFrame:
+    """Each judged head that was displaced, next to the head that did it, and how long it had stood."""
+    old = judgement.verdicts.join(judgement.displacements, ["chain", "seq"]).alias("old")
+    new = judgement.verdicts.where("outcome = 'reorg'").alias("new")
     return project(
-        verdicts.alias("old").join(reorgs, F.expr("old.chain = new.chain AND old.displaced_by = new.seq")),
+        old.join(new, F.expr("old.chain = new.chain AND old.displaced_by = new.seq")),
         old_seq="old.seq",
         chain="old.chain",
         old_number="old.block_number",

@@ -39,10 +39,10 @@ def listed_blocks(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
 
 
 def locate_transactions(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
-    """Each ``tx`` entry with every ``block_number`` at which a block lists it; null if none does."""
+    """Each ``tx`` ``entry`` with every ``block_number`` at which a block lists it."""
     listed = project(blocks, "chain", "block_number", hash="explode(transactions.hash)")
-    found = project(listed, "chain", "block_number", entry="lower(hash)")
-    return lists.entries(user_lists, "tx").join(found, ["chain", "entry"], "left").distinct()
+    wanted = only_listed_transactions(listed, user_lists)
+    return project(wanted, "chain", "block_number", entry="lower(hash)").distinct()
 
 
 def as_if_alone(fat_transactions: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def reorg_displaced_blocks(
 
     Forks deeper than ``depth`` go unnoticed. The CSV table ``audit`` gets one line per reorganisation.
     """
-    verdicts = reorg.judge_heads(Archive(spark, data_dir).table("chain_heads").drop("parent_hash"), depth).verdicts
+    judgement = reorg.judge_heads(Archive(spark, data_dir).table("chain_heads").drop("parent_hash"), depth)
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        run.start_writing("audit", reorg.audit_lines(verdicts), CSV)
-        return run.write("displaced", reorg.displaced_blocks(verdicts))
+        run.start_writing("audit", reorg.audit_lines(judgement.verdicts), CSV)
+        return run.write("displaced", reorg.displaced_blocks(judgement))
 
 
 def reorg_safe_tx_merge(

@@ -1,4 +1,8 @@
-"""Ingesting ICP, Starknet, VeChain, Stellar and Solana."""
+"""Ingesting ICP, Starknet, VeChain, Stellar and Solana.
+
+A block is taken as it was first validly answered, so a repeat with a newer status changes nothing.
+A field that is absent or ill-formed gives null, and ``ts`` is always in milliseconds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,43 +13,56 @@ from ledgerloom.sources.archive import Archive
 
 
 def icp_ledger_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of blocks from the pages of an ICP ledger."""
+    """Write the table of blocks from the pages of an ICP ledger.
+
+    One row per chain and height, however the pages overlap.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("blocks", icp.ledger_blocks(run.records(icp.LEDGER_PAGES)))
 
 
 def icp_ledger_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of transactions from the pages of an ICP ledger."""
+    """Write the table of transactions from the pages of an ICP ledger.
+
+    Each block is one transaction. Amounts are decimals, since they can exceed a signed 64-bit number.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", icp.ledger_transactions(run.records(icp.LEDGER_PAGES)))
 
 
 def icp_rosetta_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of blocks from ICP Rosetta responses."""
+    """Write the table of blocks from ICP Rosetta responses, one row per chain and hash."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("blocks", icp.rosetta_blocks(distinct_blocks(run.records(icp.ROSETTA_BLOCKS))))
 
 
 def icp_rosetta_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each ICP Rosetta transaction with the sender, recipient, amount and fee of its operations."""
+    """Write each ICP Rosetta transaction with the sender, recipient, amount and fee of its operations.
+
+    Rosetta lists a payment as separate debit, credit and fee operations; the first of each counts.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", icp.rosetta_transactions(distinct_blocks(run.records(icp.ROSETTA_BLOCKS))))
 
 
 def starknet_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of Starknet blocks."""
+    """Write the table of Starknet blocks, one row per chain and hash."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("blocks", starknet.headers(distinct_blocks(run.records(starknet.BLOCKS))))
 
 
 def starknet_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of Starknet transactions."""
+    """Write the table of Starknet transactions, one row per block and position. It needs no receipts."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", starknet.transactions(distinct_blocks(run.records(starknet.BLOCKS))))
 
 
 def starknet_fat_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write Starknet transactions with fee, status, events and header, from blocks with all receipts."""
+    """Write Starknet transactions with the fee paid, their status, their events and their block header.
+
+    A block that lacks a receipt yields no rows and is listed in ``held_back``. The result leaves the
+    header out.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         listed = starknet.listed_transactions(distinct_blocks(run.records(starknet.BLOCKS)))
         settled = settle(run, listed, run.records(starknet.RECEIPTS))
@@ -53,48 +70,69 @@ def starknet_fat_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def vechain_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of VeChain blocks with their clause counts."""
+    """Write the table of VeChain blocks with their clause counts.
+
+    The count comes from the block's expanded form and is null while that has not arrived.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         blocks, counts = (distinct_blocks(run.records(layout)) for layout in (vechain.BLOCKS, vechain.CLAUSE_COUNTS))
         return run.write("blocks", vechain.headers(blocks, counts))
 
 
 def vechain_clause_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one row for each clause of every VeChain transaction."""
+    """Write one row for each clause of every VeChain transaction.
+
+    A clause is a payment or call of its own, so it is what compares to a transaction elsewhere.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("clauses", vechain.clauses(distinct_blocks(run.records(vechain.EXPANDED_BLOCKS))))
 
 
 def vechain_fat_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write VeChain clauses with gas payer, reward, status and the events that each one raised."""
+    """Write VeChain clauses with gas payer, reward, status and the events that each one raised.
+
+    The transaction's figures repeat on each of its clauses, but no event is listed under two.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("clauses", vechain.fat_clauses(distinct_blocks(run.records(vechain.EXPANDED_BLOCKS))))
 
 
 def stellar_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of Stellar ledgers with their transaction and operation counts."""
+    """Write the table of Stellar ledgers with their transaction and operation counts.
+
+    These count the distinct transactions on the pages that have arrived, not what the ledger states.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("ledgers", stellar.ledgers(run.records(stellar.LEDGERS), run.records(stellar.PAGES)))
 
 
 def stellar_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of Stellar transactions from all pages of every ledger."""
+    """Write the table of Stellar transactions from all pages of every ledger.
+
+    They are numbered through the ledger in the order of arrival. Pages without their ledger yield nothing.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", stellar.transactions(run.records(stellar.LEDGERS), run.records(stellar.PAGES)))
 
 
 def stellar_result_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode fee, result code and operations from the binary result of each Stellar transaction."""
+    """Decode fee, result code and operations from the binary result of each Stellar transaction.
+
+    One row per chain and transaction; ``decoded`` is false where the result is garbled or too short.
+    """
     return stellar.result_headers(read_records(Archive(spark, data_dir), stellar.PAGES))
 
 
 def solana_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table of Solana blocks."""
+    """Write the table of Solana blocks, one row per chain and hash. Skipped slots yield nothing."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("blocks", solana.headers(distinct_blocks(run.records(solana.BLOCK_HEADERS))))
 
 
 def solana_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one row for each signature of every Solana transaction."""
+    """Write one row for each signature of every Solana transaction, numbered through the block.
+
+    ``status`` is ``Ok`` or the transaction's error as JSON.
+    """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", solana.transactions(distinct_blocks(run.records(solana.BLOCKS))))

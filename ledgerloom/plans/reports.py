@@ -109,9 +109,10 @@ def tx_failure_model(
     Blocks whose number is divisible by ``hold_out_every`` are not learnt from. The saved ``model``
     scores their transactions, which are the result, and ``quality`` tells how well it did.
     """
-    known = latest_transactions(_feed(spark, data_dir)).where("receipt_status IN (0, 1)")
-    labelled = project(known, "*", failed="receipt_status = 0", held_out=f"block_number % {hold_out_every:d} = 0")
-    examples = checkpoint(failure_model.with_traits(labelled, "chain", "hash", "failed", "held_out"))
+    described = failure_model.with_traits(_feed(spark, data_dir), "*")
+    known = latest_transactions(described).where("receipt_status IN (0, 1)")
+    held_out = f"block_number % {hold_out_every:d} = 0"
+    examples = checkpoint(project(known, "chain", "hash", "traits", failed="receipt_status = 0", held_out=held_out))
     with Run.over_archive(spark, data_dir, out_dir) as run:
         failure_model.train(examples.where("NOT held_out")).save(run.path("model"))
         model = LogisticRegressionModel.load(run.path("model"))

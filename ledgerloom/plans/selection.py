@@ -87,8 +87,8 @@ def blocks_of_transactions(
     with Run.over_archive(spark, data_dir, out_dir) as run:
         blocks = distinct_blocks(read_records(run.feed, evm.BLOCK_TRANSACTION_HASHES))
         located = checkpoint(selection.locate_transactions(blocks, user_lists))
-        run.start_writing("not_found", located.where("block_number IS NULL").drop("block_number"))
-        numbers = located.dropna().groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
+        run.start_writing("not_found", lists.entries(user_lists, "tx").join(located, ["chain", "entry"], "left_anti"))
+        numbers = located.groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
         return run.write("block_list", selection.with_list_position(numbers))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import coins_to_units
 from ledgerloom.functions.sql import project
-from ledgerloom.operators.joins import hot_key_join
+from ledgerloom.operators.joins import few_keys_join
 from ledgerloom.rules.store import CONDITIONS
 
 
@@ -33,7 +33,7 @@ def match_conditions(transactions: DataFrame, compiled: DataFrame) -> DataFrame:
     """
     filed = project(compiled.where("NOT faulty"), "*", filed_under="coalesce('from ' || sender, 'to ' || recipient, 'any')")
     places = "array('from ' || lower(from_address), 'to ' || lower(to_address), 'any')"
-    candidates = hot_key_join(project(transactions, "*", filed_under=f"explode({places})"), filed, ["filed_under"], "seq")
+    candidates = few_keys_join(project(transactions, "*", filed_under=f"explode({places})"), filed, ["filed_under"], "seq")
     return candidates.where(
         "(recipient IS NULL OR recipient = lower(to_address)) AND (least_value IS NULL OR value >= least_value)"
     )

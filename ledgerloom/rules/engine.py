@@ -131,7 +131,7 @@ def _run_scripts(
     for batch in batches:
         outcomes = [
             (index, rule.rule_id, *outcome)
-            for index, row in enumerate(map(MappingProxyType, batch.select(read).to_pylist()))
+            for index, row in enumerate(_read_only_rows(batch, read))
             for rule in rules
             if (outcome := _run_script(rule, row))
         ]
@@ -146,6 +146,16 @@ def _run_scripts(
             )
 
 
+def _read_only_rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[Mapping[str, object]]:
+    def values(column: pa.Array) -> list:
+        # Going through NumPy is several times faster, but exact only for these types.
+        is_plain = pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count)
+        return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+    rows = zip(*(values(batch[name]) for name in names), strict=True) if names else [()] * len(batch)
+    return (MappingProxyType(dict(zip(names, row, strict=True))) for row in rows)
+
+
 def _run_script(rule: ScriptRule, row: Mapping[str, object]) -> tuple[list | None, str | None] | None:
     try:
         result = rule.function(row)

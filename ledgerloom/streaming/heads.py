@@ -7,7 +7,6 @@ from ledgerloom.functions.sql import project
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY, lagged_releases
 from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, judge_heads
-from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, Tables
 
 VERDICTS = "verdicts"
@@ -42,7 +41,7 @@ def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> No
     release go to ``revisions``, which shows the forks that the lag was too short to hide.
     """
     carried = increment.previous(_NEAR_HEAD, HEAD_SCHEMA)
-    numbers = checkpoint(lagged_releases(heads.select(*HEAD_COLUMNS).unionByName(carried), lag))
+    numbers = lagged_releases(heads.select(*HEAD_COLUMNS).unionByName(carried), lag)
     near_head = numbers.where("released_seq IS NULL") if lag else last_per_key(numbers, ["chain"], ["block_number"])
     increment.start_writing(_NEAR_HEAD, near_head.select(*NUMBER_KEY, "last.*"))
 

@@ -16,6 +16,9 @@ from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import SharedPath, new_folder
 from ledgerloom.streaming.increments import PROGRESS, Step, Tables, follow
 
+# A range comes from few input files, yet all cores should have a share in reading it.
+_ROWS_PER_STAGED_FILE = 100_000
+
 
 def replay(
     archive: Archive,
@@ -50,7 +53,8 @@ def replay(
     rows = read(archive)
     if not is_staged:
         positions = tagged_union({name: archive.table(name).select(position) for name in tables})
-        FileFormat(folders=[SLICE]).write_once(Slicing.into(positions, position, increments).numbered(rows), staged)
+        in_ranges = FileFormat(folders=[SLICE], rows_per_file=_ROWS_PER_STAGED_FILE)
+        in_ranges.write_once(Slicing.into(positions, position, increments).numbered(rows), staged)
     ranges_left = SharedPath(spark, staged).partition_numbers(SLICE)
     if not ranges_left:
         # Input without rows still gets one increment, so that the step's tables are there to be read.

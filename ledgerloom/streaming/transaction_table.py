@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY
-from ledgerloom.operators.joins import with_keys
+from ledgerloom.operators.joins import lookup_join, with_keys
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
@@ -60,7 +60,8 @@ def current_transactions(tables: Tables) -> DataFrame:
     """The content of the table after all increments that are done."""
     versions = tables.versions(TRANSACTIONS)
     deletions = versions.where("deleted").groupBy("seq").agg(F.max(INCREMENT).alias("deleted_in"))
-    standing = versions.join(deletions, "seq", "left").where(f"deleted_in IS NULL OR deleted_in < {INCREMENT}")
+    compared = lookup_join(versions, deletions, ["seq"], "left")
+    standing = compared.where(f"deleted_in IS NULL OR deleted_in < {INCREMENT}")
     return last_per_key(standing, ["chain", "hash"], ["seq"]).select(*_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.forks import canonical_chain
-from ledgerloom.operators.joins import hot_key_join, range_join
+from ledgerloom.operators.joins import few_keys_join, lookup_join, range_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.reorg import HEAD_SCHEMA, judge_heads
 from tests.brute_force import heads as brute_force
@@ -35,9 +35,9 @@ def announced(blocks):
 )
 def test_reorgs_at_depth_two(spark, sequence, outcomes, displaced):
     heads = spark.createDataFrame(announced((int(head[0]), head[1], "") for head in sequence.split()), HEAD_SCHEMA)
-    verdicts = judge_heads(heads, depth=2).verdicts.orderBy("seq").collect()
-    assert [row.outcome for row in verdicts] == outcomes.split()
-    assert [row.block_hash for row in verdicts if row.displaced_by is not None] == displaced
+    judgement = judge_heads(heads, depth=2)
+    assert [row.outcome for row in judgement.verdicts.orderBy("seq").collect()] == outcomes.split()
+    assert [row.block_hash for row in heads.join(judgement.displacements, "seq").orderBy("seq").collect()] == displaced
 
 
 @pytest.mark.parametrize(
@@ -51,7 +51,7 @@ def test_reorgs_at_depth_two(spark, sequence, outcomes, displaced):
 def test_slices_agree_with_one_pass_when_their_memory_is_hard_to_guess(finely_cut, blocks):
     heads = announced(blocks)
     verdicts = judge_heads(finely_cut.createDataFrame(heads, HEAD_SCHEMA), depth=3).verdicts
-    assert_same_rows(verdicts.drop("displaced_by"), brute_force.reorg_detect_stream({"chain_heads": heads}, depth=3))
+    assert_same_rows(verdicts, brute_force.reorg_detect_stream({"chain_heads": heads}, depth=3))
 
 
 def test_canonical_chain_through_a_long_split_and_a_crowded_number(finely_cut):
@@ -103,8 +103,21 @@ def test_range_join_with_ranges_of_any_length(spark):
 
 def test_a_lookup_is_only_broadcast_if_it_measures_small(spark, finely_cut, capsys):
     for session, is_broadcast in ((spark, True), (finely_cut, False)):
-        rows, lookup = session.range(100).withColumn("key", F.lit(0)), session.range(3).toDF("key")
-        joined = hot_key_join(rows.withColumn("key", F.col("id") % 2), lookup, ["key"], "id")
+        rows, lookup = session.range(100).selectExpr("id", "id % 2 AS key"), session.range(3).toDF("key")
+        joined = few_keys_join(rows, lookup, ["key"], "id")
         assert joined.count() == 100
         joined.explain()
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
