@@ -20,9 +20,8 @@ _PRICE_SKETCH_SIZE = 2048
 
 def top_recipients(feed: DataFrame, places: int = 10) -> DataFrame:
     """Each chain's busiest recipients per day, by transactions and then by address."""
-    transactions = project(
-        latest_transactions(feed).where("to_address IS NOT NULL"), "*", block_date=_BLOCK_DATE, recipient="lower(to_address)"
-    )
+    addressed = latest_transactions(feed).where("to_address IS NOT NULL")
+    transactions = project(addressed, "*", block_date=_BLOCK_DATE, recipient="lower(to_address)")
     totals = transactions.groupBy("chain", "block_date", "recipient").agg(
         F.count("*").alias("transactions"),
         F.count_distinct(F.lower("from_address")).alias("senders"),
@@ -59,16 +58,15 @@ def gas_price_quantiles(feed: DataFrame) -> DataFrame:
 
     A KLL sketch keeps prices as they are; ``percentile_approx`` would round large ones to doubles.
     """
-    prices = project(
-        latest_transactions(feed), "chain", block_date=_BLOCK_DATE, price="coalesce(receipt_effective_gas_price, gas_price)"
-    )
+    paid = "coalesce(receipt_effective_gas_price, gas_price)"
+    prices = project(latest_transactions(feed), "chain", block_date=_BLOCK_DATE, price=paid)
     days = prices.groupBy("chain", "block_date").agg(
         F.count("*").alias("transactions"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
         F.kll_sketch_agg_bigint("price", _PRICE_SKETCH_SIZE).alias("sketch"),
     )
-    percentiles = {f"p{percent}": f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)" for percent in (50, 90, 99)}
+    percentiles = {f"p{rank}": f"kll_sketch_get_quantile_bigint(sketch, {rank / 100}D)" for rank in (50, 90, 99)}
     return project(days, "chain", "block_date", "transactions", "lowest", **percentiles, highest="highest")
 
 

@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("--feed", type=_pair, action="append", required=True, metavar="CHAIN=FEED")
     stats.add_argument("--work", required=True, help="the folder for the statistics and the saved progress")
     stats.add_argument("--every", help='keep polling at this interval, such as "5 seconds"')
-    stats.add_argument("--interval-ms", type=int, default=3000, help="publish at most one record per chain in this time")
+    stats.add_argument("--interval-ms", type=int, default=3000, help="the least time between a chain's records")
     return parser
 
 
@@ -65,7 +65,7 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     pairs = {"type": _pair, "action": "append", "default": []}
     add = parser.add_argument
     add("-e", "--entities", required=True, type=lambda text: text.split(","), help="names, separated by commas")
-    add("-f", "--feed", required=True, help="archive:FOLDER, kafka://SERVERS/TOPIC, [FAMILY+]http(s)://NODE or text files")
+    add("-f", "--feed", required=True, help="archive:FOLDER, kafka://SERVERS/TOPIC, [FAMILY+]http(s)://NODE or files")
     add("--feed-of", **pairs, metavar="ENTITY=FEED", help="another feed for one entity")
     add("--chain", default="ethereum", help="the name that rows get, unless they come from an archive")
     add("--work", required=True, help="the folder for saved progress, the quarantine and, by default, the output")

@@ -133,7 +133,8 @@ def _accumulated(changes: DataFrame, *highest_of: str) -> DataFrame:
 
 def per_interval(records: DataFrame, interval_ms: int) -> DataFrame:
     """Assign each of :func:`advances` to the interval in which its chain's clock stood."""
-    return project(records, "* EXCEPT (ts, clock_ms)", interval_ms=round_down("clock_ms", interval_ms), count_blocks="1L")
+    start = round_down("clock_ms", interval_ms)
+    return project(records, "* EXCEPT (ts, clock_ms)", interval_ms=start, count_blocks="1L")
 
 
 def merge_intervals(records: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def lagged_releases(heads: DataFrame, lag: int) -> DataFrame:
         .groupBy(F.struct(*moments.columns).alias("moment"))
         .agg(F.max_by("block_hash", "seq").alias("block_hash"))
     )
-    as_last = project(moments.where(~announced_again), "*", block_hash="if(released_seq IS NULL, NULL, last.block_hash)")
+    last_hash = "if(released_seq IS NULL, NULL, last.block_hash)"
+    as_last = project(moments.where(~announced_again), "*", block_hash=last_hash)
     return as_last.unionByName(checkpoint(as_released.select("moment.*", "block_hash")))
 
 

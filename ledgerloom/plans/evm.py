@@ -221,7 +221,8 @@ def evm_head_block_join(spark: SparkSession, data_dir: str, out_dir: str | None
         nested = [*_PAYMENT, "gas_used", "status"]
         completed = evm.heads_with_transactions(distinct_blocks(heads), distinct_blocks(blocks), receipts, nested)
         written = run.write("blocks", completed)
-    return written.select("chain", "hash", "number", "parent_hash", "ts", "complete", "transaction_count", "transactions")
+    of_head = ["chain", "hash", "number", "parent_hash", "ts"]
+    return written.select(*of_head, "complete", "transaction_count", "transactions")
 
 
 def evm_head_transaction_stream(

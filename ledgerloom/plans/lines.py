@@ -7,8 +7,6 @@ The jobs read the archive's ``export_lines``. For text files or a stream, give t
 :class:`ledgerloom.ingest.Ingest` with a feed from :mod:`ledgerloom.sources.feeds`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import evm
@@ -16,65 +14,71 @@ from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import TEXT, FileFormat
 from ledgerloom.sources import exporter, lake
-from ledgerloom.sources.lines import LineLayout, as_json_payloads
+from ledgerloom.sources.lines import as_json_payloads
 from ledgerloom.storage import checkpoint
 
 
-def _import_lines(run: Run, name: str, layout: LineLayout, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    with run:
-        return run.write(name, table(run.records(layout)))
-
-
 def etl_block_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import an exporter's block lines, JSON or CSV."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "blocks", exporter.BLOCKS, exporter.blocks)
+    """Import an exporter's block lines, JSON or CSV, with their times turned into milliseconds."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("blocks", exporter.blocks(run.records(exporter.BLOCKS)))
 
 
 def etl_transaction_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import an exporter's transaction lines: JSON, CSV, and older CSV without receipt fields."""
-    run = Run.over_archive(spark, data_dir, out_dir)
-    return _import_lines(run, "transactions", exporter.TRANSACTIONS, exporter.transactions)
+    """Import an exporter's transaction lines: JSON, CSV, and older CSV without receipt fields.
+
+    The older lines get 0 for the gas used and null for the rest. Parties are lower-cased in CSV only.
+    """
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transactions", exporter.transactions(run.records(exporter.TRANSACTIONS)))
 
 
 def etl_transfer_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import an exporter's token transfer lines, keeping every digit of their values."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "transfers", exporter.TRANSFERS, exporter.transfers)
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transfers", exporter.transfers(run.records(exporter.TRANSFERS)))
 
 
 def etl_log_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import an exporter's event log lines, JSON or CSV with quoted topic lists."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "logs", exporter.LOGS, exporter.logs)
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("logs", exporter.logs(run.records(exporter.LOGS)))
 
 
 def etl_fat_tx_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import an exporter's fat transaction lines, with their block and logs nested."""
-    run = Run.over_archive(spark, data_dir, out_dir)
-    return _import_lines(run, "transactions", exporter.FAT_TRANSACTIONS, exporter.fat_transactions)
+    """Import an exporter's fat transaction lines, which are JSON with their block and logs nested."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transactions", exporter.fat_transactions(run.records(exporter.FAT_TRANSACTIONS)))
 
 
 def lake_block_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload blocks that were stored under the lake's short field names."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "blocks", lake.BLOCKS, lake.reloaded)
+    """Reload blocks that were stored as JSON or CSV under the lake's short field names."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("blocks", lake.reloaded(run.records(lake.BLOCKS)))
 
 
 def lake_transaction_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload transactions that were stored under the lake's short field names."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "transactions", lake.TRANSACTIONS, lake.reloaded)
+    """Reload transactions that were stored as JSON or CSV under the lake's short field names."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transactions", lake.reloaded(run.records(lake.TRANSACTIONS)))
 
 
 def lake_transfer_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload token transfers that were stored under the lake's short field names."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "transfers", lake.TRANSFERS, lake.reloaded)
+    """Reload token transfers that were stored as JSON or CSV under the lake's short field names."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transfers", lake.reloaded(run.records(lake.TRANSFERS)))
 
 
 def lake_log_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload event logs that were stored under the lake's short field names."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "logs", lake.LOGS, lake.reloaded)
+    """Reload event logs that were stored as JSON or quoted CSV under the lake's short field names."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("logs", lake.reloaded(run.records(lake.LOGS)))
 
 
 def lake_fat_tx_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload fat transactions that were stored under the lake's short field names."""
-    return _import_lines(Run.over_archive(spark, data_dir, out_dir), "transactions", lake.FAT_TRANSACTIONS, lake.reloaded)
+    """Reload fat transactions that were stored as JSON under the lake's short field names."""
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        return run.write("transactions", lake.reloaded(run.records(lake.FAT_TRANSACTIONS)))
 
 
 def lake_transaction_export(

@@ -9,6 +9,8 @@ SELECT DISTINCT
     hash AS tx_hash,
     value,
     concat(
-        'value = ', left(digits, -18), rtrim('.' || right(digits, 18), '0.'), ', to=', to_address, ', from=', from_address
+        'value = ', left(digits, -18), rtrim('.' || right(digits, 18), '0.'),
+        ', to=', to_address,
+        ', from=', from_address
     ) AS output
 FROM large

@@ -31,9 +31,11 @@ def match_conditions(transactions: DataFrame, compiled: DataFrame) -> DataFrame:
     A rule is filed under its sender, else under its recipient, else under "any". A transaction
     looks in just these three places instead of trying every rule.
     """
-    filed = project(compiled.where("NOT faulty"), "*", filed_under="coalesce('from ' || sender, 'to ' || recipient, 'any')")
+    place = "coalesce('from ' || sender, 'to ' || recipient, 'any')"
     places = "array('from ' || lower(from_address), 'to ' || lower(to_address), 'any')"
-    candidates = few_keys_join(project(transactions, "*", filed_under=f"explode({places})"), filed, ["filed_under"], "seq")
+    filed = project(compiled.where("NOT faulty"), "*", filed_under=place)
+    looking = project(transactions, "*", filed_under=f"explode({places})")
+    candidates = few_keys_join(looking, filed, ["filed_under"], spread_by="seq")
     return candidates.where(
         "(recipient IS NULL OR recipient = lower(to_address)) AND (least_value IS NULL OR value >= least_value)"
     )

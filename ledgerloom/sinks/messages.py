@@ -16,9 +16,8 @@ def as_json(rows: DataFrame) -> Column:
 
 def keyed_messages(rows: DataFrame, topic: Column, key: str, *keep: Column | str) -> DataFrame:
     """One message per row: ``topic``, the ``key`` column as ``message_key`` and ``message_value``."""
-    return rows.select(
-        topic.alias("topic"), F.col(key).cast("string").alias("message_key"), as_json(rows).alias("message_value"), *keep
-    )
+    message_key = F.col(key).cast("string").alias("message_key")
+    return rows.select(topic.alias("topic"), message_key, as_json(rows).alias("message_value"), *keep)
 
 
 def topic_per_chain(entity: str) -> Column:

@@ -134,8 +134,9 @@ class BlockReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         chain, numbers, cursor = partition.value
+        in_column_order = {name: cursor[name] for name in CURSOR_COLUMNS}
         for batch in self.following.batches(numbers):
-            yield from _as_rows(chain, self.nodes[chain].blocks(batch), **{name: cursor[name] for name in CURSOR_COLUMNS})
+            yield from _as_rows(chain, self.nodes[chain].blocks(batch), **in_column_order)
 
 
 @dataclass

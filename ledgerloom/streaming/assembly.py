@@ -84,9 +84,8 @@ def progress_report(tables: Tables) -> DataFrame:
 def _parts(feed: Feed, *layouts: DocumentLayout) -> DataFrame:
     """The parsed responses of several layouts as one table or stream, so that each is read once."""
     common = [*BLOCK_KEY, *ARRIVAL, "received_at", "reason", "detail"]
-    return tagged_union(
-        {layout.name: layout.parse(feed.raw(layout.table)).select(*common, *_PART_COLUMNS[layout]) for layout in layouts}
-    )
+    parsed = {layout: layout.parse(feed.raw(layout.table)) for layout in layouts}
+    return tagged_union({layout.name: rows.select(*common, *_PART_COLUMNS[layout]) for layout, rows in parsed.items()})
 
 
 def _assemble(increment: Increment, arrived: DataFrame, *, announced_only: bool) -> DataFrame:
@@ -98,7 +97,7 @@ def _assemble(increment: Increment, arrived: DataFrame, *, announced_only: bool)
     finished_earlier = increment.look_up(FINISHED, "chain string, block_hash string", arrived.select(*BLOCK_KEY))
     parts = arrived.join(finished_earlier, BLOCK_KEY, "left_anti")
     parts = parts.unionByName(increment.previous(_WAITING, parts.schema))
-    blocks, receipts, heads = (RowFeed(parts).raw(layout.name) for layout in (evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS))
+    blocks, receipts, heads = (RowFeed(parts).raw(layout.name) for layout in _PART_COLUMNS)
 
     # The first receipt counts: a later one may come after the block is written, and must not matter.
     receipts = first_per_key(receipts, TRANSACTION_KEY, ARRIVAL).select(*TRANSACTION_KEY, "receipt")

@@ -4,9 +4,10 @@ A function here has the name of the job it checks. It takes the archive's tables
 and shares no code with the library.
 """
 
-from tests.brute_force import alerts, bitcoin, evm, exports, heads, ledgers, lines, mempool, reports, responses, selection
+from importlib import import_module
+from pkgutil import iter_modules
 
-_MODULES = (alerts, bitcoin, evm, exports, heads, ledgers, lines, mempool, reports, responses, selection)
+_MODULES = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
 
 
 def find(job_name):

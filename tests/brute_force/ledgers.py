@@ -9,7 +9,6 @@ from tests.brute_force.wire import (
     LONG,
     Json,
     compact,
-    default,
     digits,
     documents,
     firsts,
@@ -179,8 +178,9 @@ def starknet_fat_tx_ingest(tables):
         for receipt in document.items("result") or [document["result"]]:
             key = (row["chain"], receipt.text("block_hash"), receipt.text("transaction_hash"))
             events = [
-                {"from_address": item.text("from_address"), "event_keys": item.texts("keys"), "data": item.texts("data")}
-                for item in receipt.items("events")
+                {"from_address": event.text("from_address")}
+                | {"event_keys": event.texts("keys"), "data": event.texts("data")}
+                for event in receipt.items("events")
             ]
             if None not in key:
                 copied = {name: receipt.text(name) for name in ("actual_fee", "execution_status", "finality_status")}

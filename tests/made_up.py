@@ -27,11 +27,12 @@ ADDRESSES = [f"0x{number:040x}" for number in (0, 0xA1, 0xB2, 0xC3, 0xD4, 0xE5,
 ADDRESSES += [f"0x{0xA1:040X}", f" {ADDRESSES[2]}", "0xÉß", ""]
 
 ABSENT = object()
-AWKWARD_TEXT = ["", " ", "0x", " 0xAb ", 'a,"b"\\', "x\r\ny\n", "\r", "é中😀", "null", "\\N", "#", '""', "﻿\0"]
+AWKWARD_TEXT = ["", " ", "0x", " 0xAb ", 'a,"b"\\', "x\r\ny\n", "\r", "é中😀", "null", "\\N", "#", '""', "\ufeff\0"]
 ODD_TEXT = [*AWKWARD_TEXT, '"result":[', '"result":null', 12, True, {"a": [1, None]}, ["error", "code"]]
 ODD_QUANTITIES = ["0x", "0xzz", "0X1", "1", 5, " 0x1", "0x1\n", "-0x1", "0x-1", "0x١", "0x" + "0" * 64 + "1", {}]
 EDGES = [0, 2**31 - 1, 2**31, 2**63 - 1, 2**63, 2**64 - 1, 2**64, 10**38, 2**256 - 1]
 ODD_WHOLES = ["", "+1", " 1", "1.0", "-", "ten", "0x1", "١", "007", "-0", -7, 1.5, True, [1]]
+FAULTY_AMOUNTS = ["1e3", "-1", "1.", "1\n"]
 BROKEN_BODIES = [None, "", "  ", "\n", "<html>502</html>", "[]", "[1,2]", "null", '"text"', "{}", "{'result':1}"]
 BROKEN_BODIES += ['{"result":null}', '{"error":{"code":-32000}}', '{"error":{"code":"429"},"result" : null}']
 BROKEN_BODIES += ['{"error":"busy"}', '{"error":{"code":1.5}}', '[{"error":{"code":7}},{"result":null},3]']
@@ -78,6 +79,9 @@ class Maker(random.Random):
     def listed(self, entries):
         return self.mostly([entry if self.random() < 0.97 else None for entry in entries], "list", {"a": 1})
 
+    def one_or_a_list(self, make, most):
+        return {"result": self.choice([make(), self.some(make, most)])}
+
     def nested(self, **fields):
         return self.mostly(fields | {"further": {"error": {"code": 1}, "result": None}}, "text", 3)
 
@@ -130,7 +134,8 @@ class Maker(random.Random):
         seq = self.choice([-50, 10**17])
         for place, row in enumerate(rows):
             seq += self.randint(1, 9)
-            moment = timedelta(seconds=place // 2 + self.choice([0, 0, 0, -7, 4]), microseconds=self.choice([0, 999_999]))
+            seconds = place // 2 + self.choice([0, 0, 0, -7, 4])
+            moment = timedelta(seconds=seconds, microseconds=self.choice([0, 999_999]))
             yield {"seq": seq, "received_at": START + moment, "chain": self.choice(CHAINS)} | row
 
     def body(self, make):
@@ -171,7 +176,8 @@ class Maker(random.Random):
             "number": self.mostly(hex(self.randrange(50)), *ODD_QUANTITIES),
             "hash": self.mostly(self.block_hash()),
             "timestamp": self.mostly(hex(self.seconds()), *ODD_QUANTITIES),
-            **self.texts("parentHash nonce sha3Uncles logsBloom transactionsRoot stateRoot receiptsRoot miner extraData"),
+            **self.texts("parentHash nonce sha3Uncles logsBloom miner extraData"),
+            **self.texts("transactionsRoot stateRoot receiptsRoot"),
             **self.quantities("difficulty totalDifficulty gasLimit gasUsed baseFeePerGas size"),
         }
 
@@ -191,7 +197,7 @@ class Maker(random.Random):
                 **self.quantities("cumulativeGasUsed gasUsed status effectiveGasPrice"),
             }
 
-        return self.responses(350, receipts=lambda: {"result": self.choice([receipt(), self.some(receipt, 9)])})
+        return self.responses(350, receipts=lambda: self.one_or_a_list(receipt, 9))
 
     def ws_frames(self):
         def pushed(make):
@@ -211,7 +217,8 @@ class Maker(random.Random):
 
     def pending_lookups(self):
         def account():
-            storage = self.mostly({slot: self.choice(["0x1", "0x2", None]) for slot in self.sample(["0x0", "0xA", ""], 2)})
+            slots = self.sample(["0x0", "0xA", ""], 2)
+            storage = self.mostly({slot: self.choice(["0x1", "0x2", None]) for slot in slots})
             balance = self.mostly(self.choice(["0x5", "0x05", hex(2**200)]), *ODD_QUANTITIES)
             return self.mostly({"balance": balance, "nonce": self.whole(7), "code": self.text(), "storage": storage})
 
@@ -238,13 +245,19 @@ class Maker(random.Random):
 
         def output():
             coins = self.choice(["0.29", "0.29", "0", "50", "1E-8", "20999999.99999999", f"{self.random():.8f}"])
-            address = self.mostly(self.choice("aAé😀￮") + str(self.randrange(9)))
+            address = self.mostly(self.choice("aAé😀\uffee") + str(self.randrange(9)))
             return {"value": self.mostly(Decimal(coins), "much", "0.5"), "scriptPubKey": self.nested(address=address)}
 
         def spend():
-            named = {"coinbase": self.mostly(ABSENT, "03", "", 3), "txid": txid(), "vout": self.whole(self.randrange(2))}
-            proof = {"txinwitness": self.text_list(), "scriptSig": self.texts("asm hex")} | self.wholes("sequence")
-            return named | proof | {"prevout": self.nested(**output())}
+            return {
+                "coinbase": self.mostly(ABSENT, "03", "", 3),
+                "txid": txid(),
+                "vout": self.whole(self.randrange(2)),
+                "txinwitness": self.text_list(),
+                "scriptSig": self.texts("asm hex"),
+                "prevout": self.nested(**output()),
+                **self.wholes("sequence"),
+            }
 
         def transaction():
             flows = {"vin": self.listed(self.some(spend)), "vout": self.listed(self.some(output))}
@@ -270,7 +283,7 @@ class Maker(random.Random):
             icp_ledger=lambda: {"blocks": self.listed(self.some(self.icp_entry))},
             icp_rosetta=self.rosetta_block,
             starknet_block=self.starknet_block,
-            starknet_receipts=lambda: {"result": self.choice([self.starknet_receipt(), self.some(self.starknet_receipt, 50)])},
+            starknet_receipts=lambda: self.one_or_a_list(self.starknet_receipt, 50),
             vechain_block=lambda: self.vechain_block(self.text),
             vechain_expanded=lambda: self.vechain_block(self.vechain_transaction),
             stellar_ledger=self.stellar_ledger,
@@ -312,13 +325,19 @@ class Maker(random.Random):
             }
 
         own = self.identity("index", "hash", "timestamp")
-        parts = {"parent_block_identifier": self.nested(hash=self.text()), "transactions": self.listed(self.some(transaction))}
-        return {"block": {"timestamp": own["timestamp"], "block_identifier": own} | parts}
+        block = {
+            "block_identifier": own,
+            "parent_block_identifier": self.nested(hash=self.text()),
+            "timestamp": own["timestamp"],
+            "transactions": self.listed(self.some(transaction)),
+        }
+        return {"block": block}
 
     def starknet_block(self):
         def transaction():
             return (
-                {"transaction_hash": self.mostly(self.tx_hash()), "signature": self.text_list(), "calldata": self.text_list()}
+                {"transaction_hash": self.mostly(self.tx_hash())}
+                | {"signature": self.text_list(), "calldata": self.text_list()}
                 | self.texts("type sender_address entry_point_selector")
                 | self.quantities("version nonce max_fee")
             )
@@ -357,7 +376,8 @@ class Maker(random.Random):
 
     def stellar_ledger(self):
         counts = {f"{outcome}_transaction_count": self.whole(self.randrange(3)) for outcome in ("successful", "failed")}
-        return self.identity("sequence", "hash", "time") | counts | {"closed_at": self.iso_time(), "prev_hash": self.text()}
+        own = {"closed_at": self.iso_time(), "prev_hash": self.text()}
+        return self.identity("sequence", "hash", "time") | counts | own
 
     def stellar_record(self):
         numbers = [self.choice([100, -1, 2**63 - 1]), *self.choices([0, 0, 0, -1, 1, -9, 2**31 - 1], k=4)]
@@ -379,7 +399,8 @@ class Maker(random.Random):
             error = self.choice([ABSENT, None, "AccountInUse", {"Z": [0, {"Custom": 1}], "A": "a é"}])
             meta = self.wholes("computeUnitsConsumed fee") | {"logMessages": self.text_list(), "status": {"Err": error}}
             signed = self.nested(signatures=self.text_list(), message=self.nested(accountKeys=self.text_list()))
-            return {"version": self.mostly(self.choice(["legacy", 0])), "meta": self.nested(**meta), "transaction": signed}
+            version = self.mostly(self.choice(["legacy", 0]))
+            return {"version": version, "meta": self.nested(**meta), "transaction": signed}
 
         own = self.identity("parentSlot", "blockhash", "blockTime") | self.wholes("blockHeight")
         return {"result": own | {"previousBlockhash": self.text(), "transactions": self.listed(self.some(transaction))}}
@@ -408,12 +429,14 @@ class Maker(random.Random):
         as_csv = ",".join(cells)
         odd = [None, "", " \t\r\n", ",".join(record), ",".join(cells[:15]), f"{as_csv},", f"{as_csv}\r", f" {as_csv}"]
         odd += [as_csv[:-1], f'"{as_csv}', as_csv.replace("0xAb1", r'"a,\"b"'), as_json[:-3], f"  {as_json}\r", "1 2"]
-        odd += [f"\t{as_json}", as_json * 2, as_json.replace('"', "'"), "null", str(10**80), '"text"', "NaN", "01", "[1,]"]
+        odd += [f"\t{as_json}", as_json * 2, as_json.replace('"', "'")]
+        odd += ["null", str(10**80), '"text"', "NaN", "01", "[1,]"]
         return self.choice([as_json, as_csv, self.choice(odd)])
 
     def export_lines(self):
         def fat(own, block, log):
-            return self.record(own) | {"block": self.record(block), "logs": self.listed(self.some(lambda: self.record(log)))}
+            logs = self.listed(self.some(lambda: self.record(log)))
+            return self.record(own) | {"block": self.record(block), "logs": logs}
 
         makers = {
             "block.etl": lambda: self.record(lines.ETL_BLOCK),
@@ -476,7 +499,8 @@ class Maker(random.Random):
     def tx_feed(self):
         rows = []
         for block in self.wandering_heads(220):
-            hashes = [f"0x{block['block_number'] + self.randrange(4):x}{self.choice('aA')}" for _ in range(self.randrange(4))]
+            nearby = (block["block_number"] + self.randrange(4) for _ in range(self.randrange(4)))
+            hashes = [f"0x{number:x}{self.choice('aA')}" for number in nearby]
             block["block_transaction_count"] = len(hashes) + self.choice([0, 0, 0, 1])
             rows += [block | self.fat_transaction(tx_hash) for tx_hash in hashes or [""]]
         messages = list(self.arrived(rows))
@@ -489,7 +513,7 @@ class Maker(random.Random):
                 "request": self.choice(["create", "create", "update", "update", "delete", "UPDATE", "pause"]),
                 "from_address": self.choice([None, "", self.choice(ADDRESSES).upper()]),
                 "to_address": self.choice([None, "", self.choice(ADDRESSES).swapcase()]),
-                "min_coins": self.choice([None, "", "0", "1.5", "10", "9" * 20 + "." + "9" * 18, "1e3", "-1", "1.", "1\n"]),
+                "min_coins": self.choice([None, "", "0", "1.5", "10", "9" * 20 + "." + "9" * 18, *FAULTY_AMOUNTS]),
             }
 
         return list(self.arrived(request() for _ in range(300)))

@@ -46,7 +46,8 @@ def test_senders_of_the_sample(spark, sample_archive):
 
 def test_percentiles_of_many_prices_are_within_one_percent_of_their_rank(busy_feed):
     full_days = activity.gas_price_quantiles(busy_feed).where("transactions = 140000").collect()
-    assert [(day.p50, day.p90, day.p99) for day in full_days] == [pytest.approx((70_000, 126_000, 138_600), abs=1400)] * 2
+    exact = pytest.approx((70_000, 126_000, 138_600), abs=1400)
+    assert [(day.p50, day.p90, day.p99) for day in full_days] == [exact, exact]
 
 
 def test_percentiles_are_prices_that_occur_even_beyond_double_precision(spark, odd_archive):

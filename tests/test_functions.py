@@ -94,7 +94,8 @@ def test_json_is_accepted_exactly_when_python_accepts_it(evaluate):
     # Made-up corruptions: every way of dropping, doubling or replacing one character, or of cutting the text off.
     text = '{"a":{"b":[{"c":"x\\n"},null],"skipped":[1.5,true,"y"]},"d":-12}'
     spoilt = [text[:cut] for cut in range(len(text))]
-    spoilt += [text[:at] + put + text[at + 1 :] for at in range(len(text)) for put in ["", text[at] * 2, *",:]}[{\"'\n"]]
+    for at, character in enumerate(text):
+        spoilt += [text[:at] + put + text[at + 1 :] for put in ["", character * 2, *",:]}[{\"'\n"]]
     valid = [wire.loads(candidate) is not wire.NOT_JSON for candidate in spoilt]
     typed = "struct<a struct<b array<struct<c string>>>, d string>"
     assert evaluate(json_text.is_json, spoilt) == valid

@@ -95,7 +95,9 @@ def test_what_is_stored_in_the_lake_is_reloaded(spark, sample_archive, folder, c
     output = Counting()
     Ingest(list(feeds), output).run(spark, None, feeds=feeds)
     for entity in entities:
-        storable = [row for row in expected_rows(sample_archive, SAME_ROWS_AS_JOB[entity]) if row.get("value", 0) is not None]
+        # The lake requires a value, which a transfer with ill-formed data does not have.
+        ingested = expected_rows(sample_archive, SAME_ROWS_AS_JOB[entity])
+        storable = [row for row in ingested if row.get("value", 0) is not None]
         assert output.counts[f"{entity}.lake"] == len(storable)
 
 

@@ -83,7 +83,8 @@ def test_running_totals_cross_slices(finely_cut, descending):
     rows = finely_cut.range(200).selectExpr("id", "'c' AS chain")
     scanned = preceding(rows, ["chain"], Slicing.for_tasks(rows, "id"), descending=descending, total=("sum", "id"))
     order = sorted(range(200), reverse=descending)
-    assert {row.id: row.total for row in scanned.collect()} == dict(zip(order, accumulate(order, initial=0), strict=False))
+    expected = dict(zip(order, accumulate(order, initial=0), strict=False))
+    assert {row.id: row.total for row in scanned.collect()} == expected
 
 
 def test_range_join_with_ranges_of_any_length(spark):

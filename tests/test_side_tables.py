@@ -10,7 +10,7 @@ from ledgerloom.catalog import JOBS
 from ledgerloom.operators.response_audit import UnusableResponse
 from ledgerloom.sources import lists
 from ledgerloom.storage import new_folder, shared_folder
-from tests.comparison import assert_same_rows, comparable_rows, expected_rows
+from tests.comparison import assert_same_rows, expected_rows
 from tests.made_up import START, write_archive
 
 
@@ -72,7 +72,8 @@ def test_list_entries_that_lead_nowhere_are_reported(spark, odd_archive, folder)
 def test_the_audit_file_has_a_line_per_reorganisation(spark, odd_archive, folder):
     displaced = JOBS["reorg_displaced_blocks"](spark, odd_archive, folder, depth=5)
     assert_same_rows(displaced, expected_rows(odd_archive, "reorg_displaced_blocks", depth=5))
-    audit = spark.read.csv(f"{folder}/audit", "ts long, block_number long, block_hash string, tx_count int, chain string")
+    columns = "ts long, block_number long, block_hash string, tx_count int, chain string"
+    audit = spark.read.csv(f"{folder}/audit", columns)
     reorgs = [head for head in expected_rows(odd_archive, "reorg_detect_stream", depth=5) if head["displaced"]]
     assert_same_rows(audit.drop("ts", "chain"), reorgs)
 
@@ -80,7 +81,7 @@ def test_the_audit_file_has_a_line_per_reorganisation(spark, odd_archive, folder
 def test_hourly_files_keep_their_row_limit_and_a_restart_adds_nothing(spark, odd_archive, folder):
     for _ in range(2):
         folders = JOBS["hourly_folder_export"](spark, odd_archive, folder, rows_per_file=7)
-    assert_same_rows(comparable_rows("hourly_folder_export", folders), expected_rows(odd_archive, "hourly_folder_export"))
+    assert_same_rows(folders.drop("file_count"), expected_rows(odd_archive, "hourly_folder_export"))
     sizes = [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
     assert max(sizes) == 7
     assert len(sizes) == sum(row.file_count for row in folders.collect())

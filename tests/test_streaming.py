@@ -21,6 +21,11 @@ from ledgerloom.sources.transaction_feed import once_per_seq
 from ledgerloom.streaming import alerts, increments, statistics, transaction_table
 from ledgerloom.streaming.increments import Increment, Tables, apply_step, follow
 from tests.comparison import assert_same_rows, comparable_rows, expected_rows
+from tests.made_up import FAULTY_AMOUNTS
+
+
+def append_rows(increment, rows):
+    increment.write("rows", rows)
 
 
 @pytest.fixture(autouse=True)
@@ -82,7 +87,8 @@ def test_both_outputs_of_the_alert_stream_survive_a_crash(spark, odd_archive, fo
     assert events.select("event_id").dropna().distinct().count() == events.count()
     tables = Tables(spark, folder)
     assert_same_rows(tables.appended("transactions").select("seq"), expected_rows(odd_archive, "alert_transfer_lines"))
-    assert {"1e3", "-1", "1.", "1\n"} >= {row.min_coins for row in tables.latest("faulty_rules").collect()} != set()
+    stored = expected_rows(odd_archive, "rule_registry_merge")
+    assert_same_rows(tables.latest("faulty_rules"), [rule for rule in stored if rule["min_coins"] in FAULTY_AMOUNTS])
 
 
 def test_a_lag_of_zero_releases_every_number_at_once(spark, odd_archive):
@@ -103,7 +109,7 @@ def test_second_deliveries_are_dropped_across_restarts_and_late_rows_are_not(del
     stream, deliver = deliveries
     for seqs in ((5, 6, 6), (6, 7), (1, 5)):
         deliver(*seqs)
-        tables = follow(once_per_seq(stream), lambda increment, rows: increment.write("rows", rows), folder)
+        tables = follow(once_per_seq(stream), append_rows, folder)
     assert sorted(row.seq for row in tables.appended("rows").collect()) == [1, 5, 6, 7]
     assert tables.increments("rows") == [0, 1, 2]
 
@@ -139,9 +145,9 @@ def test_a_step_that_keeps_failing_ends_the_stream(deliveries, folder):
 def test_history_is_complete_and_read_from_few_folders(spark, folder, monkeypatch):
     monkeypatch.setattr(increments, "_FOLDERS_PER_MERGE", 3)
     for number in range(14):
-        apply_step(lambda increment, rows: increment.write("seen", rows), spark.range(number, number + 1), folder, number)
+        apply_step(append_rows, spark.range(number, number + 1), folder, number)
     for number, folders in {1: 1, 3: 1, 8: 4, 9: 1, 14: 4}.items():
-        history = Increment(spark, RowFeed(spark.range(0)), folder, number).history("seen", "id bigint")
+        history = Increment(spark, RowFeed(spark.range(0)), folder, number).history("rows", "id bigint")
         assert sorted(row.id for row in history.collect()) == list(range(number))
         assert len({path.rpartition("/")[0] for path in history.inputFiles()}) == folders
 
