@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.chains.mempool import first_answers
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_long, whole_to_decimal
@@ -13,6 +14,14 @@ from ledgerloom.sources.documents import DocumentLayout, texts
 
 _ACCOUNTS = f"map<string, struct<{texts('balance nonce code')}, storage map<string, string>>>"
 _CALL_FIELDS = ("type", "from", "to", "value", "gas", "gasUsed", "error", "revertReason")
+_CALL_ROW = pa.struct(
+    {
+        **dict.fromkeys(("chain", "tx_hash", "path"), pa.string()),
+        **dict.fromkeys(("depth", "children"), pa.int32()),
+        "rolled_back": pa.bool_(),
+        **dict.fromkeys(_CALL_FIELDS, pa.string()),
+    }
+)
 
 STATES = DocumentLayout(
     "pending_lookups",
@@ -23,14 +32,23 @@ STATES = DocumentLayout(
     batches=False,
 )
 
-# Spark has no recursive types, so the calls below the top one stay JSON text.
+# Spark has no recursive types, so only the top call is parsed and the whole ``response`` stays JSON text.
 CALLS = DocumentLayout(
     "pending_lookups",
     "calls",
-    schema=f"result struct<{texts(' '.join(_CALL_FIELDS))}, {texts('input output logs')}, calls array<string>>",
-    fields={"call_trace": "item"},
+    schema=f"result struct<{texts('type gasUsed error')}, calls array<struct<type string>>>",
+    fields={
+        "call_trace": struct_of(
+            call_type="item.type",
+            gas_used=hex_to_long("item.gasUsed"),
+            error="item.error",
+            direct_calls=length_of("item.calls"),
+            response="text",
+        )
+    },
     required=(),
     batches=False,
+    needs_text=True,
 )
 
 
@@ -50,10 +68,10 @@ def trace_summary(traced: DataFrame, *keep: str) -> DataFrame:
         *keep,
         traced="state_trace IS NOT NULL OR call_trace IS NOT NULL",
         accounts=f"if(state_trace IS NULL, NULL, size(array_union({before}, {after})))",
-        call_type="call_trace.type",
-        call_gas_used=hex_to_long("call_trace.gasUsed"),
+        call_type="call_trace.call_type",
+        call_gas_used="call_trace.gas_used",
         call_error="call_trace.error",
-        direct_calls=f"if(call_trace IS NULL, NULL, {length_of('call_trace.calls')})",
+        direct_calls="call_trace.direct_calls",
     )
 
 
@@ -89,13 +107,8 @@ def state_changes(states: DataFrame) -> DataFrame:
 
 def flatten_calls(calls: DataFrame) -> DataFrame:
     """One row per call at any depth. ``path`` gives its place in the tree, such as ``0.2.1``."""
-    wanted = ", ".join(f"call_trace.`{name}`" for name in (*_CALL_FIELDS, "calls"))
-    tops = project(first_answers(calls), "chain", "tx_hash", top=f"struct({wanted})")
-    flat = tops.mapInArrow(
-        _walk_traces,
-        "chain string, tx_hash string, path string, depth int, children int, rolled_back boolean, "
-        + texts(" ".join(_CALL_FIELDS)),
-    )
+    responses = first_answers(calls).select("chain", "tx_hash", "call_trace.response")
+    flat = responses.mapInArrow(_walk_traces, from_arrow_schema(pa.schema(_CALL_ROW)))
     return project(
         flat,
         "chain",
@@ -116,18 +129,17 @@ def flatten_calls(calls: DataFrame) -> DataFrame:
 
 
 def _walk_traces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = [("path", pa.string()), ("depth", pa.int32()), ("children", pa.int32()), ("rolled_back", pa.bool_())]
-    row_type = pa.struct(
-        [("chain", pa.string()), ("tx_hash", pa.string()), *place, *((name, pa.string()) for name in _CALL_FIELDS)]
-    )
     for batch in batches:
-        rows = [(row["chain"], row["tx_hash"], *call) for row in batch.to_pylist() for call in _walk(row["top"])]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        rows = [
+            (trace["chain"], trace["tx_hash"], *call)
+            for trace in batch.to_pylist()
+            for call in _walk(json.loads(trace["response"])["result"])
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
 
 
 def _walk(top: dict) -> Iterator[tuple]:
     """The calls of one tree. A call is rolled back if it or any call above it failed."""
-    top["calls"] = [json.loads(text) if text and text.startswith("{") else {} for text in top["calls"] or ()]
     stack = [(top, "0", 0, False)]
     while stack:
         call, path, depth, rolled_back = stack.pop()
@@ -139,6 +151,8 @@ def _walk(top: dict) -> Iterator[tuple]:
 
 
 def _as_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import partial
@@ -19,7 +20,7 @@ from ledgerloom.rules.events import Envelope
 from ledgerloom.session import session_builder
 from ledgerloom.sinks.files import FileFormat
 from ledgerloom.sinks.outputs import parse_output
-from ledgerloom.sources.lists import list_from_file, list_from_text
+from ledgerloom.sources.lists import read_list
 from ledgerloom.sources.live import Following
 from ledgerloom.streaming import statistics
 from ledgerloom.streaming.increments import follow
@@ -28,6 +29,8 @@ from ledgerloom.streaming.increments import follow
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(args)
     except ValueError as error:
@@ -181,8 +184,7 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
     def user_list(text: str | None, kind: str) -> DataFrame | None:
-        read = list_from_file if text and text.startswith("@") else list_from_text
-        return read(spark, text.removeprefix("@"), args.chain, kind) if text else None
+        return read_list(spark, text, args.chain, kind) if text else None
 
     file_format = FileFormat(args.format, rows_per_file=args.rows_per_file, bytes_per_file=args.bytes_per_file)
     output = partial(parse_output, file_format=file_format, hourly=args.hourly)

@@ -93,7 +93,7 @@ class Inputs:
         heads = checkpoint(project(winning_blocks(blocks), *BLOCK_KEY, "block_number", seq="block_number"))
         table = f"{VERDICTS}_{len(self._blocks)}" if self._blocks else VERDICTS
         passed = screen_heads(self.run, heads, depth, pass_repeats=self.options.pass_repeats, table=table)
-        return blocks.join(passed, BLOCK_KEY, "left_semi")
+        return blocks.join(passed.hint("merge"), BLOCK_KEY, "left_semi")
 
     def _selected(self, blocks: DataFrame) -> DataFrame:
         options = self.options

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project, struct_of
-from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.reorg import HEAD_COLUMNS
 from ledgerloom.storage import checkpoint
@@ -47,9 +46,10 @@ def lagged_releases(heads: DataFrame, lag: int) -> DataFrame:
         raise ValueError("lag must not be negative")
     moments = checkpoint(_release_moments(heads, lag))
     # Only a number that was announced again after its release needs another look at its heads.
+    # Grouping by a struct, not by the join's keys, leaves Spark free to split a hot number's rows.
     announced_again = F.expr("(last.seq > released_seq) IS TRUE")
     as_released = (
-        lookup_join(heads, moments.where(announced_again), NUMBER_KEY)
+        heads.join(moments.where(announced_again), NUMBER_KEY)
         .where("seq <= released_seq")
         .groupBy(F.struct(*moments.columns).alias("moment"))
         .agg(F.max_by("block_hash", "seq").alias("block_hash"))

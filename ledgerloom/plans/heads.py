@@ -57,6 +57,7 @@ def reorg_safe_tx_merge(
 
     The result is the table's final content: one row per chain and hash that is in a winning block.
     A transaction that is mined again moves to its new block, and one whose block wins again returns.
+    The stream's saved progress records which increments are done.
     """
     tables = replay(
         Archive(spark, data_dir),

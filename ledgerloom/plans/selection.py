@@ -1,7 +1,7 @@
 """Jobs that take chosen blocks or transactions, for backfills and replays.
 
-The choice comes from the archive's ``user_lists``; :mod:`ledgerloom.sources.lists` describes the
-entries and makes such lists from files or from comma-separated text.
+The choice comes from the archive's ``user_lists``, which :mod:`ledgerloom.sources.lists` describes.
+In their place a job can be given the lists of one ``chain``, each as comma-separated text or ``@FILE``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,27 @@ from ledgerloom.functions.sql import project, unchanged
 from ledgerloom.operators import selection
 from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run, read_records
-from ledgerloom.sinks.files import JSON_LINES
+from ledgerloom.sinks.files import JSON_LINES, FileFormat
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.backfill import ArchiveFetcher, Fetcher, backfill
+from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import checkpoint
 
 _BLOCK_OUTLINES = evm.BLOCK_HEADERS.only("ts", "transaction_count")
+_NUMBER_PER_LINE = FileFormat("csv", folders=["chain"], sorted_by=["block_number"])
 _BLOCK_COLUMNS = ("block_hash AS hash", "block_number AS number")
 
 
+def _user_lists(spark: SparkSession, data_dir: str, chain: str | None, **by_kind: str | None) -> DataFrame:
+    given = {kind: text for kind, text in by_kind.items() if text is not None}
+    if not given:
+        return Archive(spark, data_dir).table("user_lists")
+    if chain is None:
+        raise ValueError("a list needs the chain that it belongs to")
+    return tagged_union({kind: lists.read_list(spark, text, chain, kind) for kind, text in given.items()}, "kind")
+
+
 def block_range_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -57,39 +68,50 @@ def block_batch_shedding(spark: SparkSession, data_dir: str, *, batch_size: int
 
 
 def block_list_select(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user_lists: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    chain: str | None = None,
+    blocks: str | None = None,
+    skip: str | None = None,
 ) -> DataFrame:
-    """Write the listed blocks with their place in the sorted list, leaving out those on the skip list.
+    """Write the listed ``blocks`` with their place in the sorted list, leaving out the hashes in ``skip``.
 
-    ``user_lists`` replaces the archive's lists. Entries that are no number go to ``ill_formed_entries``.
+    One row per chain and hash. Entries that are no number go to ``ill_formed_entries``.
     """
-    if user_lists is None:
-        user_lists = Archive(spark, data_dir).table("user_lists")
+    user_lists = _user_lists(spark, data_dir, chain, block=blocks, skip=skip)
     with Run.over_archive(spark, data_dir, out_dir) as run:
         ill_formed = lists.block_numbers(user_lists).where("block_number IS NULL").drop("block_number")
         run.start_writing("ill_formed_entries", ill_formed)
-        blocks = selection.listed_blocks(distinct_blocks(run.records(_BLOCK_OUTLINES)), user_lists)
-        chosen = selection.without_skipped_blocks(blocks, user_lists)
+        listed = selection.listed_blocks(distinct_blocks(run.records(_BLOCK_OUTLINES)), user_lists)
+        chosen = selection.without_skipped_blocks(listed, user_lists)
         columns = ("chain", *_BLOCK_COLUMNS, "list_position", "ts", "transaction_count")
         return run.write("blocks", chosen.selectExpr(*columns))
 
 
 def blocks_of_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user_lists: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    chain: str | None = None,
+    transactions: str | None = None,
 ) -> DataFrame:
-    """Write the sorted list of blocks that must be fetched to replay the listed transactions.
+    """Write the sorted list of blocks that must be fetched to replay the listed ``transactions``.
 
-    One row per chain and block number, with how many ``wanted`` transactions it holds. Hashes that
+    One row per chain and block number, with how many ``wanted`` transactions it holds. The
+    folders of ``block_list`` have one number per line, ready to be given to another run. Hashes that
     no block lists go to ``not_found``.
     """
-    if user_lists is None:
-        user_lists = Archive(spark, data_dir).table("user_lists")
+    user_lists = _user_lists(spark, data_dir, chain, tx=transactions)
     with Run.over_archive(spark, data_dir, out_dir) as run:
         blocks = distinct_blocks(read_records(run.feed, evm.BLOCK_TRANSACTION_HASHES))
         located = checkpoint(selection.locate_transactions(blocks, user_lists))
         run.start_writing("not_found", lists.entries(user_lists, "tx").join(located, ["chain", "entry"], "left_anti"))
         numbers = located.groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
-        return run.write("block_list", selection.with_list_position(numbers))
+        run.start_writing("block_list", numbers.drop("wanted"), _NUMBER_PER_LINE)
+        return selection.with_list_position(numbers)
 
 
 def replay_transactions(
@@ -97,20 +119,15 @@ def replay_transactions(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    hash_file: str | None = None,
     chain: str | None = None,
+    transactions: str | None = None,
 ) -> DataFrame:
-    """Write the listed transactions as fat JSON lines, each as if it were alone in its block.
+    """Write the listed ``transactions`` as fat JSON lines, each as if it were alone in its block.
 
-    That lets consumers who wait for a whole block act on them at once. The list is the archive's,
-    or else the hashes of ``chain`` in ``hash_file``. A block that lacks any receipt is held back.
+    That lets consumers who wait for a whole block act on them at once. A block that lacks any receipt,
+    even an unwanted transaction's, is held back.
     """
-    if hash_file is None:
-        wanted = Archive(spark, data_dir).table("user_lists")
-    elif chain is None:
-        raise ValueError("a file of hashes needs the chain that they belong to")
-    else:
-        wanted = lists.list_from_file(spark, hash_file, chain, "tx")
+    wanted = _user_lists(spark, data_dir, chain, tx=transactions)
     with Run.over_archive(spark, data_dir, out_dir) as run:
         chosen = selection.only_listed_transactions(settled_transactions(run, evm.BLOCKS), wanted)
         replayed = run.write("transactions", selection.as_if_alone(evm.fat_transactions(chosen)), JSON_LINES)

@@ -1,10 +1,10 @@
 """Jobs that count blocks and transactions per chain in the transaction feed.
 
 A block is counted when a chain first gets above its highest number so far, so a late or replacing
-block adds transactions but no block. For live feeds, give the same steps a stream from
-:func:`ledgerloom.streaming.statistics.combine_feeds`.
+block adds transactions but no block.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from ledgerloom.run import Run
 from ledgerloom.sources.archive import Archive
 from ledgerloom.storage import empty_table
 from ledgerloom.streaming import statistics
+from ledgerloom.streaming.increments import follow
 from ledgerloom.streaming.replay import replay
 
 
@@ -34,14 +35,23 @@ def chain_stats_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def chain_stats_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    feeds: Mapping[str, DataFrame] | None = None,
+    min_increments: int = 1,
 ) -> DataFrame:
     """Keep stored running totals of blocks and transactions per chain as rows arrive.
 
-    The result is the stored table as it ends up, one row per chain.
+    ``feeds`` replaces the archive with a stream for each chain, of typed rows or of JSON lines. The
+    result is the stored table as it ends up, one row per chain.
     """
     archive, step = Archive(spark, data_dir), statistics.update_totals
-    tables = replay(archive, ["tx_feed"], _countable, step, out_dir, min_increments=min_increments)
+    if feeds:
+        tables = follow(statistics.combine_feeds(feeds), step, out_dir)
+    else:
+        tables = replay(archive, ["tx_feed"], _countable, step, out_dir, min_increments=min_increments)
     return tables.latest(statistics.TOTALS).select("chain", "total_blocks", "total_tx", "last_block")
 
 

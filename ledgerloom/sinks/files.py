@@ -1,5 +1,6 @@
 """Tables as Parquet, JSON lines or CSV, written so that reading them back loses nothing."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +20,8 @@ HOURLY_FOLDERS = ("chain", "block_date", "block_hour")
 
 Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
 
+_log = logging.getLogger(__name__)
+
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _OPTIONS = {"json": _TIMESTAMPS, "csv": _TIMESTAMPS | _CSV}
@@ -34,12 +37,14 @@ class FileFormat:
         rows_per_file: The most rows in one file.
         bytes_per_file: A size limit, met by allowing only as many rows per file as would fit if
             all were as wide as the table's widest row is in JSON.
+        sorted_by: Columns by which a folder's rows ascend, through its files in the order of their names.
     """
 
     name: str = "parquet"
     folders: Sequence[str] = ()
     rows_per_file: int | None = None
     bytes_per_file: int | None = None
+    sorted_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.name not in FORMATS:
@@ -55,7 +60,8 @@ class FileFormat:
 
     def write(self, df: DataFrame, path: str) -> None:
         """Write ``df`` to a folder that does not exist yet."""
-        self.sized_for(df)._configure(self._encoded(df).write).save(path)
+        self._save(df, path)
+        _log.info("wrote %s", path)
 
     def start_stream(self, stream: DataFrame, path: str, progress: str, every: str | None = None) -> StreamingQuery:
         """Append a stream to a folder exactly once, with Spark's file sink. See :meth:`sized_for`."""
@@ -73,8 +79,9 @@ class FileFormat:
         if SharedPath(spark, path).exists():
             return False
         attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
-        self.write(df, attempt)
+        self._save(df, attempt)
         SharedPath(spark, attempt).move_to(path)
+        _log.info("wrote %s", path)
         return True
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -94,12 +101,17 @@ class FileFormat:
             reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(stored).load(path).withColumns(restore).select(*schema.names)
 
+    def _save(self, df: DataFrame, path: str) -> None:
+        self.sized_for(df)._configure(self._encoded(df).write).save(path)
+
     def _text_folders(self, schema: StructType) -> list[str]:
         """Folder columns that are percent-encoded, so that any name survives any file system."""
         return [column for column in self.folders if isinstance(schema[column].dataType, StringType)]
 
     def _encoded(self, df: DataFrame) -> DataFrame:
         df = df.withColumns({column: F.url_encode(column) for column in self._text_folders(df.schema)})
+        if self.sorted_by:
+            df = df.orderBy(*self.folders, *self.sorted_by)
         if self.name == "csv":
             return df.withColumns({field.name: F.to_json(field.name, _TIMESTAMPS) for field in _nested(df.schema)})
         if self.name == "log":

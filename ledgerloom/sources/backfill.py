@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.chains.blocks import distinct_blocks
 from ledgerloom.functions.numbers import hex_to_long
-from ledgerloom.functions.sql import project
+from ledgerloom.functions.sql import literal, project
 from ledgerloom.operators.joins import range_join
 from ledgerloom.run import read_records
 from ledgerloom.sources import lists
@@ -64,12 +64,6 @@ class NodeFetcher:
         return distinct_blocks(read_records(RowFeed(answers), self.layout))
 
 
-def single_range(spark: SparkSession, chain: str, start: int, end: int) -> DataFrame:
-    """A table of ranges that holds just this one."""
-    bounds = {"range_start": F.lit(start).cast("bigint"), "range_end": F.lit(end).cast("bigint")}
-    return spark.range(1).select(F.lit(chain).alias("chain")).withColumns(bounds)
-
-
 def request_batches(ranges: DataFrame, batch_size: int) -> DataFrame:
     """Cut ranges into rows (chain, numbers), in two steps so that no list gets long."""
     stride = batch_size * _BATCHES_PER_ROW
@@ -98,3 +92,11 @@ def backfill(ranges: DataFrame, fetcher: Fetcher, batch_size: int = 10) -> DataF
     fetched = fetcher.blocks(ranges, batch_size)
     blocks = range_join(fetched, ranges, ["chain"], point="block_number", start="range_start", end="range_end")
     return project(blocks, "*", batch=f"(block_number - range_start) DIV {batch_size:d}")
+
+
+def block_source(
+    spark: SparkSession, fetcher: Fetcher, chain: str, start: int, end: int, batch_size: int = 10
+) -> DataFrame:
+    """The :func:`backfill` of one chain's blocks from ``start`` to ``end``, both included."""
+    bounds = project(spark.range(1), chain=literal(chain), range_start=f"{start:d}L", range_end=f"{end:d}L")
+    return backfill(bounds, fetcher, batch_size)

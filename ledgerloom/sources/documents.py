@@ -55,6 +55,7 @@ class DocumentLayout:
         skip: SQL over ``doc`` for documents that are neither records nor faults, such as acknowledgements.
         batches: Whether a body may be a batch.
         body: SQL for the text to parse.
+        needs_text: Whether ``fields`` also use the whole body, under the name ``text``.
     """
 
     table: str
@@ -64,9 +65,10 @@ class DocumentLayout:
     required: tuple[str, ...]
     item: str = "doc.result"
     listed: bool = False
-    skip: str = "false"
+    skip: str | None = None
     batches: bool = True
     body: str = "body"
+    needs_text: bool = False
 
     @property
     def name(self) -> str:
@@ -85,29 +87,24 @@ class DocumentLayout:
         if self.kind and "kind" in raw.columns:
             raw = raw.where(f"kind = '{self.kind}'")
         envelope = [column for column in raw.columns if column not in ("body", "kind")]
-        bodies = project(raw, *envelope, body=self.body)
+        bodies = project(raw, *envelope, body=self.body, **({"text": "body"} if self.needs_text else {}))
         documents = split_documents(bodies, f"struct<{self.schema}, error string>", batches=self.batches)
-        documents = documents.where(f"NOT ({self.skip})")
+        items = self._items(documents.where(f"NOT ({self.skip})") if self.skip else documents)
 
-        carried = [*envelope, "position", "reason", "detail"]
-        items = project(documents, *carried, node_error="doc.error", entry_position="0", item=self.item)
-        carried.append("node_error")
-        if self.listed:
-            items = items.selectExpr(*carried, "posexplode(coalesce(item, array(NULL))) AS (entry_position, item)")
-
-        records = project(items, *carried, "entry_position", absent="item IS NULL", **self.fields)
+        place = [*envelope, "position", "entry_position"]
+        records = project(items, *place, "reason", "detail", "node_error", absent="item IS NULL", **self.fields)
         valid = " AND ".join(["NOT absent", *(f"{column} IS NOT NULL" for column in self.required)])
         reason = f"""CASE WHEN reason IS NOT NULL THEN reason WHEN {valid} THEN NULL
             WHEN node_error IS NOT NULL THEN 'error' WHEN absent THEN 'no_result' ELSE 'invalid' END"""
-        return project(
-            records,
-            *envelope,
-            "position",
-            "entry_position",
-            *self.fields,
-            reason=reason,
-            detail="coalesce(detail, node_error)",
-        )
+        return project(records, *place, *self.fields, reason=reason, detail="coalesce(detail, node_error)")
+
+    def _items(self, documents: DataFrame) -> DataFrame:
+        """One row per ``item`` of each document, or one with a null item where there should have been some."""
+        of_document = ["* EXCEPT (doc)", "doc.error AS node_error"]
+        if not self.listed:
+            return project(documents, *of_document, entry_position="0", item=self.item)
+        lists = project(documents, *of_document, entries=f"coalesce({self.item}, array(NULL))")
+        return lists.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (entry_position, item)")
 
 
 def receipt_layout(table: str, kind: str | None, receipt: str, fields: Mapping[str, str]) -> DocumentLayout:

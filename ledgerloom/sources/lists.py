@@ -11,17 +11,12 @@ from ledgerloom.functions.numbers import listed_number
 from ledgerloom.functions.sql import project
 
 
-def list_from_file(spark: SparkSession, path: str, chain: str, kind: str) -> DataFrame:
-    """A list from text files whose entries are separated by line breaks or commas."""
-    return _split_at_commas(spark.read.text(path), chain, kind)
-
-
-def list_from_text(spark: SparkSession, text: str, chain: str, kind: str) -> DataFrame:
-    """A list from comma-separated text."""
-    return _split_at_commas(spark.range(1).select(F.lit(text).alias("value")), chain, kind)
-
-
-def _split_at_commas(lines: DataFrame, chain: str, kind: str) -> DataFrame:
+def read_list(spark: SparkSession, text: str, chain: str, kind: str) -> DataFrame:
+    """A list from comma-separated text, or for ``@FILE`` from that file, where line breaks separate too."""
+    if text.startswith("@"):
+        lines = spark.read.text(text.removeprefix("@"))
+    else:
+        lines = spark.range(1).select(F.lit(text).alias("value"))
     entry = F.explode(F.split("value", ","))
     return lines.select(F.lit(chain).alias("chain"), F.lit(kind).alias("kind"), entry.alias("entry"))
 

@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 
 from ledgerloom.catalog import JOBS
 from ledgerloom.operators.response_audit import UnusableResponse
-from ledgerloom.sources import lists
 from ledgerloom.storage import new_folder, shared_folder
 from tests.comparison import assert_same_rows, expected_rows
 from tests.made_up import START, write_archive
@@ -50,8 +49,9 @@ def test_acknowledgements_are_no_faults(spark, tmp_path, folder):
 
 
 def test_replay_from_a_file_lists_the_blocks_held_back(spark, odd_archive, tmp_path, folder):
-    (tmp_path / "hashes").write_text("0xB2, 0xc3\n0xunknown\n")
-    replayed = JOBS["replay_transactions"](spark, odd_archive, folder, hash_file=f"{tmp_path}/hashes", chain="alpha")
+    hashes = tmp_path / "hashes"
+    hashes.write_text("0xB2, 0xc3\n0xunknown\n")
+    replayed = JOBS["replay_transactions"](spark, odd_archive, folder, transactions=f"@{hashes}", chain="alpha")
     ingested = expected_rows(odd_archive, "evm_transaction_ingest")
     wanted = [tx for tx in ingested if tx["chain"] == "alpha" and tx["hash"] in ("0xb2", "0xc3")]
     assert_same_rows(replayed.select("block_hash", "hash"), wanted)
@@ -60,13 +60,29 @@ def test_replay_from_a_file_lists_the_blocks_held_back(spark, odd_archive, tmp_p
     assert_same_rows(spark.read.parquet(f"{folder}/held_back"), incomplete)
 
 
-def test_list_entries_that_lead_nowhere_are_reported(spark, odd_archive, folder):
-    for name, kind, text, report in (
-        ("block_list_select", "block", "3, 0x1F,seven", "ill_formed_entries"),
-        ("blocks_of_transactions", "tx", "0xB2,seven", "not_found"),
-    ):
-        JOBS[name](spark, odd_archive, f"{folder}/{kind}", user_lists=lists.list_from_text(spark, text, "alpha", kind))
-        assert [row.entry for row in spark.read.parquet(f"{folder}/{kind}/{report}").collect()] == ["seven"]
+def test_ill_formed_entries_of_a_block_list_are_reported(spark, odd_archive, folder):
+    JOBS["block_list_select"](spark, odd_archive, folder, chain="alpha", blocks="3, 0x1F,seven", skip="0xb1")
+    assert [row.entry for row in spark.read.parquet(f"{folder}/ill_formed_entries").collect()] == ["seven"]
+
+
+def test_the_block_list_is_written_in_order_and_unknown_hashes_are_reported(finely_cut, odd_archive, folder):
+    wanted = {"chain": "alpha", "transactions": "0xa1,0xB2,seven"}
+    found = JOBS["blocks_of_transactions"](finely_cut, odd_archive, folder, **wanted)
+    lines = "".join(path.read_text() for path in sorted(Path(folder, "block_list", "chain=alpha").glob("*.csv")))
+    assert lines.split() == [str(row.block_number) for row in found.orderBy("list_position").collect()] != []
+    assert [row.entry for row in finely_cut.read.parquet(f"{folder}/not_found").collect()] == ["seven"]
+
+
+def test_a_trace_as_deep_as_the_evm_allows_is_flattened_and_stored_whole(spark, tmp_path, folder):
+    # A made-up trace whose innermost error is half of a surrogate pair.
+    body = '{"result":' + '{"calls":[' * 1025 + r'{"error":"\ud83d"}' + "]}" * 1025 + "}"
+    lookups = raw_rows("body", [body], kind="calls", tx_hash="0xa")
+    frames = raw_rows("body", ['{"params":{"result":"0xa"}}'], kind="pending")
+    archive = write_archive(tmp_path, pending_lookups=lookups, ws_frames=frames)
+    calls = JOBS["trace_call_flatten"](spark, archive).select("depth", "rolled_back")
+    assert sorted(map(tuple, calls.collect())) == [(depth, depth == 1025) for depth in range(1026)]
+    JOBS["mempool_trace_attach"](spark, archive, folder)
+    assert spark.read.parquet(f"{folder}/pending").first().call_trace.response == body
 
 
 def test_the_audit_file_has_a_line_per_reorganisation(spark, odd_archive, folder):

@@ -105,6 +105,16 @@ def test_a_large_archive_is_taken_in_more_increments(spark, odd_archive, folder)
     assert Tables(spark, folder).appended("blocks").count() == verdicts.count()
 
 
+def test_files_that_are_added_to_a_table_are_picked_up_by_the_next_run(spark, odd_archive, tmp_path, folder):
+    heads = Archive(spark, odd_archive).table("chain_heads")
+    middle = sorted(row.seq for row in heads.collect())[300]
+    for part in (heads.where(F.col("seq") < middle), heads.where(F.col("seq") >= middle)):
+        part.repartition(3).write.mode("append").parquet(f"{tmp_path}/chain_heads.parquet")
+        verdicts = JOBS["reorg_detect_stream"](spark, str(tmp_path), folder)
+    assert Tables(spark, folder).increments("verdicts") == [0, 1]
+    assert_same_rows(verdicts, expected_rows(odd_archive, "reorg_detect_stream"))
+
+
 def test_second_deliveries_are_dropped_across_restarts_and_late_rows_are_not(deliveries, folder):
     stream, deliver = deliveries
     for seqs in ((5, 6, 6), (6, 7), (1, 5)):
@@ -210,7 +220,7 @@ def test_totals_over_a_typed_feed_and_a_feed_of_json_lines(spark, odd_archive, t
         "from lines": text_feed(spark, str(tmp_path / "lines"), "", streaming=True),
         "alpha": Archive(spark, odd_archive).as_streams().table("tx_feed").where("chain = 'alpha'"),
     }
-    totals = follow(statistics.combine_feeds(feeds), statistics.update_totals, folder).latest(statistics.TOTALS)
+    totals = JOBS["chain_stats_stream"](spark, odd_archive, folder, feeds=feeds)
     expected = [row for row in expected_rows(odd_archive, "chain_stats_stream") if row["chain"] == "alpha"]
     expected.append({"chain": "from lines", "total_blocks": 3, "total_tx": 3, "last_block": 9})
-    assert_same_rows(totals.drop("last_seq"), expected)
+    assert_same_rows(totals, expected)
