@@ -15,6 +15,10 @@ BLOCK_REQUIRED = ("block_number", "block_hash", "stated_time")
 HELD_BACK = "held_back"
 
 
+class MissingReceipts(Exception):
+    """Raised in strict mode for blocks that would otherwise be held back."""
+
+
 def block_fields(
     *, number: str, block_hash: str, parent_hash: str, time: str, transaction_count: str, in_seconds: bool = True
 ) -> dict[str, str]:
@@ -56,11 +60,17 @@ def incomplete_blocks(with_receipts: DataFrame) -> DataFrame:
     return missing.groupBy(*BLOCK_KEY, "block_number").agg(F.count("*").alias("missing_receipts"))
 
 
-def settle(run: Run, transactions: DataFrame, receipt_records: DataFrame, report: str = HELD_BACK) -> DataFrame:
+def settle(
+    run: Run, transactions: DataFrame, receipt_records: DataFrame, *, report: str = HELD_BACK, strict: bool = False
+) -> DataFrame:
     """Transactions with their ``receipt``, leaving out whole blocks in which one is missing.
 
-    Those blocks are written to the ``report`` table so that they can be asked for again. Joining
-    against the written list lets Spark see that it is small and spare the transactions a shuffle.
+    Those blocks are written to the ``report`` table so that they can be asked for again; with
+    ``strict`` they then raise :class:`MissingReceipts`. Joining against the written list lets Spark
+    see that it is small and spare the transactions a shuffle.
     """
     with_receipts = checkpoint(attach_receipts(transactions, receipt_records))
-    return with_receipts.join(run.write(report, incomplete_blocks(with_receipts)), BLOCK_KEY, "left_anti")
+    held_back = run.write(report, incomplete_blocks(with_receipts))
+    if strict and not held_back.isEmpty():
+        raise MissingReceipts(f"the blocks listed in {run.path(report)} lack receipts")
+    return with_receipts.join(held_back, BLOCK_KEY, "left_anti")

@@ -73,6 +73,7 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--chain", default="ethereum", help="the name that rows get, unless they come from an archive")
     add("--work", required=True, help="the folder for saved progress, the quarantine and, by default, the output")
     add("--every", help='keep polling at this interval, such as "5 seconds"')
+    add("--strict", action="store_true", help="fail on a block that lacks a receipt instead of holding it back")
     add("--delimiter", default="\n", help="what separates messages in text files; empty for one message per file")
 
     add = parser.add_argument_group("output").add_argument
@@ -195,6 +196,7 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
         skip_list=user_list(args.skip, "skip"),
         transaction_list=user_list(args.transactions, "tx"),
         receipts=args.receipts != "none",
+        strict=args.strict,
         simulation=args.simulation,
         reorg_depth=args.reorg_depth,
         pass_repeats=args.pass_repeats,

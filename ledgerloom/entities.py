@@ -32,6 +32,7 @@ class Options:
         skip_list: A list whose ``skip`` entries are hashes of blocks to leave out.
         transaction_list: A list whose ``tx`` entries are the only transactions to take.
         receipts: False to make EVM receipts up instead of waiting for them.
+        strict: Whether a block that lacks a receipt fails the run instead of being held back.
         simulation: A tag that marks fat EVM transactions as coming from a simulated run.
         reorg_depth: In a stream, how many blocks to remember in order to report reorganisations
             and to drop blocks that come again.
@@ -44,6 +45,7 @@ class Options:
     skip_list: DataFrame | None = None
     transaction_list: DataFrame | None = None
     receipts: bool = True
+    strict: bool = False
     simulation: str | None = None
     reorg_depth: int = 0
     pass_repeats: bool = False
@@ -70,7 +72,7 @@ class Inputs:
         listed = evm.listed_transactions(self.blocks(evm.BLOCKS), with_header=self._with_headers, keep_empty=True)
         if not self.options.receipts:
             return evm.with_stand_in_receipts(listed)
-        return settle(self.run, listed, self.run.records(evm.RECEIPTS))
+        return settle(self.run, listed, self.run.records(evm.RECEIPTS), strict=self.options.strict)
 
     @cached_property
     def polled(self) -> DataFrame:
@@ -178,7 +180,8 @@ def _transactions_of_heads(inputs: Inputs) -> DataFrame:
 def _starknet_fat_transactions(inputs: Inputs) -> DataFrame:
     listed = starknet.listed_transactions(inputs.blocks(starknet.BLOCKS))
     receipts = inputs.run.records(starknet.RECEIPTS)
-    return starknet.fat_transactions(settle(inputs.run, listed, receipts, f"{HELD_BACK}.starknet"))
+    settled = settle(inputs.run, listed, receipts, report=f"{HELD_BACK}.starknet", strict=inputs.options.strict)
+    return starknet.fat_transactions(settled)
 
 
 ENTITIES = (

@@ -62,7 +62,8 @@ def whole_to_decimal(text: str) -> str:
 def integer_part(text: str) -> str:
     """A decimal number, plain or with an exponent, without its fraction, as decimal text."""
     plain = rf"regexp_extract({text}, r'^(-?[0-9]+)(\.[0-9]+)?\z', 1)"
-    expanded = f"split_part(string(try_cast({text} AS decimal(38,12))), '.', 1)"
+    number = f"try_cast({text} AS decimal(38,12))"
+    expanded = f"string(if({number} < 0, ceil({number}), floor({number})))"
     return whole_to_decimal(f"coalesce(nullif({plain}, ''), {expanded})")
 
 

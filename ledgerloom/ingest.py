@@ -16,7 +16,7 @@ from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Files, Output, Table
 from ledgerloom.sources.feeds import Feed
-from ledgerloom.storage import checkpoint, new_folder
+from ledgerloom.storage import checkpoint, in_few_files, new_folder
 from ledgerloom.streaming import increments
 
 Source = TypeVar("Source")
@@ -130,4 +130,5 @@ class Ingest:
         if self.envelope:
             alerts = self.envelope.wrap(alerts, "entity_key", "entity_digest", "rule_id")
         run.start(self.alert_output.write, run, Table(f"{entity.name}_alerts", alerts, "entity_key", "entity_ts"))
-        run.start_writing(f"{entity.name}_rule_failures", outcomes.where("error IS NOT NULL").drop("data", "tx_hash"))
+        failures = outcomes.where("error IS NOT NULL").drop("data", "tx_hash")
+        run.start_writing(f"{entity.name}_rule_failures", in_few_files(failures))

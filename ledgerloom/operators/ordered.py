@@ -35,7 +35,7 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """Cuts that divide the values of a number or time column into consecutive slices.
+    """Cuts that divide the values of ``position``, a number or time in SQL, into consecutive slices.
 
     Any cuts give the same results, and good ones give even tasks. They are constants, so a retried
     task puts every row in the same slice again.

@@ -100,6 +100,7 @@ def _judge_until_consistent(heads: DataFrame, memory: DataFrame, depth: int) ->
         .groupBy(*_SLICE_KEY)
         .applyInArrow(lambda rows: _last_fresh_heads(rows, depth), _SLICED_SCHEMA)
     )
+    # A chain's tails are few: a fixed number of heads for each of at most ``MAX_SLICES`` slices.
     assumed = checkpoint(
         tails.unionByName(memory)
         .groupBy("chain")

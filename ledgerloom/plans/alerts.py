@@ -23,7 +23,7 @@ from ledgerloom.sinks.outputs import Table, Webhook
 from ledgerloom.sinks.webhook import DryRunSender
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION, once_per_seq
-from ledgerloom.storage import checkpoint
+from ledgerloom.storage import checkpoint, in_few_files
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow
 from ledgerloom.streaming.replay import replay
@@ -91,7 +91,7 @@ def _run_feed_rule(spark: SparkSession, data_dir: str, out_dir: str | None, rule
     with Run.over_archive(spark, data_dir, out_dir) as run:
         if rule.can_fail:
             outcomes = checkpoint(outcomes)
-            run.start_writing("rule_failures", outcomes.where("failed").select("seq", "chain"))
+            run.start_writing("rule_failures", in_few_files(outcomes.where("failed").select("seq", "chain")))
         return run.write(alerts.ALERTS, outcomes.where("NOT failed").drop("failed"))
 
 

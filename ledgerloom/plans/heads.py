@@ -8,6 +8,7 @@ from ledgerloom.operators import finality, forks, gaps, reorg
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import CSV
 from ledgerloom.sources.archive import Archive
+from ledgerloom.storage import in_few_files
 from ledgerloom.streaming import heads, transaction_table
 from ledgerloom.streaming.replay import replay
 
@@ -46,7 +47,7 @@ def reorg_displaced_blocks(
     """
     judgement = reorg.judge_heads(Archive(spark, data_dir).table("chain_heads").drop("parent_hash"), depth)
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        run.start_writing("audit", reorg.audit_lines(judgement.verdicts), CSV)
+        run.start_writing("audit", in_few_files(reorg.audit_lines(judgement.verdicts)), CSV)
         return run.write("displaced", reorg.displaced_blocks(judgement))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.response_audit import classify_responses, count_outcomes, require_all_ok
 from ledgerloom.run import QUARANTINE, Run
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.storage import checkpoint
+from ledgerloom.storage import checkpoint, in_few_files
 
 _RESPONSE_TABLES = ("evm_blocks", "evm_receipts", "btc_responses", "node_responses")
 
@@ -22,5 +22,5 @@ def rpc_response_audit(
         items = checkpoint(classify_responses(tagged_union({name: run.feed.raw(name) for name in _RESPONSE_TABLES})))
         if strict:
             require_all_ok(items)
-        run.start_writing(QUARANTINE, items.where("outcome <> 'ok'"))
+        run.start_writing(QUARANTINE, in_few_files(items.where("outcome <> 'ok'")))
         return run.write("outcomes", count_outcomes(items))

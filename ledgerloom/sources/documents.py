@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.json_text import json_objects, rename_field
 from ledgerloom.functions.sql import project
+from ledgerloom.storage import in_few_files
 
 # The order in which records arrived: by body, by document in the body, by entry in the document.
 ARRIVAL = ("seq", "position", "entry_position")
@@ -128,4 +129,5 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame, *keep: str) -> DataFrame:
     """The parsed rows that hold no record; ``seq`` leads back to the full text."""
-    return parsed.where("reason IS NOT NULL").select("seq", "received_at", "chain", "reason", "detail", *keep)
+    columns = ["seq", "received_at", "chain", "reason", "detail", *keep]
+    return in_few_files(parsed.where("reason IS NOT NULL").select(*columns))

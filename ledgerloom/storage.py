@@ -53,6 +53,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Gather rare rows before they are written, or each input partition would leave a tiny file."""
+    return df.hint("rebalance")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer drops from the joins and unions it is part of."""
     rows = f"array<struct<{schema}>>" if isinstance(schema, str) else ArrayType(schema)

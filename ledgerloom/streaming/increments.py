@@ -11,12 +11,13 @@ pre-aggregates, splits hot chains over many tasks and shares its logic with the
 
 import logging
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,7 @@ from ledgerloom.sources.feeds import Feed, RowFeed
 from ledgerloom.storage import SharedPath, checkpoint, empty_table, new_folder
 
 INCREMENT = "increment"
+SEEN_IN = "seen_in"
 PROGRESS = "_progress"
 RESTARTS = Retry(attempts=3)
 
@@ -54,11 +56,7 @@ class Increment(Run):
 
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
         """What the increment before this one wrote to a table; no rows for the first."""
-        return self.written_by([self.number - 1] if self.number else [], name, schema)
-
-    def written_by(self, numbers: Iterable[int], name: str, schema: StructType | str) -> DataFrame:
-        """What the increments with these numbers wrote to a table."""
-        return self._read([self._folder_of(name, number, 1) for number in numbers], schema)
+        return self._read([self._folder_of(name, self.number - 1)] if self.number else [], schema)
 
     def history(self, name: str, schema: StructType | str) -> DataFrame:
         """What all earlier increments wrote to a table.
@@ -79,7 +77,16 @@ class Increment(Run):
         history = self.history(name, schema)
         return checkpoint(with_keys(history, checkpoint(keys.distinct()))) if self.number else history
 
-    def _folder_of(self, name: str, first: int, length: int) -> str:
+    def look_up_indexed(self, name: str, schema: StructType | str, index: DataFrame) -> DataFrame:
+        """Like :meth:`look_up` for a table that is too large to scan.
+
+        ``index`` holds stored keys, each with an increment that it was ``seen_in``. Only those are read.
+        """
+        numbers = index.agg(F.collect_set(SEEN_IN)).first()[0] if self.number else []
+        rows = self._read([self._folder_of(name, number) for number in numbers], schema)
+        return with_keys(rows, index.drop(SEEN_IN)) if numbers else rows
+
+    def _folder_of(self, name: str, first: int, length: int = 1) -> str:
         if length == 1:
             return f"{self.folder}/{name}/{INCREMENT}={first}"
         merged = f"{self.folder}/{name}.merged/{first}-{first + length - 1}"

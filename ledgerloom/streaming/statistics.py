@@ -10,12 +10,11 @@ from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import MS_PER_MINUTE, round_down
 from ledgerloom.operators import chain_stats
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
-from ledgerloom.operators.joins import with_keys
 from ledgerloom.operators.ordered import Slicing
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
 from ledgerloom.storage import checkpoint
-from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
+from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
 
 TOTALS = "totals"
 COUNTERS = "counters"
@@ -87,7 +86,8 @@ def count_throughput(increment: Increment, feed: DataFrame) -> None:
     )
     sighting_schema = "chain string, block_hash string, window_start timestamp, seen_in int"
     sightings = increment.look_up(_COUNTED_BLOCKS, sighting_schema, feed.select(*BLOCK_KEY))
-    fresh = increment.write(_COUNTED_ROWS, _not_counted_yet(increment, rows, sightings))
+    counted = increment.look_up_indexed(_COUNTED_ROWS, rows.schema, sightings.select(*BLOCK_KEY, SEEN_IN))
+    fresh = increment.write(_COUNTED_ROWS, rows.join(counted, TRANSACTION_KEY, "left_anti"))
 
     block_window = [*BLOCK_KEY, "window_start"]
     known = project(sightings, *block_window, known="true").distinct()
@@ -106,13 +106,5 @@ def throughput_windows(tables: Tables) -> DataFrame:
     return last_per_key(tables.versions(WINDOWS), _WINDOW_KEY, [INCREMENT]).drop(INCREMENT)
 
 
-def _not_counted_yet(increment: Increment, rows: DataFrame, sightings: DataFrame) -> DataFrame:
-    if sightings.isEmpty():
-        return rows
-    increments = sightings.agg(F.collect_set("seen_in")).first()[0]
-    counted = with_keys(increment.written_by(increments, _COUNTED_ROWS, rows.schema), sightings.select(*BLOCK_KEY))
-    return rows.join(counted, TRANSACTION_KEY, "left_anti")
-
-
 def _summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY
-from ledgerloom.operators.joins import lookup_join, with_keys
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.sources.transaction_feed import IS_TRANSACTION
-from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
+from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
 
 TRANSACTIONS = "transactions"
 WINNERS = "winning_blocks"
@@ -48,10 +48,9 @@ def merge_transactions(increment: Increment, rows: DataFrame) -> None:
     transaction. Increments may come in any order and may overlap.
     """
     winners = increment.write(WINNERS, _winners(increment, rows))
-    changed = rows.where(f"source = 'tx_feed' AND {IS_TRANSACTION}").select(*_COLUMNS)
-    if increment.number:
-        stored = increment.history(TRANSACTIONS, changed.schema)
-        changed = changed.unionByName(with_keys(stored, winners.where("replaced").select(*NUMBER_KEY)).distinct())
+    arrived = rows.where(f"source = 'tx_feed' AND {IS_TRANSACTION}").select(*_COLUMNS)
+    affected = project(winners, *NUMBER_KEY, seen_in="explode(replaces_rows_of)")
+    changed = arrived.unionByName(increment.look_up_indexed(TRANSACTIONS, arrived.schema, affected).distinct())
     judged = project(changed.join(winners, NUMBER_KEY), *_COLUMNS, deleted="block_hash <> claim.block_hash")
     increment.start_writing(TRANSACTIONS, judged)
 
@@ -66,14 +65,22 @@ def current_transactions(tables: Tables) -> DataFrame:
 
 
 def _winners(increment: Increment, rows: DataFrame) -> DataFrame:
-    """The strongest ``claim`` so far to each number in ``rows``, and whether it ``replaced`` a block."""
+    """The strongest ``claim`` so far to each number in ``rows``.
+
+    Where another block held the number until now, ``replaces_rows_of`` lists the increments that saw it.
+    """
     claim = struct_of(announced="source = 'chain_heads'", seq="seq", block_hash="block_hash")
     claims = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("claim"))
-    earlier = increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY))
-    holders = earlier.groupBy(*NUMBER_KEY).agg(F.max("claim").alias("holder"))
+    claims = claims.withColumn(SEEN_IN, F.lit(increment.number))
+    holders = (
+        increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY))
+        .groupBy(*NUMBER_KEY)
+        .agg(F.max("claim").alias("holder"), F.collect_set(SEEN_IN).alias("seen_before"))
+    )
     return project(
         claims.join(holders, NUMBER_KEY, "left"),
         *NUMBER_KEY,
+        SEEN_IN,
         claim="greatest(claim, holder)",
-        replaced="(claim > holder AND claim.block_hash <> holder.block_hash) IS TRUE",
+        replaces_rows_of="if(claim > holder AND claim.block_hash <> holder.block_hash, seen_before, NULL)",
     )

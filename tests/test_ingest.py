@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.chains.blocks import MissingReceipts
 from ledgerloom.entities import ALIASES, ENTITIES, Options, find_entity
 from ledgerloom.ingest import Ingest
 from ledgerloom.rules import stock
@@ -78,6 +79,11 @@ def test_aliases_resolve_and_unknown_names_are_refused():
         Ingest(["block", "receipt"])
 
 
+def test_a_strict_run_fails_on_missing_receipts(spark, odd_archive):
+    with pytest.raises(MissingReceipts, match="held_back"):
+        Ingest(["log"], options=Options(strict=True)).run(spark, Archive(spark, odd_archive))
+
+
 def test_an_entity_can_have_its_own_feed_and_output(spark, sample_archive, tmp_path, folder, capsys):
     (tmp_path / "transfers.csv").write_text("0xtoken,0xfrom,0xto,5,0xhash,0,1,2\n")
     own_feed = RowFeed(text_feed(spark, f"{tmp_path}/transfers.csv", "c"))

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from inspect import getdoc, signature
+from pathlib import Path
 
 import pytest
 
@@ -72,5 +73,7 @@ def test_on_empty_tables(name, request, result_of):
     assert result_of(request.node) == []
 
 
-def test_every_job_says_what_it_does():
-    assert [name for name, job in JOBS.items() if not getdoc(job)] == []
+def test_the_list_of_jobs_is_up_to_date():
+    listed = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text().replace("`", "")
+    summaries = {name: getdoc(job).splitlines()[0].replace("`", "") for name, job in JOBS.items()}
+    assert [name for name, summary in summaries.items() if f"| {name} | {summary} |" not in listed] == []
