@@ -15,8 +15,8 @@ from ledgerloom.catalog import JOBS
 from ledgerloom.entities import ENTITIES, Options
 from ledgerloom.functions.addresses import ADDRESS_FORMATS
 from ledgerloom.ingest import Ingest
-from ledgerloom.rules.engine import load_sql_rules
 from ledgerloom.rules.events import Envelope
+from ledgerloom.rules.files import RuleFile
 from ledgerloom.session import session_builder
 from ledgerloom.sinks.files import FileFormat
 from ledgerloom.sinks.outputs import parse_output
@@ -109,7 +109,7 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--pass-repeats", action="store_true", help="pass on blocks that come again unchanged")
 
     add = parser.add_argument_group("rules").add_argument
-    add("--rules", metavar="FILE", help="SQL rules as JSON lines, read again for every increment")
+    add("--rules", metavar="FILE", help="SQL rules as JSON lines, or a .py file with RULES; may change at any time")
     add("--alerts", metavar="OUTPUT", help="where the rules' results go")
     add("--plain-alerts", action="store_true", help="send the results without an event envelope")
 
@@ -209,7 +209,7 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
         address_format=args.address_format,
         replay=args.replay,
         limit=args.limit,
-        rules=partial(load_sql_rules, spark, args.rules) if args.rules else (),
+        rules=RuleFile(spark, args.rules) if args.rules else (),
         alert_output=output(args.alerts or args.work),
         envelope=None if args.plain_alerts else Envelope(),
     )

@@ -11,7 +11,7 @@ from ledgerloom.entities import Entity, Inputs, Options, find_entity
 from ledgerloom.functions.addresses import format_addresses
 from ledgerloom.functions.sql import project
 from ledgerloom.operators import selection
-from ledgerloom.rules.engine import Rule, apply_rules
+from ledgerloom.rules.engine import Rule, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Files, Output, Table
@@ -125,7 +125,7 @@ class Ingest:
             "entity_ts": entity.time,
             "entity_digest": "xxhash64(to_json(struct(*)))",
         }
-        outcomes = checkpoint(apply_rules(project(rows, "*", **about), rules, keep=["chain", *about]))
+        outcomes = run_rules(project(rows, "*", **about), rules, keep=["chain", *about])
         alerts = outcomes.where("error IS NULL").drop("error")
         if self.envelope:
             alerts = self.envelope.wrap(alerts, "entity_key", "entity_digest", "rule_id")

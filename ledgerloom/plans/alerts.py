@@ -16,7 +16,7 @@ from ledgerloom.functions.sql import project
 from ledgerloom.retry import Retry
 from ledgerloom.rules import stock, store
 from ledgerloom.rules.conditions import compile_conditions
-from ledgerloom.rules.engine import Rule, SqlRule, apply_rules
+from ledgerloom.rules.engine import Rule, SqlRule, apply_rules, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Table, Webhook
@@ -150,7 +150,7 @@ def user_script_rules(
     One row per message, rule and returned field. A rule that raises an error yields nothing for that
     row and stops nothing; ``rule_failures`` counts these per rule.
     """
-    outcomes = checkpoint(apply_rules(once_per_seq(Archive(spark, data_dir).table("tx_feed")), rules, ["seq"]))
+    outcomes = run_rules(once_per_seq(Archive(spark, data_dir).table("tx_feed")), rules, keep=["seq"])
     failures = (
         outcomes.where("error IS NOT NULL")
         .groupBy("rule_id")

@@ -7,14 +7,22 @@ from functools import partial, reduce
 from types import MappingProxyType
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import errors
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from ledgerloom.functions.sql import let, literal, project, struct_of
+from ledgerloom.storage import checkpoint
 
-# Every SQL rule becomes part of one query plan, which bounds how many there can be.
-MAX_SQL_RULES = 1000
+# What an expression raises on a bad value. Any other error is not a rule's fault and is passed on.
+_VALUE_ERRORS = (
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
 
 
 @dataclass(frozen=True)
@@ -25,8 +33,8 @@ class SqlRule:
         rule_id: The rule's name.
         fields: What it reports, as SQL over the row. It should include ``tx_hash``.
         when: The rows on which it fires.
-        fails_when: The rows that it cannot judge. Spark cannot catch an error inside an
-            expression, so a rule names these rows here or uses the ``try_`` functions.
+        fails_when: The rows that it cannot judge. A rule should name these here or use the ``try_``
+            functions, since an error inside an expression costs it all its results.
         given: Values that are computed once per row and that the rest of the rule uses by name.
     """
 
@@ -80,13 +88,22 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
     return project(reduce(DataFrame.unionByName, parts), "*", tx_hash="coalesce(data['tx_hash'], '')")
 
 
-def load_sql_rules(spark: SparkSession, path: str) -> list[SqlRule]:
-    """Read rules from JSON lines that have the attributes of :class:`SqlRule`."""
-    schema = "rule_id string, fields map<string, string>, when string, fails_when string, given map<string, string>"
-    stored = spark.read.schema(schema).json(path, mode="FAILFAST").take(MAX_SQL_RULES + 1)
-    if len(stored) > MAX_SQL_RULES:
-        raise ValueError(f"{path} holds more than {MAX_SQL_RULES} rules; use the rule store for that many")
-    return [SqlRule(**{name: value for name, value in row.asDict().items() if value is not None}) for row in stored]
+def run_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
+    """Compute and keep the outcomes of :func:`apply_rules`, even if a SQL rule raises an error.
+
+    Spark cannot catch an error for a single row. The rule at fault is found by halving the rules,
+    and is reported as failed on all of these rows.
+    """
+    try:
+        return checkpoint(apply_rules(rows, rules, keep))
+    except _VALUE_ERRORS as error:
+        if half := len(rules) // 2:
+            return run_rules(rows, rules[:half], keep).unionByName(run_rules(rows, rules[half:], keep))
+        if not rules or isinstance(rules[0], ScriptRule):
+            raise
+        logging.getLogger(__name__).error("rule %s has failed: %s", rules[0].rule_id, error.getCondition())
+        failed = apply_rules(rows, [SqlRule(rules[0].rule_id, {"tx_hash": "''"}, fails_when="true")], keep)
+        return failed.withColumn("error", F.lit(error.getCondition() or type(error).__name__))
 
 
 def _apply_sql_rules(rows: DataFrame, rules: Sequence[SqlRule], keep: Sequence[str]) -> DataFrame:
@@ -107,7 +124,7 @@ def _outcome(rule: SqlRule) -> str:
 def _compiles(rule: SqlRule, rows: DataFrame) -> bool:
     try:
         rows.selectExpr(_outcome(rule))
-    except AnalysisException as error:
+    except errors.AnalysisException as error:
         logging.getLogger(__name__).error("rule %s is left out: %s", rule.rule_id, error.getCondition())
         return False
     return True

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ledgerloom.functions.times import utc_date, utc_hour
-from ledgerloom.storage import SharedPath
+from ledgerloom.storage import PARQUET_OPTIONS, SharedPath
 
 # "text" writes a table's only column as it is; "log" writes each row as one readable line.
 FORMATS = ("parquet", "json", "csv", "text", "log")
@@ -24,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_OPTIONS = {"json": _TIMESTAMPS, "csv": _TIMESTAMPS | _CSV}
+_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": _TIMESTAMPS, "csv": _TIMESTAMPS | _CSV}
 
 
 @dataclass(frozen=True)

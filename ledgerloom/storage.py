@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Ledger tables are mostly hashes, for which light Zstandard is both faster and smaller than dictionaries.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -49,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

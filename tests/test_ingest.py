@@ -10,6 +10,7 @@ from ledgerloom.chains.blocks import MissingReceipts
 from ledgerloom.entities import ALIASES, ENTITIES, Options, find_entity
 from ledgerloom.ingest import Ingest
 from ledgerloom.rules import stock
+from ledgerloom.rules.files import RuleFile
 from ledgerloom.sinks.outputs import Console, Discard, LakeFiles
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, text_feed
@@ -144,7 +145,8 @@ def test_command_line_exports_transactions_and_counts_them(spark, sample_archive
 def test_a_stream_of_text_files_picks_up_changed_rules(spark, tmp_path, folder):
     inbox, rules = tmp_path / "inbox", tmp_path / "rules.json"
     inbox.mkdir()
-    job = Ingest(["transfer.etl"], Discard(), rules=lambda: cli.load_sql_rules(spark, str(rules)), envelope=None)
+    rules.touch()
+    job = Ingest(["transfer.etl"], Discard(), rules=RuleFile(spark, str(rules)), envelope=None)
     (query,) = job.start(text_feed(spark, str(inbox), "c", streaming=True), folder, every="50 milliseconds")
     try:
         for rule_id in ("first", "second"):
