@@ -7,8 +7,8 @@ from ledgerloom.functions.addresses import ADDRESS_FORMATS
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import utc_date
 from ledgerloom.operators.dedupe import first_per_key, top_per_key
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION, latest_transactions
 from ledgerloom.sources.documents import ARRIVAL
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION, latest_transactions
 
 _BLOCK_DATE = utc_date("unix_millis(block_time)")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
-from ledgerloom.sources.transaction_feed import latest_transactions
+from ledgerloom.operators.transaction_feed import latest_transactions
 from ledgerloom.storage import materialize
 
 _ADDRESS = ["chain", "address"]

@@ -8,7 +8,7 @@ from ledgerloom.functions.addresses import topic_to_address
 from ledgerloom.functions.big_sums import big_max, big_min, big_sum
 from ledgerloom.functions.numbers import hex_to_decimal, is_word
 from ledgerloom.functions.sql import project, struct_of
-from ledgerloom.sources.transaction_feed import latest_transactions
+from ledgerloom.operators.transaction_feed import latest_transactions
 
 
 def fungible_transfers(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED, attach_receipts, block_fields
 from ledgerloom.functions.addresses import topic_to_address
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_int, hex_to_long
-from ledgerloom.functions.sql import each, length_of, or_empty, project, struct_of, unchanged
+from ledgerloom.functions.sql import each, length_of, or_empty, pick, project, struct_of, unchanged
 from ledgerloom.sources.documents import DocumentLayout, receipt_layout, texts
 
 # Keccak-256 of Transfer(address,address,uint256). Ingestion goes by its first eight bytes.
@@ -111,34 +111,36 @@ HEADS = DocumentLayout(
     batches=False,
 )
 
-_RECEIPT_KEY = {"block_hash": "item.blockHash", "hash": "item.transactionHash"}
 _LOG = struct_of(
     log_index=hex_to_int("log.logIndex"), address="log.address", data="log.data", topics=or_empty("log.topics")
 )
+_RECEIPT_FIELDS = {
+    "cumulative_gas_used": f"coalesce({hex_to_long('item.cumulativeGasUsed')}, 0)",
+    "gas_used": f"coalesce({hex_to_long('item.gasUsed')}, 0)",
+    "contract_address": "item.contractAddress",
+    "status": hex_to_int("item.status"),
+    "effective_gas_price": hex_to_decimal("item.effectiveGasPrice"),
+    "logs": each("item.logs", "log", _LOG),
+}
 
-RECEIPTS = receipt_layout(
-    "evm_receipts",
-    None,
-    receipt=f"""{texts("blockHash transactionHash cumulativeGasUsed gasUsed contractAddress status")},
-        effectiveGasPrice string, logs array<struct<{texts("logIndex address data")}, topics array<string>>>""",
-    fields={
-        **_RECEIPT_KEY,
-        "receipt": struct_of(
-            cumulative_gas_used=f"coalesce({hex_to_long('item.cumulativeGasUsed')}, 0)",
-            gas_used=f"coalesce({hex_to_long('item.gasUsed')}, 0)",
-            contract_address="item.contractAddress",
-            status=hex_to_int("item.status"),
-            effective_gas_price=hex_to_decimal("item.effectiveGasPrice"),
-            logs=each("item.logs", "log", _LOG),
-        ),
-    },
-)
-RECEIPT_LOG_COUNTS = receipt_layout(
-    "evm_receipts",
-    None,
-    receipt=f"{texts('blockHash transactionHash')}, logs array<struct<logIndex string>>",
-    fields={**_RECEIPT_KEY, "receipt": struct_of(log_count=length_of("item.logs"))},
+
+def _receipts(schema: str, fields: dict[str, str]) -> DocumentLayout:
+    return receipt_layout(
+        "evm_receipts",
+        None,
+        receipt=f"{texts('blockHash transactionHash')}, {schema}",
+        fields={"block_hash": "item.blockHash", "hash": "item.transactionHash", "receipt": struct_of(**fields)},
+    )
+
+
+# Logs are most of a receipt's bytes, so jobs that can do without them have layouts of their own.
+RECEIPTS = _receipts(
+    f"""{texts("cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice")},
+    logs array<struct<{texts("logIndex address data")}, topics array<string>>>""",
+    _RECEIPT_FIELDS,
 )
+RECEIPT_OUTCOMES = _receipts(texts("gasUsed status"), pick(_RECEIPT_FIELDS, "gas_used", "status"))
+RECEIPT_LOG_COUNTS = _receipts("logs array<struct<logIndex string>>", {"log_count": length_of("item.logs")})
 
 
 def headers(blocks: DataFrame, *keep: str) -> DataFrame:

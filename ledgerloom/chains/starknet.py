@@ -62,6 +62,8 @@ _HEADER_COLUMNS = [
     "ts",
     "l1_gas_price",
 ]
+BLOCK_HEADERS = BLOCKS.only(*_HEADER_COLUMNS)
+
 _SENDER = "coalesce(tx.sender_address, '')"
 
 

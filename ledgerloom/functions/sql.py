@@ -28,7 +28,8 @@ def struct_of(*columns: str, **computed: str) -> str:
 
 def let(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for ``value`` evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    # A fold over no elements hands its start straight to its finishing function, without copying it.
+    return f"aggregate(array(), {value}, (start, _) -> start, {name} -> {body})"
 
 
 def or_empty(items: str) -> str:

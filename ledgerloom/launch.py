@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.backfill import listed_batches, locate_on_nodes
 from ledgerloom.ingest import Ingest
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.backfill import listed_batches, locate_on_nodes
 from ledgerloom.sources.feeds import RowFeed, kafka_feed, text_feed
 from ledgerloom.sources.live import Following, fetch_blocks, poll_pools
 from ledgerloom.sources.nodes import NODE_FAMILIES, EvmNode, HttpTransport, Node

@@ -13,7 +13,7 @@ from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import round_down
 from ledgerloom.operators.ordered import Slicing, preceding
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.storage import checkpoint
 
 TOTALS_SCHEMA = "chain string, total_blocks bigint, total_tx bigint, last_block bigint, last_seq bigint"

@@ -38,13 +38,6 @@ def listed_blocks(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
     return blocks.join(with_list_position(numbers), ["chain", "block_number"])
 
 
-def locate_transactions(blocks: DataFrame, user_lists: DataFrame) -> DataFrame:
-    """Each ``tx`` ``entry`` with every ``block_number`` at which a block lists it."""
-    listed = project(blocks, "chain", "block_number", hash="explode(transactions.hash)")
-    wanted = only_listed_transactions(listed, user_lists)
-    return project(wanted, "chain", "block_number", entry="lower(hash)").distinct()
-
-
 def as_if_alone(fat_transactions: DataFrame) -> DataFrame:
     """Fat transactions for replay: each is the first and only one of its block."""
     return fat_transactions.withColumns(

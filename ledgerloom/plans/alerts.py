@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.chains import icp
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION, once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import stock, store
 from ledgerloom.rules.conditions import compile_conditions
@@ -22,7 +23,6 @@ from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Table, Webhook
 from ledgerloom.sinks.webhook import DryRunSender
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION, once_per_seq
 from ledgerloom.storage import checkpoint, in_few_files
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow

@@ -216,8 +216,9 @@ def evm_head_block_join(spark: SparkSession, data_dir: str, out_dir: str | None
     One row per distinct head. It is ``complete`` if the block and all its receipts have come;
     otherwise its list of transactions is empty.
     """
+    payments = evm.block_layout(texts("hash from to value"))
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        heads, blocks, receipts = run.records_of(evm.HEADS, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS)
+        heads, blocks, receipts = run.records_of(evm.HEADS, payments, evm.RECEIPT_OUTCOMES)
         nested = [*_PAYMENT, "gas_used", "status"]
         completed = evm.heads_with_transactions(distinct_blocks(heads), distinct_blocks(blocks), receipts, nested)
         written = run.write("blocks", completed)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import HOURLY_FOLDERS, FileFormat, by_block_hour
 from ledgerloom.sinks.messages import keyed_messages, topic_per_chain
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.sources.transaction_feed import once_per_seq
 from ledgerloom.storage import checkpoint, new_folder
 
 _BLOCK_MS = "unix_millis(block_time)"

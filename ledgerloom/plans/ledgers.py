@@ -18,7 +18,7 @@ def icp_ledger_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     One row per chain and height, however the pages overlap.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("blocks", icp.ledger_blocks(run.records(icp.LEDGER_PAGES)))
+        return run.write("blocks", icp.ledger_blocks(run.records(icp.LEDGER_PAGES.only("ts", "parent_hash"))))
 
 
 def icp_ledger_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def icp_rosetta_transaction_ingest(spark: SparkSession, data_dir: str, out_dir:
 def starknet_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of Starknet blocks, one row per chain and hash."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("blocks", starknet.headers(distinct_blocks(run.records(starknet.BLOCKS))))
+        return run.write("blocks", starknet.headers(distinct_blocks(run.records(starknet.BLOCK_HEADERS))))
 
 
 def starknet_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,8 +64,8 @@ def starknet_fat_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     header out.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        listed = starknet.listed_transactions(distinct_blocks(run.records(starknet.BLOCKS)))
-        settled = settle(run, listed, run.records(starknet.RECEIPTS))
+        blocks, receipts = run.records_of(starknet.BLOCKS, starknet.RECEIPTS)
+        settled = settle(run, starknet.listed_transactions(distinct_blocks(blocks)), receipts)
         return run.write("transactions", starknet.fat_transactions(settled)).drop("block")
 
 
@@ -75,8 +75,8 @@ def vechain_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     The count comes from the block's expanded form and is null while that has not arrived.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        blocks, counts = (distinct_blocks(run.records(layout)) for layout in (vechain.BLOCKS, vechain.CLAUSE_COUNTS))
-        return run.write("blocks", vechain.headers(blocks, counts))
+        blocks, counts = run.records_of(vechain.BLOCKS, vechain.CLAUSE_COUNTS)
+        return run.write("blocks", vechain.headers(distinct_blocks(blocks), distinct_blocks(counts)))
 
 
 def vechain_clause_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,8 @@ def stellar_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     These count the distinct transactions on the pages that have arrived, not what the ledger states.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("ledgers", stellar.ledgers(run.records(stellar.LEDGERS), run.records(stellar.PAGES)))
+        ledgers, pages = run.records_of(stellar.LEDGERS, stellar.PAGES.only("operation_count"))
+        return run.write("ledgers", stellar.ledgers(ledgers, pages))
 
 
 def stellar_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,7 +113,8 @@ def stellar_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str
     They are numbered through the ledger in the order of arrival. Pages without their ledger yield nothing.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("transactions", stellar.transactions(run.records(stellar.LEDGERS), run.records(stellar.PAGES)))
+        ledgers, pages = run.records_of(stellar.LEDGERS, stellar.PAGES)
+        return run.write("transactions", stellar.transactions(ledgers, pages))
 
 
 def stellar_result_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from ledgerloom.analytics import activity, failure_model, fund_flow, tokens
 from ledgerloom.chains import bitcoin, evm, icp, solana, starknet, stellar, vechain
 from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.transaction_feed import latest_transactions
 from ledgerloom.run import Run, read_records
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.sources.transaction_feed import latest_transactions
 from ledgerloom.storage import checkpoint
 
 _BLOCKS_OF_FAMILY = {

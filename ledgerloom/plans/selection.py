@@ -7,18 +7,18 @@ In their place a job can be given the lists of one ``chain``, each as comma-sepa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.backfill import ArchiveFetcher, Fetcher, backfill
 from ledgerloom.chains import evm
-from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, winning_blocks
+from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, settle, winning_blocks
 from ledgerloom.functions.sql import project, unchanged
 from ledgerloom.operators import selection
-from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run, read_records
 from ledgerloom.sinks.files import JSON_LINES, FileFormat
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.backfill import ArchiveFetcher, Fetcher, backfill
+from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.storage import checkpoint
+from ledgerloom.storage import checkpoint, materialize
 
 _BLOCK_OUTLINES = evm.BLOCK_HEADERS.only("ts", "transaction_count")
 _NUMBER_PER_LINE = FileFormat("csv", folders=["chain"], sorted_by=["block_number"])
@@ -34,6 +34,13 @@ def _user_lists(spark: SparkSession, data_dir: str, chain: str | None, **by_kind
     return tagged_union({kind: lists.read_list(spark, text, chain, kind) for kind, text in given.items()}, "kind")
 
 
+def _locate_transactions(block_records: DataFrame, user_lists: DataFrame) -> DataFrame:
+    """Each ``tx`` ``entry`` with every block that lists it. Of a block, only its hashes are shuffled."""
+    outlines = project(block_records, *BLOCK_KEY, *ARRIVAL, "block_number", hashes="transactions.hash")
+    listed = project(distinct_blocks(outlines), *BLOCK_KEY, "block_number", hash="explode(hashes)")
+    return project(selection.only_listed_transactions(listed, user_lists), "* EXCEPT (hash)", entry="lower(hash)")
+
+
 def block_range_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -106,8 +113,8 @@ def blocks_of_transactions(
     """
     user_lists = _user_lists(spark, data_dir, chain, tx=transactions)
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        blocks = distinct_blocks(read_records(run.feed, evm.BLOCK_TRANSACTION_HASHES))
-        located = checkpoint(selection.locate_transactions(blocks, user_lists))
+        found = _locate_transactions(read_records(run.feed, evm.BLOCK_TRANSACTION_HASHES), user_lists)
+        located = checkpoint(found.drop("block_hash").distinct())
         run.start_writing("not_found", lists.entries(user_lists, "tx").join(located, ["chain", "entry"], "left_anti"))
         numbers = located.groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
         run.start_writing("block_list", numbers.drop("wanted"), _NUMBER_PER_LINE)
@@ -124,12 +131,18 @@ def replay_transactions(
 ) -> DataFrame:
     """Write the listed ``transactions`` as fat JSON lines, each as if it were alone in its block.
 
-    That lets consumers who wait for a whole block act on them at once. A block that lacks any receipt,
-    even an unwanted transaction's, is held back.
+    That lets consumers who wait for a whole block act on them at once. If their block lacks any
+    receipt, even an unwanted transaction's, it is listed in ``held_back`` instead.
     """
     wanted = _user_lists(spark, data_dir, chain, tx=transactions)
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        chosen = selection.only_listed_transactions(settled_transactions(run, evm.BLOCKS), wanted)
+        blocks, receipts = run.records_of(evm.BLOCKS, evm.RECEIPTS)
+        # A few blocks hold all that is wanted, so the others are dropped before they meet their receipts.
+        needed = materialize(_locate_transactions(blocks, wanted).select(*BLOCK_KEY).distinct())
+        blocks, receipts = (records.join(needed, BLOCK_KEY, "left_semi") for records in (blocks, receipts))
+
+        settled = settle(run, evm.listed_transactions(distinct_blocks(blocks), with_header=True), receipts)
+        chosen = selection.only_listed_transactions(settled, wanted)
         replayed = run.write("transactions", selection.as_if_alone(evm.fat_transactions(chosen)), JSON_LINES)
     return project(
         replayed,

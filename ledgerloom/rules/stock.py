@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from ledgerloom.chains.evm import TRANSFER_TOPIC
 from ledgerloom.functions.numbers import COINS_PATTERN, coins_to_units, hex_to_decimal, units_to_coins
 from ledgerloom.functions.sql import literal
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.rules.engine import ScriptRule, SqlRule
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION
 
 
 def transfer_line(status: str = "receipt_status") -> SqlRule:

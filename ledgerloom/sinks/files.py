@@ -89,9 +89,7 @@ class FileFormat:
         if self.name == "log":
             raise ValueError("log files are meant for people and cannot be read back")
         reader = spark.read.format(self.name).options(**_OPTIONS.get(self.name, {}))
-        restore = {
-            column: F.url_decode(F.coalesce(column, F.lit(""))) for column in self._text_folders(schema)
-        }
+        restore = {column: F.url_decode(F.coalesce(column, F.lit(""))) for column in self._text_folders(schema)}
         stored = schema
         if self.name == "csv":
             nested = _nested(schema)
@@ -99,7 +97,8 @@ class FileFormat:
             restore |= {field.name: F.from_json(field.name, field.dataType, _TIMESTAMPS) for field in nested}
             # Spark reads a quoted empty text as null unless null is said to be spelled some other way.
             reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-        return reader.schema(stored).load(path).withColumns(restore).select(*schema.names)
+        rows = reader.schema(stored).load(path)
+        return rows.withColumns(restore).select(*schema.names) if restore or self.folders else rows
 
     def _save(self, df: DataFrame, path: str) -> None:
         self.sized_for(df)._configure(self._encoded(df).write).save(path)
@@ -109,7 +108,8 @@ class FileFormat:
         return [column for column in self.folders if isinstance(schema[column].dataType, StringType)]
 
     def _encoded(self, df: DataFrame) -> DataFrame:
-        df = df.withColumns({column: F.url_encode(column) for column in self._text_folders(df.schema)})
+        if self.folders:
+            df = df.withColumns({column: F.url_encode(column) for column in self._text_folders(df.schema)})
         if self.sorted_by:
             df = df.orderBy(*self.folders, *self.sorted_by)
         if self.name == "csv":

@@ -52,14 +52,17 @@ class Archive:
     spark: SparkSession
     folder: str
     streaming: bool = False
+    bytes_per_increment: int | None = None
 
-    def as_streams(self) -> Self:
-        return replace(self, streaming=True)
+    def as_streams(self, *, all_at_once: bool = False) -> Self:
+        return replace(self, streaming=True, bytes_per_increment=None if all_at_once else self._increment_bytes)
 
     def table(self, name: str) -> DataFrame:
         if not self.streaming:
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self._increment_bytes)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if self.bytes_per_increment:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_increment)
         # The file source wants a folder or a pattern; the braces make a single file a pattern too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

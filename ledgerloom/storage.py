@@ -12,8 +12,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Ledger tables are mostly hashes, for which light Zstandard is both faster and smaller than dictionaries.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+PARQUET_OPTIONS = {
+    # Ledger tables are mostly hashes, for which light Zstandard is both faster and smaller than dictionaries.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    # A row group is read by one task, so a table in few files needs many of them.
+    "parquet.block.row.count.limit": 128 * 1024,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.backfill import listed_batches
 from ledgerloom.chains import evm, mempool
 from ledgerloom.run import read_records
-from ledgerloom.sources.backfill import listed_batches
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.feeds import SOURCE, RowFeed
 from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, fetch_blocks, look_up_transactions

@@ -1,11 +1,11 @@
 """Playing archived tables back as a stream, in the order in which their rows arrived.
 
 Spark's file source takes files in no order that the rows inside them know of. That does no harm
-while the tables fit one increment, since a step orders its own rows. Larger tables are cut into
-consecutive ranges first, which are released to the stream one after the other.
+while the tables fit one increment, since a step orders its own rows. Larger tables are first staged
+as consecutive ranges, which are then released to the step one after the other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +13,10 @@ from ledgerloom.operators.ordered import SLICE, Slicing
 from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.storage import SharedPath, new_folder
-from ledgerloom.streaming.increments import PROGRESS, Step, Tables, follow
+from ledgerloom.storage import SharedPath, empty_table, new_folder
+from ledgerloom.streaming.increments import INCREMENT, PROGRESS, Increment, Step, Tables, follow
 
-# A range comes from few input files, yet all cores should have a share in reading it.
-_ROWS_PER_STAGED_FILE = 100_000
+_STAGED = "staged"
 
 
 def replay(
@@ -30,7 +29,9 @@ def replay(
     min_increments: int = 1,
     position: str = "seq",
 ) -> Tables:
-    """Run a streaming step over archived tables. Given the same ``folder`` again, it carries on.
+    """Run a streaming step over archived tables.
+
+    Given the same ``folder`` again, it carries on where it stopped and takes the files added since.
 
     Args:
         archive: Where the tables are.
@@ -38,35 +39,41 @@ def replay(
         read: Makes the step's input from the archive. It should keep only the columns that are needed.
         step: What to do with each increment.
         folder: Where the step's tables and the saved progress go; None for a new folder.
-        min_increments: Cut the input at least that finely, however small it is.
+        min_increments: Cut the tables at least that finely, however small they are.
         position: The column that gives the order of arrival.
     """
     spark = archive.spark
     folder = folder or new_folder(spark, "run")
-    staged, released = f"{folder}/replay/staged", f"{folder}/replay/released"
+    stream = read(archive.as_streams(all_at_once=True))
     increments = max(min_increments, archive.increments(*tables))
 
-    is_staged = SharedPath(spark, staged).exists()
-    if not is_staged and (increments == 1 or SharedPath(spark, f"{folder}/{PROGRESS}").exists()):
-        return follow(read(archive.as_streams()), step, folder)
+    # Saved progress fits only the way in which the job began.
+    began_staged, began = (SharedPath(spark, f"{folder}/{name}").exists() for name in ("replay", PROGRESS))
+    if not began_staged and (began or increments == 1):
+        return follow(stream, step, folder)
 
-    rows = read(archive)
-    if not is_staged:
+    def stage(increment: Increment, rows: DataFrame) -> None:
         positions = tagged_union({name: archive.table(name).select(position) for name in tables})
-        in_ranges = FileFormat(folders=[SLICE], rows_per_file=_ROWS_PER_STAGED_FILE)
-        in_ranges.write_once(Slicing.into(positions, position, increments).numbered(rows), staged)
-    ranges_left = SharedPath(spark, staged).partition_numbers(SLICE)
-    if not ranges_left:
-        # Input without rows still gets one increment, so that the step's tables are there to be read.
-        PARQUET.write_once(rows.limit(0), released)
-
-    def catch_up() -> None:
-        follow(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(released), step, folder)
+        in_ranges = Slicing.into(positions, position, increments).numbered(rows)
+        increment.start_writing(_STAGED, in_ranges, FileFormat(folders=[SLICE]))
 
     # The query stops after each range and starts again from its saved progress, as after a failure.
-    if SharedPath(spark, released).exists():
-        catch_up()
-    for number in ranges_left:
-        SharedPath(spark, f"{staged}/{SLICE}={number}").move_to(f"{released}/{number}")
-        catch_up()
+    for released in _release_ranges(follow(stream, stage, f"{folder}/replay"), empty_table(spark, stream.schema)):
+        reader = spark.readStream.schema(stream.schema).option("recursiveFileLookup", True)
+        follow(reader.parquet(released), step, folder)
     return Tables(spark, folder)
+
+
+def _release_ranges(staging: Tables, no_rows: DataFrame) -> Iterator[str]:
+    """Move the staged ranges to one folder in order, yielding it whenever it may hold something new."""
+    spark, released = staging.spark, f"{staging.folder}/released"
+    if SharedPath(spark, released).exists():
+        yield released
+    for load in staging.increments(_STAGED):
+        staged = f"{staging.folder}/{_STAGED}/{INCREMENT}={load}"
+        for number in SharedPath(spark, staged).partition_numbers(SLICE):
+            SharedPath(spark, f"{staged}/{SLICE}={number}").move_to(f"{released}/{load}-{number}")
+            yield released
+    # Input without rows still gets one increment, so that the step's tables are there to be read.
+    if PARQUET.write_once(no_rows, released):
+        yield released

@@ -11,8 +11,8 @@ from ledgerloom.functions.times import MS_PER_MINUTE, round_down
 from ledgerloom.operators import chain_stats
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.operators.ordered import Slicing
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION
 from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
 

@@ -13,9 +13,9 @@ from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.sources.transaction_feed import IS_TRANSACTION
 from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
 
 TRANSACTIONS = "transactions"

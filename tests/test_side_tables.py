@@ -52,10 +52,14 @@ def test_replay_from_a_file_lists_the_blocks_held_back(spark, odd_archive, tmp_p
     hashes = tmp_path / "hashes"
     hashes.write_text("0xB2, 0xc3\n0xunknown\n")
     replayed = JOBS["replay_transactions"](spark, odd_archive, folder, transactions=f"@{hashes}", chain="alpha")
-    ingested = expected_rows(odd_archive, "evm_transaction_ingest")
-    wanted = [tx for tx in ingested if tx["chain"] == "alpha" and tx["hash"] in ("0xb2", "0xc3")]
+    wanted, seen = (
+        [tx for tx in expected_rows(odd_archive, job) if tx["chain"] == "alpha" and tx["hash"] in ("0xb2", "0xc3")]
+        for job in ("evm_transaction_ingest", "evm_tx_without_receipts")
+    )
     assert_same_rows(replayed.select("block_hash", "hash"), wanted)
-    incomplete = [block for block in expected_rows(odd_archive, "evm_resumable_ingest") if block["missing_receipts"]]
+    needed = {("alpha", tx["block_hash"]) for tx in seen}
+    blocks = expected_rows(odd_archive, "evm_resumable_ingest")
+    incomplete = [row for row in blocks if row["missing_receipts"] and (row["chain"], row["block_hash"]) in needed]
     assert wanted and incomplete
     assert_same_rows(spark.read.parquet(f"{folder}/held_back"), incomplete)
 

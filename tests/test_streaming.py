@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
 from ledgerloom.operators import chain_stats
+from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import store
 from ledgerloom.sinks.files import FileFormat
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, text_feed
-from ledgerloom.sources.transaction_feed import once_per_seq
 from ledgerloom.streaming import alerts, increments, statistics, transaction_table
 from ledgerloom.streaming.increments import Increment, Tables, apply_step, follow
 from tests.comparison import assert_same_rows, comparable_rows, expected_rows
@@ -105,13 +105,14 @@ def test_a_large_archive_is_taken_in_more_increments(spark, odd_archive, folder)
     assert Tables(spark, folder).appended("blocks").count() == verdicts.count()
 
 
-def test_files_that_are_added_to_a_table_are_picked_up_by_the_next_run(spark, odd_archive, tmp_path, folder):
+@pytest.mark.parametrize("min_increments", [1, 2], ids=["in place", "staged"])
+def test_the_next_run_takes_the_files_added_to_a_table(spark, odd_archive, tmp_path, folder, min_increments):
     heads = Archive(spark, odd_archive).table("chain_heads")
     middle = sorted(row.seq for row in heads.collect())[300]
     for part in (heads.where(F.col("seq") < middle), heads.where(F.col("seq") >= middle)):
         part.repartition(3).write.mode("append").parquet(f"{tmp_path}/chain_heads.parquet")
-        verdicts = JOBS["reorg_detect_stream"](spark, str(tmp_path), folder)
-    assert Tables(spark, folder).increments("verdicts") == [0, 1]
+        verdicts = JOBS["reorg_detect_stream"](spark, str(tmp_path), folder, min_increments=min_increments)
+    assert len(Tables(spark, folder).increments("verdicts")) in range(min_increments + 1, 2 * min_increments + 1)
     assert_same_rows(verdicts, expected_rows(odd_archive, "reorg_detect_stream"))
 
 
