@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import partial
+from types import UnionType
+from typing import Union, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--archive", required=True, help="the folder of the archive's tables")
     run.add_argument("--out", help="the folder for the job's tables; without it, the first rows are shown")
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a job's parameter")
+    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="text, else JSON")
 
     ingest = commands.add_parser("ingest", help="decode entities from a feed and send them to an output")
     ingest.set_defaults(command=_ingest)
@@ -140,7 +142,7 @@ def _run(args: argparse.Namespace) -> None:
     for name, text in args.set:
         if name not in parameters or parameters[name].kind is not inspect.Parameter.KEYWORD_ONLY:
             raise ValueError(f"{args.job} has no parameter {name!r}")
-        settings[name] = text if parameters[name].annotation in (str, str | None) else json.loads(text)
+        settings[name] = text if _allows_text(parameters[name].annotation) else json.loads(text)
     if "out_dir" in parameters:
         settings["out_dir"] = args.out
     result = job(_session(args), args.archive, **settings)
@@ -150,6 +152,10 @@ def _run(args: argparse.Namespace) -> None:
         result.write.parquet(f"{args.out}/result")
 
 
+def _allows_text(annotation: object) -> bool:
+    return annotation is str or (get_origin(annotation) in (Union, UnionType) and str in get_args(annotation))
+
+
 def _ingest(args: argparse.Namespace) -> None:
     spark = _session(args)
     following = Following(

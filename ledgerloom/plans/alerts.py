@@ -21,15 +21,15 @@ from ledgerloom.rules.engine import Rule, SqlRule, apply_rules, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Table, Webhook
-from ledgerloom.sinks.webhook import DryRunSender
+from ledgerloom.sinks.webhook import DryRunSender, HttpSender, Sender
 from ledgerloom.sources.archive import Archive
 from ledgerloom.storage import checkpoint, in_few_files
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow
 from ledgerloom.streaming.replay import replay
 
-# A rehearsal of delivery that contacts nobody and has every seventh block's alerts retried.
-DELIVERY_REHEARSAL = Webhook(
+# Without a receiver, delivery is rehearsed: nobody is contacted, and every seventh block's alerts need a retry.
+_REHEARSAL = Webhook(
     DryRunSender(refuse_once=lambda payload: json.loads(payload)["block_number"] % 7 == 0), Retry(first_pause=0.01)
 )
 
@@ -163,13 +163,15 @@ def user_script_rules(
 
 
 def webhook_delivery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, webhook: Webhook = DELIVERY_REHEARSAL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sender: Sender | str | None = None
 ) -> DataFrame:
     """Deliver a JSON alert to a webhook for every failed transaction, retrying refused ones.
 
+    ``sender`` is the webhook's URL or any function that offers a payload and says whether it was taken.
     Progress is only saved past alerts that were accepted, so none is lost, though after a failure one
     may come twice. The result is the accepted alerts and how many ``deliveries`` each had.
     """
+    webhook = Webhook(HttpSender(sender) if isinstance(sender, str) else sender) if sender else _REHEARSAL
     failed = _transaction_stream(spark, data_dir).where("receipt_status = 0")
     fields = ["seq", "chain", "hash AS tx_hash", "block_number", "from_address", "to_address"]
     raised = once_per_seq(failed.selectExpr(*fields))

@@ -70,16 +70,19 @@ class FileFormat:
         writer = self._configure(self._encoded(stream).writeStream).option("checkpointLocation", progress)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start(path)
 
-    def write_once(self, df: DataFrame, path: str) -> bool:
-        """Make ``path`` appear complete or not at all. Returns False if it was already there.
+    def write_once(self, df: DataFrame, path: str, author: str = "anyone") -> bool:
+        """Make ``path`` appear complete or not at all. Returns False if this ``author`` has done so before.
 
         The rows go to a hidden folder beside it, which readers skip and which is then renamed.
         """
-        spark = df.sparkSession
+        spark, signature = df.sparkSession, f"_by-{author}"
         if SharedPath(spark, path).exists():
-            return False
+            if SharedPath(spark, f"{path}/{signature}").exists():
+                return False
+            raise FileExistsError(f"{path} was written by another job, or by this one before its progress was lost")
         attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
         self._save(df, attempt)
+        SharedPath(spark, f"{attempt}/{signature}").touch()
         SharedPath(spark, attempt).move_to(path)
         _log.info("wrote %s", path)
         return True

@@ -96,6 +96,10 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def touch(self) -> None:
+        """Make this an empty file, unless it exists."""
+        self._files.createNewFile(self._path)
+
     def move_to(self, path: str) -> None:
         """Rename this folder to ``path``, which must not exist yet."""
         target = self._path_class(path)

@@ -11,10 +11,10 @@ from ledgerloom.backfill import listed_batches
 from ledgerloom.chains import evm, mempool
 from ledgerloom.run import read_records
 from ledgerloom.sources.documents import DocumentLayout
-from ledgerloom.sources.feeds import SOURCE, RowFeed
+from ledgerloom.sources.feeds import SOURCE
 from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, fetch_blocks, look_up_transactions
 from ledgerloom.sources.nodes import EvmNode, Node
-from ledgerloom.streaming.increments import Increment, Step, Tables, keep_running, start
+from ledgerloom.streaming.increments import Increment, Step, Tables, apply_step, keep_running, start
 
 ANSWERS = "answers"
 CURSORS = "cursors"
@@ -111,5 +111,4 @@ def _recorded(increment: Increment, name: str, fetched: DataFrame) -> DataFrame:
 
 
 def _hand_over(increment: Increment, step: Step, rows: DataFrame) -> None:
-    with Increment(increment.spark, RowFeed(rows), increment.folder, increment.number) as same_increment:
-        step(same_increment, rows)
+    apply_step(step, rows, increment.folder, increment.number, increment.job_id)

@@ -36,22 +36,27 @@ RESTARTS = Retry(attempts=3)
 _CHECK_EVERY_SECONDS = 0.2
 _FOLDERS_PER_MERGE = 16
 _EMPTY_INCREMENTS = "spark.sql.streaming.noDataMicroBatches.enabled"
+_QUERY_ID = "sql.streaming.queryId"
 _STARTING = threading.Lock()
 
 
 class Increment(Run):
-    """The run over one numbered increment. Numbers start at 0 and have no holes."""
+    """The run over one numbered increment. Numbers start at 0 and have no holes.
 
-    def __init__(self, spark: SparkSession, feed: Feed, folder: str, number: int):
+    ``job_id`` tells a folder that this job wrote before a failure from one that it must not take for its own.
+    """
+
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str, number: int, job_id: str):
         super().__init__(spark, feed, folder)
         self.number = number
+        self.job_id = job_id
         self.repeated = False
 
     def path(self, name: str, folder: str | None = None) -> str:
         return f"{super().path(name, folder)}/{INCREMENT}={self.number}"
 
     def store(self, df: DataFrame, path: str, file_format: FileFormat) -> None:
-        if not file_format.write_once(df, path):
+        if not file_format.write_once(df, path, self.job_id):
             self.repeated = True
 
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
@@ -127,9 +132,9 @@ class Tables:
         return self.spark.read.parquet(f"{self.folder}/{name}/{INCREMENT}={self.increments(name)[-1]}")
 
 
-def apply_step(step: Step, rows: DataFrame, folder: str, number: int) -> None:
+def apply_step(step: Step, rows: DataFrame, folder: str, number: int, job_id: str = "scheduled") -> None:
     """Run a step on one increment. A scheduler may call this directly, in place of a stream."""
-    with Increment(rows.sparkSession, RowFeed(rows), folder, number) as increment:
+    with Increment(rows.sparkSession, RowFeed(rows), folder, number, job_id) as increment:
         step(increment, rows)
     if increment.repeated:
         # Stateful operators upstream only save their state if the rows are computed.
@@ -142,7 +147,12 @@ def start(stream: DataFrame, step: Step, folder: str, every: str | None = None)
     With ``every``, such as ``"5 seconds"``, the query polls at that interval until it is stopped.
     Without, it ends once it has taken all that is there now.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply_step(step, rows, folder, number))
+
+    def take(rows: DataFrame, number: int) -> None:
+        # A query keeps its id for as long as it keeps its saved progress.
+        apply_step(step, rows, folder, number, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID))
+
+    writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _without_empty_increments(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start()

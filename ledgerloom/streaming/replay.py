@@ -75,5 +75,6 @@ def _release_ranges(staging: Tables, no_rows: DataFrame) -> Iterator[str]:
             SharedPath(spark, f"{staged}/{SLICE}={number}").move_to(f"{released}/{load}-{number}")
             yield released
     # Input without rows still gets one increment, so that the step's tables are there to be read.
-    if PARQUET.write_once(no_rows, released):
+    if not SharedPath(spark, released).exists():
+        PARQUET.write_once(no_rows, released)
         yield released

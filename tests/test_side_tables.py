@@ -35,6 +35,7 @@ def test_unusable_responses_are_set_aside_with_a_reason(spark, tmp_path, folder)
 
 
 def test_bad_lines_are_set_aside_but_headers_and_blank_lines_are_not(spark, tmp_path, folder):
+    # Made-up lines: a header, a blank one, a good one and three that are corrupted on purpose.
     lines = ["token_address,from_address", "", "t,f,o,5,h,0,1,2\r", "t,f,o,five,h,0,1,2", "t,f,o", '{"value":5}']
     archive = write_archive(tmp_path, export_lines=raw_rows("line", lines, feed="transfer.etl"))
     assert JOBS["etl_transfer_import"](spark, archive, folder).count() == 1
@@ -42,6 +43,7 @@ def test_bad_lines_are_set_aside_but_headers_and_blank_lines_are_not(spark, tmp_
 
 
 def test_acknowledgements_are_no_faults(spark, tmp_path, folder):
+    # Made-up frames: an acknowledgement, a notification and one that is cut off.
     frames = ['{"result":"0x9"}', '{"params":{"result":"0xa"}}', '{"params":']
     archive = write_archive(tmp_path, ws_frames=raw_rows("body", frames, kind="pending"))
     assert JOBS["mempool_hash_stream"](spark, archive, folder).count() == 1

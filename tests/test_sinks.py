@@ -1,6 +1,8 @@
 """Files, messages and webhooks."""
 
+import io
 import json
+import urllib.request
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.errors import PythonException
 from ledgerloom.retry import Retry
 from ledgerloom.sinks import outputs
 from ledgerloom.sinks.files import FileFormat
-from ledgerloom.sinks.webhook import DryRunSender, deliver
+from ledgerloom.sinks.webhook import DryRunSender, HttpSender, deliver
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import from_kafka_records
 from tests.comparison import Tables, assert_same_rows
@@ -59,6 +61,16 @@ def test_refused_payloads_are_sent_again(spark):
     assert dict(delivered.collect()) == {"0": 1, "1": 1, "2": 2, "3": 1}
 
 
+def test_a_post_that_fails_counts_as_a_refusal(monkeypatch):
+    def receive(request, timeout):
+        if request.data != b"welcome":
+            raise OSError("made-up refusal")
+        return io.BytesIO()
+
+    monkeypatch.setattr(urllib.request, "urlopen", receive)
+    assert list(map(HttpSender("https://hook.example/in"), ["welcome", "other"])) == [True, False]
+
+
 def test_a_payload_that_is_never_accepted_fails_the_write(spark):
     with pytest.raises(PythonException, match="refused 2 times"):
         deliver(spark.range(1).selectExpr("'x' AS payload"), lambda payload: False, Retry(2, first_pause=0)).collect()
@@ -70,7 +82,7 @@ def test_a_payload_that_is_never_accepted_fails_the_write(spark):
         ("console", outputs.Console()),
         ("none", outputs.Discard()),
         ("kafka://a:1,b:2/topic", outputs.Kafka("a:1,b:2", "topic")),
-        ("https://hook.example/in", outputs.Webhook(outputs.HttpSender("https://hook.example/in"))),
+        ("https://hook.example/in", outputs.Webhook(HttpSender("https://hook.example/in"))),
         ("lake:hdfs://lake", outputs.LakeFiles("hdfs://lake")),
         ("hdfs://tables", outputs.Files("hdfs://tables")),
     ],

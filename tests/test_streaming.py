@@ -16,6 +16,7 @@ from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import store
 from ledgerloom.sinks.files import FileFormat
+from ledgerloom.sinks.outputs import Files, Table
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, text_feed
 from ledgerloom.streaming import alerts, increments, statistics, transaction_table
@@ -38,8 +39,8 @@ def crash_after_writing(monkeypatch):
     """Makes the step fail once after each of the given ``table/increment=n`` folders has appeared."""
     write_once, pending = FileFormat.write_once, []
 
-    def write_then_crash(self, df, path):
-        written = write_once(self, df, path)
+    def write_then_crash(self, df, path, *author):
+        written = write_once(self, df, path, *author)
         for ending in filter(path.endswith, list(pending)):
             pending.remove(ending)
             raise OSError(f"made-up crash after {ending}")
@@ -125,6 +126,17 @@ def test_second_deliveries_are_dropped_across_restarts_and_late_rows_are_not(del
     assert tables.increments("rows") == [0, 1, 2]
 
 
+def test_a_stream_does_not_take_the_output_of_another_for_its_own(deliveries, folder):
+    def append_to_common_folder(increment, rows):
+        Files(f"{folder}/common").write(increment, Table("rows", rows, key="seq"))
+
+    stream, deliver = deliveries
+    deliver(1)
+    follow(stream, append_to_common_folder, f"{folder}/first")
+    with pytest.raises(StreamingQueryException, match="written by another job"):
+        follow(stream, append_to_common_folder, f"{folder}/second")
+
+
 def test_a_task_that_fails_halfway_leaves_no_trace(deliveries, folder):
     def fail_after_first_attempt(batches):
         yield from batches
@@ -158,7 +170,7 @@ def test_history_is_complete_and_read_from_few_folders(spark, folder, monkeypatc
     for number in range(14):
         apply_step(append_rows, spark.range(number, number + 1), folder, number)
     for number, folders in {1: 1, 3: 1, 8: 4, 9: 1, 14: 4}.items():
-        history = Increment(spark, RowFeed(spark.range(0)), folder, number).history("rows", "id bigint")
+        history = Increment(spark, RowFeed(spark.range(0)), folder, number, "reader").history("rows", "id bigint")
         assert sorted(row.id for row in history.collect()) == list(range(number))
         assert len({path.rpartition("/")[0] for path in history.inputFiles()}) == folders
 
