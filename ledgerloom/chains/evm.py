@@ -77,6 +77,11 @@ def _identity(transaction_count: str) -> dict[str, str]:
     )
 
 
+def _hashes_as_unknown_transactions(document: str) -> str:
+    """A block that was fetched without its transactions lists their hashes, and must not pass for empty."""
+    return rf"""regexp_replace({document}, r'("transactions"\s*:\s*\[|\G(?!^)\s*,)\s*"\w*"', '$1null')"""
+
+
 def block_layout(transaction_schema: str, *, whole_header: bool = False) -> DocumentLayout:
     """Block responses, of whose transactions only the given fields are read."""
     usual = {name: _HEADER_DETAILS[name] for name in ("receipts_root", "size")}
@@ -90,6 +95,7 @@ def block_layout(transaction_schema: str, *, whole_header: bool = False) -> Docu
             "transactions": or_empty("item.transactions"),
         },
         required=BLOCK_REQUIRED,
+        repair=_hashes_as_unknown_transactions,
     )
 
 

@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     stats.set_defaults(command=_stats)
     stats.add_argument("--feed", type=_pair, action="append", required=True, metavar="CHAIN=FEED")
     stats.add_argument("--work", required=True, help="the folder for the statistics and the saved progress")
+    stats.add_argument("-o", "--output", default="none", help="where else the records go; as for ingest")
     stats.add_argument("--every", help='keep polling at this interval, such as "5 seconds"')
     stats.add_argument("--interval-ms", type=int, default=3000, help="the least time between a chain's records")
     return parser
@@ -224,5 +225,5 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
 def _stats(args: argparse.Namespace) -> None:
     spark = _session(args)
     feeds = {chain: launch.message_stream(spark, feed, launch.Access(chain)) for chain, feed in args.feed}
-    step = partial(statistics.publish_throttled, interval_ms=args.interval_ms)
+    step = partial(statistics.publish_throttled, interval_ms=args.interval_ms, also_to=parse_output(args.output))
     follow(statistics.combine_feeds(feeds), step, args.work, args.every)

@@ -6,6 +6,7 @@ inside a list that ends in a sentinel, which is only reached if the text was exa
 """
 
 import re
+from collections.abc import Callable
 
 from ledgerloom.functions.sql import let
 
@@ -14,11 +15,12 @@ _OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fals
     'maxNestingDepth', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}')"""
 
 
-def json_objects(text: str, object_type: str, *, batches: bool = True) -> str:
+def json_objects(text: str, object_type: str, *, batches: bool = True, repair: Callable[[str], str] = str) -> str:
     """The objects in a text that is exactly one JSON object or, with ``batches``, one array; else null.
 
     A field of another type than ``object_type`` says reads as null. Nearly all texts take a single
-    pass; only one in which that pass finds a flaw is checked as a whole and then taken apart.
+    pass; only one in which that pass finds a flaw is checked as a whole and then taken apart, and
+    only then is the text of each object put through ``repair``.
     """
     is_batch = rf"NOT startswith({text}, '{{') AND {text} RLIKE r'^\s*\['" if batches else "false"
     as_list = f"if(is_batch, '', '['), {text}, if(is_batch, '', ']')"
@@ -26,7 +28,7 @@ def json_objects(text: str, object_type: str, *, batches: bool = True) -> str:
         concat('{{"lists":[', {as_list}, ',null]}}'), 'lists array<array<{object_type}>>, flaw string', {_OPTIONS})"""
     one_by_one = rf"""transform(
         if({text} RLIKE r'^\s*"', NULL, {_element_texts(as_list)}),
-        element -> if(startswith(element, '{{'), from_json(element, '{object_type}', {_OPTIONS}), NULL))"""
+        element -> if(startswith(element, '{{'), from_json({repair("element")}, '{object_type}', {_OPTIONS}), NULL))"""
     elements = let("parsed", at_once, f"if(parsed.flaw IS NULL, {_before_sentinel('parsed.lists')}, {one_by_one})")
     objects = "if(is_batch OR array_size(elements) = 1, filter(elements, element -> element IS NOT NULL), NULL)"
     return let("is_batch", is_batch, let("elements", elements, objects))

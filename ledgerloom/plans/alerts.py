@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.chains import icp
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.dedupe import first_per_key
 from ledgerloom.operators.transaction_feed import IS_TRANSACTION, once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import stock, store
@@ -150,7 +151,9 @@ def user_script_rules(
     One row per message, rule and returned field. A rule that raises an error yields nothing for that
     row and stops nothing; ``rule_failures`` counts these per rule.
     """
-    outcomes = run_rules(once_per_seq(Archive(spark, data_dir).table("tx_feed")), rules, keep=["seq"])
+    # Second deliveries are dropped among the few outcomes, which spares the feed a shuffle.
+    with_copies = run_rules(Archive(spark, data_dir).table("tx_feed"), rules, keep=["seq"])
+    outcomes = first_per_key(with_copies, ["rule_id", "seq"], ["seq"])
     failures = (
         outcomes.where("error IS NOT NULL")
         .groupBy("rule_id")

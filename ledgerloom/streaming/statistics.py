@@ -12,6 +12,7 @@ from ledgerloom.operators import chain_stats
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.operators.ordered import Slicing
 from ledgerloom.operators.transaction_feed import IS_TRANSACTION
+from ledgerloom.sinks.outputs import Discard, Output, Table
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
@@ -46,11 +47,13 @@ def update_totals(increment: Increment, rows: DataFrame) -> None:
     increment.start_writing(TOTALS, chain_stats.updated_totals(totals, chain_stats.new_arrivals(rows, totals)))
 
 
-def publish_throttled(increment: Increment, rows: DataFrame, *, interval_ms: int = 3000) -> None:
+def publish_throttled(
+    increment: Increment, rows: DataFrame, *, interval_ms: int = 3000, also_to: Output = Discard()
+) -> None:
     """Update the ``counters``, and append at most one record per chain and interval to ``published``.
 
     No counts are lost: an interval's record is held back, and goes on growing, until its chain's
-    clock has moved past it.
+    clock has moved past it. Records go ``also_to`` another output under the key ``<chain>-<interval>``.
     """
     counters = increment.previous(COUNTERS, chain_stats.COUNTERS_SCHEMA)
     arrivals = checkpoint(chain_stats.new_arrivals(rows, counters))
@@ -60,8 +63,10 @@ def publish_throttled(increment: Increment, rows: DataFrame, *, interval_ms: int
     arrived = chain_stats.per_interval(records, interval_ms)
     merged = chain_stats.merge_intervals(arrived.unionByName(increment.previous(_UNPUBLISHED, arrived.schema)))
     still_open = project(counters, "chain", interval_ms=round_down("clock_ms", interval_ms))
-    increment.start_writing(PUBLISHED, merged.join(still_open, still_open.columns, "left_anti"))
     increment.start_writing(_UNPUBLISHED, merged.join(still_open, still_open.columns, "left_semi"))
+    published = increment.write(PUBLISHED, merged.join(still_open, still_open.columns, "left_anti"))
+    keyed = project(published, "*", key="concat(chain, '-', interval_ms)")
+    also_to.write(increment, Table("statistics", keyed, key="key", time="interval_ms"))
 
 
 def throttled_records(tables: Tables) -> DataFrame:

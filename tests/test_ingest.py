@@ -1,7 +1,10 @@
 """The general entry point and the command line."""
 
 import json
+import os
+import time
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
 
@@ -135,12 +138,21 @@ def test_command_line_lists_and_runs_jobs(spark, odd_archive, folder, capsys):
 def test_command_line_exports_transactions_and_counts_them(spark, sample_archive, folder):
     export = ["-e", "tx.export", "-f", f"archive:{sample_archive}", "--format", "json"]
     cli.main(["ingest", *export, "--work", f"{folder}/export"])
-    cli.main(["stats", "--feed", f"all={folder}/export/tx.export", "--work", f"{folder}/stats"])
+    count = ["stats", "--feed", f"all={folder}/export/tx.export", "--work", f"{folder}/stats", "-o", folder]
+    cli.main(count)
     exported = expected_rows(sample_archive, "evm_export_tx_ingest")
     counters = Tables(spark, f"{folder}/stats").latest("counters").first()
     assert counters.total_tx == sum(tx["hash"] != "" for tx in exported)
     assert counters.total_blocks == len({tx["block_number"] for tx in exported})
 
+    # The interval is published once a later line has moved the chain's clock past it.
+    later = Path(folder, "export", "tx.export", "later.json")
+    later.write_text('{"hash":"","block":{"number":1}}')
+    os.utime(later, (time.time() + 60,) * 2)
+    cli.main(count)
+    record = spark.read.parquet(f"{folder}/statistics").orderBy("interval_ms", ascending=False).first()
+    assert (record.key, record.total_blocks) == (f"all-{record.interval_ms}", counters.total_blocks)
+
 
 def test_a_stream_of_text_files_picks_up_changed_rules(spark, tmp_path, folder):
     inbox, rules = tmp_path / "inbox", tmp_path / "rules.json"

@@ -34,6 +34,15 @@ def test_unusable_responses_are_set_aside_with_a_reason(spark, tmp_path, folder)
         JOBS["rpc_response_audit"](spark, archive, strict=True)
 
 
+def test_a_block_that_lists_only_hashes_is_counted_and_held_back(spark, tmp_path, folder):
+    body = '{"result":{"number":"0x1","hash":"0xa","timestamp":"0x2","transactions":[ "0xb", "0xc"],"miner":"0xd"}}'
+    archive = write_archive(tmp_path, evm_blocks=raw_rows("body", [body]))
+    block = JOBS["evm_block_ingest"](spark, archive).first()
+    assert (block.transaction_count, block.miner) == (2, "0xd")
+    assert JOBS["evm_export_tx_ingest"](spark, archive, folder).isEmpty()
+    assert spark.read.parquet(f"{folder}/held_back").first().missing_receipts == 2
+
+
 def test_bad_lines_are_set_aside_but_headers_and_blank_lines_are_not(spark, tmp_path, folder):
     # Made-up lines: a header, a blank one, a good one and three that are corrupted on purpose.
     lines = ["token_address,from_address", "", "t,f,o,5,h,0,1,2\r", "t,f,o,five,h,0,1,2", "t,f,o", '{"value":5}']
