@@ -1,5 +1,6 @@
 import os
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -57,3 +58,15 @@ def sample_archive():
 def folder(tmp_path):
     """A path for a job's output."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def wait_for_increment():
+    """Waits until a running query has finished the increment with a given number."""
+
+    def wait(query, number):
+        deadline = time.monotonic() + 120
+        while not any(done.batchId == number and "addBatch" in done.durationMs for done in query.recentProgress):
+            assert not query.awaitTermination(0.05) and time.monotonic() < deadline
+
+    return wait

@@ -154,18 +154,18 @@ def test_command_line_exports_transactions_and_counts_them(spark, sample_archive
     assert (record.key, record.total_blocks) == (f"all-{record.interval_ms}", counters.total_blocks)
 
 
-def test_a_stream_of_text_files_picks_up_changed_rules(spark, tmp_path, folder):
+def test_a_stream_of_text_files_picks_up_changed_rules(spark, tmp_path, folder, wait_for_increment):
     inbox, rules = tmp_path / "inbox", tmp_path / "rules.json"
     inbox.mkdir()
     rules.touch()
     job = Ingest(["transfer.etl"], Discard(), rules=RuleFile(spark, str(rules)), envelope=None)
     (query,) = job.start(text_feed(spark, str(inbox), "c", streaming=True), folder, every="50 milliseconds")
     try:
-        for rule_id in ("first", "second"):
+        for number, rule_id in enumerate(["first", "second"]):
             rules.write_text(json.dumps({"rule_id": rule_id, "fields": {"tx_hash": "transaction_hash"}}))
             (tmp_path / "draft").write_text(f"0xtoken,0xfrom,0xto,5,0x{rule_id},0,1,2\n")
             (tmp_path / "draft").rename(inbox / rule_id)
-            query.processAllAvailable()
+            wait_for_increment(query, number)
     finally:
         query.stop()
     alerts = Tables(spark, folder).appended("transfer.etl_alerts").select("rule_id", "tx_hash")

@@ -58,7 +58,8 @@ def deliveries(spark, tmp_path):
     inbox.mkdir()
 
     def deliver(*seqs):
-        pq.write_table(pa.table({"seq": seqs}), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        pq.write_table(pa.table({"seq": seqs}), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     return spark.readStream.schema("seq bigint").parquet(str(inbox)), deliver
 
@@ -192,7 +193,7 @@ def test_applying_rule_requests_twice_changes_nothing(spark, odd_archive, folder
     assert sorted(map(tuple, refusals)) == [(0, "already_exists"), (0, "not_found"), (0, "unknown_request")]
 
 
-def test_a_rule_that_is_added_while_the_stream_runs_applies_from_then_on(spark, deliveries, folder):
+def test_a_rule_added_while_the_stream_runs_applies_from_then_on(spark, deliveries, folder, wait_for_increment):
     requests = []
     schema = "seq long, rule_id string, request string, from_address string, to_address string, min_coins string"
 
@@ -206,10 +207,10 @@ def test_a_rule_that_is_added_while_the_stream_runs_applies_from_then_on(spark,
     query = increments.start(transactions, step, folder, every="50 milliseconds")
     try:
         deliver(10)
-        query.processAllAvailable()
+        wait_for_increment(query, 0)
         requests.append((15, "everything", "create", None, None, None))
         deliver(14, 15, 20)
-        query.processAllAvailable()
+        wait_for_increment(query, 1)
     finally:
         query.stop()
     assert sorted(row.seq for row in Tables(spark, folder).appended("alerts").collect()) == [15, 20]
