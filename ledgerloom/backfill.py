@@ -99,4 +99,5 @@ def block_source(
 ) -> DataFrame:
     """The :func:`backfill` of one chain's blocks from ``start`` to ``end``, both included."""
     bounds = project(spark.range(1), chain=literal(chain), range_start=f"{start:d}L", range_end=f"{end:d}L")
-    return backfill(bounds, fetcher, batch_size)
+    # As a constant, the chain would be folded out of the joins and leave them without a key.
+    return backfill(checkpoint(bounds), fetcher, batch_size)

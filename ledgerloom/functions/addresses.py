@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # Base58 digits in the Bitcoin alphabet, and the version byte of a Tron address.
 BASE58_DIGITS = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
@@ -32,30 +34,76 @@ def _tron_text(address: str | None) -> str | None:
     return text
 
 
-@F.pandas_udf(StringType())
-def tron_address(addresses: pd.Series) -> pd.Series:
-    """The Base58Check form that Tron gives an EVM address; null for any other text."""
-    return addresses.map(_tron_text)
+def _tron_texts(addresses: object) -> object:
+    is_list = isinstance(addresses, list | np.ndarray)
+    return [_tron_texts(entry) for entry in addresses] if is_list else _tron_text(addresses)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _tron_addresses(lists: pd.Series) -> pd.Series:
-    return lists.map(lambda addresses: [_tron_text(address) for address in addresses], na_action="ignore")
+def tron_address(address: Column | str, result_type: DataType = StringType()) -> Column:
+    """The Base58Check form that Tron gives an EVM address; null for any other text.
+
+    With a list type as ``result_type`` it takes lists, since Python cannot be called inside a SQL lambda.
+    """
+
+    @F.pandas_udf(result_type)
+    def tron(addresses: pd.Series) -> pd.Series:
+        return addresses.map(_tron_texts)
+
+    return tron(address)
 
 
 ADDRESS_FORMATS = {"lower": F.lower, "upper": F.upper, "tron": tron_address}
 
 
 def format_addresses(table: DataFrame, address_format: str) -> DataFrame:
-    """Render every address of an EVM table in one of ``ADDRESS_FORMATS``, nested ones included."""
+    """Render every address of an EVM table in one of ``ADDRESS_FORMATS``, also in structs and their lists."""
     if address_format not in ADDRESS_FORMATS:
         raise ValueError(f"unknown address format {address_format!r}; choose from {sorted(ADDRESS_FORMATS)}")
-    render = ADDRESS_FORMATS[address_format]
-    rendered = {name: render(name) for name in table.columns if name.endswith(("address", "miner", "receipt_contract"))}
-    if "block" in table.columns:
-        rendered["block"] = F.col("block").withField("miner", render("block.miner"))
-    if "logs" in table.columns:
-        # A Python function cannot be called from inside a SQL lambda, so it takes the whole list.
-        addresses = _tron_addresses("logs.address") if render is tron_address else F.transform("logs.address", render)
-        rendered["logs"] = F.zip_with("logs", addresses, lambda log, address: log.withField("address", address))
-    return table.withColumns(rendered)
+    for path in _address_paths(table.schema):
+        column = F.col(path[0].name)
+        addresses = _take_out(column, path)
+        rendered = _rendered(addresses, table.select(addresses).schema[0].dataType, address_format)
+        table = table.withColumn(path[0].name, _put_back(column, rendered, path))
+    return table
+
+
+def _address_paths(struct: StructType) -> Iterator[list[StructField]]:
+    for field in struct:
+        inner = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
+        if isinstance(inner, StructType):
+            yield from ([field, *rest] for rest in _address_paths(inner))
+        elif field.name.endswith(("address", "miner", "receipt_contract")):
+            yield [field]
+
+
+def _rendered(addresses: Column, shape: DataType, address_format: str) -> Column:
+    if address_format == "tron":
+        return tron_address(addresses, shape.toNullable() if isinstance(shape, ArrayType) else shape)
+    if isinstance(shape, ArrayType):
+        return F.transform(addresses, lambda entry: _rendered(entry, shape.elementType, address_format))
+    return ADDRESS_FORMATS[address_format](addresses)
+
+
+def _take_out(value: Column, path: list[StructField]) -> Column:
+    """What lies at the end of a path of fields that starts with ``value``, in as many lists as it crosses."""
+    field, *rest = path
+    if not rest:
+        return value
+
+    def from_struct(struct: Column) -> Column:
+        return _take_out(struct[rest[0].name], rest)
+
+    return F.transform(value, from_struct) if isinstance(field.dataType, ArrayType) else from_struct(value)
+
+
+def _put_back(value: Column, rendered: Column, path: list[StructField]) -> Column:
+    """``value`` with ``rendered`` in place of what :func:`_take_out` finds."""
+    field, *rest = path
+    if not rest:
+        return rendered
+
+    def into_struct(struct: Column, own: Column) -> Column:
+        return struct.withField(rest[0].name, _put_back(struct[rest[0].name], own, rest))
+
+    is_list = isinstance(field.dataType, ArrayType)
+    return F.zip_with(value, rendered, into_struct) if is_list else into_struct(value, rendered)

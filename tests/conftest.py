@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.crossJoin.enabled", False)
         .config("spark.driver.defaultJavaOptions", "-XX:TieredStopAtLevel=1")
         .getOrCreate()
     )

@@ -120,6 +120,15 @@ def test_tron_form_of_a_well_known_contract(spark):
 )
 def test_nested_addresses_are_formatted_and_hashes_are_not(spark, address_format, rendered):
     zero = literal("0x" + "0" * 40)
-    nested = {"block": f"named_struct('miner', {zero})", "logs": f"array(named_struct('address', {zero}))"}
-    row = format_addresses(project(spark.range(1), hash=zero, to_address=zero, **nested), address_format).first()
-    assert (row.to_address, row.block.miner, row.logs[0].address, row.hash) == (*[rendered] * 3, "0x" + "0" * 40)
+    logs = f"array(named_struct('address', {zero}))"
+    table = project(
+        spark.range(1),
+        hash=zero,
+        to_address=zero,
+        block=f"named_struct('miner', {zero})",
+        transactions=f"array(NULL, named_struct('from_address', {zero}, 'logs', {logs}))",
+    )
+    row = format_addresses(table, address_format).first()
+    absent, nested = row.transactions
+    assert (row.to_address, row.block.miner, nested.from_address, nested.logs[0].address) == (rendered,) * 4
+    assert (row.hash, absent) == ("0x" + "0" * 40, None)
