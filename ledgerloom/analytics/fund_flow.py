@@ -2,9 +2,14 @@
 
 A payment is tainted if its sender is watched, or had received a tainted payment by that block.
 All that matters about an address is therefore the earliest block ``since`` which it is tainted.
-Each pass moves that one payment further, starting only from addresses where it has just dropped.
+Each pass moves that one payment further, starting only from addresses where it has just ``dropped``.
+
+Most traces end within a dozen passes. Those that do not tend to run along a peel chain, in which
+coins are handed through thousands of fresh addresses; such chains are crossed in leaps.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from ledgerloom.storage import materialize
 
 _ADDRESS = ["chain", "address"]
 _ALWAYS = f"{-(2**63)}L"
+_PASSES_BETWEEN_LEAPS = 16
 
 
 def coin_payments(feed: DataFrame) -> DataFrame:
@@ -27,15 +33,14 @@ def trace_funds(payments: DataFrame, watched: DataFrame) -> DataFrame:
     """Each (chain, address) that is watched or was paid tainted coins, when first and how often."""
     payments = materialize(payments)
     tainted = materialize(project(watched, *_ADDRESS, since=_ALWAYS, dropped="true"))
-    while not (frontier := tainted.where("dropped")).isEmpty():
+    for passes in count(1):
+        frontier = tainted.where("dropped")
+        if frontier.isEmpty():
+            break
         offers = project(_tainted_payments(payments, frontier), *_ADDRESS, offer="block_number")
-        merged = (
-            tainted.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*_ADDRESS)
-            .agg(F.min("since").alias("since"), F.min("offer").alias("offer"))
-        )
-        dropped = "since IS NULL OR (offer < since) IS TRUE"
-        tainted = materialize(project(merged, *_ADDRESS, since="least(since, offer)", dropped=dropped))
+        tainted = _lowered(tainted.withColumn("dropped", F.lit(False)), offers)
+        if passes % _PASSES_BETWEEN_LEAPS == 0:
+            tainted = _leap(tainted, payments)
 
     return (
         _tainted_payments(payments, tainted)
@@ -53,3 +58,36 @@ def _tainted_payments(payments: DataFrame, tainted: DataFrame) -> DataFrame:
     """The payments that these addresses taint, each under the ``address`` that receives it."""
     in_time = payments.join(tainted, _ADDRESS).where("block_number >= since")
     return project(in_time, "chain", "block_number", "payments", address="payee")
+
+
+def _lowered(tainted: DataFrame, offers: DataFrame) -> DataFrame:
+    """The tainted addresses after each has taken the earliest ``offer`` of a block, if that is earlier."""
+    merged = (
+        tainted.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*_ADDRESS)
+        .agg(F.min("since").alias("since"), F.min("offer").alias("offer"), F.bool_or("dropped").alias("dropped"))
+    )
+    dropped = "since IS NULL OR dropped OR (offer < since) IS TRUE"
+    return materialize(project(merged, *_ADDRESS, since="least(since, offer)", dropped=dropped))
+
+
+def _leap(tainted: DataFrame, payments: DataFrame) -> DataFrame:
+    """Spread taint along routes of first payments, doubling their length for as long as that gains anything.
+
+    A route taints its ``payee`` at block ``arrives`` if its ``address`` was tainted by block ``leaves``.
+    At most one route ends at each address, so their number never grows.
+    """
+    first = payments.groupBy("chain", "payee").agg(F.min(F.struct("block_number", "address")).alias("first"))
+    at_once = dict.fromkeys(("leaves", "arrives"), "first.block_number")
+    routes = materialize(project(first, "chain", "payee", address="first.address", **at_once))
+    while True:
+        taken = routes.join(tainted, _ADDRESS).where("since <= leaves")
+        offers = project(taken, "chain", address="payee", offer="arrives")
+        gains = materialize(offers.join(tainted, _ADDRESS, "left").where("since IS NULL OR offer < since"))
+        if gains.isEmpty():
+            return tainted
+        tainted = _lowered(tainted, gains.select(*offers.columns))
+        before = project(routes, "chain", "leaves", address="payee", origin="address", connects="arrives")
+        onward = project(routes, *_ADDRESS, "payee", "arrives", goes_on="leaves")
+        joined = onward.join(before, _ADDRESS).where("connects <= goes_on")
+        routes = materialize(project(joined, "chain", "payee", "leaves", "arrives", address="origin"))

@@ -6,12 +6,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics import fund_flow
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.forks import canonical_chain
 from ledgerloom.operators.joins import few_keys_join, lookup_join, range_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.reorg import HEAD_SCHEMA, judge_heads
 from tests.brute_force import heads as brute_force
+from tests.brute_force.reports import fund_flow_trace
 from tests.comparison import assert_same_rows
 
 
@@ -72,6 +74,26 @@ def test_components_of_a_long_path_and_a_hub(finely_cut):
     assert sorted((row.chain, row["count"]) for row in sizes) == [("c", 81), ("c", 121), ("other", 2)]
 
 
+def test_a_long_peel_chain_is_traced_in_few_passes(spark, monkeypatch):
+    hops = [(step // 3, f"hop{step}", f"{to}{step + 1}") for step in range(300) for to in ("hop", "peeled")]
+    too_early = [(70, "hop250", "early"), (99, "early", "never")]
+    circle = [(100, "hop300", "ring"), (100, "ring", "hop300"), (5, "clean", "hop40"), (200, "ring", "hop0")]
+    feed = [
+        {"seq": seq, "chain": "c", "hash": str(seq), "value": 1, "receipt_status": 1}
+        | {"block_number": number, "from_address": payer, "to_address": payee}
+        for seq, (number, payer, payee) in enumerate(hops + too_early + circle)
+    ]
+    passes, lowered = [], fund_flow._lowered
+    monkeypatch.setattr(fund_flow, "_PASSES_BETWEEN_LEAPS", 2)
+    monkeypatch.setattr(fund_flow, "_lowered", lambda *tables: passes.append(1) or lowered(*tables))
+
+    watched = spark.createDataFrame([("c", "hop0")], "chain string, address string")
+    traced = fund_flow.trace_funds(fund_flow.coin_payments(spark.createDataFrame(feed)), watched)
+    lists = [{"chain": "c", "kind": "address", "entry": "hop0"}]
+    assert_same_rows(traced, fund_flow_trace({"tx_feed": feed, "user_lists": lists}))
+    assert len(passes) < 25
+
+
 def test_slices_stay_even_when_positions_are_bunched(finely_cut):
     rows = finely_cut.range(1000).selectExpr("if(id < 900, id, id * 1000000000000) AS seq")
     sizes = Slicing.for_tasks(rows, "seq").numbered(rows).groupBy("slice").count()
