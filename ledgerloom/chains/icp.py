@@ -74,6 +74,7 @@ def _distinct_entries(records: DataFrame) -> DataFrame:
 
 
 def ledger_blocks(records: DataFrame) -> DataFrame:
+    """The block table, from records of ``LEDGER_PAGES``."""
     return _distinct_entries(records).select("chain", "block_height", "ts", "block_hash", "parent_hash")
 
 
@@ -83,6 +84,7 @@ def ledger_transactions(records: DataFrame) -> DataFrame:
 
 
 def rosetta_blocks(blocks: DataFrame) -> DataFrame:
+    """The block table, from distinct ``ROSETTA_BLOCKS``."""
     return blocks.selectExpr(*BLOCK_KEY, "block_number AS block_height", "ts", "parent_hash")
 
 

@@ -40,6 +40,7 @@ BLOCKS = _layout(
 
 
 def headers(blocks: DataFrame) -> DataFrame:
+    """The block table."""
     return blocks.selectExpr(*BLOCK_KEY, "block_number AS slot", "parent_slot", "block_height", "ts", "parent_hash")
 
 

@@ -68,6 +68,7 @@ _SENDER = "coalesce(tx.sender_address, '')"
 
 
 def headers(blocks: DataFrame) -> DataFrame:
+    """The block table."""
     return blocks.select("chain", *_HEADER_COLUMNS)
 
 

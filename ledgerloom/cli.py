@@ -29,6 +29,7 @@ from ledgerloom.streaming.increments import follow
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of this process."""
     parser = _parser()
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -1,5 +1,6 @@
-"""Scalar functions for ledger data.
+"""Scalar functions for ledger data. Ill-formed input gives null, never an error.
 
-They take and return Spark SQL text, so one definition serves the decoders' field tables,
-``selectExpr`` and users' SQL rules alike. Ill-formed input gives null, never an error.
+They take and return Spark SQL text, not Columns. One definition then serves the decoders' field
+tables, SQL lambdas and users' rules alike, and layouts can be declared without a session. A decoder
+also has hundreds of terms, which a stream would otherwise build with a JVM call each, every increment.
 """

@@ -14,6 +14,7 @@ def round_down(number: str, step: int) -> str:
 
 
 def seconds_to_ms(seconds: str) -> str:
+    """Seconds as milliseconds; null if they do not fit."""
     return f"try_multiply({seconds}, 1000L)"
 
 
@@ -29,8 +30,10 @@ def iso_to_ms(text: str) -> str:
 
 
 def utc_date(ms: str) -> str:
+    """The UTC date of a time in milliseconds."""
     return f"date_from_unix_date(try_cast({round_down(ms, MS_PER_DAY)} DIV {MS_PER_DAY} AS int))"
 
 
 def utc_hour(ms: str) -> str:
+    """The UTC hour, 0 to 23, of a time in milliseconds."""
     return f"int(pmod({ms}, {MS_PER_DAY}) DIV {MS_PER_HOUR})"

@@ -25,6 +25,8 @@ class Table:
 
 
 class Output(Protocol):
+    """A destination. In a stream it is called once per increment, and again if that is repeated."""
+
     def write(self, run: Run, table: Table) -> None: ...
 
 

@@ -97,10 +97,12 @@ _BLOCK_COLUMNS = {"ts" if name == "timestamp" else name: name for name in _BLOCK
 
 
 def blocks(records: DataFrame) -> DataFrame:
+    """The block table, from records of ``BLOCKS``."""
     return project(records, "seq", "chain", **_BLOCK_COLUMNS)
 
 
 def transactions(records: DataFrame) -> DataFrame:
+    """The transaction table, from records of ``TRANSACTIONS``."""
     return _timed(
         records,
         "transaction_index",
@@ -121,12 +123,14 @@ def transactions(records: DataFrame) -> DataFrame:
 
 
 def transfers(records: DataFrame) -> DataFrame:
+    """The table of token transfers, from records of ``TRANSFERS``."""
     return _timed(
         records, "block_number", "token_address", "from_address", "to_address", "value", "transaction_hash", "log_index"
     )
 
 
 def logs(records: DataFrame) -> DataFrame:
+    """The table of event logs, from records of ``LOGS``."""
     return _timed(
         records, "block_number", "address", "data", "transaction_hash", "topics", "log_index", "transaction_index"
     )

@@ -31,6 +31,7 @@ SECONDS_AS_MS = Field(convert=lambda text: seconds_to_ms(whole(text)))
 
 
 def optional(field: Field) -> Field:
+    """The field, allowed to be absent."""
     return replace(field, optional=True)
 
 
