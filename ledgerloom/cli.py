@@ -19,7 +19,7 @@ from ledgerloom.functions.addresses import ADDRESS_FORMATS
 from ledgerloom.ingest import Ingest
 from ledgerloom.rules.events import Envelope
 from ledgerloom.rules.files import RuleFile
-from ledgerloom.session import session_builder
+from ledgerloom.session import prepare_for_threads, session_builder
 from ledgerloom.sinks.files import FileFormat
 from ledgerloom.sinks.outputs import parse_output
 from ledgerloom.sources.lists import read_list
@@ -181,6 +181,7 @@ def _ingest(args: argparse.Namespace) -> None:
         receipt_delay=args.receipt_delay,
     )
     parts = list(_ingest_job(spark, args).per_source(args.feed, dict(args.feed_of), args.work))
+    prepare_for_threads(spark)
     with ThreadPoolExecutor(len(parts)) as threads:
         running = [threads.submit(launch.ingest_from, spark, *part, access) for part in parts]
         try:

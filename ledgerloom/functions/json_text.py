@@ -10,9 +10,11 @@ from collections.abc import Callable
 
 from ledgerloom.functions.sql import let
 
-_NO_LIMIT = 2**31 - 1
-_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw',
-    'maxNestingDepth', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}')"""
+# Options that lift the limits of Spark's JSON parser, beyond which it takes valid text for broken.
+NO_JSON_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_OPTIONS = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in (_STRICT | NO_JSON_LIMITS).items()))
 
 
 def json_objects(text: str, object_type: str, *, batches: bool = True, repair: Callable[[str], str] = str) -> str:

@@ -7,6 +7,7 @@ from typing import Protocol, Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import prepare_for_threads
 from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import rejected, usable
@@ -40,6 +41,7 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, folder: str | None = None):
+        prepare_for_threads(spark)
         self.spark = spark
         self.feed = feed
         self.folder = folder or new_folder(spark, "run")

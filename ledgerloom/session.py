@@ -1,5 +1,7 @@
 """A Spark session with defaults that suit these jobs. Any other session works as well."""
 
+import threading
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -19,6 +21,7 @@ _ON_A_CLUSTER = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+_PARSER_IS_PREPARED = threading.Event()
 
 
 def session_builder(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession.Builder:
@@ -32,3 +35,16 @@ def session_builder(local_cores: int | None = None, local_memory: str = "8g") ->
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", local_cores)
     )
+
+
+def prepare_for_threads(spark: SparkSession) -> None:
+    """Make it safe to parse SQL from several threads. Call it before starting them; repeats cost nothing.
+
+    Spark's parser shares a table of the first thousand text positions, which it fills without locking
+    as it meets a one-character token at each. On ARM machines a thread can see a half-filled entry and
+    read the wrong character. Parsing a digit at every one of those positions fills the table for good.
+    """
+    if not _PARSER_IS_PREPARED.is_set():
+        digits = f"0 IN ({','.join('0' * 500)})"
+        spark.range(0).selectExpr(*(" " * shift + (digits if shift < 2 else "0") for shift in range(len("0 IN ("))))
+        _PARSER_IS_PREPARED.set()

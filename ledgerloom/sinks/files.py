@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from ledgerloom.functions.json_text import NO_JSON_LIMITS
 from ledgerloom.functions.times import utc_date, utc_hour
 from ledgerloom.storage import PARQUET_OPTIONS, SharedPath
 
@@ -24,7 +25,7 @@ _log = logging.getLogger(__name__)
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": _TIMESTAMPS, "csv": _TIMESTAMPS | _CSV}
+_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": _TIMESTAMPS | NO_JSON_LIMITS, "csv": _TIMESTAMPS | _CSV}
 
 
 @dataclass(frozen=True)
@@ -88,16 +89,16 @@ class FileFormat:
         return True
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read a table that :meth:`write` stored."""
+        """Read a table that :meth:`write` stored. A row that cannot be read is an error, not a row of nulls."""
         if self.name == "log":
             raise ValueError("log files are meant for people and cannot be read back")
-        reader = spark.read.format(self.name).options(**_OPTIONS.get(self.name, {}))
+        reader = spark.read.format(self.name).options(mode="FAILFAST", **_OPTIONS.get(self.name, {}))
         restore = {column: F.url_decode(F.coalesce(column, F.lit(""))) for column in self._text_folders(schema)}
         stored = schema
         if self.name == "csv":
             nested = _nested(schema)
             stored = StructType([StructField(f.name, StringType()) if f in nested else f for f in schema])
-            restore |= {field.name: F.from_json(field.name, field.dataType, _TIMESTAMPS) for field in nested}
+            restore |= {field.name: F.from_json(field.name, field.dataType, _OPTIONS["json"]) for field in nested}
             # Spark reads a quoted empty text as null unless null is said to be spelled some other way.
             reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
         rows = reader.schema(stored).load(path)

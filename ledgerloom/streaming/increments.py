@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.joins import with_keys
 from ledgerloom.retry import Retry
 from ledgerloom.run import Run
+from ledgerloom.session import prepare_for_threads
 from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.feeds import Feed, RowFeed
 from ledgerloom.storage import SharedPath, checkpoint, empty_table, new_folder
@@ -152,6 +153,7 @@ def start(stream: DataFrame, step: Step, folder: str, every: str | None = None)
         # A query keeps its id for as long as it keeps its saved progress.
         apply_step(step, rows, folder, number, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID))
 
+    prepare_for_threads(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _without_empty_increments(stream.sparkSession):

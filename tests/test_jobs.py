@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.catalog import JOBS
+from ledgerloom.session import prepare_for_threads
 from tests.comparison import assert_same_rows, comparable_rows, expected_rows
 
 INCREMENTAL = [name for name, job in JOBS.items() if "min_increments" in signature(job).parameters]
@@ -41,6 +42,7 @@ def result_of(request, spark, finely_cut, odd_archive, sample_archive, empty_arc
         settings = {"min_increments": 4} if in_increments and name in INCREMENTAL else {}
         return comparable_rows(name, JOBS[name](session, archive, **settings))
 
+    prepare_for_threads(spark)
     with ThreadPoolExecutor(6) as threads:
         started = {
             test: threads.submit(run, test.callspec.params["name"], *setups[test.originalname])

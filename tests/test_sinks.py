@@ -24,6 +24,13 @@ def test_nested_rows_in_folders_come_back_unchanged(spark, odd_archive, folder,
     assert_same_rows(file_format.read(spark, folder, feed.schema), Tables(odd_archive)["tx_feed"])
 
 
+@pytest.mark.parametrize("name", ["json", "csv"])
+def test_text_beyond_the_parsers_usual_limit_is_not_cut(spark, folder, name):
+    rows = spark.range(1).selectExpr("array(repeat('a', 21000000 + int(id))) AS texts")
+    FileFormat(name).write(rows, folder)
+    assert FileFormat(name).read(spark, folder, rows.schema).selectExpr("length(texts[0])").first()[0] == 21_000_000
+
+
 def test_an_unknown_format_is_refused():
     with pytest.raises(ValueError, match="unknown file format"):
         FileFormat("xml")
