@@ -2,59 +2,43 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020): every node merges into whichever of itself and its neighbours has the
-lowest hash. Each pass removes a constant share of the nodes, long paths included, and a hub is
-handled by a partial aggregate. Once the edges are counted to be few, union-find finishes.
+lowest hash, until no edge is left. Each pass removes a constant share of the nodes, long paths
+included, and a hub is handled by a partial aggregate.
 """
 
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
-from ledgerloom.settings import ROWS_PER_TASK
 from ledgerloom.storage import materialize
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """Label the nodes of ``edges`` (chain, a, b: strings), each chain being a graph of its own.
+def connected_components(edges: DataFrame, within: Sequence[str] = ("chain",), seed: int = 0) -> DataFrame:
+    """Label the nodes of ``edges`` (a, b), each value of the ``within`` columns being a graph of its own.
 
-    Returns (chain, node, label) for the nodes that are linked to another one. Two nodes have the
+    Returns (*within, node, label) for the nodes that are linked to another one. Two nodes have the
     same label, which is some node of their component, exactly if they are connected.
     """
-    links = materialize(project(edges.where("a <> b"), "chain", a="least(a, b)", b="greatest(a, b)").distinct())
-    if links.count() <= ROWS_PER_TASK.get(edges.sparkSession):
-        return links.groupBy("chain").applyInArrow(_union_find, "chain string, node string, label string")
+    links = materialize(project(edges.where("a <> b"), *within, a="least(a, b)", b="greatest(a, b)").distinct())
+    if links.isEmpty():
+        return project(links, *within, node="a", label="b").limit(0)
 
-    merges = materialize(_choose_merges(links, seed))
+    merges = materialize(_choose_merges(links, within, seed))
     for end in ("a", "b"):
-        targets = project(merges, "chain", "target", **{end: "node"})
-        links = links.join(targets, ["chain", end]).withColumn(end, F.col("target")).drop("target")
-    labels = connected_components(links, seed + 1).withColumnRenamed("node", "target")
-    return project(merges.join(labels, ["chain", "target"], "left"), "chain", "node", label="coalesce(label, target)")
+        targets = project(merges, *within, "target", **{end: "node"})
+        links = links.join(targets, [*within, end]).withColumn(end, F.col("target")).drop("target")
+    labels = connected_components(links, within, seed + 1).withColumnRenamed("node", "target")
+    return project(merges.join(labels, [*within, "target"], "left"), *within, "node", label="coalesce(label, target)")
 
 
-def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
+def _choose_merges(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     ranked = "named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
     ends = project(
         links,
-        "chain",
+        *within,
         node="explode(array(a, b))",
         choice=f"least({ranked.format(seed=seed, end='a')}, {ranked.format(seed=seed, end='b')})",
     )
-    return ends.groupBy("chain", "node").agg(F.min("choice")["node"].alias("target"))
-
-
-def _union_find(links: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def find(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True):
-        parents[find(b)] = find(a)
-    nodes = list(parents)
-    chain = pa.repeat(links["chain"][0], len(nodes))
-    return pa.table({"chain": chain, "node": nodes, "label": [find(node) for node in nodes]})
+    return ends.groupBy(*within, "node").agg(F.min("choice")["node"].alias("target"))

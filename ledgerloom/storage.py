@@ -84,6 +84,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The path in full, with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
