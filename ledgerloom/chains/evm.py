@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED, attach_receipts, block_fields
 from ledgerloom.functions.addresses import topic_to_address
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_int, hex_to_long
 from ledgerloom.functions.sql import each, length_of, or_empty, pick, project, struct_of, unchanged
-from ledgerloom.sources.documents import DocumentLayout, receipt_layout, texts
+from ledgerloom.operators.ordered import Slicing, number_rows
+from ledgerloom.sources.archive import SCHEMAS
+from ledgerloom.sources.documents import ARRIVAL, DocumentLayout, receipt_layout, texts
+from ledgerloom.storage import checkpoint
 
 # Keccak-256 of Transfer(address,address,uint256). Ingestion goes by its first eight bytes.
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
@@ -77,13 +81,12 @@ def _identity(transaction_count: str) -> dict[str, str]:
     )
 
 
-def _hashes_as_unknown_transactions(document: str) -> str:
-    """A block that was fetched without its transactions lists their hashes, and must not pass for empty."""
-    return rf"""regexp_replace({document}, r'("transactions"\s*:\s*\[|\G(?!^)\s*,)\s*"\w*"', '$1null')"""
-
-
 def block_layout(transaction_schema: str, *, whole_header: bool = False) -> DocumentLayout:
-    """Block responses, of whose transactions only the given fields are read."""
+    """Block responses, of whose transactions only the given fields are read.
+
+    An entry that is no object, such as a bare hash, is a transaction of which nothing is known. It can have
+    no receipt, so its block is never taken for complete.
+    """
     usual = {name: _HEADER_DETAILS[name] for name in ("receipts_root", "size")}
     return DocumentLayout(
         "evm_blocks",
@@ -95,7 +98,6 @@ def block_layout(transaction_schema: str, *, whole_header: bool = False) -> Docu
             "transactions": or_empty("item.transactions"),
         },
         required=BLOCK_REQUIRED,
-        repair=_hashes_as_unknown_transactions,
     )
 
 
@@ -120,6 +122,7 @@ HEADS = DocumentLayout(
 _LOG = struct_of(
     log_index=hex_to_int("log.logIndex"), address="log.address", data="log.data", topics=or_empty("log.topics")
 )
+_LOGS_SCHEMA = f"logs array<struct<{texts('logIndex address data')}, topics array<string>>>"
 _RECEIPT_FIELDS = {
     "cumulative_gas_used": f"coalesce({hex_to_long('item.cumulativeGasUsed')}, 0)",
     "gas_used": f"coalesce({hex_to_long('item.gasUsed')}, 0)",
@@ -139,11 +142,18 @@ def _receipts(schema: str, fields: dict[str, str]) -> DocumentLayout:
     )
 
 
+def _is_transfer(topics: str) -> str:
+    return f"array_size({topics}) >= 3 AND startswith(lower(get({topics}, 0)), '{TRANSFER_TOPIC_PREFIX}')"
+
+
 # Logs are most of a receipt's bytes, so jobs that can do without them have layouts of their own.
 RECEIPTS = _receipts(
-    f"""{texts("cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice")},
-    logs array<struct<{texts("logIndex address data")}, topics array<string>>>""",
-    _RECEIPT_FIELDS,
+    f"{texts('cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice')}, {_LOGS_SCHEMA}", _RECEIPT_FIELDS
+)
+RECEIPT_TRANSFERS = _receipts(
+    f"contractAddress string, {_LOGS_SCHEMA}",
+    pick(_RECEIPT_FIELDS, "contract_address")
+    | {"logs": each(f"filter(item.logs, log -> {_is_transfer('log.topics')})", "log", _LOG)},
 )
 RECEIPT_OUTCOMES = _receipts(texts("gasUsed status"), pick(_RECEIPT_FIELDS, "gas_used", "status"))
 RECEIPT_LOG_COUNTS = _receipts("logs array<struct<logIndex string>>", {"log_count": length_of("item.logs")})
@@ -154,13 +164,15 @@ def headers(blocks: DataFrame, *keep: str) -> DataFrame:
     return project(blocks, *keep, "chain", **_HEADER_COLUMNS)
 
 
-def listed_transactions(blocks: DataFrame, *, with_header: bool = False, keep_empty: bool = False) -> DataFrame:
+def listed_transactions(
+    blocks: DataFrame, *keep: str, with_header: bool = False, keep_empty: bool = False
+) -> DataFrame:
     """One row for each transaction ``tx`` that a block lists, still in its wire form.
 
     ``with_header`` adds the whole header as ``block``. ``keep_empty`` gives an empty block one row,
     whose ``transaction_index`` is null.
     """
-    of_block = [*BLOCK_KEY, "block_number", "ts", "receipts_root"]
+    of_block = [*BLOCK_KEY, "block_number", "ts", "receipts_root", *keep]
     if with_header:
         of_block.append(f"{struct_of(**_HEADER_COLUMNS)} AS block")
     explode = "posexplode_outer" if keep_empty else "posexplode"
@@ -193,7 +205,7 @@ def fat_transactions(settled: DataFrame, simulation: str | None = None) -> DataF
     return transactions(settled, "block").withColumn("simulation", F.lit(simulation).cast("string"))
 
 
-def exported_transactions(settled: DataFrame, simulation: str | None = None) -> DataFrame:
+def exported_transactions(settled: DataFrame, simulation: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Fat transactions under an exporter's field names.
 
     An empty block becomes a placeholder with an empty hash, so that consumers still see the block.
@@ -206,6 +218,7 @@ def exported_transactions(settled: DataFrame, simulation: str | None = None) ->
     log = struct_of(index="log.log_index", address="log.address", data="log.data", topics="log.topics")
     exported = project(
         settled,
+        *keep,
         "chain",
         hash="if(transaction_index IS NULL, '', hash)",
         transaction_index="coalesce(transaction_index, 0)",
@@ -222,6 +235,22 @@ def exported_transactions(settled: DataFrame, simulation: str | None = None) ->
     return exported.withColumn("sim", F.lit(simulation).cast("string"))
 
 
+def transaction_feed(settled: DataFrame) -> DataFrame:
+    """Exported transactions as rows of the archive's ``tx_feed``, numbered from 0 as their blocks arrived.
+
+    ``settled`` must have kept ``received_at`` and the ``ARRIVAL`` columns. A number too large for the feed is null.
+    """
+    exported = exported_transactions(settled, keep=["received_at", *ARRIVAL])
+    carried = ("number", "hash", "miner", "transaction_count", *_BASE_FEE)
+    of_block = {f"block_{name}": f"block.{name}" for name in carried}
+    block_time = "timestamp_micros(try_multiply(block.timestamp, 1000))"
+    flat = checkpoint(project(exported, "* EXCEPT (block)", **of_block, block_time=block_time, feed="0"))
+    order = [*ARRIVAL[1:], "transaction_index"]
+    numbered = number_rows(flat, ["feed"], Slicing.for_tasks(flat, "seq"), "place", then_by=order)
+    columns = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS["tx_feed"]))
+    return numbered.withColumn("seq", F.col("place")).select(*columns)
+
+
 def logs(settled: DataFrame) -> DataFrame:
     """One row per event log. ``address`` raised it; ``receipt_contract`` is what the call deployed."""
     identity = [*BLOCK_KEY, "block_number", "ts", "hash", "transaction_index"]
@@ -231,8 +260,7 @@ def logs(settled: DataFrame) -> DataFrame:
 
 def transfers(event_logs: DataFrame) -> DataFrame:
     """The token transfers among event logs. An NFT has its id in a fourth topic instead of an amount."""
-    is_transfer = f"size(topics) >= 3 AND startswith(lower(get(topics, 0)), '{TRANSFER_TOPIC_PREFIX}')"
-    found = project(event_logs.where(is_transfer), "*", amount="if(size(topics) = 4, topics[3], data)")
+    found = project(event_logs.where(_is_transfer("topics")), "*", amount="if(size(topics) = 4, topics[3], data)")
     return project(
         found,
         *BLOCK_KEY,

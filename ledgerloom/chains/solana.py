@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.chains.blocks import BLOCK_KEY, block_fields
-from ledgerloom.functions.json_text import is_json, json_string
+from ledgerloom.functions.json_text import json_string, rename_field
 from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import each, length_of, or_empty, project
 from ledgerloom.sources.documents import DocumentLayout, texts
 
 
-def _layout(transaction_schema: str) -> DocumentLayout:
+def _layout(transaction_schema: str, body: str = "body") -> DocumentLayout:
     return DocumentLayout(
         "node_responses",
         "solana_block",
@@ -28,14 +28,18 @@ def _layout(transaction_schema: str) -> DocumentLayout:
             "transactions": "item.transactions",
         },
         required=("parent_slot", "block_hash", "stated_time"),
+        body=body,
     )
 
 
 BLOCK_HEADERS = _layout("version string")
 BLOCKS = _layout(
     f"""version string,
-    meta struct<{texts("computeUnitsConsumed fee")}, logMessages array<string>, status struct<Err string>>,
-    transaction struct<signatures array<string>, message struct<accountKeys array<string>>>"""
+    meta struct<{texts("computeUnitsConsumed fee")}, logMessages array<string>,
+        status struct<Err string, `Err text` string>>,
+    transaction struct<signatures array<string>, message struct<accountKeys array<string>>>""",
+    # An error that is a JSON string gets a field of its own, or "123" could not be told from 123.
+    body=rename_field("body", "Err", "Err text", if_followed_by='"'),
 )
 
 
@@ -48,7 +52,8 @@ def transactions(blocks: DataFrame) -> DataFrame:
     """One row per signature. Flattening inside the block's row numbers them without a shuffle."""
     signed = each("transactions", "tx", each("tx.transaction.signatures", "signature", "struct(signature, tx)"))
     listed = blocks.selectExpr("* EXCEPT (transactions)", f"posexplode(flatten({signed})) AS (sig_index, signed)")
-    error = "signed.tx.meta.status.Err"
+    text = "signed.tx.meta.status.`Err text`"
+    other = """replace(signed.tx.meta.status.Err, '"Err text"', '"Err"')"""
     return project(
         listed,
         *BLOCK_KEY,
@@ -61,6 +66,6 @@ def transactions(blocks: DataFrame) -> DataFrame:
         compute_units=whole("signed.tx.meta.computeUnitsConsumed"),
         fee=whole("signed.tx.meta.fee"),
         log_messages=or_empty("signed.tx.meta.logMessages"),
-        status=f"CASE WHEN {error} IS NULL THEN 'Ok' WHEN {is_json(error)} THEN {error} ELSE {json_string(error)} END",
+        status=f"if({text} IS NULL, coalesce({other}, 'Ok'), {json_string(text)})",
         version="signed.tx.version",
     )

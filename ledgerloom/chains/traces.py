@@ -1,6 +1,7 @@
 """What a node says a waiting transaction would do: the state it changes and the calls it makes."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -23,6 +24,14 @@ _CALL_ROW = pa.struct(
     }
 )
 
+# About what a call takes beside its path, which is as long as the call is deep.
+_ROW_BYTES = 400
+_BATCH_BYTES = 4 << 20
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A value or bracket, with the name that it has if it lies in an object.
+_JSON_TOKEN = re.compile(rf"(?:({_JSON_STRING})\s*:\s*)?({_JSON_STRING}|[{{}}\[\]]|[-+.\w]+)")
+
 STATES = DocumentLayout(
     "pending_lookups",
     "state",
@@ -129,13 +138,39 @@ def flatten_calls(calls: DataFrame) -> DataFrame:
 
 
 def _walk_traces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
     for batch in batches:
-        rows = [
-            (trace["chain"], trace["tx_hash"], *call)
-            for trace in batch.to_pylist()
-            for call in _walk(json.loads(trace["response"])["result"])
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
+        for chain, tx_hash, response in zip(*batch.columns, strict=True):
+            trace = chain.as_py(), tx_hash.as_py()
+            for call in _walk(_parse(response.as_py())["result"]):
+                rows.append((*trace, *call))
+                size += _ROW_BYTES + len(call[0])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
+                    rows, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
+
+
+def _parse(text: str) -> object:
+    """The value of valid JSON. Unlike ``json.loads`` this keeps its own stack, so it takes any depth."""
+    top: list = []
+    containers = [top]
+    for name, token in _JSON_TOKEN.findall(text):
+        if token in "}]":
+            containers.pop()
+            continue
+        value = {} if token == "{" else [] if token == "[" else _scalar(token)
+        if name:
+            containers[-1][_scalar(name)] = value
+        else:
+            containers[-1].append(value)
+        if token in "{[":
+            containers.append(value)
+    return top[0]
+
+
+def _scalar(token: str) -> object:
+    return token[1:-1] if token[0] == '"' and "\\" not in token else json.loads(token)
 
 
 def _walk(top: dict) -> Iterator[tuple]:

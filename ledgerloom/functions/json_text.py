@@ -6,9 +6,11 @@ inside a list that ends in a sentinel, which is only reached if the text was exa
 """
 
 import re
-from collections.abc import Callable
+from functools import cache
 
-from ledgerloom.functions.sql import let
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from ledgerloom.functions.sql import let, struct_of
 
 # Options that lift the limits of Spark's JSON parser, beyond which it takes valid text for broken.
 NO_JSON_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
@@ -17,12 +19,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _OPTIONS = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in (_STRICT | NO_JSON_LIMITS).items()))
 
 
-def json_objects(text: str, object_type: str, *, batches: bool = True, repair: Callable[[str], str] = str) -> str:
+def json_objects(text: str, object_type: str, *, batches: bool = True) -> str:
     """The objects in a text that is exactly one JSON object or, with ``batches``, one array; else null.
 
-    A field of another type than ``object_type`` says reads as null. Nearly all texts take a single
-    pass; only one in which that pass finds a flaw is checked as a whole and then taken apart, and
-    only then is the text of each object put through ``repair``.
+    A field or entry of another type than ``object_type`` says reads as null, and its neighbours keep their
+    values and positions. Nearly all texts take a single pass; only one in which that pass finds a flaw is
+    checked as a whole and then taken apart.
     """
     is_batch = rf"NOT startswith({text}, '{{') AND {text} RLIKE r'^\s*\['" if batches else "false"
     as_list = f"if(is_batch, '', '['), {text}, if(is_batch, '', ']')"
@@ -30,7 +32,7 @@ def json_objects(text: str, object_type: str, *, batches: bool = True, repair: C
         concat('{{"lists":[', {as_list}, ',null]}}'), 'lists array<array<{object_type}>>, flaw string', {_OPTIONS})"""
     one_by_one = rf"""transform(
         if({text} RLIKE r'^\s*"', NULL, {_element_texts(as_list)}),
-        element -> if(startswith(element, '{{'), from_json({repair("element")}, '{object_type}', {_OPTIONS}), NULL))"""
+        element -> {_entry_by_entry(object_type)})"""
     elements = let("parsed", at_once, f"if(parsed.flaw IS NULL, {_before_sentinel('parsed.lists')}, {one_by_one})")
     objects = "if(is_batch OR array_size(elements) = 1, filter(elements, element -> element IS NOT NULL), NULL)"
     return let("is_batch", is_batch, let("elements", elements, objects))
@@ -64,6 +66,50 @@ def rename_field(text: str, name: str, new_name: str, *, if_followed_by: str) ->
     return f"""regexp_replace({text}, r'{pattern}', '"{new_name}"')"""
 
 
+@cache
+def _entry_by_entry(object_type: str) -> str:
+    """SQL that parses the text ``element``, reading the entries of its lists and maps as text first.
+
+    On its own, ``from_json`` gives up a whole list or map over one entry that does not fit.
+    """
+    return _parsed_apart("element", DataType.fromDDL(object_type))
+
+
+def _parsed_apart(text: str, wanted: DataType) -> str:
+    opening = "[" if isinstance(wanted, ArrayType) else "{"
+    outline = f"from_json({text}, '{_outline_type(wanted)}', {_OPTIONS})"
+    return f"if(startswith({text}, '{opening}'), {let('outline', outline, _filled_in('outline', wanted))}, NULL)"
+
+
+def _entry_type(container: DataType) -> DataType | None:
+    """The type of a list's or map's entries, if those are themselves nested."""
+    entry = getattr(container, "elementType", None) or getattr(container, "valueType", None)
+    return entry if isinstance(entry, ArrayType | MapType | StructType) else None
+
+
+def _outline_type(wanted: DataType) -> str:
+    """The type with text in place of nested entries."""
+    if isinstance(wanted, StructType):
+        return f"struct<{', '.join(f'`{field.name}` {_outline_type(field.dataType)}' for field in wanted)}>"
+    if _entry_type(wanted) is None:
+        return wanted.simpleString()
+    return "array<string>" if isinstance(wanted, ArrayType) else "map<string, string>"
+
+
+def _filled_in(value: str, wanted: DataType) -> str:
+    """SQL that turns a value of the :func:`_outline_type` into one of the type wanted."""
+    if isinstance(wanted, StructType):
+        as_read = {field.name: f"{value}.`{field.name}`" for field in wanted}
+        fields = {field.name: _filled_in(as_read[field.name], field.dataType) for field in wanted}
+        return value if fields == as_read else f"if({value} IS NULL, NULL, {struct_of(**fields)})"
+    if (entry_type := _entry_type(wanted)) is None:
+        return value
+    entry = _parsed_apart("entry", entry_type)
+    if isinstance(wanted, ArrayType):
+        return f"transform({value}, entry -> {entry})"
+    return f"transform_values({value}, (name, entry) -> {entry})"
+
+
 def _element_texts(pieces: str) -> str:
     """The elements, each as text, of the one JSON array that these pieces of text make up; else null."""
     lists = f"from_json(concat('[', {pieces}, ',null]'), 'array<array<string>>', {_OPTIONS})"

@@ -39,9 +39,11 @@ def _up_to_64_bits(text: str) -> str:
 def hex_to_decimal(text: str) -> str:
     """A quantity of up to 256 bits as decimal text.
 
-    Spark allows a Java call in a projection or a filter, but not inside an aggregate or a join condition.
+    Only those beyond 64 bits take a Java call. Spark allows one in a projection or a filter, but not
+    inside an aggregate or a join condition.
     """
-    return f"if({is_quantity(text)}, java_method({_BIG_INTEGER_PARSER}, {text}), NULL)"
+    short, long = f"conv(substring({text}, 3), 16, 10)", f"java_method({_BIG_INTEGER_PARSER}, {text})"
+    return f"if({is_quantity(text)}, if(octet_length({text}) <= 18, {short}, {long}), NULL)"
 
 
 def is_whole(text: str) -> str:

@@ -4,7 +4,7 @@ A *document* is a body that is one JSON object, or each object of a body that is
 loses nothing: whatever yields no record comes out as a row with a ``reason``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -23,16 +23,14 @@ def texts(names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names.split())
 
 
-def split_documents(
-    raw: DataFrame, document_type: str, *, batches: bool = True, repair: Callable[[str], str] = str
-) -> DataFrame:
+def split_documents(raw: DataFrame, document_type: str, *, batches: bool = True) -> DataFrame:
     """One row per document of each ``body``, with its ``position`` and the parsed ``doc``.
 
     A body without a document gives one row with a null ``doc``, a ``reason`` (``empty`` or
     ``broken``) and the body as ``detail``. Other bodies are dropped before the rows multiply.
     """
     envelope = [column for column in raw.columns if column != "body"]
-    parsed = project(raw, "*", docs=json_objects("body", document_type, batches=batches, repair=repair))
+    parsed = project(raw, "*", docs=json_objects("body", document_type, batches=batches))
     checked = project(
         parsed,
         *envelope,
@@ -58,7 +56,6 @@ class DocumentLayout:
         skip: SQL over ``doc`` for documents that are neither records nor faults, such as acknowledgements.
         batches: Whether a body may be a batch.
         body: SQL for the text to parse.
-        repair: From the text of a document that does not fit the schema to SQL for one that may.
         needs_text: Whether ``fields`` also use the whole body, under the name ``text``.
     """
 
@@ -72,7 +69,6 @@ class DocumentLayout:
     skip: str | None = None
     batches: bool = True
     body: str = "body"
-    repair: Callable[[str], str] = str
     needs_text: bool = False
 
     @property
@@ -94,7 +90,7 @@ class DocumentLayout:
         envelope = [column for column in raw.columns if column not in ("body", "kind")]
         bodies = project(raw, *envelope, body=self.body, **({"text": "body"} if self.needs_text else {}))
         document_type = f"struct<{self.schema}, error string>"
-        documents = split_documents(bodies, document_type, batches=self.batches, repair=self.repair)
+        documents = split_documents(bodies, document_type, batches=self.batches)
         items = self._items(documents.where(f"NOT ({self.skip})") if self.skip else documents)
 
         place = [*envelope, "position", "entry_position"]

@@ -27,8 +27,8 @@ def plan_of(capsys):
 )
 def test_filters_on_records_do_not_make_spark_parse_the_text_again(spark, odd_archive, plan_of, layout):
     plan = plan_of(read_records(Archive(spark, odd_archive), layout))
-    # One parse for all texts, and two more that only run for a text in which it finds a flaw.
-    assert plan.count("from_json(") == 3
+    # One parse for all texts, and one start of the parses that only run for a text in which it finds a flaw.
+    assert plan.count("from_json(StructField(lists,") == plan.count("from_json(ArrayType(ArrayType(StringType") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 

@@ -100,6 +100,15 @@ def test_a_trace_as_deep_as_the_evm_allows_is_flattened_and_stored_whole(spark,
     assert spark.read.parquet(f"{folder}/pending").first().call_trace.response == body
 
 
+def test_a_trace_far_deeper_than_any_stack_is_flattened(spark, tmp_path):
+    # A made-up trace, nested far beyond what the EVM allows.
+    body = '{"result":' + '{"calls":[' * 10_000 + "{}" + "]}" * 10_000 + "}"
+    archive = write_archive(tmp_path, pending_lookups=raw_rows("body", [body], kind="calls", tx_hash="0xa"))
+    assert sorted(row.depth for row in JOBS["trace_call_flatten"](spark, archive).select("depth").collect()) == [
+        *range(10_001)
+    ]
+
+
 def test_the_audit_file_has_a_line_per_reorganisation(spark, odd_archive, folder):
     displaced = JOBS["reorg_displaced_blocks"](spark, odd_archive, folder, depth=5)
     assert_same_rows(displaced, expected_rows(odd_archive, "reorg_displaced_blocks", depth=5))
