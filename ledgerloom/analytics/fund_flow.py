@@ -2,24 +2,28 @@
 
 A payment is tainted if its sender is watched, or had received a tainted payment by that block.
 All that matters about an address is therefore the earliest block ``since`` which it is tainted.
-Each pass moves that one payment further, starting only from addresses where it has just ``dropped``.
+Each pass moves that one payment further from the addresses where it has just dropped, and writes
+only the addresses where it drops in turn.
 
-Most traces end within a dozen passes. Those that do not tend to run along a peel chain, in which
-coins are handed through thousands of fresh addresses; such chains are crossed in leaps.
+Most traces end within a few passes. Those that do not tend to run along a chain in which coins are
+handed through thousands of addresses, fresh or used before; such chains are crossed in leaps.
 """
 
-from itertools import count
+from functools import reduce
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.joins import fits_broadcast
+from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.transaction_feed import latest_transactions
 from ledgerloom.storage import materialize
 
 _ADDRESS = ["chain", "address"]
 _ALWAYS = f"{-(2**63)}L"
-_PASSES_BETWEEN_LEAPS = 16
+_PASSES_BETWEEN_LEAPS = 8
 
 
 def coin_payments(feed: DataFrame) -> DataFrame:
@@ -32,18 +36,22 @@ def coin_payments(feed: DataFrame) -> DataFrame:
 def trace_funds(payments: DataFrame, watched: DataFrame) -> DataFrame:
     """Each (chain, address) that is watched or was paid tainted coins, when first and how often."""
     payments = materialize(payments)
-    tainted = materialize(project(watched, *_ADDRESS, since=_ALWAYS, dropped="true"))
+    frontier = materialize(project(watched, *_ADDRESS, since=_ALWAYS))
+    found, fundings = [frontier], cycle(("max", "min"))
     for passes in count(1):
-        frontier = tainted.where("dropped")
         if frontier.isEmpty():
             break
-        offers = project(_tainted_payments(payments, frontier), *_ADDRESS, offer="block_number")
-        tainted = _lowered(tainted.withColumn("dropped", F.lit(False)), offers)
-        if passes % _PASSES_BETWEEN_LEAPS == 0:
-            tainted = _leap(tainted, payments)
+        # While the frontier is small the payments are only scanned, not shuffled.
+        senders = F.broadcast(frontier) if fits_broadcast(frontier) else frontier
+        frontier = _gains(project(_tainted_payments(payments, senders), *_ADDRESS, since="block_number"), found)
+        found.append(frontier)
+        if passes % _PASSES_BETWEEN_LEAPS == 0 and not frontier.isEmpty():
+            found = [materialize(_earliest(found))]
+            frontier = _leap(frontier, found[0], _routes(payments, found[0], next(fundings)))
+            found.append(frontier)
 
     return (
-        _tainted_payments(payments, tainted)
+        _tainted_payments(payments, materialize(_earliest(found)))
         .unionByName(project(watched, *_ADDRESS, listed="true"), allowMissingColumns=True)
         .groupBy(*_ADDRESS)
         .agg(
@@ -60,34 +68,49 @@ def _tainted_payments(payments: DataFrame, tainted: DataFrame) -> DataFrame:
     return project(in_time, "chain", "block_number", "payments", address="payee")
 
 
-def _lowered(tainted: DataFrame, offers: DataFrame) -> DataFrame:
-    """The tainted addresses after each has taken the earliest ``offer`` of a block, if that is earlier."""
-    merged = (
-        tainted.unionByName(offers, allowMissingColumns=True)
-        .groupBy(*_ADDRESS)
-        .agg(F.min("since").alias("since"), F.min("offer").alias("offer"), F.bool_or("dropped").alias("dropped"))
-    )
-    dropped = "since IS NULL OR dropped OR (offer < since) IS TRUE"
-    return materialize(project(merged, *_ADDRESS, since="least(since, offer)", dropped=dropped))
+def _earliest(found: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, found).groupBy(*_ADDRESS).agg(F.min("since").alias("since"))
+
 
+def _gains(offers: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """The addresses that ``offers`` taint earlier than anything ``found`` so far, stored."""
+    offered, known = _earliest([offers]).alias("offered"), reduce(DataFrame.unionByName, found).alias("known")
+    no_better = "offered.chain = known.chain AND offered.address = known.address AND offered.since >= known.since"
+    return materialize(offered.join(known, F.expr(no_better), "left_anti"))
 
-def _leap(tainted: DataFrame, payments: DataFrame) -> DataFrame:
-    """Spread taint along routes of first payments, doubling their length for as long as that gains anything.
 
-    A route taints its ``payee`` at block ``arrives`` if its ``address`` was tainted by block ``leaves``.
-    At most one route ends at each address, so their number never grows.
+def _routes(payments: DataFrame, tainted: DataFrame, funding: str) -> DataFrame:
+    """One payment that could be tainted for each address and block in which it was paid.
+
+    A route taints its ``payee`` at block ``arrives`` if its ``address`` was tainted by block ``leaves``. It is
+    guessed to continue the route that reached its address at block ``funded``: the latest one in time if
+    ``funding`` is ``max``, the earliest if it is ``min``. A wrong guess only costs passes.
+    """
+    paid = project(payments, "chain", address="payee", since="block_number")
+    usable = payments.join(materialize(_earliest([paid, tainted])), _ADDRESS).where("block_number >= since")
+    single = usable.where("address <> payee").groupBy("chain", "payee", "block_number")
+    single = materialize(single.agg(F.min("address").alias("address")))
+    incoming = project(single, "chain", "block_number", address="payee", outgoing="false")
+    events = incoming.unionByName(project(single, "*", outgoing="true"), allowMissingColumns=True)
+    funded, slicing = (funding, "if(outgoing, NULL, block_number)"), Slicing.for_tasks(events, "block_number")
+    scanned = preceding(events, _ADDRESS, slicing, then_by=["outgoing"], funded=funded)
+    at_once = dict.fromkeys(("leaves", "arrives"), "block_number")
+    return materialize(project(scanned.where("outgoing"), *_ADDRESS, "payee", "funded", **at_once))
+
+
+def _leap(frontier: DataFrame, tainted: DataFrame, routes: DataFrame) -> DataFrame:
+    """The frontier, and all that it gains along routes whose length doubles for as long as they gain anything.
+
+    Each route continues at most one other, so their number never grows.
     """
-    first = payments.groupBy("chain", "payee").agg(F.min(F.struct("block_number", "address")).alias("first"))
-    at_once = dict.fromkeys(("leaves", "arrives"), "first.block_number")
-    routes = materialize(project(first, "chain", "payee", address="first.address", **at_once))
+    recent = [frontier]
     while True:
-        taken = routes.join(tainted, _ADDRESS).where("since <= leaves")
-        offers = project(taken, "chain", address="payee", offer="arrives")
-        gains = materialize(offers.join(tainted, _ADDRESS, "left").where("since IS NULL OR offer < since"))
+        taken = routes.join(reduce(DataFrame.unionByName, recent), _ADDRESS).where("since <= leaves")
+        gains = _gains(project(taken, "chain", address="payee", since="arrives"), [tainted, *recent])
         if gains.isEmpty():
-            return tainted
-        tainted = _lowered(tainted, gains.select(*offers.columns))
-        before = project(routes, "chain", "leaves", address="payee", origin="address", connects="arrives")
-        onward = project(routes, *_ADDRESS, "payee", "arrives", goes_on="leaves")
-        joined = onward.join(before, _ADDRESS).where("connects <= goes_on")
-        routes = materialize(project(joined, "chain", "payee", "leaves", "arrives", address="origin"))
+            return materialize(_earliest(recent))
+        recent.append(gains)
+        before = project(routes, "chain", "leaves", "funded", origin="address", address="payee", meets="arrives")
+        onward = project(routes, *_ADDRESS, "payee", "arrives", meets="funded")
+        joined = onward.join(before, [*_ADDRESS, "meets"])
+        routes = materialize(project(joined, "chain", "payee", "leaves", "arrives", "funded", address="origin"))

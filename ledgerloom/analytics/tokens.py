@@ -1,4 +1,4 @@
-"""Exact totals and balances of fungible tokens."""
+"""Exact totals and balances of fungible tokens, and the owners of NFTs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +8,58 @@ from ledgerloom.functions.addresses import topic_to_address
 from ledgerloom.functions.big_sums import big_max, big_min, big_sum
 from ledgerloom.functions.numbers import hex_to_decimal, is_word
 from ledgerloom.functions.sql import project, struct_of
-from ledgerloom.operators.transaction_feed import latest_transactions
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.transaction_feed import latest_transactions, winning_blocks
 
 
-def fungible_transfers(feed: DataFrame) -> DataFrame:
-    """(chain, token, sender, recipient, amount) for each standard Transfer log, lower-cased.
+def standard_logs(logs: str) -> str:
+    """SQL for those of a list of logs that are standard transfers of a fungible token."""
+    return f"filter({logs}, log -> {_is_transfer(topics=3)} AND {is_word('log.data')})"
+
+
+def standard_transfers(transactions: DataFrame) -> DataFrame:
+    """(chain, token, sender, recipient, amount), lower-cased, from ``logs`` that are :func:`standard_logs`.
 
-    A party is null if its topic is ill-formed. Other logs are dropped before the shuffle.
+    A party is null if its topic is ill-formed.
     """
-    is_transfer = f"""log.address IS NOT NULL AND array_size(log.topics) = 3
-        AND lower(get(log.topics, 0)) = '{TRANSFER_TOPIC}' AND {is_word("log.data")}"""
-    latest = latest_transactions(project(feed, "seq", "chain", "hash", logs=f"filter(logs, log -> {is_transfer})"))
     parties = {
         party: f"if({is_word(topic)}, lower({topic_to_address(topic)}), NULL)"
         for party, topic in {"sender": "topics[1]", "recipient": "topics[2]"}.items()
     }
-    logs = latest.selectExpr("chain", "inline(logs)")
+    logs = transactions.selectExpr("chain", "inline(logs)")
     return project(logs, "chain", token="lower(address)", **parties, amount=hex_to_decimal("data"))
 
 
+def fungible_transfers(feed: DataFrame) -> DataFrame:
+    """The :func:`standard_transfers` of the transaction feed. Other logs are dropped before the shuffle."""
+    return standard_transfers(latest_transactions(project(feed, "seq", "chain", "hash", logs=standard_logs("logs"))))
+
+
+def nft_owners(feed: DataFrame) -> DataFrame:
+    """For each NFT, how many transfers it had in winning blocks, and the recipient and place of the last one."""
+    is_nft = f"{_is_transfer(topics=4)} AND forall(slice(log.topics, 2, 3), topic -> {is_word('topic')})"
+    block = ["chain", "block_number", "block_hash"]
+    slim = project(feed, *block, "seq", "hash", "transaction_index", logs=f"filter(logs, log -> {is_nft})")
+    standing = latest_transactions(lookup_join(slim, winning_blocks(feed), block))
+    order = ("block_number", "transaction_index", "seq", "position")
+    moves = project(
+        standing.selectExpr("* EXCEPT (logs)", "posexplode(logs) AS (position, log)"),
+        "chain",
+        token="lower(log.address)",
+        token_id="lower(log.topics[3])",
+        move=struct_of(*order, tx_hash="hash", owner=f"lower({topic_to_address('log.topics[2]')})"),
+    )
+    last, transfers = F.max("move").alias("last"), F.count("*").alias("transfers")
+    tokens = moves.groupBy("chain", "token", "token_id").agg(last, transfers)
+    decoded = tokens.withColumn("token_id", F.expr(hex_to_decimal("token_id")))
+    return decoded.select("chain", "token", "token_id", "last.owner", "last.block_number", "last.tx_hash", "transfers")
+
+
+def _is_transfer(topics: int) -> str:
+    signed = f"lower(get(log.topics, 0)) = '{TRANSFER_TOPIC}'"
+    return f"log.address IS NOT NULL AND array_size(log.topics) = {topics} AND {signed}"
+
+
 def volume_totals(transfers: DataFrame) -> DataFrame:
     """Count, sum, minimum and maximum of each (chain, token)'s ``amount``, as decimal text."""
     return transfers.groupBy("chain", "token").agg(

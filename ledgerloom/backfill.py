@@ -7,10 +7,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.chains.blocks import distinct_blocks
+from ledgerloom.chains import evm
+from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks
 from ledgerloom.functions.numbers import hex_to_long
 from ledgerloom.functions.sql import literal, project
-from ledgerloom.operators.joins import range_join
+from ledgerloom.operators.joins import per_chain_join, range_join, with_keys
 from ledgerloom.run import read_records
 from ledgerloom.sources import lists
 from ledgerloom.sources.documents import DocumentLayout
@@ -31,12 +32,16 @@ class Fetcher(Protocol):
     def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
         """Distinct block records, among them all those within ``ranges``."""
 
+    def with_receipts(self, numbers: DataFrame, batch_size: int) -> tuple[DataFrame, DataFrame]:
+        """The distinct EVM blocks at these stored (chain, block_number), and the records of their receipts."""
+
 
 @dataclass(frozen=True)
 class ArchiveFetcher:
-    """The distinct blocks that were decoded from archived responses."""
+    """The distinct blocks that were decoded from archived responses, and the records of any ``receipts``."""
 
     archived: DataFrame
+    receipts: DataFrame | None = None
 
     def tips(self) -> DataFrame:
         return self.archived.groupBy("chain").agg(F.max("block_number").alias("tip"))
@@ -44,6 +49,10 @@ class ArchiveFetcher:
     def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
         return self.archived
 
+    def with_receipts(self, numbers: DataFrame, batch_size: int) -> tuple[DataFrame, DataFrame]:
+        blocks = checkpoint(with_keys(self.archived, numbers))
+        return blocks, with_keys(self.receipts, blocks.select(*BLOCK_KEY))
+
 
 @dataclass(frozen=True)
 class NodeFetcher:
@@ -59,10 +68,16 @@ class NodeFetcher:
         return self.spark.createDataFrame(heads, "chain string, tip bigint")
 
     def blocks(self, ranges: DataFrame, batch_size: int) -> DataFrame:
-        existing = ranges.join(self.tips(), "chain").withColumn("range_end", F.least("range_end", "tip"))
+        tipped = per_chain_join(ranges, self.tips(), "range_start")
+        existing = tipped.withColumn("range_end", F.least("range_end", "tip"))
         answers = checkpoint(fetch_blocks(request_batches(existing, batch_size), self.nodes, self.connections))
         return distinct_blocks(read_records(RowFeed(answers), self.layout))
 
+    def with_receipts(self, numbers: DataFrame, batch_size: int) -> tuple[DataFrame, DataFrame]:
+        existing = per_chain_join(numbers, self.tips(), "block_number").where("block_number <= tip").drop("tip")
+        answers = RowFeed(checkpoint(fetch_blocks(listed_batches(existing, batch_size), self.nodes, self.connections)))
+        return distinct_blocks(read_records(answers, self.layout)), read_records(answers, evm.RECEIPTS)
+
 
 def request_batches(ranges: DataFrame, batch_size: int) -> DataFrame:
     """Cut ranges into rows (chain, numbers), in two steps so that no list gets long."""

@@ -8,8 +8,9 @@ from ledgerloom.functions.numbers import hex_to_decimal, hex_to_long
 from ledgerloom.functions.sql import each, length_of, or_empty, pick, project, struct_of
 from ledgerloom.operators.dedupe import first_per_key
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.operators.ordered import Slicing, preceding
+from ledgerloom.operators.ordered import Slicing, number_rows, preceding
 from ledgerloom.sources.documents import DocumentLayout, texts
+from ledgerloom.storage import checkpoint, materialize
 
 POOLS = ("pending", "queued")
 
@@ -24,6 +25,7 @@ _TRANSACTION_SCHEMA = f"{evm.TRANSACTION_SCHEMA}, {texts('chainId v r s')}"
 _FIELDS = evm.TRANSACTION_FIELDS | {"chain_id": hex_to_long("tx.chainId")}
 _RECEIVED_MS = "unix_millis(received_at)"
 _POLL = ["seq", "pool", "chain"]
+_ENTRY = [*_POLL, "hash"]
 _FEES = ("max_fee_per_gas", "max_priority_fee_per_gas")
 
 
@@ -121,14 +123,47 @@ def new_entries(snapshots: DataFrame, last_polls: DataFrame | None = None) -> Da
     hashes = pool_hashes(snapshots)
     compared = with_previous_poll(hashes if last_polls is None else hashes.unionByName(last_polls))
     arrivals = project(compared, *_POLL, hash=f"explode(array_except(hashes, {or_empty('previous_hashes')}))")
+    return first_per_key(_listed(snapshots).join(arrivals.hint("merge"), _ENTRY, "left_semi"), _ENTRY, ["position"])
+
+
+def all_entries(snapshots: DataFrame) -> DataFrame:
+    """The entries ``tx`` of every poll, new or not. A hash that a pool lists twice counts as first listed."""
+    return first_per_key(_listed(snapshots), _ENTRY, ["position"])
+
+
+def _listed(snapshots: DataFrame) -> DataFrame:
     listed = pools(snapshots).selectExpr(*_POLL, "ts", "posexplode(entries) AS (position, tx)")
-    entry = [*_POLL, "hash"]
-    found = project(listed, "*", hash="tx.hash").join(arrivals.hint("merge"), entry, "left_semi")
-    return first_per_key(found, entry, ["position"])
+    return project(listed, "*", hash="tx.hash")
+
+
+def stays(snapshots: DataFrame, polled: DataFrame) -> DataFrame:
+    """Each longest run of a chain's consecutive polls in which one pool held one of the ``polled`` transactions.
+
+    Along such a run, the number of the poll and that of the transaction's sighting rise together, so their
+    difference names it.
+    """
+    polls = checkpoint(project(snapshots, "seq", "chain", ts=_RECEIVED_MS))
+    polls = materialize(number_rows(polls, ["chain"], Slicing.for_tasks(polls, "seq"), "poll"))
+    sightings = project(
+        polled.join(polls.select("seq", "poll"), "seq"),
+        *_ENTRY,
+        "poll",
+        first=struct_of("seq", "ts", "from_address", "nonce", "gas_price"),
+        stay="poll - row_number() OVER (PARTITION BY hash, pool, chain ORDER BY poll)",
+    )
+    runs = sightings.groupBy("hash", "pool", "chain", "stay").agg(
+        F.min("first").alias("first"),
+        F.max("seq").alias("last_seq"),
+        F.count("*").alias("polls"),
+        (F.max("poll") + 1).alias("poll"),
+    )
+    ended = runs.join(project(polls, "chain", "poll", left_ms="ts"), ["chain", "poll"], "left")
+    span = ("first.seq AS first_seq", "pool", "hash", "chain", "last_seq", "polls", "first.ts AS entered_ms", "left_ms")
+    return ended.selectExpr(*span, "first.from_address", "first.nonce", "first.gas_price")
 
 
 def polled_transactions(entries: DataFrame) -> DataFrame:
-    """Decode :func:`new_entries`. ``sig`` is the signature as ``v:r:s``."""
+    """Decode :func:`new_entries` or :func:`all_entries`. ``sig`` is the signature as ``v:r:s``."""
     return project(
         entries,
         "seq",

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from dataclasses import is_dataclass, replace
 from functools import partial
 from types import UnionType
 from typing import Union, get_args, get_origin
@@ -27,6 +28,9 @@ from ledgerloom.sources.live import Following
 from ledgerloom.streaming import statistics
 from ledgerloom.streaming.increments import follow
 
+_ENVELOPE_FIELDS = ("detector", "source", "category", "alert_type", "severity", "monitored_contract")
+_LATEST = "latest"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, by default those of this process."""
@@ -87,13 +91,13 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--hourly", action="store_true", help="write folders by chain, date and hour")
     add("--rows-per-file", type=int)
     add("--bytes-per-file", type=int)
-    add("--limit", type=int, help="for a trial, the most rows per entity and write")
+    add("--limit", type=int, help="for a trial, end once each entity has that many rows")
     add("--address-format", choices=ADDRESS_FORMATS)
     add("--simulation", help="a tag for the fat transactions of a simulated run")
 
     add = parser.add_argument_group("selection", "A LIST is comma-separated text or @FILE.").add_argument
     add("--first", type=_block_number, help="the first block; for a node by default its latest")
-    add("--last", type=_block_number, help="the last block")
+    add("--last", type=_last_block, help="the last block, or `latest` for a node's head at the start")
     add("--blocks", metavar="LIST", help="take only these block numbers")
     add("--skip", metavar="LIST", help="leave out the blocks with these hashes")
     add("--transactions", metavar="LIST", help="take only the transactions with these hashes")
@@ -108,6 +112,8 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--throttle", type=float, default=0.0, help="seconds that a connection waits before each request")
     add("--receipts", default="block", choices=("block", "batch", "none"), help="how EVM receipts are fetched")
     add("--receipt-delay", type=float, default=0.0, help="seconds to wait between blocks and their receipts")
+    add("--receipt-batch", type=int, default=launch.Access.receipt_batch, help="the most receipt calls in one request")
+    add("--receipt-throttle", type=float, default=0.0, help="further seconds to wait before each request for receipts")
     add("--lag", type=int, default=0, help="stay that many blocks behind the head")
     add("--reorg-depth", type=int, default=0, help="ask for that many recent blocks again and report reorganisations")
     add("--pass-repeats", action="store_true", help="pass on blocks that come again unchanged")
@@ -116,6 +122,10 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--rules", metavar="FILE", help="SQL rules as JSON lines, or a .py file with RULES; may change at any time")
     add("--alerts", metavar="OUTPUT", help="where the rules' results go")
     add("--plain-alerts", action="store_true", help="send the results without an event envelope")
+    for name in _ENVELOPE_FIELDS:
+        usual = getattr(Envelope, name)
+        add(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help="of events; default %(default)s")
+    add("--chain-id", **pairs, metavar="CHAIN=ID", help="the id that events give a chain")
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -127,6 +137,10 @@ def _block_number(text: str) -> int:
     return int(text, 16 if text.lower().startswith("0x") else 10)
 
 
+def _last_block(text: str) -> int | str:
+    return text if text == _LATEST else _block_number(text)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or session_builder(args.local).getOrCreate()
 
@@ -145,6 +159,8 @@ def _run(args: argparse.Namespace) -> None:
         if name not in parameters or parameters[name].kind is not inspect.Parameter.KEYWORD_ONLY:
             raise ValueError(f"{args.job} has no parameter {name!r}")
         settings[name] = text if _allows_text(parameters[name].annotation) else json.loads(text)
+        if is_dataclass(usual := parameters[name].default):
+            settings[name] = replace(usual, **settings[name])
     if "out_dir" in parameters:
         settings["out_dir"] = args.out
     result = job(_session(args), args.archive, **settings)
@@ -160,26 +176,30 @@ def _allows_text(annotation: object) -> bool:
 
 def _ingest(args: argparse.Namespace) -> None:
     spark = _session(args)
-    following = Following(
-        start={} if args.first is None else {args.chain: args.first},
-        end={} if args.last is None else {args.chain: args.last},
-        lag=args.lag,
-        reask=args.reorg_depth,
-        batch_size=args.batch,
-        keep_last=args.keep_last,
-        connections=args.connections,
-    )
     access = launch.Access(
         chain=args.chain,
         every=args.every,
         delimiter=args.delimiter,
-        following=following,
         lookup_node=args.node,
         token=spark.read.text(args.token_file).first().value.strip() if args.token_file else None,
         throttle=args.throttle,
         receipts=None if args.receipts == "none" else args.receipts,
         receipt_delay=args.receipt_delay,
+        receipt_batch=args.receipt_batch,
+        receipt_throttle=args.receipt_throttle,
+    )
+    if args.last == _LATEST:
+        args.last = access.node(args.feed).head()
+    following = Following(
+        start={} if args.first is None else {args.chain: args.first},
+        end={} if args.last is None else {args.chain: args.last},
+        lag=args.lag,
+        reask=args.reorg_depth,
+        batch_size=args.batch,
+        keep_last=args.keep_last,
+        connections=args.connections,
     )
+    access = replace(access, following=following)
     parts = list(_ingest_job(spark, args).per_source(args.feed, dict(args.feed_of), args.work))
     prepare_for_threads(spark)
     with ThreadPoolExecutor(len(parts)) as threads:
@@ -210,6 +230,7 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
         reorg_depth=args.reorg_depth,
         pass_repeats=args.pass_repeats,
     )
+    envelope = Envelope(**{name: getattr(args, name) for name in _ENVELOPE_FIELDS}, chain_ids=dict(args.chain_id))
     return Ingest(
         args.entities,
         output=output(args.output or args.work),
@@ -220,7 +241,7 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
         limit=args.limit,
         rules=RuleFile(spark, args.rules) if args.rules else (),
         alert_output=output(args.alerts or args.work),
-        envelope=None if args.plain_alerts else Envelope(),
+        envelope=None if args.plain_alerts else envelope,
     )
 
 

@@ -16,6 +16,7 @@ from ledgerloom.sources import exporter, lake
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.lines import LineLayout, as_json_payloads
 from ledgerloom.storage import checkpoint
+from ledgerloom.streaming import assembly
 from ledgerloom.streaming.heads import VERDICTS, screen_heads
 from ledgerloom.streaming.increments import Increment
 from ledgerloom.streaming.mempool import new_pool_entries
@@ -69,11 +70,20 @@ class Inputs:
     @cached_property
     def settled(self) -> DataFrame:
         """The transactions of complete EVM blocks with their receipts, and a row per empty block."""
+        if self._waits_for_receipts:
+            return self._admitted(assembly.COMPLETE)
         listed = evm.listed_transactions(self.blocks(evm.BLOCKS), with_header=self._with_headers, keep_empty=True)
         if not self.options.receipts:
             return evm.with_stand_in_receipts(listed)
         return settle(self.run, listed, self.run.records(evm.RECEIPTS), strict=self.options.strict)
 
+    @cached_property
+    def announced(self) -> DataFrame:
+        """Like :attr:`settled`, of the blocks that were pushed as heads."""
+        if self._waits_for_receipts:
+            return self._admitted(assembly.ANNOUNCED, self.blocks(evm.HEADS))
+        return self.settled.join(self.blocks(evm.HEADS), BLOCK_KEY, "left_semi")
+
     @cached_property
     def polled(self) -> DataFrame:
         """The waiting transactions that are new since the previous poll."""
@@ -87,6 +97,16 @@ class Inputs:
     def with_traces(self, waiting: DataFrame) -> DataFrame:
         return traces.attach_traces(waiting, *self.run.records_of(traces.STATES, traces.CALLS))
 
+    @property
+    def _waits_for_receipts(self) -> bool:
+        return isinstance(self.run, Increment) and self.options.receipts and not self.options.strict
+
+    def _admitted(self, gate: assembly.Gate, heads: DataFrame | None = None) -> DataFrame:
+        blocks, receipts = self.blocks(evm.BLOCKS), self.run.records(evm.RECEIPTS)
+        # Where blocks are screened for reorganisations, one that gets here again is meant to be passed on again.
+        reopen = self.options.pass_repeats or self.options.reorg_depth > 0
+        return gate.admit(self.run, blocks, receipts, heads, with_header=self._with_headers, reopen=reopen)
+
     def _screened(self, blocks: DataFrame) -> DataFrame:
         depth = self.options.reorg_depth
         if not depth or not isinstance(self.run, Increment):
@@ -173,8 +193,8 @@ def _heads_with_transactions(inputs: Inputs) -> DataFrame:
     return evm.heads_with_transactions(heads, blocks, inputs.run.records(evm.RECEIPTS))
 
 
-def _transactions_of_heads(inputs: Inputs) -> DataFrame:
-    return evm.transactions(inputs.settled.join(inputs.blocks(evm.HEADS), BLOCK_KEY, "left_semi"))
+def _whole_polls(inputs: Inputs) -> DataFrame:
+    return mempool.polled_transactions(mempool.all_entries(inputs.run.records(mempool.SNAPSHOTS)))
 
 
 def _starknet_fat_transactions(inputs: Inputs) -> DataFrame:
@@ -196,9 +216,10 @@ ENTITIES = (
     # EVM nodes, pushed
     _evm_blocks("ws.block", _from_blocks(evm.headers, evm.HEADS)),
     _evm_blocks("ws.block_transaction", _heads_with_transactions),
-    _evm_rows("ws.transaction", _transactions_of_heads),
+    _evm_rows("ws.transaction", lambda inputs: evm.transactions(inputs.announced)),
     # The pool of waiting transactions
     _evm_rows("mempool", lambda inputs: inputs.polled),
+    _evm_rows("mempool.snapshot", _whole_polls),
     _evm_rows("mempool.trace", lambda inputs: inputs.with_traces(inputs.polled)),
     _evm_rows("ws.mempool", lambda inputs: inputs.pushed),
     _evm_rows("ws.mempool.trace", lambda inputs: inputs.with_traces(inputs.pushed)),

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import Entity, Inputs, Options, find_entity
@@ -15,12 +16,14 @@ from ledgerloom.rules.engine import Rule, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.outputs import Files, Output, Table
-from ledgerloom.sources.feeds import Feed
+from ledgerloom.sources.feeds import Feed, tagged_union
 from ledgerloom.storage import checkpoint, in_few_files, new_folder
 from ledgerloom.streaming import increments
 
 Source = TypeVar("Source")
 
+_ROW_COUNTS = "row_counts"
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -32,7 +35,9 @@ class Ingest:
         options: What is taken from the feed.
         address_format: ``lower``, ``upper`` or ``tron`` for the addresses of EVM entities.
         replay: Whether each fat EVM transaction is presented as the only one of its block.
-        limit: For trial runs, the most rows per entity and write.
+        limit: For trial runs, the rows wanted of each entity. A run over a table writes no more. A stream
+            writes whole increments and ends once all its entities have that many, so that it loses no
+            row and carries on when it is given a higher limit.
         rules: Rules to run on every row, or a function that is asked for them before each write,
             so that they can change while a stream runs.
         alert_output: Where the rules' results go, as the table ``<entity>_alerts``.
@@ -69,7 +74,7 @@ class Ingest:
         folder = folder or new_folder(spark, "run")
         for job, source, job_folder in self.per_source(feed, feeds or {}, folder):
             with Run(spark, source, job_folder) as run:
-                job._write(run)
+                job._write(run, at_most=self.limit)
         return folder
 
     def start(
@@ -82,10 +87,18 @@ class Ingest:
     def step(self, increment: increments.Increment, _: DataFrame) -> None:
         """This job as a streaming step.
 
-        A block must come in one increment with its receipts, as it does from a followed node. For
-        feeds that bring them apart there is :mod:`ledgerloom.streaming.assembly`.
+        An EVM block that lacks receipts waits for them, over any number of increments and restarts, and then
+        gives its rows once; see :mod:`ledgerloom.streaming.assembly`.
         """
-        self._write(increment)
+        if self.limit is None:
+            self._write(increment)
+            return
+        before = increment.previous(_ROW_COUNTS, "entity string, records bigint")
+        if before.where(F.col("records") >= self.limit).count() == len(self.resolved):
+            raise increments.JobFinished(f"every entity has {self.limit} rows")
+        counts = {name: rows.agg(F.count("*").alias("records")) for name, rows in self._write(increment).items()}
+        totals = tagged_union(counts, "entity").unionByName(before).groupBy("entity")
+        increment.write_last(_ROW_COUNTS, totals.agg(F.sum("records").alias("records")))
 
     def per_source(self, common: Source, own: Mapping[str, Source], folder: str) -> Iterator[tuple[Self, Source, str]]:
         """This job split into one for each source, with that source and the job's folder."""
@@ -97,17 +110,21 @@ class Ingest:
             if name in own:
                 yield replace(self, entities=[name]), own[name], f"{folder}/{name}.feed"
 
-    def _write(self, run: Run) -> None:
+    def _write(self, run: Run, at_most: int | None = None) -> dict[str, DataFrame]:
+        """Start writing each entity and its alerts, and return the rows of each."""
+        written = {}
         inputs = Inputs(run, self.options, with_headers=any(entity.fat for entity in self.resolved))
         outputs = {find_entity(name): output for name, output in self.outputs.items()}
         rules = self.rules() if callable(self.rules) else self.rules
         for entity in self.resolved:
             rows = self._finished(entity, entity.build(inputs))
-            if rules:
-                rows = checkpoint(rows)
+            if rules or self.limit is not None:
+                rows = checkpoint(rows if at_most is None else rows.limit(at_most))
+            written[entity.name] = rows
             run.start(outputs.get(entity, self.output).write, run, Table(entity.name, rows, entity.key, entity.time))
             if rules:
                 self._raise_alerts(run, entity, rows, rules)
+        return written
 
     def _finished(self, entity: Entity, rows: DataFrame) -> DataFrame:
         if self.options.transaction_list is not None and entity.tx_hash:
@@ -116,7 +133,7 @@ class Ingest:
             rows = selection.as_if_alone(rows)
         if self.address_format and entity.evm_addresses:
             rows = format_addresses(rows, self.address_format)
-        return rows if self.limit is None else rows.limit(self.limit)
+        return rows
 
     def _raise_alerts(self, run: Run, entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> None:
         # Several rows can share a key, as a transaction's logs do; their digests tell them apart.

@@ -5,19 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.backfill import listed_batches, locate_on_nodes
+from ledgerloom.backfill import locate_on_nodes
 from ledgerloom.ingest import Ingest
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, kafka_feed, text_feed
-from ledgerloom.sources.live import Following, fetch_blocks, poll_pools
+from ledgerloom.sources.live import Following, poll_pools
 from ledgerloom.sources.nodes import NODE_FAMILIES, EvmNode, HttpTransport, Node
-from ledgerloom.storage import checkpoint
 from ledgerloom.streaming import following
+from ledgerloom.streaming.block_lists import work_through
 from ledgerloom.streaming.increments import Step, follow
 
 NODE_POLL_INTERVAL = "5 seconds"
 
+_POOL_ENTITIES = {"mempool", "mempool.snapshot", "mempool.trace"}
 _NODE_ADDRESS = re.compile(r"(?:(?P<family>[a-z.]+)\+)?(?P<url>https?://.+)")
 
 
@@ -35,6 +36,8 @@ class Access:
         throttle: Seconds that a connection waits before each request.
         receipts: How an EVM node is asked for receipts; see :class:`~ledgerloom.sources.nodes.EvmNode`.
         receipt_delay: Seconds between asking it for blocks and for their receipts.
+        receipt_batch: The most calls for receipts in one request.
+        receipt_throttle: Further seconds that a connection waits before each request for receipts.
     """
 
     chain: str
@@ -46,6 +49,8 @@ class Access:
     throttle: float = 0.0
     receipts: str | None = "block"
     receipt_delay: float = 0.0
+    receipt_batch: int = EvmNode.receipt_batch
+    receipt_throttle: float = 0.0
 
     def node(self, address: str) -> Node:
         """The node at an address such as ``https://host`` or ``bitcoin+https://host``."""
@@ -54,9 +59,16 @@ class Access:
         if family is None:
             raise ValueError(f"a node's address is [FAMILY+]http(s)://HOST, with a family of {sorted(NODE_FAMILIES)}")
         transport = HttpTransport(match["url"], self.token)
-        if family is EvmNode:
-            return EvmNode(transport, self.throttle, receipts=self.receipts, receipt_delay=self.receipt_delay)
-        return family(transport, self.throttle)
+        if family is not EvmNode:
+            return family(transport, self.throttle)
+        return EvmNode(
+            transport,
+            self.throttle,
+            receipts=self.receipts,
+            receipt_delay=self.receipt_delay,
+            receipt_batch=self.receipt_batch,
+            receipt_throttle=self.receipt_throttle,
+        )
 
 
 def ingest_from(spark: SparkSession, job: Ingest, address: str, folder: str, access: Access) -> None:
@@ -80,11 +92,11 @@ def message_stream(spark: SparkSession, address: str, access: Access) -> DataFra
 
 
 def ingest_from_node(spark: SparkSession, job: Ingest, node: Node, folder: str, access: Access) -> None:
-    """Fetch a job's listed blocks, or those of the transactions it replays; otherwise follow the node."""
+    """Work through a job's listed blocks, or those of the transactions it replays; otherwise follow the node."""
     nodes, every, options = {access.chain: node}, access.every or NODE_POLL_INTERVAL, job.options
     names = {entity.name for entity in job.resolved}
-    if names & {"mempool", "mempool.trace"}:
-        if names - {"mempool", "mempool.trace"}:
+    if names & _POOL_ENTITIES:
+        if names - _POOL_ENTITIES:
             raise ValueError("the pool is polled apart from blocks, so its entities need a feed of their own")
         traced = "mempool.trace" in names
         step = following.with_traces_of_polled(job.step, nodes) if traced else following.with_recorded_input(job.step)
@@ -98,8 +110,8 @@ def ingest_from_node(spark: SparkSession, job: Ingest, node: Node, folder: str,
 
 
 def _ingest_numbers(job: Ingest, numbers: DataFrame, nodes: dict[str, Node], folder: str, how: Following) -> None:
-    answers = checkpoint(fetch_blocks(listed_batches(numbers, how.batch_size), nodes, how.connections))
-    job.run(numbers.sparkSession, RowFeed(answers), folder)
+    step = following.with_listed_blocks(job.step, nodes, how)
+    work_through(numbers, step, folder, per_increment=how.blocks_per_increment)
 
 
 def _with_lookups(job: Ingest, access: Access) -> Step:

@@ -12,8 +12,10 @@ from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import whole
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import round_down
+from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.transaction_feed import IS_TRANSACTION
+from ledgerloom.sources.feeds import ORIGIN
 from ledgerloom.storage import checkpoint
 
 TOTALS_SCHEMA = "chain string, total_blocks bigint, total_tx bigint, last_block bigint, last_seq bigint"
@@ -26,17 +28,17 @@ def countable(feed: DataFrame) -> DataFrame:
     """The little that counting needs of each row of a feed.
 
     A feed holds either typed transactions, which are ``numbered`` by their ``seq``, or raw rows whose
-    ``body`` is an exported fat transaction in JSON. Malformed lines are dropped. Lines may share a
-    ``seq`` without being copies, as those of one file do.
+    ``body`` is an exported fat transaction in JSON. Malformed lines are dropped. A line is never
+    taken for a second delivery because of a low ``seq``, since the partitions of a topic count apart.
     """
-    numbered = "body" not in feed.columns
+    numbered, arrival = "body" not in feed.columns, [name for name in ("seq", ORIGIN) if name in feed.columns]
     if not numbered:
         line = json_object("body", "struct<hash string, block struct<number string>>")
-        parsed = project(feed, "seq", "received_at", "chain", tx=f"explode(array({line}))")
+        parsed = project(feed, *arrival, "received_at", "chain", tx=f"explode(array({line}))")
         feed = project(parsed, "*", hash="tx.hash", block_number=whole("tx.block.number")).dropna()
     return project(
         feed,
-        "seq",
+        *arrival,
         "chain",
         "block_number",
         ts="unix_millis(received_at)",
@@ -50,7 +52,7 @@ def new_arrivals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     merged = rows.groupBy("seq", "chain", "block_number", "ts", "numbered").agg(
         F.expr("if(numbered, max(transactions), sum(transactions))").alias("transactions")
     )
-    compared = merged.join(totals.select("chain", "last_seq"), "chain", "left")
+    compared = per_chain_join(merged, totals.select("chain", "last_seq"), "seq", "left")
     return compared.where("(numbered AND seq <= last_seq) IS NOT TRUE").drop("numbered", "last_seq")
 
 
@@ -64,7 +66,7 @@ def updated_totals(totals: DataFrame, arrivals: DataFrame) -> DataFrame:
     in_order = Slicing.for_tasks(blocks, "seq")
     scanned = preceding(blocks, ["chain"], in_order, then_by=["block_number"], highest=("max", "block_number"))
     changes = project(
-        scanned.join(totals.select("chain", "last_block"), "chain", "left"),
+        per_chain_join(scanned, totals.select("chain", "last_block"), "seq", "left"),
         "chain",
         "total_tx",
         "last_seq",
@@ -86,10 +88,9 @@ def advances(arrivals: DataFrame, counters: DataFrame, slicing: Slicing) -> Data
         latest=("max", "ts"),
     )
     identity = ["seq", "chain", "block_number", "ts"]
+    rising = scanned.where("block_number > greatest(highest, 0)")
     advancing = project(
-        scanned.where("block_number > greatest(highest, 0)")
-        .join(counters, "chain", "left")
-        .where("block_number > coalesce(last_block, 0)"),
+        per_chain_join(rising, counters, "seq", "left").where("block_number > coalesce(last_block, 0)"),
         *identity,
         "total_blocks",
         "reported_tx",

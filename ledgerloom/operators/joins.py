@@ -11,7 +11,7 @@ from ledgerloom.storage import materialize
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure stored rows and tell whether every executor may be given a copy of them."""
-    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
     return size <= BROADCAST_BYTES.get(df.sparkSession)
 
 
@@ -30,18 +30,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(materialize(lookup), list(keys), how)
 
 
-def few_keys_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join for keys so few that one of them may cover most of ``rows``.
+def few_keys_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join for keys so few that one of them may cover most of ``rows``.
 
-    ``lookup`` is measured first and broadcast if it is small. Otherwise each key is salted with a
-    hash of the ``spread_by`` column, so that all shuffle partitions share the hot keys.
+    ``lookup`` is measured first and broadcast if it is small. Otherwise a key with more rows than one
+    shuffle partition should hold is salted with a hash of ``spread_by``, and only its lookup rows are copied.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    salted_lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
-    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"]).drop("salt")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(*keys).count())
+    fair_share = (counts.agg(F.sum("count")).first()[0] or 1) / partitions
+    # Fewer keys than there are partitions can exceed a partition's share.
+    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("salts")).where("salts > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+    salted_rows = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(salts, 1))")
+    salted_lookup = salted(lookup, "explode(sequence(0L, coalesce(salts, 1) - 1))")
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def per_chain_join(rows: DataFrame, of_chain: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Give each row the columns that ``of_chain``, a table with a row per chain, has for its chain."""
+    return few_keys_join(rows, of_chain, ["chain"], spread_by, how)
 
 
 def range_join(
@@ -60,7 +75,7 @@ def range_join(
     )
     widths = binned_ranges.groupBy(*keys).agg(F.collect_set("bin_bits").alias("bin_bits"))
     binned_points = (
-        points.join(widths, list(keys))
+        few_keys_join(points, widths, keys, point)
         .withColumn("bin_bits", F.explode("bin_bits"))
         .withColumn("bin", F.expr(f"shiftright({point}, bin_bits)"))
     )

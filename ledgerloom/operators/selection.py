@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.operators.ordered import Slicing, number_rows
 from ledgerloom.sources import lists
 from ledgerloom.storage import checkpoint
@@ -17,6 +18,15 @@ def only_listed_transactions(rows: DataFrame, user_lists: DataFrame, hash_column
     return _by_hash(rows, lists.entries(user_lists, "tx"), hash_column, "left_semi")
 
 
+def listed_or_all_transactions(rows: DataFrame, user_lists: DataFrame) -> DataFrame:
+    """Like :func:`only_listed_transactions`, but a chain without any ``tx`` entry keeps all its rows."""
+    wanted = lists.entries(user_lists, "tx").where("entry <> ''")
+    marked = per_chain_join(rows, project(wanted, "chain", has_list="true").distinct(), "hash", "left")
+    listed = project(wanted, "*", listed="true")
+    matched = project(marked, "*", entry="lower(hash)").join(listed, wanted.columns, "left")
+    return matched.where("listed OR has_list IS NULL").select(*rows.columns)
+
+
 def without_skipped_blocks(rows: DataFrame, user_lists: DataFrame) -> DataFrame:
     """The rows whose block hash is no ``skip`` entry of their chain, ignoring case."""
     return _by_hash(rows, lists.entries(user_lists, "skip"), "block_hash", "left_anti")
@@ -57,7 +67,7 @@ def shed_batches(blocks: DataFrame, batch_size: int) -> DataFrame:
     extents = blocks.groupBy("chain").agg(F.min("block_number").alias("lowest"), F.max("block_number").alias("highest"))
     to_end_of_batch = f"{batch_size - 1} - (block_number - lowest) % {batch_size}"
     batched = project(
-        blocks.join(extents, "chain"),
+        per_chain_join(blocks, extents, "block_number"),
         "*",
         batch=f"(block_number - lowest) DIV {batch_size}",
         kept_number=f"block_number + least({to_end_of_batch}, highest - block_number)",

@@ -13,16 +13,15 @@ from ledgerloom.operators.dedupe import first_per_key, last_per_key
 IS_TRANSACTION = "hash <> ''"
 
 
-def once_per_seq(rows: DataFrame, memory: str = "7 days") -> DataFrame:
-    """Drop second deliveries of a message from a table or a stream.
-
-    A stream remembers each ``seq`` for ``memory`` of processing time. That bounds its state, and
-    unlike a watermark on event time it never discards a row for being late.
-    """
-    if not rows.isStreaming:
-        return first_per_key(rows, ["seq"], ["seq"])
-    stamped = rows.withColumn("taken_at", F.current_timestamp()).withWatermark("taken_at", memory)
-    return stamped.dropDuplicatesWithinWatermark(["seq"]).drop("taken_at")
+def once_per_seq(rows: DataFrame) -> DataFrame:
+    """Drop second deliveries of a message from a table. A stream has ``Increment.first_deliveries`` for that."""
+    return first_per_key(rows, ["seq"], ["seq"])
+
+
+def winning_blocks(feed: DataFrame, *columns: str) -> DataFrame:
+    """Of the blocks that compete for a number, the hash and ``columns`` of the one that was sent last."""
+    last = F.max(F.struct("seq", "block_hash", *columns)).alias("last")
+    return feed.groupBy("chain", "block_number").agg(last).select("chain", "block_number", "last.*").drop("seq")
 
 
 def latest_transactions(feed: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ transaction that was sent again as a new message.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.chains import icp
-from ledgerloom.functions.sql import project
+from ledgerloom.chains import evm, icp
+from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, settle
+from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.operators.dedupe import first_per_key
 from ledgerloom.operators.transaction_feed import IS_TRANSACTION, once_per_seq
 from ledgerloom.retry import Retry
@@ -21,9 +23,12 @@ from ledgerloom.rules.conditions import compile_conditions
 from ledgerloom.rules.engine import Rule, SqlRule, apply_rules, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
+from ledgerloom.sinks.files import JSON_LINES
 from ledgerloom.sinks.outputs import Table, Webhook
 from ledgerloom.sinks.webhook import DryRunSender, HttpSender, Sender
 from ledgerloom.sources.archive import Archive
+from ledgerloom.sources.documents import ARRIVAL
+from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import checkpoint, in_few_files
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow
@@ -34,6 +39,9 @@ _REHEARSAL = Webhook(
     DryRunSender(refuse_once=lambda payload: json.loads(payload)["block_number"] % 7 == 0), Retry(first_pause=0.01)
 )
 
+_EVENT_RULES = MappingProxyType({"tx_feed": (stock.FAILED, stock.DEPLOYMENT), "chain_heads": (stock.EMPTY_BLOCK,)})
+_EVENT_ENVELOPE = Envelope(source="ingest:rules", chain_ids={"alder": "770000", "birch": "770001"})
+
 
 def _transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).as_streams().table("tx_feed").where(IS_TRANSACTION)
@@ -68,9 +76,9 @@ def rule_alert_stream(
     """
     rules = checkpoint(compile_conditions(store.final_rules(Archive(spark, data_dir).table("rule_requests"))))
     step = partial(alerts.forward_and_alert, rules=rules, envelope=envelope)
-    events = follow(once_per_seq(_transaction_stream(spark, data_dir)), step, out_dir).appended(alerts.ALERTS)
-    of_envelope = ["detector", "category", "alert_type", "severity", "monitored_contract"]
-    return events.select("seq", "rule_id", "event_id", "chain", "tx_hash", "value", *of_envelope)
+    events = follow(_transaction_stream(spark, data_dir), step, out_dir).appended(alerts.ALERTS)
+    of_envelope = ["detector", "category", "alert_type", "severity", "metadata.monitored_contract"]
+    return events.select("seq", "rule_id", "event_id", "chain", "metadata.tx_hash", "value", *of_envelope)
 
 
 def rule_hot_swap_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +88,7 @@ def rule_hot_swap_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     it. A later change never alters an earlier alert.
     """
     needed = ["seq", "received_at", "chain", "hash", "from_address", "to_address", "value"]
-    transactions = once_per_seq(_transaction_stream(spark, data_dir).select(*needed))
+    transactions = _transaction_stream(spark, data_dir).select(*needed)
     read_requests = partial(Archive(spark, data_dir).table, "rule_requests")
     step = partial(alerts.alert_by_rules_in_force, read_requests=read_requests)
     return follow(transactions, step, out_dir).appended(alerts.ALERTS)
@@ -125,7 +133,61 @@ def alert_token_transfers(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     A transaction with a Transfer log that lacks a party goes to ``rule_failures`` instead.
     """
-    return _run_feed_rule(spark, data_dir, out_dir, stock.token_transfers())
+    return _run_feed_rule(spark, data_dir, out_dir, stock.token_transfers(as_list=True))
+
+
+def evm_ingest_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from raw blocks and receipts to a transaction feed and the alerts of the three stock EVM rules.
+
+    The feed is ``tx_feed.parquet``, so the output folder is an archive for all jobs that read that table.
+    The result has one row per block, transaction and rule that fires. Rows on which a rule fails go to
+    ``rule_failures``, and blocks that lack a receipt to ``held_back``.
+    """
+    rules = [stock.transfer_line(), stock.large_transfer(), stock.token_transfers()]
+    place = [*BLOCK_KEY, "transaction_index"]
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        blocks, receipts = run.records_of(evm.BLOCKS, evm.RECEIPTS)
+        arrival = ("received_at", *ARRIVAL)
+        listed = evm.listed_transactions(distinct_blocks(blocks), *arrival, with_header=True, keep_empty=True)
+        settled = settle(run, listed, receipts)
+        run.start(lambda: run.write("tx_feed.parquet", evm.transaction_feed(settled)))
+        outcomes = run_rules(evm.fat_transactions(settled), rules, keep=place)
+        run.start_writing("rule_failures", in_few_files(outcomes.where("error IS NOT NULL").drop("data", "tx_hash")))
+        fired = outcomes.where("error IS NULL")
+        return run.write(alerts.ALERTS, project(fired, *place, "rule_id", "tx_hash", output="data['output']"))
+
+
+def alert_event_envelopes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rules: Mapping[str, Sequence[Rule]] = _EVENT_RULES,
+    envelope: Envelope = _EVENT_ENVELOPE,
+) -> DataFrame:
+    """Publish what ``rules`` find in any tables of the archive as alert events in JSON lines.
+
+    By default they flag failed transactions, deployments and empty blocks. The ``envelope`` sets who raised the
+    events, how grave they are and the ids of the chains. The result is the events as read back, one per rule
+    and message, with their metadata as a list sorted by name.
+    """
+    archive = Archive(spark, data_dir)
+    per_table = {name: run_rules(archive.table(name), own, keep=["seq", "chain"]) for name, own in rules.items()}
+    identity = ["entity", "rule_id", "seq"]
+    outcomes = first_per_key(tagged_union(per_table, "entity"), identity, ["seq"]).drop("tx_hash")
+    with Run(spark, archive, out_dir) as run:
+        run.start_writing("rule_failures", in_few_files(outcomes.where("error IS NOT NULL").drop("data")))
+        events = envelope.wrap(outcomes.where("error IS NULL"), *identity).drop("error", "chain")
+        written = run.write("events", events, JSON_LINES)
+    entry = struct_of(name="entry.key", value="entry.value")
+    return project(
+        written,
+        "rule_id",
+        "* EXCEPT (rule_id, entity, blockchain, metadata)",
+        chain="blockchain.name",
+        chain_id="blockchain.id",
+        metadata=f"sort_array(transform(map_entries(metadata), entry -> {entry}))",
+    )
 
 
 def alert_icp_rules(
@@ -177,10 +239,10 @@ def webhook_delivery(
     webhook = Webhook(HttpSender(sender) if isinstance(sender, str) else sender) if sender else _REHEARSAL
     failed = _transaction_stream(spark, data_dir).where("receipt_status = 0")
     fields = ["seq", "chain", "hash AS tx_hash", "block_number", "from_address", "to_address"]
-    raised = once_per_seq(failed.selectExpr(*fields))
+    raised = failed.selectExpr(*fields)
 
     def send(increment: Increment, rows: DataFrame) -> None:
-        webhook.write(increment, Table(alerts.ALERTS, rows, key="tx_hash"))
+        webhook.write(increment, Table(alerts.ALERTS, increment.first_deliveries(rows), key="tx_hash"))
 
     delivered = follow(raised, send, out_dir).appended(f"{alerts.ALERTS}_delivered")
     counted = delivered.groupBy("payload").agg(F.count("*").alias("deliveries"))

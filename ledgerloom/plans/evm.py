@@ -9,33 +9,44 @@ Amounts are exact decimal text, and ``ts`` is the block's time in milliseconds.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.tokens import volume_totals
+from ledgerloom.analytics.tokens import standard_logs, standard_transfers, volume_totals
 from ledgerloom.chains import evm
-from ledgerloom.chains.blocks import distinct_blocks, settle
-from ledgerloom.functions.sql import each, project, struct_of
+from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, settle, winning_blocks
+from ledgerloom.functions.sql import each, project, struct_of, unchanged
 from ledgerloom.ingest import Ingest
+from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.run import Run, read_records
 from ledgerloom.sinks.files import JSON_LINES
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import DocumentLayout, texts
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.streaming import assembly
-from ledgerloom.streaming.increments import Increment, follow
+from ledgerloom.streaming.increments import Increment, Step, Tables, follow
 from ledgerloom.streaming.replay import replay
 
 _PLACE = ["chain", "block_hash", "transaction_index", "block_number", "ts"]
+_RESPONSES = ["evm_blocks", "evm_receipts"]
 _PAYMENT = ["hash", "from_address", "to_address", "value"]
 
 
-def settled_transactions(run: Run, layout: DocumentLayout, *, keep_empty: bool = False) -> DataFrame:
+def settled_transactions(
+    run: Run, layout: DocumentLayout, receipt_layout: DocumentLayout = evm.RECEIPTS, *, keep_empty: bool = False
+) -> DataFrame:
     """The transactions of a run's complete blocks with their receipts, and with ``evm.BLOCKS`` their header."""
-    blocks, receipts = run.records_of(layout, evm.RECEIPTS)
+    blocks, receipts = run.records_of(layout, receipt_layout)
     listed = evm.listed_transactions(distinct_blocks(blocks), with_header=layout is evm.BLOCKS, keep_empty=keep_empty)
     return settle(run, listed, receipts)
 
 
-def _event_logs(run: Run) -> DataFrame:
-    return evm.logs(settled_transactions(run, evm.BLOCK_TRANSACTION_HASHES))
+def _event_logs(run: Run, receipt_layout: DocumentLayout) -> DataFrame:
+    return evm.logs(settled_transactions(run, evm.BLOCK_TRANSACTION_HASHES, receipt_layout))
+
+
+def _replay_responses(archive: Archive, names: list[str], step: Step, folder: str | None, increments: int) -> Tables:
+    def read(part: Archive) -> DataFrame:
+        return tagged_union({name: part.raw(name) for name in names})
+
+    return replay(archive, names, read, step, folder, min_increments=increments)
 
 
 def evm_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +84,7 @@ def evm_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     One row per log in a receipt, whether or not its transaction succeeded.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("logs", _event_logs(run))
+        return run.write("logs", _event_logs(run, evm.RECEIPTS))
 
 
 def evm_transfer_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,19 +94,23 @@ def evm_transfer_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     all of its up to 256 bits.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        return run.write("transfers", evm.transfers(_event_logs(run)))
+        return run.write("transfers", evm.transfers(_event_logs(run, evm.RECEIPT_TRANSFERS)))
 
 
 def evm_transfer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw node responses to the exact amount moved in each fungible token.
 
-    One row per chain and token with the count, sum, minimum and maximum of its transfers. Transfers
-    of NFTs have an id in place of an amount and are left out.
+    One row per chain and token with the count, sum, minimum and maximum of its standard transfers: those
+    with the whole Transfer signature, two parties and one word of data. Of competing blocks only the one
+    that appeared last counts, and a transaction counts once, where it was mined last.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
-        fungible = evm.transfers(_event_logs(run).where("size(topics) = 3"))
-        amounts = project(fungible, "chain", token="lower(token_address)", amount="value").dropna()
-        return run.write("totals", volume_totals(amounts))
+        blocks, receipts = run.records_of(evm.BLOCK_TRANSACTION_HASHES, evm.RECEIPT_TRANSFERS)
+        settled = settle(run, evm.listed_transactions(winning_blocks(distinct_blocks(blocks))), receipts)
+        mined = ["block_number", "transaction_index"]
+        candidates = project(settled, "chain", "hash", *mined, logs=standard_logs("receipt.logs"))
+        transfers = standard_transfers(last_per_key(candidates, ["chain", "hash"], mined))
+        return run.write("totals", volume_totals(transfers))
 
 
 def evm_export_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,15 +201,36 @@ def evm_resumable_ingest(
     The stream stops and resumes between increments. The result has one row per block: what it still
     misses, how many rows it has in the table, and its chain's cursor.
     """
-    tables = replay(
-        Archive(spark, data_dir),
-        ["evm_blocks", "evm_receipts"],
-        assembly.blocks_and_receipts,
-        assembly.ingest_complete_blocks,
-        out_dir,
-        min_increments=min_increments,
-    )
-    return assembly.progress_report(tables)
+
+    def append_complete(increment: Increment, _: DataFrame) -> None:
+        settled = assembly.COMPLETE.admit(increment, *increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS))
+        increment.start_writing("transactions", evm.transactions(settled))
+
+    tables = _replay_responses(Archive(spark, data_dir), _RESPONSES, append_complete, out_dir, min_increments)
+    return assembly.progress_report(tables, "transactions")
+
+
+def evm_gated_entity_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 2
+) -> DataFrame:
+    """Stream all five entities that need receipts, holding each block back until its last receipt has come.
+
+    Every entity gets a table of full records, in which a block appears exactly once whatever the order and the
+    stops in between. Here a transaction's first receipt counts. The result outlines each written record.
+    """
+    of_transaction = {"address": "to_address", "status": "status"}
+    of_export = {"block_hash": "block.hash", "block_number": "block.number", "status": "receipt_status"}
+    outlines = {
+        "transaction": of_transaction,
+        "tx": of_transaction,
+        "tx.export": of_transaction | of_export,
+        "log": {"log_index": "log_index", "address": "address"},
+        "transfer": {"log_index": "log_index", "address": "token_address"},
+    }
+    job, common = Ingest(list(outlines)), unchanged(*BLOCK_KEY, "block_number", "hash")
+    tables = _replay_responses(Archive(spark, data_dir), _RESPONSES, job.step, out_dir, min_increments)
+    written = {entity: project(tables.appended(entity), **common | own) for entity, own in outlines.items()}
+    return tagged_union(written, "entity").select("entity", *common, "log_index", "address", "status")
 
 
 def evm_head_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -233,12 +269,11 @@ def evm_head_transaction_stream(
 
     The three may arrive in any order and however far apart. Here a transaction's first receipt counts.
     """
-    tables = replay(
-        Archive(spark, data_dir),
-        ["ws_frames", "evm_blocks", "evm_receipts"],
-        assembly.heads_blocks_and_receipts,
-        assembly.ingest_announced_blocks,
-        out_dir,
-        min_increments=min_increments,
-    )
-    return tables.appended(assembly.TRANSACTIONS).select(*_PLACE, *_PAYMENT, "gas_used", "status")
+
+    def append_announced(increment: Increment, _: DataFrame) -> None:
+        parts = increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS.only())
+        increment.start_writing("transactions", evm.transactions(assembly.ANNOUNCED.admit(increment, *parts)))
+
+    archive = Archive(spark, data_dir)
+    tables = _replay_responses(archive, ["ws_frames", *_RESPONSES], append_announced, out_dir, min_increments)
+    return tables.appended("transactions").select(*_PLACE, *_PAYMENT, "gas_used", "status")

@@ -10,9 +10,11 @@ The jobs read the archive's ``export_lines``. For text files or a stream, give t
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import evm
+from ledgerloom.operators.reconciliation import reconcile_feeds
 from ledgerloom.plans.evm import settled_transactions
 from ledgerloom.run import Run
-from ledgerloom.sinks.files import TEXT, FileFormat
+from ledgerloom.sinks.files import NUMBER_PER_LINE, TEXT
+from ledgerloom.sinks.outputs import LakeFiles, Table
 from ledgerloom.sources import exporter, lake
 from ledgerloom.sources.lines import as_json_payloads
 from ledgerloom.storage import checkpoint
@@ -51,6 +53,21 @@ def etl_fat_tx_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         return run.write("transactions", exporter.fat_transactions(run.records(exporter.FAT_TRANSACTIONS)))
 
 
+def export_feed_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check an exporter's block, transaction, log and transfer lines against each other.
+
+    One row per chain and block number that any line names. It is ``consistent`` if it has as many transactions
+    as its last block line declares, each log has its transaction and each transfer its log. The other
+    numbers are written to ``export_again``, in order and in a folder per chain.
+    """
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        feeds = run.records_of(exporter.BLOCKS, exporter.TRANSACTIONS, exporter.LOGS, exporter.TRANSFERS)
+        report = run.write("reconciliation", reconcile_feeds(*feeds))
+        faulty = report.where("NOT consistent").select("chain", "block_number")
+        run.start_writing("export_again", faulty, NUMBER_PER_LINE)
+    return report
+
+
 def lake_block_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reload blocks that were stored as JSON or CSV under the lake's short field names."""
     with Run.over_archive(spark, data_dir, out_dir) as run:
@@ -86,13 +103,12 @@ def lake_transaction_export(
 ) -> DataFrame:
     """Store ingested EVM transactions as JSON or CSV lines under the lake's short field names.
 
-    This is what :func:`lake_transaction_reload` reads. The result is the lines with their chain.
+    This is what :func:`lake_transaction_reload` reads. The result is the lines with their chain. A
+    transaction that lacks a value which the lake requires goes to ``transaction_unstorable`` instead.
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         transactions = evm.transactions(settled_transactions(run, evm.BLOCK_TRANSACTIONS))
-        lines = checkpoint(lake.to_lines(transactions, lake.TRANSACTIONS, csv=csv))
-        run.start_writing("transactions", lines, FileFormat("text", folders=["chain"]))
-    return lines
+        return LakeFiles(csv=csv).write(run, Table("transaction", transactions, key="hash"))
 
 
 def raw_line_passthrough(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

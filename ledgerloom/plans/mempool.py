@@ -81,6 +81,18 @@ def mempool_snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return mempool.churn(checkpoint(mempool.pool_hashes(snapshots)))
 
 
+def mempool_snapshot_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every poll of the pool whole, and derive from when to when each transaction stayed in it.
+
+    ``snapshots`` gets a decoded row per poll, pool and entry. The result has a row per stay; a transaction that
+    changes pool or comes back begins another. ``left_ms`` is the time of the first poll without it.
+    """
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        snapshots = run.records(mempool.SNAPSHOTS)
+        polled = run.write("snapshots", mempool.polled_transactions(mempool.all_entries(snapshots)))
+        return run.write("stays", mempool.stays(snapshots, polled))
+
+
 def mempool_inclusion_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell whether each transaction seen in the pool was mined, replaced or neither.
 

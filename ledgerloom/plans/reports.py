@@ -7,7 +7,7 @@ sent last, and ignore the case of addresses. Days are in UTC and go by the time
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import activity, failure_model, fund_flow, tokens
+from ledgerloom.analytics import activity, failure_model, fees, fund_flow, tokens
 from ledgerloom.chains import bitcoin, evm, icp, solana, starknet, stellar, vechain
 from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_REQUIRED
 from ledgerloom.functions.sql import project
@@ -50,6 +50,24 @@ def token_net_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.net_balances(tokens.fungible_transfers(_feed(spark, data_dir)))
 
 
+def nft_current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find who holds each NFT now, from the Transfer logs of the blocks that were not replaced.
+
+    One row per chain, token and exact 256-bit id. The owner is the recipient of its last transfer, even if that
+    is the zero address. Of competing blocks, the one that the feed sent last has won.
+    """
+    return tokens.nft_owners(_feed(spark, data_dir))
+
+
+def miner_fee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the fees in each miner's blocks into the base fees that were burned and the tips that it kept.
+
+    One row per chain, day and miner, with exact amounts. Replaced blocks are left out, empty ones are
+    counted, and failed transactions pay like any other.
+    """
+    return fees.miner_revenue(_feed(spark, data_dir))
+
+
 def address_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every address of the feed in lower case, in upper case and as a Tron address.
 

@@ -12,16 +12,20 @@ from ledgerloom.chains import evm
 from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, settle, winning_blocks
 from ledgerloom.functions.sql import project, unchanged
 from ledgerloom.operators import selection
+from ledgerloom.operators.finality import NUMBER_KEY
+from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.run import Run, read_records
-from ledgerloom.sinks.files import JSON_LINES, FileFormat
+from ledgerloom.sinks.files import JSON_LINES, NUMBER_PER_LINE
 from ledgerloom.sources import lists
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import checkpoint, materialize
+from ledgerloom.streaming import block_lists
+from ledgerloom.streaming.assembly import COMPLETE
+from ledgerloom.streaming.increments import Increment, Tables
 
 _BLOCK_OUTLINES = evm.BLOCK_HEADERS.only("ts", "transaction_count")
-_NUMBER_PER_LINE = FileFormat("csv", folders=["chain"], sorted_by=["block_number"])
 _BLOCK_COLUMNS = ("block_hash AS hash", "block_number AS number")
 
 
@@ -117,7 +121,7 @@ def blocks_of_transactions(
         located = checkpoint(found.drop("block_hash").distinct())
         run.start_writing("not_found", lists.entries(user_lists, "tx").join(located, ["chain", "entry"], "left_anti"))
         numbers = located.groupBy("chain", "block_number").agg(F.count("*").alias("wanted"))
-        run.start_writing("block_list", numbers.drop("wanted"), _NUMBER_PER_LINE)
+        run.start_writing("block_list", numbers.drop("wanted"), NUMBER_PER_LINE)
         return selection.with_list_position(numbers)
 
 
@@ -152,3 +156,62 @@ def replay_transactions(
         block_transaction_count="block.transaction_count",
         **unchanged("block_number", "ts", "hash", "from_address", "to_address", "value", "gas_used", "status", "logs"),
     )
+
+
+def resumable_list_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    chain: str | None = None,
+    blocks: str | None = None,
+    transactions: str | None = None,
+    fetcher: Fetcher | None = None,
+    batch_size: int = 10,
+    blocks_per_increment: int = 100_000,
+    min_increments: int = 2,
+) -> DataFrame:
+    """Work through the listed ``blocks`` with a saved position, replaying the listed ``transactions`` in them.
+
+    Those are written as by :func:`replay_transactions`; a chain that lists none has all replayed. Blocks come from
+    the archive unless a ``fetcher`` is given, whose nodes say how receipts are asked for. One that lacks a
+    receipt is asked for again in later increments and runs. The result has a row per listed number of each
+    chain with blocks: whether it is ``absent``, ``pending`` or ``done``, and the hashes written for it.
+    """
+    user_lists = _user_lists(spark, data_dir, chain, block=blocks, tx=transactions)
+    numbers = checkpoint(lists.block_numbers(user_lists).select(*NUMBER_KEY).dropna().distinct())
+    if fetcher is None:
+        archive = Archive(spark, data_dir)
+        archived = checkpoint(distinct_blocks(read_records(archive, evm.BLOCKS)))
+        everything = ArchiveFetcher(archived, read_records(archive, evm.RECEIPTS))
+        # The archive is searched once for the whole list, not once per increment.
+        listed, receipts = everything.with_receipts(numbers, batch_size)
+        tips, fetcher = everything.tips(), ArchiveFetcher(listed, checkpoint(receipts))
+    else:
+        tips = fetcher.tips()
+
+    def replay_listed(increment: Increment, asked: DataFrame) -> None:
+        # What was fetched is kept, since a node may answer otherwise when an increment is repeated.
+        parts = map(increment.write, ("fetched_blocks", "fetched_receipts"), fetcher.with_receipts(asked, batch_size))
+        chosen = selection.listed_or_all_transactions(COMPLETE.admit(increment, *parts, with_header=True), user_lists)
+        increment.start_writing("transactions", selection.as_if_alone(evm.fat_transactions(chosen)), JSON_LINES)
+
+    known = per_chain_join(numbers, tips, "block_number")
+    pace = {"per_increment": blocks_per_increment, "min_increments": min_increments}
+    return _list_report(block_lists.work_through(known, replay_listed, out_dir, **pace))
+
+
+def _list_report(tables: Tables) -> DataFrame:
+    seen = COMPLETE.blocks(tables).groupBy(*NUMBER_KEY).agg(F.bool_and("done").alias("done"))
+    lines = tables.spark.read.schema("chain string, block_number bigint, hash string")
+    hashes = F.sort_array(F.collect_list("hash")).alias("hashes")
+    written = lines.json(f"{tables.folder}/transactions").groupBy(*NUMBER_KEY).agg(hashes)
+    listed = block_lists.stored_list(tables).join(seen, NUMBER_KEY, "left").join(written, NUMBER_KEY, "left")
+    return project(
+        per_chain_join(listed, tables.latest(block_lists.POSITIONS), "block_number"),
+        *NUMBER_KEY,
+        "list_position",
+        outcome="CASE WHEN done THEN 'done' WHEN NOT done THEN 'pending' ELSE 'absent' END",
+        replayed="coalesce(hashes, array())",
+        next_position="next_position",
+    )

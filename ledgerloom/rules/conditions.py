@@ -10,6 +10,8 @@ from ledgerloom.functions.sql import project
 from ledgerloom.operators.joins import few_keys_join
 from ledgerloom.rules.store import CONDITIONS
 
+_MOST_DIGITS = 38
+
 
 def compile_conditions(rules: DataFrame) -> DataFrame:
     """Turn conditions as typed into comparable values. A ``faulty`` rule has an ill-formed amount."""
@@ -28,14 +30,26 @@ def compile_conditions(rules: DataFrame) -> DataFrame:
 def match_conditions(transactions: DataFrame, compiled: DataFrame) -> DataFrame:
     """Pair each transaction with the compiled rules that it matches. Faulty rules match nothing.
 
-    A rule is filed under its sender, else under its recipient, else under "any". A transaction
-    looks in just these three places instead of trying every rule.
+    A rule is filed under the parties that it names. One that names none is filed under every number of
+    digits that a value which reaches its amount can have. A transaction looks in just four places, so
+    it meets few rules that it does not match.
     """
-    place = "coalesce('from ' || sender, 'to ' || recipient, 'any')"
-    places = "array('from ' || lower(from_address), 'to ' || lower(to_address), 'any')"
-    filed = project(compiled.where("NOT faulty"), "*", filed_under=place)
-    looking = project(transactions, "*", filed_under=f"explode({places})")
-    candidates = few_keys_join(looking, filed, ["filed_under"], spread_by="seq")
-    return candidates.where(
-        "(recipient IS NULL OR recipient = lower(to_address)) AND (least_value IS NULL OR value >= least_value)"
+    sender, recipient = "lower(from_address)", "lower(to_address)"
+    lengths = f"sequence({_digits('least_value')}, {_MOST_DIGITS})"
+    places = f"""if(sender IS NULL AND recipient IS NULL,
+        transform({lengths}, digits -> {_place(digits="digits")}), array({_place("sender", "recipient")}))"""
+    own = [_place(sender, recipient), _place(sender), _place(recipient=recipient), _place(digits=_digits("value"))]
+    filed = project(compiled.where("NOT faulty"), "*", filed_under=f"explode({places})")
+    looking = project(transactions, "*", filed_under=f"explode(array_distinct(array({', '.join(own)})))")
+    return few_keys_join(looking, filed, ["filed_under"], spread_by="seq").where(
+        f"""(sender IS NULL OR sender = {sender}) AND (recipient IS NULL OR recipient = {recipient})
+        AND (least_value IS NULL OR value >= least_value)"""
     )
+
+
+def _place(sender: str = "NULL", recipient: str = "NULL", digits: str = "-1") -> str:
+    return f"xxhash64(coalesce({sender}, ''), coalesce({recipient}, ''), {digits})"
+
+
+def _digits(amount: str) -> str:
+    return f"if({amount} > 0, length(string({amount})), 0)"

@@ -1,9 +1,11 @@
 """Running users' rules over the rows of any entity. A failing rule never stops the others."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import batched
 from types import MappingProxyType
 
 import pyarrow as pa
@@ -12,17 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
+from ledgerloom.functions.json_text import NO_JSON_LIMITS
 from ledgerloom.functions.sql import let, literal, project, struct_of
 from ledgerloom.storage import checkpoint
 
-# What an expression raises on a bad value. Any other error is not a rule's fault and is passed on.
-_VALUE_ERRORS = (
-    errors.ArithmeticException,
-    errors.ArrayIndexOutOfBoundsException,
-    errors.DateTimeException,
-    errors.NumberFormatException,
-    errors.SparkRuntimeException,
-)
+# SQL rules are evaluated in groups, each of which is one query plan and one pass over the rows.
+_RULES_PER_PLAN = 200
+
+_VERDICT_TYPE = "struct<data map<string, string>, error string>"
+_RAISED = '{"error":"an expression raised an error"}'
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,9 @@ class SqlRule:
         rule_id: The rule's name.
         fields: What it reports, as SQL over the row. It should include ``tx_hash``.
         when: The rows on which it fires.
-        fails_when: The rows that it cannot judge. A rule should name these here or use the ``try_``
-            functions, since an error inside an expression costs it all its results.
+        fails_when: The rows that it cannot judge, beside those on which one of its expressions raises an error.
         given: Values that are computed once per row and that the rest of the rule uses by name.
+        either: Names for columns that entities spell differently. Each stands for the first one that the rows have.
     """
 
     rule_id: str
@@ -43,21 +43,23 @@ class SqlRule:
     when: str = "true"
     fails_when: str = "false"
     given: Mapping[str, str] = field(default_factory=dict)
+    either: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def can_fail(self) -> bool:
         return self.fails_when != "false"
 
-    def choose(self, *, failure: str, result: str) -> str:
-        """SQL that gives ``failure`` or ``result`` as the rule fails or fires, and otherwise null."""
+    def choose(self, columns: Sequence[str], *, failure: str, result: str) -> str:
+        """SQL over ``columns`` that gives ``failure`` or ``result`` as the rule fails or fires, and otherwise null."""
+        present = {name: min(spellings, key=lambda own: own not in columns) for name, spellings in self.either.items()}
         sql = f"CASE WHEN {self.fails_when} THEN {failure} WHEN {self.when} THEN {result} END"
-        for name, value in reversed(self.given.items()):
+        for name, value in reversed([*present.items(), *self.given.items()]):
             sql = let(name, value, sql)
         return sql
 
     def evaluate(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The typed fields for each row on which the rule fires or has ``failed``."""
-        result = self.choose(failure="array(NULL)", result=f"array({struct_of(**self.fields)})")
+        result = self.choose(rows.columns, failure="array(NULL)", result=f"array({struct_of(**self.fields)})")
         return project(project(rows, *keep, result=f"explode({result})"), *keep, "result.*", failed="result IS NULL")
 
 
@@ -80,7 +82,8 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
     """Run every rule on every row, in one pass for the SQL rules and one for the scripts.
 
     Returns the ``keep`` columns with ``rule_id`` and either a ``data`` map of text, in which null
-    reads as '', or an ``error``. ``tx_hash`` is the map's entry of that name, else ''.
+    reads as '', or an ``error``. ``tx_hash`` is the map's entry of that name, else ''. An error costs a rule
+    only the row that caused it. A rule that does not compile against these rows fails on each of them.
     """
     parts = [_apply_sql_rules(rows, [rule for rule in rules if isinstance(rule, SqlRule)], keep)]
     if scripts := [rule for rule in rules if isinstance(rule, ScriptRule)]:
@@ -89,45 +92,41 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
 
 
 def run_rules(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
-    """Compute and keep the outcomes of :func:`apply_rules`, even if a SQL rule raises an error.
-
-    Spark cannot catch an error for a single row. The rule at fault is found by halving the rules,
-    and is reported as failed on all of these rows.
-    """
-    try:
-        return checkpoint(apply_rules(rows, rules, keep))
-    except _VALUE_ERRORS as error:
-        if half := len(rules) // 2:
-            return run_rules(rows, rules[:half], keep).unionByName(run_rules(rows, rules[half:], keep))
-        if not rules or isinstance(rules[0], ScriptRule):
-            raise
-        logging.getLogger(__name__).error("rule %s has failed: %s", rules[0].rule_id, error.getCondition())
-        failed = apply_rules(rows, [SqlRule(rules[0].rule_id, {"tx_hash": "''"}, fails_when="true")], keep)
-        return failed.withColumn("error", F.lit(error.getCondition() or type(error).__name__))
+    """Compute and keep the outcomes of :func:`apply_rules`, for any number of rules."""
+    groups = list(batched(rules, _RULES_PER_PLAN)) or [()]
+    return reduce(DataFrame.unionByName, (checkpoint(apply_rules(rows, group, keep)) for group in groups))
 
 
 def _apply_sql_rules(rows: DataFrame, rules: Sequence[SqlRule], keep: Sequence[str]) -> DataFrame:
-    outcomes = [_outcome(rule) for rule in rules if _compiles(rule, rows)]
-    if not outcomes:
-        nothing = {"rule_id": "''", "data": "map('', '')", "error": "''"}
-        return project(rows.where("false"), *keep, **nothing)
-    return rows.selectExpr(*keep, f"inline(array_compact(array({', '.join(outcomes)})))")
+    if not rules:
+        return project(rows.where("false"), *keep, rule_id="''", data="map('', '')", error="''")
+    verdicts = ", ".join(struct_of(rule_id=literal(rule.rule_id), verdict=_verdict(rule, rows)) for rule in rules)
+    reached = rows.selectExpr(*keep, f"inline(filter(array({verdicts}), own -> own.verdict <> ''))")
+    parsed = reached.withColumn("verdict", F.from_json("verdict", _VERDICT_TYPE, NO_JSON_LIMITS))
+    return parsed.select(*keep, "rule_id", F.inline(F.array("verdict")))
 
 
-def _outcome(rule: SqlRule) -> str:
+def _verdict(rule: SqlRule, rows: DataFrame) -> str:
+    """SQL for what a rule makes of a row, as JSON of ``_VERDICT_TYPE``; empty if it neither fires nor fails."""
     entries = ", ".join(f"{literal(name)}, coalesce(string({sql}), '')" for name, sql in rule.fields.items())
-    result = struct_of(rule_id=literal(rule.rule_id), data=f"map({entries})", error="string(NULL)")
-    failure = struct_of(rule_id=literal(rule.rule_id), data="NULL", error=literal(rule.fails_when))
-    return rule.choose(failure=failure, result=result)
-
-
-def _compiles(rule: SqlRule, rows: DataFrame) -> bool:
+    result = f"to_json({struct_of(data=f'map({entries})')})"
+    verdict = rule.choose(rows.columns, failure=literal(json.dumps({"error": rule.fails_when})), result=result)
     try:
-        rows.selectExpr(_outcome(rule))
+        rows.selectExpr(guarded := _or_if_raised(f"coalesce({verdict}, '')", literal(_RAISED)))
     except errors.AnalysisException as error:
-        logging.getLogger(__name__).error("rule %s is left out: %s", rule.rule_id, error.getCondition())
-        return False
-    return True
+        logging.getLogger(__name__).error("rule %s does not compile: %s", rule.rule_id, error.getCondition())
+        return literal(json.dumps({"error": f"does not compile: {error.getCondition()}"}))
+    return guarded
+
+
+def _or_if_raised(text: str, fallback: str) -> str:
+    """SQL for a text that is never null, or for ``fallback`` on a row where computing it raises an error.
+
+    SQL has no general ``try``, but ``try_to_binary`` gives null for any error in its argument. The branch on
+    a variable keeps Spark from computing constant or shared parts of the text outside of that protection.
+    """
+    attempt = let("attempted", "true", f"if(attempted, {text}, NULL)")
+    return f"coalesce(string(try_to_binary({attempt}, 'utf-8')), {fallback})"
 
 
 def _apply_scripts(rows: DataFrame, rules: Sequence[ScriptRule], keep: Sequence[str]) -> DataFrame:

@@ -1,32 +1,52 @@
 """The envelope in which a rule's result is sent on as an alert event."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STATED = ("detector", "source", "category", "alert_type", "severity")
+
 
 @dataclass(frozen=True)
 class Envelope:
-    """What every event says about who raised it. The defaults are those that consumers expect."""
+    """What every event says about who raised it. The defaults are those that consumers expect.
+
+    ``chain_ids`` gives the id by which consumers know each chain; any other chain has the id ''.
+    """
 
     detector: str = "Interceptor"
-    source_id: str = "ledgerloom:interceptor"
+    source: str = "ledgerloom:interceptor"
     category: str = "EVENT"
     alert_type: str = "monitor"
     severity: float = 0.15
     monitored_contract: str = "0x0000000000000000000000000000000000000007"
+    chain_ids: Mapping[str, str] = field(default_factory=dict)
 
     def wrap(self, results: DataFrame, *identity: str) -> DataFrame:
-        """Add the envelope's columns, the time ``raised_ms`` and an ``event_id``.
+        """Turn results, which have a ``chain`` and a ``data`` map, into events.
 
-        The id is a digest of the ``identity`` columns, so an event that is sent again after a
-        failure can be recognised by its receiver.
+        An event has the envelope's fields, the time ``ts`` at which it was raised and its ``blockchain`` (id,
+        name). Its ``metadata`` is the data, with an empty ``tx_hash`` and the ``monitored_contract`` unless that has
+        its own. ``event_id`` is a digest of the ``identity`` columns, so that a receiver can recognise an
+        event that is sent again after a failure.
         """
-        return results.withColumns(
+        usual = _text_map({"tx_hash": "", "monitored_contract": self.monitored_contract})
+        unstated = F.map_filter(usual, lambda name, _: ~F.array_contains(F.map_keys("data"), name))
+        chain_id = F.coalesce(F.try_element_at(_text_map(self.chain_ids), "chain"), F.lit(""))
+        events = results.withColumns(
             {
                 "event_id": F.sha2(F.to_json(F.struct(*identity)), 256),
-                "raised_ms": F.unix_millis(F.current_timestamp()),
-                **{name: F.lit(value) for name, value in asdict(self).items()},
+                "ts": F.unix_millis(F.current_timestamp()),
+                **{name: F.lit(getattr(self, name)) for name in _STATED},
+                "blockchain": F.struct(chain_id.alias("id"), F.col("chain").alias("name")),
+                "metadata": F.map_concat(unstated, "data"),
             }
         )
+        return events.drop("data")
+
+
+def _text_map(entries: Mapping[str, str]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast("map<string, string>")

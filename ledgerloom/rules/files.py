@@ -8,10 +8,8 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.rules.engine import Rule, SqlRule
 
-# Every SQL rule becomes part of one query plan, which bounds how many there can be.
-MAX_SQL_RULES = 1000
-
-_SQL_RULE_SCHEMA = "rule_id string, fields map<string,string>, when string, fails_when string, given map<string,string>"
+_SQL_RULE_SCHEMA = """rule_id string, fields map<string, string>, when string, fails_when string,
+    given map<string, string>, either map<string, array<string>>"""
 
 
 class RuleFile:
@@ -37,7 +35,5 @@ class RuleFile:
     def _read(self) -> list[Rule]:
         if self._path.endswith(".py"):
             return list(runpy.run_path(self._path)["RULES"])
-        rows = self._spark.read.schema(_SQL_RULE_SCHEMA).json(self._path, mode="FAILFAST").take(MAX_SQL_RULES + 1)
-        if len(rows) > MAX_SQL_RULES:
-            raise ValueError(f"{self._path} holds more than {MAX_SQL_RULES} rules; use the rule store for that many")
+        rows = self._spark.read.schema(_SQL_RULE_SCHEMA).json(self._path, mode="FAILFAST").collect()
         return [SqlRule(**{name: value for name, value in row.asDict().items() if value is not None}) for row in rows]

@@ -1,4 +1,4 @@
-"""The rules that come with the library. Those for EVM chains read rows of the transaction feed."""
+"""The rules that come with the library. Those for EVM chains fit the feed and ingested transactions."""
 
 import re
 from collections.abc import Mapping
@@ -10,14 +10,15 @@ from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.rules.engine import ScriptRule, SqlRule
 
 
-def transfer_line(status: str = "receipt_status") -> SqlRule:
-    """Describes every transaction in one line. An unknown ``status`` is shown as success."""
+def transfer_line() -> SqlRule:
+    """Describes every transaction in one line. An unknown status is shown as success."""
     return SqlRule(
         "transfer_line",
+        either={"outcome": ("receipt_status", "status")},
         when=IS_TRANSACTION,
         fields={
             "tx_hash": "hash",
-            "output": _line("hash", f"coalesce({status}, 1)", "from_address", "to_address", "value"),
+            "output": _line("hash", "coalesce(outcome, 1)", "from_address", "to_address", "value"),
         },
     )
 
@@ -30,7 +31,7 @@ def large_transfer(min_coins: str = "10.0", sender: str = "", recipient: str = "
     enough = f"coalesce(try_cast(value AS decimal(38,0)) >= {coins_to_units(literal(min_coins))}, value IS NOT NULL)"
     addresses = {"from_address": sender, "to_address": recipient}
     matches = [f"lower({column}) = lower({literal(address)})" for column, address in addresses.items() if address]
-    parties = "', to=', coalesce(to_address, ''), ', from=', from_address"
+    parties = "', to=', coalesce(to_address, ''), ', from=', coalesce(from_address, '')"
     output = f"concat('value = ', {units_to_coins('value')}, {parties})"
     return SqlRule(
         "large_transfer",
@@ -39,9 +40,13 @@ def large_transfer(min_coins: str = "10.0", sender: str = "", recipient: str = "
     )
 
 
-def token_transfers() -> SqlRule:
-    """Lists the token transfers in a transaction's logs. It fails on one that lacks a party."""
+def token_transfers(*, as_list: bool = False) -> SqlRule:
+    """Describes the token transfers in a transaction's logs. It fails on one that lacks a party.
+
+    They are one line of ``output``, or ``as_list`` the field ``transfers``.
+    """
     amount = f"coalesce({hex_to_decimal('log.data')}, 'NaN')"
+    transfers = f"transform(found, log -> concat(log.topics[1], ' -> ', log.topics[2], ': ', {amount}))"
     return SqlRule(
         "token_transfers",
         given={"found": f"filter(logs, log -> {IS_TRANSACTION} AND get(log.topics, 0) = '{TRANSFER_TOPIC}')"},
@@ -50,11 +55,19 @@ def token_transfers() -> SqlRule:
         fields={
             "tx_hash": "hash",
             "transfer_count": "size(found)",
-            "transfers": f"transform(found, log -> concat(log.topics[1], ' -> ', log.topics[2], ': ', {amount}))",
+            **({"transfers": transfers} if as_list else {"output": f"array_join({transfers}, ', ')"}),
         },
     )
 
 
+FAILED = SqlRule("failed", {"tx_hash": "hash", "to": "to_address"}, when="receipt_status = 0")
+DEPLOYMENT = SqlRule(
+    "deployment",
+    {"tx_hash": "hash", "monitored_contract": "receipt_contract_address"},
+    when=f"to_address IS NULL AND {IS_TRANSACTION}",
+)
+EMPTY_BLOCK = SqlRule("empty_block", {"block_hash": "block_hash"}, when="tx_count = 0")
+
 _ICP_FIELDS = {"tx_hash": "transaction_hash", "transfer_type": "transfer_type", "amount": "amount"}
 _ICP_INCOMPLETE = " OR ".join(f"{column} IS NULL" for column in _ICP_FIELDS.values())
 
@@ -72,7 +85,7 @@ def icp_amount(above: int = 10_000) -> SqlRule:
 
 def _line(name: str, label: str, sender: str, recipient: str, amount: str) -> str:
     parties = f"coalesce({sender}, ''), ' -> ', coalesce({recipient}, '')"
-    return f"concat({name}, ': ', string({label}), ': (', {parties}, ' (', string({amount}), '))')"
+    return f"concat({name}, ': ', string({label}), ': (', {parties}, ' (', coalesce(string({amount}), ''), '))')"
 
 
 def _gas_pressure(row: Mapping) -> dict | None:

@@ -47,6 +47,7 @@ class Run:
         self.folder = folder or new_folder(spark, "run")
         self._threads = ThreadPoolExecutor(_SPARK_JOBS_AT_ONCE)
         self._started: list[Future] = []
+        self._closing: dict[str, DataFrame] = {}
         self._records: dict[Layout, Future[DataFrame]] = {}
 
     @classmethod
@@ -78,6 +79,10 @@ class Run:
         """Write a table that nothing else in this run has to wait for."""
         self.start(self.store, df, self.path(name), file_format)
 
+    def write_last(self, name: str, df: DataFrame) -> None:
+        """Write a table, such as a cursor, once everything else in this run has been written."""
+        self._closing[name] = df
+
     def start(self, action: Callable, *arguments: object) -> Future:
         """Call ``action`` in the background, as part of the caller's Spark job group."""
         future = self._threads.submit(inheritable_thread_target(self.spark)(action), *arguments)
@@ -106,3 +111,5 @@ class Run:
         if error_type is None:
             for future in self._started:
                 future.result()
+            for name, df in self._closing.items():
+                self.store(df, self.path(name), PARQUET)

@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,6 +39,7 @@ class FileFormat:
         bytes_per_file: A size limit, met by allowing only as many rows per file as would fit if
             all were as wide as the table's widest row is in JSON.
         sorted_by: Columns by which a folder's rows ascend, through its files in the order of their names.
+        options: Further options for Spark's writer.
     """
 
     name: str = "parquet"
@@ -46,6 +47,7 @@ class FileFormat:
     rows_per_file: int | None = None
     bytes_per_file: int | None = None
     sorted_by: Sequence[str] = ()
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.name not in FORMATS:
@@ -98,7 +100,7 @@ class FileFormat:
         if self.name == "csv":
             nested = _nested(schema)
             stored = StructType([StructField(f.name, StringType()) if f in nested else f for f in schema])
-            restore |= {field.name: F.from_json(field.name, field.dataType, _OPTIONS["json"]) for field in nested}
+            restore |= {f.name: F.from_json(f.name, f.dataType, _OPTIONS["json"]) for f in nested}
             # Spark reads a quoted empty text as null unless null is said to be spelled some other way.
             reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
         rows = reader.schema(stored).load(path)
@@ -117,20 +119,22 @@ class FileFormat:
         if self.sorted_by:
             df = df.orderBy(*self.folders, *self.sorted_by)
         if self.name == "csv":
-            return df.withColumns({field.name: F.to_json(field.name, _TIMESTAMPS) for field in _nested(df.schema)})
+            return df.withColumns({f.name: F.to_json(f.name, _TIMESTAMPS) for f in _nested(df.schema)})
         if self.name == "log":
             return df.select(F.translate(F.struct("*").cast("string"), "\r\n", "  ").alias("line"), *self.folders)
         return df
 
     def _configure(self, writer: Writer) -> Writer:
         writer = writer.format("text" if self.name == "log" else self.name).partitionBy(*self.folders)
-        return writer.options(maxRecordsPerFile=self.rows_per_file or 0, **_OPTIONS.get(self.name, {}))
+        return writer.options(maxRecordsPerFile=self.rows_per_file or 0, **_OPTIONS.get(self.name, {}), **self.options)
 
 
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json")
 CSV = FileFormat("csv")
 TEXT = FileFormat("text")
+# Rows (chain, block_number) as a list per chain that another job can be given.
+NUMBER_PER_LINE = FileFormat("csv", folders=["chain"], sorted_by=["block_number"])
 
 
 def by_block_hour(df: DataFrame, ms: str = "ts") -> DataFrame:
@@ -143,4 +147,4 @@ def by_block_hour(df: DataFrame, ms: str = "ts") -> DataFrame:
 
 
 def _nested(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    return [column for column in schema if isinstance(column.dataType, ArrayType | MapType | StructType)]

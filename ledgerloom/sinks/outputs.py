@@ -1,5 +1,6 @@
 """The destinations that an entity can be sent to. Any object with the same ``write`` will do."""
 
+import sys
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -12,6 +13,7 @@ from ledgerloom.sinks.files import HOURLY_FOLDERS, PARQUET, FileFormat, by_block
 from ledgerloom.sinks.messages import as_json, as_kafka_records, keyed_messages, topic_per_chain
 from ledgerloom.sinks.webhook import HttpSender, Sender, deliver
 from ledgerloom.sources import lake
+from ledgerloom.storage import checkpoint, in_few_files
 
 
 @dataclass(frozen=True)
@@ -47,24 +49,30 @@ class Files:
 
 @dataclass(frozen=True)
 class LakeFiles:
-    """EVM tables as JSON or CSV lines under the lake's short field names, in folders by chain."""
+    """EVM tables as JSON or CSV lines under the lake's short field names, in folders by chain.
+
+    Rows that could not be read back go to the run's table ``<table>_unstorable``, with the reason.
+    """
 
     folder: str | None = None
     csv: bool = False
 
-    def write(self, run: Run, table: Table) -> None:
-        lines = lake.to_lines(table.rows, lake.layout_for(table.name), csv=self.csv)
+    def write(self, run: Run, table: Table) -> DataFrame:
+        """Returns the stored (chain, line)."""
+        checked = checkpoint(lake.to_lines(table.rows, lake.layout_for(table.name), csv=self.csv))
+        run.write(f"{table.name}_unstorable", in_few_files(checked.where("reason IS NOT NULL")))
+        lines = checked.where("reason IS NULL").drop("reason")
         run.store(lines, run.path(table.name, self.folder), FileFormat("text", folders=["chain"]))
+        return lines
 
 
 @dataclass(frozen=True)
 class Console:
-    """Shows the first rows of each write, for a look at what a job produces."""
-
-    rows: int = 20
+    """Prints every row as a line of JSON. The rows are fetched one evenly sized partition at a time."""
 
     def write(self, run: Run, table: Table) -> None:
-        table.rows.show(self.rows, truncate=False)
+        for (line,) in table.rows.select(as_json(table.rows)).hint("rebalance").toLocalIterator():
+            sys.stdout.write(f"{line}\n")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """The archive: a folder with one Parquet table for each thing that collectors receive."""
 
-import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -52,17 +51,14 @@ class Archive:
     spark: SparkSession
     folder: str
     streaming: bool = False
-    bytes_per_increment: int | None = None
 
-    def as_streams(self, *, all_at_once: bool = False) -> Self:
-        return replace(self, streaming=True, bytes_per_increment=None if all_at_once else self._increment_bytes)
+    def as_streams(self) -> Self:
+        return replace(self, streaming=True)
 
     def table(self, name: str) -> DataFrame:
         if not self.streaming:
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.bytes_per_increment:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_increment)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self.increment_bytes)
         # The file source wants a folder or a pattern; the braces make a single file a pattern too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -72,9 +68,10 @@ class Archive:
             return self.table(name).repartition(self._cores, "seq")
         return self.table(name)
 
-    def increments(self, *names: str) -> int:
-        """Into how many increments these tables must be cut for the cluster to take one at a time."""
-        return math.ceil(sum(map(self._size, names)) / self._increment_bytes)
+    @property
+    def increment_bytes(self) -> int:
+        """How many stored bytes the cluster takes at a time."""
+        return self._cores * INCREMENT_BYTES_PER_CORE.get(self.spark)
 
     def _size(self, name: str) -> int:
         return SharedPath(self.spark, f"{self.folder}/{name}.parquet").size()
@@ -82,7 +79,3 @@ class Archive:
     @property
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
-
-    @property
-    def _increment_bytes(self) -> int:
-        return self._cores * INCREMENT_BYTES_PER_CORE.get(self.spark)

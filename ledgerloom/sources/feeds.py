@@ -2,14 +2,24 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.sql import project
+from ledgerloom.operators.joins import few_keys_join
+from ledgerloom.operators.ordered import Slicing, preceding
+from ledgerloom.storage import checkpoint
+
 SOURCE = "source"
 
+# The part of a file that a row of a text feed comes from, until :func:`in_arrival_order` has numbered it.
+ORIGIN = "origin"
+
+_KAFKA_PARTITIONS = 1 << 16
+
 
 class Feed(Protocol):
     """Anything that supplies raw rows by the name of the archive table they belong to."""
@@ -25,8 +35,12 @@ class RowFeed:
 
     def raw(self, name: str) -> DataFrame:
         if SOURCE in self.rows.columns:
-            return self.rows.where(F.col(SOURCE) == name).drop(SOURCE)
-        return self.rows
+            return self._ordered.where(F.col(SOURCE) == name).drop(SOURCE)
+        return self._ordered
+
+    @cached_property
+    def _ordered(self) -> DataFrame:
+        return in_arrival_order(self.rows)
 
 
 def tagged_union(feeds: Mapping[str, DataFrame], column: str = SOURCE) -> DataFrame:
@@ -40,9 +54,9 @@ def text_feed(
 ) -> DataFrame:
     """The messages in text files as raw rows (seq, received_at, chain, body).
 
-    Without a ``delimiter`` each file is one message, which suits very large blocks. Files carry no
-    offsets, so all messages of a file count as having arrived together, when it was last written.
-    Messages whose order matters, such as polls of the pool, therefore need a file each.
+    Without a ``delimiter`` each file is one message, which suits very large blocks. A message was
+    received when its file was last written. A stream cannot number its rows, so ``seq`` is only that
+    time until :func:`in_arrival_order` has seen them, as it does in every job.
     """
     reader = spark.readStream if streaming else spark.read
     lines = reader.text(path, wholetext=not delimiter, lineSep=delimiter or None)
@@ -52,9 +66,27 @@ def text_feed(
         written.alias("received_at"),
         F.lit(chain).alias("chain"),
         F.col("value").alias("body"),
+        F.struct(written.alias("written"), "_metadata.file_path", "_metadata.file_block_start").alias(ORIGIN),
     )
 
 
+def in_arrival_order(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Number the rows of text feeds from ``first``: files by their time, then their path, and lines in turn.
+
+    Other rows keep their ``seq``. Only a count for each part of a file is shuffled, not the rows.
+    """
+    if ORIGIN not in rows.columns:
+        return rows
+    placed = checkpoint(project(rows, "*", place="monotonically_increasing_id()"))
+    parts = placed.where(f"{ORIGIN} IS NOT NULL").groupBy(ORIGIN)
+    parts = checkpoint(project(parts.agg(F.min("place").alias("top"), F.count("*").alias("lines")), "*", feed="0"))
+    slicing = Slicing.for_tasks(parts, f"{ORIGIN}.written")
+    counted = preceding(parts, ["feed"], slicing, then_by=[ORIGIN], before=("sum", "lines"))
+    shifts = checkpoint(project(counted, ORIGIN, shift=f"{first}L + before - top"))
+    shifted = few_keys_join(placed, shifts, [ORIGIN], "place", "left")
+    return shifted.withColumn("seq", F.expr("coalesce(place + shift, seq)")).select(rows.drop(ORIGIN).columns)
+
+
 def kafka_feed(spark: SparkSession, servers: str, topic: str, chain: str, **options: str) -> DataFrame:
     """A topic as a stream of raw rows. Needs Spark's Kafka connector, which gets the ``options``."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -62,9 +94,9 @@ def kafka_feed(spark: SparkSession, servers: str, topic: str, chain: str, **opti
 
 
 def from_kafka_records(records: DataFrame, chain: str) -> DataFrame:
-    """Kafka records as raw rows. ``seq`` is the offset, so it orders one partition's messages."""
+    """Kafka records as raw rows. ``seq`` goes by offset, then partition, so it is unique within a topic."""
     return records.select(
-        F.col("offset").alias("seq"),
+        (F.col("offset") * _KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.lit(chain).alias("chain"),
         F.col("value").cast("string").alias("body"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.sources.lines import LineLayout
-from ledgerloom.sources.shapes import AMOUNT, INT, LONG, TEXT, TEXT_LIST, Field, Shape, optional
+from ledgerloom.sources.shapes import AMOUNT, INT, LONG, TEXT, TEXT_LIST, Field, Shape, is_faulty, optional
 
 # The stored fields in CSV order, each with the table column that it holds.
 _BLOCK = {
@@ -113,14 +113,27 @@ def reloaded(records: DataFrame) -> DataFrame:
 
 
 def to_lines(table: DataFrame, layout: LineLayout, *, csv: bool = False) -> DataFrame:
-    """The rows of an EVM table as (chain, line) in a lake layout, as JSON or as CSV."""
+    """The rows of an EVM table as (chain, line, reason) in a lake layout, as JSON or as CSV.
+
+    A row has a ``reason`` if the layout would not read it back: ``bad_field:<name>`` where a required value
+    is missing, or ``no_csv_form:<name>`` for a separator in its text. Its line is then always JSON.
+    """
     if csv and not layout.header:
         raise ValueError(f"{layout.name} is nested and has no CSV form")
     stored = _STORED_FIELDS[layout]
-    if not csv:
-        return project(table, "chain", line=f"to_json({_under_short_names(stored, '')})")
-    cells = (_csv_cell(column, field, layout.quoted) for column, field in stored.values())
-    return project(table, "chain", line=f"array_join(array({', '.join(cells)}), ',', '')")
+    named = project(table, "chain", record=_under_short_names(stored, ""))
+    values = {name: f"record.`{name}`" for name in stored}
+    faults = {f"bad_field:{name}": is_faulty(layout.shape[name], value, value) for name, value in values.items()}
+    line = "to_json(record)"
+    if csv:
+        cells = {name: _csv_cell(value, layout.shape[name], layout.quoted) for name, value in values.items()}
+        separators = r"[\r\n]" if layout.quoted else r"[,\r\n]"
+        faults |= {f"no_csv_form:{name}": f"{cell} RLIKE r'{separators}'" for name, cell in cells.items()}
+        for name in (name for name in stored if layout.shape[name] == TEXT_LIST):
+            faults[f"no_csv_form:{name}"] += f" OR exists({values[name]}, item -> coalesce(item, '') RLIKE '^$|,')"
+        line = f"if(reason IS NULL, array_join(array({', '.join(cells.values())}), ',', ''), {line})"
+    reason = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items())
+    return project(project(named, "*", reason=f"CASE {reason} END"), "chain", line=line, reason="reason")
 
 
 def _under_short_names(stored: dict, prefix: str) -> str:

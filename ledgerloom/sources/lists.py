@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import listed_number
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.joins import per_chain_join
 
 
 def read_list(spark: SparkSession, text: str, chain: str, kind: str) -> DataFrame:
@@ -39,7 +40,7 @@ def block_ranges(lists: DataFrame, tips: DataFrame) -> DataFrame:
     block, given in ``tips`` (chain, tip); an end of ``latest`` means the start block alone. A bound
     that cannot be resolved is null.
     """
-    bounds = project(entries(lists, "range").join(tips, "chain", "left"), "*", bounds="split(entry, ':')")
+    bounds = project(per_chain_join(entries(lists, "range"), tips, "entry", "left"), "*", bounds="split(entry, ':')")
     first, second = "get(bounds, 0)", "if(size(bounds) = 2, bounds[1], NULL)"
     start = f"if({first} = 'latest', tip, {listed_number(first)})"
     end = f"CASE {second} WHEN '' THEN tip WHEN 'latest' THEN {start} ELSE {listed_number(second)} END"

@@ -76,14 +76,18 @@ def _pieces(numbers: range, size: int) -> list[range]:
     return [numbers[offset : offset + size] for offset in range(0, len(numbers), size)]
 
 
-def block_stream(spark: SparkSession, nodes: Mapping[str, Node], following: Following, saved: Cursors) -> DataFrame:
+def block_stream(
+    spark: SparkSession, nodes: Mapping[str, Node], following: Following, saved: Cursors, *, at_once: bool = False
+) -> DataFrame:
     """A stream of each chain's blocks as they appear, with the ``CURSOR_COLUMNS`` of their increment.
 
     Spark asks a source for its next offset without saying which it has, so after a restart the
     source must be given the ``saved`` cursors. :mod:`ledgerloom.streaming.following` sees to that.
+    With ``at_once``, there is a first increment even if no chain has a new block.
     """
     schema = ", ".join([ANSWER_SCHEMA, *(f"{name} bigint" for name in CURSOR_COLUMNS)])
-    return _as_stream(spark, BlockReader(dict(nodes), following, dict(saved)), schema)
+    stamp = {"started_at": time.time_ns()} if at_once else {}
+    return _as_stream(spark, BlockReader(dict(nodes), following, dict(saved), stamp), schema)
 
 
 def poll_pools(spark: SparkSession, nodes: Mapping[str, EvmNode]) -> DataFrame:
@@ -96,6 +100,12 @@ def fetch_blocks(batches: DataFrame, nodes: Mapping[str, Node], connections: int
     return _ask_for_each(batches.select("chain", "numbers"), nodes, connections, lambda node, asked: node.blocks(asked))
 
 
+def fetch_late_receipts(pending: DataFrame, nodes: Mapping[str, EvmNode], connections: int = 4) -> DataFrame:
+    """The answers about the ``missing`` receipts of each (chain, block_hash)."""
+    wanted = pending.select("chain", F.struct("block_hash", "missing").alias("block"))
+    return _ask_for_each(wanted, nodes, connections, lambda node, asked: node.late_receipts(*asked.values()))
+
+
 def look_up_transactions(
     hashes: DataFrame, nodes: Mapping[str, EvmNode], connections: int = 4, *, traces: bool = False
 ) -> DataFrame:
@@ -106,18 +116,22 @@ def look_up_transactions(
 
 @dataclass
 class BlockReader(DataSourceStreamReader):
-    """Plans each increment as ranges of block numbers, one task per connection. Offsets are cursors."""
+    """Plans each increment as ranges of block numbers, one task per connection.
+
+    Offsets are cursors, plus a ``stamp`` that can make them differ from all earlier ones.
+    """
 
     nodes: dict[str, Node]
     following: Following
     cursors: Cursors
+    stamp: dict[str, int] = field(default_factory=dict)
 
     def initialOffset(self) -> Cursors:
         return {}
 
     def latestOffset(self) -> Cursors:
         self.cursors = {
-            chain: self.following.advance(chain, self.cursors.get(chain), node.head())
+            chain: self.following.advance(chain, self.cursors.get(chain), node.head()) | self.stamp
             for chain, node in self.nodes.items()
         }
         return self.cursors
@@ -129,7 +143,7 @@ class BlockReader(DataSourceStreamReader):
         for chain, cursor in end.items():
             first_new = start[chain]["next_block"] if chain in start else cursor["first_block"]
             numbers = range(max(cursor["first_block"], first_new - self.following.reask), cursor["next_block"])
-            tasks += [InputPartition((chain, share, cursor)) for share in self.following.shares(numbers)]
+            tasks += [InputPartition((chain, share, cursor)) for share in self.following.shares(numbers) or [numbers]]
         return tasks
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,7 @@ class SharedPath:
     """A path on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -93,13 +94,31 @@ class SharedPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def partition_numbers(self, column: str) -> list[int]:
-        """The ascending numbers ``n`` of the folders ``column=n`` in this folder."""
+        """The ascending numbers ``n`` of the entries ``column=n`` in this folder."""
         if not self.exists():
             return []
         prefix = f"{column}="
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file, which must not exist yet, appear whole or not at all."""
+        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self._path.toString())
+
     def touch(self) -> None:
         """Make this an empty file, unless it exists."""
         self._files.createNewFile(self._path)

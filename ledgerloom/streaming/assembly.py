@@ -1,77 +1,141 @@
 """Putting EVM blocks and their receipts together when they arrive separately and in any order.
 
-Nothing times out: the parts of a block wait in a table until the last one comes, however late that
-is. Only what still waits is carried from one increment to the next. Of a block that is done, a
-single row stays in ``finished_blocks``, so that a repeat of it is never written again.
+Nothing times out: the parts of a block wait until the last one comes, however late that is. A part
+that has to wait is written once, and is read again only by an increment that brings more of its block.
+Each such increment also appends a narrow row of status, by which a repeat is never passed on again.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.chains import evm
-from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY, distinct_blocks
+from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_PLACE, TRANSACTION_KEY, distinct_blocks
 from ledgerloom.functions.sql import project
-from ledgerloom.operators.dedupe import first_per_key
-from ledgerloom.run import QUARANTINE
-from ledgerloom.sources.documents import ARRIVAL, DocumentLayout, rejected, usable
-from ledgerloom.sources.feeds import SOURCE, Feed, RowFeed, tagged_union
-from ledgerloom.storage import checkpoint
-from ledgerloom.streaming.increments import Increment, Tables
-
-TRANSACTIONS = "transactions"
-FINISHED = "finished_blocks"
-PENDING = "pending_blocks"
-CURSORS = "cursors"
-
-_WAITING = "waiting_parts"
-_PART_COLUMNS = {
-    evm.BLOCK_TRANSACTIONS: ["block_number", "ts", "receipts_root", "transactions"],
-    evm.RECEIPTS: ["hash", "receipt"],
-    evm.HEADS: [],
-}
-
-
-def blocks_and_receipts(feed: Feed) -> DataFrame:
-    """The input of :func:`ingest_complete_blocks`."""
-    return _parts(feed, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS)
+from ledgerloom.operators.dedupe import first_per_key, last_per_key
+from ledgerloom.operators.joins import per_chain_join
+from ledgerloom.sources.documents import ARRIVAL
+from ledgerloom.sources.feeds import RowFeed, tagged_union
+from ledgerloom.storage import SharedPath, checkpoint, empty_table
+from ledgerloom.streaming.increments import SEEN_IN, Increment, Tables
 
+_PENDING_SCHEMA = "chain string, block_hash string, block_number bigint, missing_receipts bigint, missing array<string>"
 
-def heads_blocks_and_receipts(feed: Feed) -> DataFrame:
-    """The input of :func:`ingest_announced_blocks`."""
-    return _parts(feed, evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS)
 
+@dataclass(frozen=True)
+class Gate:
+    """Lets each block through once, when it is complete. The names of its tables start with ``prefix``.
 
-def ingest_complete_blocks(increment: Increment, parts: DataFrame) -> None:
-    """Write the transactions of the blocks that have become complete, then move the cursors.
-
-    A chain's ``next_block`` is its lowest pending number, else one past its highest. It is saved
-    after the rows, so it never points past a block that has not been written.
+    ``pending_blocks`` lists the blocks that lack receipts, and for which transactions. In ``cursors``, a
+    chain's ``next_block`` is its lowest pending number, else one past its highest. It is saved after
+    all else that the increment writes, so it never points past a block that has not been written.
     """
-    status = _assemble(increment, parts, announced_only=False)
-    numbers = project(status, "chain", highest_block="block_number", pending="if(done, NULL, block_number)")
-    previous = increment.previous(CURSORS, "chain string, highest_block bigint")
-    cursors = (
-        numbers.unionByName(previous, allowMissingColumns=True)
-        .groupBy("chain")
-        .agg(
-            F.max("highest_block").alias("highest_block"),
-            F.expr("coalesce(min(pending), try_add(max(highest_block), 1))").alias("next_block"),
-        )
-    )
-    increment.start_writing(CURSORS, cursors)
-
-
-def ingest_announced_blocks(increment: Increment, parts: DataFrame) -> None:
-    """Write the transactions of the blocks that are complete and have been announced as a head."""
-    _assemble(increment, parts, announced_only=True)
 
-
-def progress_report(tables: Tables) -> DataFrame:
-    """Per block, what :func:`ingest_complete_blocks` has written and still misses, with the cursor."""
-    status = tables.appended(FINISHED).unionByName(tables.latest(PENDING).where("block_number IS NOT NULL"))
-    written = tables.appended(TRANSACTIONS).groupBy(*BLOCK_KEY).count()
+    prefix: str = ""
+
+    def admit(
+        self,
+        increment: Increment,
+        blocks: DataFrame,
+        receipts: DataFrame,
+        heads: DataFrame | None = None,
+        *,
+        with_header: bool = False,
+        reopen: bool = False,
+    ) -> DataFrame:
+        """The listed transactions, with their ``receipt``, of the blocks that these records complete.
+
+        An empty block has one row without a ``transaction_index``. With ``heads``, a block must also have
+        been announced. With ``reopen``, one that has passed before may pass again if it arrives again.
+        """
+        kinds = {"block": blocks, "receipt": receipts} | ({} if heads is None else {"head": heads.select(*BLOCK_KEY)})
+        arrived, waiting = self._unfinished(increment, tagged_union(kinds), reopen)
+        parts = RowFeed(arrived.unionByName(waiting))
+
+        # The first receipt counts: a later one may come after the block is written, and must not matter.
+        first = first_per_key(parts.raw("receipt"), TRANSACTION_KEY, ARRIVAL).select(*TRANSACTION_KEY, "receipt")
+        listed = evm.listed_transactions(distinct_blocks(parts.raw("block")), with_header=with_header, keep_empty=True)
+        joined = checkpoint(listed.join(first, TRANSACTION_KEY, "full"))
+        status = _block_status(joined, None if heads is None else parts.raw("head"))
+        status = increment.remember(self._status, status.withColumn(SEEN_IN, F.lit(increment.number)), BLOCK_PLACE)
+
+        unfinished = status.where("NOT done")
+        increment.start_writing(self._waiting, arrived.join(unfinished, BLOCK_KEY, "left_semi"))
+        increment.start(self._track_progress, increment, status)
+        return joined.where("block_number IS NOT NULL").join(unfinished, BLOCK_KEY, "left_anti")
+
+    def pending_before(self, increment: Increment) -> DataFrame:
+        """The blocks that lacked receipts after the previous increment; none if the job has no such gate."""
+        if SharedPath(increment.spark, f"{increment.folder}/{self._pending}").exists():
+            return increment.previous(self._pending, _PENDING_SCHEMA)
+        return empty_table(increment.spark, _PENDING_SCHEMA)
+
+    def pending(self, tables: Tables) -> DataFrame:
+        """The blocks that lack receipts now; none if the job has no such gate."""
+        in_use = tables.increments(self._pending)
+        return tables.latest(self._pending) if in_use else empty_table(tables.spark, _PENDING_SCHEMA)
+
+    def blocks(self, tables: Tables) -> DataFrame:
+        """Each block that has come, with its number of ``transactions``, ``missing_receipts`` and if it is ``done``."""
+        known = tables.appended(self._status).where("block_number IS NOT NULL")
+        return last_per_key(known, BLOCK_KEY, [SEEN_IN]).drop(SEEN_IN, "missing")
+
+    def cursors(self, tables: Tables) -> DataFrame:
+        """Each chain's ``highest_block`` and ``next_block``."""
+        return tables.latest(self._cursors)
+
+    def _unfinished(self, increment: Increment, arrived: DataFrame, reopen: bool) -> tuple[DataFrame, DataFrame]:
+        """The arrived parts of blocks that are not done yet, and the parts that have been waiting for them."""
+        schema = f"chain string, block_hash string, done boolean, {SEEN_IN} int"
+        earlier = increment.look_up(self._status, schema, arrived.select(*BLOCK_KEY), BLOCK_PLACE)
+        finished = last_per_key(earlier, BLOCK_KEY, [SEEN_IN]).where("done")
+        if reopen:
+            finished = finished.join(RowFeed(arrived).raw("block"), BLOCK_KEY, "left_anti")
+        index = earlier.join(finished, BLOCK_KEY, "left_anti").drop("done")
+        waiting = increment.look_up_indexed(self._waiting, arrived.schema, index)
+        return arrived.join(finished, BLOCK_KEY, "left_anti"), waiting
+
+    def _track_progress(self, increment: Increment, status: DataFrame) -> None:
+        untouched = increment.previous(self._pending, _PENDING_SCHEMA).join(status, BLOCK_KEY, "left_anti")
+        lacking = status.where("missing_receipts > 0").select(*untouched.columns)
+        pending = increment.write(self._pending, lacking.unionByName(untouched))
+        numbers = {
+            "seen": project(status.where("block_number IS NOT NULL"), "chain", highest_block="block_number"),
+            "before": increment.previous(self._cursors, "chain string, highest_block bigint"),
+            "pending": project(pending, "chain", pending="block_number"),
+        }
+        next_block = F.expr("coalesce(min(pending), try_add(max(highest_block), 1))").alias("next_block")
+        cursors = tagged_union(numbers).groupBy("chain").agg(F.max("highest_block").alias("highest_block"), next_block)
+        increment.write_last(self._cursors, cursors)
+
+    @property
+    def _status(self) -> str:
+        return f"{self.prefix}block_status"
+
+    @property
+    def _waiting(self) -> str:
+        return f"{self.prefix}waiting_parts"
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.prefix}pending_blocks"
+
+    @property
+    def _cursors(self) -> str:
+        return f"{self.prefix}cursors"
+
+
+COMPLETE = Gate()
+ANNOUNCED = Gate("announced_")
+
+
+def progress_report(tables: Tables, table: str) -> DataFrame:
+    """Per block, how many rows it has in a table behind the ``COMPLETE`` gate, what it misses, and the cursor."""
+    written = tables.appended(table).groupBy(*BLOCK_KEY).count()
+    blocks = COMPLETE.blocks(tables).join(written, BLOCK_KEY, "left")
     return project(
-        status.join(written, BLOCK_KEY, "left").join(tables.latest(CURSORS), "chain"),
+        per_chain_join(blocks, COMPLETE.cursors(tables), "block_hash"),
         *BLOCK_KEY,
         "block_number",
         "transactions",
@@ -81,48 +145,17 @@ def progress_report(tables: Tables) -> DataFrame:
     )
 
 
-def _parts(feed: Feed, *layouts: DocumentLayout) -> DataFrame:
-    """The parsed responses of several layouts as one table or stream, so that each is read once."""
-    common = [*BLOCK_KEY, *ARRIVAL, "received_at", "reason", "detail"]
-    parsed = {layout: layout.parse(feed.raw(layout.table)) for layout in layouts}
-    return tagged_union({layout.name: rows.select(*common, *_PART_COLUMNS[layout]) for layout, rows in parsed.items()})
-
-
-def _assemble(increment: Increment, arrived: DataFrame, *, announced_only: bool) -> DataFrame:
-    """Write what these parts complete and what goes on waiting; return the status of their blocks."""
-    arrived = checkpoint(arrived)
-    increment.start_writing(QUARANTINE, rejected(arrived, SOURCE))
-    arrived = usable(arrived).drop("received_at")
-
-    finished_earlier = increment.look_up(FINISHED, "chain string, block_hash string", arrived.select(*BLOCK_KEY))
-    parts = arrived.join(finished_earlier, BLOCK_KEY, "left_anti")
-    parts = parts.unionByName(increment.previous(_WAITING, parts.schema))
-    blocks, receipts, heads = (RowFeed(parts).raw(layout.name) for layout in _PART_COLUMNS)
-
-    # The first receipt counts: a later one may come after the block is written, and must not matter.
-    receipts = first_per_key(receipts, TRANSACTION_KEY, ARRIVAL).select(*TRANSACTION_KEY, "receipt")
-    listed = evm.listed_transactions(distinct_blocks(blocks), keep_empty=True)
-    joined = checkpoint(listed.join(receipts, TRANSACTION_KEY, "full"))
-    status = checkpoint(_block_status(joined, heads if announced_only else None))
-
-    increment.start_writing(FINISHED, status.where("done"))
-    pending = increment.write(PENDING, status.where("NOT done"))
-    waiting = parts.join(pending, BLOCK_KEY, "left_semi")
-    increment.start_writing(_WAITING, first_per_key(waiting, [SOURCE, *TRANSACTION_KEY], ARRIVAL))
-    increment.write(TRANSACTIONS, evm.transactions(joined.join(pending, BLOCK_KEY, "left_anti")))
-    return status
-
-
 def _block_status(joined: DataFrame, required_heads: DataFrame | None) -> DataFrame:
     """Whether each block is ``done``. Its number is null while only its head or receipts have come."""
-    done = "count(block_number) > 0 AND count_if(missing) = 0"
-    rows = project(joined, "*", missing="transaction_index IS NOT NULL AND receipt IS NULL")
+    done = "count(block_number) > 0 AND count_if(lacking) = 0"
+    rows = project(joined, "*", lacking="transaction_index IS NOT NULL AND receipt IS NULL")
     if required_heads is not None:
         rows = rows.unionByName(project(required_heads, *BLOCK_KEY, announced="true"), allowMissingColumns=True)
         done += " AND count(announced) > 0"
     return rows.groupBy(*BLOCK_KEY).agg(
         F.max("block_number").alias("block_number"),
         F.count("transaction_index").alias("transactions"),
-        F.count_if("missing").alias("missing_receipts"),
+        F.count_if("lacking").alias("missing_receipts"),
+        F.expr("collect_list(hash) FILTER (WHERE lacking)").alias("missing"),
         F.expr(done).alias("done"),
     )

@@ -12,12 +12,21 @@ from ledgerloom.chains import evm, mempool
 from ledgerloom.run import read_records
 from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.feeds import SOURCE
-from ledgerloom.sources.live import CURSOR_COLUMNS, Cursors, Following, block_stream, fetch_blocks, look_up_transactions
+from ledgerloom.sources.live import (
+    CURSOR_COLUMNS,
+    Cursors,
+    Following,
+    block_stream,
+    fetch_blocks,
+    fetch_late_receipts,
+    look_up_transactions,
+)
 from ledgerloom.sources.nodes import EvmNode, Node
-from ledgerloom.streaming.increments import Increment, Step, Tables, apply_step, keep_running, start
+from ledgerloom.streaming.assembly import ANNOUNCED, COMPLETE
+from ledgerloom.streaming.increments import Increment, Step, Tables, keep_running, start
 
 ANSWERS = "answers"
-CURSORS = "cursors"
+CURSORS = "fetch_cursors"
 
 
 def follow_chains(
@@ -31,13 +40,14 @@ def follow_chains(
     """Poll the nodes for new blocks and run ``step`` on their answers, until every chain has ended.
 
     The query is restarted after failures, and carries on from ``folder`` when it is started again.
-    The table ``cursors`` there tells how far each chain has got.
+    The table ``fetch_cursors`` there tells how far each chain has been fetched. Receipts that the step
+    still waits for are asked for again in every increment and on every start.
     """
     tables = Tables(spark, folder)
 
     def take(increment: Increment, fetched: DataFrame) -> None:
-        answers = _recorded(increment, ANSWERS, fetched)
-        _hand_over(increment, step, answers.drop(*CURSOR_COLUMNS))
+        answers = _recorded(increment, ANSWERS, _with_late_receipts(increment, fetched, nodes, following.connections))
+        increment.hand_over(step, answers.drop(*CURSOR_COLUMNS))
         moved = answers.select("chain", *CURSOR_COLUMNS)
         cursors = moved.unionByName(increment.previous(CURSORS, moved.schema)).groupBy("chain")
         increment.write(CURSORS, cursors.agg(*(F.max(name).alias(name) for name in CURSOR_COLUMNS)))
@@ -47,7 +57,9 @@ def follow_chains(
         return bool(reached) and following.has_ended(reached)
 
     def start_query() -> StreamingQuery:
-        return start(block_stream(spark, nodes, following, saved_cursors(tables)), take, folder, every)
+        is_waiting = not COMPLETE.pending(tables).isEmpty()
+        stream = block_stream(spark, nodes, following, saved_cursors(tables), at_once=is_waiting)
+        return start(stream, take, folder, every)
 
     keep_running(start_query, until=has_ended)
     return tables
@@ -64,11 +76,22 @@ def with_blocks_of_heads(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
 
     def fetch(increment: Increment) -> DataFrame:
         heads = read_records(increment.feed, evm.HEADS).select("chain", "block_number")
-        return fetch_blocks(listed_batches(heads, Following.batch_size), nodes)
+        fetched = fetch_blocks(listed_batches(heads, Following.batch_size), nodes)
+        return _with_late_receipts(increment, fetched, nodes, Following.connections)
 
     return _asking_first(step, evm.HEADS, fetch)
 
 
+def with_listed_blocks(step: Step, nodes: Mapping[str, Node], following: Following) -> Step:
+    """A step over rows (chain, block_number) that fetches those blocks and hands the answers on."""
+
+    def fetch_then_step(increment: Increment, numbers: DataFrame) -> None:
+        fetched = fetch_blocks(listed_batches(numbers, following.batch_size), nodes, following.connections)
+        increment.hand_over(step, _recorded(increment, ANSWERS, fetched))
+
+    return fetch_then_step
+
+
 def with_pushed_transactions(step: Step, nodes: Mapping[str, EvmNode], *, traces: bool = False) -> Step:
     """A step over pushed frames that first looks up each pending hash, and on request its ``traces``."""
 
@@ -91,7 +114,7 @@ def with_traces_of_polled(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
 
 def with_recorded_input(step: Step) -> Step:
     """A step for a stream that cannot be read a second time, such as polls of a live pool."""
-    return lambda increment, rows: _hand_over(increment, step, _recorded(increment, ANSWERS, rows))
+    return lambda increment, rows: increment.hand_over(step, _recorded(increment, ANSWERS, rows))
 
 
 def _asking_first(step: Step, layout: DocumentLayout, fetch: Callable[[Increment], DataFrame]) -> Step:
@@ -100,7 +123,7 @@ def _asking_first(step: Step, layout: DocumentLayout, fetch: Callable[[Increment
         if "kind" not in arrived.columns:
             arrived = arrived.withColumn("kind", F.lit(layout.kind))
         answers = _recorded(increment, "further_answers", fetch(increment))
-        _hand_over(increment, step, arrived.unionByName(answers, allowMissingColumns=True))
+        increment.hand_over(step, arrived.unionByName(answers, allowMissingColumns=True))
 
     return ask_then_step
 
@@ -110,5 +133,10 @@ def _recorded(increment: Increment, name: str, fetched: DataFrame) -> DataFrame:
     return increment.write(name, fetched)
 
 
-def _hand_over(increment: Increment, step: Step, rows: DataFrame) -> None:
-    apply_step(step, rows, increment.folder, increment.number, increment.job_id)
+def _with_late_receipts(
+    increment: Increment, fetched: DataFrame, nodes: Mapping[str, Node], connections: int
+) -> DataFrame:
+    pending = COMPLETE.pending_before(increment).unionByName(ANNOUNCED.pending_before(increment))
+    if pending.isEmpty():
+        return fetched
+    return fetched.unionByName(fetch_late_receipts(pending, nodes, connections), allowMissingColumns=True)

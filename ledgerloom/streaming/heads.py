@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY, lagged_releases
+from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, judge_heads
 from ledgerloom.streaming.increments import Increment, Tables
 
@@ -48,7 +49,8 @@ def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> No
     ripe = numbers.where("released_seq IS NOT NULL")
     out_already = _released_earlier(increment, ripe, carried, lag).withColumn("again", F.lit(True))
     ripe = ripe.join(out_already, NUMBER_KEY, "left")
-    increment.start_writing(RELEASED, ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq"))
+    released = ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq")
+    increment.start(increment.remember, RELEASED, released, "block_number")
     increment.start_writing(REVISIONS, ripe.where("again OR last.seq > released_seq").select(*NUMBER_KEY, "last"))
 
 
@@ -60,7 +62,8 @@ def released_blocks(tables: Tables) -> DataFrame:
 
 
 def _released_earlier(increment: Increment, ripe: DataFrame, carried: DataFrame, lag: int) -> DataFrame:
-    """The ripe numbers that are out already. The output is only read back if some number came late."""
+    """The ripe numbers that are out already. Only those that came late can be."""
     former_heads = carried.groupBy("chain").agg(F.max("block_number").alias("head"))
-    late = ripe.join(former_heads, "chain").where(f"block_number <= head - {lag:d}").select(*NUMBER_KEY)
-    return late.limit(0) if late.isEmpty() else increment.look_up(RELEASED, late.schema, late)
+    late = per_chain_join(ripe, former_heads, "block_number").where(f"block_number <= head - {lag:d}")
+    late = late.select(*NUMBER_KEY)
+    return increment.look_up(RELEASED, late.schema, late, "block_number")

@@ -10,10 +10,9 @@ pre-aggregates, splits hot chains over many tasks and shares its logic with the
 """
 
 import logging
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.joins import with_keys
+from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.run import Run
 from ledgerloom.session import prepare_for_threads
-from ledgerloom.sinks.files import PARQUET, FileFormat
-from ledgerloom.sources.feeds import Feed, RowFeed
+from ledgerloom.sinks.files import FileFormat
+from ledgerloom.sources.feeds import Feed, RowFeed, in_arrival_order
 from ledgerloom.storage import SharedPath, checkpoint, empty_table, new_folder
+from ledgerloom.streaming.places import PLACE, PLACED, near, placed
 
 INCREMENT = "increment"
 SEEN_IN = "seen_in"
@@ -36,9 +37,14 @@ RESTARTS = Retry(attempts=3)
 
 _CHECK_EVERY_SECONDS = 0.2
 _FOLDERS_PER_MERGE = 16
-_EMPTY_INCREMENTS = "spark.sql.streaming.noDataMicroBatches.enabled"
 _QUERY_ID = "sql.streaming.queryId"
-_STARTING = threading.Lock()
+_DELIVERED = "delivered_seqs"
+# The lines of text files are numbered from this multiple of their increment's number.
+_LINES_PER_INCREMENT = 1 << 36
+
+
+class JobFinished(Exception):
+    """Raised by a step before it writes anything, to end its stream without moving past this increment."""
 
 
 class Increment(Run):
@@ -60,6 +66,10 @@ class Increment(Run):
         if not file_format.write_once(df, path, self.job_id):
             self.repeated = True
 
+    def hand_over(self, step: "Step", rows: DataFrame) -> None:
+        """Run another step on these rows as part of this increment, and wait until it has written everything."""
+        apply_step(step, rows, self.folder, self.number, self.job_id)
+
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
         """What the increment before this one wrote to a table; no rows for the first."""
         return self._read([self._folder_of(name, self.number - 1)] if self.number else [], schema)
@@ -78,13 +88,29 @@ class Increment(Run):
             folders.append(self._folder_of(name, end, length))
         return self._read(folders, schema)
 
-    def look_up(self, name: str, schema: StructType | str, keys: DataFrame) -> DataFrame:
-        """The rows of a table's :meth:`history` that have one of the given keys."""
-        history = self.history(name, schema)
-        return checkpoint(with_keys(history, checkpoint(keys.distinct()))) if self.number else history
+    def remember(self, name: str, df: DataFrame, place: str) -> DataFrame:
+        """Write a table that later increments :meth:`look_up` by ``place``, and return its rows."""
+        return self.write(name, placed(df, place), PLACED).drop(PLACE)
+
+    def look_up(self, name: str, schema: StructType | str, keys: DataFrame, place: str) -> DataFrame:
+        """The rows with one of the given keys that earlier increments had a table :meth:`remember`.
+
+        Only the pages around the keys' places are read; see :mod:`ledgerloom.streaming.places`.
+        """
+        no_rows = empty_table(self.spark, schema)
+        if not self.number:
+            return no_rows
+        keys = checkpoint(keys.distinct())
+        nearby = self.history(name, placed(no_rows, "0").schema).where(near(keys, place))
+        return checkpoint(with_keys(nearby.drop(PLACE), keys))
+
+    def first_deliveries(self, rows: DataFrame) -> DataFrame:
+        """One row of each ``seq`` that no earlier increment had, however long ago that was."""
+        seqs = self.remember(_DELIVERED, rows.select("seq").distinct(), "seq")
+        return once_per_seq(rows).join(self.look_up(_DELIVERED, seqs.schema, seqs, "seq"), "seq", "left_anti")
 
     def look_up_indexed(self, name: str, schema: StructType | str, index: DataFrame) -> DataFrame:
-        """Like :meth:`look_up` for a table that is too large to scan.
+        """Like :meth:`look_up` for a table of wide rows, which are not sorted for it.
 
         ``index`` holds stored keys, each with an increment that it was ``seen_in``. Only those are read.
         """
@@ -99,7 +125,8 @@ class Increment(Run):
         if not SharedPath(self.spark, merged).exists():
             part = length // _FOLDERS_PER_MERGE
             parts = [self._folder_of(name, start, part) for start in range(first, first + length, part)]
-            PARQUET.write_once(self.spark.read.parquet(*parts), merged)
+            rows = self.spark.read.parquet(*parts)
+            PLACED.write_once(rows.orderBy(PLACE) if PLACE in rows.columns else rows, merged)
         return merged
 
     def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
@@ -122,7 +149,7 @@ class Tables:
 
     def versions(self, name: str) -> DataFrame:
         """All rows of a table, with the ``increment`` that wrote each."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}").drop(PLACE)
 
     def appended(self, name: str) -> DataFrame:
         """A table to which every increment adds rows."""
@@ -135,6 +162,7 @@ class Tables:
 
 def apply_step(step: Step, rows: DataFrame, folder: str, number: int, job_id: str = "scheduled") -> None:
     """Run a step on one increment. A scheduler may call this directly, in place of a stream."""
+    rows = in_arrival_order(rows, number * _LINES_PER_INCREMENT)
     with Increment(rows.sparkSession, RowFeed(rows), folder, number, job_id) as increment:
         step(increment, rows)
     if increment.repeated:
@@ -148,16 +176,7 @@ def start(stream: DataFrame, step: Step, folder: str, every: str | None = None)
     With ``every``, such as ``"5 seconds"``, the query polls at that interval until it is stopped.
     Without, it ends once it has taken all that is there now.
     """
-
-    def take(rows: DataFrame, number: int) -> None:
-        # A query keeps its id for as long as it keeps its saved progress.
-        apply_step(step, rows, folder, number, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID))
-
-    prepare_for_threads(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(take)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _without_empty_increments(stream.sparkSession):
-        return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start()
+    return _start(stream, lambda rows, _: rows, step, folder, every)
 
 
 def follow(stream: DataFrame, step: Step, folder: str | None, every: str | None = None) -> Tables:
@@ -167,14 +186,34 @@ def follow(stream: DataFrame, step: Step, folder: str | None, every: str | None
     return Tables(stream.sparkSession, folder)
 
 
+def follow_planned(
+    spark: SparkSession, increments: int, rows_of: Callable[[int], DataFrame], step: Step, folder: str
+) -> Tables:
+    """Run ``step`` on the ``rows_of`` each number below ``increments`` that has not been taken yet.
+
+    The query reads a ticket per increment, so that its saved progress tells which are done. It is
+    stopped after the first and resumed: a job that cannot resume fails at the start of a long backfill,
+    not at its first outage.
+    """
+    tickets = f"{folder}/_tickets"
+    issued = len(SharedPath(spark, tickets).partition_numbers(INCREMENT))
+    for end in sorted({min(issued + 1, increments), increments}):
+        for number in range(issued, end):
+            SharedPath(spark, f"{tickets}/{INCREMENT}={number}").write_text(f"{number}\n")
+        issued = max(issued, end)
+        stream = spark.readStream.option("maxFilesPerTrigger", 1).text(tickets)
+        keep_running(partial(_start, stream, lambda _, number: rows_of(number), step, folder, None))
+    return Tables(spark, folder)
+
+
 def keep_running(
     start_query: Callable[[], StreamingQuery],
     until: Callable[[StreamingQuery], bool] = lambda query: False,
     retry: Retry = RESTARTS,
 ) -> None:
-    """Run a query until it ends or ``until`` says so, starting it again whenever it fails.
+    """Run a query until it ends, its job has finished or ``until`` says so.
 
-    Only failures in a row count against ``retry``: any progress starts the count afresh.
+    It is started again whenever it fails. Only failures in a row count against ``retry``.
     """
     failures = 0
     while True:
@@ -185,6 +224,8 @@ def keep_running(
                     query.stop()
             return
         except StreamingQueryException as error:
+            if f"{JobFinished.__name__}: " in str(error):
+                return
             failures = 1 if query.lastProgress else failures + 1
             if failures >= retry.attempts:
                 raise
@@ -192,16 +233,15 @@ def keep_running(
             retry.pause(failures)
 
 
-@contextmanager
-def _without_empty_increments(spark: SparkSession) -> Iterator[None]:
-    """Queries started in here do not run their step on no rows just to expire state.
+def _start(
+    stream: DataFrame, rows_of: Callable[[DataFrame, int], DataFrame], step: Step, folder: str, every: str | None
+) -> StreamingQuery:
+    def take(batch: DataFrame, number: int) -> None:
+        # A query keeps its id for as long as it keeps its saved progress.
+        job_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        apply_step(step, rows_of(batch, number), folder, number, job_id)
 
-    The next real increment expires it as well. A query copies the session's settings as it starts.
-    """
-    with _STARTING:
-        before = spark.conf.get(_EMPTY_INCREMENTS)
-        spark.conf.set(_EMPTY_INCREMENTS, False)
-        try:
-            yield
-        finally:
-            spark.conf.set(_EMPTY_INCREMENTS, before)
+    prepare_for_threads(stream.sparkSession)
+    writer = stream.writeStream.foreachBatch(take)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start()

@@ -1,0 +1,54 @@
+"""Reading only the parts of a growing table that hold some keys.
+
+Every row has a *place*, a whole number that follows from its key: a block number, an offset, or the hash
+of a block's hash. Files are sorted by it and cut into small pages, so that Parquet's page index and Bloom
+filter can skip whatever lies outside a few intervals of places.
+
+Any number of consecutive places make one interval. Hashes are scattered, so a look-up of more of them than
+there are intervals reads much of its table; such tables hold just one narrow row per block.
+"""
+
+from itertools import count, pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.sinks.files import FileFormat
+
+PLACE = "_place"
+
+PLACED = FileFormat(
+    options={
+        "parquet.page.row.count.limit": 256,
+        f"parquet.bloom.filter.enabled#{PLACE}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.fpp#{PLACE}": 0.0001,
+    }
+)
+
+_GATHERED_INTERVALS = 4096
+_PUSHED_INTERVALS = 128
+
+
+def placed(rows: DataFrame, place: str) -> DataFrame:
+    """Rows with their ``place``, given as SQL, in the order in which they are to be written as ``PLACED``."""
+    return rows.withColumn(PLACE, F.expr(f"bigint({place})")).sortWithinPartitions(PLACE)
+
+
+def near(keys: DataFrame, place: str) -> str:
+    """A SQL condition of bounded size that holds at the places of all these stored keys, and at few others."""
+    for coarseness in count(0, 9):
+        bins = keys.selectExpr(f"bigint({place}) AS at").groupBy(F.shiftright("at", coarseness))
+        intervals = sorted(row[1:] for row in bins.agg(F.min("at"), F.max("at")).take(_GATHERED_INTERVALS + 1))
+        if len(intervals) <= _GATHERED_INTERVALS:
+            break
+    if not intervals:
+        return "false"
+    gaps = [(before[1], after[0]) for before, after in pairwise(intervals) if after[0] - before[1] > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _PUSHED_INTERVALS - 1])
+    bounds = [intervals[0][0], *(bound for gap in widest for bound in gap), intervals[-1][1]]
+    # Only an equality is put to the Bloom filter.
+    return " OR ".join(
+        f"{PLACE} = {low}L" if low == high else f"({PLACE} >= {low}L AND {PLACE} <= {high}L)"
+        for low, high in zip(bounds[::2], bounds[1::2], strict=True)
+    )

@@ -1,22 +1,30 @@
 """Playing archived tables back as a stream, in the order in which their rows arrived.
 
-Spark's file source takes files in no order that the rows inside them know of. That does no harm
-while the tables fit one increment, since a step orders its own rows. Larger tables are first staged
-as consecutive ranges, which are then released to the step one after the other.
+Spark's file source takes files in no order that the rows inside them know of. So the files that are new
+at the start of a run, a *load*, are cut into consecutive ranges of arrival that each fit an increment.
+Only that plan is saved. An increment reads its range in place, from just the files that overlap it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+import math
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordered import SLICE, Slicing
-from ledgerloom.sinks.files import PARQUET, FileFormat
-from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.feeds import tagged_union
+from ledgerloom.functions.sql import project
+from ledgerloom.sources.archive import SCHEMAS, Archive
+from ledgerloom.sources.feeds import SOURCE, tagged_union
 from ledgerloom.storage import SharedPath, empty_table, new_folder
-from ledgerloom.streaming.increments import INCREMENT, PROGRESS, Increment, Step, Tables, follow
+from ledgerloom.streaming.increments import Step, Tables, follow_planned
 
-_STAGED = "staged"
+_LOAD = "load"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def replay(
@@ -35,46 +43,84 @@ def replay(
 
     Args:
         archive: Where the tables are.
-        tables: Their names. Their size decides how many increments there are.
+        tables: Their names. The size of their new files decides how many increments there are.
         read: Makes the step's input from the archive. It should keep only the columns that are needed.
         step: What to do with each increment.
         folder: Where the step's tables and the saved progress go; None for a new folder.
-        min_increments: Cut the tables at least that finely, however small they are.
+        min_increments: Cut the new files at least that finely, however small they are.
         position: The column that gives the order of arrival.
     """
     spark = archive.spark
     folder = folder or new_folder(spark, "run")
-    stream = read(archive.as_streams(all_at_once=True))
-    increments = max(min_increments, archive.increments(*tables))
-
-    # Saved progress fits only the way in which the job began.
-    began_staged, began = (SharedPath(spark, f"{folder}/{name}").exists() for name in ("replay", PROGRESS))
-    if not began_staged and (began or increments == 1):
-        return follow(stream, step, folder)
-
-    def stage(increment: Increment, rows: DataFrame) -> None:
-        positions = tagged_union({name: archive.table(name).select(position) for name in tables})
-        in_ranges = Slicing.into(positions, position, increments).numbered(rows)
-        increment.start_writing(_STAGED, in_ranges, FileFormat(folders=[SLICE]))
-
-    # The query stops after each range and starts again from its saved progress, as after a failure.
-    for released in _release_ranges(follow(stream, stage, f"{folder}/replay"), empty_table(spark, stream.schema)):
-        reader = spark.readStream.schema(stream.schema).option("recursiveFileLookup", True)
-        follow(reader.parquet(released), step, folder)
-    return Tables(spark, folder)
-
-
-def _release_ranges(staging: Tables, no_rows: DataFrame) -> Iterator[str]:
-    """Move the staged ranges to one folder in order, yielding it whenever it may hold something new."""
-    spark, released = staging.spark, f"{staging.folder}/released"
-    if SharedPath(spark, released).exists():
-        yield released
-    for load in staging.increments(_STAGED):
-        staged = f"{staging.folder}/{_STAGED}/{INCREMENT}={load}"
-        for number in SharedPath(spark, staged).partition_numbers(SLICE):
-            SharedPath(spark, f"{staged}/{SLICE}={number}").move_to(f"{released}/{load}-{number}")
-            yield released
+    saved = SharedPath(spark, f"{folder}/_loads").partition_numbers(_LOAD)
+    loads = [json.loads(SharedPath(spark, f"{folder}/_loads/{_LOAD}={number}").read_text()) for number in saved]
+
+    taken = {uri for load in loads for uri in load["taken"]}
+    new = {name: sorted(set(archive.table(name).inputFiles()) - taken) for name in tables}
     # Input without rows still gets one increment, so that the step's tables are there to be read.
-    if not SharedPath(spark, released).exists():
-        PARQUET.write_once(no_rows, released)
-        yield released
+    if any(new.values()) or not loads:
+        loads.append(_plan(archive, new, position, min_increments))
+        SharedPath(spark, f"{folder}/_loads/{_LOAD}={len(saved)}").write_text(json.dumps(loads[-1]))
+
+    ranges = [part for load in loads for part in _ranges(archive, load, position)]
+    return follow_planned(spark, len(ranges), lambda number: read(ranges[number]), step, folder)
+
+
+class _File(NamedTuple):
+    """A file of a table, with its size and the lowest and highest position in it."""
+
+    table: str
+    uri: str
+    size: int
+    lowest: int
+    highest: int
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Range(Archive):
+    """The rows of some ``files`` from position ``start`` to before ``end``: one of ``of_ranges`` in its load."""
+
+    files: Sequence[_File]
+    position: str
+    start: float
+    end: float
+    of_ranges: int
+
+    def table(self, name: str) -> DataFrame:
+        own = (file for file in self.files if file.table == name)
+        rows = _read(self, name, [file.uri for file in own if file.highest >= self.start and file.lowest < self.end])
+        # In the column's own type, the bounds reach the scan.
+        position, position_type = F.col(self.position), rows.schema[self.position].dataType
+        if math.isfinite(self.start):
+            rows = rows.where(position >= F.lit(self.start).cast(position_type))
+        return rows.where(position < F.lit(self.end).cast(position_type)) if math.isfinite(self.end) else rows
+
+    def _size(self, name: str) -> int:
+        return sum(file.size for file in self.files if file.table == name) // self.of_ranges
+
+
+def _plan(archive: Archive, new: dict[str, list[str]], position: str, min_increments: int) -> dict:
+    """What a load has ``taken``, which of those ``files`` hold rows, and the ``cuts`` between its ranges."""
+    about = {"uri": "_metadata.file_path", "size": "_metadata.file_size", "at": f"bigint({position})"}
+    scans = {name: project(_read(archive, name, uris), **about) for name, uris in new.items() if uris}
+    if not scans:
+        return {"taken": [], "files": [], "cuts": []}
+    positions = tagged_union(scans)
+    files = positions.groupBy(SOURCE, "uri", "size").agg(F.min("at"), F.max("at")).collect()
+    count = max(min_increments, math.ceil(sum(file.size for file in files) / archive.increment_bytes))
+    shares = [number / count for number in range(1, count)]
+    cuts = positions.agg(F.percentile_approx("at", shares, 100 * count)).first()[0] if shares and files else []
+    return {"taken": [uri for uris in new.values() for uri in uris], "files": files, "cuts": sorted(set(cuts))}
+
+
+def _ranges(archive: Archive, load: dict, position: str) -> list[_Range]:
+    alike = {"files": list(map(_File._make, load["files"])), "position": position, "of_ranges": len(load["cuts"]) + 1}
+    bounds = pairwise([-math.inf, *load["cuts"], math.inf])
+    return [_Range(archive.spark, archive.folder, start=start, end=end, **alike) for start, end in bounds]
+
+
+def _read(archive: Archive, name: str, uris: Sequence[str]) -> DataFrame:
+    if not uris:
+        return empty_table(archive.spark, SCHEMAS[name])
+    paths = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris)
+    return archive.spark.read.schema(SCHEMAS[name]).parquet(*paths)

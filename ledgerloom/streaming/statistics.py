@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY
+from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_PLACE, TRANSACTION_KEY
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import MS_PER_MINUTE, round_down
 from ledgerloom.operators import chain_stats
@@ -90,7 +90,7 @@ def count_throughput(increment: Increment, feed: DataFrame) -> None:
         gas_used=f"if({IS_TRANSACTION}, receipt_gas_used, 0)",
     )
     sighting_schema = "chain string, block_hash string, window_start timestamp, seen_in int"
-    sightings = increment.look_up(_COUNTED_BLOCKS, sighting_schema, feed.select(*BLOCK_KEY))
+    sightings = increment.look_up(_COUNTED_BLOCKS, sighting_schema, feed.select(*BLOCK_KEY), BLOCK_PLACE)
     counted = increment.look_up_indexed(_COUNTED_ROWS, rows.schema, sightings.select(*BLOCK_KEY, SEEN_IN))
     fresh = increment.write(_COUNTED_ROWS, rows.join(counted, TRANSACTION_KEY, "left_anti"))
 
@@ -98,12 +98,12 @@ def count_throughput(increment: Increment, feed: DataFrame) -> None:
     known = project(sightings, *block_window, known="true").distinct()
     per_block = _summed(fresh, block_window, _ROW_COUNTS).join(known, block_window, "left")
     per_block = project(per_block, "* EXCEPT (known)", blocks="if(known, 0L, 1L)", seen_in=str(increment.number))
-    changes = increment.write(_COUNTED_BLOCKS, per_block).select(*_WINDOW_KEY, *_WINDOW_COUNTS)
+    changes = increment.remember(_COUNTED_BLOCKS, per_block, BLOCK_PLACE).select(*_WINDOW_KEY, *_WINDOW_COUNTS)
 
     # Counts only grow, so the highest of a window's versions is its latest.
-    versions = increment.look_up(WINDOWS, changes.schema, changes.select(*_WINDOW_KEY))
+    versions = increment.look_up(WINDOWS, changes.schema, changes.select(*_WINDOW_KEY), "window_start")
     stored = last_per_key(versions, _WINDOW_KEY, ["blocks", "transactions"])
-    increment.start_writing(WINDOWS, _summed(changes.unionByName(stored), _WINDOW_KEY, _WINDOW_COUNTS))
+    increment.remember(WINDOWS, _summed(changes.unionByName(stored), _WINDOW_KEY, _WINDOW_COUNTS), "window_start")
 
 
 def throughput_windows(tables: Tables) -> DataFrame:

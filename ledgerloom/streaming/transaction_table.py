@@ -47,7 +47,7 @@ def merge_transactions(increment: Increment, rows: DataFrame) -> None:
     A number is won by the block of its latest head, or without heads by that of its latest
     transaction. Increments may come in any order and may overlap.
     """
-    winners = increment.write(WINNERS, _winners(increment, rows))
+    winners = increment.remember(WINNERS, _winners(increment, rows), "block_number")
     arrived = rows.where(f"source = 'tx_feed' AND {IS_TRANSACTION}").select(*_COLUMNS)
     affected = project(winners, *NUMBER_KEY, seen_in="explode(replaces_rows_of)")
     changed = arrived.unionByName(increment.look_up_indexed(TRANSACTIONS, arrived.schema, affected).distinct())
@@ -73,7 +73,7 @@ def _winners(increment: Increment, rows: DataFrame) -> DataFrame:
     claims = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("claim"))
     claims = claims.withColumn(SEEN_IN, F.lit(increment.number))
     holders = (
-        increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY))
+        increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY), "block_number")
         .groupBy(*NUMBER_KEY)
         .agg(F.max("claim").alias("holder"), F.collect_set(SEEN_IN).alias("seen_before"))
     )

@@ -4,10 +4,12 @@ import re
 from collections import Counter
 from fractions import Fraction
 
-from tests.brute_force import ledgers
+from tests.brute_force import evm, ledgers
+from tests.brute_force.evm import TRANSFER
 from tests.brute_force.wire import default, digits, in_order, quantity
 
-TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
+ENVELOPE = {"detector": "Interceptor", "category": "EVENT", "alert_type": "monitor", "severity": 0.15}
+MONITORED = {"monitored_contract": "0x" + "7".zfill(40)}
 
 
 def _transactions(tables):
@@ -46,11 +48,9 @@ def rule_registry_merge(tables):
 
 
 def rule_alert_stream(tables):
-    envelope = {"detector": "Interceptor", "category": "EVENT", "alert_type": "monitor", "severity": 0.15}
-    envelope["monitored_contract"] = "0x" + "7".zfill(40)
     rules = rule_registry_merge(tables)
     return [
-        tx | envelope | {"rule_id": rule["rule_id"], "tx_hash": tx["hash"]}
+        tx | ENVELOPE | MONITORED | {"rule_id": rule["rule_id"], "tx_hash": tx["hash"]}
         for tx in _transactions(tables)
         for rule in rules
         if _matches(rule, tx)
@@ -70,16 +70,52 @@ def rule_hot_swap_stream(tables):
     return rows
 
 
+def _transfer_lines(tx):
+    matching = [log for log in tx["logs"] if log and (log["topics"] or [None])[0] == TRANSFER]
+    if any(None in [*log["topics"], None, None][1:3] for log in matching):
+        return []
+    return [
+        f"{log['topics'][1]} -> {log['topics'][2]}: {default(digits(quantity(log['data'])), 'NaN')}" for log in matching
+    ]
+
+
 def alert_token_transfers(tables):
+    described = ((tx, _transfer_lines(tx)) for tx in _transactions(tables))
+    return [tx | {"tx_hash": tx["hash"], "transfer_count": len(own), "transfers": own} for tx, own in described if own]
+
+
+def evm_ingest_stock_alerts(tables):
     rows = []
-    for tx in _transactions(tables):
-        matching = [log for log in tx["logs"] if log and (log["topics"] or [None])[0] == TRANSFER]
-        if matching and all(None not in [*log["topics"], None, None][1:3] for log in matching):
-            transfers = [
-                f"{log['topics'][1]} -> {log['topics'][2]}: {default(digits(quantity(log['data'])), 'NaN')}"
-                for log in matching
-            ]
-            rows.append(tx | {"tx_hash": tx["hash"], "transfer_count": len(transfers), "transfers": transfers})
+    for tx in evm.settled(tables):
+        sender, recipient, value = (tx[name] or "" for name in ("from_address", "to_address", "value"))
+        outputs = {"transfer_line": f"{tx['hash']}: {default(tx['status'], 1)}: ({sender} -> {recipient} ({value}))"}
+        if int(value or 0) >= 10**19:
+            coins = f"{value[:-18]}.{value[-18:]}".rstrip("0").rstrip(".")
+            outputs["large_transfer"] = f"value = {coins}, to={recipient}, from={sender}"
+        if lines := _transfer_lines(tx):
+            outputs["token_transfers"] = ", ".join(lines)
+        rows += [tx | {"rule_id": rule, "tx_hash": tx["hash"], "output": output} for rule, output in outputs.items()]
+    return rows
+
+
+def alert_event_envelopes(tables):
+    empty = (row for row in tables["chain_heads"] if row["tx_count"] == 0)
+    results = [(row, "empty_block", {"block_hash": "block_hash"}) for row in empty]
+    for row in in_order(tables["tx_feed"]):
+        if row["receipt_status"] == 0:
+            results.append((row, "failed", {"tx_hash": "hash", "to": "to_address"}))
+        if row["to_address"] is None and row["hash"] != "":
+            results.append((row, "deployment", {"tx_hash": "hash", "monitored_contract": "receipt_contract_address"}))
+    rows = []
+    for row, rule_id, columns in results:
+        metadata = {"tx_hash": ""} | MONITORED | {name: row[column] or "" for name, column in columns.items()}
+        event = {
+            "rule_id": rule_id,
+            "source": "ingest:rules",
+            "chain_id": {"alder": "770000", "birch": "770001"}.get(row["chain"], ""),
+            "metadata": [{"name": name, "value": value} for name, value in sorted(metadata.items())],
+        }
+        rows.append(row | ENVELOPE | event)
     return rows
 
 

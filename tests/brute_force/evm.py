@@ -1,7 +1,11 @@
 """EVM ingestion. A row may have more columns than its job returns."""
 
+import re
+
 from tests.brute_force.wire import INT, default, digits, documents, firsts, grouped, quantity, to_ms
 
+TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
+
 
 def is_block(block):
     return None not in (block.hex("number"), block.text("hash"), block.hex("timestamp"))
@@ -170,9 +174,34 @@ def totals(keyed_amounts):
 
 
 def evm_transfer_totals(tables):
-    moved = (row for row in evm_transfer_ingest(tables) if len(row["topics"]) == 3)
-    valued = (row for row in moved if None not in (row["value"], row["token_address"]))
-    return totals(((row["chain"], row["token_address"].lower()), int(row["value"])) for row in valued)
+    winners = {(chain, block.hex("number")): block_hash for (chain, block_hash), block in blocks(tables).items()}
+    standing = (tx for tx in settled(tables) if winners[tx["chain"], tx["block_number"]] == tx["block_hash"])
+    in_order = sorted(standing, key=lambda tx: (tx["block_number"], tx["transaction_index"]))
+    return totals(
+        ((tx["chain"], log["address"].lower()), int(log["data"], 16))
+        for tx in {(tx["chain"], tx["hash"]): tx for tx in in_order}.values()
+        for log in tx["logs"]
+        if is_transfer(log, topics=3) and is_word(log["data"])
+    )
+
+
+def is_word(text):
+    return bool(re.fullmatch("0x[0-9a-fA-F]{64}", text or ""))
+
+
+def is_transfer(log, topics):
+    own = log["topics"] or []
+    return len(own) == topics and (own[0] or "").lower() == TRANSFER and log["address"] is not None
+
+
+def evm_gated_entity_stream(tables):
+    rows = [block | {"entity": "tx.export", "hash": ""} for block, pairs in paired(tables) if not pairs]
+    for tx in settled(tables, firsts):
+        rows += [tx | {"entity": entity, "address": tx["to_address"]} for entity in ("transaction", "tx", "tx.export")]
+        for log in tx["logs"]:
+            moves_tokens = len(log["topics"]) >= 3 and (log["topics"][0] or "").lower().startswith(TRANSFER[:18])
+            rows += [tx | log | {"entity": entity, "status": None} for entity in ["log"] + ["transfer"] * moves_tokens]
+    return [dict.fromkeys(("log_index", "address", "status")) | row for row in rows]
 
 
 def evm_export_tx_ingest(tables):

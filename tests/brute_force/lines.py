@@ -1,7 +1,7 @@
 """Text feeds. A layout lists ``name:type`` in CSV order; ``?`` marks an optional field."""
 
 from tests.brute_force import evm
-from tests.brute_force.wire import INT, LONG, NOT_JSON, Json, digits, loads, to_ms, whole
+from tests.brute_force.wire import INT, LONG, NOT_JSON, Json, digits, grouped, in_order, loads, to_ms, whole
 
 ETL_BLOCK = """number:long hash parent_hash nonce? sha3_uncles logs_bloom transactions_root state_root receipts_root
     miner difficulty:big total_difficulty:big? size:long extra_data gas_limit:long gas_used:long timestamp:seconds
@@ -133,6 +133,28 @@ def etl_log_import(tables):
     return _imported(tables, "log.etl", ETL_LOG, "log_index")
 
 
+def export_feed_reconcile(tables):
+    headers = {(row["chain"], row["number"]): row for row in in_order(etl_block_import(tables))}
+    feeds = [
+        grouped(((row["chain"], row["block_number"]), row) for row in job(tables))
+        for job in (etl_transaction_import, etl_log_import, etl_transfer_import)
+    ]
+    rows = []
+    for key in set(headers).union(*feeds):
+        block_hash, declared = (headers.get(key, {}).get(name) for name in ("hash", "transaction_count"))
+        sent, *events = (feed.get(key, []) for feed in feeds)
+        logs, transfers = ({(row["transaction_hash"], row["log_index"]) for row in own} for own in events)
+        counted = {tx["hash"] for tx in sent if block_hash is None or tx["block_hash"] in (None, block_hash)}
+        orphans = [log for log in logs if log[0] not in {tx["hash"] for tx in sent}]
+        rows.append(
+            {"chain": key[0], "block_number": key[1], "block_hash": block_hash, "declared": declared}
+            | {"transactions": len(counted), "logs": len(logs), "transfers": len(transfers)}
+            | {"orphan_logs": len(orphans), "orphan_transfers": len(transfers - logs)}
+            | {"consistent": len(counted) == declared and not orphans and transfers <= logs}
+        )
+    return rows
+
+
 def etl_fat_tx_import(tables):
     rows = _imported(tables, "tx.etl", ETL_FAT, nested=_block_and_logs(ETL_BLOCK, ETL_FAT_LOG))
     for row in rows:
@@ -171,6 +193,7 @@ def lake_transaction_export(tables):
     return [
         {"chain": tx["chain"], "line": {name: tx[column] for name, column in stored.items() if tx[column] is not None}}
         for tx in evm.settled(tables)
+        if all(optional or tx[stored[name]] is not None for name, _, optional in fields(LAKE_TRANSACTION))
     ]
 
 

@@ -7,7 +7,7 @@ from datetime import UTC, timedelta
 from hashlib import sha256
 
 from tests.brute_force import bitcoin, evm, ledgers
-from tests.brute_force.alerts import TRANSFER
+from tests.brute_force.evm import is_transfer, is_word
 from tests.brute_force.wire import EPOCH, default, grouped, in_order, list_entries
 
 
@@ -15,17 +15,49 @@ def latest_transactions(tables):
     return list({(tx["chain"], tx["hash"]): tx for tx in in_order(tables["tx_feed"]) if tx["hash"] != ""}.values())
 
 
-def _is_word(text):
-    return bool(re.fullmatch("0x[0-9a-fA-F]{64}", text or ""))
-
-
 def _transfers(tables):
     for tx in latest_transactions(tables):
         for log in filter(None, tx["logs"]):
-            topics = log["topics"] or []
-            is_transfer = len(topics) == 3 and (topics[0] or "").lower() == TRANSFER
-            if is_transfer and log["address"] is not None and _is_word(log["data"]):
-                yield (tx["chain"], log["address"].lower()), topics[1], topics[2], int(log["data"], 16)
+            if is_transfer(log, topics=3) and is_word(log["data"]):
+                yield (tx["chain"], log["address"].lower()), *log["topics"][1:], int(log["data"], 16)
+
+
+def _winning_blocks(tables):
+    """The last row sent for each number, and all transactions sent for that block."""
+    for rows in grouped(((row["chain"], row["block_number"]), row) for row in in_order(tables["tx_feed"])).values():
+        yield rows[-1], [row for row in rows if row["block_hash"] == rows[-1]["block_hash"] and row["hash"] != ""]
+
+
+def nft_current_owners(tables):
+    standing = latest_transactions({"tx_feed": [tx for _, own in _winning_blocks(tables) for tx in own]})
+    moves = grouped(
+        ((tx["chain"], log["address"].lower(), str(int(log["topics"][3], 16))), (tx, log["topics"][2]))
+        for tx in sorted(standing, key=lambda tx: (tx["block_number"], tx["transaction_index"], tx["seq"]))
+        for log in filter(None, tx["logs"])
+        if is_transfer(log, topics=4) and all(map(is_word, log["topics"][1:]))
+    )
+    return [
+        tx
+        | {"token": token, "token_id": token_id, "owner": "0x" + recipient[-40:].lower()}
+        | {"tx_hash": tx["hash"], "transfers": len(earlier) + 1}
+        for (_, token, token_id), (*earlier, (tx, recipient)) in moves.items()
+    ]
+
+
+def miner_fee_revenue(tables):
+    totals = {}
+    for block, sent in _winning_blocks(tables):
+        key = block["chain"], block["block_time"].astimezone(UTC).date(), block["block_miner"].lower()
+        own = totals.setdefault(key, dict.fromkeys(("blocks", "transactions", "fees", "burned"), 0))
+        own["blocks"] += 1
+        for tx in {tx["hash"]: tx for tx in sent}.values():
+            own["transactions"] += 1
+            own["fees"] += tx["receipt_gas_used"] * default(tx["receipt_effective_gas_price"], tx["gas_price"])
+            own["burned"] += tx["receipt_gas_used"] * (block["block_base_fee_per_gas"] or 0)
+    return [
+        {"chain": chain, "block_date": day, "miner": miner, "tips": own["fees"] - own["burned"]} | own
+        for (chain, day, miner), own in totals.items()
+    ]
 
 
 def token_volume_totals(tables):
@@ -36,7 +68,7 @@ def token_net_balances(tables):
     postings = grouped(
         ((*token, "0x" + topic[-40:].lower()), (sign, amount))
         for token, sender, recipient, amount in _transfers(tables)
-        if _is_word(sender) and _is_word(recipient)
+        if is_word(sender) and is_word(recipient)
         for topic, sign in ((sender, -1), (recipient, 1))
     )
     return [

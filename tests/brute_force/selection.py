@@ -80,3 +80,23 @@ def replay_transactions(tables):
         for tx in evm.settled(tables)
         if _is_wanted(tx["chain"], tx["hash"], wanted)
     ]
+
+
+def resumable_list_replay(tables):
+    wanted = grouped(pair for pair in list_entries(tables, "tx") if pair[1])
+    complete = grouped(((row["chain"], row["block_number"]), row["complete"]) for row in evm.evm_block_metrics(tables))
+    written = grouped(
+        ((tx["chain"], tx["block_number"]), tx["hash"])
+        for tx in evm.settled(tables)
+        if tx["chain"] not in wanted or tx["hash"].lower() in wanted[tx["chain"]]
+    )
+    rows = []
+    for chain in _blocks_by_chain(tables):
+        keys = [key for key in listed_blocks(tables) if key[0] == chain]
+        outcomes = ["absent" if key not in complete else "done" if all(complete[key]) else "pending" for key in keys]
+        rows += [
+            {"chain": chain, "block_number": key[1], "list_position": place, "outcome": outcomes[place]}
+            | {"replayed": sorted(written.get(key, [])), "next_position": [*outcomes, "pending"].index("pending")}
+            for place, key in enumerate(keys)
+        ]
+    return rows

@@ -18,6 +18,7 @@ _PARSED = {"payload": loads, "message_value": json.loads}
 # Columns that have no single right value. Their own tests say what must hold for them.
 _OPEN = {
     "rule_alert_stream": ["event_id"],
+    "alert_event_envelopes": ["event_id", "ts"],
     "hourly_folder_export": ["file_count"],
     "active_senders_approx": ["senders"],
     "gas_price_quantiles_approx": ["p50", "p90", "p99"],

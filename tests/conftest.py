@@ -51,8 +51,16 @@ def empty_archive(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_archive():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples():
+    """The folder of sample archives. Tests that need one are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_archive(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture

@@ -1,6 +1,5 @@
 """The results that are estimates: how close they must come."""
 
-import os
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -60,8 +59,8 @@ def test_percentiles_are_prices_that_occur_even_beyond_double_precision(spark, o
             assert min(abs(place - percent * len(prices) / 100) for place in places) <= len(prices) / 100 + 1
 
 
-def test_failure_model_ranks_and_is_calibrated_on_held_out_blocks(spark, folder):
-    scored = JOBS["tx_failure_model"](spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", folder).collect()
+def test_failure_model_ranks_and_is_calibrated_on_held_out_blocks(spark, samples, folder):
+    scored = JOBS["tx_failure_model"](spark, f"{samples}/sf0.1", folder).collect()
     failures, successes = (sorted(row.score for row in scored if row.failed == failed) for failed in (True, False))
     outranked = sum(bisect_left(successes, score) + bisect_right(successes, score) for score in failures) / 2
     area = outranked / len(failures) / len(successes)

@@ -9,15 +9,17 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.catalog import JOBS
 from ledgerloom.chains.blocks import MissingReceipts
 from ledgerloom.entities import ALIASES, ENTITIES, Options, find_entity
 from ledgerloom.ingest import Ingest
 from ledgerloom.rules import stock
 from ledgerloom.rules.files import RuleFile
 from ledgerloom.sinks.outputs import Console, Discard, LakeFiles
+from ledgerloom.sources import lake
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, text_feed
-from ledgerloom.streaming.increments import Tables
+from ledgerloom.streaming.increments import Tables, follow
 from tests.comparison import assert_same_rows, expected_rows
 
 SAME_ROWS_AS_JOB = {
@@ -73,9 +75,28 @@ class Counting:
 def test_every_entity_in_one_run(spark, sample_archive):
     output = Counting()
     Ingest([entity.name for entity in ENTITIES], output).run(spark, Archive(spark, sample_archive))
+    entries = sum(stay["polls"] for stay in expected_rows(sample_archive, "mempool_snapshot_history"))
+    assert output.counts.pop("mempool.snapshot") == entries
     assert output.counts == {name: len(expected_rows(sample_archive, job)) for name, job in SAME_ROWS_AS_JOB.items()}
 
 
+def test_the_console_gets_every_row(spark, sample_archive, capsys):
+    Ingest(["block"], Console()).run(spark, Archive(spark, sample_archive))
+    printed = [json.loads(line)["hash"] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(printed) == sorted(block["hash"] for block in expected_rows(sample_archive, "evm_block_ingest"))
+
+
+def test_a_limit_ends_a_stream_without_losing_rows(spark, tmp_path, folder):
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        (tmp_path / "inbox" / str(number)).write_text(f"t,f,o,5,h,{2 * number},1,2\nt,f,o,5,h,{2 * number + 1},1,2\n")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{tmp_path}/inbox")
+    stream = lines.selectExpr("0L AS seq", "timestamp(0) AS received_at", "'c' AS chain", "value AS body")
+    for limit, written in ((1, 2), (100, 6)):
+        rows = follow(stream, Ingest(["transfer.etl"], limit=limit).step, folder).appended("transfer.etl").collect()
+        assert len(rows) == len({row.log_index for row in rows}) == written
+
+
 def test_aliases_resolve_and_unknown_names_are_refused():
     assert all(find_entity(alias).name == name for alias, name in ALIASES.items())
     assert [entity.name for entity in Ingest(["event", "log", "token"]).resolved] == ["log", "transfer"]
@@ -105,23 +126,42 @@ def test_what_is_stored_in_the_lake_is_reloaded(spark, sample_archive, folder, c
     output = Counting()
     Ingest(list(feeds), output).run(spark, None, feeds=feeds)
     for entity in entities:
+        stored, set_aside = spark.read.text(f"{folder}/{entity}"), spark.read.parquet(f"{folder}/{entity}_unstorable")
+        assert output.counts[f"{entity}.lake"] == stored.count()
+        assert stored.count() + set_aside.count() == len(expected_rows(sample_archive, SAME_ROWS_AS_JOB[entity]))
         # The lake requires a value, which a transfer with ill-formed data does not have.
-        ingested = expected_rows(sample_archive, SAME_ROWS_AS_JOB[entity])
-        storable = [row for row in ingested if row.get("value", 0) is not None]
-        assert output.counts[f"{entity}.lake"] == len(storable)
+        assert {row.reason for row in set_aside.collect()} <= {"bad_field:v"}
+
+
+def test_separators_in_text_are_not_written_into_csv(spark):
+    columns = "chain, ts, block_number, token_address, from_address, to_address, value, hash, log_index".split(", ")
+    rows = spark.createDataFrame([("c", 1, 2, token, "f", "o", "5", "h", 0) for token in ("t", "a,b", "a\nb")], columns)
+    checked = lake.to_lines(rows, lake.TRANSFERS, csv=True).collect()
+    assert [row.reason for row in checked] == [None, "no_csv_form:con", "no_csv_form:con"]
+    assert (checked[0].line, json.loads(checked[2].line)["con"]) == ("1,2,t,f,o,5,h,0", "a\nb")
+
+
+def test_the_feed_made_from_ingested_blocks_serves_the_feed_jobs(spark, sample_archive, folder):
+    JOBS["evm_ingest_stock_alerts"](spark, sample_archive, folder)
+    feed = spark.read.parquet(f"{folder}/tx_feed.parquet")
+    exported = expected_rows(sample_archive, "evm_export_tx_ingest")
+    assert feed.dtypes == Archive(spark, sample_archive).table("tx_feed").dtypes
+    assert sorted(row.seq for row in feed.select("seq").collect()) == list(range(len(exported)))
+    assert_same_rows(feed.select("chain", "block_hash", "hash", "transaction_index", "receipt_status"), exported)
+    assert not JOBS["miner_fee_revenue"](spark, folder).isEmpty()
 
 
 def test_rules_run_on_selected_transactions_without_receipts(spark, sample_archive, folder):
     transactions = expected_rows(sample_archive, "evm_tx_without_receipts")
     number = transactions[0]["block_number"]
     options = Options(first_block=number, last_block=number, receipts=False, simulation="rehearsal")
-    job = Ingest(["tx"], options=options, address_format="upper", rules=[stock.transfer_line(status="status")])
+    job = Ingest(["tx"], options=options, address_format="upper", rules=[stock.transfer_line()])
     job.run(spark, Archive(spark, sample_archive), folder)
     assert {row.simulation for row in spark.read.parquet(f"{folder}/tx").collect()} == {"rehearsal"}
     events = spark.read.parquet(f"{folder}/tx_alerts").collect()
     assert {event.tx_hash for event in events} == {tx["hash"] for tx in transactions if tx["block_number"] == number}
     assert len({event.event_id for event in events}) == len(events)
-    assert all(": 1: (0X" in event.data["output"] and event.severity == 0.15 for event in events)
+    assert all(": 1: (0X" in event.metadata["output"] and event.severity == 0.15 for event in events)
 
 
 def test_command_line_lists_and_runs_jobs(spark, odd_archive, folder, capsys):

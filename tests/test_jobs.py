@@ -1,6 +1,7 @@
 """Every job against an independent statement of its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from inspect import getdoc, signature
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from ledgerloom.catalog import JOBS
 from ledgerloom.session import prepare_for_threads
 from tests.comparison import assert_same_rows, comparable_rows, expected_rows
 
+COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("job_columns.txt").read_text().splitlines()[1:])
 INCREMENTAL = [name for name, job in JOBS.items() if "min_increments" in signature(job).parameters]
 SPLIT_BY_SIZE = [
     "block_gap_report",
@@ -19,7 +21,9 @@ SPLIT_BY_SIZE = [
     "canonical_chain",
     "chain_stats_history",
     "cursor_late_block_filter",
+    "evm_ingest_stock_alerts",
     "mempool_snapshot_churn",
+    "mempool_snapshot_history",
     "reorg_displaced_blocks",
     "rule_alert_stream",
     "rule_hot_swap_stream",
@@ -29,18 +33,21 @@ NEED_ROWS_TO_START = ["evm_multi_entity_run", "fund_flow_trace", "hourly_folder_
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, finely_cut, odd_archive, sample_archive, empty_archive):
+def result_of(request, spark, finely_cut, odd_archive, empty_archive):
     """Runs the jobs of the selected tests ahead of them and side by side, since each is mostly planning."""
     setups = {
         "test_on_odd_rows": (spark, odd_archive, False),
-        "test_on_sample_tables": (spark, sample_archive, False),
         "test_on_empty_tables": (spark, empty_archive, False),
         "test_however_the_work_is_cut": (finely_cut, odd_archive, True),
     }
+    with suppress(pytest.skip.Exception):
+        setups["test_on_sample_tables"] = (spark, request.getfixturevalue("sample_archive"), False)
 
     def run(name, session, archive, in_increments):
         settings = {"min_increments": 4} if in_increments and name in INCREMENTAL else {}
-        return comparable_rows(name, JOBS[name](session, archive, **settings))
+        result = JOBS[name](session, archive, **settings)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return comparable_rows(name, result)
 
     prepare_for_threads(spark)
     with ThreadPoolExecutor(6) as threads:

@@ -75,7 +75,11 @@ def test_components_of_a_long_path_and_a_hub(finely_cut):
 
 
 def test_a_long_peel_chain_is_traced_in_few_passes(spark, monkeypatch):
-    hops = [(step // 3, f"hop{step}", f"{to}{step + 1}") for step in range(300) for to in ("hop", "peeled")]
+    hops = [(step // 3, f"hop{step}", f"{to}{step + 1}") for step in range(1, 1000) for to in ("hop", "peeled")]
+    hops += [(0, "hop0", "hop1"), (-9, "miner", "exchange")]
+    # Every address on the way has been paid before, and is paid again before it pays.
+    hops += [(-1, "exchange", f"hop{step}") for step in range(1000)]
+    hops += [(step // 3, f"dust{step}", f"hop{step}") for step in range(1000)]
     too_early = [(70, "hop250", "early"), (99, "early", "never")]
     circle = [(100, "hop300", "ring"), (100, "ring", "hop300"), (5, "clean", "hop40"), (200, "ring", "hop0")]
     feed = [
@@ -83,9 +87,9 @@ def test_a_long_peel_chain_is_traced_in_few_passes(spark, monkeypatch):
         | {"block_number": number, "from_address": payer, "to_address": payee}
         for seq, (number, payer, payee) in enumerate(hops + too_early + circle)
     ]
-    passes, lowered = [], fund_flow._lowered
+    passes, gains = [], fund_flow._gains
     monkeypatch.setattr(fund_flow, "_PASSES_BETWEEN_LEAPS", 2)
-    monkeypatch.setattr(fund_flow, "_lowered", lambda *tables: passes.append(1) or lowered(*tables))
+    monkeypatch.setattr(fund_flow, "_gains", lambda *tables: passes.append(1) or gains(*tables))
 
     watched = spark.createDataFrame([("c", "hop0")], "chain string, address string")
     traced = fund_flow.trace_funds(fund_flow.coin_payments(spark.createDataFrame(feed)), watched)
@@ -130,7 +134,7 @@ def test_a_lookup_is_only_broadcast_if_it_measures_small(spark, finely_cut, caps
         joined = few_keys_join(rows, lookup, ["key"], "id")
         assert joined.count() == 100
         joined.explain()
-        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+        assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, capsys):

@@ -57,9 +57,11 @@ def test_kafka_records_come_back_as_raw_rows(spark):
     table = outputs.Table("block", spark.range(7, 8).selectExpr("'c' AS chain", "id AS number"), key="number")
     records = outputs.Kafka("broker:9092").records(table)
     assert tuple(records.first())[:2] == ("c.block", "7")
-    consumed = records.selectExpr("binary(value) AS value", "41L AS offset", "current_timestamp() AS timestamp")
-    row = from_kafka_records(consumed, "c").first()
-    assert (row.seq, json.loads(row.body)) == (41, {"chain": "c", "number": 7})
+    places = "inline(array(struct(41L, 0), struct(41L, 3), struct(42L, 0))) AS (offset, partition)"
+    consumed = records.selectExpr("binary(value) AS value", places, "current_timestamp() AS timestamp")
+    first, beside, later = from_kafka_records(consumed, "c").collect()
+    assert json.loads(first.body) == {"chain": "c", "number": 7}
+    assert first.seq < beside.seq < later.seq
 
 
 def test_refused_payloads_are_sent_again(spark):

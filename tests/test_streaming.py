@@ -1,6 +1,9 @@
 """What streams promise across failures, restarts and second deliveries."""
 
 import json
+import math
+import os
+import time
 from functools import partial
 
 import pyarrow as pa
@@ -11,8 +14,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
+from ledgerloom.ingest import Ingest
 from ledgerloom.operators import chain_stats
-from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import store
 from ledgerloom.sinks.outputs import Files, Table
@@ -27,6 +30,10 @@ def append_rows(increment, rows):
     increment.write("rows", rows)
 
 
+def append_new_rows(increment, rows):
+    increment.write("rows", increment.first_deliveries(rows))
+
+
 @pytest.fixture(autouse=True)
 def no_pauses(monkeypatch):
     monkeypatch.setattr(Retry, "pause", lambda self, failures: None)
@@ -59,7 +66,7 @@ def test_a_large_archive_is_taken_in_more_increments(spark, odd_archive, folder)
     assert Tables(spark, folder).appended("blocks").count() == verdicts.count()
 
 
-@pytest.mark.parametrize("min_increments", [1, 2], ids=["in place", "staged"])
+@pytest.mark.parametrize("min_increments", [1, 2])
 def test_the_next_run_takes_the_files_added_to_a_table(spark, odd_archive, tmp_path, folder, min_increments):
     heads = Archive(spark, odd_archive).table("chain_heads")
     middle = sorted(row.seq for row in heads.collect())[300]
@@ -70,11 +77,26 @@ def test_the_next_run_takes_the_files_added_to_a_table(spark, odd_archive, tmp_p
     assert_same_rows(verdicts, expected_rows(odd_archive, "reorg_detect_stream"))
 
 
+def test_a_job_that_began_small_stays_bounded_when_its_archive_grows(spark, odd_archive, tmp_path, folder):
+    session, archive = spark.newSession(), tmp_path / "an [odd] 100% name"
+    session.conf.set("spark.ledgerloom.incrementBytesPerCore", 500)
+    heads = Archive(session, odd_archive).table("chain_heads")
+    early = F.col("seq") < sorted(row.seq for row in heads.collect())[5]
+    taken = []
+    for part in (heads.where(early), heads.where(~early)):
+        part.write.mode("append").parquet(f"{archive}/chain_heads.parquet")
+        verdicts = JOBS["reorg_detect_stream"](session, f"{tmp_path}/an*", folder)
+        taken.append(len(Tables(spark, folder).increments("verdicts")))
+    added = max(path.stat().st_size for path in archive.rglob("part-*.parquet"))
+    assert taken == [1, 1 + math.ceil(added / Archive(session, "").increment_bytes)] and taken[1] > 2
+    assert_same_rows(verdicts, expected_rows(odd_archive, "reorg_detect_stream"))
+
+
 def test_second_deliveries_are_dropped_across_restarts_and_late_rows_are_not(deliveries, folder):
     stream, deliver = deliveries
     for seqs in ((5, 6, 6), (6, 7), (1, 5)):
         deliver(*seqs)
-        tables = follow(once_per_seq(stream), append_rows, folder)
+        tables = follow(stream, append_new_rows, folder)
     assert sorted(row.seq for row in tables.appended("rows").collect()) == [1, 5, 6, 7]
     assert tables.increments("rows") == [0, 1, 2]
 
@@ -190,3 +212,22 @@ def test_totals_over_a_typed_feed_and_a_feed_of_json_lines(spark, odd_archive, t
     expected = [row for row in expected_rows(odd_archive, "chain_stats_stream") if row["chain"] == "alpha"]
     expected.append({"chain": "from lines", "total_blocks": 3, "total_tx": 3, "last_block": 9})
     assert_same_rows(totals, expected)
+
+
+def test_the_lines_of_a_file_count_in_their_order(spark, tmp_path, folder):
+    (tmp_path / "lines").mkdir()
+    for name, numbers in {"a": (10, 12, 11, 5), "b": (14, 13)}.items():
+        path = tmp_path / "lines" / name
+        path.write_text("\n".join(json.dumps({"hash": "h", "block": {"number": number}}) for number in numbers))
+        os.utime(path, (time.time() // 3600 * 3600,) * 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 70)
+    feeds = {"c": text_feed(session, str(tmp_path / "lines"), "c", streaming=True)}
+    assert tuple(JOBS["chain_stats_stream"](session, "", folder, feeds=feeds).first()) == ("c", 3, 6, 14)
+
+
+def test_polls_in_one_file_stay_apart(spark, tmp_path, folder):
+    present = {"result": {"pending": {"sender": {"0": {"hash": "t"}}}}}
+    (tmp_path / "polls").write_text("\n".join(map(json.dumps, (present, {"result": {}}, present))))
+    Ingest(["mempool"]).run(spark, RowFeed(text_feed(spark, f"{tmp_path}/polls", "c")), folder)
+    assert sorted(row.seq for row in spark.read.parquet(f"{folder}/mempool").collect()) == [0, 2]
