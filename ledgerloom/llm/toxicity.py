@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, count
+from itertools import compress, count, product
 
 import numpy as np
 import pyarrow as pa
@@ -198,7 +198,8 @@ class _TermCounts:
                 words = (set(map(_undisguised, set(_tokens(text)))) for text in texts.to_pylist())
                 yield pa.array((list(filter(str.isalpha, own)) for own in words), pa.list_(pa.string()))
 
-        cells = {f"n_{fold}_{toxic}": f"fold = {fold} AND toxic = {toxic}" for fold in range(_FOLDS) for toxic in (0, 1)}
+        classes = product(range(_FOLDS), (0, 1))
+        cells = {f"n_{fold}_{toxic}": f"fold = {fold} AND toxic = {toxic}" for fold, toxic in classes}
         sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
         uses = examples.select("fold", "toxic", F.explode(distinct_words("text")).alias("word"))
         words = store(uses.groupBy("word").agg(*(F.count_if(F.expr(test)).alias(cell) for cell, test in cells.items())))

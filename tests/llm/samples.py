@@ -44,7 +44,8 @@ def with_odd_rows(texts):
     """Numbered texts, then the odd texts, a repeated row, a repeated id and null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     twice = (9001, prose(9001, 80))
-    return [*rows, twice, twice, (9002, prose(1002, 80)), (9002, prose(1003, 80)), (None, prose(1004, 80)), (None, None)]
+    one_id = [(9002, prose(1002, 80)), (9002, prose(1003, 80))]
+    return [*rows, twice, twice, *one_id, (None, prose(1004, 80)), (None, None)]
 
 
 def cluttered(df):

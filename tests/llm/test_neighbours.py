@@ -1,7 +1,8 @@
 """The small-world graphs against comparing every pair of vectors."""
 
 import math
-import os
+from functools import reduce
+from operator import add, mul
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,10 +18,10 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 
 def exact_neighbours(vectors, queries, count):
     for query in queries:
-        scores = {other: np.cumsum([a * b for a, b in zip(vectors[query], own, strict=False)])[-1]
-                  for other, own in vectors.items() if other != query}
+        scores = {other: reduce(add, map(mul, vectors[query], own), 0.0) for other, own in vectors.items()}
+        del scores[query]
         nearest = sorted(scores, key=lambda other: (-scores[other], other))[:count]
-        yield from ((query, rank, other, float(scores[other])) for rank, other in enumerate(nearest, 1))
+        yield from ((query, rank, other, scores[other]) for rank, other in enumerate(nearest, 1))
 
 
 @pytest.mark.parametrize("scale", [1e-150, 1e150])
@@ -34,10 +35,11 @@ def test_a_graph_finds_most_neighbours_among_vectors_of_very_different_norms(sca
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(best, found, strict=True)]) > 0.95
 
 
-def test_recall_on_the_samples(spark):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_recall_on_the_samples(spark, samples):
+    data_dir = f"{samples}/sf0.1"
     vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()}
-    exact = {(query, other, score) for query, _, other, score in exact_neighbours(vectors, range(0, len(vectors), 20), 20)}
+    queries = range(0, len(vectors), 20)
+    exact = {(query, other, score) for query, _, other, score in exact_neighbours(vectors, queries, 20)}
     found = {(row.query_id, row.vec_id, row.score) for row in nearest_neighbours(spark, data_dir).collect()}
     assert len(found) == len(exact)
     assert len(found & exact) > 0.95 * len(exact)

@@ -7,8 +7,8 @@ from tests.llm.samples import cluttered, documents, prose, tuples, with_odd_rows
 
 
 def test_the_counts_equal_brute_force_on_samples_and_odd_rows(spark, corpus, sample_texts):
-    at_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
-    texts = [*sample_texts, "x " * 6, "#*$%&|<> a\n a\na\na\n \n \r\n\r", at_the_limit, at_the_limit.replace(" ", "", 6)]
+    at_the_limit, just_above = (f"a b c d e {prose(1, others)} a b c d e" for others in (40, 39))
+    texts = [*sample_texts, "x " * 6, "#*$%&|<> a\n a\na\na\n \n \r\n\r", at_the_limit, just_above]
     rows = with_odd_rows([*texts, f"{prose(2, 60_000)}\n" * 2])
     report = quality_rules(spark, corpus(documents=documents(spark, rows))).collect()
     counted = [(row.doc_id, *(row[name] for name in COUNTS), row.base_failed) for row in report]
@@ -33,7 +33,8 @@ def test_lines_go_only_where_enough_distinct_texts_of_a_host_have_them(spark):
     expected = [(n, f"{prose(n, 30)}\n\nend{'!' * n}", 1, True) for n in range(4)] + [(4, "hello", 1, False)]
     expected += [(doc_id, text, 0, True) for doc_id, text, _, host in rows if host in ("at the limit", "copies")]
     expected += [(None, prose(30 + n, 30), 1, True) for n in range(4)] + [(40, "", 0, False)]
-    assert tuples(judged.select("doc_id", "quality.text", "quality.n_removed_lines", "quality.kept")) == tuples(expected)
+    verdicts = judged.select("doc_id", "quality.text", "quality.n_removed_lines", "quality.kept")
+    assert tuples(verdicts) == tuples(expected)
 
 
 def test_a_line_that_is_rare_for_the_size_of_its_host_stays(spark):

@@ -1,6 +1,5 @@
 """The lexicon, context windows and the fitted model. The insults and all texts are made up for the tests."""
 
-import os
 import zlib
 from functools import cache
 
@@ -24,15 +23,17 @@ def edit_distance(a, b):
     return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
 
 
+def distance_to(term, word):
+    ends = range(1, len(word) + 1) if term.stem else [len(word)]
+    return min(edit_distance(term.text, word[:end]) for end in ends)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.builds(Term, WORD, st.sampled_from([0.5, 1.0]), st.booleans()), max_size=8), st.lists(WORD))
 def test_the_automaton_finds_the_closest_term(terms, words):
     lexicon = Lexicon(terms)
     for word in [*words, *(f"c{term.text[2:]}" for term in terms), *(f"{term.text[:-1]}cc" for term in terms)]:
-        distances = [
-            (min(edit_distance(term.text, word[:end]) for end in range(1 if term.stem else len(word), len(word) + 1)), term)
-            for term in terms
-        ]
+        distances = [(distance_to(term, word), term) for term in terms]
         allowed = [(edits, -term.weight) for edits, term in distances if edits <= term.allowed_edits]
         match = lexicon.match(word)
         assert (match and (match.edits, -match.term.weight)) == min(allowed, default=None)
@@ -53,8 +54,8 @@ def test_context_tells_quotation_from_abuse_and_disguises_do_not_help(spark):
     assert scores[3] == scores[5] == scores[6] == scores[7] > 0.3
 
 
-def test_held_out_samples_are_told_apart(spark):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_held_out_samples_are_told_apart(spark, samples):
+    data_dir = f"{samples}/sf0.1"
     truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
     rows = toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)

@@ -87,7 +87,7 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
 # These archives are damaged on purpose.
 @pytest.mark.parametrize(
     "content",
-    [foreign_record(b"hello", b"other"), foreign_record(b"hi", b"hi")[:-5], gzip.compress(b"WARC/1.0\r\n")[:-9], b"<p>"],
+    [foreign_record(b"hi", b"ho"), foreign_record(b"hi", b"hi")[:-5], gzip.compress(b"WARC/1.0\r\n")[:-9], b"<p>"],
     ids=["wrong digest", "cut off", "cut-off gzip", "no archive"],
 )
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
