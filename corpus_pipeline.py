@@ -12,7 +12,7 @@ from ledgerloom.llm.corpus import read_table, store, unused_name
 from ledgerloom.llm.jobs import BYTE_TOKENIZER, DOCUMENT_END_ID
 from ledgerloom.llm.packing import list_pieces, pack_documents
 from ledgerloom.llm.personal_data import mask_personal_data
-from ledgerloom.llm.quality import judge_quality
+from ledgerloom.llm.quality import judge_quality, without_lines
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.llm.vocabulary import tokenizer_file
@@ -22,7 +22,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the rules reject, null and empty ones among them, and the others' boilerplate lines."""
     verdict = unused_name("quality")
     kept = judge_quality(docs, out=verdict).where(f"{verdict}.kept")
-    return _with_text(kept, F.col(f"{verdict}.text")).drop(verdict)
+    return _with_text(kept, without_lines("text", f"{verdict}.removed_lines")).drop(verdict)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

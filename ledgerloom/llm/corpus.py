@@ -64,4 +64,6 @@ def with_facts(docs: DataFrame, key: Column, facts: DataFrame, name: str) -> Dat
     The facts are stored first, which lets Spark split the partition of a row that is repeated very often.
     """
     key_name = unused_name("key")
-    return docs.withColumn(key_name, key).join(store(facts).toDF(key_name, name), key_name, "left").drop(key_name)
+    # Facts grow with the corpus, and their packed size says little about what a broadcast would take.
+    stored = store(facts).toDF(key_name, name).hint("merge")
+    return docs.withColumn(key_name, key).join(stored, key_name, "left").drop(key_name)

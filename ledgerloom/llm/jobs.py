@@ -102,9 +102,9 @@ def sequence_packing(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, its boilerplate lines, and whether it is kept."""
-    fields = (*COUNTS, "base_failed", "kept", "n_removed_lines", "depleted")
-    judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *(f"quality.{field}" for field in fields))
+    judged = judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", "quality.*")
+    removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", removed, "depleted")
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

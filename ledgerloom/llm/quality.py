@@ -1,12 +1,13 @@
 """Quality rules: counts within a text, and lines that too many documents of a host share.
 
-Everything here is Spark SQL. Only hashes of lines are shuffled to count them.
+Everything here is Spark SQL. Only hashes of lines are shuffled to count them, and the texts only if a caller
+goes on to use them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import let, literal, project, struct_of
+from ledgerloom.functions.sql import let, literal, or_empty, project, struct_of
 from ledgerloom.llm.corpus import quoted, row_key, store, text_of, unused_name, with_facts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -62,14 +63,14 @@ def judge_quality(
     host_column: str = "source",
     out: str = "quality",
 ) -> DataFrame:
-    """Strip each host's boilerplate lines and reject documents that are poor or have little else.
+    """Find each host's boilerplate lines, and reject documents that are poor or have little else.
 
     Adds ``out``, a struct of the :func:`text_counts` of the original text and:
 
     - ``base_failed``: it has under ``min_words`` words, or over ``max_repeat_percent`` of them are repeats.
-    - ``n_removed_lines`` and ``text``, what remains. Lines are compared in lower case, with white space
-      evened out and all digits alike. A line goes if it is in more than ``max_line_documents`` documents
-      of the host and also in more than ``max_line_share`` of them. Blank lines stay.
+    - ``removed_lines``: the line numbers, from 0, that :func:`without_lines` is to take out. Lines are compared in
+      lower case, with white space evened out and all digits alike. A line goes if it is in more than
+      ``max_line_documents`` documents of the host and also in more than ``max_line_share`` of them. Blank lines stay.
     - ``depleted``: less than ``min_share_left`` of the characters of its lines remain.
     - ``kept``: it has neither failed nor been depleted.
 
@@ -82,7 +83,7 @@ def judge_quality(
     removed = lines.join(_boilerplate(lines, max_line_documents, max_line_share), ["line", "host"])
     listed = removed.groupBy("doc", "doc_chars").agg(F.collect_set(F.struct("number", "chars")).alias("lines"))
     left = "aggregate(lines, doc_chars, (total, line) -> total - line.chars)"
-    loss = struct_of(numbers="lines.number", depleted=f"{left} < {min_share_left:f} * doc_chars")
+    loss = struct_of(numbers="sort_array(lines.number)", depleted=f"{left} < {min_share_left:f} * doc_chars")
 
     counts, lost = unused_name("counts"), unused_name("lost")
     # Behind a generator the counts are computed once, before the join, however often they are used after it.
@@ -92,20 +93,24 @@ def judge_quality(
         f"OR 100 * {counts}.n_repeat_words > {max_repeat_percent:d} * {counts}.n_words)"
     )
     depleted = f"coalesce({lost}.depleted, false)"
-    staying = f"transform(array_except(sequence(0, size(lines) - 1), {lost}.numbers), number -> lines[number])"
-    cleaned = let("lines", rf"split({quoted(text_column)}, '\n')", rf"array_join({staying}, '\n')")
     verdict = struct_of(
         **{name: f"{counts}.{name}" for name in COUNTS},
         base_failed=failed,
-        n_removed_lines=f"cast(coalesce(array_size({lost}.numbers), 0) AS bigint)",
+        removed_lines=or_empty(f"{lost}.numbers"),
         depleted=depleted,
         kept=f"NOT ({failed} OR {depleted})",
-        text=f"if({lost} IS NULL, {text_of(text_column)}, {cleaned})",
     )
     marked = with_facts(counted, key, project(listed, "doc", loss=loss), lost)
     return marked.withColumn(out, F.expr(verdict)).drop(counts, lost)
 
 
+def without_lines(text_column: str, numbers: str) -> Column:
+    """A text without the lines whose ``numbers`` are given, as SQL, for its row. A null text stays null."""
+    staying = "transform(array_except(sequence(0, size(all_lines) - 1), gone), number -> all_lines[number])"
+    cleaned = let("all_lines", rf"split({quoted(text_column)}, '\n')", rf"array_join({staying}, '\n')")
+    return F.expr(let("gone", numbers, f"if(size(gone) = 0, {quoted(text_column)}, {cleaned})"))
+
+
 def _hashed_lines(docs: DataFrame, key: Column, text_column: str, host_column: str) -> DataFrame:
     """One narrow row per line that is not blank."""
     texts = docs.select(

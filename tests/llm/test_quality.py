@@ -1,7 +1,11 @@
 """Quality rules within and across documents."""
 
+import re
+
+from pyspark.sql import functions as F
+
 from ledgerloom.llm.jobs import quality_rules
-from ledgerloom.llm.quality import COUNTS, judge_quality
+from ledgerloom.llm.quality import COUNTS, judge_quality, without_lines
 from tests.llm import brute_force
 from tests.llm.samples import cluttered, documents, prose, tuples, with_odd_rows
 
@@ -32,12 +36,19 @@ def test_lines_go_only_where_enough_distinct_texts_of_a_host_have_them(spark):
 
     expected = [(n, f"{prose(n, 30)}\n\nend{'!' * n}", 1, True) for n in range(4)] + [(4, "hello", 1, False)]
     expected += [(doc_id, text, 0, True) for doc_id, text, _, host in rows if host in ("at the limit", "copies")]
-    expected += [(None, prose(30 + n, 30), 1, True) for n in range(4)] + [(40, "", 0, False)]
-    verdicts = judged.select("doc_id", "quality.text", "quality.n_removed_lines", "quality.kept")
+    expected += [(None, prose(30 + n, 30), 1, True) for n in range(4)] + [(40, None, 0, False)]
+    cleaned = without_lines("text", "quality.removed_lines")
+    verdicts = judged.select("doc_id", cleaned, F.size("quality.removed_lines"), "quality.kept")
     assert tuples(verdicts) == tuples(expected)
 
 
 def test_a_line_that_is_rare_for_the_size_of_its_host_stays(spark):
     rows = [(n, prose(n, 20) + "\nshared" * (n < 4) + "\ncommon" * (n < 5)) for n in range(20)]
     judged = judge_quality(documents(spark, rows), max_line_documents=2, max_line_share=0.2)
-    assert judged.where("doc_id = 0").first().quality.text == f"{prose(0, 20)}\nshared"
+    assert judged.where("doc_id = 0").first().quality.removed_lines == [2]
+
+
+def test_the_report_shuffles_no_text(spark, sample_archive, capsys):
+    quality_rules(spark, sample_archive).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
