@@ -106,8 +106,10 @@ class Increment(Run):
 
     def first_deliveries(self, rows: DataFrame) -> DataFrame:
         """One row of each ``seq`` that no earlier increment had, however long ago that was."""
-        seqs = self.remember(_DELIVERED, rows.select("seq").distinct(), "seq")
-        return once_per_seq(rows).join(self.look_up(_DELIVERED, seqs.schema, seqs, "seq"), "seq", "left_anti")
+        seqs = rows.select("seq")
+        earlier = self.look_up(_DELIVERED, seqs.schema, seqs, "seq")
+        self.start(self.remember, _DELIVERED, seqs.distinct().join(earlier, "seq", "left_anti"), "seq")
+        return once_per_seq(rows).join(earlier, "seq", "left_anti")
 
     def look_up_indexed(self, name: str, schema: StructType | str, index: DataFrame) -> DataFrame:
         """Like :meth:`look_up` for a table of wide rows, which are not sorted for it.
