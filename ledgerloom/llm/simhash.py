@@ -111,7 +111,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         sample = top_per_key(entries, ["free", "bucket"], ["fingerprint"], _BUCKET_ENTRIES + 1)
         listed = F.when(F.count("*") <= _BUCKET_ENTRIES, F.collect_list("fingerprint"))
         table = store(sample.groupBy("bucket", "free").agg(listed.alias("entries")))
-        fetched = _probes(seekers, bits, max_distance).join(table, ["bucket", "free"])
+        # Spark sizes the probes by the seekers that they come from, and would broadcast them.
+        fetched = _probes(seekers, bits, max_distance).join(table.hint("merge"), ["bucket", "free"])
         near = f"filter(entries, entry -> bit_count(entry ^ fingerprint) BETWEEN 1 AND {max_distance:d})"
         verified = project(fetched, "fingerprint", "probe", "free", near=near)
         verified = store(verified.where("near IS NULL OR size(near) > 0"))
