@@ -52,10 +52,9 @@ PRIOR_WEIGHTS = {
 }
 
 _FOLDS = 4
-_STEM_CHARS = range(4, 9)
-# A term must be this many times likelier in toxic texts, even that many standard errors below its count.
-_LEAST_LIFT, _STANDARD_ERRORS = 5.0, 3.0
-_FULL_LIFT = 100.0
+_STEM_CHARS = range(3, 9)
+# How many times likelier in toxic texts a term must be to enter the lexicon, and to get the full weight.
+_LEAST_LIFT, _FULL_LIFT = 4.0, 100.0
 _REMEMBERED_WORDS = 400_000
 
 
@@ -231,19 +230,19 @@ class _TermCounts:
         terms, stems = [], set()
         for (text, stem), own in sorted(counts.items(), key=lambda item: (len(item[0][0]), not item[0][1])):
             others = np.subtract(own, commonest.get(text, 0)) if stem else own
-            covered = any(text[:size] in stems for size in _STEM_CHARS)
-            if not covered and min(_lift(*own, *totals), _lift(*others, *totals)) >= _LEAST_LIFT:
-                terms.append(Term(text, min(1.0, math.log(_lift(*own, *totals), _FULL_LIFT)), stem))
+            lift, covered = _lift(*own, *totals, errors=3), any(text[:size] in stems for size in _STEM_CHARS)
+            if not covered and min(lift, _lift(*others, *totals, errors=2)) >= _LEAST_LIFT:
+                terms.append(Term(text, min(1.0, math.log(lift, _FULL_LIFT)), stem))
                 stems.update([text] * stem)
         return terms
 
 
-def _lift(clean: int, toxic: int, all_clean: int, all_toxic: int) -> float:
-    """A cautious estimate of how many times likelier a term is in toxic texts, from Wilson's lower bound."""
-    uses, slack = clean + toxic, _STANDARD_ERRORS**2
+def _lift(clean: int, toxic: int, all_clean: int, all_toxic: int, errors: float) -> float:
+    """How many times likelier a term is in toxic texts, by Wilson's lower bound at that many standard ``errors``."""
+    uses, slack = clean + toxic, errors**2
     if not toxic:
         return 0.0
-    share = (toxic + slack / 2 - _STANDARD_ERRORS * math.sqrt(clean * toxic / uses + slack / 4)) / (uses + slack)
+    share = (toxic + slack / 2 - errors * math.sqrt(clean * toxic / uses + slack / 4)) / (uses + slack)
     return share / (1 - share) * all_clean / all_toxic
 
 
