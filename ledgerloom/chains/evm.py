@@ -235,6 +235,11 @@ def exported_transactions(settled: DataFrame, simulation: str | None = None, kee
     return exported.withColumn("sim", F.lit(simulation).cast("string"))
 
 
+def export_in_order(settled: DataFrame, simulation: str | None = None) -> DataFrame:
+    """:func:`exported_transactions` by ascending block, since consumers take a lower number for a late block."""
+    return exported_transactions(settled.orderBy("block_number", *BLOCK_KEY, "transaction_index"), simulation)
+
+
 def transaction_feed(settled: DataFrame) -> DataFrame:
     """Exported transactions as rows of the archive's ``tx_feed``, numbered from 0 as their blocks arrived.
 

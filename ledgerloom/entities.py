@@ -210,7 +210,7 @@ ENTITIES = (
     _evm_blocks("block", _from_blocks(evm.headers, evm.BLOCKS)),
     _evm_rows("transaction", lambda inputs: evm.transactions(inputs.settled)),
     _evm_rows("tx", _tagged(evm.fat_transactions), fat=True),
-    _evm_rows("tx.export", _tagged(evm.exported_transactions), time="block.timestamp", fat=True),
+    _evm_rows("tx.export", _tagged(evm.export_in_order), time="block.timestamp", fat=True),
     _evm_rows("log", lambda inputs: evm.logs(inputs.settled)),
     _evm_rows("transfer", lambda inputs: evm.transfers(evm.logs(inputs.settled))),
     # EVM nodes, pushed

@@ -121,7 +121,7 @@ def evm_export_tx_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         settled = settled_transactions(run, evm.BLOCKS, keep_empty=True)
-        exported = run.write("transactions", evm.exported_transactions(settled), JSON_LINES)
+        exported = run.write("transactions", evm.export_in_order(settled), JSON_LINES)
     log = struct_of(log_index="log.index", address="log.address", data="log.data", topics="log.topics")
     return project(
         exported,

@@ -15,7 +15,7 @@ from ledgerloom.storage import checkpoint
 
 SOURCE = "source"
 
-# The part of a file that a row of a text feed comes from, until :func:`in_arrival_order` has numbered it.
+# The split of a file that a row of a text feed comes from, until :func:`in_arrival_order` has numbered it.
 ORIGIN = "origin"
 
 _KAFKA_PARTITIONS = 1 << 16
@@ -73,15 +73,18 @@ def text_feed(
 def in_arrival_order(rows: DataFrame, first: int = 0) -> DataFrame:
     """Number the rows of text feeds from ``first``: files by their time, then their path, and lines in turn.
 
-    Other rows keep their ``seq``. Only a count for each part of a file is shuffled, not the rows.
+    The ``part-`` files that Spark wrote side by side as one table all have the time of the earliest.
+    Other rows keep their ``seq``. Only a count for each split of a file is shuffled, not the rows.
     """
     if ORIGIN not in rows.columns:
         return rows
     placed = checkpoint(project(rows, "*", place="monotonically_increasing_id()"))
     parts = placed.where(f"{ORIGIN} IS NOT NULL").groupBy(ORIGIN)
-    parts = checkpoint(project(parts.agg(F.min("place").alias("top"), F.count("*").alias("lines")), "*", feed="0"))
-    slicing = Slicing.for_tasks(parts, f"{ORIGIN}.written")
-    counted = preceding(parts, ["feed"], slicing, then_by=[ORIGIN], before=("sum", "lines"))
+    parts = parts.agg(F.min("place").alias("top"), F.count("*").alias("lines"))
+    table = rf"regexp_replace({ORIGIN}.file_path, r'/part-\d+-([-0-9a-f]{{36}})[^/]*$', '/$1')"
+    parts = checkpoint(project(parts, "*", feed="0", written=f"min({ORIGIN}.written) OVER (PARTITION BY {table})"))
+    slicing, by_path = Slicing.for_tasks(parts, "written"), [f"{ORIGIN}.file_path", f"{ORIGIN}.file_block_start"]
+    counted = preceding(parts, ["feed"], slicing, then_by=by_path, before=("sum", "lines"))
     shifts = checkpoint(project(counted, ORIGIN, shift=f"{first}L + before - top"))
     shifted = few_keys_join(placed, shifts, [ORIGIN], "place", "left")
     return shifted.withColumn("seq", F.expr("coalesce(place + shift, seq)")).select(rows.drop(ORIGIN).columns)

@@ -3,7 +3,7 @@
 import json
 import math
 import os
-import time
+import uuid
 from functools import partial
 
 import pyarrow as pa
@@ -216,14 +216,17 @@ def test_totals_over_a_typed_feed_and_a_feed_of_json_lines(spark, odd_archive, t
 
 def test_the_lines_of_a_file_count_in_their_order(spark, tmp_path, folder):
     (tmp_path / "lines").mkdir()
-    for name, numbers in {"a": (10, 12, 11, 5), "b": (14, 13)}.items():
+    first_part, second_part = (f"part-0000{number}-{uuid.UUID(int=7)}-c000.json" for number in (0, 1))
+    files = [("z", 0, (10, 12, 11, 5)), ("a", 1, (14, 13)), ("b", 1, (15,))]
+    files += [(second_part, 2, (17,)), (first_part, 3, (16,))]
+    for name, second, numbers in files:
         path = tmp_path / "lines" / name
         path.write_text("\n".join(json.dumps({"hash": "h", "block": {"number": number}}) for number in numbers))
-        os.utime(path, (time.time() // 3600 * 3600,) * 2)
+        os.utime(path, (second, second))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 70)
     feeds = {"c": text_feed(session, str(tmp_path / "lines"), "c", streaming=True)}
-    assert tuple(JOBS["chain_stats_stream"](session, "", folder, feeds=feeds).first()) == ("c", 3, 6, 14)
+    assert tuple(JOBS["chain_stats_stream"](session, "", folder, feeds=feeds).first()) == ("c", 6, 9, 17)
 
 
 def test_polls_in_one_file_stay_apart(spark, tmp_path, folder):
