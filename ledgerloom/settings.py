@@ -19,7 +19,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Order-dependent and graph work is split until a piece has about this many rows.
+# Order-dependent work is split until a piece has about this many rows.
 ROWS_PER_TASK = Setting("spark.ledgerloom.rowsPerTask", 200_000)
 
 # An increment of an archive holds about this many stored bytes for each core of the cluster.

@@ -1,6 +1,7 @@
 """The operators that split order-dependent and graph work, on the shapes that are hardest for them."""
 
 import random
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -12,6 +13,8 @@ from ledgerloom.operators.forks import canonical_chain
 from ledgerloom.operators.joins import few_keys_join, lookup_join, range_join
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.reorg import HEAD_SCHEMA, judge_heads
+from ledgerloom.streaming.heads import detect_reorgs
+from ledgerloom.streaming.increments import Tables, apply_step
 from tests.brute_force import heads as brute_force
 from tests.brute_force.reports import fund_flow_trace
 from tests.comparison import assert_same_rows
@@ -25,16 +28,27 @@ def announced(blocks):
     ]
 
 
-@pytest.mark.parametrize(
-    ("sequence", "outcomes", "displaced"),
-    [
-        ("1a 2b 1c", "new new reorg", ["a", "b"]),
-        ("1a 2b 2c", "new new reorg", ["b"]),
-        ("1a 1a 1a", "new repeat repeat", []),
-        ("1a 2b 3c 1d", "new new new new", []),
-        ("1a 2a 1b 1b 1a", "new new reorg repeat reorg", ["a", "a", "b"]),
-    ],
-)
+REORGS = [
+    ("1a 2b 1c", "new new reorg", ["a", "b"]),
+    ("1a 2b 2c", "new new reorg", ["b"]),
+    ("1a 1a 1a", "new repeat repeat", []),
+    ("1a 2b 3c 1d", "new new new new", []),
+    ("1a 2a 1b 1b 1a", "new new reorg repeat reorg", ["a", "a", "b"]),
+]
+
+
+def test_reorgs_are_found_when_each_head_comes_in_an_increment_of_its_own(spark, folder):
+    for seq in range(5):
+        arriving = ((chain, head) for chain, _, _ in REORGS for head in chain.split()[seq : seq + 1])
+        heads = spark.createDataFrame([(seq, chain, int(head[0]), head[1]) for chain, head in arriving], HEAD_SCHEMA)
+        apply_step(partial(detect_reorgs, depth=2), heads, folder, seq)
+    verdicts = Tables(spark, folder).appended("verdicts").orderBy("seq").collect()
+    for chain, outcomes, displaced in REORGS:
+        own = [row for row in verdicts if row.chain == chain]
+        assert ([row.outcome for row in own], sum(row.displaced for row in own)) == (outcomes.split(), len(displaced))
+
+
+@pytest.mark.parametrize(("sequence", "outcomes", "displaced"), REORGS)
 def test_reorgs_at_depth_two(spark, sequence, outcomes, displaced):
     heads = spark.createDataFrame(announced((int(head[0]), head[1], "") for head in sequence.split()), HEAD_SCHEMA)
     judgement = judge_heads(heads, depth=2)
