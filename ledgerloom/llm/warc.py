@@ -112,7 +112,7 @@ def write_archives(
     *,
     min_revisit_bytes: int = 100,
     file_bytes: int = 1 << 30,
-    compression_level: int = 1,
+    compression_level: int = 6,
 ) -> DataFrame:
     """Write a stored table of ``CHUNKS`` as ``.warc.gz`` files in a new folder, and list them (path, records).
 
