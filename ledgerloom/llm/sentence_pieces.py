@@ -27,6 +27,7 @@ from ledgerloom.llm.vocabulary import ID_BYTES, ID_TYPE, SPACE_MARK, Vocabulary
 # In the table: the prefix is empty, or ends in a character that has no piece.
 _NO_TOKEN = -1
 _REMEMBERED_PAIRS = 500_000
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # A model that normalises text, or does not merge, encodes this otherwise than we do.
 _SAMPLE = "  Internationalization ﬁt\tfor  ＵＴＦ-8:   Größenordnungen, unbelievablenesses\n"
@@ -38,10 +39,10 @@ class SentencePieces:
     def __init__(self, model_path: str):
         self.vocabulary = Vocabulary.load(model_path)
         pieces = self.vocabulary.pieces
-        within_words = all(" " not in piece.lstrip(" ") and pieces.keys() >= set(piece) for piece in pieces)
+        from_characters = pieces.keys() >= set("".join(pieces))
         expected = SentencePieceProcessor(model_file=model_path).encode(_SAMPLE)
-        if not within_words or PrefixTableEncoder(self.vocabulary).encode(f" {_SAMPLE}") != expected:
-            raise ValueError(f"{model_path} is not a plain BPE model whose pieces stay within words")
+        if not from_characters or PrefixTableEncoder(self.vocabulary).encode(f" {_SAMPLE}") != expected:
+            raise ValueError(f"{model_path} is not a plain BPE model")
 
     def encode(self, text: Column | str, *, begin: bool = True, end: bool = True) -> Column:
         """The ids of a text as one binary value of ``ID_TYPE``, between the begin and end ids if asked.
@@ -54,7 +55,8 @@ class SentencePieces:
 
         @F.arrow_udf("binary")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_word = ByWord(_word_starts, PrefixTableEncoder(vocabulary).encode_words)
+            encoder = PrefixTableEncoder(vocabulary)
+            by_word = ByWord(encoder.word_starts, encoder.encode_words)
             for texts in slices(batches):
                 yield pa.array([opening + ids + closing for ids in by_word(texts).to_pylist()], pa.binary())
 
@@ -77,12 +79,6 @@ class SentencePieces:
         return decode_pieces(ids)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """No piece has a space after anything else, so a token always starts at the first space of a run."""
-    spaces = data == ord(" ")
-    return spaces & ~np.roll(spaces, 1)
-
-
 def _text(data: bytes) -> str:
     try:
         return data.decode()
@@ -103,6 +99,14 @@ class PrefixTableEncoder:
         for piece, id_ in vocabulary.pieces.items():
             self._automaton.add_word(piece, (id_, len(piece)))
         self._automaton.make_automaton()
+        self._inseparable = np.zeros((256, 256), bool)
+        self._inseparable[:, _CONTINUATION_BYTES] = True
+        for pair in {pair for piece in vocabulary.pieces for pair in pairwise(piece.encode())}:
+            self._inseparable[pair] = True
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Characters at which a token must start, since no piece has their first byte after the one before."""
+        return ~self._inseparable[np.roll(data, 1), data]
 
     def encode_words(self, words: list[bytes]) -> pa.Array:
         ids, ends = [], [0]
