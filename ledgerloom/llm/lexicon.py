@@ -12,16 +12,20 @@ _REMEMBERED_STATES = 100_000
 
 
 class Term(NamedTuple):
-    """A word in lower case and how strongly it signals abuse. A ``stem`` also stands for all words it begins."""
+    """A word in lower case and how strongly it signals abuse.
+
+    A ``stem`` also stands for all the words that it begins. An ``exact`` term matches no misspellings.
+    """
 
     text: str
     weight: float = 1.0
     stem: bool = False
+    exact: bool = False
 
     @property
     def allowed_edits(self) -> int:
         """Short terms lie one edit from too many harmless words."""
-        return min(MAX_EDITS, (len(self.text) - 1) // 4)
+        return 0 if self.exact else min(MAX_EDITS, (len(self.text) - 1) // 4)
 
 
 class Match(NamedTuple):

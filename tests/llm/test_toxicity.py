@@ -14,6 +14,7 @@ from ledgerloom.llm.toxicity import ToxicityModel
 from tests.llm.samples import documents, prose, with_odd_rows
 
 WORD = st.text("abc", min_size=1, max_size=11)
+TERM = st.builds(Term, WORD, st.sampled_from([0.5, 1.0]), st.booleans(), st.booleans())
 
 
 @cache
@@ -29,7 +30,7 @@ def distance_to(term, word):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.builds(Term, WORD, st.sampled_from([0.5, 1.0]), st.booleans()), max_size=8), st.lists(WORD))
+@given(st.lists(TERM, max_size=8), st.lists(WORD))
 def test_the_automaton_finds_the_closest_term(terms, words):
     lexicon = Lexicon(terms)
     for word in [*words, *(f"c{term.text[2:]}" for term in terms), *(f"{term.text[:-1]}cc" for term in terms)]:
