@@ -305,20 +305,31 @@ def heads_with_transactions(
     The list is empty unless the block is ``complete``. It is gathered per distinct block and so is
     never longer than the one response that it came from.
     """
+    bodies = _nested(attach_receipts(listed_transactions(blocks, keep_empty=True), receipt_records), columns=columns)
+    return project(
+        heads.join(bodies.hint("merge"), BLOCK_KEY, "left"),
+        "chain",
+        **_HEADER_COLUMNS | {"transaction_count": "if(complete, size(listed), 0L)"},
+        complete="coalesce(complete, false)",
+        transactions="if(complete, listed, array())",
+    )
+
+
+def blocks_with_transactions(settled: DataFrame) -> DataFrame:
+    """The columns of :func:`heads_with_transactions`, from settled transactions that carry their ``block``."""
+    return project(_nested(settled, "block"), "chain", "block.*", "complete", transactions="listed")
+
+
+def _nested(rows: DataFrame, *keep: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per block, its transactions ``listed`` in order, and whether their receipts are ``complete``."""
     available = unchanged("transaction_index", "hash") | TRANSACTION_FIELDS | _OUTCOME_FIELDS
     decoded = project(
-        attach_receipts(listed_transactions(blocks, keep_empty=True), receipt_records),
+        rows,
         *BLOCK_KEY,
+        *keep,
         place="transaction_index",
         found="transaction_index IS NULL OR receipt IS NOT NULL",
         tx=struct_of(**{name: available[name] for name in columns or available}),
     )
     in_order = F.expr("sort_array(collect_list(struct(place, tx)) FILTER (WHERE place IS NOT NULL)).tx")
-    bodies = decoded.groupBy(*BLOCK_KEY).agg(F.bool_and("found").alias("complete"), in_order.alias("listed"))
-    return project(
-        heads.join(bodies.hint("merge"), BLOCK_KEY, "left"),
-        "chain",
-        **_HEADER_COLUMNS | {"transaction_count": "if(complete, size(listed), 0L)"},
-        complete="coalesce(complete, false)",
-        transactions="if(complete, listed, array())",
-    )
+    return decoded.groupBy(*BLOCK_KEY, *keep).agg(F.bool_and("found").alias("complete"), in_order.alias("listed"))

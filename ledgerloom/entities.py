@@ -84,6 +84,14 @@ class Inputs:
             return self._admitted(assembly.ANNOUNCED, self.blocks(evm.HEADS))
         return self.settled.join(self.blocks(evm.HEADS), BLOCK_KEY, "left_semi")
 
+    @cached_property
+    def announced_blocks(self) -> DataFrame:
+        """The pushed heads with their transactions nested. In a stream, each waits for its block and receipts."""
+        if self._waits_for_receipts:
+            return evm.blocks_with_transactions(self.announced)
+        heads, blocks = self.blocks(evm.HEADS), self.blocks(evm.BLOCKS)
+        return evm.heads_with_transactions(heads, blocks, self.run.records(evm.RECEIPTS))
+
     @cached_property
     def polled(self) -> DataFrame:
         """The waiting transactions that are new since the previous poll."""
@@ -144,6 +152,7 @@ class Entity:
         tx_hash: The column that a list of transactions applies to, if there is one.
         time: SQL for a row's time in milliseconds.
         fat: Whether its rows carry the header of their EVM block.
+        nested: Whether its rows are EVM blocks with their transactions inside.
         evm_addresses: Whether an address format applies to it.
     """
 
@@ -153,11 +162,12 @@ class Entity:
     tx_hash: str | None = None
     time: str = "ts"
     fat: bool = False
+    nested: bool = False
     evm_addresses: bool = False
 
 
-def _evm_blocks(name: str, build: Builder) -> Entity:
-    return Entity(name, build, "number", evm_addresses=True)
+def _evm_blocks(name: str, build: Builder, *, nested: bool = False) -> Entity:
+    return Entity(name, build, "number", nested=nested, evm_addresses=True)
 
 
 def _evm_rows(name: str, build: Builder, *, time: str = "ts", fat: bool = False) -> Entity:
@@ -188,11 +198,6 @@ def _raw_lines(inputs: Inputs) -> DataFrame:
     return as_json_payloads(inputs.run.feed.raw("export_lines").withColumnRenamed("body", "line"))
 
 
-def _heads_with_transactions(inputs: Inputs) -> DataFrame:
-    heads, blocks = inputs.blocks(evm.HEADS), inputs.blocks(evm.BLOCKS)
-    return evm.heads_with_transactions(heads, blocks, inputs.run.records(evm.RECEIPTS))
-
-
 def _whole_polls(inputs: Inputs) -> DataFrame:
     return mempool.polled_transactions(mempool.all_entries(inputs.run.records(mempool.SNAPSHOTS)))
 
@@ -215,7 +220,7 @@ ENTITIES = (
     _evm_rows("transfer", lambda inputs: evm.transfers(evm.logs(inputs.settled))),
     # EVM nodes, pushed
     _evm_blocks("ws.block", _from_blocks(evm.headers, evm.HEADS)),
-    _evm_blocks("ws.block_transaction", _heads_with_transactions),
+    _evm_blocks("ws.block_transaction", lambda inputs: inputs.announced_blocks, nested=True),
     _evm_rows("ws.transaction", lambda inputs: evm.transactions(inputs.announced)),
     # The pool of waiting transactions
     _evm_rows("mempool", lambda inputs: inputs.polled),

@@ -113,7 +113,7 @@ class Ingest:
     def _write(self, run: Run, at_most: int | None = None) -> dict[str, DataFrame]:
         """Start writing each entity and its alerts, and return the rows of each."""
         written = {}
-        inputs = Inputs(run, self.options, with_headers=any(entity.fat for entity in self.resolved))
+        inputs = Inputs(run, self.options, with_headers=any(entity.fat or entity.nested for entity in self.resolved))
         outputs = {find_entity(name): output for name, output in self.outputs.items()}
         rules = self.rules() if callable(self.rules) else self.rules
         for entity in self.resolved:

@@ -18,8 +18,8 @@ from ledgerloom.rules.files import RuleFile
 from ledgerloom.sinks.outputs import Console, Discard, LakeFiles
 from ledgerloom.sources import lake
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.feeds import RowFeed, text_feed
-from ledgerloom.streaming.increments import Tables, follow
+from ledgerloom.sources.feeds import RowFeed, tagged_union, text_feed
+from ledgerloom.streaming.increments import Tables, follow, follow_planned
 from tests.comparison import assert_same_rows, expected_rows
 
 SAME_ROWS_AS_JOB = {
@@ -210,3 +210,16 @@ def test_a_stream_of_text_files_picks_up_changed_rules(spark, tmp_path, folder,
         query.stop()
     alerts = Tables(spark, folder).appended("transfer.etl_alerts").select("rule_id", "tx_hash")
     assert sorted(map(tuple, alerts.collect())) == [("first", "0xfirst"), ("second", "0xsecond")]
+
+
+def test_a_streamed_head_waits_for_its_receipts_and_is_written_once(spark, sample_archive, folder):
+    archive, entity = Archive(spark, sample_archive), "ws.block_transaction"
+    arrivals = [("ws_frames", "evm_blocks"), ("evm_receipts", "ws_frames")]
+    parts = [tagged_union({table: archive.raw(table) for table in tables}) for tables in arrivals]
+    streamed = follow_planned(spark, len(parts), parts.__getitem__, Ingest([entity]).step, folder).appended(entity)
+
+    at_once = spark.read.parquet(f"{Ingest([entity]).run(spark, archive)}/{entity}").where("complete")
+    outline = ["chain", "hash", "number", "complete", "transaction_count", "transactions.hash AS listed"]
+    assert not at_once.where("transaction_count > 0").isEmpty()
+    assert streamed.select(*at_once.columns).dtypes == at_once.dtypes
+    assert sorted(streamed.selectExpr(*outline).collect()) == sorted(at_once.selectExpr(*outline).collect())
