@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial, reduce
 from itertools import chain, count, groupby
 from typing import BinaryIO, NamedTuple
 
@@ -113,6 +114,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     file_bytes: int = 1 << 30,
     compression_level: int = 6,
+    waves: int = 2,
 ) -> DataFrame:
     """Write a stored table of ``CHUNKS`` as ``.warc.gz`` files in a new folder, and list them (path, records).
 
@@ -120,18 +122,23 @@ def write_archives(
     its payload and the others become revisits of it. Null page ids come last, and record ids break ties.
     Each record is a gzip member of its own, and a file is closed once it has ``file_bytes``. Files
     appear under their names only when complete, and a task that is run again writes the same ones.
+
+    The records are written in ``waves``, each of which scans the table again and frees its shuffle before the
+    next begins. The executors' disks thus hold only that share of the payloads at a time.
     """
+    if waves < 1:
+        raise ValueError("waves must be at least 1")
     target = SharedPath(chunks.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{folder} is in use")
     uri = target.uri()
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         files.create_dir(root)
         waiting = (rows for _, rows in groupby(map(_Chunk._make, rows_of(batches)), lambda row: row.record_id))
         for number, first in zip(count(), waiting, strict=False):
-            name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz"
+            name = f"part-{wave:02d}-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz"
             draft, written = f"{root}/.{name}.{uuid.uuid4().hex}", 0
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as output:
                 for rows in chain([first], waiting):
@@ -149,8 +156,12 @@ def write_archives(
     heads = _with_revisits(chunks.where("headers IS NOT NULL").drop("data"), min_revisit_bytes)
     bodies = chunks.select("record_id", "chunk_number", "data")
     rows = heads.withColumn("chunk_number", F.lit(-1)).unionByName(bodies, allowMissingColumns=True)
-    ordered = rows.select(*CHUNKS.names).repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
-    return store(ordered.mapInArrow(write, "path string, records bigint"))
+    listings = []
+    for wave in range(waves):
+        own = rows.where(F.pmod(F.xxhash64("record_id"), F.lit(waves)) == wave).select(*CHUNKS.names)
+        ordered = own.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
+        listings.append(store(ordered.mapInArrow(partial(write, wave=wave), "path string, records bigint")))
+    return reduce(DataFrame.union, listings)
 
 
 def read_archives(files: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True) -> DataFrame:

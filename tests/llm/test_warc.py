@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from ledgerloom.llm.jobs import warc_round_trip
 from ledgerloom.llm.warc import chunk_pages, describe_records, read_archives, write_archives
-from tests.llm.samples import prose, tuples
+from tests.llm.samples import cluttered, prose, tuples
 
 PAGES = "page_id bigint, url string, html string"
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -78,6 +78,14 @@ def test_payloads_survive_any_chunk_sizes_with_digests_of_every_prefix(spark, fo
         write_archives(chunks, f"{folder} ü")
 
 
+@pytest.mark.parametrize("waves", [1, 3])
+def test_each_record_is_written_once_and_revisits_reach_across_waves(spark, folder, waves):
+    pages = spark.createDataFrame([(n, None, prose(n % 2, 50)) for n in range(30)], PAGES)
+    files = write_archives(chunk_pages(cluttered(pages), chunk_bytes=100), folder, waves=waves)
+    described = describe_records(read_archives(files)).select("page_id", "refers_to")
+    assert tuples(described) == tuples((n, n % 2 if n > 1 else None) for n in range(30))
+
+
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     (chunk,) = read_archives(listing(spark, tmp_path / "plain.warc", foreign_record(b"hello", b"hello"))).collect()
     assert (chunk.record_id, chunk.data, chunk.http_head) == ("<urn:made-up:1>", b"hello", b"HTTP/1.0 200 OK\r\n\r\n")
