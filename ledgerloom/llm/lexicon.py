@@ -12,20 +12,19 @@ _REMEMBERED_STATES = 100_000
 
 
 class Term(NamedTuple):
-    """A word in lower case and how strongly it signals abuse.
+    """A word in lower case and how strongly it signals abuse, from 0 to 1.
 
-    A ``stem`` also stands for all the words that it begins. An ``exact`` term matches no misspellings.
+    A ``stem`` also stands for all the words that it begins.
     """
 
     text: str
     weight: float = 1.0
     stem: bool = False
-    exact: bool = False
 
     @property
     def allowed_edits(self) -> int:
         """Short terms lie one edit from too many harmless words."""
-        return 0 if self.exact else min(MAX_EDITS, (len(self.text) - 1) // 4)
+        return min(MAX_EDITS, (len(self.text) - 1) // 4)
 
 
 class Match(NamedTuple):
@@ -40,32 +39,61 @@ class _State(dict):
 
 
 class Lexicon:
-    """Finds the term closest to a word, by running its Levenshtein automaton against a trie of the terms.
+    """Finds the term closest to a word, by running its Levenshtein automaton against tries of the terms.
 
-    A state of the intersection says, after some characters of the word, which trie nodes can be reached
-    with how many insertions, deletions and substitutions. It does not depend on the rest of the word, so
-    states and their transitions are built when first needed and shared by all words. A look-up then
-    costs one step per character and stops as soon as no node is in reach.
+    Edits near the root are what makes such a search wide. But a word that has used more than half of a
+    term's edits on its head has few left for its tail (Mihov and Schulz, "Fast approximate search in large
+    dictionaries", 2004). So words are read forwards with few edits allowed in the head, and backwards
+    with few in the tail, and every match is found one way or the other. A stem has no end to read from.
     """
 
     def __init__(self, terms: Iterable[Term]):
+        forwards, backwards = [], []
+        for term in terms:
+            size, edits = len(term.text), term.allowed_edits
+            if term.stem or edits < 1:
+                forwards.append((term, term.text, [edits] * (size + 1)))
+                continue
+            tail = size // (edits + 1) + 1
+            head = size + 1 - tail
+            forwards.append((term, term.text, [edits // 2] * head + [edits] * tail))
+            backwards.append((term, term.text[::-1], [(edits - 1) // 2] * tail + [edits] * head))
+        self._forwards, self._backwards = _Intersection(forwards), _Intersection(backwards)
+
+    def match(self, word: str) -> Match | None:
+        """The term that takes the fewest edits, if any allows that many; of equals, the weightiest."""
+        ahead, behind = self._forwards.match(word), self._backwards.match(word[::-1])
+        return _closest((ahead, behind)) if ahead and behind else ahead or behind
+
+
+class _Intersection:
+    """A trie intersected with the Levenshtein automata of the words that it is asked about.
+
+    A state says, after some characters of a word, which trie nodes can be reached with how many insertions,
+    deletions and substitutions. It does not depend on the rest of the word, so states and their transitions
+    are built when first needed and shared by all words. A look-up then costs one step per character and
+    stops as soon as no node is in reach.
+
+    Each of the ``paths`` is a term, its spelling, and the edits allowed at the root and after each character.
+    """
+
+    def __init__(self, paths: Iterable[tuple[Term, str, list[int]]]):
         self._children: list[dict[str, int]] = [{}]
-        self._allowance = [MAX_EDITS]
+        self._allowance = [0]
         self._terms: dict[int, list[Term]] = {}
-        for term in terms:
-            node = 0
-            for character in term.text:
-                if character not in self._children[node]:
-                    self._children[node][character] = len(self._children)
+        for term, spelling, allowances in paths:
+            nodes = [0]
+            for character in spelling:
+                nodes.append(self._children[nodes[-1]].setdefault(character, len(self._children)))
+                if nodes[-1] == len(self._children):
                     self._children.append({})
                     self._allowance.append(0)
-                node = self._children[node][character]
-                self._allowance[node] = max(self._allowance[node], term.allowed_edits)
-            self._terms.setdefault(node, []).append(term)
+            for node, allowance in zip(nodes, allowances, strict=True):
+                self._allowance[node] = max(self._allowance[node], allowance)
+            self._terms.setdefault(nodes[-1], []).append(term)
         self._forget()
 
     def match(self, word: str) -> Match | None:
-        """The term that takes the fewest edits, if any allows that many; of equals, the weightiest."""
         if len(self._states) > _REMEMBERED_STATES:
             self._forget()
         state, found = self._start, []

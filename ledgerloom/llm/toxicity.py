@@ -25,6 +25,8 @@ from ledgerloom.llm.lexicon import LOOK_ALIKES, MAX_EDITS, Lexicon, Match, Term
 CONTEXT_TOKENS = 6
 # What a hit is multiplied by in each kind of context.
 QUOTED, MENTIONED, DENIED, ADDRESSED = 0.1, 0.3, 0.5, 1.5
+# Each edit multiplies a hit by its term's weight this many times more: a word near a doubtful term says very little.
+_DOUBT_PER_EDIT = 4
 
 # Cues in English, German, French and Spanish.
 _MENTIONING = frozenset(
@@ -97,7 +99,7 @@ class Reader(dict):
         evidence, strongest = [0.0] * (MAX_EDITS + 2), 0.0
         for place in compress(count(), matches):
             edits, term = matches[place]
-            weight = term.weight * context_score(tokens, place)
+            weight = term.weight ** (1 + _DOUBT_PER_EDIT * edits) * context_score(tokens, place)
             evidence[-1 if edits and term.stem else edits] += weight
             strongest = strongest if edits else max(strongest, weight)
         density = 100 * evidence[0] / (len(tokens) + 100)
@@ -147,7 +149,6 @@ def fit_toxicity(
     known_terms: Sequence[Term] = (),
     max_examples: int = 50_000,
     max_terms: int = 20_000,
-    misspelled_terms: int = 32,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -158,9 +159,6 @@ def fit_toxicity(
     most telling words and stems in them are considered. Equal texts count once. Null ids and labels are
     ignored, and where labels disagree 1 holds. Without examples the model has the prior weights.
 
-    Misspellings are sought of all known terms and of the ``misspelled_terms`` commonest learned ones. The rarer
-    ones, many of which merely occur in a toxic text that was often copied, match only as they are.
-
     The regression is fitted on evidence found with lexicons learned from other examples, so that it
     knows how far a lexicon can be trusted on new texts.
     """
@@ -168,7 +166,7 @@ def fit_toxicity(
     marks = project(labels, id=quoted(id_column), toxic=f"cast({quoted(label_column)} AS int)")
     examples = _draw_examples(texts, marks, max_examples)
     counts = _TermCounts(examples, max_terms)
-    lexicons = [[*known_terms, *counts.select(np.arange(_FOLDS) != fold, misspelled_terms)] for fold in range(_FOLDS)]
+    lexicons = [[*known_terms, *counts.select(np.arange(_FOLDS) != fold)] for fold in range(_FOLDS)]
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [Reader(terms, _REMEMBERED_WORDS // _FOLDS) for terms in lexicons]
@@ -178,7 +176,7 @@ def fit_toxicity(
 
     described = examples.mapInArrow(describe, "row array<double>").toArrow()
     rows = np.array(sorted(described["row"].to_pylist())).reshape(-1, 1 + len(PRIOR_WEIGHTS))
-    terms = [*known_terms, *counts.select(np.ones(_FOLDS, bool), misspelled_terms)]
+    terms = [*known_terms, *counts.select(np.ones(_FOLDS, bool))]
     return ToxicityModel(terms, tuple(_regress(rows[:, 1:], rows[:, 0])))
 
 
@@ -218,8 +216,8 @@ class _TermCounts:
         self._terms = [(row.text, row.stem) for row in rows]
         self._counts = np.array([row[2:] for row in rows]).reshape(-1, _FOLDS, 2)
 
-    def select(self, folds: np.ndarray, misspelled: int) -> list[Term]:
-        """The lexicon that the examples of these folds support, all but the ``misspelled`` commonest being exact.
+    def select(self, folds: np.ndarray) -> list[Term]:
+        """The lexicon that the examples of these folds support.
 
         A stem must be telling even without the commonest way to go on from it, or it would only be a
         blunter form of that one. It then replaces the longer terms that it begins.
@@ -238,8 +236,7 @@ class _TermCounts:
             if not covered and min(lift, _lift(*others, *totals, errors=2)) >= _LEAST_LIFT:
                 terms.append(Term(text, min(1.0, math.log(lift, _FULL_LIFT)), stem))
                 stems.update([text] * stem)
-        terms.sort(key=lambda term: -counts[term.text, term.stem][1])
-        return [term._replace(exact=place >= misspelled) for place, term in enumerate(terms)]
+        return terms
 
 
 def _lift(clean: int, toxic: int, all_clean: int, all_toxic: int, errors: float) -> float:

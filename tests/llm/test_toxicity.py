@@ -1,20 +1,22 @@
 """The lexicon, context windows and the fitted model. The insults and all texts are made up for the tests."""
 
+import random
 import zlib
 from functools import cache
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.jobs import toxicity_scores
 from ledgerloom.llm.lexicon import Lexicon, Term
-from ledgerloom.llm.toxicity import ToxicityModel
+from ledgerloom.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.samples import documents, prose, with_odd_rows
 
 WORD = st.text("abc", min_size=1, max_size=11)
-TERM = st.builds(Term, WORD, st.sampled_from([0.5, 1.0]), st.booleans(), st.booleans())
+TERM = st.builds(Term, WORD, st.sampled_from([0.5, 1.0]), st.booleans())
 
 
 @cache
@@ -40,6 +42,29 @@ def test_the_automaton_finds_the_closest_term(terms, words):
         assert (match and (match.edits, -match.term.weight)) == min(allowed, default=None)
 
 
+def one_edit_away(word):
+    cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+    return {head + new + tail[gone:] for head, tail in cuts for new in ("", "x") for gone in (0, 1)}
+
+
+@pytest.mark.parametrize("size", range(5, 14))
+def test_edits_are_found_wherever_in_a_term_they_lie(size):
+    term = Term("abcdefghijklm"[:size])
+    lexicon = Lexicon([term])
+    for word in {twice for once in one_edit_away(term.text) for twice in one_edit_away(once)}:
+        edits = edit_distance(term.text, word)
+        assert lexicon.match(word) == ((edits, term) if edits <= term.allowed_edits else None)
+
+
+def test_every_learned_term_is_caught_misspelled(spark):
+    insults = ["".join(random.Random(number).choices("bcfgjqwxyz", k=10)) for number in range(60)]
+    texts = [prose(n, 30) if n % 5 else " ".join([prose(n, 20), *insults[n % 6 :: 6]]) for n in range(3000)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(3000)], "doc_id bigint, toxic int")
+    lexicon = Lexicon(fit_toxicity(documents(spark, list(enumerate(texts))), labels).terms)
+    assert all(lexicon.match(f"{insult[:-3]}h{insult[-2:]}") for insult in insults)
+    assert not any(map(lexicon.match, prose(1, 200).split()))
+
+
 def test_context_tells_quotation_from_abuse_and_disguises_do_not_help(spark):
     in_rising_order = [
         "What a fine day.",
