@@ -62,12 +62,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class ByWord:
     """Applies a costly function to the words of texts, once per distinct word.
 
-    ``word_starts`` marks the bytes before which a text may be cut, and ``compute`` turns a list of such
+    ``word_starts`` marks the bytes before which a text may be cut, and ``compute`` turns an array of such
     words into one binary value each. A text's result is those of its words, concatenated, so it must
     not matter whether a cut is made. Results are remembered up to ``CACHE_BYTES``, then forgotten.
     """
 
-    def __init__(self, word_starts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[bytes]], pa.Array]):
+    def __init__(self, word_starts: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.Array]):
         self._word_starts, self._compute = word_starts, compute
         self._words = self._results = pa.array([], pa.binary())
 
@@ -86,6 +86,6 @@ class ByWord:
             self._words = self._results = pa.array([], pa.binary())
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = (self._compute(part.to_pylist()) for part in slices([coded.dictionary[known:]], 1 << 17))
+        fresh = map(self._compute, slices([coded.dictionary[known:]], 1 << 17))
         self._words, self._results = coded.dictionary, pa.concat_arrays([self._results, *fresh])
         return self._results.take(coded.indices[known:])

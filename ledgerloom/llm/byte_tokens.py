@@ -1,17 +1,27 @@
 """Token ids from a byte-level BPE file of the tokenizers library, which is asked once per distinct word."""
 
+import codecs
 import json
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.batches import ByWord, binary_array
+from ledgerloom.llm.batches import ByWord, binary_array, flat_bytes
 from ledgerloom.llm.vocabulary import ID_BYTES, ID_TYPE
 
 _WORDS_PER_CALL = 256
+_PLAIN_WORDS_PER_TEXT = 32
+# Latin letters behind an optional space, which the library's pattern never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# No valid UTF-8 has this byte, so it takes part in no merge and keeps neighbouring words apart.
+_BARRIER = b"\xff"
+# A byte-level vocabulary spells these bytes with the characters from 256 on, and all others as in Latin-1.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # The first bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -29,35 +39,21 @@ class ByteTokenizer:
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         altering = [parts[name] for name in ("normalizer", "truncation", "padding")]
         altering += [token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")]
-        if not plain or splitter["add_prefix_space"] or any(altering):
+        barriers = [token for token in parts["model"]["vocab"] if _ALPHABET[ord(_BARRIER)] in token]
+        if not plain or splitter["add_prefix_space"] or any(altering) or barriers != [_spelled(_BARRIER)]:
             raise ValueError(f"{path} is not a byte-level tokenizer that takes text as it is")
         self._added = [token["content"].encode() for token in added]
 
     def encoder(self) -> ByWord:
         """A function from an array of valid UTF-8 texts to their ids, one binary value of ``ID_TYPE`` each."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        # An ordinary token is spelled with one character per byte.
-        token_bytes = np.array([len(tokenizer.id_to_token(id_)) for id_ in range(tokenizer.get_vocab_size())])
-        for token in self._added:
-            token_bytes[tokenizer.token_to_id(token.decode())] = len(token)
-
-        def encode_words(words: list[bytes]) -> pa.Array:
-            texts = [word.decode() for word in words]
-            calls = ([texts[start : start + _WORDS_PER_CALL]] for start in range(0, len(texts), _WORDS_PER_CALL))
-            encoded = (tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids for call in calls)
-            ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-            ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum([0, *map(len, words)]), "right")
-            return binary_array(ids, ID_BYTES * ends)
-
-        return ByWord(self._word_starts, encode_words)
+        return ByWord(self._word_starts, _WordEncoder(Tokenizer.from_str(self._definition), self._added))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """Places where the library's own pattern always splits: after letters, and at a space before a non-space."""
-        byte = np.arange(256)
-        letter = (byte | 0x20 >= ord("a")) & (byte | 0x20 <= ord("z"))
-        visible = (byte > ord(" ")) & ~np.isin(byte, _WIDE_SPACE_LEADS)
-        starts = np.roll(letter[data], 1) & (~letter & (byte < 0x80))[data]
-        starts |= (data == ord(" ")) & np.roll(visible[data], -1)
+        letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+        visible = np.logical_and.reduce([data > ord(" "), *(data != lead for lead in _WIDE_SPACE_LEADS)])
+        starts = np.roll(letter, 1) & ~letter & (data < 0x80)
+        starts |= (data == ord(" ")) & np.roll(visible, -1)
         text = data.tobytes()
         for token in self._added:
             place = -1
@@ -65,3 +61,42 @@ class ByteTokenizer:
                 # White space just before the token is split as if the text ended there.
                 starts[max(place - 1, 0) : place + len(token)] = False
         return starts
+
+
+class _WordEncoder:
+    """The ids of each of a list of words. Plain words skip the library's splitting, which costs more than merging."""
+
+    def __init__(self, tokenizer: Tokenizer, added: list[bytes]):
+        self._tokenizer, self._merger, self._added = tokenizer, Tokenizer(tokenizer.model), added
+        self._barrier_id = tokenizer.token_to_id(_spelled(_BARRIER))
+        # An ordinary token is spelled with one character per byte.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(id_)) for id_ in range(tokenizer.get_vocab_size())])
+        for token in added:
+            self._token_bytes[tokenizer.token_to_id(token.decode())] = len(token)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string())
+        plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD))
+        for token in self._added:
+            plain &= ~np.asarray(pc.match_substring(texts, token))
+        encoded = [self._merge(words.filter(plain)), self._split_and_merge(texts.filter(~plain))]
+        return pa.concat_arrays(encoded).take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pc.binary_join_element_wise(words, b"", _BARRIER))
+        texts = (_spelled(part.tobytes()) for part in np.split(data, offsets[::_PLAIN_WORDS_PER_TEXT]))
+        encoded = (self._merger.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        barriers = np.flatnonzero(ids == self._barrier_id)
+        return binary_array(np.delete(ids, barriers), ID_BYTES * np.append(0, barriers - np.arange(len(barriers))))
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
+        calls = ([part] for part in batched(words.to_pylist(), _WORDS_PER_CALL))
+        encoded = (self._tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), flat_bytes(words)[1], "right")
+        return binary_array(ids, ID_BYTES * ends)
+
+
+def _spelled(data: bytes) -> str:
+    return codecs.charmap_decode(data, "strict", _ALPHABET)[0]

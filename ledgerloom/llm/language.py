@@ -58,10 +58,10 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
         return identify_language(utf8(text))
 
-    def _word_scores(self, fragments: list[bytes]) -> pa.Array:
+    def _word_scores(self, fragments: pa.Array) -> pa.Array:
         """For each fragment of text, a row of log-likelihoods for each of its words."""
         words, ends = [], [0]
-        for fragment in fragments:
+        for fragment in fragments.to_pylist():
             for word in _WORD.findall(fragment.decode(errors="replace").lower()):
                 words += _spelled(word)
             ends.append(len(words))

@@ -108,9 +108,9 @@ class PrefixTableEncoder:
         """Characters at which a token must start, since no piece has their first byte after the one before."""
         return ~self._inseparable[np.roll(data, 1), data]
 
-    def encode_words(self, words: list[bytes]) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> pa.Array:
         ids, ends = [], [0]
-        for word in words:
+        for word in words.to_pylist():
             ids += self.encode(_text(word))
             ends.append(len(ids))
         return binary_array(np.array(ids, ID_TYPE), ID_BYTES * np.array(ends))

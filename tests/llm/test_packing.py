@@ -64,6 +64,13 @@ def test_tokenising_by_words_equals_tokenising_whole_texts(ids_of):
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded.to_pylist()] == list(map(ids_of, texts))
 
 
+def test_plain_words_are_merged_as_the_library_would(ids_of):
+    texts = [f"the{chr(code)}re {chr(code)}{chr(code)}s {chr(code)}" for code in range(0x300)]
+    texts += [prose(1, 500), "a" * 5000, *(text or "" for text in ODD_TEXTS)]
+    encoded = ByteTokenizer(tokenizer_file(BYTE_TOKENIZER)).encoder()(pa.array(texts).cast(pa.binary()))
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded.to_pylist()] == list(map(ids_of, texts))
+
+
 def test_the_pieces_tile_both_documents_and_sequences_with_little_padding(spark, corpus, ids_of, sample_texts):
     texts = [*sample_texts, *ODD_TEXTS, prose(1, 40_000), " a" * 2047, *[" b" * 1100] * 50]
     tokens = [np.array([*ids_of(text), 1], ID_TYPE) for text in texts]
