@@ -16,6 +16,7 @@ _SPACES = literal(r"[\x20\x09-\x0D]+")
 _NON_SPACE = literal(r"[^\x20\x09-\x0D]")
 _UNEVEN_SPACES = literal(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 _SYMBOL = literal("[#*$%&|<>]")
+_PLACE = (1 << 32) - 1
 
 
 def text_counts(text_column: str, *, window_words: int = 5) -> Column:
@@ -38,16 +39,21 @@ def text_counts(text_column: str, *, window_words: int = 5) -> Column:
 
 
 def _repeated_words(width: int) -> str:
-    """Sorting brings equal windows together. Each then adds its words, but for those of the one before it."""
-    members = ", ".join(f"words[place + {offset}]" for offset in range(width))
+    """Sorting brings equal windows together. Each then adds its words, but for those of the one before it.
+
+    Windows are first sorted as numbers, a hash above their place. Only those that share a hash are spelled out.
+    """
+    members = ", ".join(["words[place]", *(f"words[place + {offset}]" for offset in range(1, width))])
     openers = f"slice(words, 1, greatest(size(words) - {width - 1}, 0))"
-    windows = f"transform({openers}, (word, place) -> concat_ws(' ', {members}))"
-    ranked = "sort_array(transform(windows, (phrase, place) -> named_struct('phrase', phrase, 'place', place)))"
+    keys = f"sort_array(transform({openers}, (word, place) -> shiftleft(bigint(hash({members})), 32) | place))"
+    shares_hash = " OR ".join(f"shiftright(own ^ get(keyed, rank {side} 1), 32) = 0" for side in "-+")
+    suspects = let("keyed", keys, f"transform(filter(keyed, (own, rank) -> {shares_hash}), own -> int(own & {_PLACE}))")
+    spelled = struct_of(phrase=f"concat_ws(' ', {members})", place="place")
+    ranked = f"sort_array(transform({suspects}, place -> {spelled}))"
     has_twin = "own.phrase = get(ranked, rank - 1).phrase OR own.phrase = get(ranked, rank + 1).phrase"
     places = let("ranked", ranked, f"sort_array(filter(ranked, (own, rank) -> {has_twin}).place)")
     added = f"transform(places, (place, rank) -> least({width}, place - get(places, rank - 1)))"
-    covered = let("places", places, f"aggregate({added}, 0, (total, more) -> total + more)")
-    return let("windows", windows, f"if(size(array_distinct(windows)) = size(windows), 0, {covered})")
+    return let("places", places, f"aggregate({added}, 0, (total, more) -> total + more)")
 
 
 def judge_quality(

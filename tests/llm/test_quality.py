@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.jobs import quality_rules
-from ledgerloom.llm.quality import COUNTS, judge_quality, without_lines
+from ledgerloom.llm.quality import COUNTS, judge_quality, text_counts, without_lines
 from tests.llm import brute_force
 from tests.llm.samples import cluttered, documents, prose, tuples, with_odd_rows
 
@@ -21,6 +21,14 @@ def test_the_counts_equal_brute_force_on_samples_and_odd_rows(spark, corpus, sam
     assert sum(row.depleted for row in report) < 0.01 * len(report)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    windows = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    alike = windows.groupBy(F.expr("hash(word, 'b', 'c', 'd', 'e')")).agg(F.collect_list("word").alias("words"))
+    one, other = (f"{word} b c d e" for word in alike.where("size(words) = 2").first().words)
+    docs = documents(spark, [(1, f"{one} x {other}"), (2, f"{one} x {other} y {one}")])
+    assert tuples(docs.select("doc_id", text_counts("text")["n_repeat_words"])) == [(1, 0), (2, 10)]
+
+
 def test_lines_go_only_where_enough_distinct_texts_of_a_host_have_them(spark):
     notice = "all rights reserved by the made-up publisher since the year 1999 and for ever after"
     spellings = [notice, notice.upper(), f"  {notice.replace(' ', '\t ')}\r", notice.replace("1999", "2024")]
