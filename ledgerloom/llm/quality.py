@@ -63,6 +63,7 @@ def judge_quality(
     max_repeat_percent: int = 20,
     max_line_documents: int = 10,
     max_line_share: float = 0.01,
+    line_documents_ceiling: int = 100,
     min_share_left: float = 0.25,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -76,7 +77,8 @@ def judge_quality(
     - ``base_failed``: it has under ``min_words`` words, or over ``max_repeat_percent`` of them are repeats.
     - ``removed_lines``: the line numbers, from 0, that :func:`without_lines` is to take out. Lines are compared in
       lower case, with white space evened out and all digits alike. A line goes if it is in more than
-      ``max_line_documents`` documents of the host and also in more than ``max_line_share`` of them. Blank lines stay.
+      ``max_line_documents`` documents of the host and also in more than ``max_line_share`` of them. The share
+      spares no line that is in more than ``line_documents_ceiling``, however large the host. Blank lines stay.
     - ``depleted``: less than ``min_share_left`` of the characters of its lines remain.
     - ``kept``: it has neither failed nor been depleted.
 
@@ -86,7 +88,8 @@ def judge_quality(
     """
     key = row_key(id_column, host_column, text_column)
     lines = store(_hashed_lines(docs, key, text_column, host_column))
-    removed = lines.join(_boilerplate(lines, max_line_documents, max_line_share), ["line", "host"])
+    boilerplate = _boilerplate(lines, max_line_documents, max_line_share, line_documents_ceiling)
+    removed = lines.join(boilerplate, ["line", "host"])
     listed = removed.groupBy("doc", "doc_chars").agg(F.collect_set(F.struct("number", "chars")).alias("lines"))
     left = "aggregate(lines, doc_chars, (total, line) -> total - line.chars)"
     loss = struct_of(numbers="sort_array(lines.number)", depleted=f"{left} < {min_share_left:f} * doc_chars")
@@ -132,9 +135,10 @@ def _hashed_lines(docs: DataFrame, key: Column, text_column: str, host_column: s
     return sized.selectExpr("doc", "host", "content", "doc_chars", "inline(lines)").where("chars > 0")
 
 
-def _boilerplate(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """The (line, host) above both limits. Counts are combined by text first, which spreads a hot host or line."""
+def _boilerplate(lines: DataFrame, max_documents: int, max_share: float, ceiling: int) -> DataFrame:
+    """The (line, host) above the limits. Counts are combined by text first, which spreads a hot host or line."""
     hosts = store(lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents")))
     counts = lines.groupBy("line", "host").agg(F.count_distinct("content").alias("documents"))
     frequent = counts.where(F.col("documents") > max_documents).join(hosts, "host")
-    return store(frequent.where(F.col("documents") / F.col("host_documents") > max_share).select("line", "host"))
+    widespread = (F.col("documents") / F.col("host_documents") > max_share) | (F.col("documents") > ceiling)
+    return store(frequent.where(widespread).select("line", "host"))

@@ -56,6 +56,16 @@ def test_a_line_that_is_rare_for_the_size_of_its_host_stays(spark):
     assert judged.where("doc_id = 0").first().quality.removed_lines == [2]
 
 
+def test_a_footer_in_very_many_documents_goes_however_large_its_host(spark):
+    footer, at_the_limit = prose(1, 30), prose(2, 30)
+    rows = [(n, f"{prose(10 + n, 3)}\n{footer}") for n in range(101)]
+    rows += [(n, f"{prose(10 + n, 3)}\n{at_the_limit}") for n in range(101, 201)]
+    rows += [(n, prose(10 + n, 10)) for n in range(201, 20_200)]
+    judged = judge_quality(documents(spark, rows)).select("doc_id", "quality.*")
+    touched = judged.where("size(removed_lines) > 0 OR NOT kept").select("doc_id", "removed_lines", "depleted", "kept")
+    assert tuples(touched) == tuples((n, [1], True, False) for n in range(101))
+
+
 def test_the_report_shuffles_no_text(spark, sample_archive, capsys):
     quality_rules(spark, sample_archive).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
