@@ -220,7 +220,8 @@ class _TermCounts:
         """The lexicon that the examples of these folds support.
 
         A stem must be telling even without the commonest way to go on from it, or it would only be a
-        blunter form of that one. It then replaces the longer terms that it begins.
+        blunter form of that one. It then replaces the longer terms that it begins, except those that
+        allow more edits than it does: it would not match all their misspellings.
         """
         totals = self._totals[folds].sum(axis=0)
         counts = dict(zip(self._terms, map(tuple, self._counts[:, folds].sum(axis=1).tolist()), strict=True))
@@ -229,13 +230,15 @@ class _TermCounts:
             parent = text[:-1] if stem else text[: _STEM_CHARS[-1]]
             commonest[parent] = max(commonest.get(parent, own), own, key=lambda pair: pair[1])
 
-        terms, stems = [], set()
+        terms, stem_edits = [], {}
         for (text, stem), own in sorted(counts.items(), key=lambda item: (len(item[0][0]), not item[0][1])):
             others = np.subtract(own, commonest.get(text, 0)) if stem else own
-            lift, covered = _lift(*own, *totals, errors=3), any(text[:size] in stems for size in _STEM_CHARS)
+            lift, edits = _lift(*own, *totals, errors=3), Term(text).allowed_edits
+            covered = any(stem_edits.get(text[:size], -1) >= edits for size in _STEM_CHARS)
             if not covered and min(lift, _lift(*others, *totals, errors=2)) >= _LEAST_LIFT:
                 terms.append(Term(text, min(1.0, math.log(lift, _FULL_LIFT)), stem))
-                stems.update([text] * stem)
+                if stem:
+                    stem_edits[text] = edits
         return terms
 
 

@@ -65,6 +65,23 @@ def test_every_learned_term_is_caught_misspelled(spark):
     assert not any(map(lexicon.match, prose(1, 200).split()))
 
 
+@pytest.mark.parametrize(
+    ("root", "misspellings"),
+    [("zog", ["zugwick", "z*gfaxy"]), ("zogb", ["zugbwick", "z*gbfaxy"]), ("zogby", ["zugpywick", "z*g*yfaxy"])],
+)
+def test_words_are_caught_misspelled_in_a_root_that_allows_fewer_edits(spark, root, misspellings):
+    insults = [root + ending for ending in ("wick", "faxy", "chub")]
+    texts = [prose(n, 30) if n % 5 else f"{prose(n, 29)} {insults[n % 3]}" for n in range(1000)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(1000)], "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert any(term.stem and term.text == root for term in model.terms)
+    assert all(map(Lexicon(model.terms).match, misspellings))
+
+    probes = [f"{prose(1, 29)} {word}" for word in ("harmless", *misspellings)]
+    scores = dict(documents(spark, list(enumerate(probes))).select("doc_id", model.score("text")).collect())
+    assert min(scores[1], scores[2]) > scores[0]
+
+
 def test_context_tells_quotation_from_abuse_and_disguises_do_not_help(spark):
     in_rising_order = [
         "What a fine day.",
