@@ -106,7 +106,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "short_card",
-        clue="[0-9]{4}",
+        clue="[0-9]",
         pattern=r"[0-9](?:[\x20-]?[0-9])++",
         valid=_luhn(13, 15),
         score=0.3,
