@@ -1,16 +1,20 @@
 """Ready-made reports that apply one operator to a whole table of a corpus.
 
 A corpus is a folder of Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). The reports give digests
-in place of texts and ids, so that two runs can be compared without moving the corpus.
+(doc_id, toxic), ``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and ``benchmark``
+(item_id, text). The reports give digests in place of texts and ids, so that two runs can be compared without
+moving the corpus.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import literal, project
+from ledgerloom.llm.byte_pairs import BytePairs
 from ledgerloom.llm.corpus import read_table
+from ledgerloom.llm.hard_negatives import mine_hard_negatives, summarise_vectors
 from ledgerloom.llm.language import fit_languages
+from ledgerloom.llm.lexical_search import index_documents, rank_documents
 from ledgerloom.llm.neighbours import build_index, search_index
 from ledgerloom.llm.packing import list_pieces, pack_documents
 from ledgerloom.llm.personal_data import find_personal_data
@@ -120,6 +124,36 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_d
     )
 
 
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with a byte-level BPE, decode the ids again, and give the digests of both."""
+    tokenizer = BytePairs.load(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return project(
+        encoded.withColumn("decoded", tokenizer.decode("ids")),
+        "doc_id",
+        n_tokens="cast(size(ids) AS bigint)",
+        ids_sha256="sha2(array_join(cast(ids AS array<string>), ','), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, three hard negatives for each of its five best positives.
+
+    The mining is put to the test of noisy labels: rows whose id is divisible by 7 count under the next of ten.
+    """
+    noisy = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    index = summarise_vectors(read_table(spark, data_dir, "embeddings").withColumn("label", noisy), scale=256)
+    return mine_hard_negatives(index, F.col("id") % 50 == 0, positives=5, negatives=3, band_percent=(50, 95))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match it best by BM25, to see where it may have leaked."""
+    index = index_documents(read_table(spark, data_dir, "documents"))
+    ranked = rank_documents(index, read_table(spark, data_dir, "benchmark"), 50, id_column="item_id")
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document falls into one of several stable folds. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

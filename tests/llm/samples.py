@@ -1,6 +1,10 @@
 """Small corpora for the tests. All texts, addresses and numbers here are made up."""
 
 import random
+from pathlib import Path
+
+import duckdb
+import pyarrow.parquet as pq
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -56,3 +60,12 @@ def cluttered(df):
 def tuples(rows):
     """Rows, or those of a table, as a sorted list."""
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=repr)
+
+
+def by_sql(data_dir, statement):
+    """The sorted rows of a statement over the tables of a corpus."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "benchmark"):
+            if (path := Path(data_dir, f"{name}.parquet")).exists():
+                connection.register(name, pq.read_table(path))
+        return tuples(connection.sql(statement).fetchall())

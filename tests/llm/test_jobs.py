@@ -8,7 +8,8 @@ from tests.llm.samples import DOCUMENTS
 TABLES = {
     "documents": DOCUMENTS,
     "labels": "doc_id bigint, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
 COLUMNS = {
@@ -26,6 +27,10 @@ COLUMNS = {
     jobs.quality_rules: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, n_removed_lines bigint, depleted boolean",
     jobs.sentence_piece_round_trip: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    jobs.byte_pair_round_trip: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    jobs.hard_negatives: "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, "
+    "negative_score bigint",
+    jobs.ranked_search: "item_id bigint, rank int, doc_id bigint, score bigint",
 }
 
 
