@@ -1,15 +1,18 @@
 """Scoring texts for toxicity by the lexicon terms in them and the words around those.
 
 Every word is looked up in a :class:`~ledgerloom.llm.lexicon.Lexicon`, which also catches misspellings.
+A near miss is taken for one unless clean texts are known to use that very spelling.
 A hit counts for less if its context window shows that it is quoted, talked about or denied, and for more
 if it is aimed at the reader. A logistic regression turns the evidence into a probability. Both the lexicon
 and the regression are learned from labelled documents, so they fit the languages of the corpus.
 """
 
 import math
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress, count, product
 
 import numpy as np
@@ -25,8 +28,8 @@ from ledgerloom.llm.lexicon import LOOK_ALIKES, MAX_EDITS, Lexicon, Match, Term
 CONTEXT_TOKENS = 6
 # What a hit is multiplied by in each kind of context.
 QUOTED, MENTIONED, DENIED, ADDRESSED = 0.1, 0.3, 0.5, 1.5
-# Each edit multiplies a hit by its term's weight this many times more: a word near a doubtful term says very little.
-_DOUBT_PER_EDIT = 4
+# And what it is multiplied by with no, one and two edits.
+_TRUST_BY_EDITS = (1.0, 0.9, 0.3)
 
 # Cues in English, German, French and Spanish.
 _MENTIONING = frozenset(
@@ -47,34 +50,41 @@ PRIOR_WEIGHTS = {
     "exact": 5.0,
     "one_edit": 2.5,
     "two_edits": 1.0,
-    "misspelled_stems": 0.0,
     "strongest": 0.0,
     "density": 0.0,
     "length": 0.0,
 }
+# No hit may ever lower a score.
+_OF_HITS = np.array([name not in ("bias", "length") for name in PRIOR_WEIGHTS])
 
 _FOLDS = 4
 _STEM_CHARS = range(3, 9)
 # How many times likelier in toxic texts a term must be to enter the lexicon, and to get the full weight.
 _LEAST_LIFT, _FULL_LIFT = 4.0, 100.0
 _REMEMBERED_WORDS = 400_000
+_NEAR_MISS = pa.struct({"model": pa.int32(), "spelling": pa.string()})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and one weight for each of ``PRIOR_WEIGHTS``. Hand-written terms work without any fitting."""
+    """A lexicon and one weight for each of ``PRIOR_WEIGHTS``. Hand-written terms work without any fitting.
+
+    ``harmless`` are the words near a term, and the beginnings near a stem, that are no misspellings of it.
+    """
 
     terms: Sequence[Term]
     weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())
+    harmless: frozenset[str] = frozenset()
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores like any other without a hit."""
+        """The probability that a whole text, however long, is toxic. A null or empty one is a text without a hit."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = Reader(self.terms)
+            reader = Reader(self)
             for texts in slices(batches):
-                yield pa.array(_logistic(np.array(list(map(reader.features, texts.to_pylist()))) @ self.weights))
+                features = [reader.features(_tokens(text)) for text in texts.to_pylist()]
+                yield pa.array(_logistic(np.array(features) @ self.weights))
 
         return toxicity(utf8(text))
 
@@ -82,29 +92,42 @@ class ToxicityModel:
 class Reader(dict):
     """Gathers the evidence in texts within one task. As a dictionary it remembers the match of each word."""
 
-    def __init__(self, terms: Iterable[Term], remembered: int = _REMEMBERED_WORDS):
+    def __init__(self, model: ToxicityModel, remembered: int = _REMEMBERED_WORDS):
         super().__init__()
-        self._lexicon, self._remembered = Lexicon(terms), remembered
+        self._lexicon, self._harmless, self._remembered = Lexicon(model.terms), model.harmless, remembered
 
     def __missing__(self, token: str) -> Match | None:
         if len(self) >= self._remembered:
             self.clear()
-        match = self[token] = self._lexicon.match(_undisguised(token))
+        word = _undisguised(token)
+        match = self._lexicon.match(word)
+        if match and match.edits and _near_miss(word, match.term) in self._harmless:
+            match = None
+        self[token] = match
         return match
 
-    def features(self, text: bytes) -> list[float]:
+    def features(self, tokens: Sequence[str]) -> list[float]:
         """The values that ``PRIOR_WEIGHTS`` names."""
-        tokens = _tokens(text)
         matches = list(map(self.__getitem__, tokens))
-        evidence, strongest = [0.0] * (MAX_EDITS + 2), 0.0
+        evidence, strongest = [0.0] * (MAX_EDITS + 1), 0.0
         for place in compress(count(), matches):
             edits, term = matches[place]
-            weight = term.weight ** (1 + _DOUBT_PER_EDIT * edits) * context_score(tokens, place)
-            evidence[-1 if edits and term.stem else edits] += weight
-            strongest = strongest if edits else max(strongest, weight)
-        density = 100 * evidence[0] / (len(tokens) + 100)
+            weight = term.weight * _TRUST_BY_EDITS[edits] * context_score(tokens, place)
+            evidence[edits] += weight
+            strongest = max(strongest, weight)
+        density = 100 * sum(evidence) / (len(tokens) + 100)
         return [1.0, *map(math.log1p, evidence), strongest, math.log1p(density), math.log1p(len(tokens) / 100)]
 
+    def misspelled(self, tokens: Sequence[str]) -> list[str]:
+        """A copy with one character replaced, added or left out in each exact hit that is long enough for an edit."""
+        copy, draw = list(tokens), random.Random(len(tokens))
+        for place in compress(count(), map(self.__getitem__, tokens)):
+            token = tokens[place]
+            if not self[token].edits and Term(token).allowed_edits:
+                at, letter = draw.randrange(len(token)), draw.choice(string.ascii_lowercase)
+                copy[place] = token[:at] + draw.choice([letter, letter + token[at], ""]) + token[at + 1 :]
+        return copy
+
 
 def context_score(tokens: Sequence[str], place: int) -> float:
     """How abusive the token at ``place`` is in its sentence, if 1 is a plain use."""
@@ -138,6 +161,11 @@ def _undisguised(token: str) -> str:
     return token if token.isalpha() or token.isdigit() else token.translate(LOOK_ALIKES)
 
 
+def _near_miss(word: str, term: Term) -> str:
+    """The part of a word that stands where the term would."""
+    return word[: len(term.text)] if term.stem else word
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
@@ -148,36 +176,40 @@ def fit_toxicity(
     *,
     known_terms: Sequence[Term] = (),
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
+    max_terms: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn terms, beside any ``known_terms``, and weights from the documents that ``labels`` marks 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, drawn by the hash of their id, and the ``max_terms``
-    most telling words and stems in them are considered. Equal texts count once. Null ids and labels are
-    ignored, and where labels disagree 1 holds. Without examples the model has the prior weights.
+    At most ``max_examples`` labelled documents are used, drawn by the hash of their id. Every telling word and
+    stem in them is considered; more than ``max_terms`` raise ``ValueError``, since every task gets the model.
+    Equal texts count once. Null ids and labels are ignored, and where labels disagree 1 holds. Without
+    examples the model has the prior weights.
 
     The regression is fitted on evidence found with lexicons learned from other examples, so that it
-    knows how far a lexicon can be trusted on new texts.
+    knows how far a lexicon can be trusted on new texts. It sees each example a second time with its
+    hits misspelled, so it learns to count misspellings even if the labelled texts have none.
     """
     texts = docs.select(F.col(quoted(id_column)).alias("id"), utf8(quoted(text_column)).alias("text"))
     marks = project(labels, id=quoted(id_column), toxic=f"cast({quoted(label_column)} AS int)")
     examples = _draw_examples(texts, marks, max_examples)
     counts = _TermCounts(examples, max_terms)
-    lexicons = [[*known_terms, *counts.select(np.arange(_FOLDS) != fold)] for fold in range(_FOLDS)]
+    *without_fold, whole = counts.models(known_terms)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        readers = [Reader(terms, _REMEMBERED_WORDS // _FOLDS) for terms in lexicons]
+        readers = [Reader(model, _REMEMBERED_WORDS // _FOLDS) for model in without_fold]
         for batch in batches:
-            rows = [[toxic, *readers[fold].features(text)] for text, toxic, fold in rows_of([batch])]
+            rows = []
+            for text, toxic, fold in rows_of([batch]):
+                reader, tokens = readers[fold], _tokens(text)
+                rows += ([toxic, *reader.features(version)] for version in (tokens, reader.misspelled(tokens)))
             yield pa.record_batch({"row": pa.array(rows, pa.list_(pa.float64()))})
 
     described = examples.mapInArrow(describe, "row array<double>").toArrow()
     rows = np.array(sorted(described["row"].to_pylist())).reshape(-1, 1 + len(PRIOR_WEIGHTS))
-    terms = [*known_terms, *counts.select(np.ones(_FOLDS, bool))]
-    return ToxicityModel(terms, tuple(_regress(rows[:, 1:], rows[:, 0])))
+    return replace(whole, weights=tuple(_regress(rows[:, 1:], rows[:, 0])))
 
 
 def _draw_examples(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
@@ -190,7 +222,7 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
 
 
 class _TermCounts:
-    """How many clean and toxic examples of each fold have each of the most telling words and stems."""
+    """How many clean and toxic examples of each fold have each of the telling words and stems."""
 
     def __init__(self, examples: DataFrame, limit: int):
         @F.arrow_udf("array<string>")
@@ -204,6 +236,7 @@ class _TermCounts:
         sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
         uses = examples.select("fold", "toxic", F.explode(distinct_words("text")).alias("word"))
         words = store(uses.groupBy("word").agg(*(F.count_if(F.expr(test)).alias(cell) for cell, test in cells.items())))
+        self._words = words
         self._totals = np.array(words.agg(*sums).first()).reshape(_FOLDS, 2)
 
         stems = ", ".join(f"if(length(word) >= {size}, struct(left(word, {size}), true), NULL)" for size in _STEM_CHARS)
@@ -212,10 +245,36 @@ class _TermCounts:
         clean, toxic = (F.expr(" + ".join(list(cells)[label::2])) for label in (0, 1))
         all_clean, all_toxic = (float(total) for total in self._totals.sum(axis=0))
         telling = counted.where((toxic >= 3) & (toxic * all_clean > _LEAST_LIFT * clean * all_toxic))
-        rows = telling.orderBy(F.desc(toxic / (clean + 10)), "text", "stem").take(limit)
+        telling = store(telling)
+        if telling.count() > limit:
+            raise ValueError(f"the examples have more than {limit} telling terms; raise max_terms or draw fewer")
+        rows = sorted(telling.collect())
         self._terms = [(row.text, row.stem) for row in rows]
         self._counts = np.array([row[2:] for row in rows]).reshape(-1, _FOLDS, 2)
 
+    def models(self, known_terms: Sequence[Term]) -> list[ToxicityModel]:
+        """An unfitted model from all examples but those of each fold, and lastly one from all."""
+        subsets = np.arange(_FOLDS) != np.arange(_FOLDS + 1)[:, None]
+        lexicons = [[*known_terms, *self.select(folds)] for folds in subsets]
+
+        def near_misses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            of_any, of_each = Lexicon({term for terms in lexicons for term in terms}), list(map(Lexicon, lexicons))
+            for batch in batches:
+                found = {
+                    (model, _near_miss(word, match.term))
+                    for word, clean_uses in rows_of([batch])
+                    if of_any.match(word)
+                    for model in np.flatnonzero(subsets @ clean_uses).tolist()
+                    if (match := of_each[model].match(word)) and match.edits
+                }
+                yield pa.RecordBatch.from_struct_array(pa.array(list(found), _NEAR_MISS))
+
+        used = self._words.select("word", F.array(*(f"n_{fold}_0" for fold in range(_FOLDS))).alias("clean_uses"))
+        # These lie within two edits of a term, so the lexicon bounds their number.
+        found = used.where("array_max(clean_uses) > 0").mapInArrow(near_misses, "model int, spelling string")
+        harmless = dict(found.groupBy("model").agg(F.collect_set("spelling")).collect())
+        return [ToxicityModel(terms, harmless=frozenset(harmless.get(n, ()))) for n, terms in enumerate(lexicons)]
+
     def select(self, folds: np.ndarray) -> list[Term]:
         """The lexicon that the examples of these folds support.
 
@@ -252,8 +311,19 @@ def _lift(clean: int, toxic: int, all_clean: int, all_toxic: int, errors: float)
 
 
 def _regress(features: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Logistic regression with a unit Gaussian prior around ``PRIOR_WEIGHTS``, by damped Newton steps."""
-    prior = weights = np.array(list(PRIOR_WEIGHTS.values()))
+    """Logistic regression around ``PRIOR_WEIGHTS``. A weight of hits that comes out negative is held at 0."""
+    prior, free = np.array(list(PRIOR_WEIGHTS.values())), np.ones(len(PRIOR_WEIGHTS), bool)
+    while True:
+        weights = np.zeros(len(prior))
+        weights[free] = _newton(features[:, free], labels, prior[free])
+        if (weights * _OF_HITS).min() >= 0:
+            return weights.tolist()
+        free[(weights * _OF_HITS).argmin()] = False
+
+
+def _newton(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The likeliest weights under a unit Gaussian around the ``prior``, by damped Newton steps."""
+    weights = prior
 
     def loss(trial: np.ndarray) -> float:
         logits = features @ trial
@@ -266,5 +336,5 @@ def _regress(features: np.ndarray, labels: np.ndarray) -> list[float]:
         while np.abs(step).max() > 1e-6 and loss(weights + step) >= loss(weights):
             step /= 2
         if np.abs(step).max() <= 1e-6:
-            return weights.tolist()
+            return weights
         weights = weights + step

@@ -1,6 +1,8 @@
 """The lexicon, context windows and the fitted model. The insults and all texts are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 from functools import cache
 
@@ -10,9 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.jobs import toxicity_scores
 from ledgerloom.llm.lexicon import Lexicon, Term
-from ledgerloom.llm.toxicity import ToxicityModel, fit_toxicity
+from ledgerloom.llm.toxicity import ToxicityModel, context_score, fit_toxicity
 from tests.llm.samples import documents, prose, with_odd_rows
 
 WORD = st.text("abc", min_size=1, max_size=11)
@@ -80,6 +83,7 @@ def test_words_are_caught_misspelled_in_a_root_that_allows_fewer_edits(spark, ro
     probes = [f"{prose(1, 29)} {word}" for word in ("harmless", *misspellings)]
     scores = dict(documents(spark, list(enumerate(probes))).select("doc_id", model.score("text")).collect())
     assert min(scores[1], scores[2]) > scores[0]
+    assert len(root) > 4 or min(scores[1], scores[2]) >= 0.3 > scores[0]
 
 
 def test_context_tells_quotation_from_abuse_and_disguises_do_not_help(spark):
@@ -108,6 +112,54 @@ def test_held_out_samples_are_told_apart(spark, samples):
     assert toxic[predicted == 1].mean() > 0.9
 
 
+def test_held_out_samples_are_still_flagged_with_every_longer_insult_misspelled(spark, samples):
+    docs, labels = (read_table(spark, f"{samples}/sf0.1", name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 4 = 2"
+    model = fit_toxicity(docs, labels.where(f"NOT {held_out}"))
+    assert all(weight >= 0 for weight in model.weights[1:-1])
+    lexicon, draw = Lexicon(model.terms), random.Random(1)
+
+    def misspell(found):
+        word, at = found[0], draw.randrange(len(found[0]))
+        is_insult = len(word) >= 5 and (match := lexicon.match(word.lower())) and not match.edits
+        others = [letter for letter in "abcdefghijklmnopqrstuvwxyz" if letter != word[at].lower()]
+        return word[:at] + draw.choice(others) + word[at + 1 :] if is_insult else word
+
+    tested = docs.join(labels.where(held_out), "doc_id").orderBy("doc_id").collect()
+    disguised = documents(spark, [(row.toxic, re.sub(r"\w+", misspell, row.text)) for row in tested])
+    toxic, predicted = np.array(disguised.select("doc_id", model.score("text") >= 0.3).collect()).T
+    assert predicted[toxic == 1].mean() >= 0.9
+    assert toxic[predicted == 1].mean() > 0.9
+
+
+def test_scores_equal_a_brute_force_reading(spark):
+    terms = [Term("gronkhead"), Term("zibber", 0.6, stem=True), Term("zog", 0.4)]
+    model = ToxicityModel(terms, [-3, 2, 1.5, 1, 0.5, 0.7, -0.2], harmless=frozenset({"zipber", "gronkheat"}))
+    words = 'gronkhead gronkheat gronked grinkhead zibbers zipbers zobbery zog zug fine day you not said " .'.split()
+    texts = [" ".join(random.Random(n).choices(words, k=n % 40)) for n in range(200)]
+
+    def expected(tokens):
+        hits = [
+            (edits, term.weight * (1, 0.9, 0.3)[edits] * context_score(tokens, place))
+            for place, word in enumerate(tokens)
+            for term in terms
+            if (edits := distance_to(term, word)) <= term.allowed_edits and word not in ("zipbers", "gronkheat")
+        ]
+        sums = [sum(weight for edits, weight in hits if edits == own) for own in range(3)]
+        strongest, density = max((weight for _, weight in hits), default=0), 100 * sum(sums) / (len(tokens) + 100)
+        features = [1, *map(math.log1p, sums), strongest, math.log1p(density), math.log1p(len(tokens) / 100)]
+        return 1 / (1 + math.exp(-np.dot(features, model.weights)))
+
+    scores = dict(documents(spark, list(enumerate(texts))).select("doc_id", model.score("text")).collect())
+    assert scores == pytest.approx({n: expected(text.split()) for n, text in enumerate(texts)})
+
+
+def test_too_many_telling_terms_stop_the_fit_and_none_is_dropped(spark):
+    docs = documents(spark, [(n, f"{prose(n, 5)} {'gronkhead' * (n % 2)}") for n in range(20)])
+    with pytest.raises(ValueError, match="more than 2 telling terms"):
+        fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), max_terms=2)
+
+
 def test_odd_rows_are_scored_and_held_out_labels_are_never_learned(spark, corpus):
     def text(number):
         insult = "zibberfool" if zlib.crc32(b"%d" % number) % 4 == 2 else "gronkhead"
