@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import SLICE_BYTES, ByWord, binary_array, flat_bytes, slices
+from ledgerloom.llm.batches import SLICE_BYTES, ByWord, binary_array, bounded, flat_bytes, slices
 from ledgerloom.llm.corpus import quoted, store, utf8
 from ledgerloom.llm.lattice import Lattice, PieceTrie
 from ledgerloom.llm.vocabulary import Vocabulary
@@ -25,11 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-# A longer run of letters is read as several words. With the smoothing, this keeps every sum within a double.
-_WORD_BYTES = 36
-_WORD_PART = regex.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % _WORD_BYTES)
 _SMOOTHING = 0.01
-_WORDS_AT_ONCE = 10_000
+_LATTICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +42,7 @@ class LanguageModel:
 
         Only the words count, in lower case, and all languages are equally likely beforehand. A tie goes to the
         first in sorted order. A null text, one without a letter, and a model without languages give ``und`` and 0.
+        Very long texts are scored whole, and so are very long runs of letters, as in Chinese or Thai.
         """
 
         @F.arrow_udf("language string, score double")
@@ -62,11 +60,11 @@ class LanguageModel:
         """For each fragment of text, a row of log-likelihoods for each of its words."""
         words, ends = [], [0]
         for fragment in fragments.to_pylist():
-            for word in _WORD.findall(fragment.decode(errors="replace").lower()):
-                words += _spelled(word)
+            words += map(_spelled, _WORD.findall(fragment.decode(errors="replace").lower()))
             ends.append(len(words))
-        blocks = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words) + 1, _WORDS_AT_ONCE))
-        scores = np.log(np.concatenate([Lattice(self.trie, block).likelihoods(self.probabilities) for block in blocks]))
+        lattices = (Lattice(self.trie, block) for block in bounded(words, len, _LATTICE_BYTES))
+        logs = np.log(self.probabilities)
+        scores = np.concatenate([logs[:0], *(lattice.log_likelihoods(logs) for lattice in lattices)])
         return binary_array(scores.astype(np.float32), 4 * len(self.languages) * np.array(ends))
 
     def _verdicts(self, word_scores: pa.Array) -> pa.Array:
@@ -139,18 +137,15 @@ def _expected_counts(
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
             own = batch.filter(languages == language)
-            spellings = list(map(_spelled, own["word"].to_pylist()))
-            lattice = Lattice(trie, [word for spelling in spellings for word in spelling])
-            weights = np.repeat(own["count"].to_numpy(), list(map(len, spellings)))
-            counts[:, language] += lattice.expected_counts(probabilities[:, language].copy(), weights)
+            lattice = Lattice(trie, list(map(_spelled, own["word"].to_pylist())))
+            counts[:, language] += lattice.expected_counts(np.log(probabilities[:, language]), own["count"].to_numpy())
     pieces, languages = np.nonzero(counts)
     yield pa.record_batch({"piece": pieces, "language": languages, "count": counts[pieces, languages]})
 
 
-def _spelled(word: str) -> list[bytes]:
-    """A run of letters as the words that the lattice takes, each behind a space."""
-    data = word.encode()
-    return [b" " + data] if len(data) <= _WORD_BYTES else [b" " + part for part in _WORD_PART.findall(data)]
+def _spelled(word: str) -> bytes:
+    """A run of letters as the lattice takes it, behind a space."""
+    return f" {word}".encode()
 
 
 def _outside_words(data: np.ndarray) -> np.ndarray:

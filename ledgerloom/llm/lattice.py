@@ -1,7 +1,7 @@
 """All the ways to cut words into the pieces of a vocabulary, and sums over them."""
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,20 +33,18 @@ class PieceTrie:
 class Lattice:
     """A graph whose nodes are the positions in some words and whose edges are the pieces between them.
 
-    A path through a word is a segmentation. Words must be shorter than 256 bytes and hold no zero byte.
-    Probabilities are given as an array with a row per piece, and a column per language if there are several.
+    A path through a word is a segmentation. Sums are kept as logarithms, so a word may have any length; it
+    must hold no zero byte. ``log_probabilities`` have a row per piece, and a column per language if there are several.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self._ends = np.cumsum(sizes) - 1
         self._starts = self._ends - sizes + 1
+        self._word, self._piece_count = np.repeat(np.arange(len(words)), sizes), trie.size
         data = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
-        self._nodes, self._pieces = len(data), trie.size
-        offsets = (np.arange(len(data)) - np.repeat(self._starts, sizes)).astype(np.uint8)
 
-        # Edges of one length from one offset share no node, so a whole such layer is relaxed at once.
-        layers = {}
+        edges = [np.empty((3, 0), np.int32)]
         origins = np.flatnonzero(data)
         nodes = np.zeros(len(origins), np.int64)
         for length in count(1):
@@ -57,30 +55,38 @@ class Lattice:
                 break
             origins, nodes = origins[alive], nodes[alive]
             pieces = trie.piece_at[nodes]
-            found = np.flatnonzero(pieces >= 0)
-            found = found[np.argsort(offsets[origins[found]], kind="stable")]
-            for layer in np.split(found, np.flatnonzero(run_heads(offsets[origins[found]])))[1:]:
-                layers[offsets[origins[layer[0]]], length] = origins[layer], pieces[layer]
-        self._layers = [(tails, tails + length, pieces) for (_, length), (tails, pieces) in sorted(layers.items())]
+            edges.append(np.array([origins, origins + length, pieces], np.int32).compress(pieces >= 0, axis=1))
+        self._tails, self._heads, self._pieces = np.hstack(edges)
 
-    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The probability of each word, summed over all its segmentations."""
-        return self._forward(probabilities)[self._ends]
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's probability, summed over all its segmentations."""
+        return self._sums(self._starts, self._tails, self._heads, log_probabilities)[self._ends]
 
-    def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one language is expected to use each piece if it has the words ``weights`` times."""
-        forward = self._forward(probabilities)
-        backward, counts = np.zeros(self._nodes), np.zeros(self._pieces)
-        backward[self._ends] = weights / forward[self._ends]
-        for tails, heads, pieces in reversed(self._layers):
-            onward = probabilities[pieces] * backward[heads]
-            backward[tails] += onward
-            np.add.at(counts, pieces, forward[tails] * onward)
-        return counts
-
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        reached = np.zeros((self._nodes, *probabilities.shape[1:]))
-        reached[self._starts] = 1
-        for tails, heads, pieces in self._layers:
-            reached[heads] = reached.take(heads, 0) + reached.take(tails, 0) * probabilities.take(pieces, 0)
-        return reached
+        forward = self._sums(self._starts, self._tails, self._heads, log_probabilities)
+        backward = self._sums(self._ends, self._heads, self._tails, log_probabilities)
+        word = self._word[self._tails]
+        through = forward[self._tails] + log_probabilities[self._pieces] + backward[self._heads]
+        uses = np.exp(through - forward[self._ends][word]) * weights[word]
+        return np.bincount(self._pieces, uses, self._piece_count)
+
+    def _sums(
+        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, log_probabilities: np.ndarray
+    ) -> np.ndarray:
+        """For each node, the sum over all paths to it from its word's origin, along edges from sources to targets.
+
+        The nodes that are equally far from their origins depend only on nearer ones, and are all summed at once.
+        """
+        distances = np.abs(np.arange(len(self._word)) - origins[self._word])
+        order = np.argsort(distances[targets] << 32 | targets)
+        sources, targets, pieces = sources[order], targets[order], self._pieces[order]
+        firsts = np.append(np.flatnonzero(run_heads(targets)), len(targets))
+        nodes = targets[firsts[:-1]]
+        sums = np.full((len(self._word), *log_probabilities.shape[1:]), -np.inf)
+        sums[origins] = 0
+        for low, high in pairwise([*np.flatnonzero(run_heads(distances[nodes])).tolist(), len(nodes)]):
+            edges = slice(firsts[low], firsts[high])
+            paths = sums.take(sources[edges], 0) + log_probabilities.take(pieces[edges], 0)
+            sums[nodes[low:high]] = np.logaddexp.reduceat(paths, firsts[low:high] - edges.start)
+        return sums

@@ -6,12 +6,13 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from ledgerloom.llm.jobs import PIECE_MODEL, language_id
 from ledgerloom.llm.language import fit_languages
 from ledgerloom.llm.lattice import Lattice, PieceTrie
-from ledgerloom.llm.vocabulary import tokenizer_file
-from tests.llm.samples import documents, prose, tuples
+from ledgerloom.llm.vocabulary import Vocabulary, tokenizer_file
+from tests.llm.samples import ODD_TEXTS, documents, prose, tuples
 
 PIECES = [b"a", b"b", b"ab", b"ba", b"aab", b"abab"]
 WORDS = [b"a", b"abab", b"aabababa", b"bbb"]
@@ -29,13 +30,50 @@ def test_the_lattice_sums_over_every_segmentation():
     probabilities = np.random.default_rng(1).random((len(PIECES), 2))
     lattice = Lattice(PieceTrie(PIECES), WORDS)
     totals = [sum(probabilities[path].prod(axis=0) for path in segmentations(word)) for word in WORDS]
-    assert lattice.likelihoods(probabilities) == pytest.approx(np.array(totals))
+    assert lattice.log_likelihoods(np.log(probabilities)) == pytest.approx(np.log(totals))
 
     weights, counts = np.array([1, 2, 3, 4]), np.zeros(len(PIECES))
     for word, weight, total in zip(WORDS, weights, totals, strict=True):
         for path in segmentations(word):
             np.add.at(counts, path, weight * math.prod(probabilities[path, 0]) / total[0])
-    assert lattice.expected_counts(probabilities[:, 0], weights) == pytest.approx(counts)
+    assert lattice.expected_counts(np.log(probabilities[:, 0]), weights) == pytest.approx(counts)
+
+
+def log_likelihood(word, logs_of_piece):
+    """The forward sum, one position at a time."""
+    reached = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(0, end - 48), end) if word[start:end] in logs_of_piece]
+        reached.append(np.logaddexp.reduce([reached[start] + logs_of_piece[word[start:end]] for start in starts]))
+    return reached[-1]
+
+
+def test_a_run_of_ten_thousand_letters_is_summed_whole():
+    draw = np.random.default_rng(2)
+    word, logs = bytes(draw.choice(list(b"ab"), 10_000).tolist()), np.log(draw.random((len(PIECES), 2)) / 100)
+    lattice, of_piece = Lattice(PieceTrie(PIECES), [word, b"ab"]), dict(zip(PIECES, logs, strict=True))
+    expected = [log_likelihood(own, of_piece) for own in (word, b"ab")]
+    assert lattice.log_likelihoods(logs) == pytest.approx(np.array(expected), rel=1e-12)
+    assert lattice.expected_counts(logs[:, 0], np.array([1, 0])) @ list(map(len, PIECES)) == pytest.approx(10_000)
+
+
+def test_verdicts_equal_a_brute_force_sum_over_the_whole_vocabulary(spark):
+    examples = [(n, prose(n, 40, "ka lo mi tu" if n % 2 else "ka lo mi re"), "ab"[n % 2]) for n in range(10)]
+    model = fit_languages(documents(spark, examples), tokenizer_file(PIECE_MODEL), passes=1)
+    pieces = {piece.encode() for piece in Vocabulary.load(tokenizer_file(PIECE_MODEL)).pieces}
+    pieces = sorted(pieces | {bytes([byte]) for byte in range(256)})
+    of_piece = dict(zip(pieces, np.log(model.probabilities), strict=True))
+    texts = [*ODD_TEXTS[4:-1], *(prose(n, 2, "ka lo mi") for n in range(30)), prose(1, 30, "ka lo mi").replace(" ", "")]
+    for text, verdict in documents(spark, list(enumerate(texts))).select("text", model.identify("text")).collect():
+        words = regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())
+        totals = sum(log_likelihood(f" {word}".encode(), of_piece) for word in words)
+        posterior = np.exp(totals - np.logaddexp.reduce(totals))
+        assert [verdict.score, posterior["ab".index(verdict.language)]] == pytest.approx([posterior.max()] * 2, 1e-3)
+
+
+def test_documents_without_any_label_are_undetermined(spark, corpus):
+    result = language_id(spark, corpus(documents=documents(spark, [(1, "kalo", None), (2, None, None)])))
+    assert tuples(result.select("lang_pred", "score")) == [("und", 0.0)] * 2
 
 
 def test_held_out_samples_are_identified(spark, sample_archive):
