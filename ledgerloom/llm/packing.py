@@ -1,14 +1,14 @@
 """Packing tokenised documents into training sequences with little padding.
 
 Each task tokenises its own documents and packs them a few million tokens at a time, so nothing is
-shuffled. A document is first cut into whole sequences. Karmarkar-Karp differencing then deals the
-remainders into as few near-equal windows as could hold them. Since it evens windows out with its smallest
-items, what stands over is cut off and dealt again a few times. Whenever the capacity is still exceeded,
-the number of windows rises and all starts anew.
+shuffled. All cuts are made first, and only in documents above the capacity: into whole sequences and a tail,
+from which a few small fillers are taken. Karmarkar-Karp differencing then deals those and the other documents
+into as few near-equal windows as could hold them. Whenever the capacity is exceeded, the number of
+windows rises and they are dealt anew.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -46,7 +46,7 @@ def pack_documents(
     *,
     end_id: int,
     capacity: int = 2048,
-    trims: int = 2,
+    filler_tokens: Sequence[int] = (64, 32, 16),
     group_tokens: int = 4_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -55,7 +55,9 @@ def pack_documents(
 
     The columns are ``sequence_id`` (unique, with gaps), ``ids`` (binary of ``ID_TYPE``, not yet padded) and
     ``pieces``: doc_id, start (in the document), length, doc_tokens and offset (in the sequence). Every id
-    lies in exactly one piece. With no ``trims`` only documents above the capacity are cut, for more padding.
+    lies in exactly one piece, and a document that fits a sequence is never cut. Differencing evens windows out with
+    its smallest items, so the tails of longer documents give each window a piece of each of the ``filler_tokens``.
+    With none of those the tails stay whole, for a few percent of padding.
 
     A null or empty text is just the end id. Repeated rows are each packed, a null id stays null, and other
     columns are left out. Pieces of equal length are dealt in the order of the input, so the same
@@ -71,7 +73,7 @@ def pack_documents(
         next_id = first["partition"][0].as_py() << 32
         tokenised = _tokenise(chain([first], batches), tokenizer, ending)
         for group in bounded(tokenised, lambda doc: len(doc[1]), ID_BYTES * group_tokens):
-            sequences = plan_sequences([len(ids) // ID_BYTES for _, ids in group], capacity, trims)
+            sequences = plan_sequences([len(ids) // ID_BYTES for _, ids in group], capacity, filler_tokens)
             for start in range(0, len(sequences), _SEQUENCES_PER_BATCH):
                 yield _assemble(group, sequences[start : start + _SEQUENCES_PER_BATCH], next_id + start)
             next_id += len(sequences)
@@ -100,38 +102,32 @@ def padded(ids: Column | str, *, pad_id: int, capacity: int = 2048) -> Column:
     return F.coalesce(F.when(F.bit_count(size) != 1, filled), ids)
 
 
-def plan_sequences(lengths: list[int], capacity: int, trims: int) -> list[list[Piece]]:
+def plan_sequences(lengths: list[int], capacity: int, filler_tokens: Sequence[int] = ()) -> list[list[Piece]]:
     """Cut documents of these ``lengths`` into pieces and list those of each sequence."""
     whole, remainders = [], []
     for doc, length in enumerate(lengths):
         rest = length % capacity
         whole += ([Piece(doc, start, capacity)] for start in range(0, length - rest, capacity))
         if rest:
-            remainders.append([Piece(doc, length - rest, rest)])
+            remainders.append(Piece(doc, length - rest, rest))
 
-    count, rise = math.ceil(sum(lengths) / capacity) - len(whole), 1
+    count = math.ceil(sum(lengths) / capacity) - len(whole)
+    items = list(_with_fillers(remainders, [*filler_tokens] * count))
     while True:
-        items = remainders
-        for _ in range(trims + 1):
-            dealt = balance([sum(piece.length for piece in item) for item in items], count)
-            windows = [sorted(piece for item in members for piece in items[item]) for _, members in dealt]
-            if all(load <= capacity for load, _ in dealt):
-                return whole + sorted(windows)
-            items = [item for window in windows for item in _trimmed(window, capacity)]
-        count, rise = count + rise, 2 * rise
-
-
-def _trimmed(window: list[Piece], capacity: int) -> list[list[Piece]]:
-    """What fits of a window as one item, and each offcut as another. The longest pieces are the ones to be cut."""
-    fitting, offcuts, room = [], [], capacity
-    for doc, start, length in sorted(window, key=lambda piece: piece.length):
-        taken = min(length, room)
-        room -= taken
-        if taken:
-            fitting.append(Piece(doc, start, taken))
-        if taken < length:
-            offcuts.append([Piece(doc, start + taken, length - taken)])
-    return [fitting, *offcuts]
+        dealt = balance([piece.length for piece in items], count)
+        overflow = max((load for load, _ in dealt), default=0) - capacity
+        if overflow <= 0:
+            return whole + sorted(sorted(items[item] for item in members) for _, members in dealt)
+        count += 1 + count * overflow // (2 * capacity)
+
+
+def _with_fillers(remainders: list[Piece], wanted: list[int]) -> Iterator[Piece]:
+    """The remainders, with pieces of the ``wanted`` sizes cut off the ends of those that are tails."""
+    for doc, start, length in remainders:
+        while start and wanted and length > wanted[-1]:
+            length -= wanted[-1]
+            yield Piece(doc, start + length, wanted.pop())
+        yield Piece(doc, start, length)
 
 
 def _tokenise(

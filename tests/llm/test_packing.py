@@ -43,14 +43,16 @@ def test_differencing_equals_the_textbook_form(windows):
 
 
 def test_the_window_count_rises_until_the_capacity_holds():
-    assert len(plan_sequences([6, 6, 6], capacity=10, trims=0)) == 3
-    assert len(plan_sequences([6, 6, 6], capacity=10, trims=1)) == 2
+    assert len(plan_sequences([6, 6, 6], capacity=10, filler_tokens=[3])) == 3
+    assert len(plan_sequences([6, 6, 16], capacity=10)) == 4
+    assert len(plan_sequences([6, 6, 16], capacity=10, filler_tokens=[3])) == 3
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 16), st.integers(0, 2))
-def test_every_token_is_planned_once_and_no_sequence_overflows(lengths, capacity, trims):
-    sequences = plan_sequences(lengths, capacity, trims)
+@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 16), st.lists(st.integers(1, 4), max_size=2))
+def test_every_token_is_planned_once_and_no_sequence_overflows(lengths, capacity, fillers):
+    sequences = plan_sequences(lengths, capacity, fillers)
+    assert all(own == lengths[doc] or lengths[doc] > capacity for pieces in sequences for doc, _, own in pieces)
     assert all(0 < sum(piece.length for piece in pieces) <= capacity for pieces in sequences)
     placed = [(doc, start + at) for pieces in sequences for doc, start, length in pieces for at in range(length)]
     assert sorted(placed) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
