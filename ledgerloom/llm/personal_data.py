@@ -1,4 +1,4 @@
-"""Finding and masking personal data, in Spark SQL alone and without a shuffle.
+"""Finding and masking personal data and secrets, in Spark SQL alone and without a shuffle.
 
 A regular expression proposes spans, a checksum or another validator confirms them, and words
 nearby raise or lower their score.
@@ -55,12 +55,22 @@ def _mod_97() -> str:
     return let("compact", "replace(found, ' ', '')", f"length(compact) BETWEEN 15 AND 34 AND {remainder} = 1")
 
 
+def _looks_random(least_bits: float) -> str:
+    """Letters and digits mixed, with a Shannon entropy of at least that many bits per character."""
+    share = "(length(found) - length(replace(found, symbol))) / length(found)"
+    shares = f"transform(array_distinct(split(found, '')), symbol -> {share})"
+    entropy = f"aggregate({shares}, 0D, (bits, share) -> bits - share * log2(share))"
+    return f"digits <> '' AND found RLIKE '[A-Za-z]' AND {entropy} >= {least_bits}"
+
+
+_SECRET_WORDS = ("token", "key", "apikey", "secret", "password", "passwd", "bearer", "credential", "authorization")
+_DIGEST_WORDS = ("commit", "checksum", "sha", "digest", "public")
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 _SERIAL_WORDS = ("order", "invoice", "serial", "tracking", "isbn")
 
 # Possessive quantifiers and look-behinds keep the patterns linear, and off the stack, on endless digits or letters.
-# The first five kinds score at least 0.5 whatever their context; the others reach that only with support.
+# Kinds that start at 0.7 or more score at least 0.5 in any context; the others reach that only with support.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -131,6 +141,32 @@ RECOGNIZERS = (
         supporting=("ssn", "social security", "taxpayer"),
         doubting=_SERIAL_WORDS,
     ),
+    Recognizer(
+        "secret",
+        clue="[0-9]",
+        pattern=r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        valid=_looks_random(3.0),
+        score=0.4,
+        supporting=_SECRET_WORDS,
+        doubting=_DIGEST_WORDS,
+    ),
+    Recognizer(
+        "access_key",
+        clue="[0-9]|AKIA",
+        # The prefixes that common services give their keys, and the three parts of a JSON web token.
+        pattern=r"(?<![\w-])(?:AKIA[A-Z2-7]{16}(?!\w)|(?:gh[opsu]_|sk[-_]|xox[abp]-|AIza)[\w-]{20,}+"
+        r"|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++)",
+        valid=f"(startswith(found, 'AKIA') OR {_looks_random(3.0)})",
+        score=0.8,
+        supporting=_SECRET_WORDS,
+    ),
+    Recognizer(
+        "private_key",
+        clue="PRIVATE KEY",
+        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        valid="true",
+        score=1.0,
+    ),
 )
 
 
@@ -143,6 +179,7 @@ def find_personal_data(
     ``start_byte`` and ``end_byte``. Matches of one kind are leftmost and do not overlap, and one that fails its
     validator is dropped whole. Spans of different kinds may overlap. The context of a match is up to
     ``CONTEXT_CHARS`` characters on each side, short of the next match of its kind. A null or empty text has no spans.
+    A very long one is searched whole, in time that is about linear in its length.
     """
     return F.expr(_spans(text_of(text_column), min_score, recognizers))
 
