@@ -84,7 +84,7 @@ def judge_quality(
 
     Documents are counted by distinct text, so repeated rows and exact copies count once and do not make
     boilerplate of one another. A count that equals a limit is within it. Rows with a null host form a host of
-    their own. A null or empty text has no words and fails.
+    their own. A null or empty text has no words and fails. A very long text is judged whole.
     """
     key = row_key(id_column, host_column, text_column)
     lines = store(_hashed_lines(docs, key, text_column, host_column))

@@ -36,7 +36,7 @@ def fingerprint(text: Column | str, *, shingle_words: int = 3, seed: int = 42) -
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in the XXH64 of
     more than half of the shingles, repeats included, so a tie clears it. A text with too few words is one
-    shingle; a null or blank text has the fingerprint 0.
+    shingle; a null or blank text has the fingerprint 0. All shingles of a very long text count.
     """
 
     def of_text(data: bytes) -> bytes:

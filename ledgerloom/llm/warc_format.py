@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
@@ -14,7 +15,7 @@ _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
 class MalformedArchive(ValueError):
-    """An archive is cut off, is not WARC, or holds a payload that does not have its stated digest."""
+    """An archive is cut off, is not WARC, or holds a head above 16 MiB or a payload without its stated digest."""
 
 
 def target_uri(url: str | None) -> str:
@@ -54,12 +55,12 @@ class IncomingRecord:
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
-        self.headers = _fields(_read_head(stream, _MAX_HEAD_BYTES))
+        self.headers = _fields(_read_head(stream))
         length = self.headers.pop("Content-Length", "")
         if not length.isdecimal() or "WARC-Record-ID" not in self.headers:
             raise MalformedArchive("a record lacks its length or id")
         is_http = self.headers.get("Content-Type", "").startswith("application/http")
-        self.http_head = _read_head(stream, min(int(length), _MAX_HEAD_BYTES)) if is_http else b""
+        self.http_head = _read_head(stream, int(length)) if is_http else b""
         self.payload_bytes = int(length) - len(self.http_head)
 
     def chunks(self, chunk_bytes: int) -> Iterator[tuple[bytes, int, str]]:
@@ -89,13 +90,15 @@ def records(stream: BinaryIO) -> Iterator[IncomingRecord]:
             raise MalformedArchive("a record does not start with a WARC version")
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including a blank one, or up to ``limit`` bytes."""
+def _read_head(stream: BinaryIO, block_bytes: float = math.inf) -> bytes:
+    """Lines up to and including a blank one, or all of a block that has none."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(min(block_bytes, _MAX_HEAD_BYTES + 1) - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
+    if len(head) > _MAX_HEAD_BYTES:
+        raise MalformedArchive(f"a head is longer than {_MAX_HEAD_BYTES} bytes")
     return bytes(head)
 
 
