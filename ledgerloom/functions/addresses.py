@@ -1,20 +1,19 @@
 """EVM addresses: taking them out of log topics and rendering them."""
 
-import hashlib
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Base58 digits in the Bitcoin alphabet, and the version byte of a Tron address.
+# Base58 digits in the Bitcoin alphabet, and the version byte of a Tron address in hex.
 BASE58_DIGITS = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
-TRON_VERSION = b"\x41"
+TRON_VERSION = "41"
 
-_EVM_ADDRESS = re.compile("0x[0-9a-fA-F]{40}")
+# The 25 bytes of a Tron address fit 9 limbs of 6 hex digits, and its 34 characters 7 groups of 5 Base58 digits.
+_LIMBS, _LIMB_DIGITS = 9, 6
+_GROUPS, _GROUP_DIGITS = 7, 5
+_ADDRESS_NAMES = ("address", "miner", "receipt_contract")
 
 
 def topic_to_address(topic: str) -> str:
@@ -22,34 +21,42 @@ def topic_to_address(topic: str) -> str:
     return f"concat('0x', substring({topic}, 27))"
 
 
-def _tron_text(address: str | None) -> str | None:
-    if not isinstance(address, str) or not _EVM_ADDRESS.fullmatch(address):
-        return None
-    payload = TRON_VERSION + bytes.fromhex(address[2:])
-    checksum = hashlib.sha256(hashlib.sha256(payload).digest()).digest()[:4]
-    number, text = int.from_bytes(payload + checksum, "big"), ""
-    while number:
-        number, digit = divmod(number, 58)
-        text = BASE58_DIGITS[digit] + text
-    return text
+def tron_address(address: Column | str) -> Column:
+    """The Base58Check form that Tron gives an EVM address; null for any other text."""
+    digits = F.regexp_substr(address, F.lit(r"(?<=^0x)\p{XDigit}{40}\z"))
+    payload = F.concat(F.lit(TRON_VERSION), digits)
+    checksum = F.substring(F.sha2(F.unhex(F.sha2(F.unhex(payload), 256)), 256), 1, 8)
+    # Inside the one-element list, the digests are computed once however often they are used.
+    return F.transform(F.array(F.concat(payload, checksum)), _base58)[0]
 
 
-def _tron_texts(addresses: object) -> object:
-    is_list = isinstance(addresses, list | np.ndarray)
-    return [_tron_texts(entry) for entry in addresses] if is_list else _tron_text(addresses)
+def _base58(hex_digits: Column) -> Column:
+    """A number too large for any SQL type in Base58, without leading zeros.
 
+    Each limb is multiplied by its place value, which is written in groups of Base58 digits. The products are
+    added up group by group within 64 bits, and one long division by the groups' base then carries upwards.
+    """
+    base, padded = 58**_GROUP_DIGITS, F.lpad(hex_digits, _LIMBS * _LIMB_DIGITS, "0")
+    place_values = (16 ** (_LIMB_DIGITS * limb) for limb in reversed(range(_LIMBS)))
+    in_groups = (", ".join(f"{value // base**group % base}L" for group in range(_GROUPS)) for value in place_values)
+    weights = F.expr(f"array({', '.join(f'array({groups})' for groups in in_groups)})")
 
-def tron_address(address: Column | str, result_type: DataType = StringType()) -> Column:
-    """The Base58Check form that Tron gives an EVM address; null for any other text.
+    def products(of_limb: Column, place: Column) -> Column:
+        limb = F.conv(F.substring(padded, place * _LIMB_DIGITS + 1, _LIMB_DIGITS), 16, 10).cast("bigint")
+        return F.zip_with(of_limb, F.array_repeat(limb, _GROUPS), lambda weight, own: weight * own)
 
-    With a list type as ``result_type`` it takes lists, since Python cannot be called inside a SQL lambda.
-    """
+    def added(sums: Column, more: Column) -> Column:
+        return F.zip_with(sums, more, lambda left, right: left + right)
 
-    @F.pandas_udf(result_type)
-    def tron(addresses: pd.Series) -> pd.Series:
-        return addresses.map(_tron_texts)
+    def carried(done: Column, group: Column) -> Column:
+        total = group + done["carry"]
+        places = (F.call_function("div", total, F.lit(58**place)) % 58 for place in reversed(range(_GROUP_DIGITS)))
+        text = F.concat(*(F.substring(F.lit(BASE58_DIGITS), own.cast("int") + 1, 1) for own in places), done["text"])
+        return F.struct(F.call_function("div", total, F.lit(base)).alias("carry"), text.alias("text"))
 
-    return tron(address)
+    sums = F.aggregate(F.transform(weights, products), F.expr(f"array_repeat(0L, {_GROUPS})"), added)
+    text = F.aggregate(sums, F.expr("named_struct('carry', 0L, 'text', '')"), carried)["text"]
+    return F.ltrim(text, F.lit(BASE58_DIGITS[0]))
 
 
 ADDRESS_FORMATS = {"lower": F.lower, "upper": F.upper, "tron": tron_address}
@@ -59,51 +66,26 @@ def format_addresses(table: DataFrame, address_format: str) -> DataFrame:
     """Render every address of an EVM table in one of ``ADDRESS_FORMATS``, also in structs and their lists."""
     if address_format not in ADDRESS_FORMATS:
         raise ValueError(f"unknown address format {address_format!r}; choose from {sorted(ADDRESS_FORMATS)}")
-    for path in _address_paths(table.schema):
-        column = F.col(path[0].name)
-        addresses = _take_out(column, path)
-        rendered = _rendered(addresses, table.select(addresses).schema[0].dataType, address_format)
-        table = table.withColumn(path[0].name, _put_back(column, rendered, path))
-    return table
+    render, fields = ADDRESS_FORMATS[address_format], _with_addresses(table.schema)
+    return table.withColumns({name: _rendered(F.col(name), shape, render) for name, shape in fields.items()})
 
 
-def _address_paths(struct: StructType) -> Iterator[list[StructField]]:
+def _with_addresses(struct: StructType) -> dict[str, DataType]:
+    """The fields that are addresses or hold some."""
+    found = {}
     for field in struct:
         inner = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
-        if isinstance(inner, StructType):
-            yield from ([field, *rest] for rest in _address_paths(inner))
-        elif field.name.endswith(("address", "miner", "receipt_contract")):
-            yield [field]
+        if _with_addresses(inner) if isinstance(inner, StructType) else field.name.endswith(_ADDRESS_NAMES):
+            found[field.name] = field.dataType
+    return found
 
 
-def _rendered(addresses: Column, shape: DataType, address_format: str) -> Column:
-    if address_format == "tron":
-        return tron_address(addresses, shape.toNullable() if isinstance(shape, ArrayType) else shape)
+def _rendered(value: Column, shape: DataType, render: Callable[[Column], Column]) -> Column:
     if isinstance(shape, ArrayType):
-        return F.transform(addresses, lambda entry: _rendered(entry, shape.elementType, address_format))
-    return ADDRESS_FORMATS[address_format](addresses)
-
-
-def _take_out(value: Column, path: list[StructField]) -> Column:
-    """What lies at the end of a path of fields that starts with ``value``, in as many lists as it crosses."""
-    field, *rest = path
-    if not rest:
-        return value
-
-    def from_struct(struct: Column) -> Column:
-        return _take_out(struct[rest[0].name], rest)
-
-    return F.transform(value, from_struct) if isinstance(field.dataType, ArrayType) else from_struct(value)
-
-
-def _put_back(value: Column, rendered: Column, path: list[StructField]) -> Column:
-    """``value`` with ``rendered`` in place of what :func:`_take_out` finds."""
-    field, *rest = path
-    if not rest:
-        return rendered
-
-    def into_struct(struct: Column, own: Column) -> Column:
-        return struct.withField(rest[0].name, _put_back(struct[rest[0].name], own, rest))
-
-    is_list = isinstance(field.dataType, ArrayType)
-    return F.zip_with(value, rendered, into_struct) if is_list else into_struct(value, rendered)
+        return F.transform(value, lambda entry: _rendered(entry, shape.elementType, render))
+    if not isinstance(shape, StructType):
+        return render(value)
+    result = value
+    for name, inner in _with_addresses(shape).items():
+        result = result.withField(name, _rendered(value[name], inner, render))
+    return result
