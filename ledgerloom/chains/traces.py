@@ -1,36 +1,16 @@
 """What a node says a waiting transaction would do: the state it changes and the calls it makes."""
 
-import json
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.chains.mempool import first_answers
 from ledgerloom.functions.numbers import hex_to_decimal, hex_to_long, whole_to_decimal
 from ledgerloom.functions.sql import length_of, or_empty, project, struct_of
+from ledgerloom.operators.json_trees import flatten_trees
 from ledgerloom.sources.documents import DocumentLayout, texts
 
 _ACCOUNTS = f"map<string, struct<{texts('balance nonce code')}, storage map<string, string>>>"
-_CALL_FIELDS = ("type", "from", "to", "value", "gas", "gasUsed", "error", "revertReason")
-_CALL_ROW = pa.struct(
-    {
-        **dict.fromkeys(("chain", "tx_hash", "path"), pa.string()),
-        **dict.fromkeys(("depth", "children"), pa.int32()),
-        "rolled_back": pa.bool_(),
-        **dict.fromkeys(_CALL_FIELDS, pa.string()),
-    }
-)
-
-# About what a call takes beside its path, which is as long as the call is deep.
-_ROW_BYTES = 400
-_BATCH_BYTES = 4 << 20
-
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A value or bracket, with the name that it has if it lies in an object.
-_JSON_TOKEN = re.compile(rf"(?:({_JSON_STRING})\s*:\s*)?({_JSON_STRING}|[{{}}\[\]]|[-+.\w]+)")
 
 STATES = DocumentLayout(
     "pending_lookups",
@@ -117,7 +97,14 @@ def state_changes(states: DataFrame) -> DataFrame:
 def flatten_calls(calls: DataFrame) -> DataFrame:
     """One row per call at any depth. ``path`` gives its place in the tree, such as ``0.2.1``."""
     responses = first_answers(calls).select("chain", "tx_hash", "call_trace.response")
-    flat = responses.mapInArrow(_walk_traces, from_arrow_schema(pa.schema(_CALL_ROW)))
+    flat = flatten_trees(
+        responses,
+        "response",
+        root="result",
+        children="calls",
+        fields=texts("type from to value gas gasUsed error revertReason"),
+        inherited="node.error IS NOT NULL",
+    )
     return project(
         flat,
         "chain",
@@ -125,69 +112,13 @@ def flatten_calls(calls: DataFrame) -> DataFrame:
         "path",
         "depth",
         "children",
-        call_type="type",
-        from_address="`from`",
-        to_address="`to`",
-        value=hex_to_decimal("value"),
-        gas=hex_to_long("gas"),
-        gas_used=hex_to_long("gasUsed"),
-        error="error",
-        revert_reason="revertReason",
-        rolled_back="rolled_back",
+        call_type="node.type",
+        from_address="node.from",
+        to_address="node.to",
+        value=hex_to_decimal("node.value"),
+        gas=hex_to_long("node.gas"),
+        gas_used=hex_to_long("node.gasUsed"),
+        error="node.error",
+        revert_reason="node.revertReason",
+        rolled_back="inherited",
     )
-
-
-def _walk_traces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for batch in batches:
-        for chain, tx_hash, response in zip(*batch.columns, strict=True):
-            trace = chain.as_py(), tx_hash.as_py()
-            for call in _walk(_parse(response.as_py())["result"]):
-                rows.append((*trace, *call))
-                size += _ROW_BYTES + len(call[0])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _CALL_ROW))
-
-
-def _parse(text: str) -> object:
-    """The value of valid JSON. Unlike ``json.loads`` this keeps its own stack, so it takes any depth."""
-    top: list = []
-    containers = [top]
-    for name, token in _JSON_TOKEN.findall(text):
-        if token in "}]":
-            containers.pop()
-            continue
-        value = {} if token == "{" else [] if token == "[" else _scalar(token)
-        if name:
-            containers[-1][_scalar(name)] = value
-        else:
-            containers[-1].append(value)
-        if token in "{[":
-            containers.append(value)
-    return top[0]
-
-
-def _scalar(token: str) -> object:
-    return token[1:-1] if token[0] == '"' and "\\" not in token else json.loads(token)
-
-
-def _walk(top: dict) -> Iterator[tuple]:
-    """The calls of one tree. A call is rolled back if it or any call above it failed."""
-    stack = [(top, "0", 0, False)]
-    while stack:
-        call, path, depth, rolled_back = stack.pop()
-        call = call if isinstance(call, dict) else {}
-        children = call["calls"] if isinstance(call.get("calls"), list) else []
-        rolled_back = rolled_back or call.get("error") is not None
-        yield path, depth, len(children), rolled_back, *(_as_text(call.get(name)) for name in _CALL_FIELDS)
-        stack.extend((child, f"{path}.{index}", depth + 1, rolled_back) for index, child in enumerate(children))
-
-
-def _as_text(value: object) -> str | None:
-    if value is None:
-        return None
-    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-    return text if text.isascii() else text.encode(errors="replace").decode()
