@@ -177,6 +177,16 @@ def _run_script(rule: ScriptRule, row: Mapping[str, object]) -> tuple[list | Non
         result = rule.function(row)
         if result is None:
             return None
-        return [(str(name), "" if value is None else str(value)) for name, value in result.items()], None
-    except Exception as error:
-        return None, f"{type(error).__name__}: {error}"
+        # Encoded here, text that is not valid fails only its own row.
+        fields = ((name, "" if value is None else value) for name, value in result.items())
+        return [(str(name).encode(), str(value).encode()) for name, value in fields], None
+    except BaseException as error:
+        return None, _described(error)
+
+
+def _described(error: BaseException) -> str:
+    """The error as valid text, even if a script has made one that cannot describe itself."""
+    try:
+        return f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
+    except BaseException:
+        return type(error).__name__
