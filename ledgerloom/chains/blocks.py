@@ -11,8 +11,6 @@ from ledgerloom.storage import checkpoint
 
 BLOCK_KEY = ["chain", "block_hash"]
 TRANSACTION_KEY = [*BLOCK_KEY, "hash"]
-# What streams file a block under; a receipt names only its hash.
-BLOCK_PLACE = "xxhash64(chain, block_hash)"
 BLOCK_REQUIRED = ("block_number", "block_hash", "stated_time")
 HELD_BACK = "held_back"
 

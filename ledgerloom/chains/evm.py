@@ -123,6 +123,7 @@ _LOG = struct_of(
     log_index=hex_to_int("log.logIndex"), address="log.address", data="log.data", topics=or_empty("log.topics")
 )
 _LOGS_SCHEMA = f"logs array<struct<{texts('logIndex address data')}, topics array<string>>>"
+_RECEIPT_SCHEMA = f"{texts('cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice')}, {_LOGS_SCHEMA}"
 _RECEIPT_FIELDS = {
     "cumulative_gas_used": f"coalesce({hex_to_long('item.cumulativeGasUsed')}, 0)",
     "gas_used": f"coalesce({hex_to_long('item.gasUsed')}, 0)",
@@ -147,8 +148,11 @@ def _is_transfer(topics: str) -> str:
 
 
 # Logs are most of a receipt's bytes, so jobs that can do without them have layouts of their own.
-RECEIPTS = _receipts(
-    f"{texts('cumulativeGasUsed gasUsed contractAddress status effectiveGasPrice')}, {_LOGS_SCHEMA}", _RECEIPT_FIELDS
+RECEIPTS = _receipts(_RECEIPT_SCHEMA, _RECEIPT_FIELDS)
+RECEIPTS_AS_SENT = _receipts(
+    _RECEIPT_SCHEMA,
+    _RECEIPT_FIELDS
+    | {"cumulative_gas_used": hex_to_long("item.cumulativeGasUsed"), "gas_used": hex_to_long("item.gasUsed")},
 )
 RECEIPT_TRANSFERS = _receipts(
     f"contractAddress string, {_LOGS_SCHEMA}",

@@ -83,6 +83,11 @@ def ledger_transactions(records: DataFrame) -> DataFrame:
     return _distinct_entries(records).select("chain", "block_height", "ts", *_LEDGER_TRANSACTION)
 
 
+def block_transactions(blocks: DataFrame) -> DataFrame:
+    """Like :func:`ledger_transactions`, for distinct blocks that may compete for a height."""
+    return blocks.selectExpr(*BLOCK_KEY, "block_number AS block_height", "ts", *_LEDGER_TRANSACTION)
+
+
 def rosetta_blocks(blocks: DataFrame) -> DataFrame:
     """The block table, from distinct ``ROSETTA_BLOCKS``."""
     return blocks.selectExpr(*BLOCK_KEY, "block_number AS block_height", "ts", "parent_hash")

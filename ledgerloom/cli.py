@@ -22,11 +22,12 @@ from ledgerloom.rules.events import Envelope
 from ledgerloom.rules.files import RuleFile
 from ledgerloom.session import prepare_for_threads, session_builder
 from ledgerloom.sinks.files import FileFormat
+from ledgerloom.sinks.outbox import wall_clock
 from ledgerloom.sinks.outputs import parse_output
 from ledgerloom.sources.lists import read_list
 from ledgerloom.sources.live import Following
-from ledgerloom.streaming import statistics
-from ledgerloom.streaming.increments import follow
+from ledgerloom.streaming import silence, statistics
+from ledgerloom.streaming.increments import Increment, follow
 
 _ENVELOPE_FIELDS = ("detector", "source", "category", "alert_type", "severity", "monitored_contract")
 _LATEST = "latest"
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("-o", "--output", default="none", help="where else the records go; as for ingest")
     stats.add_argument("--every", help='keep polling at this interval, such as "5 seconds"')
     stats.add_argument("--interval-ms", type=int, default=3000, help="the least time between a chain's records")
+    stats.add_argument("--idle-ms", type=int, help="also publish closing statistics when a chain is silent that long")
     return parser
 
 
@@ -248,5 +250,11 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
 def _stats(args: argparse.Namespace) -> None:
     spark = _session(args)
     feeds = {chain: launch.message_stream(spark, feed, launch.Access(chain)) for chain, feed in args.feed}
-    step = partial(statistics.publish_throttled, interval_ms=args.interval_ms, also_to=parse_output(args.output))
-    follow(statistics.combine_feeds(feeds), step, args.work, args.every)
+    output = parse_output(args.output)
+
+    def publish(increment: Increment, rows: DataFrame) -> None:
+        statistics.publish_throttled(increment, rows, interval_ms=args.interval_ms, also_to=output)
+        if args.idle_ms:
+            silence.publish_on_silence(increment, rows, idle_ms=args.idle_ms, clock=wall_clock, also_to=output)
+
+    follow(statistics.combine_feeds(feeds), publish, args.work, args.every, wake_up=bool(args.idle_ms))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.chains import bitcoin, evm, icp, mempool, solana, starknet, stellar, traces, vechain
-from ledgerloom.chains.blocks import BLOCK_KEY, HELD_BACK, distinct_blocks, settle, winning_blocks
-from ledgerloom.functions.sql import project
+from ledgerloom.chains.blocks import BLOCK_KEY, HELD_BACK, distinct_blocks, settle
 from ledgerloom.operators import selection
 from ledgerloom.run import Run
 from ledgerloom.sources import exporter, lake
@@ -17,7 +16,7 @@ from ledgerloom.sources.documents import DocumentLayout
 from ledgerloom.sources.lines import LineLayout, as_json_payloads
 from ledgerloom.storage import checkpoint
 from ledgerloom.streaming import assembly
-from ledgerloom.streaming.heads import VERDICTS, screen_heads
+from ledgerloom.streaming.heads import VERDICTS, announcements, screen_heads
 from ledgerloom.streaming.increments import Increment
 from ledgerloom.streaming.mempool import new_pool_entries
 
@@ -64,14 +63,14 @@ class Inputs:
     def blocks(self, layout: DocumentLayout) -> DataFrame:
         """The distinct blocks of a layout that the options select."""
         if layout not in self._blocks:
-            self._blocks[layout] = self._selected(self._screened(distinct_blocks(self.run.records(layout))))
+            self._blocks[layout] = self._selected(self._screened(self.run.records(layout)))
         return self._blocks[layout]
 
     @cached_property
     def settled(self) -> DataFrame:
         """The transactions of complete EVM blocks with their receipts, and a row per empty block."""
         if self._waits_for_receipts:
-            return self._admitted(assembly.COMPLETE)
+            return self._settled_at(assembly.COMPLETE)
         listed = evm.listed_transactions(self.blocks(evm.BLOCKS), with_header=self._with_headers, keep_empty=True)
         if not self.options.receipts:
             return evm.with_stand_in_receipts(listed)
@@ -81,7 +80,7 @@ class Inputs:
     def announced(self) -> DataFrame:
         """Like :attr:`settled`, of the blocks that were pushed as heads."""
         if self._waits_for_receipts:
-            return self._admitted(assembly.ANNOUNCED, self.blocks(evm.HEADS))
+            return self._settled_at(assembly.ANNOUNCED, self.blocks(evm.HEADS))
         return self.settled.join(self.blocks(evm.HEADS), BLOCK_KEY, "left_semi")
 
     @cached_property
@@ -92,6 +91,16 @@ class Inputs:
         heads, blocks = self.blocks(evm.HEADS), self.blocks(evm.BLOCKS)
         return evm.heads_with_transactions(heads, blocks, self.run.records(evm.RECEIPTS))
 
+    @cached_property
+    def starknet_settled(self) -> DataFrame:
+        """The transactions of complete Starknet blocks with their receipts."""
+        if self._waits_for_receipts:
+            passage = self._admitted(assembly.STARKNET, starknet.BLOCKS, starknet.RECEIPTS)
+            return passage.with_receipts(starknet.listed_transactions(passage.blocks))
+        listed = starknet.listed_transactions(self.blocks(starknet.BLOCKS))
+        receipts = self.run.records(starknet.RECEIPTS)
+        return settle(self.run, listed, receipts, report=f"{HELD_BACK}.starknet", strict=self.options.strict)
+
     @cached_property
     def polled(self) -> DataFrame:
         """The waiting transactions that are new since the previous poll."""
@@ -109,18 +118,21 @@ class Inputs:
     def _waits_for_receipts(self) -> bool:
         return isinstance(self.run, Increment) and self.options.receipts and not self.options.strict
 
-    def _admitted(self, gate: assembly.Gate, heads: DataFrame | None = None) -> DataFrame:
-        blocks, receipts = self.blocks(evm.BLOCKS), self.run.records(evm.RECEIPTS)
+    def _settled_at(self, gate: assembly.Gate, heads: DataFrame | None = None) -> DataFrame:
+        return checkpoint(self._admitted(gate, evm.BLOCKS, evm.RECEIPTS, heads).settled(with_header=self._with_headers))
+
+    def _admitted(
+        self, gate: assembly.Gate, blocks: DocumentLayout, receipts: DocumentLayout, heads: DataFrame | None = None
+    ) -> assembly.Passage:
         # Where blocks are screened for reorganisations, one that gets here again is meant to be passed on again.
         reopen = self.options.pass_repeats or self.options.reorg_depth > 0
-        return gate.admit(self.run, blocks, receipts, heads, with_header=self._with_headers, reopen=reopen)
+        return gate.admit(self.run, self.blocks(blocks), self.run.records(receipts), heads, reopen=reopen)
 
-    def _screened(self, blocks: DataFrame) -> DataFrame:
-        depth = self.options.reorg_depth
+    def _screened(self, records: DataFrame) -> DataFrame:
+        blocks, depth = distinct_blocks(records), self.options.reorg_depth
         if not depth or not isinstance(self.run, Increment):
             return blocks
-        # Blocks that are fetched side by side arrive in no order, so they are judged by their number.
-        heads = checkpoint(project(winning_blocks(blocks), *BLOCK_KEY, "block_number", seq="block_number"))
+        heads = announcements(self.run, records)
         table = f"{VERDICTS}_{len(self._blocks)}" if self._blocks else VERDICTS
         passed = screen_heads(self.run, heads, depth, pass_repeats=self.options.pass_repeats, table=table)
         return blocks.join(passed.hint("merge"), BLOCK_KEY, "left_semi")
@@ -202,13 +214,6 @@ def _whole_polls(inputs: Inputs) -> DataFrame:
     return mempool.polled_transactions(mempool.all_entries(inputs.run.records(mempool.SNAPSHOTS)))
 
 
-def _starknet_fat_transactions(inputs: Inputs) -> DataFrame:
-    listed = starknet.listed_transactions(inputs.blocks(starknet.BLOCKS))
-    receipts = inputs.run.records(starknet.RECEIPTS)
-    settled = settle(inputs.run, listed, receipts, report=f"{HELD_BACK}.starknet", strict=inputs.options.strict)
-    return starknet.fat_transactions(settled)
-
-
 ENTITIES = (
     Entity("raw", _raw_lines, "seq", time="unix_millis(received_at)"),
     # EVM nodes, polled
@@ -253,7 +258,7 @@ ENTITIES = (
     # Starknet
     Entity("block.starknet", _from_blocks(starknet.headers, starknet.BLOCKS), "block_number"),
     _transactions("transaction.starknet", _from_blocks(starknet.transactions, starknet.BLOCKS), "transaction_hash"),
-    _transactions("tx.starknet", _starknet_fat_transactions, "transaction_hash"),
+    _transactions("tx.starknet", lambda inputs: starknet.fat_transactions(inputs.starknet_settled), "transaction_hash"),
     # VeChain
     Entity("block.vechain", _from_blocks(vechain.headers, vechain.BLOCKS, vechain.CLAUSE_COUNTS), "number"),
     _transactions("transaction.vechain", _from_blocks(vechain.clauses, vechain.EXPANDED_BLOCKS)),

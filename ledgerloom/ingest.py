@@ -6,7 +6,6 @@ from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import Entity, Inputs, Options, find_entity
 from ledgerloom.functions.addresses import format_addresses
@@ -79,7 +78,7 @@ class Ingest:
 
     def start(
         self, stream: DataFrame, folder: str, streams: Mapping[str, DataFrame] | None = None, every: str | None = None
-    ) -> list[StreamingQuery]:
+    ) -> list[increments.RunningJob]:
         """Like :meth:`run` for streams of raw rows, with one query for each of them."""
         per_source = self.per_source(stream, streams or {}, folder)
         return [increments.start(source, job.step, job_folder, every) for job, source, job_folder in per_source]

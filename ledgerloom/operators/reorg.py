@@ -39,7 +39,7 @@ class Judgement:
 
     Attributes:
         verdicts: Each head with its ``outcome`` and how many entries it ``displaced``.
-        displacements: The (chain, seq) of each displaced entry, and the seq that it was ``displaced_by``.
+        displacements: Each displaced entry, and the seq that it was ``displaced_by``.
         memory: The heads remembered at the end.
     """
 
@@ -66,13 +66,13 @@ def judge_heads(heads: DataFrame, depth: int, memory: DataFrame | None = None) -
         outcome="CASE WHEN displaced IS NULL THEN 'repeat' WHEN displaced > 0 THEN 'reorg' ELSE 'new' END",
         displaced="coalesce(displaced, 0)",
     )
-    displacements = judged.where("displaced_by IS NOT NULL").select("chain", "seq", "displaced_by")
+    displacements = judged.where("displaced_by IS NOT NULL").select(*HEAD_COLUMNS, "displaced_by")
     return Judgement(verdicts, displacements, memory.select(*HEAD_COLUMNS))
 
 
 def displaced_blocks(judgement: Judgement) -> DataFrame:
     """Each judged head that was displaced, next to the head that did it, and how long it had stood."""
-    old = judgement.verdicts.join(judgement.displacements, ["chain", "seq"]).alias("old")
+    old = judgement.verdicts.join(judgement.displacements, HEAD_COLUMNS).alias("old")
     new = judgement.verdicts.where("outcome = 'reorg'").alias("new")
     return project(
         old.join(new, F.expr("old.chain = new.chain AND old.displaced_by = new.seq")),

@@ -14,8 +14,8 @@ IS_TRANSACTION = "hash <> ''"
 
 
 def once_per_seq(rows: DataFrame) -> DataFrame:
-    """Drop second deliveries of a message from a table. A stream has ``Increment.first_deliveries`` for that."""
-    return first_per_key(rows, ["seq"], ["seq"])
+    """Drop second deliveries of a message, however late. In a stream, the seqs seen are Spark's state."""
+    return rows.dropDuplicates(["seq"]) if rows.isStreaming else first_per_key(rows, ["seq"], ["seq"])
 
 
 def winning_blocks(feed: DataFrame, *columns: str) -> DataFrame:

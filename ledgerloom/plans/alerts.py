@@ -5,7 +5,7 @@ transaction that was sent again as a new message.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from types import MappingProxyType
 
@@ -24,12 +24,14 @@ from ledgerloom.rules.engine import Rule, SqlRule, apply_rules, run_rules
 from ledgerloom.rules.events import Envelope
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import JSON_LINES
+from ledgerloom.sinks.messages import as_json
+from ledgerloom.sinks.outbox import Outbox, delivery_records, wall_clock
 from ledgerloom.sinks.outputs import Table, Webhook
 from ledgerloom.sinks.webhook import DryRunSender, HttpSender, Sender
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.storage import checkpoint, in_few_files
+from ledgerloom.storage import checkpoint, in_few_files, new_folder
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.increments import Increment, follow
 from ledgerloom.streaming.replay import replay
@@ -38,6 +40,8 @@ from ledgerloom.streaming.replay import replay
 _REHEARSAL = Webhook(
     DryRunSender(refuse_once=lambda payload: json.loads(payload)["block_number"] % 7 == 0), Retry(first_pause=0.01)
 )
+# The clock of a rehearsed outbox stands still during a run, and shows these times in one run after another.
+_REHEARSED_CLOCKS = [partial(int, ms) for ms in (0, 500, 1000, 2500)]
 
 _EVENT_RULES = MappingProxyType({"tx_feed": (stock.FAILED, stock.DEPLOYMENT), "chain_heads": (stock.EMPTY_BLOCK,)})
 _EVENT_ENVELOPE = Envelope(source="ingest:rules", chain_ids={"alder": "770000", "birch": "770001"})
@@ -76,7 +80,7 @@ def rule_alert_stream(
     """
     rules = checkpoint(compile_conditions(store.final_rules(Archive(spark, data_dir).table("rule_requests"))))
     step = partial(alerts.forward_and_alert, rules=rules, envelope=envelope)
-    events = follow(_transaction_stream(spark, data_dir), step, out_dir).appended(alerts.ALERTS)
+    events = follow(once_per_seq(_transaction_stream(spark, data_dir)), step, out_dir).appended(alerts.ALERTS)
     of_envelope = ["detector", "category", "alert_type", "severity", "metadata.monitored_contract"]
     return events.select("seq", "rule_id", "event_id", "chain", "metadata.tx_hash", "value", *of_envelope)
 
@@ -88,7 +92,7 @@ def rule_hot_swap_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     it. A later change never alters an earlier alert.
     """
     needed = ["seq", "received_at", "chain", "hash", "from_address", "to_address", "value"]
-    transactions = _transaction_stream(spark, data_dir).select(*needed)
+    transactions = once_per_seq(_transaction_stream(spark, data_dir).select(*needed))
     read_requests = partial(Archive(spark, data_dir).table, "rule_requests")
     step = partial(alerts.alert_by_rules_in_force, read_requests=read_requests)
     return follow(transactions, step, out_dir).appended(alerts.ALERTS)
@@ -233,17 +237,60 @@ def webhook_delivery(
     """Deliver a JSON alert to a webhook for every failed transaction, retrying refused ones.
 
     ``sender`` is the webhook's URL or any function that offers a payload and says whether it was taken.
-    Progress is only saved past alerts that were accepted, so none is lost, though after a failure one
-    may come twice. The result is the accepted alerts and how many ``deliveries`` each had.
+    An alert that is refused to the last waits for the next increment, so none is lost, though after a failure
+    one may come twice. The result is the accepted alerts and how many ``deliveries`` each had.
     """
-    webhook = Webhook(HttpSender(sender) if isinstance(sender, str) else sender) if sender else _REHEARSAL
-    failed = _transaction_stream(spark, data_dir).where("receipt_status = 0")
-    fields = ["seq", "chain", "hash AS tx_hash", "block_number", "from_address", "to_address"]
-    raised = failed.selectExpr(*fields)
+    webhook = Webhook(_as_sender(sender)) if sender else _REHEARSAL
+    raised = _failure_alerts(spark, data_dir, "from_address", "to_address")
 
     def send(increment: Increment, rows: DataFrame) -> None:
-        webhook.write(increment, Table(alerts.ALERTS, increment.first_deliveries(rows), key="tx_hash"))
+        webhook.write(increment, Table(alerts.ALERTS, rows, key="tx_hash"))
 
-    delivered = follow(raised, send, out_dir).appended(f"{alerts.ALERTS}_delivered")
+    delivered = delivery_records(follow(raised, send, out_dir), alerts.ALERTS).where("delivered_ms IS NOT NULL")
     counted = delivered.groupBy("payload").agg(F.count("*").alias("deliveries"))
     return counted.withColumn("alert", F.from_json("payload", raised.schema)).select("alert.*", "deliveries")
+
+
+def alert_outbox_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sender: Sender | str | None = None,
+    clock: Callable[[], int] | None = None,
+    retry_after_ms: int = 1000,
+    every: str | None = None,
+) -> DataFrame:
+    """Deliver an alert for every failed transaction through a stored outbox, in which refused ones wait their turn.
+
+    A refused alert holds up no other, and is due again ``retry_after_ms`` later by the ``clock``. Due alerts are
+    tried on each run, or at each poll if the job polls ``every`` so often, whether or not new rows have come.
+    Without ``sender`` and ``clock`` the job is rehearsed in four runs against a receiver that is hard to please.
+    One row per alert: whether it is ``delivered`` or ``waiting``, after how many attempts, and since or until when.
+    """
+    raised, folder = _failure_alerts(spark, data_dir), out_dir or new_folder(spark, "run")
+
+    def send(increment: Increment, rows: DataFrame, outbox: Outbox) -> None:
+        outbox.send(increment, alerts.ALERTS, rows.select(as_json(rows).alias("payload")))
+
+    for reading in [clock or wall_clock] if sender or clock else _REHEARSED_CLOCKS:
+        outbox = Outbox(_as_sender(sender or partial(_hard_to_please, reading())), retry_after_ms, reading)
+        tables = follow(raised, partial(send, outbox=outbox), folder, every, wake_up=True)
+    records = delivery_records(tables, alerts.ALERTS).withColumn("alert", F.from_json("payload", raised.schema))
+    outcome = "if(delivered_ms IS NULL, 'waiting', 'delivered') AS outcome"
+    return records.selectExpr("alert.*", outcome, "attempts", "delivered_ms", "next_attempt_ms")
+
+
+def _failure_alerts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    failed = _transaction_stream(spark, data_dir).where("receipt_status = 0")
+    return once_per_seq(failed.selectExpr("seq", "chain", "hash AS tx_hash", "block_number", *details))
+
+
+def _as_sender(sender: Sender | str) -> Sender:
+    return HttpSender(sender) if isinstance(sender, str) else sender
+
+
+def _hard_to_please(now_ms: int, payload: str) -> bool:
+    """Always refuses the alerts of every seventh block, and at time 0 those of every fifth as well."""
+    number = json.loads(payload)["block_number"]
+    return number % 7 != 0 and (number % 5 != 0 or now_ms > 0)

@@ -6,12 +6,16 @@ A block that lacks a receipt yields no rows; it is listed in ``held_back`` to be
 Amounts are exact decimal text, and ``ts`` is the block's time in milliseconds.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.tokens import standard_logs, standard_transfers, volume_totals
 from ledgerloom.chains import evm
 from ledgerloom.chains.blocks import BLOCK_KEY, distinct_blocks, settle, winning_blocks
+from ledgerloom.chains.receipt_store import ReceiptStore, to_ask_again
 from ledgerloom.functions.sql import each, project, struct_of, unchanged
 from ledgerloom.ingest import Ingest
 from ledgerloom.operators.dedupe import last_per_key
@@ -20,13 +24,16 @@ from ledgerloom.sinks.files import JSON_LINES
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import DocumentLayout, texts
 from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.streaming import assembly
-from ledgerloom.streaming.increments import Increment, Step, Tables, follow
-from ledgerloom.streaming.replay import replay
+from ledgerloom.streaming import assembly, deadlines, metrics, transaction_table
+from ledgerloom.streaming.increments import Increment, follow
+from ledgerloom.streaming.range_table import RangeTable
+from ledgerloom.streaming.replay import replay_raw
 
 _PLACE = ["chain", "block_hash", "transaction_index", "block_number", "ts"]
 _RESPONSES = ["evm_blocks", "evm_receipts"]
 _PAYMENT = ["hash", "from_address", "to_address", "value"]
+# Stored bytes of responses for each bucket of the tables that they become, and the most buckets that Spark allows.
+_BYTES_PER_BUCKET, _MAX_BUCKETS = 256 << 20, 100_000
 
 
 def settled_transactions(
@@ -42,13 +49,6 @@ def _event_logs(run: Run, receipt_layout: DocumentLayout) -> DataFrame:
     return evm.logs(settled_transactions(run, evm.BLOCK_TRANSACTION_HASHES, receipt_layout))
 
 
-def _replay_responses(archive: Archive, names: list[str], step: Step, folder: str | None, increments: int) -> Tables:
-    def read(part: Archive) -> DataFrame:
-        return tagged_union({name: part.raw(name) for name in names})
-
-    return replay(archive, names, read, step, folder, min_increments=increments)
-
-
 def evm_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of EVM blocks from single or batched responses.
 
@@ -203,10 +203,10 @@ def evm_resumable_ingest(
     """
 
     def append_complete(increment: Increment, _: DataFrame) -> None:
-        settled = assembly.COMPLETE.admit(increment, *increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS))
-        increment.start_writing("transactions", evm.transactions(settled))
+        passage = assembly.COMPLETE.admit(increment, *increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS))
+        increment.start_writing("transactions", evm.transactions(passage.settled()))
 
-    tables = _replay_responses(Archive(spark, data_dir), _RESPONSES, append_complete, out_dir, min_increments)
+    tables = replay_raw(Archive(spark, data_dir), _RESPONSES, append_complete, out_dir, min_increments=min_increments)
     return assembly.progress_report(tables, "transactions")
 
 
@@ -228,11 +228,62 @@ def evm_gated_entity_stream(
         "transfer": {"log_index": "log_index", "address": "token_address"},
     }
     job, common = Ingest(list(outlines)), unchanged(*BLOCK_KEY, "block_number", "hash")
-    tables = _replay_responses(Archive(spark, data_dir), _RESPONSES, job.step, out_dir, min_increments)
+    tables = replay_raw(Archive(spark, data_dir), _RESPONSES, job.step, out_dir, min_increments=min_increments)
     written = {entity: project(tables.appended(entity), **common | own) for entity, own in outlines.items()}
     return tagged_union(written, "entity").select("entity", *common, "log_index", "address", "status")
 
 
+def evm_reorg_aware_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    depth: int = 10,
+    blocks_per_range: int = RangeTable.blocks_per_range,
+    min_increments: int = 3,
+) -> DataFrame:
+    """Stream blocks and receipts into a transaction table, retracting whatever a reorganisation displaces.
+
+    Each chain remembers its last ``depth`` blocks. A block's transactions are in the table while it stands and once
+    all their receipts have come; they return if it does. Only the touched ranges of ``blocks_per_range`` numbers
+    are rewritten. One row per block: the reorganisations it caused, whether it stands, and what is stored of it.
+    """
+    table = RangeTable("transactions", blocks_per_range)
+    step = partial(transaction_table.ingest_through_reorgs, depth=depth, table=table)
+    tables = replay_raw(Archive(spark, data_dir), _RESPONSES, step, out_dir, min_increments=min_increments)
+    return transaction_table.stored_blocks(tables, table)
+
+
+def evm_ingest_round_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rows_per_round: int | None = None
+) -> DataFrame:
+    """Stream blocks and receipts into a transaction table, counting what each increment receives, writes and leaves.
+
+    An increment takes the next ``rows_per_round`` of both tables, by default a quarter of each. The counts are
+    observed during the ingest itself and appended to a table when it ends. One row per increment and chain.
+    """
+    archive = Archive(spark, data_dir)
+    pace = {name: rows_per_round or max(1, math.ceil(archive.table(name).count() / 4)) for name in _RESPONSES}
+    tables = replay_raw(archive, _RESPONSES, metrics.ingest_and_count, out_dir, rows_per_increment=pace)
+    return tables.appended(metrics.METRICS)
+
+
+def evm_receipt_reconcile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Store transactions and receipts as bucketed tables and match them, to find what must be asked for again.
+
+    One row per chain, block and hash in either table. The receipts and blocks that are lacking go to ``ask_again``.
+    Later runs :meth:`~ledgerloom.chains.receipt_store.ReceiptStore.open` the tables and join them without a shuffle.
+    """
+    by_size = math.ceil(sum(map(Archive(spark, data_dir).size, _RESPONSES)) / _BYTES_PER_BUCKET)
+    with Run.over_archive(spark, data_dir, out_dir) as run:
+        ReceiptStore.write(run, buckets or min(max(by_size, spark.sparkContext.defaultParallelism), _MAX_BUCKETS))
+    reconciled = ReceiptStore.open(spark, run.folder).reconciled()
+    run.write("ask_again", to_ask_again(reconciled))
+    return reconciled
+
+
 def evm_head_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a block to a table for every new-head notification that a node pushes.
 
@@ -272,8 +323,32 @@ def evm_head_transaction_stream(
 
     def append_announced(increment: Increment, _: DataFrame) -> None:
         parts = increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS, evm.HEADS.only())
-        increment.start_writing("transactions", evm.transactions(assembly.ANNOUNCED.admit(increment, *parts)))
+        increment.start_writing("transactions", evm.transactions(assembly.ANNOUNCED.admit(increment, *parts).settled()))
 
     archive = Archive(spark, data_dir)
-    tables = _replay_responses(archive, ["ws_frames", *_RESPONSES], append_announced, out_dir, min_increments)
+    tables = replay_raw(archive, ["ws_frames", *_RESPONSES], append_announced, out_dir, min_increments=min_increments)
     return tables.appended("transactions").select(*_PLACE, *_PAYMENT, "gas_used", "status")
+
+
+def evm_head_deadline_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    deadline_ms: int = 60_000,
+    min_increments: int = 2,
+) -> DataFrame:
+    """Watch whether each announced head's block arrives within a deadline, and report the heads to ask for again.
+
+    A head goes to ``unanswered_heads`` once both feeds have passed its deadline, or the archive ends. The
+    archive is first measured for how far its blocks' times are out of order, so that no head is reported too soon.
+    One row per distinct head: whether it was ``answered``, and after how long, which is negative for an early block.
+    """
+    archive, names = Archive(spark, data_dir), ["ws_frames", "evm_blocks"]
+    step = partial(
+        deadlines.watch_deadlines,
+        deadline_ms=deadline_ms,
+        lateness_ms=deadlines.measured_lateness(archive.table("evm_blocks")),
+        last_seq=tagged_union({name: archive.table(name) for name in names}).agg(F.max("seq")).first()[0],
+    )
+    return deadlines.head_answers(replay_raw(archive, names, step, out_dir, min_increments=min_increments))

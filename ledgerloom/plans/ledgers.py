@@ -4,12 +4,20 @@ A block is taken as it was first validly answered, so a repeat with a newer stat
 A field that is absent or ill-formed gives null, and ``ts`` is always in milliseconds.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import icp, solana, starknet, stellar, vechain
 from ledgerloom.chains.blocks import distinct_blocks, settle
 from ledgerloom.run import Run, read_records
+from ledgerloom.sinks.outputs import Files
 from ledgerloom.sources.archive import Archive
+from ledgerloom.storage import new_folder
+from ledgerloom.streaming.ledgers import KINDS, LedgerIngest
+from ledgerloom.streaming.replay import replay_raw
 
 
 def icp_ledger_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,3 +146,32 @@ def solana_transaction_ingest(spark: SparkSession, data_dir: str, out_dir: str |
     """
     with Run.over_archive(spark, data_dir, out_dir) as run:
         return run.write("transactions", solana.transactions(distinct_blocks(run.records(solana.BLOCKS))))
+
+
+def multi_ledger_resumable_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    kinds: Sequence[str] = tuple(KINDS),
+    feeds: Mapping[str, str] | None = None,
+    outputs: Mapping[str, str] | None = None,
+    min_increments: int = 2,
+) -> DataFrame:
+    """Stream the transactions of all six non-EVM families into a table per kind, behind saved cursors.
+
+    A kind that has another archive in ``feeds`` runs apart, in ``<kind>.feed``, and one that has a folder in
+    ``outputs`` is written there. The stream stops and resumes between increments. One row per block: whether
+    it waits for receipts, how many records it has in its table, and the cursor of its kind and chain.
+    """
+    folder, feeds = out_dir or new_folder(spark, "run"), feeds or {}
+    whole = LedgerIngest(kinds, {kind: Files(path) for kind, path in (outputs or {}).items()})
+    parts = [([kind], feeds[kind], f"{folder}/{kind}.feed") for kind in kinds if kind in feeds]
+    if shared := [kind for kind in kinds if kind not in feeds]:
+        parts.append((shared, data_dir, folder))
+    reports = []
+    for own, source, work in parts:
+        job = replace(whole, kinds=own)
+        tables = replay_raw(Archive(spark, source), job.sources, job.step, work, min_increments=min_increments)
+        reports.append(job.report(tables))
+    return reduce(DataFrame.union, reports)

@@ -193,7 +193,8 @@ def resumable_list_replay(
     def replay_listed(increment: Increment, asked: DataFrame) -> None:
         # What was fetched is kept, since a node may answer otherwise when an increment is repeated.
         parts = map(increment.write, ("fetched_blocks", "fetched_receipts"), fetcher.with_receipts(asked, batch_size))
-        chosen = selection.listed_or_all_transactions(COMPLETE.admit(increment, *parts, with_header=True), user_lists)
+        settled = COMPLETE.admit(increment, *parts).settled(with_header=True)
+        chosen = selection.listed_or_all_transactions(settled, user_lists)
         increment.start_writing("transactions", selection.as_if_alone(evm.fat_transactions(chosen)), JSON_LINES)
 
     known = per_chain_join(numbers, tips, "block_number")

@@ -14,7 +14,7 @@ from ledgerloom.operators.ordered import Slicing
 from ledgerloom.run import Run
 from ledgerloom.sources.archive import Archive
 from ledgerloom.storage import empty_table
-from ledgerloom.streaming import statistics
+from ledgerloom.streaming import silence, statistics
 from ledgerloom.streaming.increments import follow
 from ledgerloom.streaming.replay import replay
 
@@ -68,6 +68,18 @@ def chain_stats_throttled(
     return statistics.throttled_records(tables)
 
 
+def chain_silence_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, idle_ms: int = 60_000, min_increments: int = 2
+) -> DataFrame:
+    """Publish a chain's closing statistics once it has been silent for a while, without waiting for its next row.
+
+    The clock is the latest arrival on any chain. One row per burst of rows without a pause of ``idle_ms``, with its
+    counts and the totals so far. A burst whose time has not come yet is not ``published``, and is read from the state.
+    """
+    archive, step = Archive(spark, data_dir), partial(silence.publish_on_silence, idle_ms=idle_ms)
+    return silence.all_bursts(replay(archive, ["tx_feed"], _countable, step, out_dir, min_increments=min_increments))
+
+
 def chain_throughput_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_increments: int = 1
 ) -> DataFrame:

@@ -107,9 +107,12 @@ class Run:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
-        self._threads.shutdown(cancel_futures=error_type is not None)
-        if error_type is None:
-            for future in self._started:
+        try:
+            # The list grows while it is worked through if a step starts another.
+            for future in self._started if error_type is None else ():
                 future.result()
+        finally:
+            self._threads.shutdown(cancel_futures=True)
+        if error_type is None:
             for name, df in self._closing.items():
                 self.store(df, self.path(name), PARQUET)

@@ -11,9 +11,11 @@ from ledgerloom.retry import Retry
 from ledgerloom.run import Run
 from ledgerloom.sinks.files import HOURLY_FOLDERS, PARQUET, FileFormat, by_block_hour
 from ledgerloom.sinks.messages import as_json, as_kafka_records, keyed_messages, topic_per_chain
+from ledgerloom.sinks.outbox import Outbox
 from ledgerloom.sinks.webhook import HttpSender, Sender, deliver
 from ledgerloom.sources import lake
 from ledgerloom.storage import checkpoint, in_few_files
+from ledgerloom.streaming.increments import Increment
 
 
 @dataclass(frozen=True)
@@ -100,14 +102,21 @@ class Kafka:
 
 @dataclass(frozen=True)
 class Webhook:
-    """One JSON payload per row. What was accepted is recorded in the table ``<table>_delivered``."""
+    """One JSON payload per row, offered again as ``retry`` says.
+
+    A stream keeps what is still refused in an :class:`~ledgerloom.sinks.outbox.Outbox` for its later increments.
+    A single run fails instead, and records what was accepted in the table ``<table>_delivered``.
+    """
 
     sender: Sender
     retry: Retry = Retry()
 
     def write(self, run: Run, table: Table) -> None:
         payloads = table.rows.select(as_json(table.rows).alias("payload"))
-        run.write(f"{table.name}_delivered", deliver(payloads, self.sender, self.retry))
+        if isinstance(run, Increment):
+            Outbox(self.sender, at_first=self.retry).send(run, table.name, payloads)
+        else:
+            run.write(f"{table.name}_delivered", deliver(payloads, self.sender, self.retry))
 
 
 def parse_output(text: str, file_format: FileFormat = PARQUET, *, hourly: bool = False) -> Output:

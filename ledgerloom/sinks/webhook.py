@@ -1,24 +1,23 @@
 """Delivering JSON payloads to a webhook, at least once each, from the executors."""
 
 import http.client
+import logging
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.sql import project
 from ledgerloom.retry import Retry
 
 # Takes a payload and says whether it was accepted.
 Sender = Callable[[str], bool]
 
 
-class DeliveryError(Exception):
-    """Payloads were still refused at the last attempt."""
-
-
 @dataclass(frozen=True)
 class HttpSender:
     """Posts each payload to a URL. Any failure counts as a refusal."""
@@ -50,25 +49,37 @@ class DryRunSender:
         return False
 
 
-def deliver(payloads: DataFrame, sender: Sender, retry: Retry) -> DataFrame:
-    """A record (payload, attempt) of each accepted ``payload``; computing it does the sending.
+def offer(payloads: DataFrame, sender: Sender, retry: Retry) -> DataFrame:
+    """Rows (payload, attempts) with their further attempts and whether they were ``accepted``; computing it sends them.
 
-    Refused payloads are sent again together after a pause. If some are refused to the last, the
-    task fails, so that progress is never saved past an alert that was not delivered.
+    Refused payloads are offered again together after a pause. An error of the sender counts as a refusal.
     """
-    send = partial(_send_batches, sender=sender, retry=retry)
-    return payloads.select("payload").mapInArrow(send, "payload string, attempt int")
+    send = partial(_offer_batches, sender=sender, retry=retry)
+    return payloads.select("payload", "attempts").mapInArrow(send, "payload string, attempts int, accepted boolean")
 
 
-def _send_batches(batches: Iterable[pa.RecordBatch], sender: Sender, retry: Retry) -> Iterator[pa.RecordBatch]:
+def deliver(payloads: DataFrame, sender: Sender, retry: Retry) -> DataFrame:
+    """Like :func:`offer` for a run that has no later chance: it fails if a ``payload`` is refused to the last."""
+    refusal = f"raise_error('a payload was refused {retry.attempts} times')"
+    offered = offer(project(payloads, "payload", attempts="0"), sender, retry)
+    return project(offered, "payload", attempt=f"if(accepted, attempts, {refusal})")
+
+
+def _offer_batches(batches: Iterable[pa.RecordBatch], sender: Sender, retry: Retry) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        waiting = batch["payload"].to_pylist()
-        for attempt in retry:
-            answers = [(payload, sender(payload)) for payload in waiting]
-            accepted = pa.array([payload for payload, taken in answers if taken], pa.string())
-            yield pa.record_batch({"payload": accepted, "attempt": pa.array([attempt] * len(accepted), pa.int32())})
-            waiting = [payload for payload, taken in answers if not taken]
-            if not waiting:
+        payloads, attempts = batch["payload"].to_pylist(), batch["attempts"].to_numpy().copy()
+        accepted = np.zeros(len(payloads), bool)
+        for _ in retry:
+            attempts[~accepted] += 1
+            accepted[~accepted] = [_is_accepted(sender, payloads[row]) for row in np.flatnonzero(~accepted)]
+            if accepted.all():
                 break
-        else:
-            raise DeliveryError(f"{len(waiting)} payloads were refused {retry.attempts} times")
+        yield pa.record_batch({"payload": batch["payload"], "attempts": attempts, "accepted": accepted})
+
+
+def _is_accepted(sender: Sender, payload: str) -> bool:
+    try:
+        return bool(sender(payload))
+    except Exception as error:
+        logging.getLogger(__name__).warning("the sender failed: %s", error)
+        return False

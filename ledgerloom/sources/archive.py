@@ -64,7 +64,7 @@ class Archive:
 
     def raw(self, name: str) -> DataFrame:
         """A table of raw text, partitioned so that parsing it keeps all cores busy."""
-        if _SPREAD_FROM_BYTES < self._size(name) < self._cores * _SPREAD_TO_BYTES_PER_CORE:
+        if _SPREAD_FROM_BYTES < self.size(name) < self._cores * _SPREAD_TO_BYTES_PER_CORE:
             return self.table(name).repartition(self._cores, "seq")
         return self.table(name)
 
@@ -73,7 +73,8 @@ class Archive:
         """How many stored bytes the cluster takes at a time."""
         return self._cores * INCREMENT_BYTES_PER_CORE.get(self.spark)
 
-    def _size(self, name: str) -> int:
+    def size(self, name: str) -> int:
+        """The stored bytes of a table."""
         return SharedPath(self.spark, f"{self.folder}/{name}.parquet").size()
 
     @property

@@ -112,16 +112,17 @@ def reloaded(records: DataFrame) -> DataFrame:
     return records.drop("received_at").withColumnsRenamed({"from": "from_address", "to": "to_address"})
 
 
-def to_lines(table: DataFrame, layout: LineLayout, *, csv: bool = False) -> DataFrame:
+def to_lines(table: DataFrame, layout: LineLayout, *keep: str, csv: bool = False) -> DataFrame:
     """The rows of an EVM table as (chain, line, reason) in a lake layout, as JSON or as CSV.
 
+    Further columns to ``keep`` come after the chain.
     A row has a ``reason`` if the layout would not read it back: ``bad_field:<name>`` where a required value
     is missing, or ``no_csv_form:<name>`` for a separator in its text. Its line is then always JSON.
     """
     if csv and not layout.header:
         raise ValueError(f"{layout.name} is nested and has no CSV form")
     stored = _STORED_FIELDS[layout]
-    named = project(table, "chain", record=_under_short_names(stored, ""))
+    named = project(table, "chain", *keep, record=_under_short_names(stored, ""))
     values = {name: f"record.`{name}`" for name in stored}
     faults = {f"bad_field:{name}": is_faulty(layout.shape[name], value, value) for name, value in values.items()}
     line = "to_json(record)"
@@ -133,7 +134,7 @@ def to_lines(table: DataFrame, layout: LineLayout, *, csv: bool = False) -> Data
             faults[f"no_csv_form:{name}"] += f" OR exists({values[name]}, item -> coalesce(item, '') RLIKE '^$|,')"
         line = f"if(reason IS NULL, array_join(array({', '.join(cells.values())}), ',', ''), {line})"
     reason = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items())
-    return project(project(named, "*", reason=f"CASE {reason} END"), "chain", line=line, reason="reason")
+    return project(project(named, "*", reason=f"CASE {reason} END"), "chain", *keep, line=line, reason="reason")
 
 
 def _under_short_names(stored: dict, prefix: str) -> str:

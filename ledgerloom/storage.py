@@ -1,6 +1,6 @@
 """Intermediate results and folders on the file system that the whole cluster shares.
 
-Nothing here deletes or overwrites: results and intermediate tables always go to new folders.
+Nothing here overwrites: results and intermediate tables always go to new folders.
 """
 
 import tempfile
@@ -62,6 +62,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def compute(df: DataFrame) -> None:
+    """Work out all rows and keep none, for what that does on the way, such as saving state."""
+    df.write.format("noop").mode("append").save()
+
+
 def in_few_files(df: DataFrame) -> DataFrame:
     """Gather rare rows before they are written, or each input partition would leave a tiny file."""
     return df.hint("rebalance")
@@ -89,6 +94,10 @@ class SharedPath:
         """The path in full, with the file system that Spark takes it to be on."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Like :meth:`uri`, but without escapes, as Spark's readers and writers take it."""
+        return self._files.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -123,6 +132,10 @@ class SharedPath:
         """Make this an empty file, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def remove(self) -> None:
+        """Delete a working folder that the caller has made itself."""
+        self._files.delete(self._path, True)
+
     def move_to(self, path: str) -> None:
         """Rename this folder to ``path``, which must not exist yet."""
         target = self._path_class(path)

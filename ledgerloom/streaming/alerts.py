@@ -31,7 +31,7 @@ def forward_and_alert(increment: Increment, transactions: DataFrame, *, rules: D
     ``rules`` are compiled conditions. Those that cannot be applied are listed in ``faulty_rules``.
     """
     increment.start_writing("faulty_rules", rules.where("faulty").select("rule_id", "min_coins"))
-    written = increment.write("transactions", increment.first_deliveries(transactions))
+    written = increment.write("transactions", transactions)
     matches = project(match_conditions(written, rules), "seq", "rule_id", "chain", "value", data="map('tx_hash', hash)")
     increment.start_writing(ALERTS, envelope.wrap(matches, "chain", "seq", "rule_id"))
 
@@ -44,10 +44,11 @@ def alert_by_rules_in_force(
     The requests are read again for every increment, so changes need no restart. The versions in force
     at any time during it are written to ``rules``, and a repeated increment goes by those same versions.
     """
+    transactions = checkpoint(transactions)
     times = F.unix_micros("received_at")
     first, last = transactions.agg(F.min(times), F.max(times)).first()
     overlaps = (F.unix_micros("valid_from") <= last) & F.coalesce(F.unix_micros("valid_to") > first, F.lit(True))
     versions = increment.write(RULES, compile_conditions(store.rule_versions(read_requests()).where(overlaps)))
     in_force = "valid_from <= received_at AND (valid_to IS NULL OR received_at < valid_to)"
-    matches = match_conditions(increment.first_deliveries(transactions), versions).where(in_force)
+    matches = match_conditions(transactions, versions).where(in_force)
     increment.start_writing(ALERTS, project(matches, "seq", "rule_id", "rule_seq", "chain", tx_hash="hash"))

@@ -1,26 +1,63 @@
-"""Putting EVM blocks and their receipts together when they arrive separately and in any order.
+"""Putting blocks and their receipts together when they arrive separately and in any order.
 
-Nothing times out: the parts of a block wait until the last one comes, however late that is. A part
-that has to wait is written once, and is read again only by an increment that brings more of its block.
-Each such increment also appends a narrow row of status, by which a repeat is never passed on again.
+Each block is a key of its own in Spark's state store, so no chain is a hot key. Nothing times out: the parts of
+a block wait until the last one comes, however late that is. The state is told only the hashes of what has
+arrived. Whole parts enter it only if their block stays unfinished, and a finished block leaves just a mark, by
+which a repeat is never passed on again.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from ledgerloom.chains import evm
-from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_PLACE, TRANSACTION_KEY, distinct_blocks
-from ledgerloom.functions.sql import project
+from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY, distinct_blocks
+from ledgerloom.functions.json_text import NO_JSON_LIMITS
+from ledgerloom.functions.sql import or_empty, project, struct_of
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.sources.documents import ARRIVAL
-from ledgerloom.sources.feeds import RowFeed, tagged_union
-from ledgerloom.storage import SharedPath, checkpoint, empty_table
-from ledgerloom.streaming.increments import SEEN_IN, Increment, Tables
+from ledgerloom.sources.feeds import SOURCE, tagged_union
+from ledgerloom.storage import SharedPath, empty_table
+from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
 
-_PENDING_SCHEMA = "chain string, block_hash string, block_number bigint, missing_receipts bigint, missing array<string>"
+_KEY_SCHEMA = "chain string, block_hash string"
+_PENDING_SCHEMA = f"{_KEY_SCHEMA}, block_number bigint, missing_receipts bigint, missing array<string>"
+# A part is a block or a receipt as JSON. It is named after its kind and, if a receipt, its transaction.
+_PART_SCHEMA = "part_name string, part string"
+_OUTPUT_SCHEMA = f"{_PENDING_SCHEMA}, transactions bigint, is_new boolean, passed boolean, done boolean, {_PART_SCHEMA}"
+
+
+@dataclass(frozen=True)
+class Passage:
+    """What one increment has done at a :class:`Gate`.
+
+    Attributes:
+        status: Each block that anything arrived for: whether it ``is_new``, has ``passed`` now and is ``done``.
+            Its number is null while only its head or receipts have come.
+        blocks: The records of the blocks that have passed.
+        receipts: Their first receipts. A later one may come after the block is written, and must not matter.
+        pending: All blocks that now lack receipts.
+    """
+
+    status: DataFrame
+    blocks: DataFrame
+    receipts: DataFrame
+    pending: DataFrame
+
+    def with_receipts(self, listed: DataFrame) -> DataFrame:
+        """Give the transactions that ``blocks`` list their ``receipt``."""
+        return listed.join(self.receipts.hint("merge"), TRANSACTION_KEY, "left")
+
+    def settled(self, *, with_header: bool = False) -> DataFrame:
+        """The transactions of EVM blocks with their ``receipt``; an empty block has a row without an index."""
+        return self.with_receipts(evm.listed_transactions(self.blocks, with_header=with_header, keep_empty=True))
 
 
 @dataclass(frozen=True)
@@ -30,9 +67,11 @@ class Gate:
     ``pending_blocks`` lists the blocks that lack receipts, and for which transactions. In ``cursors``, a
     chain's ``next_block`` is its lowest pending number, else one past its highest. It is saved after
     all else that the increment writes, so it never points past a block that has not been written.
+    ``hash_field`` is what the listed transactions of this ledger family call their hash.
     """
 
     prefix: str = ""
+    hash_field: str = "hash"
 
     def admit(
         self,
@@ -41,29 +80,27 @@ class Gate:
         receipts: DataFrame,
         heads: DataFrame | None = None,
         *,
-        with_header: bool = False,
         reopen: bool = False,
-    ) -> DataFrame:
-        """The listed transactions, with their ``receipt``, of the blocks that these records complete.
+    ) -> Passage:
+        """Let through the blocks that these records complete.
 
-        An empty block has one row without a ``transaction_index``. With ``heads``, a block must also have
-        been announced. With ``reopen``, one that has passed before may pass again if it arrives again.
+        With ``heads``, a block must also have been announced. With ``reopen``, one that has passed before
+        may pass again if it arrives again.
         """
-        kinds = {"block": blocks, "receipt": receipts} | ({} if heads is None else {"head": heads.select(*BLOCK_KEY)})
-        arrived, waiting = self._unfinished(increment, tagged_union(kinds), reopen)
-        parts = RowFeed(arrived.unionByName(waiting))
-
-        # The first receipt counts: a later one may come after the block is written, and must not matter.
-        first = first_per_key(parts.raw("receipt"), TRANSACTION_KEY, ARRIVAL).select(*TRANSACTION_KEY, "receipt")
-        listed = evm.listed_transactions(distinct_blocks(parts.raw("block")), with_header=with_header, keep_empty=True)
-        joined = checkpoint(listed.join(first, TRANSACTION_KEY, "full"))
-        status = _block_status(joined, None if heads is None else parts.raw("head"))
-        status = increment.remember(self._status, status.withColumn(SEEN_IN, F.lit(increment.number)), BLOCK_PLACE)
-
-        unfinished = status.where("NOT done")
-        increment.start_writing(self._waiting, arrived.join(unfinished, BLOCK_KEY, "left_semi"))
-        increment.start(self._track_progress, increment, status)
-        return joined.where("block_number IS NOT NULL").join(unfinished, BLOCK_KEY, "left_anti")
+        held_over = increment.previous(self._waiting, f"{_KEY_SCHEMA}, {_PART_SCHEMA}")
+        arrivals = self._outlines(blocks, receipts, heads).unionByName(held_over, allowMissingColumns=True)
+        output = increment.through(self._status, arrivals, partial(_assemble, reopen=reopen))
+        status = output.where("part IS NULL").drop("part_name", "part")
+        increment.start_writing(self._waiting, _as_parts(blocks, receipts, status.where("NOT done")))
+
+        def passing(kind: str, arrived: DataFrame) -> DataFrame:
+            parsed = F.inline(F.array(F.from_json("part", arrived.schema, NO_JSON_LIMITS)))
+            released = output.where(F.col("part_name").startswith(kind)).select(parsed)
+            return arrived.join(status.where("NOT passed"), BLOCK_KEY, "left_anti").unionByName(released)
+
+        first = first_per_key(passing("receipt", receipts), TRANSACTION_KEY, ARRIVAL)
+        passed = distinct_blocks(passing("block", blocks)), first.select(*TRANSACTION_KEY, "receipt")
+        return Passage(status, *passed, self._track_progress(increment, status))
 
     def pending_before(self, increment: Increment) -> DataFrame:
         """The blocks that lacked receipts after the previous increment; none if the job has no such gate."""
@@ -78,36 +115,32 @@ class Gate:
 
     def blocks(self, tables: Tables) -> DataFrame:
         """Each block that has come, with its number of ``transactions``, ``missing_receipts`` and if it is ``done``."""
-        known = tables.appended(self._status).where("block_number IS NOT NULL")
-        return last_per_key(known, BLOCK_KEY, [SEEN_IN]).drop(SEEN_IN, "missing")
+        columns = [*BLOCK_KEY, "block_number", "transactions", "missing_receipts", "done"]
+        known = tables.versions(self._status).where("block_number IS NOT NULL")
+        return last_per_key(known, BLOCK_KEY, [INCREMENT]).select(*columns)
 
     def cursors(self, tables: Tables) -> DataFrame:
         """Each chain's ``highest_block`` and ``next_block``."""
         return tables.latest(self._cursors)
 
-    def _unfinished(self, increment: Increment, arrived: DataFrame, reopen: bool) -> tuple[DataFrame, DataFrame]:
-        """The arrived parts of blocks that are not done yet, and the parts that have been waiting for them."""
-        schema = f"chain string, block_hash string, done boolean, {SEEN_IN} int"
-        earlier = increment.look_up(self._status, schema, arrived.select(*BLOCK_KEY), BLOCK_PLACE)
-        finished = last_per_key(earlier, BLOCK_KEY, [SEEN_IN]).where("done")
-        if reopen:
-            finished = finished.join(RowFeed(arrived).raw("block"), BLOCK_KEY, "left_anti")
-        index = earlier.join(finished, BLOCK_KEY, "left_anti").drop("done")
-        waiting = increment.look_up_indexed(self._waiting, arrived.schema, index)
-        return arrived.join(finished, BLOCK_KEY, "left_anti"), waiting
-
-    def _track_progress(self, increment: Increment, status: DataFrame) -> None:
+    def _outlines(self, blocks: DataFrame, receipts: DataFrame, heads: DataFrame | None) -> DataFrame:
+        """One row per block, however often its parts have arrived: the hashes it has ``listed`` and ``received``."""
+        outline = struct_of(*ARRIVAL, "block_number", listed=or_empty(f"transactions.{self.hash_field}"))
+        kinds = {"block": project(blocks, *BLOCK_KEY, block=outline), "receipt": receipts.select(*TRANSACTION_KEY)}
+        arrived = tagged_union(kinds if heads is None else kinds | {"head": heads.select(*BLOCK_KEY)})
+        per_block = arrived.groupBy(*BLOCK_KEY).agg(
+            F.min("block").alias("block"),
+            F.collect_set("hash").alias("received"),
+            (F.lit(heads is None) | F.bool_or(F.col(SOURCE) == "head")).alias("announced"),
+        )
+        return per_block.select(*BLOCK_KEY, "block.block_number", "block.listed", "received", "announced")
+
+    def _track_progress(self, increment: Increment, status: DataFrame) -> DataFrame:
         untouched = increment.previous(self._pending, _PENDING_SCHEMA).join(status, BLOCK_KEY, "left_anti")
-        lacking = status.where("missing_receipts > 0").select(*untouched.columns)
-        pending = increment.write(self._pending, lacking.unionByName(untouched))
-        numbers = {
-            "seen": project(status.where("block_number IS NOT NULL"), "chain", highest_block="block_number"),
-            "before": increment.previous(self._cursors, "chain string, highest_block bigint"),
-            "pending": project(pending, "chain", pending="block_number"),
-        }
-        next_block = F.expr("coalesce(min(pending), try_add(max(highest_block), 1))").alias("next_block")
-        cursors = tagged_union(numbers).groupBy("chain").agg(F.max("highest_block").alias("highest_block"), next_block)
-        increment.write_last(self._cursors, cursors)
+        pending = status.where("missing_receipts > 0").select(*untouched.columns).unionByName(untouched)
+        increment.start_writing(self._pending, pending)
+        save_cursors(increment, self._cursors, ["chain"], status.where("block_number IS NOT NULL"), pending)
+        return pending
 
     @property
     def _status(self) -> str:
@@ -128,6 +161,19 @@ class Gate:
 
 COMPLETE = Gate()
 ANNOUNCED = Gate("announced_")
+STARKNET = Gate("starknet_", hash_field="transaction_hash")
+
+
+def save_cursors(increment: Increment, name: str, keys: Sequence[str], seen: DataFrame, pending: DataFrame) -> None:
+    """Once all else is written, save each key's ``next_block``: the lowest pending, else one past the highest seen."""
+    numbers = {
+        "seen": project(seen, *keys, highest_block="block_number"),
+        "before": increment.previous(name, ", ".join([*(f"{key} string" for key in keys), "highest_block bigint"])),
+        "pending": project(pending, *keys, pending="block_number"),
+    }
+    highest = F.max("highest_block").alias("highest_block")
+    next_block = F.expr("coalesce(min(pending), try_add(max(highest_block), 1))").alias("next_block")
+    increment.write_last(name, tagged_union(numbers).groupBy(*keys).agg(highest, next_block))
 
 
 def progress_report(tables: Tables, table: str) -> DataFrame:
@@ -145,17 +191,98 @@ def progress_report(tables: Tables, table: str) -> DataFrame:
     )
 
 
-def _block_status(joined: DataFrame, required_heads: DataFrame | None) -> DataFrame:
-    """Whether each block is ``done``. Its number is null while only its head or receipts have come."""
-    done = "count(block_number) > 0 AND count_if(lacking) = 0"
-    rows = project(joined, "*", lacking="transaction_index IS NOT NULL AND receipt IS NULL")
-    if required_heads is not None:
-        rows = rows.unionByName(project(required_heads, *BLOCK_KEY, announced="true"), allowMissingColumns=True)
-        done += " AND count(announced) > 0"
-    return rows.groupBy(*BLOCK_KEY).agg(
-        F.max("block_number").alias("block_number"),
-        F.count("transaction_index").alias("transactions"),
-        F.count_if("lacking").alias("missing_receipts"),
-        F.expr("collect_list(hash) FILTER (WHERE lacking)").alias("missing"),
-        F.expr(done).alias("done"),
+def _as_parts(blocks: DataFrame, receipts: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """What has arrived of the unfinished blocks. The next increment hands it to the state."""
+
+    def parts(records: DataFrame, name: str) -> DataFrame:
+        waiting = records.join(unfinished, BLOCK_KEY, "left_semi")
+        return project(waiting, *BLOCK_KEY, *ARRIVAL, part_name=name, part="to_json(struct(*))")
+
+    both = parts(blocks, "'block'").union(parts(receipts, "concat('receipt ', hash)"))
+    return first_per_key(both, [*BLOCK_KEY, "part_name"], ARRIVAL).drop(*ARRIVAL)
+
+
+def _assemble(arrivals: DataFrame, reopen: bool) -> DataFrame:
+    output = arrivals.groupBy(*BLOCK_KEY).transformWithState(_Assembler(reopen), _OUTPUT_SCHEMA, "append", "none")
+    return output.observe(
+        "gate",
+        F.count_if("is_new").alias("new_blocks"),
+        F.count_if("passed").alias("passed_blocks"),
+        F.expr("coalesce(sum(if(passed, transactions, 0)), 0)").alias("transactions"),
     )
+
+
+class _Block(NamedTuple):
+    """What is known of a block. Once it is ``done``, only its number and size are."""
+
+    block_number: int | None = None
+    transactions: int = 0
+    done: bool = False
+    announced: bool = False
+    missing: Sequence[str | None] = ()
+    received: Sequence[str] = ()
+    stored: Sequence[str] = ()
+
+
+class _Assembler(StatefulProcessor):
+    """Takes a block's outline and the parts held over for it. Gives its status, and its parts once it passes."""
+
+    def __init__(self, reopen: bool):
+        self._reopen = reopen
+        self._block_schema = StructType.fromDDL(
+            """block_number bigint, transactions bigint, done boolean, announced boolean,
+            missing array<string>, received array<string>, stored array<string>"""
+        )
+        self._part_schema = StructType.fromDDL(_PART_SCHEMA)
+        self._no_output = dict.fromkeys(StructType.fromDDL(_OUTPUT_SCHEMA).names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._block = handle.getValueState("block", self._block_schema)
+        self._parts = handle.getListState("parts", self._part_schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        named = {row.part_name: row for row in rows}
+        outline, before = named.pop(None, None), _Block(*self._block.get() or ())
+        parts = [(name, named[name].part) for name in named.keys() - before.stored]
+        block, passed = (before, False) if outline is None else self._updated(before, outline)
+        if passed:
+            if before.stored:
+                parts += self._parts.get()
+                self._parts.clear()
+            yield from (self._row(key, part_name=name, part=part) for name, part in parts)
+        elif parts:
+            self._parts.appendList(parts)
+            block = block._replace(stored=[*block.stored, *(name for name, _ in parts)])
+        if block != before:
+            self._block.update(tuple(list(value) if isinstance(value, Sequence) else value for value in block))
+        if outline is not None:
+            yield self._row(
+                key,
+                block_number=block.block_number,
+                transactions=block.transactions,
+                missing=list(block.missing),
+                missing_receipts=len(block.missing),
+                is_new=before.block_number is None and block.block_number is not None,
+                passed=passed,
+                done=block.done,
+            )
+
+    def _updated(self, block: _Block, outline: Row) -> tuple[_Block, bool]:
+        """The block with what has arrived, and whether that lets it pass."""
+        if block.done:
+            if outline.listed is None or not self._reopen:
+                return block, False
+            block = _Block(announced=True)
+        if block.block_number is None and outline.listed is not None:
+            listed = list(outline.listed)
+            block = block._replace(block_number=outline.block_number, transactions=len(listed), missing=listed)
+        received, announced = {*block.received, *outline.received}, block.announced or outline.announced
+        if block.block_number is None:
+            return block._replace(announced=announced, received=sorted(received)), False
+        missing = [tx_hash for tx_hash in block.missing if tx_hash not in received]
+        if missing or not announced:
+            return block._replace(announced=announced, missing=missing, received=[]), False
+        return _Block(block.block_number, block.transactions, done=True), True
+
+    def _row(self, key: tuple, **columns: object) -> Row:
+        return Row(**self._no_output | dict(zip(BLOCK_KEY, key, strict=True)) | columns)

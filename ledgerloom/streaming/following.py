@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.backfill import listed_batches
 from ledgerloom.chains import evm, mempool
@@ -23,7 +22,8 @@ from ledgerloom.sources.live import (
 )
 from ledgerloom.sources.nodes import EvmNode, Node
 from ledgerloom.streaming.assembly import ANNOUNCED, COMPLETE
-from ledgerloom.streaming.increments import Increment, Step, Tables, keep_running, start
+from ledgerloom.streaming.heads import FETCHED
+from ledgerloom.streaming.increments import Increment, RunningJob, Step, Tables, keep_running, start
 
 ANSWERS = "answers"
 CURSORS = "fetch_cursors"
@@ -47,16 +47,16 @@ def follow_chains(
 
     def take(increment: Increment, fetched: DataFrame) -> None:
         answers = _recorded(increment, ANSWERS, _with_late_receipts(increment, fetched, nodes, following.connections))
-        increment.hand_over(step, answers.drop(*CURSOR_COLUMNS))
+        increment.hand_over(step, _as_one_fetch(answers.drop(*CURSOR_COLUMNS)))
         moved = answers.select("chain", *CURSOR_COLUMNS)
         cursors = moved.unionByName(increment.previous(CURSORS, moved.schema)).groupBy("chain")
         increment.write(CURSORS, cursors.agg(*(F.max(name).alias(name) for name in CURSOR_COLUMNS)))
 
-    def has_ended(query: StreamingQuery) -> bool:
+    def has_ended(query: RunningJob) -> bool:
         reached = query.lastProgress and json.loads(query.lastProgress.json)["sources"][0]["endOffset"]
         return bool(reached) and following.has_ended(reached)
 
-    def start_query() -> StreamingQuery:
+    def start_query() -> RunningJob:
         is_waiting = not COMPLETE.pending(tables).isEmpty()
         stream = block_stream(spark, nodes, following, saved_cursors(tables), at_once=is_waiting)
         return start(stream, take, folder, every)
@@ -77,7 +77,7 @@ def with_blocks_of_heads(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
     def fetch(increment: Increment) -> DataFrame:
         heads = read_records(increment.feed, evm.HEADS).select("chain", "block_number")
         fetched = fetch_blocks(listed_batches(heads, Following.batch_size), nodes)
-        return _with_late_receipts(increment, fetched, nodes, Following.connections)
+        return _as_one_fetch(_with_late_receipts(increment, fetched, nodes, Following.connections))
 
     return _asking_first(step, evm.HEADS, fetch)
 
@@ -87,7 +87,7 @@ def with_listed_blocks(step: Step, nodes: Mapping[str, Node], following: Followi
 
     def fetch_then_step(increment: Increment, numbers: DataFrame) -> None:
         fetched = fetch_blocks(listed_batches(numbers, following.batch_size), nodes, following.connections)
-        increment.hand_over(step, _recorded(increment, ANSWERS, fetched))
+        increment.hand_over(step, _as_one_fetch(_recorded(increment, ANSWERS, fetched)))
 
     return fetch_then_step
 
@@ -128,6 +128,10 @@ def _asking_first(step: Step, layout: DocumentLayout, fetch: Callable[[Increment
     return ask_then_step
 
 
+def _as_one_fetch(answers: DataFrame) -> DataFrame:
+    return answers.withColumn(FETCHED, F.lit(True))
+
+
 def _recorded(increment: Increment, name: str, fetched: DataFrame) -> DataFrame:
     """Keep what nodes have said. They may say something else when an increment is repeated."""
     return increment.write(name, fetched)

@@ -6,28 +6,52 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import project
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY, lagged_releases
-from ledgerloom.operators.joins import per_chain_join
-from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, judge_heads
+from ledgerloom.operators.ordered import Slicing, number_rows
+from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, Judgement, judge_heads
+from ledgerloom.sources.documents import ARRIVAL
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, Tables
+from ledgerloom.streaming.stateful import first_time
 
 VERDICTS = "verdicts"
 BLOCKS = "blocks"
 RELEASED = "released"
 REVISIONS = "revisions"
 
+# Marks the answers of one fetch, whose requests run side by side and return in no order.
+FETCHED = "fetched"
+
 _NEAR_HEAD = "near_head"
 
 
-def screen_heads(
-    increment: Increment, heads: DataFrame, depth: int, *, pass_repeats: bool = False, table: str = VERDICTS
-) -> DataFrame:
-    """Write a verdict for every head to ``table``; return those to pass on, with their ``outcome``."""
+def announcements(increment: Increment, records: DataFrame, *keep: str) -> DataFrame:
+    """Every record of a block, repeats included, as a head whose ``seq`` rises in the order of arrival.
+
+    Only the blocks of one fetch, which asks for each number once, go by their numbers instead.
+    """
+    columns = ["chain", "block_number", "block_hash", *keep]
+    turn = f"if({FETCHED}, block_number, seq)" if FETCHED in records.columns else "seq"
+    heads = checkpoint(project(records, *columns, *ARRIVAL, turn=turn))
+    numbered = number_rows(heads, ["chain"], Slicing.for_tasks(heads, "turn"), "place", [*ARRIVAL, "block_hash"])
+    return project(numbered, *columns, seq=f"{increment.first_seq}L + place")
+
+
+def judge_increment(increment: Increment, heads: DataFrame, depth: int, table: str = VERDICTS) -> Judgement:
+    """Judge heads with the memory of the earlier increments, and write a verdict for each to ``table``."""
     memory = f"{table}_memory"
     judgement = judge_heads(heads, depth, increment.previous(memory, HEAD_SCHEMA))
-    verdicts = project(judgement.verdicts, "*", fresh="outcome <> 'repeat'")
-    increment.start_writing(table, verdicts.select(*HEAD_COLUMNS, "outcome", "displaced", "fresh"))
+    verdicts = project(judgement.verdicts, *HEAD_COLUMNS, "outcome", "displaced", fresh="outcome <> 'repeat'")
+    increment.start_writing(table, verdicts)
     increment.start_writing(memory, judgement.memory)
-    return (verdicts if pass_repeats else verdicts.where("fresh")).select(*heads.columns, "outcome")
+    return judgement
+
+
+def screen_heads(
+    increment: Increment, heads: DataFrame, depth: int, *, pass_repeats: bool = False, table: str = VERDICTS
+) -> DataFrame:
+    """Like :func:`judge_increment`, but return the heads to pass on, with their ``outcome``."""
+    verdicts = judge_increment(increment, heads, depth, table).verdicts
+    return (verdicts if pass_repeats else verdicts.where("outcome <> 'repeat'")).select(*heads.columns, "outcome")
 
 
 def detect_reorgs(increment: Increment, heads: DataFrame, *, depth: int, pass_repeats: bool = False) -> None:
@@ -38,8 +62,8 @@ def detect_reorgs(increment: Increment, heads: DataFrame, *, depth: int, pass_re
 def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> None:
     """Append each number to ``released`` once, when it is ``lag`` behind its chain's head.
 
-    Only the head and the numbers still too near it are carried on. Announcements that come after a
-    release go to ``revisions``, which shows the forks that the lag was too short to hide.
+    Only the head and the numbers still too near it are carried on; Spark's state knows which are out already.
+    Announcements that come after a release go to ``revisions``, which shows the forks that the lag did not hide.
     """
     carried = increment.previous(_NEAR_HEAD, HEAD_SCHEMA)
     numbers = lagged_releases(heads.select(*HEAD_COLUMNS).unionByName(carried), lag)
@@ -47,11 +71,10 @@ def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> No
     increment.start_writing(_NEAR_HEAD, near_head.select(*NUMBER_KEY, "last.*"))
 
     ripe = numbers.where("released_seq IS NOT NULL")
-    out_already = _released_earlier(increment, ripe, carried, lag).withColumn("again", F.lit(True))
-    ripe = ripe.join(out_already, NUMBER_KEY, "left")
-    released = ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq")
-    increment.start(increment.remember, RELEASED, released, "block_number")
-    increment.start_writing(REVISIONS, ripe.where("again OR last.seq > released_seq").select(*NUMBER_KEY, "last"))
+    due = ripe.select(*NUMBER_KEY, "block_hash", "released_seq")
+    released = project(increment.through(RELEASED, due, first_time(*NUMBER_KEY)), *NUMBER_KEY, just_now="true")
+    revised = ripe.join(released, NUMBER_KEY, "left").where("just_now IS NULL OR last.seq > released_seq")
+    increment.start_writing(REVISIONS, revised.select(*NUMBER_KEY, "last"))
 
 
 def released_blocks(tables: Tables) -> DataFrame:
@@ -59,11 +82,3 @@ def released_blocks(tables: Tables) -> DataFrame:
     revisions = tables.appended(REVISIONS).groupBy(*NUMBER_KEY).agg(F.max("last").alias("last"))
     released = tables.appended(RELEASED).join(revisions, NUMBER_KEY, "left")
     return project(released, "* EXCEPT (last)", replaced_later="coalesce(last.block_hash <> block_hash, false)")
-
-
-def _released_earlier(increment: Increment, ripe: DataFrame, carried: DataFrame, lag: int) -> DataFrame:
-    """The ripe numbers that are out already. Only those that came late can be."""
-    former_heads = carried.groupBy("chain").agg(F.max("block_number").alias("head"))
-    late = per_chain_join(ripe, former_heads, "block_number").where(f"block_number <= head - {lag:d}")
-    late = late.select(*NUMBER_KEY)
-    return increment.look_up(RELEASED, late.schema, late, "block_number")

@@ -4,43 +4,39 @@ A streaming job is a *step* that sees one increment (micro-batch) of its input.
 ``<table>/increment=<n>`` folders, each of which appears whole or not at all and is never written
 twice, so repeating an increment after a failure changes nothing.
 
-What a step must remember is just another such table, which the next increment reads. State keyed
-by chain would put the busiest chain in one task. A step is ordinary batch code instead: it
-pre-aggregates, splits hot chains over many tasks and shares its logic with the jobs over history.
+What a step must remember of a whole chain is just another such table, which the next increment reads. State
+keyed by chain would put all rows of the busiest chain in one task. A step is ordinary batch code instead: it
+pre-aggregates, splits hot chains over many tasks and shares its logic with the jobs over history. What it must
+remember of each block or transaction is kept in Spark's state store; see :mod:`ledgerloom.streaming.stateful`.
 """
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import with_keys
-from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.run import Run
 from ledgerloom.session import prepare_for_threads
 from ledgerloom.sinks.files import FileFormat
 from ledgerloom.sources.feeds import Feed, RowFeed, in_arrival_order
-from ledgerloom.storage import SharedPath, checkpoint, empty_table, new_folder
-from ledgerloom.streaming.places import PLACE, PLACED, near, placed
+from ledgerloom.storage import SharedPath, compute, empty_table, new_folder
+from ledgerloom.streaming.stateful import BATCH, Operator, StatefulQueries
 
 INCREMENT = "increment"
-SEEN_IN = "seen_in"
 PROGRESS = "_progress"
 RESTARTS = Retry(attempts=3)
 
 _CHECK_EVERY_SECONDS = 0.2
-_FOLDERS_PER_MERGE = 16
 _QUERY_ID = "sql.streaming.queryId"
-_DELIVERED = "delivered_seqs"
-# The lines of text files are numbered from this multiple of their increment's number.
-_LINES_PER_INCREMENT = 1 << 36
+# What has no ``seq`` of its own is numbered from this multiple of its increment's number.
+_ROWS_PER_INCREMENT = 1 << 36
 
 
 class JobFinished(Exception):
@@ -53,11 +49,13 @@ class Increment(Run):
     ``job_id`` tells a folder that this job wrote before a failure from one that it must not take for its own.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, folder: str, number: int, job_id: str):
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str, number: int, job_id: str, state: StatefulQueries):
         super().__init__(spark, feed, folder)
         self.number = number
         self.job_id = job_id
         self.repeated = False
+        self.first_seq = number * _ROWS_PER_INCREMENT
+        self._state = state
 
     def path(self, name: str, folder: str | None = None) -> str:
         return f"{super().path(name, folder)}/{INCREMENT}={self.number}"
@@ -68,71 +66,20 @@ class Increment(Run):
 
     def hand_over(self, step: "Step", rows: DataFrame) -> None:
         """Run another step on these rows as part of this increment, and wait until it has written everything."""
-        apply_step(step, rows, self.folder, self.number, self.job_id)
+        apply_step(step, rows, self.folder, self.number, self.job_id, self._state)
 
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
         """What the increment before this one wrote to a table; no rows for the first."""
-        return self._read([self._folder_of(name, self.number - 1)] if self.number else [], schema)
-
-    def history(self, name: str, schema: StructType | str) -> DataFrame:
-        """What all earlier increments wrote to a table.
-
-        A stream that polls every few seconds leaves many small folders. They are read from merged
-        copies of 16, 256 and more increments, so their number grows only with the logarithm.
-        """
-        folders, end, length = [], self.number, 1
-        while end:
-            while end % (length * _FOLDERS_PER_MERGE) == 0:
-                length *= _FOLDERS_PER_MERGE
-            end -= length
-            folders.append(self._folder_of(name, end, length))
-        return self._read(folders, schema)
-
-    def remember(self, name: str, df: DataFrame, place: str) -> DataFrame:
-        """Write a table that later increments :meth:`look_up` by ``place``, and return its rows."""
-        return self.write(name, placed(df, place), PLACED).drop(PLACE)
-
-    def look_up(self, name: str, schema: StructType | str, keys: DataFrame, place: str) -> DataFrame:
-        """The rows with one of the given keys that earlier increments had a table :meth:`remember`.
-
-        Only the pages around the keys' places are read; see :mod:`ledgerloom.streaming.places`.
-        """
-        no_rows = empty_table(self.spark, schema)
         if not self.number:
-            return no_rows
-        keys = checkpoint(keys.distinct())
-        nearby = self.history(name, placed(no_rows, "0").schema).where(near(keys, place))
-        return checkpoint(with_keys(nearby.drop(PLACE), keys))
-
-    def first_deliveries(self, rows: DataFrame) -> DataFrame:
-        """One row of each ``seq`` that no earlier increment had, however long ago that was."""
-        seqs = rows.select("seq")
-        earlier = self.look_up(_DELIVERED, seqs.schema, seqs, "seq")
-        self.start(self.remember, _DELIVERED, seqs.distinct().join(earlier, "seq", "left_anti"), "seq")
-        return once_per_seq(rows).join(earlier, "seq", "left_anti")
-
-    def look_up_indexed(self, name: str, schema: StructType | str, index: DataFrame) -> DataFrame:
-        """Like :meth:`look_up` for a table of wide rows, which are not sorted for it.
-
-        ``index`` holds stored keys, each with an increment that it was ``seen_in``. Only those are read.
-        """
-        numbers = index.agg(F.collect_set(SEEN_IN)).first()[0] if self.number else []
-        rows = self._read([self._folder_of(name, number) for number in numbers], schema)
-        return with_keys(rows, index.drop(SEEN_IN)) if numbers else rows
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/{INCREMENT}={self.number - 1}")
 
-    def _folder_of(self, name: str, first: int, length: int = 1) -> str:
-        if length == 1:
-            return f"{self.folder}/{name}/{INCREMENT}={first}"
-        merged = f"{self.folder}/{name}.merged/{first}-{first + length - 1}"
-        if not SharedPath(self.spark, merged).exists():
-            part = length // _FOLDERS_PER_MERGE
-            parts = [self._folder_of(name, start, part) for start in range(first, first + length, part)]
-            rows = self.spark.read.parquet(*parts)
-            PLACED.write_once(rows.orderBy(PLACE) if PLACE in rows.columns else rows, merged)
-        return merged
+    def through(self, name: str, rows: DataFrame, operator: Operator, output_mode: str = "append") -> DataFrame:
+        """Pass rows through a stateful streaming ``operator``, after those that all earlier increments gave it.
 
-    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        What comes out is appended to the table ``name`` and returned. Every increment must pass the same operator.
+        """
+        return self._state.feed(name, rows, operator, output_mode, self.path(name), self.job_id)
 
 
 Step = Callable[[Increment, DataFrame], None]
@@ -151,7 +98,7 @@ class Tables:
 
     def versions(self, name: str) -> DataFrame:
         """All rows of a table, with the ``increment`` that wrote each."""
-        return self.spark.read.parquet(f"{self.folder}/{name}").drop(PLACE)
+        return self.spark.read.parquet(f"{self.folder}/{name}").drop(BATCH)
 
     def appended(self, name: str) -> DataFrame:
         """A table to which every increment adds rows."""
@@ -162,29 +109,70 @@ class Tables:
         return self.spark.read.parquet(f"{self.folder}/{name}/{INCREMENT}={self.increments(name)[-1]}")
 
 
-def apply_step(step: Step, rows: DataFrame, folder: str, number: int, job_id: str = "scheduled") -> None:
-    """Run a step on one increment. A scheduler may call this directly, in place of a stream."""
-    rows = in_arrival_order(rows, number * _LINES_PER_INCREMENT)
-    with Increment(rows.sparkSession, RowFeed(rows), folder, number, job_id) as increment:
+@dataclass(frozen=True)
+class RunningJob:
+    """A streaming ``query``, with all its attributes, whose end also ends the stateful queries that its step feeds."""
+
+    query: StreamingQuery
+    state: StatefulQueries
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self.query, name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        try:
+            return self.query.awaitTermination(timeout)
+        finally:
+            if not self.query.isActive:
+                self.state.stop()
+
+    def stop(self) -> None:
+        self.query.stop()
+        self.state.stop()
+
+
+def apply_step(
+    step: Step,
+    rows: DataFrame,
+    folder: str,
+    number: int,
+    job_id: str = "scheduled",
+    state: StatefulQueries | None = None,
+) -> None:
+    """Run a step on one increment. A scheduler may call this directly, in place of a stream.
+
+    Without the ``state`` of a running job, any stateful queries are resumed for just this increment.
+    """
+    rows = in_arrival_order(rows, number * _ROWS_PER_INCREMENT)
+    with (
+        nullcontext(state) if state else StatefulQueries(folder) as queries,
+        Increment(rows.sparkSession, RowFeed(rows), folder, number, job_id, queries) as increment,
+    ):
         step(increment, rows)
     if increment.repeated:
         # Stateful operators upstream only save their state if the rows are computed.
-        rows.write.format("noop").mode("append").save()
+        compute(rows)
 
 
-def start(stream: DataFrame, step: Step, folder: str, every: str | None = None) -> StreamingQuery:
+def start(stream: DataFrame, step: Step, folder: str, every: str | None = None, *, wake_up: bool = False) -> RunningJob:
     """Start ``step`` on a stream, carrying on from the progress saved in ``folder``.
 
     With ``every``, such as ``"5 seconds"``, the query polls at that interval until it is stopped.
-    Without, it ends once it has taken all that is there now.
+    Without, it ends once it has taken all that is there now. A step that has work to do even when no rows
+    come asks to ``wake_up``, from its first run on; every poll then makes an increment.
     """
+    if wake_up:
+        ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        stream = stream.unionByName(ticks.load().where("value < 0").select(), allowMissingColumns=True)
     return _start(stream, lambda rows, _: rows, step, folder, every)
 
 
-def follow(stream: DataFrame, step: Step, folder: str | None, every: str | None = None) -> Tables:
+def follow(
+    stream: DataFrame, step: Step, folder: str | None, every: str | None = None, *, wake_up: bool = False
+) -> Tables:
     """Like :func:`start`, but :func:`keep_running` the query until it ends."""
     folder = folder or new_folder(stream.sparkSession, "run")
-    keep_running(lambda: start(stream, step, folder, every))
+    keep_running(lambda: start(stream, step, folder, every, wake_up=wake_up))
     return Tables(stream.sparkSession, folder)
 
 
@@ -209,8 +197,8 @@ def follow_planned(
 
 
 def keep_running(
-    start_query: Callable[[], StreamingQuery],
-    until: Callable[[StreamingQuery], bool] = lambda query: False,
+    start_query: Callable[[], RunningJob],
+    until: Callable[[RunningJob], bool] = lambda query: False,
     retry: Retry = RESTARTS,
 ) -> None:
     """Run a query until it ends, its job has finished or ``until`` says so.
@@ -237,13 +225,15 @@ def keep_running(
 
 def _start(
     stream: DataFrame, rows_of: Callable[[DataFrame, int], DataFrame], step: Step, folder: str, every: str | None
-) -> StreamingQuery:
+) -> RunningJob:
+    state = StatefulQueries(folder)
+
     def take(batch: DataFrame, number: int) -> None:
         # A query keeps its id for as long as it keeps its saved progress.
         job_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        apply_step(step, rows_of(batch, number), folder, number, job_id)
+        apply_step(step, rows_of(batch, number), folder, number, job_id, state)
 
     prepare_for_threads(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start()
+    return RunningJob(writer.option("checkpointLocation", f"{folder}/{PROGRESS}").start(), state)

@@ -8,7 +8,7 @@ Only that plan is saved. An increment reads its range in place, from just the fi
 import json
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import project
+from ledgerloom.operators.ordered import Slicing, number_rows
 from ledgerloom.sources.archive import SCHEMAS, Archive
 from ledgerloom.sources.feeds import SOURCE, tagged_union
 from ledgerloom.storage import SharedPath, empty_table, new_folder
@@ -35,6 +36,7 @@ def replay(
     folder: str | None,
     *,
     min_increments: int = 1,
+    rows_per_increment: Mapping[str, int] | None = None,
     position: str = "seq",
 ) -> Tables:
     """Run a streaming step over archived tables.
@@ -48,6 +50,7 @@ def replay(
         step: What to do with each increment.
         folder: Where the step's tables and the saved progress go; None for a new folder.
         min_increments: Cut the new files at least that finely, however small they are.
+        rows_per_increment: Exactly how many of each table's next rows an increment takes, whatever their size.
         position: The column that gives the order of arrival.
     """
     spark = archive.spark
@@ -59,13 +62,22 @@ def replay(
     new = {name: sorted(set(archive.table(name).inputFiles()) - taken) for name in tables}
     # Input without rows still gets one increment, so that the step's tables are there to be read.
     if any(new.values()) or not loads:
-        loads.append(_plan(archive, new, position, min_increments))
+        loads.append(_plan(archive, new, position, min_increments, rows_per_increment))
         SharedPath(spark, f"{folder}/_loads/{_LOAD}={len(saved)}").write_text(json.dumps(loads[-1]))
 
     ranges = [part for load in loads for part in _ranges(archive, load, position)]
     return follow_planned(spark, len(ranges), lambda number: read(ranges[number]), step, folder)
 
 
+def replay_raw(archive: Archive, tables: Sequence[str], step: Step, folder: str | None, **pace: object) -> Tables:
+    """:func:`replay` tables of raw text as one feed, whose ``source`` column tells them apart."""
+
+    def read(part: Archive) -> DataFrame:
+        return tagged_union({name: part.raw(name) for name in tables})
+
+    return replay(archive, tables, read, step, folder, **pace)
+
+
 class _File(NamedTuple):
     """A file of a table, with its size and the lowest and highest position in it."""
 
@@ -78,45 +90,59 @@ class _File(NamedTuple):
 
 @dataclass(frozen=True, kw_only=True)
 class _Range(Archive):
-    """The rows of some ``files`` from position ``start`` to before ``end``: one of ``of_ranges`` in its load."""
+    """The rows of some ``files`` within each table's ``bounds``, the end left out: one of ``of_ranges`` in a load."""
 
     files: Sequence[_File]
     position: str
-    start: float
-    end: float
+    bounds: Mapping[str, tuple[float, float]]
     of_ranges: int
 
     def table(self, name: str) -> DataFrame:
+        start, end = self.bounds.get(name, (math.inf, math.inf))
         own = (file for file in self.files if file.table == name)
-        rows = _read(self, name, [file.uri for file in own if file.highest >= self.start and file.lowest < self.end])
+        rows = _read(self, name, [file.uri for file in own if file.highest >= start and file.lowest < end])
         # In the column's own type, the bounds reach the scan.
         position, position_type = F.col(self.position), rows.schema[self.position].dataType
-        if math.isfinite(self.start):
-            rows = rows.where(position >= F.lit(self.start).cast(position_type))
-        return rows.where(position < F.lit(self.end).cast(position_type)) if math.isfinite(self.end) else rows
+        if math.isfinite(start):
+            rows = rows.where(position >= F.lit(start).cast(position_type))
+        return rows.where(position < F.lit(end).cast(position_type)) if math.isfinite(end) else rows
 
-    def _size(self, name: str) -> int:
+    def size(self, name: str) -> int:
         return sum(file.size for file in self.files if file.table == name) // self.of_ranges
 
 
-def _plan(archive: Archive, new: dict[str, list[str]], position: str, min_increments: int) -> dict:
-    """What a load has ``taken``, which of those ``files`` hold rows, and the ``cuts`` between its ranges."""
+def _plan(
+    archive: Archive, new: dict[str, list[str]], position: str, min_increments: int, rows_each: Mapping[str, int] | None
+) -> dict:
+    """What a load has ``taken``, which of those ``files`` hold rows, and each table's ``cuts`` between its ranges."""
     about = {"uri": "_metadata.file_path", "size": "_metadata.file_size", "at": f"bigint({position})"}
     scans = {name: project(_read(archive, name, uris), **about) for name, uris in new.items() if uris}
     if not scans:
-        return {"taken": [], "files": [], "cuts": []}
+        return {"taken": [], "files": [], "cuts": {}}
     positions = tagged_union(scans)
     files = positions.groupBy(SOURCE, "uri", "size").agg(F.min("at"), F.max("at")).collect()
-    count = max(min_increments, math.ceil(sum(file.size for file in files) / archive.increment_bytes))
-    shares = [number / count for number in range(1, count)]
-    cuts = positions.agg(F.percentile_approx("at", shares, 100 * count)).first()[0] if shares and files else []
-    return {"taken": [uri for uris in new.values() for uri in uris], "files": files, "cuts": sorted(set(cuts))}
+    if rows_each:
+        cuts = {name: _every_nth(scan, rows_each[name]) for name, scan in scans.items()}
+    else:
+        count = max(min_increments, math.ceil(sum(file.size for file in files) / archive.increment_bytes))
+        shares = [number / count for number in range(1, count)]
+        found = positions.agg(F.percentile_approx("at", shares, 100 * count)).first()[0] if shares and files else []
+        cuts = dict.fromkeys(scans, sorted(set(found)))
+    return {"taken": [uri for uris in new.values() for uri in uris], "files": files, "cuts": cuts}
+
+
+def _every_nth(scan: DataFrame, rows: int) -> list[int]:
+    positions = project(scan, "at", feed="0")
+    numbered = number_rows(positions, ["feed"], Slicing.for_tasks(positions, "at"), "place")
+    return sorted(row.at for row in numbered.where(f"place > 0 AND place % {rows:d} = 0").collect())
 
 
 def _ranges(archive: Archive, load: dict, position: str) -> list[_Range]:
-    alike = {"files": list(map(_File._make, load["files"])), "position": position, "of_ranges": len(load["cuts"]) + 1}
-    bounds = pairwise([-math.inf, *load["cuts"], math.inf])
-    return [_Range(archive.spark, archive.folder, start=start, end=end, **alike) for start, end in bounds]
+    count = 1 + max(map(len, load["cuts"].values()), default=0)
+    alike = {"files": list(map(_File._make, load["files"])), "position": position, "of_ranges": count}
+    spans = {name: list(pairwise([-math.inf, *cuts, *[math.inf] * count])) for name, cuts in load["cuts"].items()}
+    per_range = ({name: own[number] for name, own in spans.items()} for number in range(count))
+    return [_Range(archive.spark, archive.folder, bounds=bounds, **alike) for bounds in per_range]
 
 
 def _read(archive: Archive, name: str, uris: Sequence[str]) -> DataFrame:

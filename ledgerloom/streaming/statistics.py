@@ -1,11 +1,11 @@
 """Live statistics over transaction feeds, each of which must deliver its chain in ``seq`` order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.chains.blocks import BLOCK_KEY, BLOCK_PLACE, TRANSACTION_KEY
+from ledgerloom.chains.blocks import TRANSACTION_KEY
 from ledgerloom.functions.sql import project
 from ledgerloom.functions.times import MS_PER_MINUTE, round_down
 from ledgerloom.operators import chain_stats
@@ -15,7 +15,7 @@ from ledgerloom.operators.transaction_feed import IS_TRANSACTION
 from ledgerloom.sinks.outputs import Discard, Output, Table
 from ledgerloom.sources.feeds import tagged_union
 from ledgerloom.storage import checkpoint
-from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
+from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
 
 TOTALS = "totals"
 COUNTERS = "counters"
@@ -25,11 +25,8 @@ WINDOWS = "windows"
 THROUGHPUT_COLUMNS = ["seq", "chain", "block_hash", "hash", "block_time", "receipt_status", "receipt_gas_used"]
 
 _UNPUBLISHED = "unpublished"
-_COUNTED_ROWS = "counted_rows"
-_COUNTED_BLOCKS = "counted_blocks"
 _WINDOW_KEY = ["chain", "window_start"]
 _ROW_COUNTS = ["transactions", "failed", "gas_used"]
-_WINDOW_COUNTS = ["blocks", *_ROW_COUNTS]
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,9 +74,8 @@ def throttled_records(tables: Tables) -> DataFrame:
 def count_throughput(increment: Increment, feed: DataFrame) -> None:
     """Write a new version of each one-minute window in ``windows`` that these rows change.
 
-    Rows may repeat or be late by any amount, which rules out a watermark, so what has been counted
-    is kept in tables. The short one, of blocks, says in which increments a block was seen, and only
-    those are searched for its rows.
+    Rows may repeat or be late by any amount, which rules out a watermark. Spark's state keeps the
+    key of each row that has been counted, and the sums of each window.
     """
     rows = project(
         first_per_key(feed, TRANSACTION_KEY, ["seq"]),
@@ -89,21 +85,7 @@ def count_throughput(increment: Increment, feed: DataFrame) -> None:
         failed=f"bigint({IS_TRANSACTION} AND receipt_status <=> 0)",
         gas_used=f"if({IS_TRANSACTION}, receipt_gas_used, 0)",
     )
-    sighting_schema = "chain string, block_hash string, window_start timestamp, seen_in int"
-    sightings = increment.look_up(_COUNTED_BLOCKS, sighting_schema, feed.select(*BLOCK_KEY), BLOCK_PLACE)
-    counted = increment.look_up_indexed(_COUNTED_ROWS, rows.schema, sightings.select(*BLOCK_KEY, SEEN_IN))
-    fresh = increment.write(_COUNTED_ROWS, rows.join(counted, TRANSACTION_KEY, "left_anti"))
-
-    block_window = [*BLOCK_KEY, "window_start"]
-    known = project(sightings, *block_window, known="true").distinct()
-    per_block = _summed(fresh, block_window, _ROW_COUNTS).join(known, block_window, "left")
-    per_block = project(per_block, "* EXCEPT (known)", blocks="if(known, 0L, 1L)", seen_in=str(increment.number))
-    changes = increment.remember(_COUNTED_BLOCKS, per_block, BLOCK_PLACE).select(*_WINDOW_KEY, *_WINDOW_COUNTS)
-
-    # Counts only grow, so the highest of a window's versions is its latest.
-    versions = increment.look_up(WINDOWS, changes.schema, changes.select(*_WINDOW_KEY), "window_start")
-    stored = last_per_key(versions, _WINDOW_KEY, ["blocks", "transactions"])
-    increment.remember(WINDOWS, _summed(changes.unionByName(stored), _WINDOW_KEY, _WINDOW_COUNTS), "window_start")
+    increment.through(WINDOWS, rows, _summed_per_window, "update")
 
 
 def throughput_windows(tables: Tables) -> DataFrame:
@@ -111,5 +93,7 @@ def throughput_windows(tables: Tables) -> DataFrame:
     return last_per_key(tables.versions(WINDOWS), _WINDOW_KEY, [INCREMENT]).drop(INCREMENT)
 
 
-def _summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+def _summed_per_window(rows: DataFrame) -> DataFrame:
+    blocks = F.size(F.collect_set("block_hash")).cast("bigint").alias("blocks")
+    per_window = rows.dropDuplicates(TRANSACTION_KEY).groupBy(*_WINDOW_KEY)
+    return per_window.agg(blocks, *(F.sum(name).alias(name) for name in _ROW_COUNTS))

@@ -1,86 +1,117 @@
-"""A stored transaction table that stays true to the winning blocks through reorganisations.
+"""Stored transaction tables that stay true to the winning blocks through reorganisations.
 
-Plain Parquet cannot be updated in place, so the table is merged on read. An increment upserts a
-transaction by writing a row with a higher ``seq``, and deletes a row by writing it again as
-``deleted``. What is written is proportional to the change, not to the table. Deleted rows stay in
-the files, since a displaced block can win again.
+Both are a :class:`~ledgerloom.streaming.range_table.RangeTable`, so a reorganisation rewrites only the ranges of its
+blocks. The transactions of a displaced block leave the ``standing`` shelf for another, since it can win again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.chains import evm
+from ledgerloom.chains.blocks import BLOCK_KEY
 from ledgerloom.functions.sql import project, struct_of
-from ledgerloom.operators.dedupe import last_per_key
+from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.operators.finality import NUMBER_KEY
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.reorg import Judgement
 from ledgerloom.operators.transaction_feed import IS_TRANSACTION
+from ledgerloom.sinks.files import CSV
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.feeds import tagged_union
-from ledgerloom.streaming.increments import INCREMENT, SEEN_IN, Increment, Tables
-
-TRANSACTIONS = "transactions"
-WINNERS = "winning_blocks"
-
-_COLUMNS = [
-    "chain",
-    "hash",
-    "seq",
-    "block_number",
-    "block_hash",
-    "transaction_index",
-    "from_address",
-    "to_address",
-    "value",
-    "receipt_status",
-]
+from ledgerloom.sources.documents import ARRIVAL
+from ledgerloom.sources.feeds import SOURCE, tagged_union
+from ledgerloom.storage import in_few_files
+from ledgerloom.streaming.assembly import COMPLETE
+from ledgerloom.streaming.heads import announcements, judge_increment
+from ledgerloom.streaming.increments import Increment, Tables
+from ledgerloom.streaming.range_table import SHELF, STANDING, RangeTable
+
+TRANSACTIONS = RangeTable("transactions")
+AUDIT = "reorg_audit"
+
+_FEED_SCHEMA = """chain string, hash string, seq bigint, block_number bigint, block_hash string, transaction_index int,
+    from_address string, to_address string, value decimal(38,0), receipt_status int"""
+_FEED_COLUMNS = _FEED_SCHEMA.split()[::2]
+_BLOCK = [*BLOCK_KEY, "block_number"]
+_FATE_TYPE = "struct<as_of bigint, standing boolean, reorgs bigint, displaced bigint>"
 
 
 def transactions_and_heads(archive: Archive) -> DataFrame:
     """The input of :func:`merge_transactions`."""
     both = tagged_union({name: archive.table(name) for name in ("tx_feed", "chain_heads")})
-    return both.select("source", "received_at", *_COLUMNS)
+    return both.select(SOURCE, *_FEED_COLUMNS)
 
 
-def merge_transactions(increment: Increment, rows: DataFrame) -> None:
-    """Upsert an increment's transactions, and delete or restore the stored ones that it affects.
+def merge_transactions(increment: Increment, rows: DataFrame, *, table: RangeTable = TRANSACTIONS) -> None:
+    """Upsert an increment of the transaction feed, and retract or restore the stored rows that it affects.
 
     A number is won by the block of its latest head, or without heads by that of its latest
     transaction. Increments may come in any order and may overlap.
     """
-    winners = increment.remember(WINNERS, _winners(increment, rows), "block_number")
-    arrived = rows.where(f"source = 'tx_feed' AND {IS_TRANSACTION}").select(*_COLUMNS)
-    affected = project(winners, *NUMBER_KEY, seen_in="explode(replaces_rows_of)")
-    changed = arrived.unionByName(increment.look_up_indexed(TRANSACTIONS, arrived.schema, affected).distinct())
-    judged = project(changed.join(winners, NUMBER_KEY), *_COLUMNS, deleted="block_hash <> claim.block_hash")
-    increment.start_writing(TRANSACTIONS, judged)
+    table.rewrite(increment, rows, _shelved_by_claims)
 
 
-def current_transactions(tables: Tables) -> DataFrame:
-    """The content of the table after all increments that are done."""
-    versions = tables.versions(TRANSACTIONS)
-    deletions = versions.where("deleted").groupBy("seq").agg(F.max(INCREMENT).alias("deleted_in"))
-    compared = lookup_join(versions, deletions, ["seq"], "left")
-    standing = compared.where(f"deleted_in IS NULL OR deleted_in < {INCREMENT}")
-    return last_per_key(standing, ["chain", "hash"], ["seq"]).select(*_COLUMNS)
+def current_transactions(tables: Tables, table: RangeTable = TRANSACTIONS) -> DataFrame:
+    """What :func:`merge_transactions` has stored. A hash that stands in several blocks counts where it came last."""
+    return last_per_key(table.read(tables, _FEED_SCHEMA), ["chain", "hash"], ["seq"])
 
 
-def _winners(increment: Increment, rows: DataFrame) -> DataFrame:
-    """The strongest ``claim`` so far to each number in ``rows``.
+def ingest_through_reorgs(increment: Increment, _: DataFrame, *, depth: int, table: RangeTable = TRANSACTIONS) -> None:
+    """Store the transactions of complete EVM blocks, and retract those of the blocks that later ones displace.
 
-    Where another block held the number until now, ``replaces_rows_of`` lists the increments that saw it.
+    Every block that is received, again or not, is judged against the last ``depth`` of its chain. The CSV table
+    ``reorg_audit`` gets the time, number, hash and transaction count of each that causes a reorganisation.
     """
-    claim = struct_of(announced="source = 'chain_heads'", seq="seq", block_hash="block_hash")
-    claims = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("claim"))
-    claims = claims.withColumn(SEEN_IN, F.lit(increment.number))
-    holders = (
-        increment.look_up(WINNERS, claims.schema, rows.select(*NUMBER_KEY), "block_number")
-        .groupBy(*NUMBER_KEY)
-        .agg(F.max("claim").alias("holder"), F.collect_set(SEEN_IN).alias("seen_before"))
-    )
-    return project(
-        claims.join(holders, NUMBER_KEY, "left"),
-        *NUMBER_KEY,
-        SEEN_IN,
-        claim="greatest(claim, holder)",
-        replaces_rows_of="if(claim > holder AND claim.block_hash <> holder.block_hash, seen_before, NULL)",
+    blocks, receipts = increment.records_of(evm.BLOCK_TRANSACTIONS, evm.RECEIPTS)
+    passage = COMPLETE.admit(increment, blocks, receipts)
+    # A block has the number and size with which it was first received.
+    as_first = passage.status.select(*_BLOCK, "transactions")
+    received = blocks.select(*BLOCK_KEY, *ARRIVAL, "ts").join(as_first, BLOCK_KEY)
+    judgement = judge_increment(increment, announcements(increment, received, "ts", "transactions"), depth)
+
+    reorgs = judgement.verdicts.where("outcome = 'reorg'")
+    audit = reorgs.select("ts", "block_number", "block_hash", "transactions", "chain")
+    increment.start_writing(AUDIT, in_few_files(audit), CSV)
+    changes = evm.transactions(passage.settled()).unionByName(_fates(judgement), allowMissingColumns=True)
+    table.rewrite(increment, changes, _shelved_by_fates)
+
+
+def stored_blocks(tables: Tables, table: RangeTable = TRANSACTIONS) -> DataFrame:
+    """Each block that :func:`ingest_through_reorgs` has seen, with its fate and the hashes ``stored`` for it."""
+    blocks = table.read(tables, f"chain string, block_hash string, block_number bigint, fate {_FATE_TYPE}", "blocks")
+    stored = table.read(tables, "chain string, block_hash string, transaction_index int, hash string")
+    in_order = F.expr("sort_array(collect_list(struct(transaction_index, hash))).hash").alias("hashes")
+    listed = blocks.join(stored.groupBy(*BLOCK_KEY).agg(in_order), BLOCK_KEY, "left")
+    of_fate = ["fate.reorgs", "fate.displaced", "fate.standing"]
+    return project(listed, *_BLOCK, *of_fate, stored="coalesce(hashes, array())")
+
+
+def _shelved_by_claims(rows: DataFrame) -> DataFrame:
+    """Of the heads and placeholders at a number, only the one with the strongest claim needs to be kept."""
+    claim = struct_of(announced=f"{SOURCE} = 'chain_heads'", seq="seq", block_hash="block_hash")
+    winners = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("winner"))
+    is_transaction = f"{SOURCE} = 'tx_feed' AND {IS_TRANSACTION}"
+    judged = lookup_join(first_per_key(rows, [SOURCE, "seq"], ["seq"]), winners, NUMBER_KEY)
+    shelf = f"if({is_transaction} AND block_hash = winner.block_hash, '{STANDING}', 'aside')"
+    return judged.where(f"{is_transaction} OR {claim} = winner").withColumn(SHELF, F.expr(shelf)).drop("winner")
+
+
+def _fates(judgement: Judgement) -> DataFrame:
+    """A row for each time that a block was taken or displaced."""
+    taken = struct_of(as_of="seq", standing="true", reorgs="bigint(displaced > 0)", displaced="bigint(displaced)")
+    lost = struct_of(as_of="displaced_by", standing="false", reorgs="0L", displaced="0L")
+    fresh = judgement.verdicts.where("outcome <> 'repeat'")
+    return project(fresh, *_BLOCK, fate=taken).union(project(judgement.displacements, *_BLOCK, fate=lost))
+
+
+def _shelved_by_fates(rows: DataFrame) -> DataFrame:
+    """One row per block, with the sum of its fates, and its transactions on the shelf that the last of those says."""
+    fate = struct_of(
+        as_of="max(fate.as_of)",
+        standing="max_by(fate.standing, fate.as_of)",
+        reorgs="sum(fate.reorgs)",
+        displaced="sum(fate.displaced)",
     )
+    blocks = rows.where("fate IS NOT NULL").groupBy(*_BLOCK).agg(F.expr(fate).alias("fate"))
+    displaced = project(blocks.where("NOT fate.standing"), *BLOCK_KEY, **{SHELF: "'displaced'"})
+    transactions = lookup_join(rows.where("fate IS NULL"), displaced, BLOCK_KEY, "left").fillna({SHELF: STANDING})
+    return transactions.unionByName(blocks.withColumn(SHELF, F.lit("blocks")), allowMissingColumns=True)

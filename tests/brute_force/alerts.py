@@ -130,3 +130,17 @@ def alert_icp_rules(tables):
         if tx["amount"] > 10_000:
             rows.append(alert | {"rule_id": "icp_amount", "output": None})
     return rows
+
+
+def alert_outbox_delivery(tables):
+    rows = []
+    for tx in (tx for tx in _transactions(tables) if tx["receipt_status"] == 0):
+        attempts, due, delivered = 0, 0, None
+        for now in (0, 500, 1000, 2500):
+            if due is not None and due <= now:
+                attempts += 1
+                refused = tx["block_number"] % 7 == 0 or (tx["block_number"] % 5 == 0 and attempts == 1)
+                due, delivered = (now + 1000, None) if refused else (None, now)
+        record = {"attempts": attempts, "delivered_ms": delivered, "next_attempt_ms": due}
+        rows.append(tx | record | {"tx_hash": tx["hash"], "outcome": "waiting" if due else "delivered"})
+    return rows

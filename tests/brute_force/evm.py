@@ -1,8 +1,11 @@
 """EVM ingestion. A row may have more columns than its job returns."""
 
+import math
 import re
+from collections import Counter
 
-from tests.brute_force.wire import INT, default, digits, documents, firsts, grouped, quantity, to_ms
+from tests.brute_force.heads import judged
+from tests.brute_force.wire import INT, default, digits, documents, firsts, grouped, in_order, ms, quantity, to_ms
 
 TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 
@@ -291,3 +294,70 @@ def evm_head_block_join(tables):
 def evm_head_transaction_stream(tables):
     announced = heads(tables)
     return [row for row in settled(tables, firsts) if (row["chain"], row["block_hash"]) in announced]
+
+
+def _block_arrivals(tables):
+    found = ((row, document["result"]) for row, document in documents(tables["evm_blocks"]))
+    return [((row["chain"], block.text("hash")), row) for row, block in found if is_block(block)]
+
+
+def evm_reorg_aware_ingest(tables, depth=10):
+    rows = {key: block_columns(key[0], block) | {"reorgs": 0, "displaced": 0} for key, block in blocks(tables).items()}
+    for block, outcome, displaced in judged((rows[key] for key, _ in _block_arrivals(tables)), depth):
+        block.update(reorgs=block["reorgs"] + (outcome == "reorg"), displaced=block["displaced"] + len(displaced))
+        for own in (block, *displaced):
+            own["standing"] = own is block
+    complete = grouped(((tx["chain"], tx["block_hash"]), tx["hash"]) for tx in settled(tables))
+    return [row | {"stored": complete.get(key, []) if row["standing"] else []} for key, row in rows.items()]
+
+
+def evm_ingest_round_metrics(tables, rows_per_round=None):
+    feeds = {name: in_order(tables[name]) for name in ("evm_blocks", "evm_receipts")}
+    sizes = {name: rows_per_round or math.ceil(len(feed) / 4) for name, feed in feeds.items()}
+    rows, before, number = [], {}, 0
+    while any(number * sizes[name] < len(feed) for name, feed in feeds.items()):
+        number += 1
+        so_far = {name: feed[: number * sizes[name]] for name, feed in feeds.items()}
+        responses = Counter(row["chain"] for feed in so_far.values() for row in feed)
+        totals = {chain: Counter(responses=count) for chain, count in responses.items()}
+        for block, pairs in paired(so_far, firsts):
+            complete = all(result for _, result in pairs)
+            totals[block["chain"]].update(new_blocks=1, written_blocks=complete)
+            for tx, result in pairs if complete else ():
+                kind = "without_input" if tx["input"] in (None, "", "0x") else "with_input"
+                totals[block["chain"]].update({"transactions": 1, "log_count": len(result["logs"]), kind: 1})
+        for chain, own in totals.items():
+            if grown := own - before.get(chain, Counter()):
+                counted = "responses new_blocks written_blocks transactions log_count with_input without_input"
+                pending = own["new_blocks"] - own["written_blocks"]
+                about = {"round_number": number, "chain": chain, "pending_blocks": pending}
+                rows.append(about | {name: grown[name] for name in counted.split()})
+        before = totals
+    return rows
+
+
+def evm_receipt_reconcile(tables):
+    known, answers = blocks(tables), receipts(tables, grouped)
+    listed = ((key, index, tx) for key, block in known.items() for index, tx in enumerate(block.items("transactions")))
+    places = firsts(((*key, tx.text("hash")), index) for key, index, tx in listed if tx.text("hash") is not None)
+    rows = []
+    for key in places.keys() | answers.keys():
+        block, last = known.get(key[:2]), answers.get(key, [None])[-1]
+        found = ("matched" if last else "no_receipt") if key in places else ("unlisted" if block else "no_block")
+        rows.append(
+            dict(zip(("chain", "block_hash", "hash"), key, strict=True), outcome=found)
+            | {"block_number": block and block.hex("number"), "transaction_index": places.get(key)}
+            | {"gas_used": last and last.hex("gasUsed"), "status": last and last.hex("status", INT)}
+            | {"log_count": last and len(last.items("logs")), "answers": len(answers.get(key, []))}
+        )
+    return rows
+
+
+def evm_head_deadline_stream(tables, deadline_ms=60_000):
+    arrivals, rows = firsts(_block_arrivals(tables)), {}
+    for frame, head in head_frames(tables):
+        key, announced = (frame["chain"], head.text("hash")), ms(frame["received_at"])
+        wait = ms(arrivals[key]["received_at"]) - announced if key in arrivals else math.inf
+        answer = {"answered": wait <= deadline_ms, "wait_ms": wait if wait <= deadline_ms else None}
+        rows.setdefault(key, block_columns(key[0], head) | {"announced_ms": announced} | answer)
+    return list(rows.values())

@@ -5,10 +5,10 @@ from collections import defaultdict
 from tests.brute_force.wire import firsts, grouped, in_order, ms
 
 
-def _judged(tables, depth):
+def judged(heads, depth):
     """(head, outcome, the heads it displaced) in the order of arrival."""
     memories = defaultdict(list)
-    for head in in_order(tables["chain_heads"]):
+    for head in heads:
         memory = memories[head["chain"]]
         numbers = [entry["block_number"] for entry in memory]
         place = numbers.index(head["block_number"]) if head["block_number"] in numbers else len(memory)
@@ -23,7 +23,7 @@ def _judged(tables, depth):
 def reorg_detect_stream(tables, depth=10):
     return [
         head | {"outcome": outcome, "displaced": len(displaced), "fresh": outcome != "repeat"}
-        for head, outcome, displaced in _judged(tables, depth)
+        for head, outcome, displaced in judged(in_order(tables["chain_heads"]), depth)
     ]
 
 
@@ -32,7 +32,7 @@ def reorg_displaced_blocks(tables, depth=2):
         {"chain": new["chain"], "lived_ms": ms(new["received_at"]) - ms(old["received_at"])}
         | {"old_seq": old["seq"], "old_number": old["block_number"], "old_hash": old["block_hash"]}
         | {"reorg_seq": new["seq"], "new_number": new["block_number"], "new_hash": new["block_hash"]}
-        for new, _, displaced in _judged(tables, depth)
+        for new, _, displaced in judged(in_order(tables["chain_heads"]), depth)
         for old in displaced
     ]
 

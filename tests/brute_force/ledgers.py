@@ -2,7 +2,9 @@
 
 import base64
 import re
+from collections import Counter
 
+from tests.brute_force import bitcoin
 from tests.brute_force.wire import (
     DECIMAL,
     INT,
@@ -381,3 +383,36 @@ def solana_transaction_ingest(tables):
             }
             rows.append(_solana_header(chain, block) | own)
     return rows
+
+
+def multi_ledger_resumable_ingest(tables):
+    def counted(job):
+        return Counter((row["chain"], row["block_hash"]) for row in job(tables))
+
+    entries, ledgers = icp_entries(tables, _text("block_hash")), stellar_ledgers(tables, _text("hash"))
+    pages = documents(tables["node_responses"], "stellar_page")
+    ids = {(row["chain"], row["asked"], tx.text("id")) for row, page in pages for tx in page.items("_embedded.records")}
+    per_ledger = Counter(found[:2] for found in ids if found[2] is not None)
+    paged = {key: per_ledger[key[0], str(ledger.whole("sequence"))] for key, ledger in ledgers.items()}
+    kinds = {
+        "block": (bitcoin.blocks(tables), "height", counted(bitcoin.btc_tx_ingest)),
+        "icp_ledger": (entries, "block_height", dict.fromkeys(entries, 1)),
+        "icp_rosetta": (rosetta_blocks(tables), "block_identifier.index", counted(icp_rosetta_transaction_ingest)),
+        "starknet_block": (starknet_blocks(tables), "block_number", counted(starknet_fat_tx_ingest)),
+        "vechain_expanded": (vechain_blocks(tables, "vechain_expanded"), "number", counted(vechain_clause_ingest)),
+        "solana_block": (solana_blocks(tables), "parentSlot", counted(solana_transaction_ingest)),
+        "stellar_ledger": (ledgers, "sequence", paged),
+    }
+    rows = [
+        {"kind": kind, "chain": key[0], "block_hash": key[1], "records": records[key]}
+        | {"block_number": block.whole(number) + (kind == "solana_block")}
+        | {"pending": kind == "starknet_block" and records[key] < len(block.items("transactions"))}
+        for kind, (blocks, number, records) in kinds.items()
+        for key, block in blocks.items()
+    ]
+    for own in grouped(((row["kind"], row["chain"]), row) for row in rows).values():
+        beyond = max(row["block_number"] for row in own) + 1
+        cursor = min((row["block_number"] for row in own if row["pending"]), default=fitting(beyond, LONG))
+        for row in own:
+            row["next_block"] = cursor
+    return rows

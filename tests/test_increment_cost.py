@@ -1,30 +1,32 @@
-"""An increment reads and writes about as much late in a stream as early in it."""
+"""An increment reads, writes and updates about as much late in a stream as early in it."""
+
+import logging
+import time
 
 import pytest
 
-from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.assembly import COMPLETE
 from ledgerloom.streaming.increments import Tables, apply_step
+from ledgerloom.streaming.stateful import StatefulQueries, first_time
 
-INCREMENTS = 31
-MESSAGES_EACH = 1000
-MESSAGES_PER_BLOCK = 25
+INCREMENTS = 8
+BLOCKS_EACH = 2000
 
 
 @pytest.fixture
 def rows_moved(spark):
-    """Runs an action and returns how many rows its stages read from and wrote to storage."""
+    """Runs an action and returns how many rows all stages meanwhile read from and wrote to storage."""
     context = spark.sparkContext
     tracker, inner = context.statusTracker(), context._jsc.sc()
 
-    def measure(name, action):
-        context.setJobGroup(name, name)
-        try:
-            action()
-        finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
+    def jobs_so_far():
         inner.listenerBus().waitUntilEmpty()
-        ids = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
+        return inner.dagScheduler().numTotalJobs()
+
+    def measure(action):
+        first = jobs_so_far()
+        action()
+        ids = {stage for job in range(first, jobs_so_far()) for stage in tracker.getJobInfo(job).stageIds}
         stages = [inner.statusStore().lastStageAttempt(stage) for stage in ids]
         return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
@@ -33,28 +35,39 @@ def rows_moved(spark):
 
 def gated(increment, messages):
     """Made-up blocks of one transaction. Some receipts come an increment late, and some have no block at all."""
-    numbers = checkpoint(increment.first_deliveries(messages).where(f"seq % {MESSAGES_PER_BLOCK} = 0"))
+    numbers = increment.through("new", messages, first_time("seq"))
     common = ["seq", "0 AS position", "0 AS entry_position", "concat('chain', seq % 4) AS chain"]
     header = ["seq AS block_number", "0L AS ts", "'' AS receipts_root", "array(struct('t' AS hash)) AS transactions"]
     blocks = numbers.selectExpr(*common, "md5(string(seq)) AS block_hash", *header)
-    own = f"if(seq % {MESSAGES_EACH} = 0, seq - {MESSAGES_EACH}, seq)"
-    hashes = f"explode(array(md5(string({own})), concat('orphan', seq))) AS block_hash"
+    odd_ones = f"array(md5(string(seq - {BLOCKS_EACH})), concat('orphan', seq))"
+    hashes = f"explode(if(seq % 100 = 0, {odd_ones}, array(md5(string(seq))))) AS block_hash"
     receipts = numbers.selectExpr(*common, hashes, "'t' AS hash", "1 AS receipt")
-    increment.write("rows", COMPLETE.admit(increment, blocks, receipts).select("block_hash"))
+    increment.write("rows", COMPLETE.admit(increment, blocks, receipts).settled().select("block_hash", "receipt"))
 
 
-def test_the_cost_of_equal_increments_stays_flat(spark, folder, rows_moved):
+def test_the_cost_of_equal_increments_stays_flat(spark, folder, rows_moved, caplog):
+    caplog.set_level(logging.INFO, "ledgerloom.streaming.stateful")
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 1)
     session.conf.set("spark.sql.adaptive.enabled", False)
 
     def take(number):
-        fresh = session.range(number * MESSAGES_EACH, (number + 1) * MESSAGES_EACH, numPartitions=1)
+        fresh = session.range(number * BLOCKS_EACH, (number + 1) * BLOCKS_EACH, numPartitions=1)
         delivered_again = session.range(1, numPartitions=1)
-        apply_step(gated, fresh.union(delivered_again).coalesce(1).toDF("seq"), folder, number)
+        apply_step(gated, fresh.union(delivered_again).coalesce(1).toDF("seq"), folder, number, state=state)
 
-    costs = [rows_moved(f"{folder} {number}", lambda number=number: take(number)) for number in range(INCREMENTS)]
-    for early, late in zip(zip(*costs[2:6], strict=True), zip(*costs[-4:], strict=True), strict=True):
+    def of_gate():
+        return [record.args[2] for record in caplog.records if record.args[0] == "block_status"]
+
+    with StatefulQueries(folder) as state:
+        costs = [rows_moved(lambda number=number: take(number)) for number in range(INCREMENTS)]
+        deadline = time.monotonic() + 30
+        while len(of_gate()) < INCREMENTS and time.monotonic() < deadline:
+            time.sleep(0.1)
+    for early, late in zip(zip(*costs[1:3], strict=True), zip(*costs[-2:], strict=True), strict=True):
         assert 0 < sum(late) < 1.05 * sum(early)
-    written = Tables(spark, folder).appended("rows")
-    assert written.count() == written.distinct().count() == INCREMENTS * MESSAGES_EACH // MESSAGES_PER_BLOCK - 1
+    second, last = of_gate()[1], of_gate()[-1]
+    assert last["state_updated"] == second["state_updated"] and last["state_held"] > 3 * second["state_held"]
+
+    written = Tables(spark, folder).appended("rows").where("receipt = 1")
+    assert written.count() == written.distinct().count() == (INCREMENTS - 0.01) * BLOCKS_EACH
+    assert sum(figures["transactions"] for figures in of_gate()) == written.count()

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide what a job costs on large tables."""
 
 import re
+import shutil
 
 import pytest
 
 from ledgerloom.catalog import JOBS
 from ledgerloom.chains import bitcoin, evm, icp, mempool, traces
-from ledgerloom.run import read_records
+from ledgerloom.chains.receipt_store import ReceiptStore
+from ledgerloom.run import Run, read_records
 from ledgerloom.sources import exporter
 from ledgerloom.sources.archive import Archive
+from tests.comparison import assert_same_rows, expected_rows
 
 
 @pytest.fixture
@@ -41,3 +44,32 @@ def test_a_report_reads_only_its_columns_and_drops_repeats_before_the_shuffle(sp
     read = re.findall(r"(\w+):\w+", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
     assert read == ["seq", "chain", "hash", "gas_price", "receipt_effective_gas_price", "block_time"]
     assert re.search(r"row_number\(\), 1, Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["trace_call_flatten", "address_formats"])
+def test_call_trees_and_base58_stay_in_the_jvm(spark, odd_archive, plan_of, monkeypatch, name):
+    monkeypatch.setattr(Run, "write", lambda self, name, df: df)
+    plan = plan_of(JOBS[name](spark, odd_archive))
+    assert "lambdafunction" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_call_trees_need_no_shuffle_beyond_choosing_the_first_answer(spark, odd_archive, plan_of):
+    plan = plan_of(traces.flatten_calls(read_records(Archive(spark, odd_archive), traces.CALLS)))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_a_later_session_joins_stored_transactions_and_receipts_in_place(spark, odd_archive, folder, plan_of):
+    JOBS["evm_receipt_reconcile"](spark, odd_archive, folder, buckets=5)
+    # The catalog knows nothing of a copy, just as a new session knows nothing of the original.
+    shutil.copytree(folder, f"{folder} copy")
+    joined = ReceiptStore.open(spark.newSession(), f"{folder} copy").with_receipts()
+    plan = plan_of(joined)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and plan.count("5 out of 5") == 2
+
+    expected = expected_rows(odd_archive, "evm_receipt_reconcile")
+    listed = [row for row in expected if row["transaction_index"] is not None]
+    assert_same_rows(joined.select("block_hash", "hash", "gas_used"), listed)
+    wanted = {(row["chain"], row["block_hash"], None) for row in expected if row["outcome"] == "no_block"}
+    wanted |= {(row["chain"], row["block_hash"], row["hash"]) for row in expected if row["outcome"] == "no_receipt"}
+    asked = spark.read.parquet(f"{folder}/ask_again").select("chain", "block_hash", "hash").collect()
+    assert len(asked) == len(wanted) > 0 and set(asked) == wanted

@@ -6,7 +6,7 @@ import urllib.request
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from ledgerloom.retry import Retry
 from ledgerloom.sinks import outputs
@@ -81,7 +81,7 @@ def test_a_post_that_fails_counts_as_a_refusal(monkeypatch):
 
 
 def test_a_payload_that_is_never_accepted_fails_the_write(spark):
-    with pytest.raises(PythonException, match="refused 2 times"):
+    with pytest.raises(SparkRuntimeException, match="refused 2 times"):
         deliver(spark.range(1).selectExpr("'x' AS payload"), lambda payload: False, Retry(2, first_pause=0)).collect()
 
 

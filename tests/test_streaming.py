@@ -5,6 +5,7 @@ import math
 import os
 import uuid
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from ledgerloom.catalog import JOBS
 from ledgerloom.ingest import Ingest
 from ledgerloom.operators import chain_stats
+from ledgerloom.operators.transaction_feed import once_per_seq
 from ledgerloom.retry import Retry
 from ledgerloom.rules import store
 from ledgerloom.sinks.outputs import Files, Table
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.feeds import RowFeed, text_feed
 from ledgerloom.streaming import alerts, increments, statistics, transaction_table
-from ledgerloom.streaming.increments import Increment, Tables, apply_step, follow
+from ledgerloom.streaming.increments import Tables, apply_step, follow
+from ledgerloom.streaming.stateful import first_time
 from tests.comparison import assert_same_rows, expected_rows
 
 
@@ -30,10 +33,6 @@ def append_rows(increment, rows):
     increment.write("rows", rows)
 
 
-def append_new_rows(increment, rows):
-    increment.write("rows", increment.first_deliveries(rows))
-
-
 @pytest.fixture(autouse=True)
 def no_pauses(monkeypatch):
     monkeypatch.setattr(Retry, "pause", lambda self, failures: None)
@@ -96,7 +95,7 @@ def test_second_deliveries_are_dropped_across_restarts_and_late_rows_are_not(del
     stream, deliver = deliveries
     for seqs in ((5, 6, 6), (6, 7), (1, 5)):
         deliver(*seqs)
-        tables = follow(stream, append_new_rows, folder)
+        tables = follow(once_per_seq(stream), append_rows, folder)
     assert sorted(row.seq for row in tables.appended("rows").collect()) == [1, 5, 6, 7]
     assert tables.increments("rows") == [0, 1, 2]
 
@@ -140,14 +139,17 @@ def test_a_step_that_keeps_failing_ends_the_stream(deliveries, folder):
     assert attempts == [0, 0, 0]
 
 
-def test_history_is_complete_and_read_from_few_folders(spark, folder, monkeypatch):
-    monkeypatch.setattr(increments, "_FOLDERS_PER_MERGE", 3)
-    for number in range(14):
-        apply_step(append_rows, spark.range(number, number + 1), folder, number)
-    for number, folders in {1: 1, 3: 1, 8: 4, 9: 1, 14: 4}.items():
-        history = Increment(spark, RowFeed(spark.range(0)), folder, number, "reader").history("rows", "id bigint")
-        assert sorted(row.id for row in history.collect()) == list(range(number))
-        assert len({path.rpartition("/")[0] for path in history.inputFiles()}) == folders
+def test_state_outlasts_restarts_and_a_repeated_increment_gives_the_same_rows(spark, folder):
+    returned = []
+
+    def keep_new(increment, rows):
+        returned.append(sorted(row.id for row in increment.through("new", rows, first_time("id")).collect()))
+
+    for number, end in ((0, 2), (1, 4), (1, 4), (2, 0), (3, 5)):
+        apply_step(keep_new, spark.range(end), folder, number)
+    assert returned == [[0, 1], [2, 3], [2, 3], [], [4]]
+    assert sorted(Tables(spark, folder).appended("new").collect()) == spark.range(5).collect()
+    assert not list(Path(folder, "_state", "new", "inbox").iterdir())
 
 
 def test_merging_transactions_in_any_order_and_twice(spark, odd_archive, folder):
