@@ -35,14 +35,20 @@ _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes when every 400-byte string that occurs twice is removed, and what stays."""
+    """Per document, how much goes when every 400-byte string that occurs twice is removed, and what stays.
+
+    The last two columns tell of the passages of over 50 words that occur twice, which can be shorter than that.
+    """
+    covered = "aggregate(repeats.{}, 0L, (total, span) -> total + span.end - span.start)"
     return project(
-        remove_repeats(read_table(spark, data_dir, "documents"), window=400),
+        remove_repeats(read_table(spark, data_dir, "documents"), window=400, passage_words=51),
         "doc_id",
         n_bytes="cast(coalesce(octet_length(text), 0) AS bigint)",
-        n_removed="aggregate(repeats.spans, 0L, (total, span) -> total + span.end - span.start)",
+        n_removed=covered.format("spans"),
         n_spans="cast(size(repeats.spans) AS bigint)",
         kept_sha256="sha2(repeats.kept, 256)",
+        n_repeated_passages="cast(size(repeats.passages) AS bigint)",
+        repeated_passage_bytes=covered.format("passages"),
     )
 
 

@@ -1,7 +1,7 @@
 """Removing every long string that occurs more than once in a corpus, with suffix arrays.
 
-A *window* is a string of the length in question. Its *anchor* is the least hash among its substrings
-of some shorter length, so equal windows have equal anchors, and so do long stretches of neighbours.
+A *window* is a string of the length in question, counted in bytes or in words. Its *anchor* is the least hash among
+its substrings of some shorter length, so equal windows have equal anchors, and so do long stretches of neighbours.
 
 1. Anchors are counted across the corpus. A stretch whose anchor is unique holds no repeat and is left out.
 2. The other stretches form shards. A suffix array and its common prefixes find the repeats within a
@@ -12,9 +12,11 @@ of some shorter length, so equal windows have equal anchors, and so do long stre
    under finer anchors, down to the hash of the whole window, until every anchor fits one merge.
 
 Hashes decide only where windows meet. Whether they are equal is always settled on their bytes.
+The searches for windows of bytes and of words share every scan and every shuffle of the texts.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import namedtuple
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -22,15 +24,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.functions.sql import or_empty, struct_of
-from ledgerloom.llm.batches import binary_array, bounded, rows_of, run_heads
+from ledgerloom.functions.sql import or_empty, project, struct_of
+from ledgerloom.llm.batches import SLICE_BYTES, binary_array, bounded, rows_of, run_heads
 from ledgerloom.llm.corpus import quoted, row_key, store, text_of, unused_name, utf8, with_facts
 from ledgerloom.llm.spans import around, united
-from ledgerloom.llm.suffix_arrays import Shard, common_prefixes, merge_sorted, suffix_array
+from ledgerloom.llm.suffix_arrays import Shard, WordShard, common_prefixes, merge_sorted, suffix_array
 
 # A run's order is stored as one byte per window.
 _RUN_WINDOWS = 256
@@ -40,27 +43,20 @@ _PIECE_WINDOWS = 4096
 _FINER = 16
 _HASH_BASE = 0x9E3779B97F4A7C15
 
-_STRETCHES = pa.schema(
-    {"doc": pa.binary(), "start": pa.int32(), "end": pa.int32(), "anchor": pa.int64(), "weight": pa.int32()}
-)
+# Bytes of a document, in which the search with this number is interested.
+_RANGE = {"search": pa.int8(), "doc": pa.binary(), "start": pa.int32(), "end": pa.int32()}
+_STRETCHES = pa.schema(_RANGE | {"anchor": pa.int64(), "weight": pa.int32()})
 # Either a sorted run, whose anchor is merged in ``parts`` parts, or, without an anchor, bytes known to repeat.
-_FINDINGS = pa.schema(
-    {
-        "doc": pa.binary(),
-        "start": pa.int32(),
-        "text": pa.binary(),
-        "end": pa.int32(),
-        "anchor": pa.int64(),
-        "order": pa.binary(),
-        "parts": pa.int64(),
-    }
-)
+_FINDINGS = pa.schema(_RANGE | {"text": pa.binary(), "anchor": pa.int64(), "order": pa.binary(), "parts": pa.int64()})
+_BY_BYTES, _BY_WORDS = range(2)
 
 
 def remove_repeats(
     docs: DataFrame,
     *,
     window: int = 400,
+    passage_words: int | None = None,
+    keep_first: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     out: str = "repeats",
@@ -69,44 +65,60 @@ def remove_repeats(
 ) -> DataFrame:
     """Find each byte covered by a string of ``window`` UTF-8 bytes that also starts anywhere else.
 
-    Adds ``out``, a struct of ``spans`` (the maximal covered runs: start, end in bytes), ``kept`` (the other
-    bytes) and ``text`` (those as valid text, without the halves of characters that a span cuts through).
+    With ``passage_words``, also find each run of that many words that occurs twice, however few bytes it has and
+    whatever white space parts its words. Adds ``out``, a struct of:
 
-    All occurrences go, the first included, so there are no ties to break. They may overlap or lie in
-    one document, but never cross documents. Repeated rows repeat each other. Null, empty and short
-    texts have no spans, and long ones are worked through in pieces. ``shard_bytes`` and
-    ``runs_per_merge`` bound the memory of a task and do not change the result.
+    - ``spans`` and ``passages``: the maximal runs (start, end in bytes) that the strings and the words cover;
+    - ``kept``: the bytes outside the ``spans``;
+    - ``text``: what lies outside both, as valid text, without the halves of characters that a span cuts through.
+
+    All occurrences go, unless ``keep_first`` spares the earliest in the document with the smallest id, null last.
+    Occurrences may overlap or lie in one document, but never cross documents. Repeated rows repeat each other;
+    with ``keep_first`` they fare as one. Null, empty and short texts have no spans, and long ones are worked through
+    in pieces. ``shard_bytes`` and ``runs_per_merge`` bound the memory of a task and do not change the result.
     """
-    if window < 1 or runs_per_merge < 2:
-        raise ValueError("window must be at least 1 and runs_per_merge at least 2")
-    finder = _Finder(window, shard_bytes)
-    key = row_key(id_column, text_column)
+    if window < 1 or (passage_words is not None and passage_words < 1) or runs_per_merge < 2:
+        raise ValueError("windows must be at least 1 long and runs_per_merge at least 2")
+    finders = [_Finder(_BY_BYTES, Shard, window, shard_bytes, keep_first)]
+    if passage_words:
+        finders.append(_Finder(_BY_WORDS, WordShard, passage_words, shard_bytes, keep_first))
+    key = _ordered_key(id_column, text_column) if keep_first else row_key(id_column, text_column)
     texts = docs.select(key.alias("doc"), utf8(quoted(text_column)).alias("text"))
 
-    candidates = texts.join(_shared_stretches(texts, finder, runs_per_merge), "doc")
+    candidates = texts.join(_shared_stretches(texts, finders, runs_per_merge), "doc")
     # In a fixed order, a task that is run again forms the same shards.
-    findings = candidates.sortWithinPartitions("doc").mapInArrow(finder.sort, from_arrow_schema(_FINDINGS))
-    covered = _merge_shards(findings, finder, runs_per_merge)
-    facts = covered.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-    spans = unused_name("spans")
-    stretches = around(text_of(text_column), or_empty(spans))
+    sort = partial(_sort_all, finders=finders)
+    findings = candidates.sortWithinPartitions("doc").mapInArrow(sort, from_arrow_schema(_FINDINGS))
+    covered = _merge_shards(findings, finders, runs_per_merge)
+    facts = covered.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "search")).alias("found"))
+
+    found = unused_name("found")
+    of_search = {"spans": _BY_BYTES, "passages": _BY_WORDS}
+    runs = {name: united(f"filter(found, span -> span.search = {search})") for name, search in of_search.items()}
+    spans, passages, both = (or_empty(f"{found}.{name}") for name in (*runs, "both"))
     mended = r"if(is_valid_utf8(part), part, btrim(make_valid_utf8(part), '\uFFFD'))"
     result = struct_of(
-        spans=or_empty(spans),
-        kept=f"cast(array_join({stretches}, '') AS binary)",
-        text=f"array_join(transform({stretches}, part -> {mended}), '')",
+        spans=spans,
+        passages=passages,
+        kept=f"cast(array_join({around(text_of(text_column), spans)}, '') AS binary)",
+        text=f"array_join(transform({around(text_of(text_column), both)}, part -> {mended}), '')",
     )
-    marked = with_facts(docs, key, facts.selectExpr("doc", f"{united('spans')} AS spans"), spans)
-    return marked.withColumn(out, F.expr(result)).drop(spans)
+    marked = with_facts(docs, key, project(facts, "doc", runs=struct_of(**runs, both=united("found"))), found)
+    return marked.withColumn(out, F.expr(result)).drop(found)
+
 
+def _ordered_key(id_column: str, text_column: str) -> Column:
+    """Like :func:`~ledgerloom.llm.corpus.row_key`, but ascending with ids that are integers."""
+    unsigned = F.col(quoted(id_column)).try_cast("bigint").bitwiseXOR(F.lit(-(1 << 63)))
+    return F.concat(F.unhex(F.lpad(F.hex(F.coalesce(unsigned, F.lit(-1))), 16, "0")), row_key(id_column, text_column))
 
-def _shared_stretches(texts: DataFrame, finder: "_Finder", runs_per_merge: int) -> DataFrame:
+
+def _shared_stretches(texts: DataFrame, finders: Sequence["_Finder"], runs_per_merge: int) -> DataFrame:
     """Per document, in order, the stretches whose anchor occurs more than once."""
-    stretches = store(texts.mapInArrow(finder.anchor, from_arrow_schema(_STRETCHES)))
+    stretches = store(texts.mapInArrow(partial(_anchor_all, finders=finders), from_arrow_schema(_STRETCHES)))
     counts = stretches.groupBy("anchor").agg(F.sum("weight").alias("count")).where("count > 1")
     shared = stretches.join(_parts(counts, runs_per_merge), "anchor")
-    listed = F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "parts")))
+    listed = F.sort_array(F.collect_set(F.struct("search", "start", "end", "anchor", "parts")))
     return store(shared.groupBy("doc").agg(listed.alias("stretches")))
 
 
@@ -114,15 +126,16 @@ def _parts(counts: DataFrame, runs_per_merge: int) -> DataFrame:
     return store(counts.select("anchor", F.ceil(F.col("count") / runs_per_merge).alias("parts")))
 
 
-def _merge_shards(findings: DataFrame, finder: "_Finder", runs_per_merge: int) -> DataFrame:
-    """Merge sorted runs until none is left, and return all bytes (doc, start, end) known to repeat."""
+def _merge_shards(findings: DataFrame, finders: Sequence["_Finder"], runs_per_merge: int) -> DataFrame:
+    """Merge sorted runs until none is left, and return all ranges of bytes known to repeat."""
     covered = []
     while True:
         lot = F.xxhash64(F.monotonically_increasing_id())
         dealt = findings.withColumn("part", F.pmod(lot, F.coalesce("parts", F.lit(1 << 20))))
-        grouped = dealt.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        merged = store(grouped.mapInArrow(partial(finder.merge, level=len(covered)), from_arrow_schema(_FINDINGS)))
-        covered.append(merged.where("anchor IS NULL").select("doc", "start", "end"))
+        grouped = dealt.repartition("anchor", "part").sortWithinPartitions("search", "anchor", "part")
+        merge = partial(_merge_all, finders=finders, level=len(covered))
+        merged = store(grouped.mapInArrow(merge, from_arrow_schema(_FINDINGS)))
+        covered.append(merged.where("anchor IS NULL").select(*_RANGE))
         runs = merged.where("anchor IS NOT NULL").drop("parts")
         if runs.isEmpty():
             return reduce(DataFrame.union, covered)
@@ -131,101 +144,139 @@ def _merge_shards(findings: DataFrame, finder: "_Finder", runs_per_merge: int) -
         findings = store(runs.join(parts, "anchor").select(*_FINDINGS.names))
 
 
+def _anchor_all(batches: Iterable[pa.RecordBatch], finders: Sequence["_Finder"]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for finder in finders:
+            yield from finder.anchor(rows_of([batch]))
+
+
+def _sort_all(batches: Iterable[pa.RecordBatch], finders: Sequence["_Finder"]) -> Iterator[pa.RecordBatch]:
+    for docs in bounded(rows_of(batches), lambda doc: len(doc[1]), SLICE_BYTES):
+        for finder in finders:
+            yield from finder.sort(docs)
+
+
+def _merge_all(batches: Iterable[pa.RecordBatch], finders: Sequence["_Finder"], level: int) -> Iterator[pa.RecordBatch]:
+    """Hand each search its runs. Its rows without an anchor, which come before those, pass through."""
+
+    def sections(batch: pa.RecordBatch) -> Iterator[tuple[_Finder | None, pa.RecordBatch]]:
+        for finder in finders:
+            own = batch.filter(pc.equal(batch["search"], finder.search))
+            yield None, own.filter(own["anchor"].is_null())
+            yield finder, own.filter(own["anchor"].is_valid())
+
+    filled = (section for batch in batches for section in sections(batch) if len(section[1]))
+    for finder, same in groupby(filled, lambda section: section[0]):
+        own = (batch for _, batch in same)
+        yield from finder.merge(rows_of(own), level) if finder else (batch.select(_FINDINGS.names) for batch in own)
+
+
 class _Piece(NamedTuple):
-    """Bytes of a document from ``start`` on. A row of findings has the further fields."""
+    """Bytes of a document from ``start`` on."""
 
     doc: bytes
     start: int
     text: bytes
-    end: int = 0
-    anchor: int = 0
-    order: bytes = b""
-    parts: int = 1
-    part: int = 0
 
 
-class _PlacedShard(Shard):
-    """A shard that knows where in the corpus its pieces come from."""
+_Run = namedtuple("_Run", [*_FINDINGS.names, "part"])
+
 
-    def __init__(self, pieces: list[_Piece]):
-        super().__init__([piece.text for piece in pieces])
+class _Placed:
+    """A ``shard`` of pieces, and where in the corpus those come from."""
+
+    def __init__(self, finder: "_Finder", pieces: Sequence[_Piece | _Run]):
+        self.shard = finder.symbols([piece.text for piece in pieces])
+        self._search = finder.search
         self._docs = pa.array([piece.doc for piece in pieces], pa.binary())
-        self._shifts = np.array([piece.start for piece in pieces]) - self.starts
+        self._shifts = np.array([piece.start for piece in pieces]) - self.shard.offsets
+
+    def seniority(self) -> np.ndarray:
+        """For each position, a number that rises with the document and with the byte in that."""
+        positions, piece = np.arange(len(self.shard)), self.shard.piece
+        docs = pc.rank(self._docs, tiebreaker="dense").to_numpy().astype(np.int64)
+        return ((docs << 32) + self._shifts)[piece] + self.shard.extent(positions, positions + 1)[0]
 
-    def rows(self, schema: pa.Schema, starts: np.ndarray, ends: np.ndarray, **more) -> pa.RecordBatch:
-        """Ranges of the shard as rows (doc, start, end) with ``more`` columns; any others are null."""
-        piece = self.piece[starts]
-        shifts = self._shifts[piece]
-        columns = {"doc": self._docs.take(piece), "start": starts + shifts, "end": ends + shifts} | more
-        return pa.record_batch([columns.get(f.name, pa.nulls(len(starts), f.type)) for f in schema], schema=schema)
+    def rows(self, schema: pa.Schema, firsts: np.ndarray, ends: np.ndarray, **more) -> pa.RecordBatch:
+        """Ranges of positions as rows (search, doc, start, end) with ``more`` columns; any others are null."""
+        piece = self.shard.piece[firsts]
+        start, end = self.shard.extent(firsts, ends) + self._shifts[piece]
+        search = np.full(len(piece), self._search, np.int8)
+        columns = {"search": search, "doc": self._docs.take(piece), "start": start, "end": end} | more
+        return pa.record_batch([columns.get(f.name, pa.nulls(len(piece), f.type)) for f in schema], schema=schema)
 
 
 @dataclass(frozen=True)
 class _Finder:
-    """The three kinds of task, each a function from batches to batches."""
+    """The three kinds of task of one search, whose ``window`` is counted in the ``symbols`` of a kind of shard."""
 
+    search: int
+    symbols: type[Shard]
     window: int
     shard_bytes: int
+    keep_first: bool
 
-    def anchor(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchor(self, docs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         """Cut texts into stretches of one anchor. A stretch that holds its anchor twice weighs two."""
-        pieces = (piece for doc, text in rows_of(batches) for piece in self._cut(doc, 0, text, self.shard_bytes))
-        for shard in map(_PlacedShard, bounded(pieces, lambda piece: len(piece.text) + 1, self.shard_bytes)):
-            firsts, lasts, anchors, twice = self._stretches(shard, level=0)
-            yield shard.rows(_STRETCHES, firsts, lasts + self.window, anchor=anchors, weight=twice + 1)
-
-    def sort(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for doc, text in docs for piece in self._cut(doc, 0, text, self.shard_bytes))
+        for held in bounded(pieces, lambda piece: len(piece.text) + 1, self.shard_bytes):
+            placed = _Placed(self, held)
+            if len(placed.shard) > self.window:
+                firsts, lasts, anchors, twice = self._stretches(placed.shard, level=0)
+                yield placed.rows(_STRETCHES, firsts, lasts + self.window, anchor=anchors, weight=twice + 1)
+
+    def sort(self, docs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         """Find the repeats within each shard of shared stretches, and send on its distinct windows in order."""
-        for held in bounded(self._regions(batches), lambda item: len(item[0].text) + 1, self.shard_bytes):
-            shard = _PlacedShard([piece for piece, _ in held])
+        for held in bounded(self._regions(docs), lambda item: len(item[0].text) + 1, self.shard_bytes):
+            placed = _Placed(self, [piece for piece, _ in held])
+            shard = placed.shard
             order = suffix_array(shard)
             again = common_prefixes(shard, order, self.window) == self.window
-            repeated = np.zeros(len(shard), bool)
-            repeated[order[again | np.roll(again, -1)]] = True
-            yield self._covered(shard, repeated)
+            distinct, repeated = order[~again], np.zeros(len(shard), bool)
+            if self.keep_first:
+                seniority, group = placed.seniority()[order], np.cumsum(~again) - 1
+                repeated[order] = later = seniority > np.minimum.reduceat(seniority, np.flatnonzero(~again))[group]
+                distinct[group[~later]] = order[~later]
+            else:
+                repeated[order[again | np.roll(again, -1)]] = True
+            yield self._covered(placed, repeated)
             crowded = {anchor: parts for _, own in held for anchor, parts in own.items()}
-            yield self._runs(shard, order[~again & (shard.room >= self.window)[order]], 0, crowded)
-
-    def merge(self, batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
-        """Merge the runs of each part of an anchor. Rows without an anchor, which come first, pass through."""
-        halves = (
-            (is_run, batch.filter(batch["anchor"].is_valid() if is_run else batch["anchor"].is_null()))
-            for batch in batches
-            for is_run in (False, True)
-        )
-        for is_run, same in groupby((half for half in halves if len(half[1])), lambda half: half[0]):
-            own = (batch for _, batch in same)
-            yield from self._merge_runs(own, level) if is_run else (batch.select(_FINDINGS.names) for batch in own)
+            yield self._runs(placed, distinct[shard.room[distinct] >= self.window], 0, crowded)
 
-    def _merge_runs(self, batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
-        runs = map(_Piece._make, rows_of(batches))
-        groups = (list(group) for _, group in groupby(runs, lambda run: (run.anchor, run.part)))
+    def merge(self, rows: Iterable[tuple], level: int) -> Iterator[pa.RecordBatch]:
+        """Merge the runs of each part of an anchor."""
+        groups = (list(group) for _, group in groupby(map(_Run._make, rows), lambda run: (run.anchor, run.part)))
         groups = (group for group in groups if len(group) > 1 or group[0].parts > 1)
         for held in bounded(groups, lambda group: sum(len(run.text) for run in group), self.shard_bytes):
-            shard = _PlacedShard([run for group in held for run in group])
-            windows, starts = shard.view(f"S{self.window}"), iter(shard.starts)
-            repeated, unfinished = np.zeros(len(shard), bool), []
+            placed = _Placed(self, [run for group in held for run in group])
+            windows, starts = placed.shard.windows(self.window), iter(placed.shard.starts)
+            seniority = placed.seniority() if self.keep_first else None
+            repeated, unfinished = np.zeros(len(placed.shard), bool), []
             for group in held:
                 orders = [next(starts) + np.frombuffer(run.order, np.uint8) for run in group]
-                merged = merge_sorted(windows, orders, repeated)
+                merged = merge_sorted(windows, orders, repeated, seniority)
                 if group[0].parts > 1:
                     unfinished.append(merged)
-            yield self._covered(shard, repeated)
+            yield self._covered(placed, repeated)
             if unfinished:
-                yield self._runs(shard, np.concatenate(unfinished), level + 1, {})
+                yield self._runs(placed, np.concatenate(unfinished), level + 1, {})
 
     def _cut(self, doc: bytes, start: int, text: bytes, windows: int) -> Iterator[_Piece]:
         """Pieces of up to that many ``windows``, such that each window of the text is in exactly one."""
-        for first in range(0, len(text) - self.window + 1, windows):
-            yield _Piece(doc, start + first, text[first : first + windows + self.window - 1])
-
-    def _regions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Piece, dict[int, int]]]:
-        """Pieces of adjoining shared stretches, each with the crowded anchors of its document."""
-        for doc, text, stretches in rows_of(batches):
+        if len(text) >= windows + self.window:
+            for begin, end in self.symbols.cuts(text, windows, self.window - 1):
+                yield _Piece(doc, start + begin, text[begin:end])
+        elif len(text) >= self.window:
+            yield _Piece(doc, start, text)
+
+    def _regions(self, docs: Iterable[tuple]) -> Iterator[tuple[_Piece, dict[int, int]]]:
+        """Pieces of overlapping shared stretches, each with the crowded anchors of its document."""
+        for doc, text, of_all_searches in docs:
+            stretches = [stretch for stretch in of_all_searches if stretch["search"] == self.search]
             crowded = {stretch["anchor"]: stretch["parts"] for stretch in stretches if stretch["parts"] > 1}
             regions = []
             for stretch in stretches:
-                if regions and stretch["start"] == regions[-1][1] - self.window + 1:
+                if regions and stretch["start"] <= regions[-1][1]:
                     regions[-1][1] = stretch["end"]
                 else:
                     regions.append([stretch["start"], stretch["end"]])
@@ -235,7 +286,7 @@ class _Finder:
     def _stretches(self, shard: Shard, level: int) -> tuple[np.ndarray, ...]:
         """For each stretch of windows with one anchor: the first, the last, the anchor and whether it recurs."""
         choices = max(1, min(_RUN_WINDOWS, 2 * self.window // 3) // _FINER**level)
-        hashes = _rolling_hashes(shard.data, self.window - choices + 1, _HASH_BASE + 8 * level)
+        hashes = shard.hashes(self.window - choices + 1, _HASH_BASE + 8 * level)
         anchors = _sliding_minima(hashes, choices)
         whole = shard.room[: len(anchors)] >= self.window
         heads = run_heads(anchors) | run_heads(whole)
@@ -249,12 +300,13 @@ class _Finder:
         twice = np.logical_or.reduceat(outlasts, firsts)
         return tuple(column[whole[firsts]] for column in (firsts, lasts, anchors[firsts], twice))
 
-    def _covered(self, shard: _PlacedShard, repeated: np.ndarray) -> pa.RecordBatch:
+    def _covered(self, placed: _Placed, repeated: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(repeated, prepend=False))
-        return shard.rows(_FINDINGS, edges[::2], edges[1::2] + self.window - 1)
+        return placed.rows(_FINDINGS, edges[::2], edges[1::2] + self.window - 1)
 
-    def _runs(self, shard: _PlacedShard, ordered: np.ndarray, level: int, crowded: dict[int, int]) -> pa.RecordBatch:
+    def _runs(self, placed: _Placed, ordered: np.ndarray, level: int, crowded: dict[int, int]) -> pa.RecordBatch:
         """Cut sorted windows into one run per stretch: the bytes that they span, and their order in those."""
+        shard = placed.shard
         firsts, _, anchors, _ = self._stretches(shard, level)
         stretch_at = np.repeat(np.arange(-1, len(firsts)), np.diff(firsts, prepend=0, append=len(shard)))
         keys = np.sort(stretch_at[ordered] << 32 | np.arange(len(ordered)))
@@ -263,26 +315,17 @@ class _Finder:
         bounds = np.append(heads, len(ordered))
         starts, ends = np.minimum.reduceat(ordered, heads), np.maximum.reduceat(ordered, heads) + self.window
         anchors = anchors[stretches[heads]]
-        return shard.rows(
+        return placed.rows(
             _FINDINGS,
             starts,
             ends,
             anchor=anchors,
-            text=[shard.text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)],
+            text=[shard.text[start:end] for start, end in np.transpose(shard.extent(starts, ends)).tolist()],
             order=binary_array((ordered - np.repeat(starts, np.diff(bounds))).astype(np.uint8), bounds),
             parts=[crowded.get(anchor, 1) for anchor in anchors.tolist()],
         )
 
 
-def _rolling_hashes(data: np.ndarray, length: int, base: int) -> np.ndarray:
-    """A polynomial hash, modulo 2^64, of the ``length`` bytes at each position."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(np.cumprod(np.full(len(data), base, np.uint64)) * data, out=sums[1:])
-    inverses = np.full(len(sums) - length, pow(base, -1, 1 << 64), np.uint64)
-    inverses[0] = 1
-    return ((sums[length:] - sums[:-length]) * np.cumprod(inverses)).view(np.int64)
-
-
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -1,55 +1,139 @@
-"""Sorting and merging the suffixes of a shard, a megabyte or so of text held by one task."""
+"""Sorting and merging the suffixes of a shard, a megabyte or so of text held by one task.
+
+The symbols of a shard are either its bytes or its words.
+"""
 
 from collections import deque
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
+import pyarrow.compute as pc
 
-from ledgerloom.llm.batches import run_heads
+from ledgerloom.llm.batches import binary_array, run_heads
 
 # Two ranks and a position must fit one signed 64-bit sort key.
 POSITION_BITS = 21
-MAX_SHARD_BYTES = 1 << POSITION_BITS
+MAX_SHARD_SYMBOLS = 1 << POSITION_BITS
 
-_LANE_BYTES = 48
+_LANE_SYMBOLS = 48
 
 
 class Shard:
     """Pieces of text laid end to end, each closed by a terminator that equals nothing, not even another one.
 
-    ``starts`` are the pieces' first positions. For every position, ``piece`` is the number of its
-    piece and ``room`` the number of bytes from there to the terminator.
+    ``data`` has a symbol, here a byte, for each position. ``starts`` are the pieces' first positions and
+    ``offsets`` their first bytes in ``text``. For every position, ``piece`` is the number of its piece and
+    ``room`` the number of symbols from there to the terminator.
     """
 
     def __init__(self, pieces: Sequence[bytes]):
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        spans = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        self.offsets = np.cumsum(spans) - spans
+        self.text = b" ".join([*pieces, b""])
+        self._bytes = np.frombuffer(self.text, np.uint8)
+        sizes = self._positions_per_piece(spans)
         self.starts = np.cumsum(sizes) - sizes
         self.piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         self.room = np.repeat(self.starts + sizes - 1, sizes) - np.arange(len(self.piece))
-        self.text = b"\0".join([*pieces, bytes(8)])
-        self.data = np.frombuffer(self.text, np.uint8, len(self.piece))
 
     def __len__(self) -> int:
-        return len(self.data)
+        return len(self.piece)
+
+    @classmethod
+    def cuts(cls, text: bytes, step: int, overlap: int) -> list[Sequence[int]]:
+        """The first and the end byte of parts of a text that start ``step`` symbols apart and share ``overlap``."""
+        return [(first, first + step + overlap) for first in range(0, len(text) - overlap, step)]
+
+    @cached_property
+    def data(self) -> np.ndarray:
+        return self._bytes
 
     def view(self, dtype: str) -> np.ndarray:
-        """The value of that type which starts at each position, without copying."""
-        return np.ndarray(max(0, len(self.text) - np.dtype(dtype).itemsize + 1), dtype, self.text, strides=(1,))
+        """The value of that type whose bytes are those of the symbols from each position on."""
+        padded = self.data.tobytes() + bytes(np.dtype(dtype).itemsize)
+        return np.ndarray(len(self), dtype, padded, strides=(self.data.itemsize,))
+
+    def windows(self, length: int) -> np.ndarray:
+        """That many symbols from each position on, as values that sort as those do in any shard."""
+        return self.view(f"S{length * self.data.itemsize}")
+
+    def extent(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``text`` the symbols from each of ``firsts`` to before each of ``ends`` start and end."""
+        return firsts, ends
+
+    def hashes(self, length: int, base: int) -> np.ndarray:
+        """A hash of that many symbols from each position on, which is the same in any shard. ``base`` is odd."""
+        return _polynomials(self._values(base), slice(None, -length), slice(length, None), base).view(np.int64)
+
+    def _positions_per_piece(self, spans: np.ndarray) -> np.ndarray:
+        return spans
+
+    def _values(self, base: int) -> np.ndarray:
+        return self._bytes
+
+
+class WordShard(Shard):
+    """A shard whose symbols are the words between ASCII white space, numbered in their sorted order."""
+
+    @classmethod
+    def cuts(cls, text: bytes, step: int, overlap: int) -> list[Sequence[int]]:
+        begins, ends = _word_edges(np.frombuffer(text + b" ", np.uint8))
+        firsts = np.arange(0, len(begins) - overlap, step)
+        return np.transpose([begins[firsts], ends[np.minimum(firsts + step + overlap, len(ends)) - 1]]).tolist()
+
+    @cached_property
+    def data(self) -> np.ndarray:
+        offsets = np.append(0, np.cumsum(self._ends - self._begins))
+        words = binary_array(self._bytes[_in_word(self._bytes)], offsets).dictionary_encode()
+        return pc.rank(words.dictionary).to_numpy().astype(">u4")[words.indices.to_numpy()]
+
+    def extent(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._begins[firsts], self._ends[ends - 1]
+
+    def _positions_per_piece(self, spans: np.ndarray) -> np.ndarray:
+        edges = _word_edges(self._bytes)
+        words_so_far = edges[0].searchsorted(np.cumsum(spans))
+        # A terminator is a word without bytes.
+        self._begins, self._ends = (np.insert(side, words_so_far, 0) for side in edges)
+        return np.diff(words_so_far, prepend=0) + 1
+
+    def _values(self, base: int) -> np.ndarray:
+        sums = _polynomials(self._bytes + np.uint16(1), self._begins, self._ends, base)
+        return sums ^ sums >> 29
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Two rows, where the words begin and where they end, in bytes that end with white space."""
+    return np.flatnonzero(np.diff(_in_word(data), prepend=False)).reshape(-1, 2).T
+
+
+def _polynomials(values: np.ndarray, begins: np.ndarray | slice, ends: np.ndarray | slice, base: int) -> np.ndarray:
+    """A polynomial hash, modulo 2^64, of the values from each of ``begins`` to before each of ``ends``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(np.cumprod(np.full(len(values), base, np.uint64)) * values, out=sums[1:])
+    inverses = np.full(len(sums), pow(base, -1, 1 << 64), np.uint64)
+    inverses[0] = 1
+    return (sums[ends] - sums[begins]) * np.cumprod(inverses)[begins]
 
 
 def suffix_array(shard: Shard) -> np.ndarray:
     """All positions in the order of their suffixes (Larsson and Sadakane, "Faster suffix sorting", 2007).
 
-    Suffixes are first grouped by as many leading bytes as fit a sort key. Each pass then doubles the
+    Suffixes are first grouped by as many leading symbols as fit a sort key. Each pass then doubles the
     sorted depth by ordering a group on the ranks found that deep, and skips the groups that are finished.
-    Terminators sort below all bytes, and among themselves by position.
+    Terminators sort below all symbols, and among themselves by position.
     """
-    if len(shard) > MAX_SHARD_BYTES:
-        raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
+    if len(shard) > MAX_SHARD_SYMBOLS:
+        raise ValueError(f"a shard holds at most {MAX_SHARD_SYMBOLS} symbols")
     slots = np.arange(len(shard))
     leading, depth = _leading_symbols(shard)
     keys = np.sort(leading << POSITION_BITS | slots)
-    order = suffixes = keys & (MAX_SHARD_BYTES - 1)
+    order = suffixes = keys & (MAX_SHARD_SYMBOLS - 1)
     heads = run_heads(keys >> POSITION_BITS) | (shard.room < depth)[order]
     rank = np.empty(len(shard), np.int32)
     while True:
@@ -59,17 +143,17 @@ def suffix_array(shard: Shard) -> np.ndarray:
             return order
         slots, suffixes = slots[unsorted], suffixes[unsorted]
         keys = np.sort((groups[unsorted] << POSITION_BITS | rank[suffixes + depth]) << POSITION_BITS | suffixes)
-        order[slots] = suffixes = keys & (MAX_SHARD_BYTES - 1)
+        order[slots] = suffixes = keys & (MAX_SHARD_SYMBOLS - 1)
         heads = run_heads(keys >> POSITION_BITS)
         depth *= 2
 
 
 def _leading_symbols(shard: Shard) -> tuple[np.ndarray, int]:
     """The first few symbols of each suffix as one number, in the shard's own alphabet, and how many those are."""
-    codes = np.cumsum(np.bincount(shard.data, minlength=256) > 0).astype(np.int16)
+    codes = np.cumsum(np.bincount(shard.data) > 0).astype(np.int32)
     bits = int(codes[-1]).bit_length()
     depth = (63 - POSITION_BITS) // bits
-    symbols = np.append(codes[shard.data], np.zeros(depth, np.int16))
+    symbols = np.append(codes[shard.data], np.zeros(depth, np.int32))
     leading = np.zeros(len(shard), np.int64)
     for offset in range(depth):
         leading <<= bits
@@ -80,37 +164,40 @@ def _leading_symbols(shard: Shard) -> tuple[np.ndarray, int]:
 
 
 def common_prefixes(shard: Shard, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix of ``order`` shares with the one before it.
+    """How many symbols, up to ``limit``, each suffix of ``order`` shares with the one before it.
 
-    Kasai's algorithm walks the text and starts each comparison one byte short of the previous match.
+    Kasai's algorithm walks the text and starts each comparison one symbol short of the previous match.
     Here the text is cut into short lanes that are all walked at once, comparing eight bytes at a time.
     """
     before = np.empty_like(order)
     before[order] = np.roll(order, 1)
     room = np.minimum(shard.room, limit).astype(np.int32)
     bounds = np.minimum(room, room[before])
-    words = shard.view("<u8")
+    octets, symbol_bits = shard.view("<u8"), 8 * shard.data.itemsize
     common = np.empty(len(shard), np.int32)
-    matched = np.zeros(len(shard) // _LANE_BYTES + 1, np.int64)
-    for step in range(_LANE_BYTES):
-        here = np.arange(step, len(shard), _LANE_BYTES)
+    matched = np.zeros(len(shard) // _LANE_SYMBOLS + 1, np.int64)
+    for step in range(_LANE_SYMBOLS):
+        here = np.arange(step, len(shard), _LANE_SYMBOLS)
         there, bound = before[here], bounds[here]
         matched = np.maximum(matched[: len(here)] - 1, 0)
         lanes = np.flatnonzero(matched < bound)
         while len(lanes):
             length = matched[lanes]
-            unequal = words[here[lanes] + length] ^ words[there[lanes] + length]
-            matched[lanes] = length = length + np.bitwise_count((unequal - 1) & ~unequal) // 8
+            unequal = octets[here[lanes] + length] ^ octets[there[lanes] + length]
+            matched[lanes] = length = length + np.bitwise_count((unequal - 1) & ~unequal) // symbol_bits
             lanes = lanes[(unequal == 0) & (length < bound[lanes])]
         common[here] = matched = np.minimum(matched, bound)
     return common[order]
 
 
-def merge_sorted(windows: np.ndarray, runs: Iterable[np.ndarray], repeated: np.ndarray) -> np.ndarray:
+def merge_sorted(
+    windows: np.ndarray, runs: Iterable[np.ndarray], repeated: np.ndarray, seniority: np.ndarray | None = None
+) -> np.ndarray:
     """Merge runs of positions, each sorted by its distinct ``windows``, into one such run.
 
     Runs are merged in pairs, as in a tournament, by a binary search for the windows of one among
     those of the other. Where both hold a window, one position stays and both are set in ``repeated``.
+    Given each position's ``seniority``, the one with the lower number stays, and only a higher one is set.
     """
     queue = deque(runs)
     while len(queue) > 1:
@@ -118,6 +205,12 @@ def merge_sorted(windows: np.ndarray, runs: Iterable[np.ndarray], repeated: np.n
         known, sought = windows[left], windows[right]
         places = known.searchsorted(sought)
         found = known.searchsorted(sought, "right") > places
-        repeated[left[places[found]]] = repeated[right[found]] = True
+        ours, theirs = left[places[found]], right[found]
+        if seniority is None:
+            repeated[ours] = repeated[theirs] = True
+        else:
+            lead = seniority[theirs] - seniority[ours]
+            repeated[ours[lead < 0]] = repeated[theirs[lead > 0]] = True
+            left[places[found]] = np.where(lead < 0, theirs, ours)
         queue.append(left if found.all() else np.insert(left, places[~found], right[~found]))
     return queue[0]

@@ -1,5 +1,6 @@
 """What the corpus reports return, computed in the plainest way from rows of (doc_id, text)."""
 
+import math
 import re
 from collections import Counter
 from hashlib import sha256
@@ -24,11 +25,31 @@ def covered_bytes(texts, window):
     return marks
 
 
+def repeated_runs(texts, window, symbol=rb"\S+", keep_first=False):
+    """For each text's bytes, the maximal [start, end] covered by windows of symbols that occur twice, or before."""
+    windows = []
+    for data in texts:
+        found = list(re.finditer(symbol, data, re.DOTALL))
+        symbols = tuple(match[0] for match in found)
+        spans = enumerate(zip(found, found[window - 1 :], strict=False))
+        windows.append([(hash(symbols[at : at + window]), first.start(), last.end()) for at, (first, last) in spans])
+    counts, seen = Counter(value for own in windows for value, _, _ in own), set()
+    for own in windows:
+        runs = []
+        for value, start, end in own:
+            if value in seen if keep_first else counts[value] > 1:
+                runs.append([runs.pop()[0] if runs and start <= runs[-1][1] else start, end])
+            seen.add(value)
+        yield runs
+
+
 def repeat_report(rows, window=400):
     texts = [(text or "").encode() for _, text in rows]
-    for (doc_id, _), data, covered in zip(rows, texts, covered_bytes(texts, window), strict=True):
+    found = zip(rows, texts, covered_bytes(texts, window), repeated_runs(texts, 51), strict=True)
+    for (doc_id, _), data, covered, passages in found:
         kept = bytes(byte for byte, gone in zip(data, covered, strict=True) if not gone)
-        yield doc_id, len(data), sum(covered), sum(gone for gone, _ in groupby(covered)), sha256(kept).hexdigest()
+        of_bytes = len(data), sum(covered), sum(gone for gone, _ in groupby(covered)), sha256(kept).hexdigest()
+        yield doc_id, *of_bytes, len(passages), sum(end - start for start, end in passages)
 
 
 def fingerprint(text):
@@ -78,9 +99,19 @@ def _digits(found):
     return [int(digit) for digit in re.findall("[0-9]", found)]
 
 
-def _is_card(found):
+def _is_card(found, lengths=range(16, 20)):
     total = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(_digits(found))))
-    return 16 <= len(_digits(found)) <= 19 and total % 10 == 0
+    return len(_digits(found)) in lengths and total % 10 == 0
+
+
+def _is_iban(found):
+    compact = found.replace(" ", "")
+    return 15 <= len(compact) <= 34 and int("".join(str(int(own, 36)) for own in compact[4:] + compact[:4])) % 97 == 1
+
+
+def _is_random(found):
+    entropy = -sum(count / len(found) * math.log2(count / len(found)) for count in Counter(found).values())
+    return _digits(found) and re.search("[A-Za-z]", found) and entropy >= 3
 
 
 _PERSONAL = {
@@ -89,6 +120,26 @@ _PERSONAL = {
     "card": (r"[0-9]([\x20-]?[0-9])+", _is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(_digits(found)) <= 15),
 }
+_ISSUED = re.compile("(?!000|666|9|.*-00-|.*-0000)")
+_SERIAL = "order invoice serial tracking isbn"
+# Pattern, validator, score, supporting words and doubting words of the kinds that the tangled texts can hold.
+_FURTHER = {
+    "iban": (r"(?<![^\W_])[A-Z]{2}\d\d( ?[A-Z\d]{4}){2,7}( ?[A-Z\d]{1,3})?(?![^\W_])", _is_iban, 8, "iban", ""),
+    "short_card": (_PERSONAL["card"][0], lambda found: _is_card(found, range(13, 16)), 3, "card carte", _SERIAL),
+    "ssn": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _ISSUED.match, 3, "ssn", _SERIAL),
+    "secret": (r"[\w+/-]{20,}={0,2}", _is_random, 4, "token", "commit"),
+}
+
+
+def _further_spans(text, kind, pattern, valid, tenths, supporting, doubting):
+    matches = list(re.finditer(pattern, text, re.ASCII))
+    ends, starts = [0, *(match.end() for match in matches)], [*(match.start() for match in matches[1:]), len(text)]
+    for match, earlier, later in zip(matches, ends, starts, strict=False):
+        context = f"{text[earlier : match.start()][-40:]} {text[match.end() : later][:40]}"
+        near = set(re.findall(r"[^\W\d_]+", context.lower()))
+        score = tenths + 3 * bool(near & set(supporting.split())) - 2 * bool(near & set(doubting.split()))
+        if score >= 5 and valid(match[0]):
+            yield f"{kind}:{match.start()}:{match.end()}"
 
 
 def personal_data_report(rows):
@@ -97,5 +148,32 @@ def personal_data_report(rows):
             [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if valid(match[0])]
             for kind, (pattern, valid) in _PERSONAL.items()
         ]
-        listed = ",".join(span for own in spans for span in own)
-        yield doc_id, *map(len, spans), sha256(listed.encode()).hexdigest()
+        base = [span for own in spans for span in own]
+        further = [span for kind, rule in _FURTHER.items() for span in _further_spans(text or "", kind, *rule)]
+        yield doc_id, *map(len, spans), sha256(",".join(base).encode()).hexdigest(), ",".join(base + further)
+
+
+def line_verdicts(rows):
+    """(doc_id, removed lines, depleted, kept) of rows (doc_id, text, host)."""
+
+    def lines_of(text):
+        evened = (" ".join(WORD.findall(line)) for line in re.sub("[1-9]", "0", (text or "").lower()).split("\n"))
+        return list(filter(None, evened))
+
+    distinct = {(host, text) for _, text, host in rows if lines_of(text)}
+    sizes = Counter(host for host, _ in distinct)
+    uses = Counter((host, line) for host, text in distinct for line in set(lines_of(text)))
+    for doc_id, text, host in rows:
+        gone = [line for line in lines_of(text) if uses[host, line] > max(10, min(100, sizes[host] / 100))]
+        depleted = 4 * len("".join(gone)) > 3 * len("".join(lines_of(text)))
+        yield doc_id, len(gone), depleted, not depleted and not text_counts(text)[-1]
+
+
+def archive_report(rows):
+    """Of rows (page_id, html) with distinct ids."""
+    holders = {}
+    for page_id, html in sorted(rows):
+        payload = (html or "").encode()
+        holder = holders.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if holder == page_id else ("revisit", holder)
+        yield page_id, len(payload), sha256(payload).hexdigest(), *record

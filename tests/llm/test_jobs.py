@@ -13,7 +13,8 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 COLUMNS = {
-    jobs.suffix_array_dedup: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    jobs.suffix_array_dedup: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
+    "n_repeated_passages bigint, repeated_passage_bytes bigint",
     jobs.simhash_near_dedup: "doc_id bigint, fingerprint string, component_id bigint",
     jobs.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
     jobs.nearest_neighbours: "query_id bigint, rank int, vec_id bigint, score double",

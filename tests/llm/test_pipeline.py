@@ -1,10 +1,14 @@
-"""The corpus pipeline, stage by stage and as a whole. The address in it is made up."""
+"""The corpus pipeline, stage by stage and as a whole. The address and the token in it are made up."""
+
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.jobs import BYTE_TOKENIZER
 from ledgerloom.llm.vocabulary import ID_TYPE, tokenizer_file
 from tests.llm.samples import cluttered, documents, prose, tuples
@@ -14,9 +18,12 @@ def test_every_stage_takes_effect(spark, corpus):
     clean, passage = prose(1, 3000), prose(2, 100)
     rows = [(1, clean), (2, clean.replace("k", "K")), (3, "too short"), (4, "again and " * 50), (5, None)]
     rows += [(6, f"{prose(6, 200)} <{passage}>"), (7, f"[{passage}] {prose(7, 200)}")]
-    rows += [(8, f"{prose(8, 40)} me@example.org")]
+    rows += [(8, f"{prose(8, 40)} me@example.org"), (9, f'{prose(9, 40)} token = "0f3a9c71be54d2860f3a9c71"')]
+    brief = " ".join(map("".join, product("abcdefghijklmnopq", "xyz")))
+    rows += [(30, f"{prose(30, 200)} {brief}"), (31, f"{prose(31, 200)} {brief}"), (32, brief)]
     rows += [(n, f"{prose(n, 40)}\nShare this page") for n in range(10, 22)]
-    expected = {1: clean, 6: f"{prose(6, 200)} <>", 7: f"[] {prose(7, 200)}", 8: f"{prose(8, 40)} [EMAIL]"}
+    expected = {1: clean, 6: f"{prose(6, 200)} <{passage}>", 7: f"[] {prose(7, 200)}", 8: f"{prose(8, 40)} [EMAIL]"}
+    expected |= {9: f'{prose(9, 40)} token = "[SECRET]"', 30: f"{prose(30, 200)} {brief}", 31: f"{prose(31, 200)} "}
     expected |= {n: prose(n, 40) for n in range(10, 22)}
 
     ids = {}
@@ -35,7 +42,7 @@ ODD = [(None, LONG, None, None), (1, None, None, None), (2, ""), (3, TWICE), (3,
 LEFT_OF_ODD = {
     "quality_rules": [(None, LONG), (3, TWICE), (3, TWICE)],
     "simhash_near_dedup": [(None, LONG), (1, None), (3, TWICE)],
-    "suffix_array_dedup": [(None, LONG), (1, None), (2, ""), (3, ""), (3, "")],
+    "suffix_array_dedup": [(None, LONG), (1, None), (2, ""), (3, TWICE), (3, TWICE)],
     "personal_data": [row[:2] for row in ODD],
 }
 
@@ -49,3 +56,20 @@ def test_a_stage_keeps_the_columns_and_takes_odd_rows(spark, name, stage):
     assert tuples(row[:2] for row in rows) == tuples(LEFT_OF_ODD[name])
     assert all(row.text is None or row.n_chars == len(row.text) for row in rows)
     assert all(list(row[5:]) == docs.columns[5:] for row in rows)
+
+
+def test_the_packing_stage_takes_odd_rows(spark):
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), Counter()
+    for piece in corpus_pipeline.pack_into_sequences(spark, cluttered(documents(spark, ODD)), "").collect():
+        packed[piece.doc_id] += piece.length
+    assert packed == sum((Counter({row[0]: len(tokenizer.encode(row[1] or "")) + 1}) for row in ODD), Counter())
+
+
+def test_no_two_sample_documents_share_51_words_once_passages_are_cut(spark, sample_archive):
+    def shared_runs(docs):
+        split = (row.text.split() for row in docs.collect())
+        runs = Counter(run for own in split for run in {hash(tuple(own[at : at + 51])) for at in range(len(own) - 50)})
+        return sum(count > 1 for count in runs.values())
+
+    docs = read_table(spark, sample_archive, "documents")
+    assert shared_runs(docs) > 1000 and shared_runs(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == 0

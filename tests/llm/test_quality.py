@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.jobs import quality_rules
 from ledgerloom.llm.quality import COUNTS, judge_quality, text_counts, without_lines
 from tests.llm import brute_force
@@ -21,6 +22,13 @@ def test_the_counts_equal_brute_force_on_samples_and_odd_rows(spark, corpus, sam
     assert sum(row.depleted for row in report) < 0.01 * len(report)
 
 
+def test_line_removal_and_the_verdict_equal_brute_force_on_the_samples(spark, samples):
+    rows = read_table(spark, f"{samples}/sf0.1", "documents").select("doc_id", "text", "source").collect()
+    expected = tuples(brute_force.line_verdicts(rows))
+    report = quality_rules(spark, f"{samples}/sf0.1").select("doc_id", "n_removed_lines", "depleted", "kept")
+    assert sum(removed > 0 for _, removed, _, _ in expected) > 100 and tuples(report) == expected
+
+
 def test_windows_that_only_share_a_hash_are_no_repeats(spark):
     windows = spark.range(400_000).selectExpr("md5(string(id)) AS word")
     alike = windows.groupBy(F.expr("hash(word, 'b', 'c', 'd', 'e')")).agg(F.collect_list("word").alias("words"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm.jobs import suffix_array_dedup
 from ledgerloom.llm.repeats import remove_repeats
-from ledgerloom.llm.suffix_arrays import Shard, common_prefixes, merge_sorted, suffix_array
+from ledgerloom.llm.suffix_arrays import Shard, WordShard, common_prefixes, merge_sorted, suffix_array
 from tests.llm import brute_force
 from tests.llm.samples import cluttered, documents, prose, tuples, with_odd_rows
 
@@ -29,6 +29,17 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(pieces, limit):
     assert common_prefixes(shard, order, limit).tolist() == [0, *expected]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\0é \n", max_size=150).map(str.encode), min_size=1, max_size=5), st.integers(1, 9))
+def test_suffixes_of_words_are_sorted_and_measured_likewise(pieces, limit):
+    shard = WordShard(pieces)
+    suffixes = [words[at:] for words in map(bytes.split, pieces) for at in range(len(words) + 1)]
+    order = suffix_array(shard)
+    assert order.tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    expected = [min(limit, len(os.path.commonprefix(pair))) for pair in pairwise(sorted(suffixes))]
+    assert common_prefixes(shard, order, limit).tolist() == [0, *expected]
+
+
 def test_merging_keeps_one_of_equal_windows_and_marks_all():
     windows = np.array([b"a\0", b"ca", b"a ", b"ca", b"zz", b"a\0", b"bb"], "S2")
     repeated = np.zeros(len(windows), bool)
@@ -74,6 +85,29 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, window, runs_per_
         assert [edge for span in spans[doc_id] for edge in span] == edges
 
 
+def test_a_passage_of_51_short_words_is_found_and_one_of_50_is_not(spark):
+    fifty, longer = (" ".join(f"{letter}{number}" for number in range(size)) for letter, size in (("a", 50), ("b", 51)))
+    respaced = longer.replace(" ", "\n\t")
+    texts = [f"one {fifty} two", f"three {fifty} four", f"five {longer} six", f"seven {respaced} eight"]
+    found = remove_repeats(documents(spark, list(enumerate(texts))), window=400, passage_words=51)
+    left = [*texts[:2], "five  six", "seven  eight"]
+    assert tuples(found.select("doc_id", "repeats.spans", "repeats.text")) == [(n, [], left[n]) for n in range(4)]
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_both_searches_across_tiny_shards_and_sparing_the_first(spark, keep_first):
+    draw, shared = random.Random(1), prose(0, 40).split()
+    texts = [" ".join([prose(n, 5), *shared[draw.randrange(20) : draw.randrange(20, 41)]]) for n in range(1, 40)]
+    texts += [prose(100, 30)] * 20 + [prose(101, 700, "a b"), "la " * 300]
+    draw.shuffle(texts)
+    docs = documents(spark, [(7 * (n - 20), text) for n, text in enumerate(texts)])
+    found = remove_repeats(docs, window=90, passage_words=6, keep_first=keep_first, shard_bytes=600, runs_per_merge=6)
+    rows, data = found.orderBy("doc_id").select("repeats.*").collect(), [text.encode() for text in texts]
+    for name, window, symbol in (("spans", 90, b"."), ("passages", 6, rb"\S+")):
+        expected = brute_force.repeated_runs(data, window, symbol, keep_first)
+        assert [list(map(list, row[name])) for row in rows] == list(expected)
+
+
 def test_cut_characters_leave_the_text_and_other_columns_pass_through(spark):
     # The first of each pair of letters share their last byte, and the second their first.
     docs = cluttered(documents(spark, [(1, "aé12345678äb"), (2, "cĩ12345678öd"), (3, None)]))

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from pathlib import Path
@@ -10,8 +11,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from ledgerloom.llm import warc_format
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.jobs import warc_round_trip
 from ledgerloom.llm.warc import chunk_pages, describe_records, read_archives, write_archives
+from tests.llm import brute_force
 from tests.llm.samples import cluttered, prose, tuples
 
 PAGES = "page_id bigint, url string, html string"
@@ -37,6 +41,19 @@ def foreign_record(payload, digested):
     return head.encode() + block + b"\r\n\r\n"
 
 
+def test_the_round_trip_equals_brute_force_on_the_samples(spark, sample_archive):
+    pages = read_table(spark, sample_archive, "pages").select("page_id", "html").collect()
+    assert tuples(warc_round_trip(spark, sample_archive)) == tuples(brute_force.archive_report(pages))
+
+
+def test_an_oversized_head_is_an_error_and_not_payload(monkeypatch):
+    monkeypatch.setattr(warc_format, "_MAX_HEAD_BYTES", 400)
+    head = b"HTTP/1.0 200 OK\r\nCookie: " + b"x" * 400 + b"\r\n\r\n"
+    fields = {"WARC-Record-ID": "<urn:made-up:1>", "Content-Type": "application/http"}
+    with pytest.raises(warc_format.MalformedArchive, match="a head is longer"):
+        next(warc_format.records(io.BytesIO(warc_format.record_head(fields, len(head)) + head)))
+
+
 def test_the_round_trip_describes_every_page(spark, corpus):
     large, at_the_limit, small = prose(1, 40_000), "é" * 50, "x" * 99
     cases = [(5, large, 2), (2, large, None), (9, large, 2), (None, large, 2), (10, f"{large}.", None)]
