@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is
 written as Parquet to the cluster's shared folder and read again, so a lost executor costs only part of
-one stage. All stages but the last return the columns that they were given.
+one stage. All stages but the last return the columns that they were given, whatever those are called, and
+an empty table gives an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,30 +20,49 @@ from ledgerloom.llm.vocabulary import tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules reject, null and empty ones among them, and the others' boilerplate lines."""
+    """Drop the documents that the rules reject, null and empty ones among them, and the others' boilerplate lines.
+
+    Very long texts are judged whole, and repeated rows share one verdict.
+    """
     verdict = unused_name("quality")
     kept = judge_quality(docs, out=verdict).where(f"{verdict}.kept")
     return _with_text(kept, without_lines("text", f"{verdict}.removed_lines")).drop(verdict)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are all blank texts."""
+    """Keep the row with the smallest id of each SimHash group.
+
+    Repeated rows are a group, as are all null and blank texts. A very long text is fingerprinted whole.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice. All rows stay, even if no text is left; nulls stay null."""
+    """Cut out every passage of over 50 words, and every string of 400 bytes, that has occurred before.
+
+    The first occurrence, in the document with the smallest id, stays, and repeated rows fare as one. A document
+    of which the cuts leave no word goes. Null and empty texts stay as they are; very long ones are searched whole.
+    """
     found = unused_name("repeats")
-    return _with_text(remove_repeats(docs, window=400, out=found), F.col(f"{found}.text")).drop(found)
+    cut = remove_repeats(docs, window=400, passage_words=51, keep_first=True, out=found)
+    rest = F.col(f"{found}.text")
+    emptied = F.col("text").rlike(r"\S") & ~rest.rlike(r"\S")
+    return _with_text(cut.where(~emptied.eqNullSafe(True)), rest).drop(found)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags like ``[EMAIL]`` in place of personal data. All rows stay, and null and empty texts stay as they are."""
+    """Put tags like ``[EMAIL]`` and ``[SECRET]`` in place of personal data and secrets.
+
+    All rows stay, repeated ones too. Null and empty texts stay as they are, and very long ones are searched whole.
+    """
     return _with_text(docs, mask_personal_data("text"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens and return the pieces with their ids. No text is just the end id."""
+    """Pack every row, repeated ones too, into sequences of 2048 tokens and return the pieces with their ids.
+
+    A null or empty text is just the end id, and a very long one runs over several sequences.
+    """
     return list_pieces(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=DOCUMENT_END_ID, capacity=2048))
 
 
