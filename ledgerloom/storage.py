@@ -94,6 +94,11 @@ class SharedPath:
         """The path in full, with the file system that Spark takes it to be on."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def make_folder(self) -> str:
+        """Make this folder, and return its URI behind any mount table or link that only Hadoop's settings know."""
+        self._files.mkdirs(self._path)
+        return self._files.resolvePath(self._path).toUri().toASCIIString()
+
     def qualified(self) -> str:
         """Like :meth:`uri`, but without escapes, as Spark's readers and writers take it."""
         return self._files.makeQualified(self._path).toString()
