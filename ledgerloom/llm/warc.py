@@ -5,7 +5,8 @@ payload as ``data``, and the ``payload_bytes`` and ``payload_digest`` (SHA-256)
 thus describes the whole payload, and it alone has the ``headers`` and ``http_head`` of the record.
 
 Pages and archives both become such a table, and such a table can be written as archives. Tasks reach the
-archives through PyArrow's file systems, so their folder must be one that every executor can open by its URI.
+archives through PyArrow's file systems, so their folder must lie in a store that every executor can open by its
+URI. Mount tables in the session's Hadoop settings are resolved first.
 """
 
 import gzip
@@ -131,7 +132,7 @@ def write_archives(
     target = SharedPath(chunks.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{folder} is in use")
-    uri = target.uri()
+    uri = target.make_folder()
 
     def write(batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

@@ -46,6 +46,14 @@ def test_the_round_trip_equals_brute_force_on_the_samples(spark, sample_archive)
     assert tuples(warc_round_trip(spark, sample_archive)) == tuples(brute_force.archive_report(pages))
 
 
+def test_archives_can_lie_behind_a_mount_table_that_only_spark_knows(spark, corpus, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./mounted", tmp_path.as_uri())
+    data_dir = corpus(pages=spark.createDataFrame([(1, None, "page")], PAGES))
+    described = warc_round_trip(spark, data_dir, out_dir="viewfs://made-up/mounted/archives")
+    assert tuples(described) == [(1, 4, sha256(b"page"), "response", None)]
+    assert len(list(tmp_path.glob("archives/*.warc.gz"))) == 1
+
+
 def test_an_oversized_head_is_an_error_and_not_payload(monkeypatch):
     monkeypatch.setattr(warc_format, "_MAX_HEAD_BYTES", 400)
     head = b"HTTP/1.0 200 OK\r\nCookie: " + b"x" * 400 + b"\r\n\r\n"
