@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, from a small-world graph per shard.
 
-Vectors are dealt into shards by the hash of their id, so copies and dense regions spread evenly.
-The index is a table with one row of flat arrays per shard. Queries go to every shard in blocks, and
-the best of each shard are merged.
+Vectors are divided into cells by their direction. A cell too large for one shard, as with many copies, is split by
+the hash of the ids. The index is a table with one row of flat arrays per shard. A query goes to the shards
+of its nearest cells, and the best of those are merged. How many cells that takes depends on how the vectors
+cluster, so it is measured: a few pilot queries visit all cells and show where their neighbours lie.
 
 All functions take vectors as the columns ``id_column`` and ``vector_column`` and ignore any others.
 Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite
@@ -15,21 +16,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.functions.sql import project
+from ledgerloom.llm.cells import Cells, as_matrix
 from ledgerloom.llm.corpus import quoted, store
 from ledgerloom.llm.small_world import NO_NODE, SmallWorld
 from ledgerloom.operators.dedupe import top_per_key
 
 # Equal vectors are one node, whose ids are ``ids[id_offsets[node] : id_offsets[node + 1]]``, ascending.
 INDEX_SCHEMA = (
-    "shard bigint, degree bigint, vectors array<double>, neighbours array<int>, "
+    "cell bigint, part bigint, centre array<double>, degree bigint, vectors array<double>, neighbours array<int>, "
     "id_offsets array<bigint>, ids array<bigint>"
 )
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
+_SAMPLED_PER_CELL = 64
 _QUERIES_AT_ONCE = 128
 
 
@@ -40,26 +44,39 @@ def build_index(
     beam: int = 100,
     shard_values: int = 2_000_000,
     min_shards: int = 8,
+    sample_values: int = 16_000_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Index every usable vector, in shards of about ``shard_values`` components and links at most.
 
     ``degree`` is the number of neighbours that a new node picks, from the best ``beam`` that it finds.
+    The cells are fitted on a sample of at most ``sample_values`` components, 64 vectors for each, drawn by the
+    hash of the id. That also bounds their number and the centres, which every task gets.
     The result, of ``INDEX_SCHEMA``, is stored and can be written and read like any table.
     """
     if degree < 2:
         raise ValueError("degree must be at least 2")
     points = store(_usable(vectors, id_column, vector_column))
-    shards = max(min_shards, _parts(points, shard_values, 2 * degree))
-    dealt = points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    values = F.sum(F.size("vector") + 2 * degree)
+    total, width = points.agg(values, F.max(F.size("vector"))).fillna(1).first()
+    most_cells = max(1, sample_values // (_SAMPLED_PER_CELL * width))
+    count = min(max(min_shards, math.ceil(total / shard_values)), most_cells)
+    cells = Cells.fit(as_matrix(_drawn(points, _SAMPLED_PER_CELL * count).toArrow()["vector"]), count)
+
+    placed = store(points.withColumn("cell", cells.nearest("vector", 1)[0]))
+    parts = _per_cell(placed, F.ceil(values / shard_values), count)
+    dealt = placed.withColumn("part", F.pmod(F.xxhash64("id"), _of_cell(parts)))
+    dealt = dealt.withColumn("shard", (_of_cell(np.cumsum(parts) - parts) + F.col("part")).cast("int"))
 
     def build(rows: pa.Table) -> pa.Table:
-        distinct, node = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+        distinct, node = np.unique(as_matrix(rows["vector"]), axis=0, return_inverse=True)
         order = np.random.default_rng(len(distinct)).permutation(len(distinct))
         distinct, node, ids = distinct[order], np.argsort(order)[node], rows["id"].to_numpy()
         shard = {
-            "shard": rows["shard"][0].as_py(),
+            "cell": rows["cell"][0].as_py(),
+            "part": rows["part"][0].as_py(),
+            "centre": cells.centres[rows["cell"][0].as_py()],
             "degree": degree,
             "vectors": distinct.ravel(),
             "neighbours": SmallWorld.build(distinct, degree, beam).flat(),
@@ -68,7 +85,7 @@ def build_index(
         }
         return pa.Table.from_pylist([shard])
 
-    return store(dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
+    return store(dealt.repartitionById(max(1, int(parts.sum())), "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
 
 
 def search_index(
@@ -77,6 +94,8 @@ def search_index(
     count: int,
     *,
     beam: int | None = 100,
+    reach: float = 0.99,
+    pilot_queries: int = 256,
     block_values: int = 2_000_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -85,30 +104,60 @@ def search_index(
 
     A query never finds its own id. The score is the inner product of the original vectors in double
     precision, and ties go to the smaller id. A wider ``beam`` finds more and takes longer; None compares
-    with every vector instead, which is what :func:`recall` is measured against.
+    with every vector instead, which is what :func:`recall` is measured against. Queries visit as many cells
+    as held a share of ``reach`` of the neighbours of ``pilot_queries`` of them, drawn by the hash of the id.
     """
     points = store(_usable(queries, id_column, vector_column))
-    blocks = max(1, _parts(points, block_values, 3 * count))
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    # A tile is one block of queries against one shard.
-    per_block = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    per_shard = points.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    per_shard = per_shard.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    tile = (F.col("block") * shards + F.col("shard")).cast("int")
-    graphs, asked = (
-        side.withColumn("tile", tile).repartitionById(blocks * shards, "tile").groupBy("tile")
-        for side in (per_block, per_shard)
-    )
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _HITS.empty_table()
-        best = _searcher(shard, count, beam)
-        return pa.Table.from_batches(map(best, block.to_batches(_QUERIES_AT_ONCE)), _HITS)
-
-    hits = graphs.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], count)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    search = _Search(index, count, beam, block_values)
+    probes = search.cell_count
+    if beam is not None:
+        pilots = search(store(_drawn(points, pilot_queries)), probes)
+        probes = math.ceil(pilots.agg(F.percentile("probe", reach)).fillna(probes).first()[0]) + 1
+    return search(points, probes).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+class _Search:
+    """Sends queries to their nearest cells. A tile is one block of a cell's queries against one of its shards."""
+
+    def __init__(self, index: DataFrame, count: int, beam: int | None, block_values: int):
+        about = {"centre": F.first("centre"), "parts": F.max("part") + 1, "rows": F.sum(F.size("ids"))}
+        layout = index.groupBy("cell").agg(*about.values()).toDF("cell", *about).toArrow().sort_by("cell")
+        self._cells, self._parts = Cells(as_matrix(layout["centre"])), layout["parts"].to_numpy()
+        # Cells without a vector have no shard, so the others are numbered anew.
+        in_use = np.bincount(layout["cell"].to_numpy())
+        self._index = index.withColumn("cell", _of_cell(np.cumsum(in_use) - 1)).drop("centre")
+        self._count, self._beam, self._block_values, self.cell_count = count, beam, block_values, len(layout)
+        # Even the smallest cells, if that many, hold enough rows to fill a query's list.
+        self._least_probes = int(np.cumsum(np.sort(layout["rows"].to_numpy())).searchsorted(count + 1)) + 1
+
+    def __call__(self, points: DataFrame, probes: int) -> DataFrame:
+        """The best hits of each query, with their ``place`` and the ``probe`` that found them, counted from 0."""
+        count, beam = self._count, self._beam
+        routed = store(points.withColumn("cells", self._cells.nearest("vector", max(probes, self._least_probes))))
+        visits = routed.select("id", "vector", F.posexplode("cells").alias("probe", "cell"))
+        blocks = _per_cell(visits, F.ceil(F.sum(F.size("vector") + 3 * count) / self._block_values), self.cell_count)
+        tiles = blocks * self._parts
+
+        def each_below(limits: np.ndarray) -> Column:
+            return F.explode(F.sequence(F.lit(0), _of_cell(limits) - 1))
+
+        per_block = self._index.where(_of_cell(blocks) > 0).withColumn("block", each_below(blocks))
+        per_shard = visits.withColumn("part", each_below(self._parts))
+        per_shard = per_shard.withColumn("block", F.pmod(F.xxhash64("id"), _of_cell(blocks)))
+        tile = (_of_cell(np.cumsum(tiles) - tiles) + F.col("block") * _of_cell(self._parts) + F.col("part")).cast("int")
+        graphs, asked = (
+            side.withColumn("tile", tile).repartitionById(max(1, int(tiles.sum())), "tile").groupBy("tile")
+            for side in (per_block, per_shard)
+        )
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _HITS.empty_table()
+            best = _searcher(shard, count, beam)
+            return pa.Table.from_batches(map(best, block.to_batches(_QUERIES_AT_ONCE)), _HITS)
+
+        hits = graphs.cogroup(asked).applyInArrow(search, from_arrow_schema(_HITS))
+        return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -126,17 +175,18 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _parts(points: DataFrame, part_values: int, extra_per_row: int) -> int:
-    return math.ceil((points.agg(F.sum(F.size("vector") + extra_per_row)).first()[0] or 0) / part_values)
+def _drawn(points: DataFrame, count: int) -> DataFrame:
+    return points.orderBy(F.xxhash64("id"), "id").limit(count)
+
+
+def _per_cell(rows: DataFrame, number: Column, cells: int) -> np.ndarray:
+    """An aggregate of each cell's rows, and 0 for a cell without any."""
+    found = dict(rows.groupBy("cell").agg(number).collect())
+    return np.array([found.get(cell, 0) for cell in range(cells)], np.int64)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as rows of that width, by default that of the longest."""
-    vectors = pa.chunked_array(vectors).combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+def _of_cell(numbers: np.ndarray) -> Column:
+    return F.get(F.from_json(F.lit(str(numbers.tolist())), "array<int>"), F.col("cell").cast("int"))
 
 
 def _searcher(shard: pa.Table, count: int, beam: int | None) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
@@ -150,7 +200,7 @@ def _searcher(shard: pa.Table, count: int, beam: int | None) -> Callable[[pa.Rec
     every_node = partial(np.tile, np.arange(len(vectors)))
 
     def best(block: pa.RecordBatch) -> pa.RecordBatch:
-        queries = _matrix(block["vector"], vectors.shape[1])
+        queries = as_matrix(block["vector"], vectors.shape[1])
         nodes = every_node((len(queries), 1)) if beam is None else graph.search(queries, max(beam, count + 1))
         # Summed component by component, equal vectors get the very same score in every shard.
         scores = np.zeros(nodes.shape)
@@ -165,6 +215,6 @@ def _searcher(shard: pa.Table, count: int, beam: int | None) -> Callable[[pa.Rec
         order = np.lexsort((hits[1], -hits[2], query))
         order = order[hits[0][order] != hits[1][order]]
         order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-        return pa.record_batch([column[order] for column in hits], schema=_HITS)
+        return pa.record_batch([column[order] for column in (*hits, block["probe"].to_numpy()[query])], schema=_HITS)
 
     return best

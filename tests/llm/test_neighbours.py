@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.llm.cells import Cells
 from ledgerloom.llm.jobs import nearest_neighbours
 from ledgerloom.llm.neighbours import build_index, recall, search_index
 from ledgerloom.llm.small_world import SmallWorld
@@ -59,8 +60,23 @@ def test_copies_tie_by_id_across_many_shards_and_blocks(spark):
     vectors = {n: [9.0] * 4 if n % 3 == 0 else draw.integers(1, 9, 4).astype(float).tolist() for n in range(600)}
     table = spark.createDataFrame(vectors.items(), SCHEMA)
     index, queries = build_index(table, shard_values=6000, min_shards=1), table.where("vec_id < 12")
-    assert index.count() == 4
+    sizes = [len(shard.ids) for shard in index.collect()]
+    assert len(sizes) >= 4 and sum(sizes) == 600 and max(sizes) < 200
     found, exact = (search_index(index, queries, 5, beam=beam, block_values=100).checkpoint() for beam in (20, None))
     assert tuples(exact) == tuples(exact_neighbours(vectors, range(12), 5))
     assert recall(found, exact) == 1
     assert recall(found.where("rank > 1"), exact) == pytest.approx(0.8)
+
+
+def test_a_query_among_clustered_vectors_visits_few_shards_however_many_there_are(spark, monkeypatch):
+    probes, nearest = [], Cells.nearest
+    monkeypatch.setattr(Cells, "nearest", lambda *arguments: probes.append(arguments[2]) or nearest(*arguments))
+    for topics in (8, 16, 32):
+        draw = np.random.default_rng(topics)
+        vectors = np.repeat(draw.normal(size=(topics, 24)), 100, axis=0) + draw.normal(0, 0.3, (100 * topics, 24))
+        table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+        index = build_index(table, degree=8, shard_values=100 * (24 + 16))
+        found = search_index(index, table.where("vec_id % 20 = 0"), 10, pilot_queries=30).collect()
+        best = np.argsort(np.diag(np.full(len(vectors), np.inf)) - vectors @ vectors.T)[:, :10]
+        assert len(found) == 50 * topics and np.mean([row.vec_id in best[row.query_id] for row in found]) > 0.95
+        assert probes[-1] <= 5
