@@ -21,6 +21,15 @@ _ON_A_CLUSTER = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Without its native library, Hadoop starts a process for each local file that it makes, and several for each rename
+# of a stream's progress. So on one machine that gets no second checksum file, and is renamed the plain way.
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 _PARSER_IS_PREPARED = threading.Event()
 
 
@@ -32,7 +41,7 @@ def session_builder(local_cores: int | None = None, local_memory: str = "8g") ->
     return (
         builder.master(f"local[{local_cores}]")
         .config("spark.driver.memory", local_memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config(map=_ON_ONE_MACHINE)
         .config("spark.sql.shuffle.partitions", local_cores)
     )
 
