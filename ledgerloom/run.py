@@ -108,11 +108,18 @@ class Run:
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         try:
-            # The list grows while it is worked through if a step starts another.
-            for future in self._started if error_type is None else ():
-                future.result()
+            if error_type is None:
+                self._finish()
         finally:
             self._threads.shutdown(cancel_futures=True)
-        if error_type is None:
-            for name, df in self._closing.items():
-                self.store(df, self.path(name), PARQUET)
+
+    def _finish(self) -> None:
+        self._await_started()
+        for name, df in self._closing.items():
+            self.store(df, self.path(name), PARQUET)
+
+    def _await_started(self) -> None:
+        # The list grows while it is worked through if one action starts another.
+        errors = [error for future in self._started if (error := future.exception())]
+        if errors:
+            raise errors[0]

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
@@ -73,10 +73,12 @@ class FileFormat:
         writer = self._configure(self._encoded(stream).writeStream).option("checkpointLocation", progress)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start(path)
 
-    def write_once(self, df: DataFrame, path: str, author: str = "anyone") -> bool:
+    def write_once(
+        self, df: DataFrame, path: str, author: str = "anyone", wait: Callable[[], None] = lambda: None
+    ) -> bool:
         """Make ``path`` appear complete or not at all. Returns False if this ``author`` has done so before.
 
-        The rows go to a hidden folder beside it, which readers skip and which is then renamed.
+        The rows go to a hidden folder beside it, which readers skip and which is renamed once ``wait`` returns.
         """
         spark, signature = df.sparkSession, f"_by-{author}"
         if SharedPath(spark, path).exists():
@@ -86,6 +88,7 @@ class FileFormat:
         attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
         self._save(df, attempt)
         SharedPath(spark, f"{attempt}/{signature}").touch()
+        wait()
         SharedPath(spark, attempt).move_to(path)
         _log.info("wrote %s", path)
         return True

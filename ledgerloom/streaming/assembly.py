@@ -1,25 +1,21 @@
 """Putting blocks and their receipts together when they arrive separately and in any order.
 
 Each block is a key of its own in Spark's state store, so no chain is a hot key. Nothing times out: the parts of
-a block wait until the last one comes, however late that is. The state is told only the hashes of what has
-arrived. Whole parts enter it only if their block stays unfinished, and a finished block leaves just a mark, by
-which a repeat is never passed on again.
+a block wait until the last one comes, however late that is. Whether a block is complete is decided on hashes
+alone. Whole parts enter the state only if their block stays unfinished, and a finished block leaves just a mark,
+by which a repeat is never passed on again. No step of this runs Python.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
 
 from ledgerloom.chains import evm
 from ledgerloom.chains.blocks import BLOCK_KEY, TRANSACTION_KEY, distinct_blocks
 from ledgerloom.functions.json_text import NO_JSON_LIMITS
-from ledgerloom.functions.sql import or_empty, project, struct_of
+from ledgerloom.functions.sql import length_of, let, or_empty, project, struct_of
 from ledgerloom.operators.dedupe import first_per_key, last_per_key
 from ledgerloom.operators.joins import per_chain_join
 from ledgerloom.sources.documents import ARRIVAL
@@ -29,9 +25,12 @@ from ledgerloom.streaming.increments import INCREMENT, Increment, Tables
 
 _KEY_SCHEMA = "chain string, block_hash string"
 _PENDING_SCHEMA = f"{_KEY_SCHEMA}, block_number bigint, missing_receipts bigint, missing array<string>"
-# A part is a block or a receipt as JSON. It is named after its kind and, if a receipt, its transaction.
-_PART_SCHEMA = "part_name string, part string"
-_OUTPUT_SCHEMA = f"{_PENDING_SCHEMA}, transactions bigint, is_new boolean, passed boolean, done boolean, {_PART_SCHEMA}"
+# ``received`` lists the receipts that have come before their block.
+_OUTLINE_SCHEMA = """block_number bigint, transactions bigint, done boolean, announced boolean,
+    missing array<string>, received array<string>"""
+_OUTLINE = _OUTLINE_SCHEMA.split()[::2]
+# The block and the receipts that wait are kept as JSON.
+_STATE_SCHEMA = f"{_KEY_SCHEMA}, {_OUTLINE_SCHEMA}, blocks array<string>, receipts array<string>"
 
 
 @dataclass(frozen=True)
@@ -43,13 +42,11 @@ class Passage:
             Its number is null while only its head or receipts have come.
         blocks: The records of the blocks that have passed.
         receipts: Their first receipts. A later one may come after the block is written, and must not matter.
-        pending: All blocks that now lack receipts.
     """
 
     status: DataFrame
     blocks: DataFrame
     receipts: DataFrame
-    pending: DataFrame
 
     def with_receipts(self, listed: DataFrame) -> DataFrame:
         """Give the transactions that ``blocks`` list their ``receipt``."""
@@ -87,20 +84,26 @@ class Gate:
         With ``heads``, a block must also have been announced. With ``reopen``, one that has passed before
         may pass again if it arrives again.
         """
-        held_over = increment.previous(self._waiting, f"{_KEY_SCHEMA}, {_PART_SCHEMA}")
-        arrivals = self._outlines(blocks, receipts, heads).unionByName(held_over, allowMissingColumns=True)
-        output = increment.through(self._status, arrivals, partial(_assemble, reopen=reopen))
-        status = output.where("part IS NULL").drop("part_name", "part")
-        increment.start_writing(self._waiting, _as_parts(blocks, receipts, status.where("NOT done")))
-
-        def passing(kind: str, arrived: DataFrame) -> DataFrame:
-            parsed = F.inline(F.array(F.from_json("part", arrived.schema, NO_JSON_LIMITS)))
-            released = output.where(F.col("part_name").startswith(kind)).select(parsed)
-            return arrived.join(status.where("NOT passed"), BLOCK_KEY, "left_anti").unionByName(released)
-
-        first = first_per_key(passing("receipt", receipts), TRANSACTION_KEY, ARRIVAL)
-        passed = distinct_blocks(passing("block", blocks)), first.select(*TRANSACTION_KEY, "receipt")
-        return Passage(status, *passed, self._track_progress(increment, status))
+        arrivals = self._arrivals(blocks, receipts, heads)
+        earlier = increment.recall(self._states, _STATE_SCHEMA, arrivals.select(*BLOCK_KEY))
+        status = increment.write(self._status, _judged(arrivals, earlier, heads is not None, reopen))
+
+        def with_waiting(arrived: DataFrame, kind: str) -> DataFrame:
+            waiting = F.transform(kind, lambda part: F.from_json(part, arrived.schema, NO_JSON_LIMITS))
+            return arrived.unionByName(earlier.select(F.inline(waiting))) if increment.number else arrived
+
+        blocks, receipts = with_waiting(blocks, "blocks"), with_waiting(receipts, "receipts")
+        increment.start(lambda: increment.write(self._states, _with_parts(status, blocks, receipts)))
+        self._track_progress(increment, status)
+        staying = status.where("NOT passed")
+        first = first_per_key(receipts.join(staying, BLOCK_KEY, "left_anti"), TRANSACTION_KEY, ARRIVAL)
+        passed = distinct_blocks(blocks.join(staying, BLOCK_KEY, "left_anti"))
+        return Passage(status, passed, first.select(*TRANSACTION_KEY, "receipt"))
+
+    def pending_after(self, increment: Increment, status: DataFrame) -> DataFrame:
+        """All blocks that lack receipts once this increment has found the ``status`` of its own."""
+        untouched = increment.previous(self._pending, _PENDING_SCHEMA).join(status, BLOCK_KEY, "left_anti")
+        return status.where("missing_receipts > 0").select(*untouched.columns).unionByName(untouched)
 
     def pending_before(self, increment: Increment) -> DataFrame:
         """The blocks that lacked receipts after the previous increment; none if the job has no such gate."""
@@ -123,32 +126,24 @@ class Gate:
         """Each chain's ``highest_block`` and ``next_block``."""
         return tables.latest(self._cursors)
 
-    def _outlines(self, blocks: DataFrame, receipts: DataFrame, heads: DataFrame | None) -> DataFrame:
-        """One row per block, however often its parts have arrived: the hashes it has ``listed`` and ``received``."""
+    def _arrivals(self, blocks: DataFrame, receipts: DataFrame, heads: DataFrame | None) -> DataFrame:
+        """A narrow row per record: the hashes that a ``block`` has listed, or the ``hash`` of a receipt."""
         outline = struct_of(*ARRIVAL, "block_number", listed=or_empty(f"transactions.{self.hash_field}"))
         kinds = {"block": project(blocks, *BLOCK_KEY, block=outline), "receipt": receipts.select(*TRANSACTION_KEY)}
-        arrived = tagged_union(kinds if heads is None else kinds | {"head": heads.select(*BLOCK_KEY)})
-        per_block = arrived.groupBy(*BLOCK_KEY).agg(
-            F.min("block").alias("block"),
-            F.collect_set("hash").alias("received"),
-            (F.lit(heads is None) | F.bool_or(F.col(SOURCE) == "head")).alias("announced"),
-        )
-        return per_block.select(*BLOCK_KEY, "block.block_number", "block.listed", "received", "announced")
+        return tagged_union(kinds if heads is None else kinds | {"head": heads.select(*BLOCK_KEY)})
 
-    def _track_progress(self, increment: Increment, status: DataFrame) -> DataFrame:
-        untouched = increment.previous(self._pending, _PENDING_SCHEMA).join(status, BLOCK_KEY, "left_anti")
-        pending = status.where("missing_receipts > 0").select(*untouched.columns).unionByName(untouched)
+    def _track_progress(self, increment: Increment, status: DataFrame) -> None:
+        pending = self.pending_after(increment, status)
         increment.start_writing(self._pending, pending)
         save_cursors(increment, self._cursors, ["chain"], status.where("block_number IS NOT NULL"), pending)
-        return pending
 
     @property
     def _status(self) -> str:
         return f"{self.prefix}block_status"
 
     @property
-    def _waiting(self) -> str:
-        return f"{self.prefix}waiting_parts"
+    def _states(self) -> str:
+        return f"{self.prefix}block_states"
 
     @property
     def _pending(self) -> str:
@@ -191,98 +186,55 @@ def progress_report(tables: Tables, table: str) -> DataFrame:
     )
 
 
-def _as_parts(blocks: DataFrame, receipts: DataFrame, unfinished: DataFrame) -> DataFrame:
-    """What has arrived of the unfinished blocks. The next increment hands it to the state."""
-
-    def parts(records: DataFrame, name: str) -> DataFrame:
-        waiting = records.join(unfinished, BLOCK_KEY, "left_semi")
-        return project(waiting, *BLOCK_KEY, *ARRIVAL, part_name=name, part="to_json(struct(*))")
-
-    both = parts(blocks, "'block'").union(parts(receipts, "concat('receipt ', hash)"))
-    return first_per_key(both, [*BLOCK_KEY, "part_name"], ARRIVAL).drop(*ARRIVAL)
-
-
-def _assemble(arrivals: DataFrame, reopen: bool) -> DataFrame:
-    output = arrivals.groupBy(*BLOCK_KEY).transformWithState(_Assembler(reopen), _OUTPUT_SCHEMA, "append", "none")
-    return output.observe(
-        "gate",
-        F.count_if("is_new").alias("new_blocks"),
-        F.count_if("passed").alias("passed_blocks"),
-        F.expr("coalesce(sum(if(passed, transactions, 0)), 0)").alias("transactions"),
+def _judged(arrivals: DataFrame, earlier: DataFrame, needs_head: bool, reopen: bool) -> DataFrame:
+    """The status of each block that anything has arrived for, given what was known of it ``earlier``."""
+    outlines = project(earlier, *BLOCK_KEY, earlier=struct_of(*_OUTLINE))
+    gathered = (
+        arrivals.unionByName(outlines, allowMissingColumns=True)
+        .groupBy(*BLOCK_KEY)
+        .agg(
+            F.min("block").alias("block"),
+            F.collect_set("hash").alias("hashes"),
+            F.expr(f"bool_or({SOURCE} <=> 'head')").alias("has_head"),
+            F.max("earlier").alias("earlier"),
+        )
+    )
+    recalled = project(gathered, "*", known=f"if({reopen} AND earlier.done AND block IS NOT NULL, NULL, earlier)")
+    updated = project(
+        recalled,
+        *BLOCK_KEY,
+        block_number="coalesce(known.block_number, block.block_number)",
+        transactions="coalesce(known.transactions, bigint(array_size(block.listed)))",
+        is_new="earlier.block_number IS NULL AND block IS NOT NULL",
+        announced=f"{not needs_head} OR has_head OR earlier.announced IS TRUE",
+        was_done="known.done IS TRUE",
+        wanted="coalesce(known.missing, block.listed)",
+        at_hand=f"array_union(hashes, {or_empty('known.received')})",
+    )
+    # A hash that a block lists twice is missing twice, which the set difference alone would not tell.
+    with_repeats = "filter(wanted, own -> own IS NULL OR array_contains(lacking, own))"
+    missing = f"if(size(array_distinct(wanted)) < size(wanted), {with_repeats}, lacking)"
+    compared = project(updated, "*", missing=let("lacking", "array_except(wanted, at_hand)", missing))
+    done = "announced AND array_size(missing) <=> 0"
+    return project(
+        compared,
+        "* EXCEPT (was_done, wanted, at_hand)",
+        missing_receipts=f"bigint({length_of('missing')})",
+        received="if(block_number IS NULL, at_hand, NULL)",
+        done=done,
+        passed=f"{done} AND NOT was_done",
     )
 
 
-class _Block(NamedTuple):
-    """What is known of a block. Once it is ``done``, only its number and size are."""
-
-    block_number: int | None = None
-    transactions: int = 0
-    done: bool = False
-    announced: bool = False
-    missing: Sequence[str | None] = ()
-    received: Sequence[str] = ()
-    stored: Sequence[str] = ()
-
+def _with_parts(status: DataFrame, blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The state to keep of these blocks: their outline and, while they are unfinished, the first of each part."""
 
-class _Assembler(StatefulProcessor):
-    """Takes a block's outline and the parts held over for it. Gives its status, and its parts once it passes."""
+    def parts(records: DataFrame, key: Sequence[str]) -> DataFrame:
+        waiting = first_per_key(records.join(status.where("NOT done"), BLOCK_KEY, "left_semi"), key, ARRIVAL)
+        return project(waiting, *BLOCK_KEY, part="to_json(struct(*))")
 
-    def __init__(self, reopen: bool):
-        self._reopen = reopen
-        self._block_schema = StructType.fromDDL(
-            """block_number bigint, transactions bigint, done boolean, announced boolean,
-            missing array<string>, received array<string>, stored array<string>"""
-        )
-        self._part_schema = StructType.fromDDL(_PART_SCHEMA)
-        self._no_output = dict.fromkeys(StructType.fromDDL(_OUTPUT_SCHEMA).names)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._block = handle.getValueState("block", self._block_schema)
-        self._parts = handle.getListState("parts", self._part_schema)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        named = {row.part_name: row for row in rows}
-        outline, before = named.pop(None, None), _Block(*self._block.get() or ())
-        parts = [(name, named[name].part) for name in named.keys() - before.stored]
-        block, passed = (before, False) if outline is None else self._updated(before, outline)
-        if passed:
-            if before.stored:
-                parts += self._parts.get()
-                self._parts.clear()
-            yield from (self._row(key, part_name=name, part=part) for name, part in parts)
-        elif parts:
-            self._parts.appendList(parts)
-            block = block._replace(stored=[*block.stored, *(name for name, _ in parts)])
-        if block != before:
-            self._block.update(tuple(list(value) if isinstance(value, Sequence) else value for value in block))
-        if outline is not None:
-            yield self._row(
-                key,
-                block_number=block.block_number,
-                transactions=block.transactions,
-                missing=list(block.missing),
-                missing_receipts=len(block.missing),
-                is_new=before.block_number is None and block.block_number is not None,
-                passed=passed,
-                done=block.done,
-            )
-
-    def _updated(self, block: _Block, outline: Row) -> tuple[_Block, bool]:
-        """The block with what has arrived, and whether that lets it pass."""
-        if block.done:
-            if outline.listed is None or not self._reopen:
-                return block, False
-            block = _Block(announced=True)
-        if block.block_number is None and outline.listed is not None:
-            listed = list(outline.listed)
-            block = block._replace(block_number=outline.block_number, transactions=len(listed), missing=listed)
-        received, announced = {*block.received, *outline.received}, block.announced or outline.announced
-        if block.block_number is None:
-            return block._replace(announced=announced, received=sorted(received)), False
-        missing = [tx_hash for tx_hash in block.missing if tx_hash not in received]
-        if missing or not announced:
-            return block._replace(announced=announced, missing=missing, received=[]), False
-        return _Block(block.block_number, block.transactions, done=True), True
-
-    def _row(self, key: tuple, **columns: object) -> Row:
-        return Row(**self._no_output | dict(zip(BLOCK_KEY, key, strict=True)) | columns)
+    kinds = {"blocks": parts(blocks, BLOCK_KEY), "receipts": parts(receipts, TRANSACTION_KEY)}
+    rows = tagged_union(kinds | {"status": project(status, *BLOCK_KEY, outline=struct_of(*_OUTLINE))})
+    lists = (F.expr(f"collect_list(part) FILTER (WHERE {SOURCE} = '{kind}')").alias(kind) for kind in kinds)
+    per_block = rows.groupBy(*BLOCK_KEY).agg(F.max("outline").alias("outline"), *lists)
+    return per_block.select(*BLOCK_KEY, "outline.*", *kinds)

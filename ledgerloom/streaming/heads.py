@@ -11,7 +11,6 @@ from ledgerloom.operators.reorg import HEAD_COLUMNS, HEAD_SCHEMA, Judgement, jud
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, Tables
-from ledgerloom.streaming.stateful import first_time
 
 VERDICTS = "verdicts"
 BLOCKS = "blocks"
@@ -71,10 +70,10 @@ def release_after_lag(increment: Increment, heads: DataFrame, *, lag: int) -> No
     increment.start_writing(_NEAR_HEAD, near_head.select(*NUMBER_KEY, "last.*"))
 
     ripe = numbers.where("released_seq IS NOT NULL")
-    due = ripe.select(*NUMBER_KEY, "block_hash", "released_seq")
-    released = project(increment.through(RELEASED, due, first_time(*NUMBER_KEY)), *NUMBER_KEY, just_now="true")
-    revised = ripe.join(released, NUMBER_KEY, "left").where("just_now IS NULL OR last.seq > released_seq")
-    increment.start_writing(REVISIONS, revised.select(*NUMBER_KEY, "last"))
+    earlier = increment.recall(RELEASED, ripe.select(*NUMBER_KEY, "released_seq").schema, ripe.select(*NUMBER_KEY))
+    ripe = ripe.join(project(earlier, *NUMBER_KEY, again="true"), NUMBER_KEY, "left")
+    increment.start_writing(RELEASED, ripe.where("again IS NULL").select(*NUMBER_KEY, "block_hash", "released_seq"))
+    increment.start_writing(REVISIONS, ripe.where("again OR last.seq > released_seq").select(*NUMBER_KEY, "last"))
 
 
 def released_blocks(tables: Tables) -> DataFrame:

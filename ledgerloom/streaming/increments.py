@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.sql import project, struct_of
 from ledgerloom.retry import Retry
 from ledgerloom.run import Run
 from ledgerloom.session import prepare_for_threads
-from ledgerloom.sinks.files import FileFormat
+from ledgerloom.sinks.files import PARQUET, FileFormat
 from ledgerloom.sources.feeds import Feed, RowFeed, in_arrival_order
 from ledgerloom.storage import SharedPath, compute, empty_table, new_folder
-from ledgerloom.streaming.stateful import BATCH, Operator, StatefulQueries
+from ledgerloom.streaming.stateful import BATCH, Operator, StatefulQueries, latest_when_asked
 
 INCREMENT = "increment"
 PROGRESS = "_progress"
@@ -81,6 +82,25 @@ class Increment(Run):
         """
         return self._state.feed(name, rows, operator, output_mode, self.path(name), self.job_id)
 
+    def recall(self, name: str, schema: StructType | str, keys: DataFrame) -> DataFrame:
+        """The last row that any earlier increment wrote to a table for each of these keys.
+
+        Each increment writes at most one row per key, and the next hands those to the state along with its keys.
+        """
+        written, key = self.previous(name, schema), keys.columns
+        if not self.number:
+            return written
+        values = project(written, *key, value=struct_of(*written.drop(*key).columns), stored_in=str(self.number))
+        rows = values.unionByName(project(keys, *key, asked_in=str(self.number)), allowMissingColumns=True)
+        return self.through(f"{name}_recalled", rows, latest_when_asked(*key), "update")
+
+    def _finish(self) -> None:
+        """The closing tables are prepared beside the others, and only appear after them."""
+        for name, df in self._closing.items():
+            if not PARQUET.write_once(df, self.path(name), self.job_id, wait=self._await_started):
+                self.repeated = True
+        self._await_started()
+
 
 Step = Callable[[Increment, DataFrame], None]
 

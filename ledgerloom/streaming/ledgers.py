@@ -119,7 +119,7 @@ class LedgerIngest:
         passage = STARKNET.admit(increment, *increment.records_of(starknet.BLOCKS, starknet.RECEIPTS))
         settled = passage.with_receipts(starknet.listed_transactions(passage.blocks))
         increment.start(self._write, increment, _STARKNET, starknet.fat_transactions(settled))
-        return passage.pending
+        return STARKNET.pending_after(increment, passage.status)
 
     def _join_pages(self, increment: Increment, ledgers: DataFrame) -> None:
         sides = {

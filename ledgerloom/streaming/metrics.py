@@ -49,7 +49,7 @@ def ingest_and_count(increment: Increment, _: DataFrame) -> None:
     counts = {
         "observed": increment.spark.createDataFrame(pa.Table.from_pylist(received + written, _OBSERVED)),
         "judged": project(passage.status, "chain", new_blocks="bigint(is_new)", written_blocks="bigint(passed)"),
-        "pending": project(passage.pending, "chain", pending_blocks="1L"),
+        "pending": project(COMPLETE.pending_after(increment, passage.status), "chain", pending_blocks="1L"),
     }
     per_chain = tagged_union(counts).fillna(0).groupBy("chain").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     round_number = F.lit(increment.number + 1).alias("round_number")

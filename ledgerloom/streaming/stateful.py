@@ -2,7 +2,7 @@
 
 Stateful operators exist only in the plan of a stream, and a step is batch code over one micro-batch. So a job
 that needs them is two chained queries. The step parses and pre-aggregates, and hands the resulting rows to an
-inbox. A second query streams that inbox through ``dropDuplicates``, a stream-stream join or ``transformWithState``.
+inbox. A second query streams that inbox through a de-duplication, an aggregation, a join or a processor with timers.
 The step waits for it, which keeps both at the same increment, and carries on with what came out.
 
 The second query runs for as long as the job does, so its RocksDB stores stay loaded on the executors. An increment
@@ -14,6 +14,7 @@ from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent
 
@@ -44,6 +45,21 @@ def first_time(*key: str) -> Operator:
     return lambda stream: stream.dropDuplicates(list(key))
 
 
+def latest_when_asked(*key: str) -> Operator:
+    """The operator, for update mode, that keeps each key's latest ``value`` and gives it when it is asked for.
+
+    A row either has a value and the increment that it is ``stored_in``, or the increment that it is ``asked_in``.
+    """
+
+    def aggregate(stream: DataFrame) -> DataFrame:
+        times = (F.max(name).alias(name) for name in ("stored_in", "asked_in"))
+        latest = stream.groupBy(*key).agg(F.max_by("value", "stored_in").alias("value"), *times)
+        asked = latest.where("asked_in >= stored_in").observe("recall", F.count("*").alias("recalled"))
+        return asked.select(*key, "value.*")
+
+    return aggregate
+
+
 def saved_state(spark: SparkSession, folder: str, name: str, variable: str) -> DataFrame:
     """The ``key`` and ``value`` of each entry that a processor of the job in ``folder`` holds in a variable."""
     reader = _with_state_store(spark).read.format("statestore").option("stateVarName", variable)

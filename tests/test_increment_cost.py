@@ -56,18 +56,18 @@ def test_the_cost_of_equal_increments_stays_flat(spark, folder, rows_moved, capl
         apply_step(gated, fresh.union(delivered_again).coalesce(1).toDF("seq"), folder, number, state=state)
 
     def of_gate():
-        return [record.args[2] for record in caplog.records if record.args[0] == "block_status"]
+        return [record.args[2] for record in caplog.records if record.args[0] == "block_states_recalled"]
 
     with StatefulQueries(folder) as state:
         costs = [rows_moved(lambda number=number: take(number)) for number in range(INCREMENTS)]
         deadline = time.monotonic() + 30
-        while len(of_gate()) < INCREMENTS and time.monotonic() < deadline:
+        while len(of_gate()) < INCREMENTS - 1 and time.monotonic() < deadline:
             time.sleep(0.1)
-    for early, late in zip(zip(*costs[1:3], strict=True), zip(*costs[-2:], strict=True), strict=True):
+    for early, late in zip(zip(*costs[2:4], strict=True), zip(*costs[-2:], strict=True), strict=True):
         assert 0 < sum(late) < 1.05 * sum(early)
-    second, last = of_gate()[1], of_gate()[-1]
-    assert last["state_updated"] == second["state_updated"] and last["state_held"] > 3 * second["state_held"]
+    first, last = of_gate()[0], of_gate()[-1]
+    assert last["state_updated"] == first["state_updated"] and last["state_held"] > 3 * first["state_held"]
 
     written = Tables(spark, folder).appended("rows").where("receipt = 1")
     assert written.count() == written.distinct().count() == (INCREMENTS - 0.01) * BLOCKS_EACH
-    assert sum(figures["transactions"] for figures in of_gate()) == written.count()
+    assert {figures["recalled"] for figures in of_gate()} == {BLOCKS_EACH // 100}

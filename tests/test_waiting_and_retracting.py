@@ -55,13 +55,16 @@ def at(milliseconds):
 @pytest.fixture
 def stream(spark, tmp_path_factory):
     """Runs a step on each list of rows, numbered in turn, and returns the job's tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
 
     def run(step, *increments):
         folder, seqs = str(tmp_path_factory.mktemp("job")), count()
         with StatefulQueries(folder) as state:
             for number, rows in enumerate(increments):
                 table = pa.Table.from_pylist([{"seq": next(seqs), "chain": "c"} | at(0) | row for row in rows])
-                apply_step(step, spark.createDataFrame(table).coalesce(1), folder, number, state=state)
+                apply_step(step, session.createDataFrame(table).coalesce(1), folder, number, state=state)
         return Tables(spark, folder)
 
     return run
