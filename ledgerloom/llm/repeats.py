@@ -41,6 +41,8 @@ _RUN_WINDOWS = 256
 _PIECE_WINDOWS = 4096
 # Each level of merging chooses anchors among this many times fewer, and longer, substrings.
 _FINER = 16
+# Bytes of text whose hashes stay in a processor's cache.
+_HASHED_AT_ONCE = 1 << 17
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 # Bytes of a document, in which the search with this number is interested.
@@ -86,10 +88,10 @@ def remove_repeats(
     texts = docs.select(key.alias("doc"), utf8(quoted(text_column)).alias("text"))
 
     candidates = texts.join(_shared_stretches(texts, finders, runs_per_merge), "doc")
-    # In a fixed order, a task that is run again forms the same shards.
     sort = partial(_sort_all, finders=finders)
-    findings = candidates.sortWithinPartitions("doc").mapInArrow(sort, from_arrow_schema(_FINDINGS))
-    covered = _merge_shards(findings, finders, runs_per_merge)
+    # Stored, neighbouring runs pack well, and the texts' shuffle is freed before that of the runs begins.
+    findings = store(candidates.mapInArrow(sort, from_arrow_schema(_FINDINGS)))
+    covered = reduce(DataFrame.union, (_merge_shards(findings, finder, runs_per_merge) for finder in finders))
     facts = covered.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "search")).alias("found"))
 
     found = unused_name("found")
@@ -126,15 +128,15 @@ def _parts(counts: DataFrame, runs_per_merge: int) -> DataFrame:
     return store(counts.select("anchor", F.ceil(F.col("count") / runs_per_merge).alias("parts")))
 
 
-def _merge_shards(findings: DataFrame, finders: Sequence["_Finder"], runs_per_merge: int) -> DataFrame:
-    """Merge sorted runs until none is left, and return all ranges of bytes known to repeat."""
-    covered = []
+def _merge_shards(findings: DataFrame, finder: "_Finder", runs_per_merge: int) -> DataFrame:
+    """Merge a search's stored runs until none is left, and return all ranges of bytes that it knows to repeat."""
+    findings = findings.where(F.col("search") == finder.search)
+    covered = [findings.where("anchor IS NULL").select(*_RANGE)]
     while True:
         lot = F.xxhash64(F.monotonically_increasing_id())
-        dealt = findings.withColumn("part", F.pmod(lot, F.coalesce("parts", F.lit(1 << 20))))
-        grouped = dealt.repartition("anchor", "part").sortWithinPartitions("search", "anchor", "part")
-        merge = partial(_merge_all, finders=finders, level=len(covered))
-        merged = store(grouped.mapInArrow(merge, from_arrow_schema(_FINDINGS)))
+        dealt = findings.where("anchor IS NOT NULL").withColumn("part", F.pmod(lot, "parts"))
+        grouped = dealt.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+        merged = store(grouped.mapInArrow(partial(finder.merge, level=len(covered) - 1), from_arrow_schema(_FINDINGS)))
         covered.append(merged.where("anchor IS NULL").select(*_RANGE))
         runs = merged.where("anchor IS NOT NULL").drop("parts")
         if runs.isEmpty():
@@ -156,21 +158,6 @@ def _sort_all(batches: Iterable[pa.RecordBatch], finders: Sequence["_Finder"]) -
             yield from finder.sort(docs)
 
 
-def _merge_all(batches: Iterable[pa.RecordBatch], finders: Sequence["_Finder"], level: int) -> Iterator[pa.RecordBatch]:
-    """Hand each search its runs. Its rows without an anchor, which come before those, pass through."""
-
-    def sections(batch: pa.RecordBatch) -> Iterator[tuple[_Finder | None, pa.RecordBatch]]:
-        for finder in finders:
-            own = batch.filter(pc.equal(batch["search"], finder.search))
-            yield None, own.filter(own["anchor"].is_null())
-            yield finder, own.filter(own["anchor"].is_valid())
-
-    filled = (section for batch in batches for section in sections(batch) if len(section[1]))
-    for finder, same in groupby(filled, lambda section: section[0]):
-        own = (batch for _, batch in same)
-        yield from finder.merge(rows_of(own), level) if finder else (batch.select(_FINDINGS.names) for batch in own)
-
-
 class _Piece(NamedTuple):
     """Bytes of a document from ``start`` on."""
 
@@ -219,7 +206,7 @@ class _Finder:
     def anchor(self, docs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         """Cut texts into stretches of one anchor. A stretch that holds its anchor twice weighs two."""
         pieces = (piece for doc, text in docs for piece in self._cut(doc, 0, text, self.shard_bytes))
-        for held in bounded(pieces, lambda piece: len(piece.text) + 1, self.shard_bytes):
+        for held in bounded(pieces, lambda piece: len(piece.text) + 1, min(self.shard_bytes, _HASHED_AT_ONCE)):
             placed = _Placed(self, held)
             if len(placed.shard) > self.window:
                 firsts, lasts, anchors, twice = self._stretches(placed.shard, level=0)
@@ -243,9 +230,10 @@ class _Finder:
             crowded = {anchor: parts for _, own in held for anchor, parts in own.items()}
             yield self._runs(placed, distinct[shard.room[distinct] >= self.window], 0, crowded)
 
-    def merge(self, rows: Iterable[tuple], level: int) -> Iterator[pa.RecordBatch]:
+    def merge(self, batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
         """Merge the runs of each part of an anchor."""
-        groups = (list(group) for _, group in groupby(map(_Run._make, rows), lambda run: (run.anchor, run.part)))
+        runs = map(_Run._make, rows_of(batches))
+        groups = (list(group) for _, group in groupby(runs, lambda run: (run.anchor, run.part)))
         groups = (group for group in groups if len(group) > 1 or group[0].parts > 1)
         for held in bounded(groups, lambda group: sum(len(run.text) for run in group), self.shard_bytes):
             placed = _Placed(self, [run for group in held for run in group])

@@ -17,6 +17,8 @@ POSITION_BITS = 21
 MAX_SHARD_SYMBOLS = 1 << POSITION_BITS
 
 _LANE_SYMBOLS = 48
+# The powers of each base of a hash, and those of its inverse, as far as a task has needed them.
+_POWERS: dict[int, list[np.ndarray]] = {}
 
 
 class Shard:
@@ -114,11 +116,13 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
 
 def _polynomials(values: np.ndarray, begins: np.ndarray | slice, ends: np.ndarray | slice, base: int) -> np.ndarray:
     """A polynomial hash, modulo 2^64, of the values from each of ``begins`` to before each of ``ends``."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(np.cumprod(np.full(len(values), base, np.uint64)) * values, out=sums[1:])
-    inverses = np.full(len(sums), pow(base, -1, 1 << 64), np.uint64)
-    inverses[0] = 1
-    return (sums[ends] - sums[begins]) * np.cumprod(inverses)[begins]
+    size = len(values) + 1
+    if len(_POWERS.get(base, ((),))[0]) < size:
+        _POWERS[base] = [np.cumprod(np.full(2 * size, own, np.uint64)) for own in (base, pow(base, -1, 1 << 64))]
+    powers, inverses = (table[:size] for table in _POWERS[base])
+    sums = np.zeros(size, np.uint64)
+    np.cumsum(np.multiply(powers[:-1], values, out=sums[1:]), out=sums[1:])
+    return (sums[ends] - sums[begins]) * inverses[begins]
 
 
 def suffix_array(shard: Shard) -> np.ndarray:
