@@ -85,7 +85,8 @@ def build_index(
         }
         return pa.Table.from_pylist([shard])
 
-    return store(dealt.repartitionById(max(1, int(parts.sum())), "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
+    shards = dealt.repartitionById(max(1, int(parts.sum())), "shard").groupBy("shard")
+    return store(shards.applyInArrow(build, INDEX_SCHEMA))
 
 
 def search_index(

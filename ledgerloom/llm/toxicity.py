@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import project
+from ledgerloom.functions.sql import let, project
 from ledgerloom.llm.batches import rows_of, slices
 from ledgerloom.llm.corpus import quoted, store, utf8
 from ledgerloom.llm.lexicon import LOOK_ALIKES, MAX_EDITS, Lexicon, Match, Term
+from ledgerloom.operators.dedupe import first_per_key
 
 CONTEXT_TOKENS = 6
 # What a hit is multiplied by in each kind of context.
@@ -58,6 +59,7 @@ PRIOR_WEIGHTS = {
 _OF_HITS = np.array([name not in ("bias", "length") for name in PRIOR_WEIGHTS])
 
 _FOLDS = 4
+_BANDS, _HASHES_PER_BAND = 5, 4
 _STEM_CHARS = range(3, 9)
 # How many times likelier in toxic texts a term must be to enter the lexicon, and to get the full weight.
 _LEAST_LIFT, _FULL_LIFT = 4.0, 100.0
@@ -185,7 +187,7 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled documents are used, drawn by the hash of their id. Every telling word and
     stem in them is considered; more than ``max_terms`` raise ``ValueError``, since every task gets the model.
-    Equal texts count once. Null ids and labels are ignored, and where labels disagree 1 holds. Without
+    Equal and near-equal texts count once. Null ids and labels are ignored; where labels disagree 1 holds. Without
     examples the model has the prior weights.
 
     The regression is fitted on evidence found with lexicons learned from other examples, so that it
@@ -218,7 +220,23 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
     drawn = single.orderBy(F.xxhash64("id"), "id").limit(limit)
     one_per_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
     distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return store(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+    return store(_without_near_copies(store(distinct)).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Of the examples of one label whose shingles have the same few least hashes, one; for several hashes in turn.
+
+    Otherwise every rare word of a toxic text that is much copied would pass for an insult.
+    """
+    shingles = "transform(words, (word, place) -> xxhash64(word, get(words, place + 1), get(words, place + 2)))"
+    least = f"slice(sort_array(transform(shingles, own -> hash(own, seed))), 1, {_HASHES_PER_BAND})"
+    bands = let("shingles", f"array_distinct({shingles})", f"transform(sequence(1, {_BANDS}), seed -> {least})")
+    words = r"split(make_valid_utf8(string(text)), r'\s+')"
+    sketches = store(project(examples, "toxic", content="xxhash64(text)", bands=let("words", words, bands)))
+    for place in range(_BANDS):
+        sketches = first_per_key(sketches.withColumn("band", F.col("bands")[place]), ["toxic", "band"], ["content"])
+    # No more of these short rows remain than labels were drawn.
+    return examples.join(F.broadcast(sketches.select("content")), F.expr("xxhash64(text) = content"), "left_semi")
 
 
 class _TermCounts:

@@ -154,6 +154,14 @@ def test_scores_equal_a_brute_force_reading(spark):
     assert scores == pytest.approx({n: expected(text.split()) for n, text in enumerate(texts)})
 
 
+def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    copied = prose(0, 200, "xa qo zu wy jé")
+    texts = [(prose(n, 30), f"{prose(n, 9)} gronkhead {prose(-n, 20)}", f"{copied} {n}")[n % 3] for n in range(600)]
+    docs = documents(spark, list(enumerate(texts)))
+    lexicon = Lexicon(fit_toxicity(docs, docs.selectExpr("doc_id", "sign(doc_id % 3) AS toxic")).terms)
+    assert lexicon.match("gronkhead") and not any(map(lexicon.match, copied.split()))
+
+
 def test_too_many_telling_terms_stop_the_fit_and_none_is_dropped(spark):
     docs = documents(spark, [(n, f"{prose(n, 5)} {'gronkhead' * (n % 2)}") for n in range(20)])
     with pytest.raises(ValueError, match="more than 2 telling terms"):
