@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.sql import project
 from ledgerloom.retry import Retry
 from ledgerloom.sinks.webhook import Sender, offer
+from ledgerloom.storage import checkpoint
 from ledgerloom.streaming.increments import Increment, Tables
 
 _SCHEMA = "payload string, attempts int, delivered_ms bigint, next_attempt_ms bigint"
@@ -40,12 +41,15 @@ class Outbox:
         """Store each ``payload`` in ``<name>_outbox``, then offer those and all waiting ones that are due.
 
         ``<name>_deliveries`` gets, in one write, what was delivered in this increment and all that still waits.
-        The next increment reads only the latter, so its cost does not grow with what has been delivered.
+        A later increment reads only the latter, so its cost does not grow with what has been delivered. One that
+        finds nothing new and nothing due writes nothing.
         """
-        now = self.clock()
-        new = project(increment.write(f"{name}_outbox", payloads.select("payload")), "payload", attempts="0")
-        earlier = increment.previous(f"{name}_deliveries", _SCHEMA)
+        now, payloads = self.clock(), checkpoint(payloads.select("payload"))
+        earlier = increment.last_written(f"{name}_deliveries", _SCHEMA)
         due = earlier.where(f"next_attempt_ms <= {now:d}")
+        if increment.number and payloads.union(due.select("payload")).isEmpty():
+            return
+        new = project(increment.write(f"{name}_outbox", payloads), "payload", attempts="0")
         outcomes = project(
             offer(new, self.sender, self.at_first).union(offer(due, self.sender, _ONCE)),
             "payload",

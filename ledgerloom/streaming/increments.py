@@ -71,9 +71,12 @@ class Increment(Run):
 
     def previous(self, name: str, schema: StructType | str) -> DataFrame:
         """What the increment before this one wrote to a table; no rows for the first."""
-        if not self.number:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/{INCREMENT}={self.number - 1}")
+        return self._written_by(self.number - 1, name, schema)
+
+    def last_written(self, name: str, schema: StructType | str) -> DataFrame:
+        """Like :meth:`previous`, for a table that increments leave alone when they have nothing to change."""
+        numbers = Tables(self.spark, self.folder).increments(name)
+        return self._written_by(max((own for own in numbers if own < self.number), default=-1), name, schema)
 
     def through(self, name: str, rows: DataFrame, operator: Operator, output_mode: str = "append") -> DataFrame:
         """Pass rows through a stateful streaming ``operator``, after those that all earlier increments gave it.
@@ -94,6 +97,11 @@ class Increment(Run):
         rows = values.unionByName(project(keys, *key, asked_in=str(self.number)), allowMissingColumns=True)
         return self.through(f"{name}_recalled", rows, latest_when_asked(*key), "update")
 
+    def _written_by(self, number: int, name: str, schema: StructType | str) -> DataFrame:
+        if number < 0:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/{INCREMENT}={number}")
+
     def _finish(self) -> None:
         """The closing tables are prepared beside the others, and only appear after them."""
         for name, df in self._closing.items():
