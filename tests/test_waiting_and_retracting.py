@@ -188,7 +188,8 @@ def test_the_counts_of_the_increments_add_up_to_the_block_metrics(spark, odd_arc
     each = Archive(spark, odd_archive).table("evm_receipts").count() // 2 + 1
     counted = JOBS["evm_ingest_round_metrics"](spark, odd_archive, rows_per_round=each)
     assert_same_rows(counted, expected_rows(odd_archive, "evm_ingest_round_metrics", rows_per_round=each))
-    names = ["transactions", "log_count", "with_input", "without_input"]
+    # Logs need not add up: where a receipt was corrected, the stream has counted the first and the report the last.
+    names = ["transactions", "with_input", "without_input"]
     complete = JOBS["evm_block_metrics"](spark, odd_archive).where("complete")
     assert counted.groupBy().sum(*names).first() == complete.groupBy().sum(*names).first()
 
