@@ -27,6 +27,7 @@ Operator = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -150,8 +151,11 @@ class _FedQuery:
 
 
 def _with_state_store(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | _STATE_STORE).items():
+    session, settings = spark.newSession(), spark.conf.getAll | _STATE_STORE
+    if spark.sparkContext.master.startswith("local["):
+        # Every partition is a database of its own, and one machine gains nothing from more of those than cores.
+        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
     return session
