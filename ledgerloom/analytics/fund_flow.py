@@ -2,13 +2,14 @@
 
 A payment is tainted if its sender is watched, or had received a tainted payment by that block.
 All that matters about an address is therefore the earliest block ``since`` which it is tainted.
-Each pass moves that one payment further from the addresses where it has just dropped, and writes
-only the addresses where it drops in turn.
+Each pass moves that one payment further from the addresses where it has just dropped. It reads only
+the buckets that hold their payments, and writes only the addresses where it drops in turn.
 
 Most traces end within a few passes. Those that do not tend to run along a chain in which coins are
 handed through thousands of addresses, fresh or used before; such chains are crossed in leaps.
 """
 
+import math
 from functools import reduce
 from itertools import count, cycle
 
@@ -19,12 +20,39 @@ from ledgerloom.functions.sql import project
 from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.operators.ordered import Slicing, preceding
 from ledgerloom.operators.transaction_feed import latest_transactions
+from ledgerloom.settings import ROWS_PER_TASK
 from ledgerloom.storage import materialize
 
 _ADDRESS = ["chain", "address"]
 _ALWAYS = f"{-(2**63)}L"
 _PASSES_BETWEEN_LEAPS = 8
 
+# Bounds the folders, and the bucket numbers that a pass gathers; beyond it, buckets grow instead.
+_MAX_BUCKETS = 16_384
+
+
+class PaymentsBySender:
+    """Payments stored in a folder per bucket of senders, each a comfortable size for one task.
+
+    The bucket of a very busy sender is written as several files, and so is also read by several tasks.
+    """
+
+    def __init__(self, payments: DataFrame):
+        self.rows = materialize(payments)
+        buckets = min(math.ceil(self.rows.count() / ROWS_PER_TASK.get(payments.sparkSession)), _MAX_BUCKETS)
+        self._bucket = f"int(pmod(xxhash64(chain, address), {buckets}))"
+        self._by_bucket: DataFrame | None = None
+        if buckets > 1:
+            dealt = project(self.rows, "*", bucket=self._bucket).hint("rebalance", "bucket")
+            self._by_bucket = materialize(dealt, partition_by="bucket")
+
+    def around(self, senders: DataFrame) -> DataFrame:
+        """All payments of these senders, and of those that share a bucket with one of them."""
+        if self._by_bucket is None:
+            return self.rows
+        wanted = senders.selectExpr(f"collect_set({self._bucket})").first()[0]
+        return self._by_bucket.where(F.col("bucket").isin(wanted)).drop("bucket")
+
 
 def coin_payments(feed: DataFrame) -> DataFrame:
     """How many ``payments`` each ``address`` made to each ``payee`` in each block."""
@@ -35,7 +63,7 @@ def coin_payments(feed: DataFrame) -> DataFrame:
 
 def trace_funds(payments: DataFrame, watched: DataFrame) -> DataFrame:
     """Each (chain, address) that is watched or was paid tainted coins, when first and how often."""
-    payments = materialize(payments)
+    stored = PaymentsBySender(payments)
     frontier = materialize(project(watched, *_ADDRESS, since=_ALWAYS))
     found, fundings = [frontier], cycle(("max", "min"))
     for passes in count(1):
@@ -43,15 +71,17 @@ def trace_funds(payments: DataFrame, watched: DataFrame) -> DataFrame:
             break
         # While the frontier is small the payments are only scanned, not shuffled.
         senders = F.broadcast(frontier) if fits_broadcast(frontier) else frontier
-        frontier = _gains(project(_tainted_payments(payments, senders), *_ADDRESS, since="block_number"), found)
+        reached = _tainted_payments(stored.around(frontier), senders)
+        frontier = _gains(project(reached, *_ADDRESS, since="block_number"), found)
         found.append(frontier)
         if passes % _PASSES_BETWEEN_LEAPS == 0 and not frontier.isEmpty():
             found = [materialize(_earliest(found))]
-            frontier = _leap(frontier, found[0], _routes(payments, found[0], next(fundings)))
+            frontier = _leap(frontier, found[0], _routes(stored.rows, found[0], next(fundings)))
             found.append(frontier)
 
+    tainted = materialize(_earliest(found))
     return (
-        _tainted_payments(payments, materialize(_earliest(found)))
+        _tainted_payments(stored.around(tainted), tainted)
         .unionByName(project(watched, *_ADDRESS, listed="true"), allowMissingColumns=True)
         .groupBy(*_ADDRESS)
         .agg(

@@ -50,15 +50,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 
     That is slower to write, and tells Spark the real size of the rows when it next chooses a join.
-    Loops need this, since an estimated size grows with every pass.
+    Loops need this, since an estimated size grows with every pass. Each value of the column
+    ``partition_by`` gets a folder of its own, so a filter on it reads no others.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    df.write.options(**PARQUET_OPTIONS).parquet(path)
+    df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

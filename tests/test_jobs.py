@@ -22,6 +22,7 @@ SPLIT_BY_SIZE = [
     "chain_stats_history",
     "cursor_late_block_filter",
     "evm_ingest_stock_alerts",
+    "fund_flow_trace",
     "mempool_snapshot_churn",
     "mempool_snapshot_history",
     "reorg_displaced_blocks",
@@ -29,7 +30,7 @@ SPLIT_BY_SIZE = [
     "rule_hot_swap_stream",
     "stellar_transaction_ingest",
 ]
-NEED_ROWS_TO_START = ["evm_multi_entity_run", "fund_flow_trace", "hourly_folder_export", "tx_failure_model"]
+NEED_ROWS_TO_START = ["evm_multi_entity_run", "hourly_folder_export", "tx_failure_model"]
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """The operators that split order-dependent and graph work, on the shapes that are hardest for them."""
 
 import random
+import re
 from functools import partial
 from itertools import accumulate
 
@@ -112,6 +113,19 @@ def test_a_long_peel_chain_is_traced_in_few_passes(spark, monkeypatch):
     assert len(passes) < 25
 
 
+def test_a_pass_reads_only_the_buckets_of_its_senders(finely_cut, capsys):
+    senders = "if(id % 3 = 0, 'exchange', concat('user', id % 200)) AS address"
+    payments = finely_cut.range(600).selectExpr("'c' AS chain", senders, "id AS block_number")
+    stored = fund_flow.PaymentsBySender(payments)
+    own = payments.where("address = 'user1'")
+
+    nearby = stored.around(own)
+    nearby.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*bucket", capsys.readouterr().out)
+    assert own.exceptAll(nearby).isEmpty() and nearby.where("address <> 'exchange'").count() < 60
+    assert stored.around(payments).count() == 600 and stored.around(own.limit(0)).isEmpty()
+
+
 def test_slices_stay_even_when_positions_are_bunched(finely_cut):
     rows = finely_cut.range(1000).selectExpr("if(id < 900, id, id * 1000000000000) AS seq")
     sizes = Slicing.for_tasks(rows, "seq").numbered(rows).groupBy("slice").count()
