@@ -14,10 +14,6 @@ from ledgerloom.storage import checkpoint, materialize
 
 POOLS = ("pending", "queued")
 
-# The table in which a stream hands the last :func:`pool_hashes` of each chain on to its next increment.
-LAST_POLLS = "last_polls"
-POOL_HASHES_SCHEMA = "seq bigint, chain string, pool string, hashes array<string>"
-
 # A notification does not say in which pool its transaction waits.
 UNKNOWN_POOL = "'0'"
 
@@ -140,17 +136,15 @@ def stays(snapshots: DataFrame, polled: DataFrame) -> DataFrame:
     """Each longest run of a chain's consecutive polls in which one pool held one of the ``polled`` transactions.
 
     Along such a run, the number of the poll and that of the transaction's sighting rise together, so their
-    difference names it.
+    difference names it. A poll sees a transaction only once, so the slices of the polls also bound those of
+    the sightings, however long a transaction is stuck.
     """
     polls = checkpoint(project(snapshots, "seq", "chain", ts=_RECEIVED_MS))
-    polls = materialize(number_rows(polls, ["chain"], Slicing.for_tasks(polls, "seq"), "poll"))
-    sightings = project(
-        polled.join(polls.select("seq", "poll"), "seq"),
-        *_ENTRY,
-        "poll",
-        first=struct_of("seq", "ts", "from_address", "nonce", "gas_price"),
-        stay="poll - row_number() OVER (PARTITION BY hash, pool, chain ORDER BY poll)",
-    )
+    slicing = Slicing.for_tasks(polls, "seq")
+    polls = materialize(number_rows(polls, ["chain"], slicing, "poll"))
+    details = struct_of("seq", "ts", "from_address", "nonce", "gas_price")
+    seen = project(polled.join(polls.select("seq", "poll"), "seq"), *_ENTRY, "poll", first=details)
+    sightings = project(number_rows(seen, ["hash", "pool", "chain"], slicing, "sighting"), "*", stay="poll - sighting")
     runs = sightings.groupBy("hash", "pool", "chain", "stay").agg(
         F.min("first").alias("first"),
         F.max("seq").alias("last_seq"),

@@ -24,6 +24,7 @@ from ledgerloom.sources.nodes import EvmNode, Node
 from ledgerloom.streaming.assembly import ANNOUNCED, COMPLETE
 from ledgerloom.streaming.heads import FETCHED
 from ledgerloom.streaming.increments import Increment, RunningJob, Step, Tables, keep_running, start
+from ledgerloom.streaming.mempool import last_polls
 
 ANSWERS = "answers"
 CURSORS = "fetch_cursors"
@@ -105,8 +106,8 @@ def with_traces_of_polled(step: Step, nodes: Mapping[str, EvmNode]) -> Step:
     """A step over polls of the pool that first has each new transaction traced."""
 
     def fetch(increment: Increment) -> DataFrame:
-        last_polls = increment.previous(mempool.LAST_POLLS, mempool.POOL_HASHES_SCHEMA)
-        new = mempool.new_entries(read_records(increment.feed, mempool.SNAPSHOT_HASHES), last_polls)
+        snapshots = read_records(increment.feed, mempool.SNAPSHOT_HASHES)
+        new = mempool.new_entries(snapshots, last_polls(increment, snapshots))
         return look_up_transactions(new, nodes, traces=True)
 
     return with_recorded_input(_asking_first(step, mempool.SNAPSHOTS, fetch))

@@ -1,29 +1,54 @@
-"""The live difference between successive polls of the transaction pool."""
+"""The live difference between successive polls of the transaction pool.
+
+The hashes of each pool's last poll lie in Spark's state store, dealt into buckets so that a crowded pool is spread over
+many keys. An increment reads and writes only the buckets of the chains that it has polls of.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.chains import mempool
+from ledgerloom.functions.sql import project
 from ledgerloom.operators.dedupe import last_per_key
 from ledgerloom.run import Run
 from ledgerloom.streaming.increments import Increment
 
 NEW_TRANSACTIONS = "new_transactions"
+POOL_STATES = "pool_states"
 
+# Part of the saved keys, so a stream cannot be resumed with another number.
+_BUCKETS = 16
+_EVERY_BUCKET = f"explode(sequence(0, {_BUCKETS - 1}))"
+_POOL = ["chain", "pool"]
+_STATE_SCHEMA = "chain string, pool string, bucket int, seq bigint, hashes array<string>"
 
-def new_pool_entries(run: Run) -> DataFrame:
-    """The entries that are new since each previous poll, which must come in ``seq`` order.
 
-    All that an increment hands on to the next is the hashes of each chain's last poll.
-    """
+def new_pool_entries(run: Run) -> DataFrame:
+    """The entries that are new since each previous poll, which must come in ``seq`` order."""
     snapshots = run.records(mempool.SNAPSHOTS)
     if not isinstance(run, Increment):
         return mempool.new_entries(snapshots)
-    last_polls = run.previous(mempool.LAST_POLLS, mempool.POOL_HASHES_SCHEMA)
-    polls = mempool.pool_hashes(snapshots).unionByName(last_polls)
-    run.start_writing(mempool.LAST_POLLS, last_per_key(polls, ["chain", "pool"], ["seq"]))
-    return mempool.new_entries(snapshots, last_polls)
+    earlier = last_polls(run, snapshots)
+    latest = last_per_key(mempool.pool_hashes(snapshots).unionByName(earlier), _POOL, ["seq"])
+    run.start_writing(POOL_STATES, _in_buckets(latest))
+    return mempool.new_entries(snapshots, earlier)
+
+
+def last_polls(increment: Increment, snapshots: DataFrame) -> DataFrame:
+    """For each chain of ``snapshots``, the hashes in its pools at its last poll before this increment, however old."""
+    polled = mempool.pools(snapshots).select(*_POOL).distinct()
+    buckets = increment.recall(POOL_STATES, _STATE_SCHEMA, project(polled, *_POOL, bucket=_EVERY_BUCKET))
+    # The buckets of a pool hold no more than the one answer that they came from.
+    return buckets.groupBy("seq", *_POOL).agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
 
 
 def append_new_transactions(increment: Increment, _: DataFrame) -> None:
     """Append the transactions that have newly entered a pool."""
     increment.start_writing(NEW_TRANSACTIONS, mempool.polled_transactions(new_pool_entries(increment)))
+
+
+def _in_buckets(polls: DataFrame) -> DataFrame:
+    """A row for every bucket of each pool. Empty ones count too, since they replace the hashes that have left."""
+    spread = project(polls, "*", bucket=_EVERY_BUCKET)
+    own = f"filter(hashes, hash -> pmod(xxhash64(hash), {_BUCKETS}) = bucket)"
+    return project(spread, *_POOL, "bucket", "seq", hashes=own)
