@@ -20,8 +20,9 @@ STREAMING = [name for name in JOBS if name in INCREMENTAL or name.endswith(("_st
 
 
 @pytest.fixture(scope="module")
-def crashed(spark, odd_archive, tmp_path_factory):
-    """Runs all jobs to their end through the crashes, side by side, and gives the folder of each."""
+def crashed(request, spark, odd_archive, tmp_path_factory):
+    """Runs the selected tests' jobs to their end through the crashes, side by side, and gives the folder of each."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
     base, move_to, crashes = tmp_path_factory.mktemp("crashed"), SharedPath.move_to, []
 
     def move_then_crash(self, path):
@@ -44,7 +45,7 @@ def crashed(spark, odd_archive, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as threads:
         patch.setattr(SharedPath, "move_to", move_then_crash)
         patch.setattr(Retry, "pause", lambda self, failures: None)
-        runs = {name: threads.submit(run_to_the_end, name) for name in STREAMING}
+        runs = {name: threads.submit(run_to_the_end, name) for name in STREAMING if name in selected}
     return lambda name: runs[name].result()
 
 
@@ -54,8 +55,9 @@ def test_nothing_is_lost_or_doubled_also_by_one_more_run(spark, odd_archive, cra
     assert_same_rows(comparable_rows(name, result), expected_rows(odd_archive, name))
 
 
-def test_the_other_outputs_of_the_alert_stream_are_whole_too(spark, odd_archive, crashed):
-    tables = Tables(spark, crashed("rule_alert_stream"))
+@pytest.mark.parametrize("name", ["rule_alert_stream"])
+def test_the_other_outputs_of_the_alert_stream_are_whole_too(spark, odd_archive, crashed, name):
+    tables = Tables(spark, crashed(name))
     events = tables.appended("alerts")
     assert events.select("event_id").dropna().distinct().count() == events.count()
     assert_same_rows(tables.appended("transactions").select("seq"), expected_rows(odd_archive, "alert_transfer_lines"))
