@@ -39,19 +39,33 @@ class RangeTable:
         """
         changes = checkpoint(changes)
         touched = checkpoint(self._ranged(changes).select(_RANGE).distinct())
-        current = increment.previous(self._versions, f"{_RANGE} string, version int")
-        replaced = current.join(touched, _RANGE, "left_semi")
-        stored = self._read(increment.spark, increment.folder, replaced, changes.schema).drop(SHELF)
+        current, stored = self._current(increment), self._stored_in(increment, touched, changes.schema)
         content = self._ranged(merge(changes.unionByName(stored))).hint("rebalance", _RANGE)
         increment.start_writing(self.name, content, _FORMAT)
         rewritten = touched.withColumn("version", F.lit(increment.number))
         increment.write_last(self._versions, current.join(touched, _RANGE, "left_anti").union(rewritten))
 
+    def stored_near(self, increment: Increment, rows: DataFrame) -> DataFrame:
+        """What earlier increments have left on any shelf of the ranges of these rows, in the same columns."""
+        return self._stored_in(increment, self._ranged(rows).select(_RANGE).distinct(), rows.schema)
+
+    @property
+    def range_start(self) -> str:
+        """SQL for the number that stands for the range of a ``block_number``."""
+        return f"block_number DIV {self.blocks_per_range:d} * {self.blocks_per_range:d}"
+
     def read(self, tables: Tables, schema: StructType | str, shelf: str = STANDING) -> DataFrame:
         """These columns of the rows that are now on a shelf."""
         rows = self._read(tables.spark, tables.folder, tables.latest(self._versions), schema)
         return rows.where(F.col(SHELF) == shelf).drop(SHELF)
 
+    def _current(self, increment: Increment) -> DataFrame:
+        return increment.previous(self._versions, f"{_RANGE} string, version int")
+
+    def _stored_in(self, increment: Increment, ranges: DataFrame, schema: StructType) -> DataFrame:
+        versions = self._current(increment).join(ranges, _RANGE, "left_semi")
+        return self._read(increment.spark, increment.folder, versions, schema).drop(SHELF)
+
     def _read(self, spark: SparkSession, folder: str, versions: DataFrame, schema: StructType | str) -> DataFrame:
         no_rows, base = empty_table(spark, schema).withColumn(SHELF, F.lit("")), f"{folder}/{self.name}"
         # One path per folder to be read, which Spark's own listing would hold as well.
@@ -62,8 +76,8 @@ class RangeTable:
 
     def _ranged(self, rows: DataFrame) -> DataFrame:
         # Chains whose names differ only in their signs share their ranges, which does no harm.
-        first = f"block_number DIV {self.blocks_per_range:d} * {self.blocks_per_range:d}"
-        return rows.withColumn(_RANGE, F.expr(rf"concat(regexp_replace(left(chain, 100), r'\W', '-'), '_', {first})"))
+        name = rf"concat(regexp_replace(left(chain, 100), r'\W', '-'), '_', {self.range_start})"
+        return rows.withColumn(_RANGE, F.expr(name))
 
     @property
     def _versions(self) -> str:

@@ -19,11 +19,12 @@ from ledgerloom.sinks.files import CSV
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.documents import ARRIVAL
 from ledgerloom.sources.feeds import SOURCE, tagged_union
-from ledgerloom.storage import in_few_files
+from ledgerloom.storage import checkpoint, in_few_files
 from ledgerloom.streaming.assembly import COMPLETE
 from ledgerloom.streaming.heads import announcements, judge_increment
 from ledgerloom.streaming.increments import Increment, Tables
 from ledgerloom.streaming.range_table import SHELF, STANDING, RangeTable
+from ledgerloom.streaming.stateful import Operator
 
 TRANSACTIONS = RangeTable("transactions")
 AUDIT = "reorg_audit"
@@ -32,6 +33,9 @@ _FEED_SCHEMA = """chain string, hash string, seq bigint, block_number bigint, bl
     from_address string, to_address string, value decimal(38,0), receipt_status int"""
 _FEED_COLUMNS = _FEED_SCHEMA.split()[::2]
 _BLOCK = [*BLOCK_KEY, "block_number"]
+_HASH_KEY = ["chain", "hash"]
+_IS_FED_TRANSACTION = f"{SOURCE} = 'tx_feed' AND {IS_TRANSACTION}"
+_REMINED = "remined"
 _FATE_TYPE = "struct<as_of bigint, standing boolean, reorgs bigint, displaced bigint>"
 
 
@@ -46,13 +50,22 @@ def merge_transactions(increment: Increment, rows: DataFrame, *, table: RangeTab
 
     A number is won by the block of its latest head, or without heads by that of its latest
     transaction. Increments may come in any order and may overlap.
+
+    A hash that is in several winning blocks stands where it came last. Spark's state knows the ranges of each
+    hash, so a change to one of those blocks also rewrites the ranges of the others, and no further ones.
     """
-    table.rewrite(increment, rows, _shelved_by_claims)
+    rows = checkpoint(rows.withColumn("superseded", F.lit(False)))
+    arrived = rows.select(SOURCE, *_HASH_KEY, "block_number")
+    contested = table.stored_near(increment, arrived).join(rows.select(*NUMBER_KEY).distinct(), NUMBER_KEY, "left_semi")
+    affected = arrived.unionByName(contested).where(_IS_FED_TRANSACTION).drop(SOURCE)
+    remined = increment.through(f"{table.name}_{_REMINED}", affected, _ranges_of_remined(table), "update")
+    marks = remined.withColumn(SOURCE, F.lit(_REMINED))
+    table.rewrite(increment, rows.unionByName(marks, allowMissingColumns=True), _shelved_by_claims)
 
 
 def current_transactions(tables: Tables, table: RangeTable = TRANSACTIONS) -> DataFrame:
-    """What :func:`merge_transactions` has stored. A hash that stands in several blocks counts where it came last."""
-    return last_per_key(table.read(tables, _FEED_SCHEMA), ["chain", "hash"], ["seq"])
+    """What :func:`merge_transactions` has stored: one row per chain and hash, read by a plain scan."""
+    return table.read(tables, _FEED_SCHEMA)
 
 
 def ingest_through_reorgs(increment: Increment, _: DataFrame, *, depth: int, table: RangeTable = TRANSACTIONS) -> None:
@@ -85,14 +98,35 @@ def stored_blocks(tables: Tables, table: RangeTable = TRANSACTIONS) -> DataFrame
     return project(listed, *_BLOCK, *of_fate, stored="coalesce(hashes, array())")
 
 
+def _ranges_of_remined(table: RangeTable) -> Operator:
+    """The operator that gives, for each hash that was ever seen at several numbers, a row in each of its ranges."""
+
+    def aggregate(stream: DataFrame) -> DataFrame:
+        seen = stream.groupBy(*_HASH_KEY).agg(
+            F.expr("min(block_number) < max(block_number)").alias("remined"),
+            F.expr(f"collect_set({table.range_start})").alias("starts"),
+        )
+        return project(seen.where("remined"), *_HASH_KEY, block_number="explode(starts)")
+
+    return aggregate
+
+
 def _shelved_by_claims(rows: DataFrame) -> DataFrame:
-    """Of the heads and placeholders at a number, only the one with the strongest claim needs to be kept."""
+    """Of the heads and placeholders at a number, only the one with the strongest claim needs to be kept.
+
+    All rows of the hashes marked as remined are here, so which of them are ``superseded`` is decided anew.
+    """
+    remined, claims = rows.where(F.col(SOURCE) == _REMINED), rows.where(F.col(SOURCE) != _REMINED)
     claim = struct_of(announced=f"{SOURCE} = 'chain_heads'", seq="seq", block_hash="block_hash")
-    winners = rows.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("winner"))
-    is_transaction = f"{SOURCE} = 'tx_feed' AND {IS_TRANSACTION}"
-    judged = lookup_join(first_per_key(rows, [SOURCE, "seq"], ["seq"]), winners, NUMBER_KEY)
-    shelf = f"if({is_transaction} AND block_hash = winner.block_hash, '{STANDING}', 'aside')"
-    return judged.where(f"{is_transaction} OR {claim} = winner").withColumn(SHELF, F.expr(shelf)).drop("winner")
+    winners = claims.groupBy(*NUMBER_KEY).agg(F.expr(f"max({claim})").alias("winner"))
+    judged = lookup_join(last_per_key(claims, [SOURCE, *_BLOCK, "hash"], ["seq"]), winners, NUMBER_KEY)
+    wins = f"{_IS_FED_TRANSACTION} AND block_hash = winner.block_hash"
+    rivals = judged.where(wins).join(remined.select(*_HASH_KEY), _HASH_KEY, "left_semi")
+    newest = rivals.groupBy(*_HASH_KEY).agg(F.max("seq").alias("newest"))
+    kept = lookup_join(judged.where(f"{_IS_FED_TRANSACTION} OR {claim} = winner"), newest, _HASH_KEY, "left")
+    decided = kept.withColumn("superseded", F.expr("coalesce(seq < newest, superseded)"))
+    shelf = f"if({wins} AND NOT superseded, '{STANDING}', 'aside')"
+    return decided.withColumn(SHELF, F.expr(shelf)).drop("winner", "newest")
 
 
 def _fates(judgement: Judgement) -> DataFrame:
