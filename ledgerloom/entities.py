@@ -35,7 +35,8 @@ class Options:
         strict: Whether a block that lacks a receipt fails the run instead of being held back.
         simulation: A tag that marks fat EVM transactions as coming from a simulated run.
         reorg_depth: In a stream, how many blocks to remember in order to report reorganisations
-            and to drop blocks that come again.
+            and to drop blocks that come again. The table ``verdicts`` tells of each EVM block, and
+            ``verdicts.<table>.<kind>`` of the blocks in any other kind of response.
         pass_repeats: Whether blocks that come again are passed on all the same.
     """
 
@@ -59,11 +60,12 @@ class Inputs:
         self.options = options
         self._with_headers = with_headers
         self._blocks: dict[DocumentLayout, DataFrame] = {}
+        self._passed: dict[str, DataFrame] = {}
 
     def blocks(self, layout: DocumentLayout) -> DataFrame:
         """The distinct blocks of a layout that the options select."""
         if layout not in self._blocks:
-            self._blocks[layout] = self._selected(self._screened(self.run.records(layout)))
+            self._blocks[layout] = self._selected(self._screened(layout))
         return self._blocks[layout]
 
     @cached_property
@@ -128,14 +130,16 @@ class Inputs:
         reopen = self.options.pass_repeats or self.options.reorg_depth > 0
         return gate.admit(self.run, self.blocks(blocks), self.run.records(receipts), heads, reopen=reopen)
 
-    def _screened(self, records: DataFrame) -> DataFrame:
-        blocks, depth = distinct_blocks(records), self.options.reorg_depth
+    def _screened(self, layout: DocumentLayout) -> DataFrame:
+        """Each kind of response is judged once, and keeps its memory whichever entities a resumed job asks for."""
+        records, depth = self.run.records(layout), self.options.reorg_depth
         if not depth or not isinstance(self.run, Increment):
-            return blocks
-        heads = announcements(self.run, records)
-        table = f"{VERDICTS}_{len(self._blocks)}" if self._blocks else VERDICTS
-        passed = screen_heads(self.run, heads, depth, pass_repeats=self.options.pass_repeats, table=table)
-        return blocks.join(passed.hint("merge"), BLOCK_KEY, "left_semi")
+            return distinct_blocks(records)
+        table = VERDICTS if layout.name == evm.BLOCKS.name else f"{VERDICTS}.{layout.name}"
+        if table not in self._passed:
+            heads, repeats = announcements(self.run, records), self.options.pass_repeats
+            self._passed[table] = screen_heads(self.run, heads, depth, pass_repeats=repeats, table=table)
+        return distinct_blocks(records).join(self._passed[table].hint("merge"), BLOCK_KEY, "left_semi")
 
     def _selected(self, blocks: DataFrame) -> DataFrame:
         options = self.options

@@ -103,6 +103,16 @@ def test_an_ingest_judges_blocks_alike_wherever_its_increments_are_cut(stream, e
         assert ([row.outcome for row in own], sum(row.displaced for row in own)) == (outcomes.split(), len(displaced))
 
 
+def test_each_kind_of_response_keeps_its_memory_when_the_entities_change_places(stream):
+    def step(increment, rows):
+        entities = ["ws.block", "block"] if increment.number else ["block", "ws.block"]
+        Ingest(entities, options=Options(reorg_depth=2)).step(increment, rows)
+
+    tables = stream(step, [block(1, "a"), head(1, "b")], [block(1, "a"), head(1, "a")])
+    assert listed(tables.versions("verdicts"), "increment", "outcome") == [(0, "new"), (1, "repeat")]
+    assert listed(tables.versions("verdicts.ws_frames.head"), "increment", "outcome") == [(0, "new"), (1, "reorg")]
+
+
 def test_a_reorganisation_rewrites_only_its_ranges_and_reading_is_a_plain_scan(spark, stream, capsys):
     def whole(number, name):
         return [block(number, name, name), receipt(name, name)]
