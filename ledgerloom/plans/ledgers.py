@@ -18,6 +18,7 @@ from ledgerloom.sources.archive import Archive
 from ledgerloom.storage import new_folder
 from ledgerloom.streaming.ledgers import KINDS, LedgerIngest
 from ledgerloom.streaming.replay import replay_raw
+from ledgerloom.streaming.watch import WATCHED, LedgerWatch
 
 
 def icp_ledger_block_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,3 +176,23 @@ def multi_ledger_resumable_ingest(
         tables = replay_raw(Archive(spark, source), job.sources, job.step, work, min_increments=min_increments)
         reports.append(job.report(tables))
     return reduce(DataFrame.union, reports)
+
+
+def multi_ledger_follow(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    kinds: Sequence[str] = tuple(WATCHED),
+    depth: int = 10,
+    min_increments: int = 1,
+) -> DataFrame:
+    """Follow chains of all seven ledger families, storing their transactions and noticing reorganisations.
+
+    The archived responses are replayed in their order of arrival. Every block is judged against the last ``depth``
+    of its kind and chain. One row per block: how often it was received, how many blocks it displaced, whether it
+    still stands, and how many records it has in its kind's table, which is none while it waits for receipts.
+    """
+    job = LedgerWatch(kinds, depth)
+    tables = replay_raw(Archive(spark, data_dir), job.sources, job.step, out_dir, min_increments=min_increments)
+    return job.report(tables)

@@ -3,17 +3,17 @@
 from tests.brute_force.wire import INT, Json, default, documents, firsts, listed_blocks, to_ms
 
 
+def received(tables):
+    """(chain, block) for every valid block, repeats included."""
+    for row, document in documents(tables["btc_responses"], "block"):
+        block = document["result"] if "result" in document.value else document
+        if None not in (block.text("hash"), block.whole("height"), block.whole("time")):
+            yield row["chain"], block
+
+
 def blocks(tables):
     """{(chain, hash): block} in the order in which they first came."""
-    found = (
-        (row["chain"], document["result"] if "result" in document.value else document)
-        for row, document in documents(tables["btc_responses"], "block")
-    )
-    return firsts(
-        ((chain, block.text("hash")), block)
-        for chain, block in found
-        if None not in (block.text("hash"), block.whole("height"), block.whole("time"))
-    )
+    return firsts(((chain, block.text("hash")), block) for chain, block in received(tables))
 
 
 def _sats(holder, path="value"):
