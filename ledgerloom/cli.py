@@ -1,4 +1,4 @@
-"""The command line: run a ready-made job, ingest entities from a feed, or keep chain statistics."""
+"""The command line: run a ready-made job, ingest entities from a feed, watch nodes, or keep chain statistics."""
 
 import argparse
 import inspect
@@ -28,6 +28,7 @@ from ledgerloom.sources.lists import read_list
 from ledgerloom.sources.live import Following
 from ledgerloom.streaming import silence, statistics
 from ledgerloom.streaming.increments import Increment, follow
+from ledgerloom.streaming.watch import LedgerWatch
 
 _ENVELOPE_FIELDS = ("detector", "source", "category", "alert_type", "severity", "monitored_contract")
 _LATEST = "latest"
@@ -63,6 +64,17 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(command=_ingest)
     _add_ingest_arguments(ingest)
 
+    watch = commands.add_parser("watch", help="follow nodes of any families, storing transactions and reorganisations")
+    watch.set_defaults(command=_watch)
+    watch.add_argument("--node", type=_pair, action="append", required=True, metavar="CHAIN=[FAMILY+]URL")
+    watch.add_argument("--work", required=True, help="the folder for the tables and the saved progress")
+    watch.add_argument("--first", type=_pair, action="append", default=[], metavar="CHAIN=BLOCK", help="else latest")
+    watch.add_argument("--last", type=_pair, action="append", default=[], metavar="CHAIN=BLOCK", help="else no end")
+    watch.add_argument("--depth", type=int, default=LedgerWatch.depth, help="recent blocks to ask for again")
+    watch.add_argument("--batch", type=int, default=Following.batch_size, help="the most blocks in one request")
+    watch.add_argument("--throttle", type=float, default=0.0, help="seconds that a connection waits before a request")
+    watch.add_argument("--every", default=launch.NODE_POLL_INTERVAL, help="how often the nodes are polled")
+
     stats = commands.add_parser("stats", help="publish block and transaction counts of exported transactions")
     stats.set_defaults(command=_stats)
     stats.add_argument("--feed", type=_pair, action="append", required=True, metavar="CHAIN=FEED")
@@ -247,6 +259,13 @@ def _ingest_job(spark: SparkSession, args: argparse.Namespace) -> Ingest:
     )
 
 
+def _watch(args: argparse.Namespace) -> None:
+    start, end = ({chain: _block_number(text) for chain, text in pairs} for pairs in (args.first, args.last))
+    how = Following(start, end, reask=args.depth, batch_size=args.batch)
+    nodes = {chain: launch.Access(chain, throttle=args.throttle).node(address) for chain, address in args.node}
+    launch.watch_nodes(_session(args), nodes, args.work, how, args.every)
+
+
 def _stats(args: argparse.Namespace) -> None:
     spark = _session(args)
     feeds = {chain: launch.message_stream(spark, feed, launch.Access(chain)) for chain, feed in args.feed}

@@ -1,6 +1,7 @@
 """Running an :class:`~ledgerloom.ingest.Ingest` job on a feed that is named by its address."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from ledgerloom.sources.live import Following, poll_pools
 from ledgerloom.sources.nodes import NODE_FAMILIES, EvmNode, HttpTransport, Node
 from ledgerloom.streaming import following
 from ledgerloom.streaming.block_lists import work_through
-from ledgerloom.streaming.increments import Step, follow
+from ledgerloom.streaming.increments import Step, Tables, follow
+from ledgerloom.streaming.watch import KIND_OF_FAMILY, LedgerWatch
 
 NODE_POLL_INTERVAL = "5 seconds"
 
@@ -109,6 +111,17 @@ def ingest_from_node(spark: SparkSession, job: Ingest, node: Node, folder: str,
         following.follow_chains(spark, nodes, access.following, job.step, folder, every)
 
 
+def watch_nodes(
+    spark: SparkSession, nodes: Mapping[str, Node], folder: str, how: Following, every: str = NODE_POLL_INTERVAL
+) -> Tables:
+    """Follow nodes of any families in one stream, remembering as many blocks of each as are asked for again."""
+    if unknown := {*how.start, *how.end} - nodes.keys():
+        raise ValueError(f"there is no node for {', '.join(sorted(unknown))}")
+    in_use = (name for name, family in NODE_FAMILIES.items() if any(isinstance(own, family) for own in nodes.values()))
+    job = LedgerWatch([KIND_OF_FAMILY[name] for name in in_use], how.reask)
+    return following.follow_chains(spark, nodes, how, job.step, folder, every)
+
+
 def _ingest_numbers(job: Ingest, numbers: DataFrame, nodes: dict[str, Node], folder: str, how: Following) -> None:
     step = following.with_listed_blocks(job.step, nodes, how)
     work_through(numbers, step, folder, per_increment=how.blocks_per_increment)

@@ -23,6 +23,17 @@ from ledgerloom.streaming.ledgers import KINDS, Kind, LedgerIngest
 
 EVM = "evm"
 WATCHED = {EVM: Kind(evm.BLOCK_TRANSACTIONS, "hash", counterpart=evm.RECEIPTS)} | KINDS
+# The kind of response in which each family of nodes gives its blocks with their transactions.
+KIND_OF_FAMILY = {
+    "evm": EVM,
+    "bitcoin": "block",
+    "icp": "icp_ledger",
+    "icp.rosetta": "icp_rosetta",
+    "solana": "solana_block",
+    "starknet": "starknet_block",
+    "stellar": "stellar_ledger",
+    "vechain": "vechain_expanded",
+}
 DISPLACEMENTS = "displacements"
 
 _KEY = ["kind", *BLOCK_KEY]
