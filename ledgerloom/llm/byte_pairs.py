@@ -34,6 +34,8 @@ _AS_LATIN_1 = dict(enumerate(_UNPRINTABLE, 256))
 # Fragments up to this long are merged side by side, in time that is quadratic in their length; others by a heap.
 _SIDE_BY_SIDE_BYTES = 48
 _SLICE_BYTES = 2 << 20
+# White space behind a visible character starts a word, and the words on either side do not depend on the other.
+_CLEAN_BREAK = re.compile(rb"(?<=[!-~])[ \n]")
 
 
 @dataclass(frozen=True)
@@ -109,20 +111,32 @@ class BytePairs:
 
         @F.arrow_udf("binary")
         def decode_byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.concat_arrays([tokens, pa.array([b""])])
-            for lists in slices(map(_packed, batches), _SLICE_BYTES):
-                data, offsets = flat_bytes(lists)
-                spelled, ends = flat_bytes(table.take(np.minimum(data.view(np.uint32), len(tokens))))
-                yield binary_array(spelled, ends[offsets // 4])
+            return (_spelled(lists, tokens) for lists in slices(map(_packed, batches), _SLICE_BYTES))
 
         return F.make_valid_utf8(decode_byte_pairs(ids).cast("string"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that :meth:`encode` gives, and the text that :meth:`decode` makes of them.
+
+        A task needs one Python worker for this, where the two in a row take one each. ``decoded`` is in UTF-8.
+        """
+
+        @F.arrow_udf("struct<ids array<int>, decoded binary>")
+        def round_trip_byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(Encoder(self), slices(batches, _SLICE_BYTES)):
+                yield pa.StructArray.from_arrays([ids, _spelled(_packed(ids), self.tokens)], ["ids", "decoded"])
+
+        return round_trip_byte_pairs(utf8(F.make_valid_utf8(text)))
+
 
 class Encoder:
-    """Turns an array of valid UTF-8 texts into their lists of ids, within one task."""
+    """Turns an array of valid UTF-8 texts into their lists of ids, within one task.
 
-    def __init__(self, tokenizer: BytePairs):
-        self._tokenizer = tokenizer
+    The working arrays take many times a text's size, so a long one is taken in parts of about ``part_bytes``.
+    """
+
+    def __init__(self, tokenizer: BytePairs, part_bytes: int = _SLICE_BYTES):
+        self._tokenizer, self._part_bytes = tokenizer, part_bytes
         left, right, self._merged = tokenizer.merges.T
         self._pairs = pd.Index(left.astype(np.int64) << 32 | right)
         self._no_merge = len(self._pairs)
@@ -131,10 +145,9 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        bounds = self.boundaries(data, offsets)
-        fragments = binary_array(data, bounds).dictionary_encode()
-        ids = self._merge_all(fragments.dictionary).take(fragments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+        bounds = np.sort(np.append(offsets, np.fromiter(self._clean_breaks(data), np.int64)))
+        parts = slices([binary_array(data, bounds)], self._part_bytes)
+        return _rejoined(pa.concat_arrays(list(map(self._encode, parts))), bounds, offsets)
 
     def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The ascending positions that no token spans, in texts laid end to end between these ``offsets``."""
@@ -145,6 +158,19 @@ class Encoder:
             cuts[start + 1 : end] = False
         return np.flatnonzero(cuts)
 
+    def _clean_breaks(self, data: np.ndarray) -> Iterator[int]:
+        if any(map(_CLEAN_BREAK.search, self._tokenizer.added)):
+            return
+        at = 0
+        while found := _CLEAN_BREAK.search(data.data, at + self._part_bytes):
+            yield (at := found.start())
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        bounds = self.boundaries(data, offsets)
+        fragments = binary_array(data, bounds).dictionary_encode()
+        return _rejoined(self._merge_all(fragments.dictionary).take(fragments.indices), bounds, offsets)
+
     def _added_spans(self, text: bytes, offsets: list[int]) -> list[tuple[int, int]]:
         bounds = zip(offsets, offsets[1:], strict=False)
         return [found.span() for start, end in bounds for found in self._added.finditer(text, start, end)]
@@ -218,6 +244,19 @@ class Encoder:
         return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
 
+def _rejoined(ids: pa.ListArray, bounds: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """From the ids of the stretches between ``bounds``, those between the ``offsets`` among them."""
+    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+
+
+def _spelled(packed: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that :func:`_packed` lists of ids stand for."""
+    data, offsets = flat_bytes(packed)
+    table = pa.concat_arrays([tokens, pa.array([b""])])
+    spelled, ends = flat_bytes(table.take(np.minimum(data.view(np.uint32), len(tokens))))
+    return binary_array(spelled, ends[offsets // 4])
+
+
 def _packed(lists: pa.Array) -> pa.Array:
     """Lists of ids as binary values of 32-bit integers, with -1 for a null id."""
     ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)

@@ -133,9 +133,9 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_d
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with a byte-level BPE, decode the ids again, and give the digests of both."""
     tokenizer = BytePairs.load(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip("text").alias("both"))
     return project(
-        encoded.withColumn("decoded", tokenizer.decode("ids")),
+        encoded.select("doc_id", "both.*"),
         "doc_id",
         n_tokens="cast(size(ids) AS bigint)",
         ids_sha256="sha2(array_join(cast(ids AS array<string>), ','), 256)",

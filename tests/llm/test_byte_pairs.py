@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from hashlib import sha256
 from itertools import batched, pairwise
 from pathlib import Path
@@ -27,16 +28,29 @@ def tokenizer():
     return BytePairs.load(tokenizer_file(BYTE_TOKENIZER))
 
 
-def assert_same_ids(tokenizer, library, texts):
+def assert_same_ids(tokenizer, library, texts, **settings):
     expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
-    encoded = Encoder(tokenizer)(pa.array(texts).cast(pa.binary())).to_pylist()
+    encoded = Encoder(tokenizer, **settings)(pa.array(texts).cast(pa.binary())).to_pylist()
     assert [text for text, own, theirs in zip(texts, encoded, expected, strict=True) if own != theirs] == []
 
 
-def test_spaces_apostrophes_and_added_tokens_in_any_order(tokenizer, library):
+@pytest.mark.parametrize("part_bytes", [500, 1 << 20])
+def test_spaces_apostrophes_and_added_tokens_in_any_order(tokenizer, library, part_bytes):
     draw = random.Random(1)
     parts = [*" \n\t\r''.é1sltrevmdA\x1c\x7f\x85\xa0　—😀", "  ", "'ll", "the", "<|endoftext|>", "<|end", "oftext|>"]
-    assert_same_ids(tokenizer, library, ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)])
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    assert_same_ids(tokenizer, library, [*texts, "".join(texts)], part_bytes=part_bytes)
+
+
+def test_the_working_arrays_do_not_grow_with_a_text(tokenizer):
+    encode, peaks = Encoder(tokenizer, part_bytes=1 << 17), []
+    for copies in (1, 16):
+        texts = pa.array([(prose(1, 30_000) * copies).encode()])
+        tracemalloc.start()
+        encode(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
 
 
 def test_every_character_splits_words_as_in_the_library(tokenizer, library):
