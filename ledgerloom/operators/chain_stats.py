@@ -63,17 +63,19 @@ def updated_totals(totals: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), F.sum("transactions").alias("total_tx")
         )
     )
-    in_order = Slicing.for_tasks(blocks, "seq")
-    scanned = preceding(blocks, ["chain"], in_order, then_by=["block_number"], highest=("max", "block_number"))
+    # The totals go before all blocks, so the one scan also compares those with the highest so far.
+    so_far = project(totals, "* EXCEPT (last_block)", block_number="last_block", seq=f"{-(1 << 63)}L")
+    rows, in_order = blocks.unionByName(so_far, allowMissingColumns=True), Slicing.for_tasks(blocks, "seq")
+    scanned = preceding(rows, ["chain"], in_order, then_by=["block_number"], highest=("max", "block_number"))
     changes = project(
-        per_chain_join(scanned, totals.select("chain", "last_block"), "seq", "left"),
+        scanned,
         "chain",
         "total_tx",
         "last_seq",
-        total_blocks="bigint(block_number > greatest(highest, last_block, 0))",
+        total_blocks="coalesce(total_blocks, bigint(block_number > greatest(highest, 0)))",
         last_block="block_number",
     )
-    return _accumulated(totals.unionByName(changes))
+    return _accumulated(changes)
 
 
 def advances(arrivals: DataFrame, counters: DataFrame, slicing: Slicing) -> DataFrame:
